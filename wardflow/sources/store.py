@@ -1,0 +1,198 @@
+"""Parquet tables that change together or not at all.
+
+A transaction writes its rows to new folders with Spark and then publishes one small commit file
+that lists the folders of every table, along with the writer's progress. Until that file exists
+readers see the previous commit, so a job can stop anywhere. Files are never changed or removed.
+
+A store expects one writer at a time. A writer that finds a newer commit than the one it started
+from fails with `ConcurrentWriteError`.
+"""
+
+import json
+import uuid
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wardflow.errors import ConcurrentWriteError
+from wardflow.session import run_concurrently
+from wardflow.sources import files
+from wardflow.sources.parquet import write_folder
+from wardflow.workspace import new_folder
+
+_PARTITION = "partition"
+
+
+class Snapshot:
+    """The tables and the progress of a store as of one commit."""
+
+    def __init__(self, spark: SparkSession, location: str, commit: dict) -> None:
+        self.spark = spark
+        self.location = location
+        self.tables: dict[str, dict] = commit.get("tables", {})
+        self.progress: dict[str, int] = commit.get("progress", {})
+
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of `table`, or only those in the named partitions."""
+        if table not in self.tables:
+            raise KeyError(f"The store at {self.location} has no table {table!r}.")
+        schema = StructType.fromJson(self.tables[table]["schema"])
+        folders = [
+            f"{self.location}/{folder}"
+            for folder in self.tables[table]["folders"]
+            if partitions is None or _partition_of(folder) in partitions
+        ]
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+
+class Transaction(Snapshot):
+    """A snapshot that can be changed. It reads its own writes; nobody else does until it ends."""
+
+    changed = False
+
+    def declare(self, table: str, schema: StructType) -> DataFrame:
+        """Start `table` empty unless it exists, and return it."""
+        if table not in self.tables:
+            self._record(table, schema, [])
+        return self.read(table)
+
+    def create(self, table: str, rows: DataFrame) -> DataFrame:
+        """Start `table` with `rows` unless it exists, and return it."""
+        return self.read(table) if table in self.tables else self.replace(table, rows)
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content of `table`, and return them as stored."""
+        folder = _unused_folder(table)
+        written = write_folder(rows, f"{self.location}/{folder}")
+        self._record(table, written.schema, [folder])
+        return written
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add `rows` to `table`, creating it if need be, and return the added rows as stored."""
+        self._check_columns(table, rows)
+        folder = _unused_folder(table)
+        written = write_folder(rows, f"{self.location}/{folder}")
+        self._record(table, written.schema, [*self._folders(table), folder])
+        return written
+
+    def write_all(
+        self,
+        replace: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Replace some tables and append to others, side by side."""
+        writes = [partial(self.replace, *write) for write in (replace or {}).items()]
+        writes += [partial(self.append, *write) for write in (append or {}).items()]
+        run_concurrently(self.spark, writes)
+
+    def replace_partitions(self, table: str, rows: DataFrame, partition: Column) -> None:
+        """Replace the partitions that `rows` fall in and keep the others without rewriting them.
+
+        `partition` must give a text that can stand in a folder name, such as `2024-05`.
+        """
+        self._check_columns(table, rows)
+        folder = _unused_folder(table)
+        path = f"{self.location}/{folder}"
+        labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        labelled.write.partitionBy(_PARTITION).parquet(path)
+        written = [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
+        replaced = set(map(_partition_of, written))
+        kept = [old for old in self._folders(table) if _partition_of(old) not in replaced]
+        self._record(table, rows.schema, kept + written)
+
+    def take_up(self, rows: DataFrame, order: str) -> DataFrame | None:
+        """The rows beyond the progress in the column `order`, or None if there are none.
+
+        The progress moves past them with the commit, so each row is taken up exactly once.
+        """
+        if order in self.progress:
+            rows = rows.where(F.col(order) > self.progress[order])
+        last = rows.agg(F.max(order)).first()[0]
+        if last is None:
+            return None
+        self.progress[order] = last
+        self.changed = True
+        return rows
+
+    def _folders(self, table: str) -> list[str]:
+        return self.tables[table]["folders"] if table in self.tables else []
+
+    def _record(self, table: str, schema: StructType, folders: list[str]) -> None:
+        self.tables[table] = {"schema": schema.jsonValue(), "folders": folders}
+        self.changed = True
+
+    def _check_columns(self, table: str, rows: DataFrame) -> None:
+        if table in self.tables:
+            stored = StructType.fromJson(self.tables[table]["schema"]).simpleString()
+            if stored != rows.schema.simpleString():
+                raise ValueError(f"{table} holds {stored}, not {rows.schema.simpleString()}.")
+
+
+class Store:
+    """A folder of tables and their commits. Without a location it is new, in the shared folder."""
+
+    def __init__(self, spark: SparkSession, location: str | None = None) -> None:
+        self.spark = spark
+        self.location = location or new_folder(spark, "store")
+        commits = files.list_names(spark, f"{self.location}/commits")
+        self._seen_version = int(commits[-1].removesuffix(".json")) if commits else 0
+
+    def version(self) -> int:
+        """The number of the latest commit; 0 for an empty store."""
+        while files.exists(self.spark, self._commit_path(self._seen_version + 1)):
+            self._seen_version += 1
+        return self._seen_version
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A consistent view of all tables, now or as of an earlier commit."""
+        commit = self._commit(self.version() if version is None else version)
+        return Snapshot(self.spark, self.location, commit)
+
+    def read(self, table: str) -> DataFrame:
+        return self.snapshot().read(table)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Commit the block's changes when it ends, unless it raises."""
+        version = self.version()
+        transaction = Transaction(self.spark, self.location, self._commit(version))
+        yield transaction
+        if transaction.changed:
+            commit = {"tables": transaction.tables, "progress": transaction.progress}
+            try:
+                files.publish_text(self.spark, self._commit_path(version + 1), json.dumps(commit))
+            except FileExistsError as error:
+                raise ConcurrentWriteError(f"{self.location} changed meanwhile.") from error
+
+    def create(self, table: str, rows: DataFrame) -> DataFrame:
+        """Start one table with `rows` unless it exists, and return it."""
+        with self.transaction() as transaction:
+            return transaction.create(table, rows)
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Swap the content of one table, and return it as stored."""
+        with self.transaction() as transaction:
+            return transaction.replace(table, rows)
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.location}/commits/{version:012d}.json"
+
+    def _commit(self, version: int) -> dict:
+        if version == 0:
+            return {}
+        return json.loads(files.read_text(self.spark, self._commit_path(version)))
+
+
+def _unused_folder(table: str) -> str:
+    return f"tables/{table}/{uuid.uuid4().hex}"
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition(f"/{_PARTITION}=")[2]
