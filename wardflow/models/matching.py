@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.dates import birth_date
 from wardflow.functions.text import bare_letters
+from wardflow.operators.blocks import links_to_first
 from wardflow.operators.integrity import any_of
 from wardflow.operators.joins import lookup
 from wardflow.workspace import materialize, materialize_measured
@@ -55,8 +56,7 @@ def match_patients(patients: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     records, counts = materialize_measured(_normalize(patients), records=F.count("*"))
     n_records = max(counts["records"], 2)
-    records = materialize(_with_rarities(records, n_records))
-    compared = materialize(_compare(_candidates(records), records))
+    compared = materialize(_with_rarity(_compare(_candidates(records), records), records, n_records))
 
     by_chance = _level_counts(_compare(_random_pairs(records, n_records), records))
     # Rarity is cut to whole numbers, which keeps the patterns in the thousands for any table.
@@ -83,13 +83,19 @@ def _normalize(patients: DataFrame) -> DataFrame:
     return normalized.replace(list(_PLACEHOLDER_NAMES), None, ["last_name", "first_name"])
 
 
-def _with_rarities(records: DataFrame, n_records: int) -> DataFrame:
-    """Add, for each field, minus the logarithm of the share of records that have its value."""
-    rated = records
-    for name in FIELDS:
-        rarity = F.log(n_records / F.count("*")).alias(f"{name}_rarity")
-        rated = lookup(rated, records.groupBy(name).agg(rarity), name, "left")
-    return rated
+def _with_rarity(compared: DataFrame, records: DataFrame, n_records: int) -> DataFrame:
+    """Add `rarity`: minus the logarithm of the chance that a record has the pair's shared values."""
+    values = records.select(F.explode(F.array(*(_value(name, F.col(name)) for name in FIELDS))))
+    rarities = values.toDF("value").groupBy("value").agg(F.log(n_records / F.count("*")).alias("rarity"))
+    return (
+        lookup(compared.withColumn("value", F.explode_outer("shared")), rarities, "value", "left")
+        .groupBy("patient_a", "patient_b", *FIELDS)
+        .agg(F.round(F.sum(F.coalesce("rarity", F.lit(0.0))), 6).alias("rarity"))
+    )
+
+
+def _value(field: str, value: Column) -> Column:
+    return F.xxhash64(F.lit(field), value)
 
 
 def _blocks() -> list[Sequence[Column]]:
@@ -108,14 +114,7 @@ def _candidates(records: DataFrame) -> DataFrame:
         F.when(~any_of([part.isNull() for part in block]), F.xxhash64(F.lit(number), *block))
         for number, block in enumerate(_blocks())
     ]
-    members = records.select("patient_id", F.explode(F.array(*keys)).alias("block")).dropna()
-    shared = (
-        members.groupBy("block")
-        .agg(F.min("patient_id").alias("patient_a"), F.count("*").alias("records"))
-        .where(F.col("records") > 1)
-    )
-    pairs = lookup(members, shared, "block").select("patient_a", F.col("patient_id").alias("patient_b"))
-    return pairs.where(F.col("patient_a") < F.col("patient_b")).distinct()
+    return links_to_first(records, "patient_id", keys).toDF("patient_a", "patient_b")
 
 
 def _random_pairs(records: DataFrame, n_records: int) -> DataFrame:
@@ -128,11 +127,11 @@ def _random_pairs(records: DataFrame, n_records: int) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Each pair with its level of agreement per field, and the summed `rarity` of equal values."""
+    """Each pair with its level of agreement per field, and the values that are `shared`."""
     for side in "ab":
         whole = records.select(F.col("patient_id").alias(f"patient_{side}"), F.struct("*").alias(side))
         pairs = pairs.join(whole, f"patient_{side}")
-    levels, rarity = [], F.lit(0.0)
+    levels, shared = [], []
     for name in FIELDS:
         one, other = F.col(f"a.{name}"), F.col(f"b.{name}")
         level = (
@@ -142,8 +141,8 @@ def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
             .otherwise(_DIFFERENT)
         )
         levels.append(level.alias(name))
-        rarity = rarity + F.when(one == other, F.col(f"a.{name}_rarity")).otherwise(0.0)
-    return pairs.select("patient_a", "patient_b", *levels, rarity.alias("rarity"))
+        shared.append(F.when(one == other, _value(name, one)))
+    return pairs.select("patient_a", "patient_b", *levels, F.array_compact(F.array(*shared)).alias("shared"))
 
 
 def _is_similar(field: str, one: Column, other: Column) -> Column:

@@ -22,6 +22,8 @@ from wardflow.schemas import Rules
 from wardflow.session import task_rows
 from wardflow.workspace import materialize, materialize_measured
 
+_KEY = "_key"
+
 
 @dataclass(frozen=True)
 class Admission:
@@ -76,7 +78,9 @@ def admit_batches(
             .agg((F.count("*") > 1).alias(f"{name}_repeated"))
             .where(f"{name}_repeated")
         )
-        rows = lookup(lookup(rows, taken.distinct(), name, "left"), repeated, [batch, name], "left")
+        # Stored keys are unique, but a prefix rule may be newer than the rows that are stored.
+        rows = rows.join(taken, name, "left") if name == _KEY else lookup(rows, taken.distinct(), name, "left")
+        rows = lookup(rows, repeated, [batch, name], "left")
         is_duplicate.append(F.coalesce(f"{name}_stored", f"{name}_repeated", F.lit(False)))
     flags = [any_of(is_orphan).alias("_orphan"), any_of(is_duplicate).alias("_duplicate")]
     rows = materialize(rows.select(F.col(batch).alias("batch"), *uniques, "_null", *flags))
@@ -88,9 +92,10 @@ def admit_batches(
 
 def _unique_values(rules: Rules) -> dict[str, Column]:
     """The values of a row that no other row may share, under names of their own."""
-    values = [F.col(rules.primary_key)] if rules.primary_key else []
-    values += [insensitive(prefix(F.col(rule.column), rule.length)) for rule in rules.unique_prefixes]
-    return {f"_unique_{number}": value for number, value in enumerate(values)}
+    values = {_KEY: F.col(rules.primary_key)} if rules.primary_key else {}
+    for number, rule in enumerate(rules.unique_prefixes):
+        values[f"_prefix_{number}"] = insensitive(prefix(F.col(rule.column), rule.length))
+    return values
 
 
 def _accepted_batches(rows: DataFrame, uniques: list[str]) -> DataFrame:

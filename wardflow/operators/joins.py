@@ -43,7 +43,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.coalesce(f"{side}_strips", F.lit(1)) for side in (own, other))
-        tiled = rows.join(large_keys, key, "left").select(
+        tiled = lookup(rows, large_keys, key, "left").select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), n_own).alias(own),
             F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),

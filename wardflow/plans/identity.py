@@ -2,17 +2,17 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.text import insensitive, trimmed_or_null
+from wardflow.functions.text import trimmed_or_null
+from wardflow.operators.blocks import links_to_first, unify_spellings
 from wardflow.operators.components import connected_components
-from wardflow.operators.joins import lookup
-from wardflow.operators.sets import stack
+from wardflow.operators.integrity import has_null
+from wardflow.workspace import materialize
 
-_TEXT_FIELDS = ("date_of_birth", "last_name", "first_name")
-# Cheapest and most telling first, which is the order in which sorting compares them.
-_FIELDS = ("room_id", *_TEXT_FIELDS)
+_TEXT_FIELDS = ("last_name", "first_name", "date_of_birth")
+_FIELDS = (*_TEXT_FIELDS, "room_id")
 _AGREEING_FIELDS = 3
 
 
@@ -22,11 +22,11 @@ def identity_groups(patients: DataFrame) -> DataFrame:
     Two records match if three of last name, first name, birth date and room agree, apart from
     case, accents and outer spaces; blanks agree with nothing. A group is a chain of matches.
     """
-    texts = {name: insensitive(trimmed_or_null(F.col(name))) for name in _TEXT_FIELDS}
-    records = patients.withColumns(texts)
-    matches = stack(
-        _links_to_first(records, list(fields)) for fields in combinations(_FIELDS, _AGREEING_FIELDS)
-    )
+    texts = {name: trimmed_or_null(F.col(name)) for name in _TEXT_FIELDS}
+    records = patients.select("patient_id", *_FIELDS).withColumns(texts)
+    records = materialize(unify_spellings(records, _TEXT_FIELDS))
+    blocks = [_block(fields) for fields in combinations(_FIELDS, _AGREEING_FIELDS)]
+    matches = links_to_first(records, "patient_id", blocks)
     groups = connected_components(matches).withColumnRenamed("node", "patient_id")
     return patients.join(groups, "patient_id", "left").select(
         "patient_id",
@@ -35,12 +35,7 @@ def identity_groups(patients: DataFrame) -> DataFrame:
     )
 
 
-def _links_to_first(records: DataFrame, fields: list[str]) -> DataFrame:
-    """Link the records that agree in `fields` to the first of them: n links connect n records."""
-    complete = records.select("patient_id", *fields).dropna()
-    shared = (
-        complete.groupBy(fields)
-        .agg(F.min("patient_id").alias("first_id"), F.count("*").alias("records"))
-        .where(F.col("records") > 1)
-    )
-    return lookup(complete, shared, fields).select("first_id", "patient_id")
+def _block(fields: tuple[str, ...]) -> Column:
+    """The record's values in `fields`, with the others blanked out; null if one is missing."""
+    values = [F.when(F.lit(name in fields), F.col(name)).alias(name) for name in _FIELDS]
+    return F.when(~has_null(fields), F.struct(*values))

@@ -13,12 +13,12 @@ Result = TypeVar("Result")
 TASK_ROWS_SETTING = "spark.wardflow.taskRows"
 DEFAULT_TASK_ROWS = 500_000
 
+# Without this, Spark leaves a hot join partition whole if splitting it costs one more shuffle.
+_SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **_SPLIT_SKEWED_JOINS,
     "spark.sql.execution.arrow.maxRecordsPerBatch": "65536",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 _STATE_ON_DISK = {
@@ -26,6 +26,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _PARALLEL_ACTIONS = 8
@@ -43,6 +44,11 @@ def build_session(
     return spark
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Let adaptive execution split every hot join partition, unless the session says otherwise."""
+    _fill_in(spark, _SPLIT_SKEWED_JOINS)
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in the block keep their state in RocksDB, unless the session says otherwise."""

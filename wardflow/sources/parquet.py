@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.schemas import Table
+from wardflow.session import split_skewed_joins
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -10,7 +11,11 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table under its declared schema, which also spares the job that would infer one."""
+    """Read a table under its declared schema, which also spares the job that would infer one.
+
+    Any input may have a hot key, so this also readies sessions that were built elsewhere for one.
+    """
+    split_skewed_joins(spark)
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
