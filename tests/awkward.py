@@ -10,10 +10,10 @@ from datetime import date, datetime, timedelta
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
-NAMES = ["Čapek", "capek", " CAPEK ", "Čapek", "Weiß", "weiss", "Иван", "Йван", "Unknown", "Ø"]
+NAMES = ["Čapek", "capek", " CAPEK ", "C\u030capek", "Weiß", "weiss", "Иван", "Йван", "Unknown", "Ø"]
 ODD_TEXTS = [
     *(None, "", " ", "NULL", "\\N", "\\e", "\\", "\\\\n", "\\b", '"', '""', "'; --", "#note"),
-    *("a\tb", "a\nb", "a\r\nb", "\r", "\0", "﻿mark", " ", "🧊 ice", "%_{x}", "long " * 8000),
+    *("a\tb", "a\nb", "a\r\nb", "\r", "\0", "\ufeffmark", "\u2028", "🧊 ice", "%_{x}", "long " * 8000),
 ]
 DATE_TEXTS = [
     *("2024-02-29", "2023-05-01", "2023-05-02", "2024-07-01", "2024-12-31", "1961-03-04"),

@@ -6,14 +6,32 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import assert_same_table, bag, frame, run_sql, stopped_at_commit, write_inputs
+from tests.support import (
+    assert_same_table,
+    bag,
+    frame,
+    plan_of,
+    run_sql,
+    stopped_at_commit,
+    with_settings,
+    write_inputs,
+)
 from wardflow.errors import IntegrityError, WithdrawalError
 from wardflow.jobs import database, database_sql, intake
-from wardflow.plans import reports
+from wardflow.plans import reports, snapshots
 from wardflow.procedures import dispensary, formulary, refresh, register
-from wardflow.schemas import DEPARTMENTS, MEDICATIONS, PATIENT_INTAKE, PATIENTS, ROOMS, VISITS
+from wardflow.schemas import (
+    DEPARTMENTS,
+    DOSAGE_REQUESTS,
+    MEDICATIONS,
+    PATIENT_INTAKE,
+    PATIENTS,
+    ROOMS,
+    VISITS,
+)
 from wardflow.sources.catalog import Database
 from wardflow.sources.parquet import read_tables
+from wardflow.sources.store import Store
 
 # The medications are made up for these tests.
 STOCK = [(20, "Testol", 3), (21, "Mockazine", None)]
@@ -30,7 +48,7 @@ class TestSingleWithdrawal:
     )
     def test_a_granted_call(self, counter, store, amount, left, is_logged):
         counter.take(20, amount, NOON)
-        assert bag(store.read(dispensary.STOCK)) == bag([(20, "Testol", left), STOCK[1]])
+        assert bag(counter.stock()) == bag([(20, "Testol", left), STOCK[1]])
         assert bag(store.read(dispensary.AUDIT_LOG)) == bag([(None, 20, "Testol", 3, left, NOON)] * is_logged)
 
     @pytest.mark.parametrize(
@@ -52,10 +70,32 @@ class TestSingleWithdrawal:
     def test_a_stopped_call_leaves_neither_stock_nor_audit(self, counter, store):
         with stopped_at_commit():
             counter.take(20, 1)
-        assert bag(store.read(dispensary.STOCK)) == bag(STOCK)
+        assert bag(counter.stock()) == bag(STOCK)
         assert store.read(dispensary.AUDIT_LOG).isEmpty()
 
 
+def test_a_large_stock_is_not_rewritten_for_every_call(strained, tmp_path):
+    store = Store(strained, str(tmp_path))
+    stock = {number: 10 for number in range(21)}
+    opening = frame(strained, MEDICATIONS, [(number, None, 10) for number in stock])
+    counter, base_versions = dispensary.Dispensary(store, opening), set()
+    for medication in (0, 0, *range(1, 9)):
+        counter.take(medication, 3)
+        stock[medication] -= 3
+        base_versions.add(frozenset(store.read(dispensary.STOCK.base).inputFiles()))
+        assert bag(counter.stock().drop("medication_name")) == bag(list(stock.items()))
+    assert len(base_versions) == 2
+
+
+def test_a_late_request_can_be_told_from_a_copy(spark, store):
+    counter = dispensary.Dispensary(store, frame(spark, MEDICATIONS, STOCK))
+    for request_ids in ([5], [2, 5], [2], []):
+        requests = [(number, 20, 2, None) for number in request_ids]
+        counter.serve(frame(spark, DOSAGE_REQUESTS, requests), in_order=False)
+    ledger = store.read(dispensary.LEDGER).select("request_id", "status", "dosage_after")
+    assert bag(ledger) == bag([(5, "ok", 1), (2, "insufficient", 1)])
+
+
 def test_a_bulk_update_is_logged_under_the_old_name_at_the_current_time(spark, store):
     medications = formulary.Formulary(store, frame(spark, MEDICATIONS, STOCK))
     medications.update_where("true", {"dosage": "9", "medication_name": "'Renamed'"})
@@ -113,6 +153,15 @@ class TestBuild:
         long_visits = session.table("visits").where("visit_duration >= 60").count()
         assert session.sql("SELECT count_visits(60)").first()[0] == long_visits
 
+    def test_bucketed_tables_join_without_a_shuffle(self, spark, small_tables):
+        session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        name = f"test_{uuid.uuid4().hex}"
+        for buckets in (3, 5):
+            objects = database.build_database(session, small_tables, database=name, buckets=buckets)
+            assert_same_table(objects.toArrow(), run_sql(database_sql.BUILD_DATABASE, small_tables))
+        assert "Exchange" not in plan_of(snapshots.VISIT_LINKS.derive(session.table))
+        assert len(Database(session, name).table_names()) == 16
+
     def test_a_repeated_key_stops_it_before_anything_is_made(self, spark, tmp_path):
         data_dir = write_inputs(tmp_path, departments=[(1, "a"), (1, "b")])
         with pytest.raises(IntegrityError, match="departments.department_id"):

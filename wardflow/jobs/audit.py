@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.dates import time_or_now
 from wardflow.plans import audit
 from wardflow.procedures.formulary import AUDIT_LOG, Formulary
 from wardflow.schemas import MEDICATION_UPDATES, MEDICATIONS
@@ -22,9 +23,9 @@ def update_where(
     location: str | None = None,
 ) -> DataFrame:
     """Set a column of the matching stored medications; condition and value are SQL expressions."""
-    store = Store(spark, location)
-    Formulary(store, read_table(spark, data_dir, MEDICATIONS)).update_where(condition, {column: value})
-    return store.read(MEDICATIONS.name).select(MEDICATIONS.columns)
+    formulary = Formulary(Store(spark, location), read_table(spark, data_dir, MEDICATIONS))
+    formulary.update_where(condition, {column: value})
+    return formulary.medications().select(MEDICATIONS.columns)
 
 
 def merge_medication_updates(
@@ -32,12 +33,12 @@ def merge_medication_updates(
 ) -> DataFrame:
     """Merge the log of updates into the stored medication table, inserting new medications."""
     medications, updates = _inputs(spark, data_dir)
-    store = Store(spark, location)
-    Formulary(store, medications).merge(updates)
+    formulary = Formulary(Store(spark, location), medications)
+    formulary.merge(updates)
     counted = updates.groupBy("medication_id").agg(F.count_distinct("update_id").alias("n_updates"))
     original = medications.select("medication_id", F.lit(False).alias("is_new"))
     return (
-        store.read(MEDICATIONS.name)
+        formulary.medications()
         .select(MEDICATIONS.columns)
         .join(counted, "medication_id", "left")
         .join(original, "medication_id", "left")
@@ -83,5 +84,13 @@ def medication_history(
     return Store(spark, location).replace("medication_history", versions)
 
 
+def medications_as_of(
+    spark: SparkSession, data_dir: str, *, at: datetime = datetime(2024, 7, 1)
+) -> DataFrame:
+    """Rebuild the medication table from only the edits that were made up to a past moment."""
+    medications, updates = _inputs(spark, data_dir)
+    return audit.apply_updates(medications, updates.where(F.col("changed_at") <= time_or_now(at)))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, MEDICATIONS, MEDICATION_UPDATES)

@@ -57,3 +57,14 @@ FROM steps
 WHERE is_first OR old_name IS DISTINCT FROM medication_name OR old_dosage IS DISTINCT FROM dosage
 WINDOW by_version AS (PARTITION BY medication_id ORDER BY update_id NULLS FIRST)
 """
+
+MEDICATIONS_AS_OF = """
+SELECT DISTINCT ON (medication_id)
+       medication_id, medication_name, dosage, update_id AS last_update_id
+FROM (
+    FROM medication_updates WHERE changed_at <= TIMESTAMP '2024-07-01 00:00:00'
+    UNION ALL BY NAME
+    FROM medications
+)
+ORDER BY update_id DESC NULLS LAST
+"""

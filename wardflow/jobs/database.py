@@ -30,10 +30,15 @@ from wardflow.workspace import new_folder
 
 
 def build_database(
-    spark: SparkSession, data_dir: str, *, database: str | None = None, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    location: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Build the whole database, and list each of its objects with its kind and number of rows."""
-    built = setup.build(spark, data_dir, database, location)
+    built = setup.build(spark, data_dir, database, location, buckets)
     kinds = {
         "base": [table.name for table in BASE_TABLES],
         "log": [table.name for table in LOG_TABLES],

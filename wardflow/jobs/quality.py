@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.dates import lenient_date
 from wardflow.operators import integrity
 from wardflow.operators.sets import labelled, stack
 from wardflow.plans import links, quality
 from wardflow.schemas import (
     DIAGNOSES,
     INPUT_TABLES,
+    MEDICATION_UPDATES,
     MEDICATIONS,
     PATIENT_INTAKE,
     PATIENT_LINKS,
@@ -62,6 +64,12 @@ def prefix_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.prefix_profile(medications, "medication_name", PROFILED_LENGTHS)
 
 
+def check_new_medications(spark: SparkSession, data_dir: str, *, length: int = 4) -> DataFrame:
+    """Say which new medications a unique rule on the start of the name would let in, in order."""
+    tables = read_tables(spark, data_dir, MEDICATIONS, MEDICATION_UPDATES)
+    return quality.new_medication_verdicts(*tables, length)
+
+
 def check_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows whose date, kept as text, cannot be turned into a real date."""
     findings = []
@@ -71,6 +79,12 @@ def check_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(findings)
 
 
+def repair_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the real date for each faulty date text that names one beyond doubt."""
+    faulty = check_text_dates(spark, data_dir).drop("problem")
+    return faulty.withColumn("repaired_date", lenient_date(F.col("date_text"))).dropna()
+
+
 def check_patient_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the repeated and the dangling rows of the keyless link table."""
     linked, patients = read_tables(spark, data_dir, PATIENT_LINKS, PATIENTS)

@@ -55,6 +55,20 @@ PREFIX_LENGTH_PROFILE = union_all(
     for length in (1, 2, 4, 8, 16, 32)
 )
 
+CHECK_NEW_MEDICATIONS = f"""
+WITH inserts AS (
+    SELECT DISTINCT ON (medication_id) *, {primary_weights("left(medication_name, 4)")} AS start
+    FROM medication_updates ANTI JOIN medications USING (medication_id) ORDER BY update_id
+), taken AS (
+    SELECT {primary_weights("left(medication_name, 4)")} FROM medications
+    WHERE medication_name IS NOT NULL
+)
+SELECT update_id, medication_id, medication_name, dosage,
+       start IS NULL OR start NOT IN (FROM taken)
+           AND update_id = min(update_id) OVER (PARTITION BY start) AS accepted
+FROM inserts
+"""
+
 CHECK_TEXT_DATES = f"""
 SELECT *, CASE WHEN coalesce(date_text, '') = '' THEN 'missing'
                WHEN date_text GLOB '[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]' THEN 'no_such_day'
@@ -67,6 +81,13 @@ FROM (
 WHERE ({strict_date("date_text")}) IS NULL
 """
 
+REPAIR_TEXT_DATES = f"""
+SELECT table_name, row_id, date_text,
+       try_strptime(date_text, ['%Y-%m-%d', '%Y/%m/%d', '%d.%m.%Y', '%Y-%m-%d %H:%M:%S'])::DATE
+           AS repaired_date
+FROM ({CHECK_TEXT_DATES}) WHERE year(repaired_date) >= 1
+"""
+
 CHECK_PATIENT_LINKS = """
 SELECT * FROM (
     SELECT patient_id, link_kind, target_id, count(*) AS n_rows,

@@ -9,7 +9,7 @@ from wardflow.errors import WithdrawalError
 from wardflow.operators.balances import OK
 from wardflow.operators.ranks import part_ends, part_number
 from wardflow.plans import stock
-from wardflow.procedures.dispensary import AUDIT_LOG, LEDGER, STOCK, Dispensary
+from wardflow.procedures.dispensary import AUDIT_LOG, LEDGER, Dispensary
 from wardflow.schemas import DOSAGE_REQUESTS, MEDICATIONS
 from wardflow.sources.parquet import read_table, read_tables
 from wardflow.sources.store import Store
@@ -29,17 +29,17 @@ def take_dosage(
     A refused call changes nothing. Its message becomes the outcome, unless it is to be raised.
     """
     store = Store(spark, location)
+    dispensary = Dispensary(store, read_table(spark, data_dir, MEDICATIONS))
     outcome = OK
     try:
-        Dispensary(store, read_table(spark, data_dir, MEDICATIONS)).take(medication_id, amount)
+        dispensary.take(medication_id, amount)
     except WithdrawalError as refusal:
         if raise_refusal:
             raise
         outcome = str(refusal)
-    stored = store.snapshot()
-    logged = stored.read(AUDIT_LOG).groupBy("medication_id").count()
+    logged = store.read(AUDIT_LOG).groupBy("medication_id").count()
     return (
-        stored.read(STOCK)
+        dispensary.stock()
         .to(MEDICATIONS.schema)
         .join(logged, "medication_id", "left")
         .withColumns({"outcome": F.lit(outcome), "audit_rows": F.coalesce("count", F.lit(0))})
@@ -49,7 +49,7 @@ def take_dosage(
 
 def dispense_batch(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Run all withdrawal calls in order, and store the ledger of their outcomes and balances."""
-    return Store(spark, location).replace(LEDGER, stock.ledger(*_inputs(spark, data_dir)))
+    return Store(spark, location).replace("batch_ledger", stock.ledger(*_inputs(spark, data_dir)))
 
 
 def stock_after_dispense(
@@ -58,7 +58,7 @@ def stock_after_dispense(
     """Store the stock table as it stands once all granted withdrawals are applied."""
     requests, medications = _inputs(spark, data_dir)
     entries = stock.ledger(requests.drop("requested_at"), medications)
-    return Store(spark, location).replace(STOCK, stock.closing_stock(medications, entries))
+    return Store(spark, location).replace("closing_stock", stock.closing_stock(medications, entries))
 
 
 def dispense_audit_trail(
@@ -106,6 +106,13 @@ def reorder_list(
     return stock.reorder_list(stock.ledger(requests, medications), medications, last_day, days)
 
 
+def reconcile_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the audit trail explains each closing stock, and name the call that broke it."""
+    requests, medications = _inputs(spark, data_dir)
+    entries = stock.ledger(requests.drop("requested_at"), medications)
+    return stock.reconciliation(entries, medications)
+
+
 def low_stock_medications(
     spark: SparkSession, data_dir: str, *, wanted: int = stock.REORDER_LEVEL
 ) -> DataFrame:

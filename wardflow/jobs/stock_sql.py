@@ -99,6 +99,17 @@ JOIN (
 WHERE order_units > 0
 """
 
+RECONCILE_STOCK = f"""{WITH_LEDGER}
+SELECT medication_id, dosage AS opening_dosage, closing_dosage,
+       count(*) FILTER (amount <> 0) AS audit_rows,
+       coalesce(-sum(amount), 0)::BIGINT AS audited_change,
+       min(request_id) FILTER (amount IS NULL) AS erased_by, erased_by IS NULL AS adds_up
+FROM medications
+JOIN closing USING (medication_id)
+LEFT JOIN (FROM ledger WHERE status = 'ok') USING (medication_id)
+GROUP BY medication_id, dosage, closing_dosage
+"""
+
 LOW_STOCK_MEDICATIONS = """
 SELECT *,
        CASE WHEN dosage IS NULL THEN 'unknown' WHEN dosage <= 0 THEN 'out' ELSE 'low' END

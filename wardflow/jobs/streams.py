@@ -99,9 +99,9 @@ def stream_medication_table(
 ) -> DataFrame:
     """Keep the stored medication table current from updates that come out of order or twice."""
     store = Store(spark, location)
-    merge = Formulary(store, read_table(spark, data_dir, MEDICATIONS)).merge
-    catch_up(each_batch(read_table_stream(spark, data_dir, MEDICATION_UPDATES), store, merge))
-    return store.read(MEDICATIONS.name)
+    table = Formulary(store, read_table(spark, data_dir, MEDICATIONS))
+    catch_up(each_batch(read_table_stream(spark, data_dir, MEDICATION_UPDATES), store, table.merge))
+    return table.medications()
 
 
 def stream_count_visits(

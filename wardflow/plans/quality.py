@@ -1,15 +1,18 @@
 """Checks that are particular to the clinic's tables; `operators.integrity` has the general ones."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.dates import date_problem
+from wardflow.operators.admission import admit_batches
 from wardflow.operators.integrity import has_null, prefix_groups
 from wardflow.operators.joins import lookup
 from wardflow.plans import links
-from wardflow.schemas import PATIENTS
+from wardflow.schemas import MEDICATIONS, PATIENTS, UniquePrefix
+from wardflow.workspace import materialize
 
 ACCEPTED = "accepted"
 
@@ -56,6 +59,20 @@ def prefix_profile(rows: DataFrame, column: str, lengths: Sequence[int]) -> Data
     return rows.sparkSession.range(1).select(wanted).join(profile, "prefix_length", "left").fillna(0)
 
 
+def new_medication_verdicts(medications: DataFrame, updates: DataFrame, length: int) -> DataFrame:
+    """The first edit of each new medication, and whether inserting it would be `accepted`.
+
+    The inserts are tried in order, under a unique rule on the first `length` characters of names.
+    """
+    firsts = updates.groupBy("medication_id").agg(F.min("update_id").alias("update_id"))
+    firsts = firsts.join(medications, "medication_id", "left_anti").select("update_id")
+    inserts = lookup(updates.drop("changed_at"), firsts, "update_id").distinct()
+    rules = replace(MEDICATIONS.rules, unique_prefixes=(UniquePrefix("medication_name", length),))
+    admission = admit_batches(medications, materialize(inserts), rules, batch="update_id")
+    accepted = admission.accepted_batches.withColumn("accepted", F.lit(True))
+    return admission.offered.join(accepted, "update_id", "left").fillna(False)
+
+
 def row_verdicts(intake: DataFrame, patients: DataFrame, rooms: DataFrame) -> DataFrame:
     """`intake` with the `verdict` each row gets if the rows are loaded singly, in arrival order.
 

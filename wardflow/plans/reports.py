@@ -7,17 +7,18 @@ from wardflow.operators.joins import lookup, tiled_join
 from wardflow.operators.sets import stack
 from wardflow.workspace import materialize
 
-# Rooms meet their departments first, so that patients are shuffled twice at most.
+# Visits come first, while bucketed patients still line up with them, and rooms meet their
+# departments on their own. So patients are shuffled once if they are bucketed, and else twice.
 PATIENT_INFO_QUERY = """
 SELECT patient.patient_id, patient.last_name, patient.first_name, patient.date_of_birth,
        patient.gender, place.room_number, place.department_name,
        visit.visit_date, visit.visit_duration
-FROM (
+FROM {patients} patient
+LEFT JOIN {visits} visit ON visit.visit_id = patient.patient_id
+JOIN (
     SELECT room_id, room_number, department_name
     FROM {rooms} LEFT JOIN {departments} USING (department_id)
-) place
-JOIN {patients} patient USING (room_id)
-LEFT JOIN {visits} visit ON visit.visit_id = patient.patient_id
+) place ON place.room_id = patient.room_id
 """
 
 ROOM_OCCUPANCY_QUERY = """
@@ -46,8 +47,8 @@ def visit_report(links: DataFrame, patients: DataFrame, visits: DataFrame) -> Da
     """One row per link of a known patient, with the visit's date and length if it exists."""
     return (
         links.select("patient_id", "visit_id")
-        .join(visits, "visit_id", "left")
         .join(patients, "patient_id")
+        .join(visits, "visit_id", "left")
         .select("patient_id", "visit_id", "first_name", "last_name", "visit_date", "visit_duration")
     )
 

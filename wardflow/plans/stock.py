@@ -141,6 +141,24 @@ def reorder_list(
     )
 
 
+def reconciliation(entries: DataFrame, medications: DataFrame) -> DataFrame:
+    """Per medication, whether its opening stock and its audit rows add up to its closing stock.
+
+    They do unless a request without an amount erased the stock, which the audit rule does not log.
+    """
+    change = F.col("dosage_after") - F.col("dosage_before")
+    erases = F.col("dosage_before").isNotNull() & F.col("dosage_after").isNull()
+    closed = closing_stock(
+        medications.select("medication_id", F.col("dosage").alias("opening_dosage"), "dosage"),
+        entries,
+        F.count_if(change != 0).alias("audit_rows"),
+        F.sum(change).alias("audited_change"),
+        F.min(F.when(erases, F.col("request_id"))).alias("erased_by"),
+    ).fillna(0, ["audit_rows", "audited_change"])
+    adds_up = (F.col("opening_dosage") + F.col("audited_change")).eqNullSafe(F.col("dosage"))
+    return closed.withColumn("adds_up", adds_up).withColumnRenamed("dosage", "closing_dosage")
+
+
 def low_stock(medications: DataFrame, wanted: int) -> DataFrame:
     """The medications that would refuse a withdrawal of `wanted`, and how much each lacks."""
     dosage = F.col("dosage")

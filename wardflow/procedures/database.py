@@ -1,7 +1,8 @@
 """Setting up the clinic database in Spark's catalog, and adding bookings to it."""
 
+import math
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -12,32 +13,49 @@ from wardflow.functions.counting import create_count_function
 from wardflow.operators.integrity import require_valid_keys
 from wardflow.plans import reports, snapshots, visits
 from wardflow.schemas import BASE_TABLES, MEDICATION_CHANGES, NEW_VISITS, VISITS, Table
-from wardflow.session import run_concurrently
-from wardflow.sources.catalog import Database
+from wardflow.session import run_concurrently, shuffle_partitions
+from wardflow.sources import files
+from wardflow.sources.catalog import Buckets, Database
 from wardflow.sources.parquet import read_table, table_path
 
 PATIENT_VIEW = "patient_info"
 COUNT_FUNCTION = "count_visits"
 
+_BUCKET_BYTES = 128 * 2**20
+_MAX_BUCKETS = 100_000
+
 
 def build(
-    spark: SparkSession, data_dir: str, name: str | None = None, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str | None = None,
+    location: str | None = None,
+    n_buckets: int | None = None,
 ) -> Database:
     """Create and select the database, load its tables, then derive snapshots, view and function.
 
     A null in a required column or a repeated primary key raises `IntegrityError` before anything
     is loaded; foreign keys are not checked. Each table is switched to its new content in one step,
     so running this again, also after a stop, neither loses nor doubles rows.
+
+    Large databases are bucketed by primary key. Each table is then shuffled once, as it is loaded,
+    and never again for a join on its key.
     """
-    inputs = [(table, read_table(spark, data_dir, table)) for table in (*BASE_TABLES, NEW_VISITS)]
-    run_concurrently(spark, [partial(require_valid_keys, rows, table) for table, rows in inputs])
+    inputs = {table: read_table(spark, data_dir, table) for table in (*BASE_TABLES, NEW_VISITS)}
+    run_concurrently(spark, [partial(require_valid_keys, inputs[table], table) for table in inputs])
 
     database = Database.create(spark, name, location)
     database.use()
+    n_buckets = n_buckets or _bucket_count(spark, data_dir)
+
+    def store(table: str, rows: DataFrame, key: str | None) -> Callable[[], DataFrame]:
+        buckets = Buckets(key, n_buckets) if key and n_buckets > 1 else None
+        return partial(database.store_table, table, rows, buckets)
+
     database.create_table(MEDICATION_CHANGES.name, MEDICATION_CHANGES.schema)
-    _store_tables(database, {table.name: rows for table, rows in inputs})
-    for stage in (snapshots.LINK_TABLES, snapshots.REPORTS):
-        _store_tables(database, {one.name: one.derive(database.read) for one in stage})
+    run_concurrently(spark, [store(one.name, inputs[one], one.rules.primary_key) for one in inputs])
+    for stage, key in ((snapshots.LINK_TABLES, "patient_id"), (snapshots.REPORTS, None)):
+        run_concurrently(spark, [store(one.name, one.derive(database.read), key) for one in stage])
     define_patient_view(database)
     define_count_function(database)
     return database
@@ -95,5 +113,8 @@ def _define_view(database: Database, name: str, template: str) -> DataFrame:
     return database.create_view(name, template.format(**tables))
 
 
-def _store_tables(database: Database, tables: dict[str, DataFrame]) -> None:
-    run_concurrently(database.spark, [partial(database.store_table, *item) for item in tables.items()])
+def _bucket_count(spark: SparkSession, data_dir: str) -> int:
+    """One count for all tables, so that they line up, and enough for the largest."""
+    sizes = [files.size_in_bytes(spark, table_path(data_dir, table)) for table in BASE_TABLES]
+    needed = math.ceil(max(sizes) / _BUCKET_BYTES)
+    return 1 if needed <= 1 else min(max(needed, shuffle_partitions(spark)), _MAX_BUCKETS)

@@ -9,12 +9,14 @@ from wardflow.errors import InsufficientStockError, UnknownMedicationError
 from wardflow.functions.dates import time_or_now
 from wardflow.operators.changes import update_rows
 from wardflow.plans import stock
+from wardflow.procedures.keyed import KeyedTable, Revision
 from wardflow.schemas import LEDGER_COLUMNS
 from wardflow.sources.store import Store, Transaction
+from wardflow.workspace import materialize
 
-STOCK = "medications"
+STOCK = KeyedTable("stock", "medication_id")
 LEDGER = "ledger"
-AUDIT_LOG = "medication_changes"
+AUDIT_LOG = "stock_changes"
 ALERTS = "low_stock_alerts"
 
 
@@ -24,58 +26,74 @@ class Dispensary:
     With an `alert_level`, it also logs each withdrawal that takes a stock below that level.
     """
 
-    def __init__(self, store: Store, opening_stock: DataFrame, alert_level: int | None = None) -> None:
-        """Open the dispensary in `store`. `opening_stock` is used only if it has no stock yet."""
+    def __init__(self, store: Store, medications: DataFrame, alert_level: int | None = None):
+        """Open the dispensary in `store`. `medications` is used only if it has no stock yet."""
         self.store = store
         self.alert_level = alert_level
+        widened = medications.withColumn("dosage", F.col("dosage").cast("long"))
         with store.transaction() as tables:
-            tables.create(STOCK, opening_stock.withColumn("dosage", F.col("dosage").cast("long")))
-            no_entries = tables.declare(LEDGER, LEDGER_COLUMNS)
-            for name, rows in self._logs(no_entries, tables.read(STOCK)).items():
+            opening_stock = tables.create(STOCK.base, widened)
+            ledger = tables.declare(LEDGER, LEDGER_COLUMNS)
+            for name, rows in self._logs(ledger, opening_stock).items():
                 tables.declare(name, rows.schema)
 
-    def take(self, medication_id: int | None, amount: int | None, at: datetime | None = None) -> None:
+    def stock(self) -> DataFrame:
+        """The medications, with the units now in stock as their `dosage`."""
+        return STOCK.read(self.store.snapshot())
+
+    def take(self, medication_id: int | None, amount: int | None, at: datetime | None = None):
         """Withdraw `amount` and log the change, or raise a `WithdrawalError` and change nothing.
 
         The amount is not validated: a negative one adds stock, and None makes the stock unknown.
-        Each call rewrites the stock table, so many calls belong in one `serve`.
+        The audit row is timed `at`, by default now, and has no `request_id`.
         """
         is_asked = F.col("medication_id") == F.lit(medication_id)
         remaining = F.col("dosage") - F.lit(amount)
         with self.store.transaction() as tables:
-            medications = tables.read(STOCK)
-            found = medications.where(is_asked).first()
+            asked = STOCK.read(tables).where(is_asked)
+            found = asked.first()
             if found is None:
                 raise UnknownMedicationError()
             if found.dosage is None or (amount is not None and found.dosage < amount):
                 raise InsufficientStockError()
-            entry = medications.where(is_asked).select(
+            entry = asked.select(
                 F.lit(None).cast("long").alias("request_id"),
                 "medication_id",
                 time_or_now(at).alias("requested_at"),
                 F.col("dosage").alias("dosage_before"),
                 remaining.alias("dosage_after"),
             )
-            self._post(tables, entry, update_rows(medications, is_asked, {"dosage": remaining}))
+            revision = Revision(STOCK, tables, asked)
+            updated = update_rows(revision.rows, is_asked, {"dosage": remaining})
+            revision.save(updated, self._logs(entry, asked))
 
-    def serve(self, requests: DataFrame) -> None:
-        """Run the requests beyond the last one served. A refused request is only noted as such.
+    def serve(self, requests: DataFrame, in_order: bool = True) -> None:
+        """Run the requests not yet served. A refused request is only noted as such in the ledger.
 
-        Requests must be handed over in order: those at or below the highest `request_id` served so
-        far are taken to be copies, which makes it harmless to repeat a call.
+        If calls to this method come `in_order`, a request at or below the highest `request_id` so
+        far must be a copy. Otherwise it is looked up in the ledger, which costs more, and a late
+        one is served against the current stock. Either way it is harmless to repeat a call.
         """
         with self.store.transaction() as tables:
-            if (waiting := tables.take_up(requests, "request_id")) is not None:
-                medications = tables.read(STOCK)
-                entries = tables.append(LEDGER, stock.ledger(waiting, medications))
-                self._post(tables, entries, stock.closing_stock(medications, entries))
-
-    def _post(self, tables: Transaction, entries: DataFrame, closing_stock: DataFrame) -> None:
-        logs = self._logs(entries, tables.read(STOCK))
-        tables.write_all(replace={STOCK: closing_stock}, append=logs)
+            waiting = tables.take_up(requests, "request_id")
+            if not in_order:
+                waiting = _missing_from_ledger(tables, requests)
+            if waiting is not None:
+                revision = Revision(STOCK, tables, waiting)
+                entries = tables.append(LEDGER, stock.ledger(waiting, revision.rows))
+                closing = stock.closing_stock(revision.rows, entries)
+                revision.save(closing, self._logs(entries, revision.rows))
 
     def _logs(self, entries: DataFrame, medications: DataFrame) -> dict[str, DataFrame]:
         logs = {AUDIT_LOG: stock.audit_trail(entries, medications)}
         if self.alert_level is not None:
             logs[ALERTS] = stock.low_stock_alerts(entries, self.alert_level)
         return logs
+
+
+def _missing_from_ledger(tables: Transaction, requests: DataFrame) -> DataFrame | None:
+    """The requests without a ledger entry, if any. Ledger files older than all are skipped."""
+    oldest = requests.agg(F.min("request_id")).first()[0]
+    served = tables.read(LEDGER).where(F.col("request_id") >= F.lit(oldest))
+    missing = materialize(requests.distinct().join(served, "request_id", "left_anti"))
+    return None if missing.isEmpty() else missing

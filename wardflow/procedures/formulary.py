@@ -1,35 +1,38 @@
 """Editing the stored medication table directly: recounts, renames and new articles."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.changes import update_rows
 from wardflow.plans import audit
+from wardflow.procedures.keyed import KeyedTable, Revision
 from wardflow.schemas import UPDATE_LOG_COLUMNS
-from wardflow.sources.store import Store
+from wardflow.sources.store import Store, Transaction
 
-MEDICATIONS = "medications"
+MEDICATIONS = KeyedTable("medications", "medication_id")
 AUDIT_LOG = "medication_changes"
 
 
 class Formulary:
     """Keeps the medication table and the audit log of its edits in one store.
 
-    Each medication carries the `last_update_id` applied to it. Audit rows carry the `update_id`
-    that caused them, or null if they sum up a bulk change.
+    Audit rows carry the `update_id` that caused them, or null if they sum up a bulk change.
     """
 
     def __init__(self, store: Store, medications: DataFrame) -> None:
         """Open the formulary in `store`. `medications` is used only if it has no table yet."""
         self.store = store
         with store.transaction() as tables:
-            tables.create(MEDICATIONS, medications.withColumn("last_update_id", _no_update()))
+            tables.create(MEDICATIONS.base, medications.withColumn("last_update_id", _no_update()))
             tables.declare(AUDIT_LOG, UPDATE_LOG_COLUMNS)
 
+    def medications(self) -> DataFrame:
+        """The medications as they are now, each with the `last_update_id` applied to it."""
+        return MEDICATIONS.read(self.store.snapshot())
+
     def apply_in_order(self, updates: DataFrame) -> None:
         """Apply the updates beyond the last one applied, logging every change of dosage.
 
@@ -37,20 +40,22 @@ class Formulary:
         """
         with self.store.transaction() as tables:
             if (waiting := tables.take_up(updates, "update_id")) is not None:
-                old = tables.read(MEDICATIONS)
-                tables.write_all(
-                    replace={MEDICATIONS: audit.apply_updates(old, waiting)},
-                    append={AUDIT_LOG: audit.update_log(old, waiting)},
-                )
+                revision = Revision(MEDICATIONS, tables, waiting)
+                logs = {AUDIT_LOG: audit.update_log(revision.rows, waiting)}
+                revision.save(audit.apply_updates(revision.rows, waiting), logs)
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert updates that may come in any order or twice. Nothing is logged."""
         with self.store.transaction() as tables:
-            tables.replace(MEDICATIONS, audit.apply_updates(tables.read(MEDICATIONS), updates))
+            revision = Revision(MEDICATIONS, tables, updates)
+            revision.save(audit.apply_updates(revision.rows, updates))
 
     def merge_and_log(self, updates: DataFrame, at: datetime | None = None) -> None:
         """`merge`, logging each medication's net change of dosage at the time `at`, or now."""
-        self._rewrite(partial(audit.apply_updates, updates=updates), at)
+        with self.store.transaction() as tables:
+            revision = Revision(MEDICATIONS, tables, updates)
+            revision.save(audit.apply_updates(revision.rows, updates))
+            _log_net_changes(tables, revision.rows, at)
 
     def update_where(
         self,
@@ -59,13 +64,15 @@ class Formulary:
         at: datetime | None = None,
     ) -> None:
         """Set columns of the matching medications, logging each change of dosage."""
-        self._rewrite(partial(update_rows, condition=condition, assignments=assignments), at)
-
-    def _rewrite(self, change: Callable[[DataFrame], DataFrame], at: datetime | None) -> None:
         with self.store.transaction() as tables:
-            old = tables.read(MEDICATIONS)
-            changes = audit.net_changes(old, tables.replace(MEDICATIONS, change(old)), at)
-            tables.append(AUDIT_LOG, changes.select(_no_update().alias("update_id"), "*"))
+            revision = Revision(MEDICATIONS, tables, touching=None)
+            revision.save(update_rows(revision.rows, condition, assignments))
+            _log_net_changes(tables, revision.rows.where(condition), at)
+
+
+def _log_net_changes(tables: Transaction, old: DataFrame, at: datetime | None) -> None:
+    changes = audit.net_changes(old, MEDICATIONS.read(tables), at)
+    tables.append(AUDIT_LOG, changes.select(_no_update().alias("update_id"), "*"))
 
 
 def _no_update() -> Column:

@@ -1,7 +1,9 @@
 """A database of named tables and views in Spark's catalog, for use from SQL."""
 
+import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,20 @@ from wardflow.operators.sets import stack
 from wardflow.sources import files
 from wardflow.workspace import shared_root
 
+_DRAFT = "_draft_"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Files split and sorted by `column`. Tables with the same `count` join without a shuffle."""
+
+    column: str
+    count: int
+
+    def clause(self) -> str:
+        column = quote_name(self.column)
+        return f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {self.count:d} BUCKETS"
+
 
 class Database:
     """A namespace in the session's catalog. Its tables are Parquet folders under its location."""
@@ -53,25 +69,30 @@ class Database:
             self._declare(name, schema, folder)
 
     def attach_table(self, name: str, schema: StructType, path: str) -> None:
-        """Let `name` stand for the Parquet files at `path`, in one step and without copying."""
-        path = files.absolute(self.spark, path)
-        if not self.has(name):
-            self._declare(name, schema, path)
-            return
-        declared = self.read(name).schema.simpleString()
-        if declared != schema.simpleString():
-            raise ValueError(f"{name} is declared as {declared}, not {schema.simpleString()}.")
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {quote_text(path)}")
+        """Let `name` stand for the plain Parquet files at `path`, without copying them."""
+        if self.has(name) and self._buckets_of(name):
+            raise ValueError(f"{name} is bucketed, which the files at {path} are not.")
+        self._switch(name, schema, files.absolute(self.spark, path))
 
-    def store_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def store_table(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Keep a snapshot of `rows` under `name`, and return it.
 
         The rows go to a new folder and the name is switched to it afterwards, so a stop leaves the
-        old content or the new, and `rows` may be derived from the table that they replace.
+        old content or the new, and `rows` may be derived from the table that they replace. A table
+        that exists keeps the `buckets` it has.
         """
         folder = self._unused_folder(name)
-        rows.write.parquet(folder)
-        self.attach_table(name, rows.schema, folder)
+        buckets = self._buckets_of(name) if self.has(name) else buckets
+        if buckets:
+            # Spark writes buckets only through a table. Dropping it leaves the files in place.
+            draft = self.qualified(f"{_DRAFT}{uuid.uuid4().hex}")
+            writer = rows.repartition(buckets.count, buckets.column).write
+            writer = writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column)
+            writer.saveAsTable(draft, format="parquet", path=folder)
+            self.spark.sql(f"DROP TABLE {draft}")
+        else:
+            rows.write.parquet(folder)
+        self._switch(name, rows.schema, folder, buckets)
         return self.read(name)
 
     def insert_rows(self, name: str, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
@@ -96,7 +117,8 @@ class Database:
 
     def table_names(self) -> list[str]:
         """The tables that the catalog lists for this database. Views are left out."""
-        return sorted(self._lasting_names("TABLES") - self._lasting_names("VIEWS"))
+        tables = self._lasting_names("TABLES") - self._lasting_names("VIEWS")
+        return sorted(name for name in tables if not name.startswith(_DRAFT))
 
     def row_counts(self, names: Sequence[str] | None = None) -> DataFrame:
         """`table_name` and exact `table_rows` of the named objects, by default of all tables."""
@@ -117,13 +139,31 @@ class Database:
         listing = self.spark.sql(f"SHOW {kind} IN {quote_name(self.name)}").collect()
         return {name for _, name, is_temporary in listing if not is_temporary}
 
-    def _declare(self, name: str, schema: StructType, path: str) -> None:
+    def _switch(self, name: str, schema: StructType, path: str, buckets: Buckets | None = None):
+        """Point `name` at other files, in one step."""
+        if not self.has(name):
+            self._declare(name, schema, path, buckets)
+            return
+        declared = self.read(name).schema.simpleString()
+        if declared != schema.simpleString():
+            raise ValueError(f"{name} is declared as {declared}, not {schema.simpleString()}.")
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {quote_text(path)}")
+
+    def _declare(self, name: str, schema: StructType, path: str, buckets: Buckets | None = None):
         columns = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in schema)
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({columns}) "
-            f"USING parquet LOCATION {quote_text(path)}"
+            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet "
+            f"{buckets.clause() if buckets else ''} LOCATION {quote_text(path)}"
         )
 
+    def _buckets_of(self, name: str) -> Buckets | None:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0]
+        details = json.loads(described)
+        if "num_buckets" not in details:
+            return None
+        [column] = details["bucket_columns"]
+        return Buckets(column, int(details["num_buckets"]))
+
     def _unused_folder(self, name: str) -> str:
         details = dict(self.spark.sql(f"DESCRIBE DATABASE {quote_name(self.name)}").collect())
         return f"{details['Location']}/{name}/{uuid.uuid4().hex}"

@@ -82,6 +82,11 @@ class Transaction(Snapshot):
         self._record(table, written.schema, [*self._folders(table), folder])
         return written
 
+    def forget(self, table: str) -> None:
+        """Leave `table` out of this and later commits, if it exists."""
+        if self.tables.pop(table, None):
+            self.changed = True
+
     def write_all(
         self,
         replace: Mapping[str, DataFrame] | None = None,
