@@ -40,6 +40,18 @@ def replace_keys(rows: DataFrame, keys: DataFrame, replacements: DataFrame) -> D
     return rows.join(keys, keys.columns, "left_anti").select(rows.columns).unionByName(replacements)
 
 
+def not_yet_in(log: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The distinct `rows` whose `key` the much larger `log` lacks.
+
+    Files of the log outside the rows' range of keys are skipped. The rest is narrowed to those keys
+    first, so that it is only scanned, not shuffled, when the rows are few.
+    """
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    nearby = log.select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    known = nearby.join(rows.select(key).distinct(), key, "left_semi")
+    return rows.distinct().join(known, key, "left_anti")
+
+
 def pair_states(old: DataFrame, new: DataFrame, key: str, how: str = "full") -> DataFrame:
     """Per unique `key`, its whole `old` and `new` row as structs; null where a table lacks it.
 

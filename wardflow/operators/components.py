@@ -7,6 +7,7 @@ few passes (Bögeholz, Brand and Todor, "In-database connected component analysi
 
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         relabelled = relabelled.join(merges[-1].toDF("high", "other"), "high")
         edges, n_edges = _distinct_edges(relabelled.select("one", "other"))
 
-    labels = materialize(edges.groupBy().applyInArrow(_union_find, "node long, label long"))
+    labels = materialize(edges.groupBy().applyInArrow(_label_in_memory, "node long, label long"))
     for merge in reversed(merges):
         traced = merge.join(labels.toDF("label", "final"), "label", "left")
         labels = materialize(traced.select("node", F.coalesce("final", "label").alias("label")))
@@ -50,24 +51,27 @@ def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns))
+    """Each `node` with the `label` it merges into.
+
+    The first pass ranks by id, which collapses a star around a smallest id at once.
+    """
+    ranked = [
+        F.struct((F.xxhash64(F.lit(seed), end) if seed else end).alias("rank"), end.alias("id"))
+        for end in (F.col("low"), F.col("high"))
+    ]
     return (
-        edges.select(F.explode(F.array(*edges.columns)).alias("node"), first.alias("first"))
+        edges.select(F.explode(F.array("low", "high")).alias("node"), "*")
         .groupBy("node")
-        .agg(F.min("first").getField("id").alias("label"))
+        .agg(F.min(F.least(*ranked)).getField("id").alias("label"))
     )
 
 
-def _union_find(edges: pa.Table) -> pa.Table:
-    leader: dict[int, int] = {}
-
-    def find(node: int) -> int:
-        while (above := leader.setdefault(node, node)) != node:
-            leader[node] = leader[above]
-            node = above
-        return node
-
-    for low, high in zip(edges["low"].to_pylist(), edges["high"].to_pylist()):
-        leader[find(high)] = find(low)
-    nodes = list(leader)
-    return pa.table({"node": nodes, "label": [find(node) for node in nodes]})
+def _label_in_memory(edges: pa.Table) -> pa.Table:
+    """Hook the larger label of each edge onto the smaller until both ends of all edges agree."""
+    nodes, ends = np.unique([edges["low"].to_numpy(), edges["high"].to_numpy()], return_inverse=True)
+    ends, labels = ends.reshape(2, -1), np.arange(len(nodes))
+    while not np.array_equal(*labels[ends]):
+        np.minimum.at(labels, labels[ends].max(axis=0), labels[ends].min(axis=0))
+        while not np.array_equal(labels, labels[labels]):
+            labels = labels[labels]
+    return pa.table({"node": nodes, "label": nodes[labels]})

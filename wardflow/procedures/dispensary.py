@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.errors import InsufficientStockError, UnknownMedicationError
 from wardflow.functions.dates import time_or_now
-from wardflow.operators.changes import update_rows
+from wardflow.operators.changes import not_yet_in, update_rows
 from wardflow.plans import stock
 from wardflow.procedures.keyed import KeyedTable, Revision
 from wardflow.schemas import LEDGER_COLUMNS
@@ -92,8 +92,5 @@ class Dispensary:
 
 
 def _missing_from_ledger(tables: Transaction, requests: DataFrame) -> DataFrame | None:
-    """The requests without a ledger entry, if any. Ledger files older than all are skipped."""
-    oldest = requests.agg(F.min("request_id")).first()[0]
-    served = tables.read(LEDGER).where(F.col("request_id") >= F.lit(oldest))
-    missing = materialize(requests.distinct().join(served, "request_id", "left_anti"))
+    missing = materialize(not_yet_in(tables.read(LEDGER), requests, "request_id"))
     return None if missing.isEmpty() else missing

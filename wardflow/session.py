@@ -1,8 +1,7 @@
 """Session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,14 +20,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "65536",
 }
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 _PARALLEL_ACTIONS = 8
 
 
@@ -49,17 +40,6 @@ def split_skewed_joins(spark: SparkSession) -> None:
     _fill_in(spark, _SPLIT_SKEWED_JOINS)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in the block keep their state in RocksDB, unless the session says otherwise."""
-    filled = _fill_in(spark, _STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        for name in filled:
-            spark.conf.unset(name)
-
-
 def task_rows(spark: SparkSession) -> int:
     """The number of rows of one group that a task may work through before the group is split."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
@@ -77,9 +57,7 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]
         return [future.result() for future in running]
 
 
-def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply the settings that are still unset, and return their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

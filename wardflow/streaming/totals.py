@@ -1,4 +1,4 @@
-"""Running totals, which Spark's state store keeps and every batch publishes to a table."""
+"""Running totals, which every batch publishes to a stored table."""
 
 from collections.abc import Sequence
 
@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardflow.operators.changes import replace_keys
+from wardflow.operators.changes import not_yet_in
+from wardflow.operators.sets import stack
 from wardflow.plans import stock
 from wardflow.sources.store import Store
 from wardflow.streaming.sinks import each_batch
-from wardflow.workspace import materialize_measured
 
 VISIT_COUNTS = "visit_counts"
 DAILY_DEMAND = "daily_demand"
 THRESHOLDS = (30, 45, 60, 75, 90, 120)
 
+_COUNTED = "counted_requests"
+
 
 def count_visits(
     visits: DataFrame, store: Store, thresholds: Sequence[int] = THRESHOLDS
@@ -40,30 +42,35 @@ def count_visits(
 def daily_demand(requests: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the requests, units and largest amount per medication and day in a stored table.
 
-    There is no watermark, since a copy or a late request may come at any time. The state therefore
-    grows with the stream and should be kept on disk; see `session.state_on_disk`. A batch rewrites
-    only the months whose totals it changed.
+    A copy or a late request may come at any time, so no watermark could ever empty Spark's state.
+    The requests counted so far are kept in a table instead, and commit together with the totals.
+    A batch rewrites only the months to which it adds something.
     """
-    totals = (
-        stock.demand(requests)
-        .where(F.col("requested_at").isNotNull())
-        .dropDuplicates(["request_id"])
-        .groupBy("medication_id", stock.request_date())
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.sum("amount").alias("units"),
-            F.max("amount").alias("largest_amount"),
-        )
-    )
+    dated = stock.demand(requests).dropna(subset="requested_at")
+    dated = dated.select("request_id", "medication_id", stock.request_date(), "amount")
     month = F.trunc("request_date", "month").cast("string")
 
-    def upsert(batch: DataFrame) -> None:
-        changed, touched = materialize_measured(batch, months=F.concat_ws(" ", F.collect_set(month)))
+    def add(batch: DataFrame) -> None:
         with store.transaction() as tables:
-            stored = tables.read(DAILY_DEMAND, touched["months"].split())
-            merged = replace_keys(stored, changed.select("medication_id", "request_date"), changed)
-            tables.replace_partitions(DAILY_DEMAND, merged, month)
+            new = tables.append(_COUNTED, not_yet_in(tables.read(_COUNTED), batch, "request_id"))
+            months = [row[0] for row in new.select(month).distinct().collect()]
+            totals = _sum_up(stack([tables.read(DAILY_DEMAND, months), _as_totals(new)]))
+            tables.replace_partitions(DAILY_DEMAND, totals, month)
 
     with store.transaction() as tables:
-        tables.declare(DAILY_DEMAND, totals.schema)
-    return each_batch(totals, store, upsert).outputMode("update")
+        tables.declare(_COUNTED, dated.schema)
+        tables.declare(DAILY_DEMAND, _sum_up(_as_totals(dated)).schema)
+    return each_batch(dated, store, add)
+
+
+def _as_totals(requests: DataFrame) -> DataFrame:
+    amount = F.col("amount")
+    return requests.withColumns({"n_requests": F.lit(1), "units": amount, "largest_amount": amount})
+
+
+def _sum_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("medication_id", "request_date").agg(
+        F.sum("n_requests").alias("n_requests"),
+        F.sum("units").alias("units"),
+        F.max("largest_amount").alias("largest_amount"),
+    )
