@@ -10,10 +10,14 @@ from datetime import date, datetime, timedelta
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
-NAMES = ["Čapek", "capek", " CAPEK ", "C\u030capek", "Weiß", "weiss", "Иван", "Йван", "Unknown", "Ø"]
+NAMES = [
+    *("Čapek", "capek", " CAPEK ", "C\u030capek"),
+    *("Weiß", "weiss", "Иван", "Йван", "Unknown", "Ø"),
+]
 ODD_TEXTS = [
     *(None, "", " ", "NULL", "\\N", "\\e", "\\", "\\\\n", "\\b", '"', '""', "'; --", "#note"),
-    *("a\tb", "a\nb", "a\r\nb", "\r", "\0", "\ufeffmark", "\u2028", "🧊 ice", "%_{x}", "long " * 8000),
+    *("a\tb", "a\nb", "a\r\nb", "\r", "\0", "\ufeffmark", "\u2028", "🧊 ice", "%_{x}"),
+    "long " * 8000,
 ]
 DATE_TEXTS = [
     *("2024-02-29", "2023-05-01", "2023-05-02", "2024-07-01", "2024-12-31", "1961-03-04"),
@@ -49,7 +53,9 @@ def awkward_tables(seed):
 
     def time():
         chosen = day() or date(2024, 12, 4)
-        return datetime.combine(chosen, pick([datetime.min, datetime.max]).time().replace(microsecond=0))
+        return datetime.combine(
+            chosen, pick([datetime.min, datetime.max]).time().replace(microsecond=0)
+        )
 
     def person(patient_id, room_id):
         gender = pick(["F", "f", "F ", "ḟ", "M", "", None])
@@ -65,10 +71,16 @@ def awkward_tables(seed):
 
     supervisors = {n: pick([1, 1, *nurses[: max(1, at)]]) for at, n in enumerate(nurses)}
     supervisors |= {n: n - 1 for n in range(2, 20)}
-    supervisors |= {1: None, LONG_MIN: None, 30: 30, 31: 32, 32: 33, 33: 31, 34: 33, 40: 777, 41: 40}
+    supervisors |= {
+        1: None, LONG_MIN: None, 30: 30, 31: 32, 32: 33, 33: 31, 34: 33, 40: 777, 41: 40
+    }
 
-    targets = {"visit": visits, "diagnosis": diagnoses, "medication": medications[:12], "Visit": visits}
-    links = [(link(patients), kind, link(targets[kind])) for kind in draw.choices(list(targets), k=700)]
+    targets = {
+        "visit": visits, "diagnosis": diagnoses, "medication": medications[:12], "Visit": visits
+    }
+    links = [
+        (link(patients), kind, link(targets[kind])) for kind in draw.choices(list(targets), k=700)
+    ]
 
     intake = []
     for batch in ids(60):
@@ -84,16 +96,24 @@ def awkward_tables(seed):
         amount = pick(amounts) if medication == 1 else number(amounts)
         requests.append((request_id, medication, amount, pick([time(), time(), time(), None])))
 
-    updates = [(n, link(medications), pick(NAMES[:2] + [None]), number([1, 2]), time()) for n in ids(150)]
+    updates = [
+        (n, link(medications), pick(NAMES[:2] + [None]), number([1, 2]), time()) for n in ids(150)
+    ]
     return {
         "departments": [(n, name()) for n in departments],
         "rooms": [(n, number([101, 102]), link(departments)) for n in rooms],
         "patients": [person(n, link(rooms)) for n in patients],
         "nurses": [(n, name(), name(), link(departments), supervisors[n]) for n in nurses],
         "diagnoses": [(n, pick(DATE_TEXTS), name()) for n in diagnoses],
-        "medications": [(n, name(), 12 if n == 1 else number([1, 1, 4, 5, 25, 40])) for n in medications],
-        "visits": [(n, pick(DATE_TEXTS), number([30, 59, 60, 90, 255, 256, 65536])) for n in visits],
-        "new_visits": with_copies([(link(patients, True), day(), number([30, 60, 90])) for _ in range(200)]),
+        "medications": [
+            (n, name(), 12 if n == 1 else number([1, 1, 4, 5, 25, 40])) for n in medications
+        ],
+        "visits": [
+            (n, pick(DATE_TEXTS), number([30, 59, 60, 90, 255, 256, 65536])) for n in visits
+        ],
+        "new_visits": with_copies(
+            [(link(patients, True), day(), number([30, 60, 90])) for _ in range(200)]
+        ),
         "patient_links": with_copies(links),
         "patient_intake": [(n, *row) for n, row in zip(ids(len(intake) - 5), intake, strict=True)],
         "dosage_requests": with_copies(requests),

@@ -43,7 +43,10 @@ def one_by_one(offered):
         wanted = [claims(key, name) for _, key, name, _ in rows]
         faults = (
             sum(key is None for _, key, _, _ in rows),
-            sum(bool(own & taken.union(*wanted[:at], *wanted[at + 1 :])) for at, own in enumerate(wanted)),
+            sum(
+                bool(own & taken.union(*wanted[:at], *wanted[at + 1 :]))
+                for at, own in enumerate(wanted)
+            ),
             sum(shelf is not None and shelf not in SHELVES for *_, shelf in rows),
         )
         verdicts.append((batch, len(rows), *faults, not any(faults)))
@@ -54,9 +57,16 @@ def one_by_one(offered):
 
 def test_random_batches_under_all_rules(either_session):
     draw = random.Random(2)
-    names = [None, "", *(first + second for first in "aAčC " for second in "bcdefghijklmnopqrstuvwxyz")]
+    names = [
+        None, "", *(first + second for first in "aAčC " for second in "bcdefghijklmnopqrstuvwxyz")
+    ]
     offered = [
-        (batch, draw.choice([None, *range(120)]), draw.choice(names), draw.choice([0, 1, 2] * 5 + [None, 7]))
+        (
+            batch,
+            draw.choice([None, *range(120)]),
+            draw.choice(names),
+            draw.choice([0, 1, 2] * 5 + [None, 7]),
+        )
         for batch in range(150)
         for _ in range(draw.randint(1, 3))
     ]

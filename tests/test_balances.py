@@ -63,17 +63,22 @@ def test_a_null_account_is_not_the_lowest_account(spark):
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(
-    calls=st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 3, None]), st.integers(-9, 12)), min_size=20),
+    calls=st.lists(
+        st.tuples(st.sampled_from([1, 1, 1, 2, 3, None]), st.integers(-9, 12)), min_size=20
+    ),
     erased_at=st.none() | st.integers(0, 30),
     stock=st.none() | st.integers(-6, 40),
     cuts=st.sets(st.integers(0, 30), min_size=1, max_size=5),
 )
 def test_any_cuts_equal_the_loop(strained, calls, erased_at, stock, cuts):
-    requests = [(n, key, None if n == erased_at else amount) for n, (key, amount) in enumerate(calls)]
+    requests = [
+        (n, key, None if n == erased_at else amount) for n, (key, amount) in enumerate(calls)
+    ]
     requests += requests[::3]
     accounts = {1: stock, 2: 7}
     segments = Segments("account", "turn", (1, 3, None), tuple(map(float, sorted(cuts))))
-    assert bag(settle(strained, requests, accounts, segments)) == bag(one_by_one(requests, accounts))
+    ledger = settle(strained, requests, accounts, segments)
+    assert bag(ledger) == bag(one_by_one(requests, accounts))
 
 
 def test_amounts_that_never_forget_the_opening_stock_are_still_exact(strained):

@@ -29,7 +29,9 @@ def is_close(estimate, true):
 
 
 def test_table_statistics(spark, data_dir):
-    found = {row[:2]: row[2:] for row in estimates.approx_table_statistics(spark, data_dir).collect()}
+    found = {
+        row[:2]: row[2:] for row in estimates.approx_table_statistics(spark, data_dir).collect()
+    }
     assert len(found) == 25
     for table in BASE_TABLES:
         for column, values in run_sql(f"FROM {table.name}", data_dir).to_pydict().items():
@@ -62,12 +64,16 @@ def test_duration_quantiles(spark, data_dir):
     for month, n, *quantiles in found:
         assert n == len(months[month]) and quantiles == sorted(quantiles)
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            positions = [at for at, minutes in enumerate(months[month], start=1) if minutes == value]
+            positions = [
+                at for at, minutes in enumerate(months[month], start=1) if minutes == value
+            ]
             assert any(abs(at - share * n) <= 0.005 * n + 1 for at in positions)
 
 
 def test_busy_medications(spark, data_dir):
-    traffic = Counter(row[1] for row in exact("FROM dosage_requests", data_dir) if row[1] is not None)
+    traffic = Counter(
+        row[1] for row in exact("FROM dosage_requests", data_dir) if row[1] is not None
+    )
     found, n = dict(estimates.approx_busy_medications(spark, data_dir).collect()), traffic.total()
     assert {key for key, rows in traffic.items() if rows >= 0.01 * n} <= set(found)
     for key, rows in found.items():
@@ -76,5 +82,6 @@ def test_busy_medications(spark, data_dir):
 
 def test_busy_medications_among_more_ids_than_the_sketch_holds(spark):
     chosen = "CASE WHEN id % 1000 < 10 THEN -1 WHEN id % 1000 < 17 THEN -2 ELSE id END"
-    [busy] = busy_medications(spark.range(500_000).selectExpr(f"{chosen} AS medication_id")).collect()
+    requests = spark.range(500_000).selectExpr(f"{chosen} AS medication_id")
+    [busy] = busy_medications(requests).collect()
     assert busy.medication_id == -1 and abs(busy.estimated_rows - 5000) <= 1000

@@ -23,7 +23,9 @@ def evaluate(spark, function, texts):
 
 
 def visits_lasting(spark, durations):
-    return frame(spark, VISITS, [(number, None, minutes) for number, minutes in enumerate(durations)])
+    return frame(
+        spark, VISITS, [(number, None, minutes) for number, minutes in enumerate(durations)]
+    )
 
 
 def test_date_problems(spark):
@@ -38,23 +40,29 @@ def test_date_problems(spark):
 
 def test_birth_dates_in_other_formats(spark):
     expected = {
-        **dict.fromkeys([" 1961-03-04 ", "1961/3/4", "04.03.1961", "1961-03-04 00:00:00"], "1961-03-04"),
+        **dict.fromkeys(
+            [" 1961-03-04 ", "1961/3/4", "04.03.1961", "1961-03-04 00:00:00"], "1961-03-04"
+        ),
         **dict.fromkeys(["1961-03", "1961-03-045", "31.02.1961", "1900-01-01", "n/a", "", None]),
     }
     assert evaluate(spark, dates.birth_date, expected) == expected
 
 
 def test_bare_letters(spark):
-    expected = {" ČAPEK ": "capek", "C\u030capek": "capek", "O'Néill": "oneill", "Ёж": "еж", " - ": None}
+    expected = {
+        " ČAPEK ": "capek", "C\u030capek": "capek", "O'Néill": "oneill", "Ёж": "еж", " - ": None
+    }
     assert evaluate(spark, text.bare_letters, expected) == expected
 
 
 @pytest.mark.parametrize(
-    ("minutes", "expected"), [(30, 20), (45, 17), (60, 13), (75, 9), (90, 6), (120, 3), (121, 0), (None, 0)]
+    ("minutes", "expected"),
+    [(30, 20), (45, 17), (60, 13), (75, 9), (90, 6), (120, 3), (121, 0), (None, 0)],
 )
 def test_counting_visits(spark, minutes, expected):
     durations = ([60, 45, 30, 90, 120, 75] * 4)[:20] + [None]
-    assert bag(visits.count_at_least(visits_lasting(spark, durations), minutes)) == bag([(expected,)])
+    counted = visits.count_at_least(visits_lasting(spark, durations), minutes)
+    assert bag(counted) == bag([(expected,)])
 
 
 def test_counting_reads_one_column_and_filters_in_the_scan(spark, small_tables):
@@ -74,7 +82,9 @@ def test_the_sql_function_takes_any_argument_and_sees_new_rows(spark):
     database.insert_rows(VISITS.name, visits_lasting(spark, [*durations, None]))
     assert tuple(spark.sql(literals).first()) == (7, 0)
 
-    near = {min(INT_MAX, max(INT_MIN, value + step)) for value in durations for step in (-300, -1, 0, 1)}
+    near = {
+        min(INT_MAX, max(INT_MIN, value + step)) for value in durations for step in (-300, -1, 0, 1)
+    }
     arguments = frame(spark, "n int", [(value,) for value in near])
     counted = arguments.selectExpr("n", f"{count_visits}(n)")
     assert dict(counted.collect()) == {n: sum(value >= n for value in durations) for n in near}
@@ -87,7 +97,9 @@ def test_random_bookings_are_uniform_and_independent(spark):
     assert set(drawn.patient_id) == set(range(1, 21))
     assert set(drawn.visit_date) == {start + timedelta(days=days) for days in range(30)}
     assert set(drawn.visit_duration) == set(range(30, 91))
-    for columns in [*([name] for name in drawn), *(list(drawn.columns.drop(name)) for name in drawn)]:
+    for columns in [
+        *([name] for name in drawn), *(list(drawn.columns.drop(name)) for name in drawn)
+    ]:
         counts = Counter(drawn[columns].itertuples(index=False))
         expected = count / math.prod(drawn[columns].nunique())
         assert all(abs(n - expected) <= 6 * math.sqrt(expected) + 3 for n in counts.values())

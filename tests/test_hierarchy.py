@@ -37,7 +37,9 @@ def tangle():
     draw = random.Random(11)
     supervisors = {0: None, 200: None}
     for root in (0, 200):
-        supervisors |= {n: draw.randint(max(root, n - 6), n - 1) for n in range(root + 1, root + 90)}
+        supervisors |= {
+            n: draw.randint(max(root, n - 6), n - 1) for n in range(root + 1, root + 90)
+        }
     supervisors |= {n: n - 1 for n in range(400, 470)}
     for start, size in ((500, 1), (600, 2), (700, 16), (800, 37)):
         members = draw.sample(range(start + 50, start + 99), size)
@@ -94,7 +96,9 @@ def test_span_of_control(spark, tangle, lines):
     for boss in lines:
         below = {nurse: path.index(boss) for nurse, path in lines.items() if boss in path}
         steps = list(below.values())
-        expected.append((boss, steps.count(1), len(steps) - 1, max(steps), len(set(map(department_of, below)))))
+        expected.append(
+            (boss, steps.count(1), len(steps) - 1, max(steps), len(set(map(department_of, below))))
+        )
     assert bag(staff.span_of_control(nurses_of(spark, tangle, department_of))) == bag(expected)
 
 
@@ -104,7 +108,9 @@ def test_common_supervisors(spark, tangle, lines):
         paths[department_of(nurse)].append(path)
     for department, own in paths.items():
         common = next((boss for boss in own[0] if all(boss in path for path in own)), None)
-        expected.append((department, len(own), common, None if common is None else len(lines[common])))
+        expected.append(
+            (department, len(own), common, None if common is None else len(lines[common]))
+        )
     departments = frame(spark, DEPARTMENTS, [(number, None) for number in range(1000)])
     found = staff.common_supervisors(nurses_of(spark, tangle, department_of), departments)
     assert bag(found) == bag(expected)

@@ -33,7 +33,9 @@ def test_visit_durations(spark, medium_tables):
     assert error <= 0.85 * (rows.visit_duration - known["median"]).abs().mean()
 
     longer = F.col("visit_duration") + F.when(F.col("visit_date") >= CUTOFF, 50).otherwise(0)
-    again = durations.predict_durations(bookings.withColumn("visit_duration", longer).repartition(3), places, CUTOFF)
+    again = durations.predict_durations(
+        bookings.withColumn("visit_duration", longer).repartition(3), places, CUTOFF
+    )
     assert bag(again.drop("visit_duration")) == bag(predicted.drop("visit_duration"))
 
     untaught = durations.predict_durations(bookings, places, date(2000, 1, 1))
@@ -75,16 +77,23 @@ def test_demand_forecast(spark, medium_tables):
     error = (rows.actual_units - rows.forecast_units).abs().sum(skipna=False)
     assert error <= 0.9 * (rows.actual_units - rows.previous_units).abs().sum()
 
-    past_only = demand.forecast_demand(requests.where(F.col("requested_at") < start), medications, start)
+    past_only = demand.forecast_demand(
+        requests.where(F.col("requested_at") < start), medications, start
+    )
     assert bag(past_only.drop("actual_units")) == bag(forecast.drop("actual_units"))
 
 
 def test_the_forecast_learns_to_follow_a_lasting_change(spark):
     start = datetime(2024, 12, 2)
-    requests = [(days, 1, 10 if days < 130 else 1, start - timedelta(days=days)) for days in range(1, 330)]
+    requests = [
+        (days, 1, 10 if days < 130 else 1, start - timedelta(days=days)) for days in range(1, 330)
+    ]
     medications = frame(spark, MEDICATIONS, [(1, None, 0), (2, None, 0)])
-    forecast = demand.forecast_demand(frame(spark, DOSAGE_REQUESTS, requests), medications, start.date())
-    assert dict(forecast.select("medication_id", "forecast_units").collect()) == {1: pytest.approx(280, abs=2), 2: 0}
+    forecast = demand.forecast_demand(
+        frame(spark, DOSAGE_REQUESTS, requests), medications, start.date()
+    )
+    units = dict(forecast.select("medication_id", "forecast_units").collect())
+    assert units == {1: pytest.approx(280, abs=2), 2: 0}
 
 
 def test_segments_are_tight_and_settled(spark, medium_tables):
@@ -112,15 +121,25 @@ def test_matching_finds_planted_registrations(spark):
     draw = random.Random(6)
 
     def word():
-        return "".join(draw.choice("bčdfklmnprstvž") + draw.choice("aeiouá") for _ in range(4)).title()
+        syllables = (draw.choice("bčdfklmnprstvž") + draw.choice("aeiouá") for _ in range(4))
+        return "".join(syllables).title()
 
     def mistype(name):
         at = draw.randrange(1, len(name) - 1)
-        return draw.choice([name[:at] + name[at + 1 :], name[:at] + name[at + 1] + name[at] + name[at + 2 :]])
+        return draw.choice(
+            [name[:at] + name[at + 1 :], name[:at] + name[at + 1] + name[at] + name[at + 2 :]]
+        )
 
     lasts, firsts = [word() for _ in range(500)], [word() for _ in range(150)]
     people = [
-        (n, draw.choice(lasts), draw.choice(firsts), date(1940, 1, 1) + timedelta(draw.randrange(25_000)), draw.choice("FM"), draw.randrange(400))
+        (
+            n,
+            draw.choice(lasts),
+            draw.choice(firsts),
+            date(1940, 1, 1) + timedelta(draw.randrange(25_000)),
+            draw.choice("FM"),
+            draw.randrange(400),
+        )
         for n in range(3000)
     ]
     records = [(n, last, first, str(born), *rest) for n, last, first, born, *rest in people]
@@ -156,7 +175,10 @@ def test_planted_misprescriptions_are_flagged(spark, tmp_path):
     data_dir = write_inputs(
         tmp_path,
         patients=[(n, None, None, None, None, 1) for n in range(2001)],
-        diagnoses=[(n, None, f"Condition {n}") for n in range(40)] + [(100 + n, None, f" CONDITION {n}: notes") for n in range(40)],
+        diagnoses=[
+            *((n, None, f"Condition {n}") for n in range(40)),
+            *((100 + n, None, f" CONDITION {n}: notes") for n in range(40)),
+        ],
         medications=[(n, None, 1) for n in range(100)],
         patient_links=[*links, (2000, "medication", 1)],
     )

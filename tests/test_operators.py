@@ -23,14 +23,18 @@ def test_components_of_chains_stars_and_loops(either_session):
     edges = list(zip(groups[0], groups[0][1:]))
     edges += [(groups[1][0], node) for node in groups[1]]
     edges += list(combinations(groups[2], 2)) * 2
-    found = connected_components(frame(either_session, "one long, other long", [*edges, (900, 900)]))
+    found = connected_components(
+        frame(either_session, "one long, other long", [*edges, (900, 900)])
+    )
     assert bag(found) == bag([(node, min(group), len(group)) for group in groups for node in group])
 
 
 @pytest.mark.parametrize(("min_baskets", "by_parity"), [(1, False), (3, False), (4, True)])
 def test_frequent_pairs(spark, min_baskets, by_parity):
     draw = random.Random(min_baskets)
-    baskets = {number: draw.sample(range(30), draw.choice([1, 2, 3, 5, 20])) for number in range(40)}
+    baskets = {
+        number: draw.sample(range(30), draw.choice([1, 2, 3, 5, 20])) for number in range(40)
+    }
     singles = Counter(item for items in baskets.values() for item in items)
     together = Counter(
         (a, b)
@@ -41,8 +45,12 @@ def test_frequent_pairs(spark, min_baskets, by_parity):
     )
     contents = [(number, item) for number, items in baskets.items() for item in items]
     is_first = F.col("item") % 2 == 0 if by_parity else None
-    found = cooccurrence.frequent_pairs(frame(spark, "basket long, item long", contents), min_baskets, is_first)
-    expected = [(a, b, n, singles[a], singles[b]) for (a, b), n in together.items() if n >= min_baskets]
+    found = cooccurrence.frequent_pairs(
+        frame(spark, "basket long, item long", contents), min_baskets, is_first
+    )
+    expected = [
+        (a, b, n, singles[a], singles[b]) for (a, b), n in together.items() if n >= min_baskets
+    ]
     assert bag(found) == bag(expected)
 
 
@@ -55,11 +63,16 @@ def test_huge_baskets_are_counted_without_being_paired(spark):
 
 
 def test_tiled_join_equals_a_join_and_spreads_a_hot_key(spark):
-    left = frame(spark, "key long, a long", [(1, n) for n in range(60)] + [(2, 0), (2, 0), (3, 0), (None, 0)])
-    right = frame(spark, "key long, b long", [(1, n) for n in range(45)] + [(2, 5), (4, 0), (None, 0)])
+    left = frame(
+        spark, "key long, a long", [(1, n) for n in range(60)] + [(2, 0), (2, 0), (3, 0), (None, 0)]
+    )
+    right = frame(
+        spark, "key long, b long", [(1, n) for n in range(45)] + [(2, 5), (4, 0), (None, 0)]
+    )
     tiled = joins.tiled_join(left, right, "key", tile_rows=8)
     assert bag(tiled) == bag(left.join(right, "key"))
-    assert max(row[1] for row in tiled.groupBy(F.spark_partition_id()).count().collect()) < 60 * 45 / 2
+    rows_by_task = dict(tiled.groupBy(F.spark_partition_id()).count().collect())
+    assert max(rows_by_task.values()) < 60 * 45 / 2
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark):
@@ -74,7 +87,9 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     )
     split_skewed_joins(session)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
-    rows = session.range(90_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("noise"))
+    rows = session.range(90_000, numPartitions=8).select(
+        key.alias("key"), F.xxhash64("id").alias("noise")
+    )
     joined = joins.lookup(rows, rows.groupBy("key").count(), "key").distinct().agg(F.count("*"))
     assert joined.collect()[0][0] == 90_000
     assert "skew=true" in plan_of(joined)
@@ -82,7 +97,13 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
 
 @pytest.mark.parametrize(
     "values",
-    [[5], [5, 6], [-1, 0, 1, 1], [LONG_MIN, *range(2**60, 2**60 + 50), LONG_MAX], list(range(0, 10**6, 997))],
+    [
+        [5],
+        [5, 6],
+        [-1, 0, 1, 1],
+        [LONG_MIN, *range(2**60, 2**60 + 50), LONG_MAX],
+        list(range(0, 10**6, 997)),
+    ],
 )
 def test_equal_parts(spark, values):
     ends = ranks.part_ends(frame(spark, "value long", [(value,) for value in values]), "value", 3)
@@ -92,17 +113,24 @@ def test_equal_parts(spark, values):
 
 def test_medians(either_session):
     draw = random.Random(8)
-    rows = [(draw.choice([0, 0, None, *range(1, 30)][: draw.choice([3, 32])]), draw.randint(1, 40)) for _ in range(300)]
+    rows = [
+        (draw.choice([0, 0, None, *range(1, 30)][: draw.choice([3, 32])]), draw.randint(1, 40))
+        for _ in range(300)
+    ]
     values = defaultdict(list)
     for key, value in rows:
         values[key].append(value)
     table = frame(either_session, "key long, value int", rows).dropna()
     found = ranks.medians(table, Segments.plan(table, "key", "value"))
-    assert bag(found) == bag([(k, statistics.median(v), len(v)) for k, v in values.items() if k is not None])
+    assert bag(found) == bag(
+        [(k, statistics.median(v), len(v)) for k, v in values.items() if k is not None]
+    )
 
 
 def test_neighbors_and_totals_cross_segments_of_a_null_key(spark):
-    rows = frame(spark, "key long, turn long", [(key, turn) for key in (None, 1, 2) for turn in (1, 2, 9)])
+    rows = frame(
+        spark, "key long, turn long", [(key, turn) for key in (None, 1, 2) for turn in (1, 2, 9)]
+    )
     segments = Segments("key", "turn", (None, 1), (2.0, 4.0, 6.0))
     rows = segments.with_next(segments.with_previous(rows, "previous", "turn"), "next", "turn")
     rows = segments.with_total_before(rows, "total", F.col("turn"))

@@ -44,12 +44,15 @@ class TestSingleWithdrawal:
         return dispensary.Dispensary(store, frame(spark, MEDICATIONS, STOCK))
 
     @pytest.mark.parametrize(
-        ("amount", "left", "is_logged"), [(1, 2, True), (3, 0, True), (-2, 5, True), (0, 3, False), (None, None, False)]
+        ("amount", "left", "is_logged"),
+        [(1, 2, True), (3, 0, True), (-2, 5, True), (0, 3, False), (None, None, False)],
     )
     def test_a_granted_call(self, counter, store, amount, left, is_logged):
         counter.take(20, amount, NOON)
         assert bag(counter.stock()) == bag([(20, "Testol", left), STOCK[1]])
-        assert bag(store.read(dispensary.AUDIT_LOG)) == bag([(None, 20, "Testol", 3, left, NOON)] * is_logged)
+        assert bag(store.read(dispensary.AUDIT_LOG)) == bag(
+            [(None, 20, "Testol", 3, left, NOON)] * is_logged
+        )
 
     @pytest.mark.parametrize(
         ("medication", "amount", "message"),

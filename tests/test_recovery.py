@@ -54,11 +54,15 @@ def test_stop_resume_and_repeat(spark, data_dir, store, job, options, failing_co
         job(spark, data_dir, location=store.location, **options)
     expected = run_sql(sql_of(job), data_dir)
     for _ in range(2):
-        assert_same_table(job(spark, data_dir, location=store.location, **options).toArrow(), expected)
+        assert_same_table(
+            job(spark, data_dir, location=store.location, **options).toArrow(), expected
+        )
 
 
 @pytest.mark.parametrize(
-    "job", [streams.stream_dispense, streams.stream_count_visits, streams.stream_daily_demand], ids=named
+    "job",
+    [streams.stream_dispense, streams.stream_count_visits, streams.stream_daily_demand],
+    ids=named,
 )
 def test_a_batch_that_is_replayed_after_its_commit(spark, data_dir, store, job):
     with stopped_at_commit(2, after_publishing=True):
@@ -77,7 +81,9 @@ def test_a_batch_that_is_replayed_after_its_commit(spark, data_dir, store, job):
     ],
     ids=named,
 )
-def test_rows_in_any_order_are_current_after_each_arrival(spark, tables, tmp_path, store, job, table):
+def test_rows_in_any_order_are_current_after_each_arrival(
+    spark, tables, tmp_path, store, job, table
+):
     data_dir = write_inputs(tmp_path / "inputs", **{**tables, table.name: []})
     for arrival in range(3):
         write_inputs(data_dir, **{table.name: tables[table.name][arrival::3]})
@@ -87,10 +93,15 @@ def test_rows_in_any_order_are_current_after_each_arrival(spark, tables, tmp_pat
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(streams.stream_dispense, DOSAGE_REQUESTS), (streams.stream_audit_changes, MEDICATION_UPDATES)],
+    [
+        (streams.stream_dispense, DOSAGE_REQUESTS),
+        (streams.stream_audit_changes, MEDICATION_UPDATES),
+    ],
     ids=named,
 )
-def test_live_deliveries_with_old_copies_follow_a_backfill(spark, tables, data_dir, tmp_path, store, job, table):
+def test_live_deliveries_with_old_copies_follow_a_backfill(
+    spark, tables, data_dir, tmp_path, store, job, table
+):
     history = [row for row in tables[table.name] if row[0] < 80]
     live = [row for row in tables[table.name] if row[0] >= 80]
     history_dir = write_inputs(tmp_path / "history", **{**tables, table.name: history})

@@ -56,7 +56,9 @@ class TestStore:
     def test_only_the_touched_partitions_are_rewritten(self, spark, store):
         def write(rows):
             with store.transaction() as tables:
-                tables.replace_partitions("totals", frame(spark, "part string, n int", rows), F.col("part"))
+                tables.replace_partitions(
+                    "totals", frame(spark, "part string, n int", rows), F.col("part")
+                )
             return store.snapshot().read("totals", ["a"]).inputFiles()
 
         assert write([("a", 1), ("b", 2), ("b", 3)]) == write([("b", 4), ("c", 5)])
@@ -129,14 +131,20 @@ class TestDelimitedText:
             read_delimited(spark, str(tmp_path), DEPARTMENTS.schema).collect()
 
     def test_missing_added_and_changed_rows_are_counted(self, spark, tmp_path):
-        dump_and_verify(frame(spark, DEPARTMENTS, [(1, "ab"), (2, ""), (3, None)]), DEPARTMENTS, str(tmp_path))
+        dumped = frame(spark, DEPARTMENTS, [(1, "ab"), (2, ""), (3, None)])
         later = frame(spark, DEPARTMENTS, [(1, "ab"), (2, None), (4, "new")])
-        assert bag(dump_and_verify(later, DEPARTMENTS, str(tmp_path))) == bag([("departments", 3, 1, 1, 2, 3)])
+        dump_and_verify(dumped, DEPARTMENTS, str(tmp_path))
+        report = dump_and_verify(later, DEPARTMENTS, str(tmp_path))
+        assert bag(report) == bag([("departments", 3, 1, 1, 2, 3)])
 
 
 class TestJdbc:
     ROWS = [
-        *((LONG_MIN, " padded ", 60), (LONG_MAX, "", 61), (-1, None, 90), (-2, "x", None), (-3, "x", 59)),
+        (LONG_MIN, " padded ", 60),
+        (LONG_MAX, "", 61),
+        (-1, None, 90),
+        (-2, "x", None),
+        (-3, "x", 59),
         *((number * 2**58, value, 100) for number, value in enumerate(ODD_TEXTS)),
     ]
 
@@ -161,14 +169,17 @@ class TestJdbc:
 
     def test_credentials_are_not_printed(self):
         # The credentials are made up for this test.
-        assert "secret" not in repr(jdbc.Connection("jdbc:x://user:secret@host", {"password": "secret"}))
+        assert "secret" not in repr(
+            jdbc.Connection("jdbc:x://user:secret@host", {"password": "secret"})
+        )
 
 
 class TestSharedFolder:
     def test_intermediates_go_to_the_configured_folder(self, spark):
         session = Mock(conf={"spark.checkpoint.dir": "hdfs://shared/work/"})
         assert workspace.new_folder(session, "x").startswith("hdfs://shared/work/wardflow/x-")
-        assert spark.conf.get("spark.checkpoint.dir") in workspace.materialize(spark.range(1)).inputFiles()[0]
+        [file, *_] = workspace.materialize(spark.range(1)).inputFiles()
+        assert spark.conf.get("spark.checkpoint.dir") in file
 
     def test_a_cluster_must_name_one(self):
         session = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))

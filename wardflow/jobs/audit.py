@@ -63,7 +63,9 @@ def audit_changes(
     return store.read(AUDIT_LOG).drop("update_id")
 
 
-def audit_update_log(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
+def audit_update_log(
+    spark: SparkSession, data_dir: str, *, location: str | None = None
+) -> DataFrame:
     """Apply the updates not yet applied, in order, and log every change of dosage."""
     medications, updates = _inputs(spark, data_dir)
     store = Store(spark, location)

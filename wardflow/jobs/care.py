@@ -18,7 +18,7 @@ from wardflow.sources.parquet import read_table, read_tables
 
 
 def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every patient one row of totals over their visits, diagnoses, medications and bookings."""
+    """Give every patient one row of totals over visits, diagnoses, medications and bookings."""
     tables = (PATIENTS, PATIENT_LINKS, VISITS, DIAGNOSES, MEDICATIONS, NEW_VISITS)
     return care.patient_summary(*read_tables(spark, data_dir, *tables))
 
@@ -51,15 +51,19 @@ def department_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_visit_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report bookings and distinct patients per department and month, with subtotals and a total."""
-    return departments.visit_load(read_table(spark, data_dir, NEW_VISITS), _placements(spark, data_dir))
+    """Report bookings and distinct patients per department and month, with totals."""
+    bookings = read_table(spark, data_dir, NEW_VISITS)
+    return departments.visit_load(bookings, _placements(spark, data_dir))
 
 
-def top_diagnoses_by_department(spark: SparkSession, data_dir: str, *, places: int = 3) -> DataFrame:
+def top_diagnoses_by_department(
+    spark: SparkSession, data_dir: str, *, places: int = 3
+) -> DataFrame:
     """Rank the diagnoses that the most patients have in each department."""
     linked, diagnoses = read_tables(spark, data_dir, PATIENT_LINKS, DIAGNOSES)
     return departments.top_diagnoses(linked, diagnoses, _placements(spark, data_dir), places)
 
 
 def _placements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return departments.patient_departments(*read_tables(spark, data_dir, PATIENTS, ROOMS, DEPARTMENTS))
+    tables = read_tables(spark, data_dir, PATIENTS, ROOMS, DEPARTMENTS)
+    return departments.patient_departments(*tables)

@@ -37,8 +37,9 @@ LEFT JOIN (
 """
 
 DIAGNOSIS_AT_VISIT = f"""
-WITH seen AS (SELECT patient_id, visit_id, {strict_date("visit_date")} AS visit_date FROM {_VISITS}),
-found AS (
+WITH seen AS (
+    SELECT patient_id, visit_id, {strict_date("visit_date")} AS visit_date FROM {_VISITS}
+), found AS (
     SELECT patient_id, diagnoses_id, {strict_date("date_of_diagnosis")} AS diagnosis_date
     FROM {_DIAGNOSES}
 )
@@ -85,7 +86,8 @@ WITH RECURSIVE records AS (
 ), blocks AS (
     SELECT patient_id, min(patient_id) OVER (PARTITION BY block) AS first_id
     FROM (
-        SELECT patient_id, unnest([['', f, b, r], [l, '', b, r], [l, f, '', r], [l, f, b, '']]) AS block
+        SELECT patient_id,
+               unnest([['', f, b, r], [l, '', b, r], [l, f, '', r], [l, f, b, '']]) AS block
         FROM records
     )
     WHERE list_count(block) = 4

@@ -107,14 +107,16 @@ def snapshot_and_view(
     database.store_table(VISITS.name, visits.where(~comes_later))
 
     query = f"SELECT * FROM {database.qualified(VISITS.name)} WHERE visit_duration >= {minutes:d}"
-    database.store_table("long_visits_snapshot", database.create_view("long_visits", query))
+    database.store_table("long_visits_kept", database.create_view("long_visits", query))
     database.insert_rows(VISITS.name, visits.where(comes_later))
 
-    kept = database.read("long_visits_snapshot").select("visit_id", F.lit(True).alias("in_snapshot"))
+    kept = database.read("long_visits_kept").select("visit_id", F.lit(True).alias("in_snapshot"))
     return database.read("long_visits").join(kept, "visit_id", "left").fillna(False)
 
 
-def export_and_restore(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
+def export_and_restore(
+    spark: SparkSession, data_dir: str, *, location: str | None = None
+) -> DataFrame:
     """Dump the base tables as text, load them back, and compare each copy with its original."""
     location = location or new_folder(spark, "dump")
     checks = [
@@ -125,7 +127,7 @@ def export_and_restore(spark: SparkSession, data_dir: str, *, location: str | No
 
 
 def open_inputs(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
-    """Create and select a database over all input files, without copying; list its tables' sizes."""
+    """Create and select a database over all input files, and list its tables' sizes."""
     opened = setup.over_folder(spark, data_dir, INPUT_TABLES, database)
     opened.use()
     return opened.row_counts()
@@ -147,7 +149,9 @@ def load_table(spark: SparkSession, data_dir: str, *, table: str = VISITS.name)
     return target.read(declared.name)
 
 
-def store_occupancy(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
+def store_occupancy(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """Keep today's number of patients in each room as the table `room_occupancy_snapshot`."""
     target = setup.over_folder(spark, data_dir, (ROOMS, PATIENTS), database)
     return target.store_table("room_occupancy_snapshot", setup.define_occupancy_view(target))
@@ -155,4 +159,5 @@ def store_occupancy(spark: SparkSession, data_dir: str, *, database: str | None
 
 def occupancy_view(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
     """Define and read the view `room_occupancy`: the current number of patients in each room."""
-    return setup.define_occupancy_view(setup.over_folder(spark, data_dir, (ROOMS, PATIENTS), database))
+    target = setup.over_folder(spark, data_dir, (ROOMS, PATIENTS), database)
+    return setup.define_occupancy_view(target)

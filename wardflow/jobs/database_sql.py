@@ -47,7 +47,9 @@ TABLE_ROW_COUNTS = union_all(
     [_row_counts((*BASE_TABLES, NEW_VISITS)), "SELECT 'medication_changes', 0"]
 )
 
-AVG_TABLE_ROWS = f"SELECT round(avg(table_rows), 4) AS avg_row_count FROM ({_row_counts(BASE_TABLES)})"
+AVG_TABLE_ROWS = f"""
+SELECT round(avg(table_rows), 4) AS avg_row_count FROM ({_row_counts(BASE_TABLES)})
+"""
 
 SNAPSHOT_AND_VIEW = """
 SELECT *, visit_date IS NULL OR visit_date NOT LIKE '2024%' AS in_snapshot

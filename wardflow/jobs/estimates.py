@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.operators.sets import labelled, stack
 from wardflow.plans import estimates
 from wardflow.schemas import BASE_TABLES, DOSAGE_REQUESTS, NEW_VISITS, VISITS
-from wardflow.sources.parquet import read_table
+from wardflow.sources.parquet import read_table, read_tables
 
 
 def approx_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather rows, nulls and estimated distinct values for each column of the base tables."""
     return stack(
-        labelled(estimates.column_statistics(read_table(spark, data_dir, table)), table_name=table.name)
-        for table in BASE_TABLES
+        labelled(estimates.column_statistics(rows), table_name=table.name)
+        for table, rows in zip(BASE_TABLES, read_tables(spark, data_dir, *BASE_TABLES))
     )
 
 
@@ -26,6 +26,8 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.duration_quantiles(read_table(spark, data_dir, VISITS))
 
 
-def approx_busy_medications(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
-    """Find the medications that draw a large share of all request traffic, with estimated counts."""
+def approx_busy_medications(
+    spark: SparkSession, data_dir: str, *, share: float = 0.01
+) -> DataFrame:
+    """Find the medications that draw a large share of all requests, with estimated counts."""
     return estimates.busy_medications(read_table(spark, data_dir, DOSAGE_REQUESTS), share)

@@ -12,7 +12,7 @@ from wardflow.sources.store import Store
 
 
 def load_patients(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
-    """Load insert batches, each whole or not at all, without checking rooms; return all patients."""
+    """Load insert batches, each whole or not at all, with rooms unchecked; return all patients."""
     patients, intake = read_tables(spark, data_dir, PATIENTS, PATIENT_INTAKE)
     store = Store(spark, location)
     PatientRegister(store, patients).load_batches(intake, check_foreign_keys=False)
@@ -20,7 +20,11 @@ def load_patients(spark: SparkSession, data_dir: str, *, location: str | None =
 
 
 def validated_append(
-    spark: SparkSession, data_dir: str, *, check_foreign_keys: bool = True, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    check_foreign_keys: bool = True,
+    location: str | None = None,
 ) -> DataFrame:
     """Load insert batches under all the rules, and say for each batch why it was refused."""
     patients, intake, rooms = read_tables(spark, data_dir, PATIENTS, PATIENT_INTAKE, ROOMS)
@@ -30,7 +34,9 @@ def validated_append(
     return store.read(BATCH_VERDICTS)
 
 
-def intake_quarantine(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
+def intake_quarantine(
+    spark: SparkSession, data_dir: str, *, location: str | None = None
+) -> DataFrame:
     """Load waiting rows one by one, setting each bad one aside; return every row's verdict."""
     patients, intake, rooms = read_tables(spark, data_dir, PATIENTS, PATIENT_INTAKE, ROOMS)
     store = Store(spark, location)
@@ -38,7 +44,9 @@ def intake_quarantine(spark: SparkSession, data_dir: str, *, location: str | Non
     return store.read(ROW_VERDICTS)
 
 
-def upsert_patients(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
+def upsert_patients(
+    spark: SparkSession, data_dir: str, *, location: str | None = None
+) -> DataFrame:
     """Add new patients and replace known ones by their latest valid waiting row."""
     patients, intake, rooms = read_tables(spark, data_dir, PATIENTS, PATIENT_INTAKE, ROOMS)
     return PatientRegister(Store(spark, location), patients).upsert(intake, rooms)

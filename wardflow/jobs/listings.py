@@ -72,7 +72,8 @@ def patient_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 def room_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every room with the name of its department, null if that is unknown."""
     rooms, departments = read_tables(spark, data_dir, ROOMS, DEPARTMENTS)
-    return rooms.join(departments, "department_id", "left").select(*ROOMS.columns, "department_name")
+    placed = rooms.join(departments, "department_id", "left")
+    return placed.select(*ROOMS.columns, "department_name")
 
 
 def nurse_departments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def follow_up_dates(
 
 
 def draw_checkup_lengths(spark: SparkSession, data_dir: str, *, seed: int = 42) -> DataFrame:
-    """Draw a check-up length for each patient, for trial schedules; a seed always draws the same."""
+    """Draw a repeatable, random check-up length for each patient, for trial schedules."""
     minutes = uniform_integer(
         F.col("patient_id"), SHORTEST_BOOKING, LONGEST_BOOKING, seed=seed, draw="checkup"
     )

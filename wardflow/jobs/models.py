@@ -21,7 +21,9 @@ from wardflow.sources.parquet import read_table, read_tables
 LAST_QUARTER = date(2024, 10, 1)
 
 
-def visit_duration_model(spark: SparkSession, data_dir: str, *, cutoff: date = LAST_QUARTER) -> DataFrame:
+def visit_duration_model(
+    spark: SparkSession, data_dir: str, *, cutoff: date = LAST_QUARTER
+) -> DataFrame:
     """Learn how long booked visits last, and predict the length of later ones for scheduling."""
     places = reports.patient_places(*read_tables(spark, data_dir, PATIENTS, ROOMS, DEPARTMENTS))
     return durations.predict_durations(read_table(spark, data_dir, NEW_VISITS), places, cutoff)
@@ -31,10 +33,13 @@ def medication_demand_forecast(
     spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 12, 2)
 ) -> DataFrame:
     """Forecast each medication's demand for four weeks from its request history."""
-    return demand.forecast_demand(*read_tables(spark, data_dir, DOSAGE_REQUESTS, MEDICATIONS), cutoff)
+    requests, medications = read_tables(spark, data_dir, DOSAGE_REQUESTS, MEDICATIONS)
+    return demand.forecast_demand(requests, medications, cutoff)
 
 
-def return_visit_risk(spark: SparkSession, data_dir: str, *, cutoff: date = LAST_QUARTER) -> DataFrame:
+def return_visit_risk(
+    spark: SparkSession, data_dir: str, *, cutoff: date = LAST_QUARTER
+) -> DataFrame:
     """Learn from booking history how likely each patient is to have a visit in the next 30 days."""
     return returns.return_risk(*read_tables(spark, data_dir, NEW_VISITS, PATIENTS), cutoff)
 
@@ -44,12 +49,14 @@ def patient_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -
     return usage.usage_segments(*read_tables(spark, data_dir, PATIENTS, PATIENT_LINKS), segments)
 
 
-def fuzzy_patient_matching(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:
-    """Score pairs of patient records as one person despite typos, new names and reformatted dates."""
+def fuzzy_patient_matching(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.5
+) -> DataFrame:
+    """Score pairs of records as one person despite typos, new names and reformatted dates."""
     return matching.match_patients(read_table(spark, data_dir, PATIENTS), threshold)
 
 
 def unexpected_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which medications go with which diagnoses, and flag the links that fit none."""
     tables = (PATIENT_LINKS, PATIENTS, DIAGNOSES, MEDICATIONS)
-    return prescriptions.judge_prescriptions(*read_tables(spark, data_dir, *tables))
+    return prescriptions.screen_prescriptions(*read_tables(spark, data_dir, *tables))

@@ -27,10 +27,10 @@ PROFILED_LENGTHS = (1, 2, 4, 8, 16, 32)
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every required column, of stored rows and of rows waiting to be loaded."""
+    tables = [table for table in INPUT_TABLES if table.rules.required]
     return stack(
-        labelled(integrity.null_counts(read_table(spark, data_dir, table), required), table_name=table.name)
-        for table in INPUT_TABLES
-        if (required := table.rules.required)
+        labelled(integrity.null_counts(rows, table.rules.required), table_name=table.name)
+        for table, rows in zip(tables, read_tables(spark, data_dir, *tables))
     )
 
 
@@ -74,7 +74,8 @@ def check_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows whose date, kept as text, cannot be turned into a real date."""
     findings = []
     for table, column in TEXT_DATES:
-        faulty = quality.faulty_dates(read_table(spark, data_dir, table), table.rules.primary_key, column)
+        rows = read_table(spark, data_dir, table)
+        faulty = quality.faulty_dates(rows, table.rules.primary_key, column)
         findings.append(labelled(faulty, table_name=table.name))
     return stack(findings)
 

@@ -22,7 +22,9 @@ from wardflow.sources.store import Store
 def patient_info(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
     """Define and read the main view: each patient with their room, department and visit."""
     tables = (PATIENTS, ROOMS, DEPARTMENTS, VISITS)
-    return setup.define_patient_view(setup.over_folder(spark, data_dir, tables, database))
+    home = setup.over_folder(spark, data_dir, tables, database)
+    home.use()
+    return setup.define_patient_view(home)
 
 
 def patient_diagnosis_links(
@@ -98,7 +100,9 @@ def room_nurse_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.room_nurse_roster(*read_tables(spark, data_dir, DEPARTMENTS, ROOMS, NURSES))
 
 
-def _store_snapshot(store: Store, data_dir: str, table: snapshots.DerivedTable, **options) -> DataFrame:
+def _store_snapshot(
+    store: Store, data_dir: str, table: snapshots.DerivedTable, **options
+) -> DataFrame:
     base_tables = {base.name: base for base in BASE_TABLES}
     link_tables = {link.name: link for link in snapshots.LINK_TABLES}
 

@@ -7,7 +7,9 @@ from wardflow.schemas import DEPARTMENTS, NURSES
 from wardflow.sources.parquet import read_table, read_tables
 
 
-def hierarchy_levels(spark: SparkSession, data_dir: str, *, max_depth: int | None = None) -> DataFrame:
+def hierarchy_levels(
+    spark: SparkSession, data_dir: str, *, max_depth: int | None = None
+) -> DataFrame:
     """Give each nurse their level. Exceeding `max_depth` is an error, never a shorter result."""
     return staff.levels(read_table(spark, data_dir, NURSES), max_depth)
 
@@ -23,7 +25,7 @@ def span_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each nurse whom the hierarchy drops: the unknown supervisor or the cycle above them."""
+    """Explain each nurse whom the hierarchy drops: the unknown supervisor or cycle above."""
     return staff.defects(read_table(spark, data_dir, NURSES))
 
 

@@ -58,13 +58,14 @@ def stock_after_dispense(
     """Store the stock table as it stands once all granted withdrawals are applied."""
     requests, medications = _inputs(spark, data_dir)
     entries = stock.ledger(requests.drop("requested_at"), medications)
-    return Store(spark, location).replace("closing_stock", stock.closing_stock(medications, entries))
+    closing = stock.closing_stock(medications, entries)
+    return Store(spark, location).replace("closing_stock", closing)
 
 
 def dispense_audit_trail(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
-    """Serve the calls not yet served, storing stock, ledger and audit together; return the audit."""
+    """Serve the waiting calls, storing stock, ledger and audit together; return the audit."""
     requests, medications = _inputs(spark, data_dir)
     store = Store(spark, location)
     Dispensary(store, medications).serve(requests)
@@ -86,7 +87,7 @@ def dispense_in_installments(
 
 
 def daily_stock_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for each medication and day the units issued and refilled, refusals and lowest stock."""
+    """Report per medication and day the units issued and refilled, refusals and lowest stock."""
     return stock.daily_movement(stock.ledger(*_inputs(spark, data_dir)))
 
 

@@ -42,7 +42,7 @@ def stream_dispense(
     deliveries: int = DEFAULT_DELIVERIES,
     location: str | None = None,
 ) -> DataFrame:
-    """Serve a stream of withdrawal calls against running balances, writing the ledger as it goes."""
+    """Serve a stream of withdrawal calls against running balances, and write the ledger."""
     store = Store(spark, location)
     serve = Dispensary(store, read_table(spark, data_dir, MEDICATIONS)).serve
     _stream_in_order(store, data_dir, DOSAGE_REQUESTS, "request_id", serve, deliveries)
@@ -115,7 +115,7 @@ def stream_count_visits(
 def stream_daily_demand(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
-    """Keep daily demand per medication current from a request stream with late and repeated rows."""
+    """Keep daily demand per medication current from a stream with late and repeated rows."""
     store = Store(spark, location)
     catch_up(totals.daily_demand(read_table_stream(spark, data_dir, DOSAGE_REQUESTS), store))
     return store.read(totals.DAILY_DEMAND)
@@ -130,7 +130,7 @@ def stream_booking_info(
     places = materialize(places.select("patient_id", *bookings.DETAILS))
     enriched = bookings.enrich(read_table_stream(spark, data_dir, NEW_VISITS), places)
     catch_up(bookings.route(enriched, location))
-    return bookings.read_routed(spark, location, enriched.schema)
+    return bookings.read_routed(spark, location, enriched.schema).drop("destination")
 
 
 def _stream_in_order(

@@ -21,13 +21,14 @@ def count_at_least(
 def count_visits_function(
     spark: SparkSession, data_dir: str, *, database: str | None = None
 ) -> DataFrame:
-    """Define the SQL function `count_visits`, and call it with null and every duration that occurs."""
+    """Define the SQL function `count_visits`, and call it with null and each existing duration."""
     home = setup.over_folder(spark, data_dir, [VISITS], database)
+    home.use()
+    count_visits = setup.define_count_function(home)
+    durations = f"SELECT visit_duration AS duration FROM {home.qualified(VISITS.name)}"
     return spark.sql(
-        f"""
-        SELECT duration, {setup.define_count_function(home)}(duration) AS visit_count
-        FROM (SELECT visit_duration AS duration FROM {home.qualified(VISITS.name)} UNION SELECT NULL)
-        """
+        f"SELECT duration, {count_visits}(duration) AS visit_count "
+        f"FROM ({durations} UNION SELECT NULL)"
     )
 
 
@@ -39,5 +40,5 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def upcoming_visits(
     spark: SparkSession, data_dir: str, *, today: date | None = date(2024, 7, 1)
 ) -> DataFrame:
-    """List the bookings of the 30 days from `today` with patient names; None is the current date."""
+    """List the bookings of the 30 days from `today`, with names. None is the current date."""
     return visits.upcoming(*read_tables(spark, data_dir, NEW_VISITS, PATIENTS), today)

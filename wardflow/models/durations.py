@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.dates import birth_date, date_literal
 from wardflow.functions.text import label
 from wardflow.models.linear import fit_mean
+from wardflow.operators.joins import lookup
 from wardflow.workspace import materialize, materialize_measured
 
 _OLDEST_AGE = 110
@@ -49,20 +50,17 @@ def predict_durations(bookings: DataFrame, places: DataFrame, cutoff: date) -> D
     )
     average = total["minutes"] / total["bookings"] if total["bookings"] else 0.0
     excess = F.sum("minutes") - average * F.sum("bookings")
-    effects = materialize(
-        cells.groupBy("department").agg((excess / (F.sum("bookings") + _PRIOR_BOOKINGS)).alias("effect"))
-    )
+    effect = (excess / (F.sum("bookings") + _PRIOR_BOOKINGS)).alias("effect")
+    effects = cells.groupBy("department").agg(effect)
     prediction = fit_mean(
-        cells.join(effects, "department"),
+        lookup(cells, effects, "department"),
         _features(),
         mean=F.col("minutes") / F.col("bookings"),
         weight=F.col("bookings"),
     )
-    return (
-        described.where(~is_past)
-        .join(effects, "department", "left")
-        .select(*bookings.columns, F.lit(prediction).cast("double").alias("predicted_minutes"))
-    )
+    predicted = F.lit(prediction).cast("double").alias("predicted_minutes")
+    later = lookup(described.where(~is_past), effects, "department", "left")
+    return later.select(*bookings.columns, predicted)
 
 
 def _features() -> list[Column]:

@@ -16,7 +16,12 @@ _DIGITS = 5
 
 
 def fit_mean(
-    cells: DataFrame, features: Sequence[Column], *, mean: Column, weight: Column, is_rate: bool = False
+    cells: DataFrame,
+    features: Sequence[Column],
+    *,
+    mean: Column,
+    weight: Column,
+    is_rate: bool = False,
 ) -> Column | None:
     """An expression in `features` that predicts `mean`, or None if there are no cells.
 
@@ -24,9 +29,8 @@ def fit_mean(
     """
     names = [f"feature_{number}" for number in range(len(features))]
     columns = [column.cast("double") for column in (*features, mean, weight)]
-    examples, seen = materialize_measured(
-        cells.select(columns).toDF(*names, "label", "weight"), low=F.min("label"), high=F.max("label")
-    )
+    examples = cells.select(columns).toDF(*names, "label", "weight")
+    examples, seen = materialize_measured(examples, low=F.min("label"), high=F.max("label"))
     if seen["low"] is None:
         return None
     if seen["low"] == seen["high"]:
@@ -35,7 +39,8 @@ def fit_mean(
     regression = GeneralizedLinearRegression(
         family="binomial" if is_rate else "gaussian", weightCol="weight", regParam=_RIDGE, tol=1e-3
     )
-    model = regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(examples))
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    model = regression.fit(assembler.transform(examples))
     score = F.lit(round(model.intercept, _DIGITS))
     for feature, coefficient in zip(features, model.coefficients.toArray().tolist()):
         score = score + feature.cast("double") * round(coefficient, _DIGITS)

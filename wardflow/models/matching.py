@@ -47,16 +47,17 @@ class _Weights:
 
 
 def match_patients(patients: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Candidate pairs of records with the agreement of each field, `match_probability` and `is_match`.
+    """Candidate pairs with the agreement of each field, `match_probability` and `is_match`.
 
-    Candidates share a block: any two or three of last name, first name, birth date and room, or the
-    birth date, one name and an end of the other. Each record is compared with the earliest record,
-    `patient_a`, of each of its blocks. So a block of n records costs n comparisons, and a person
-    registered many times is tied together through their first record.
+    Records share a block if they agree in three of last name, first name, birth date and room,
+    where one name may be mistyped, or in the birth date and one more. Each record is compared with
+    the earliest record, `patient_a`, of each of its blocks. So a block of n records costs n
+    comparisons, and a person registered many times is tied together through their first record.
     """
     records, counts = materialize_measured(_normalize(patients), records=F.count("*"))
     n_records = max(counts["records"], 2)
-    compared = materialize(_with_rarity(_compare(_candidates(records), records), records, n_records))
+    compared = _compare(_candidates(records), records)
+    compared = materialize(_with_rarity(compared, records, n_records))
 
     by_chance = _level_counts(_compare(_random_pairs(records, n_records), records))
     # Rarity is cut to whole numbers, which keeps the patterns in the thousands for any table.
@@ -64,8 +65,13 @@ def match_patients(patients: DataFrame, threshold: float = 0.5) -> DataFrame:
     probability = _learn(sorted(patterns), by_chance, n_records).probability()
 
     agreements = [F.lit(list(LEVELS))[F.col(name)].alias(f"{name}_agreement") for name in FIELDS]
-    scored = compared.select("patient_a", "patient_b", *agreements, probability.alias("match_probability"))
-    return scored.withColumn("is_match", F.col("match_probability") >= threshold)
+    return compared.select(
+        "patient_a",
+        "patient_b",
+        *agreements,
+        probability.alias("match_probability"),
+        (probability >= threshold).alias("is_match"),
+    )
 
 
 def _normalize(patients: DataFrame) -> DataFrame:
@@ -84,9 +90,10 @@ def _normalize(patients: DataFrame) -> DataFrame:
 
 
 def _with_rarity(compared: DataFrame, records: DataFrame, n_records: int) -> DataFrame:
-    """Add `rarity`: minus the logarithm of the chance that a record has the pair's shared values."""
+    """Add `rarity`: minus the logarithm of the chance that a record has the shared values."""
     values = records.select(F.explode(F.array(*(_value(name, F.col(name)) for name in FIELDS))))
-    rarities = values.toDF("value").groupBy("value").agg(F.log(n_records / F.count("*")).alias("rarity"))
+    rarity = F.log(n_records / F.count("*")).alias("rarity")
+    rarities = values.toDF("value").groupBy("value").agg(rarity)
     return (
         lookup(compared.withColumn("value", F.explode_outer("shared")), rarities, "value", "left")
         .groupBy("patient_a", "patient_b", *FIELDS)
@@ -100,13 +107,15 @@ def _value(field: str, value: Column) -> Column:
 
 def _blocks() -> list[Sequence[Column]]:
     last, first, birth, room = map(F.col, FIELDS[:4])
-    exact = [block for size in (2, 3) for block in combinations((last, first, birth, room), size)]
+    with_birth = [(birth, other) for other in (last, first, room)]
     despite_typo = [
-        (birth, intact, F.substring(mistyped, start, 3))
+        (anchor, intact, F.substring(mistyped, start, 3))
+        for anchor in (birth, room)
         for intact, mistyped in ((last, first), (first, last))
         for start in (1, -3)
     ]
-    return [*exact, *despite_typo, (last, first, F.substring(birth, 1, 7))]
+    by_month = (last, first, F.substring(birth, 1, 7))
+    return [*combinations((last, first, birth, room), 3), *despite_typo, by_month, *with_birth]
 
 
 def _candidates(records: DataFrame) -> DataFrame:
@@ -129,7 +138,7 @@ def _random_pairs(records: DataFrame, n_records: int) -> DataFrame:
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Each pair with its level of agreement per field, and the values that are `shared`."""
     for side in "ab":
-        whole = records.select(F.col("patient_id").alias(f"patient_{side}"), F.struct("*").alias(side))
+        whole = records.select("patient_id", F.struct("*")).toDF(f"patient_{side}", side)
         pairs = pairs.join(whole, f"patient_{side}")
     levels, shared = [], []
     for name in FIELDS:
@@ -142,7 +151,8 @@ def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
         )
         levels.append(level.alias(name))
         shared.append(F.when(one == other, _value(name, one)))
-    return pairs.select("patient_a", "patient_b", *levels, F.array_compact(F.array(*shared)).alias("shared"))
+    values = F.array_compact(F.array(*shared)).alias("shared")
+    return pairs.select("patient_a", "patient_b", *levels, values)
 
 
 def _is_similar(field: str, one: Column, other: Column) -> Column:
@@ -173,7 +183,7 @@ def _learn(patterns: list, by_chance: np.ndarray, n_records: int) -> _Weights:
     # The chance of equal values differs from pair to pair, and is in `rarity` already.
     chance[:, -1] = 1.0
     levels = np.zeros_like(by_chance)
-    # Start from the pairs whose agreement would befall fewer than one record in a hundred by chance.
+    # Start from agreement so rare that luck would give it to under one record in a hundred.
     matches = n_pairs * (rarity > np.log(100 * n_records))
     for _ in range(_ITERATIONS):
         in_matches = np.einsum("p,pfl->fl", matches, has_level)[:, _DIFFERENT:]

@@ -1,6 +1,6 @@
 """Which medications go with which conditions, and which prescriptions fit none of a patient's."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.text import label
@@ -17,7 +17,7 @@ _MIN_LIFT = 2.0
 _MIN_EVIDENCE = 5.0
 
 
-def judge_prescriptions(
+def screen_prescriptions(
     patient_links: DataFrame,
     patients: DataFrame,
     diagnoses: DataFrame,
@@ -43,33 +43,43 @@ def judge_prescriptions(
         .distinct()
         .join(diagnosed.withColumn("is_diagnosed", F.lit(True)), "patient_id", "left")
     )
-    indications = materialize(_indications(conditions, taken.where("is_diagnosed"), counts["patients"]))
-
-    strongest = F.max(F.struct("evidence", "condition")).getField("condition")
+    with_diagnosis = taken.where("is_diagnosed")
+    indications = materialize(_indications(conditions, with_diagnosis, counts["patients"]))
     fitting = (
-        taken.where("is_diagnosed")
-        .join(indications, "medication_id")
+        with_diagnosis.join(indications, "medication_id")
         .join(conditions, ["patient_id", "condition"], "left_semi")
         .groupBy("patient_id", "medication_id")
-        .agg(strongest.alias("fitting_condition"))
+        .agg(_strongest_condition().alias("fitting_condition"))
     )
-    judged = materialize(taken.join(fitting, ["patient_id", "medication_id"], "left"))
+    matched = materialize(taken.join(fitting, ["patient_id", "medication_id"], "left"))
+    return _with_verdicts(matched, indications, min_explained)
+
+
+def _strongest_condition() -> Column:
+    return F.max(F.struct("evidence", "condition")).getField("condition")
+
+
+def _with_verdicts(matched: DataFrame, indications: DataFrame, min_explained: float) -> DataFrame:
+    usual = _strongest_condition().alias("usual_condition")
     usage = (
-        judged.groupBy("medication_id")
-        .agg(F.count("fitting_condition").alias("n_fitting"), F.count("is_diagnosed").alias("n_diagnosed"))
-        .join(indications.groupBy("medication_id").agg(strongest.alias("usual_condition")), "medication_id", "left")
+        matched.groupBy("medication_id")
+        .agg(
+            F.count("fitting_condition").alias("n_fitting"),
+            F.count("is_diagnosed").alias("n_diagnosed"),
+        )
+        .join(indications.groupBy("medication_id").agg(usual), "medication_id", "left")
     )
-
     fits = F.col("fitting_condition").isNotNull()
+    others_fitting = F.col("n_fitting") - fits.cast("int")
     # Half a patient on either side keeps a share of very few patients away from 0 and 1.
-    explained = F.when(F.col("is_diagnosed"), (F.col("n_fitting") - fits.cast("int") + 0.5) / F.col("n_diagnosed"))
+    explained = F.when(F.col("is_diagnosed"), (others_fitting + 0.5) / F.col("n_diagnosed"))
     verdict = (
         F.when(F.col("is_diagnosed").isNull(), "undiagnosed")
         .when(fits, "fits")
         .when(explained >= min_explained, "unexpected")
         .otherwise("unclear")
     )
-    return lookup(judged, usage, "medication_id").select(
+    return lookup(matched, usage, "medication_id").select(
         "patient_id",
         "medication_id",
         verdict.alias("verdict"),
@@ -80,7 +90,7 @@ def judge_prescriptions(
 
 
 def _conditions(patient_links: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """Each patient's distinct conditions. A result reads `<condition>` or `<condition>: <notes>`."""
+    """Each patient's conditions. A result reads `<condition>` or `<condition>: <notes>`."""
     condition = label(F.substring_index("diagnosis_result", ":", 1)).alias("condition")
     return (
         links.of_kind(patient_links, links.DIAGNOSIS)

@@ -14,7 +14,7 @@ _COUNTS = ("n_visits", "n_diagnoses", "n_medications")
 def usage_segments(
     patients: DataFrame, patient_links: DataFrame, n_segments: int = 5, seed: int = 42
 ) -> DataFrame:
-    """Each patient's counts of distinct links, and their k-means `segment` on the counts' logarithms.
+    """Each patient's counts of distinct links, and a k-means `segment` on their logarithms.
 
     Many patients have the same counts, so the clustering runs on distinct counts with weights.
     Segments are numbered from light to heavy use.

@@ -18,7 +18,7 @@ from wardflow.functions.text import insensitive, prefix
 from wardflow.operators.integrity import any_of, has_null
 from wardflow.operators.joins import lookup
 from wardflow.operators.sets import stack
-from wardflow.schemas import Rules
+from wardflow.schemas import ForeignKey, Rules
 from wardflow.session import task_rows
 from wardflow.workspace import materialize, materialize_measured
 
@@ -62,28 +62,15 @@ def admit_batches(
     duplicate if its key or prefix is stored, repeated in its batch or in an earlier accepted batch.
     """
     uniques = _unique_values(rules)
-    foreign_keys = rules.foreign_keys if check_foreign_keys else ()
-
     rows = offered.withColumns({**uniques, "_null": has_null(rules.required)})
-    is_orphan, is_duplicate = [], []
-    for number, rule in enumerate(foreign_keys):
-        keys = (parents or {})[rule.parent].select(F.col(rule.parent_key).alias(rule.column))
-        rows = rows.join(keys.withColumn(f"_parent_{number}", F.lit(True)), rule.column, "left")
-        is_orphan.append(F.col(rule.column).isNotNull() & F.col(f"_parent_{number}").isNull())
+    rows = rows.withColumns({"_orphan": F.lit(False), "_duplicate": F.lit(False)})
+    for rule in rules.foreign_keys if check_foreign_keys else ():
+        rows = _flag_orphans(rows, rule, parents or {})
     for name, value in uniques.items():
-        taken = stored.select(value.alias(name), F.lit(True).alias(f"{name}_stored"))
-        repeated = (
-            offered.where(value.isNotNull())
-            .groupBy(batch, value.alias(name))
-            .agg((F.count("*") > 1).alias(f"{name}_repeated"))
-            .where(f"{name}_repeated")
-        )
-        # Stored keys are unique, but a prefix rule may be newer than the rows that are stored.
-        rows = rows.join(taken, name, "left") if name == _KEY else lookup(rows, taken.distinct(), name, "left")
-        rows = lookup(rows, repeated, [batch, name], "left")
-        is_duplicate.append(F.coalesce(f"{name}_stored", f"{name}_repeated", F.lit(False)))
-    flags = [any_of(is_orphan).alias("_orphan"), any_of(is_duplicate).alias("_duplicate")]
-    rows = materialize(rows.select(F.col(batch).alias("batch"), *uniques, "_null", *flags))
+        rows = _flag_stored(rows, stored.select(value.alias(name)))
+        rows = _flag_repeated(rows, offered.select(batch, value.alias(name)))
+    flags = ("_null", "_orphan", "_duplicate")
+    rows = materialize(rows.select(F.col(batch).cast("long").alias("batch"), *uniques, *flags))
 
     accepted = materialize(_accepted_batches(rows, list(uniques)))
     verdicts = _verdicts(rows, accepted, list(uniques))
@@ -98,6 +85,33 @@ def _unique_values(rules: Rules) -> dict[str, Column]:
     return values
 
 
+def _flag_orphans(rows: DataFrame, rule: ForeignKey, parents: Mapping[str, DataFrame]) -> DataFrame:
+    if rule.parent not in parents:
+        raise ValueError(f"Checking {rule.column} needs the table {rule.parent} among the parents.")
+    keys = parents[rule.parent].select(rule.parent_key, F.lit(True)).toDF(rule.column, "_found")
+    is_orphan = F.col(rule.column).isNotNull() & F.col("_found").isNull()
+    joined = rows.join(keys, rule.column, "left")
+    return joined.withColumn("_orphan", F.col("_orphan") | is_orphan).drop("_found")
+
+
+def _flag_stored(rows: DataFrame, values: DataFrame) -> DataFrame:
+    # Stored keys are unique, but a prefix rule may be newer than the rows that are stored.
+    taken = values.withColumn("_found", F.lit(True))
+    if values.columns == [_KEY]:
+        return _found_are_duplicates(rows.join(taken, _KEY, "left"))
+    return _found_are_duplicates(lookup(rows, taken.distinct(), values.columns, "left"))
+
+
+def _flag_repeated(rows: DataFrame, values_by_batch: DataFrame) -> DataFrame:
+    on = values_by_batch.columns
+    counted = values_by_batch.dropna().groupBy(on).agg((F.count("*") > 1).alias("_found"))
+    return _found_are_duplicates(lookup(rows, counted.where("_found"), on, "left"))
+
+
+def _found_are_duplicates(joined: DataFrame) -> DataFrame:
+    return joined.withColumn("_duplicate", F.coalesce("_found", "_duplicate")).drop("_found")
+
+
 def _accepted_batches(rows: DataFrame, uniques: list[str]) -> DataFrame:
     is_faulty = F.col("_null") | F.col("_orphan") | F.col("_duplicate")
     faults = rows.groupBy("batch").agg(F.bool_or(is_faulty).alias("is_faulty"))
@@ -182,6 +196,7 @@ def _verdicts(rows: DataFrame, accepted: DataFrame, uniques: list[str]) -> DataF
         "orphan_rows": F.col("_orphan"),
     }
     counted = rows.groupBy("batch").agg(
-        F.count("*").alias("n_rows"), *(F.count_if(flag).alias(name) for name, flag in faults.items())
+        F.count("*").alias("n_rows"),
+        *(F.count_if(flag).alias(name) for name, flag in faults.items()),
     )
     return counted.withColumn("accepted", F.greatest(*faults) == 0)

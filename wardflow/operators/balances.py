@@ -161,7 +161,7 @@ def _try_segments(rows: DataFrame, segments: Segments, amount: str) -> DataFrame
 
 
 def _chain_trials(trials: pa.Table) -> pa.Table:
-    """Carry one account's balance through its segments, of which there are at most `MAX_SEGMENTS`."""
+    """Carry one account's balance through its segments, at most `MAX_SEGMENTS` of them."""
     trials = trials.sort_by(SEGMENT)
     balance, is_exact = trials["tried"][0].as_py(), True
     openings, exact, needs_trial = [], [], []

@@ -16,7 +16,7 @@ def links_to_first(rows: DataFrame, row_id: str, blocks: Sequence[Column]) -> Da
     `blocks` are expressions of one type; rows with the same non-null value share a block. A block
     of n rows gives n - 1 links, which connect it just as all its pairs would.
     """
-    members = rows.select(F.col(row_id).alias("other_id"), F.explode(F.array(*blocks)).alias("block"))
+    members = rows.select(row_id, F.explode(F.array(*blocks))).toDF("other_id", "block")
     members = members.where(F.col("block").isNotNull())
     shared = (
         members.groupBy("block")

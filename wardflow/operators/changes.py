@@ -64,7 +64,7 @@ def pair_states(old: DataFrame, new: DataFrame, key: str, how: str = "full") ->
 
 
 def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """Rows with `change_kind` `added` or `changed` and their new values, or `removed` and their old."""
+    """The new rows that are `added` or `changed` and the old ones `removed`, by `change_kind`."""
     kind = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")

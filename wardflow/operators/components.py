@@ -38,7 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         traced = merge.join(labels.toDF("label", "final"), "label", "left")
         labels = materialize(traced.select("node", F.coalesce("final", "label").alias("label")))
 
-    names = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    names = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup(labels, names, "label").drop("label")
 
 
@@ -68,7 +70,7 @@ def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
 
 def _label_in_memory(edges: pa.Table) -> pa.Table:
     """Hook the larger label of each edge onto the smaller until both ends of all edges agree."""
-    nodes, ends = np.unique([edges["low"].to_numpy(), edges["high"].to_numpy()], return_inverse=True)
+    nodes, ends = np.unique([end.to_numpy() for end in edges.columns], return_inverse=True)
     ends, labels = ends.reshape(2, -1), np.arange(len(nodes))
     while not np.array_equal(*labels[ends]):
         np.minimum.at(labels, labels[ends].max(axis=0), labels[ends].min(axis=0))

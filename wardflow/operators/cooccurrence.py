@@ -27,12 +27,9 @@ def frequent_pairs(
     is_set_aside = F.array_contains(F.col("largest.basket"), F.col("basket"))
     kept = materialize(contents.join(items, "item").where(~is_set_aside).select("basket", "item"))
 
-    firsts, seconds = (kept, kept) if is_first is None else (kept.where(is_first), kept.where(~is_first))
-    pairs = tiled_join(firsts.toDF("basket", "item_a"), seconds.toDF("basket", "item_b"), "basket")
-    if is_first is None:
-        pairs = pairs.where(F.col("item_a") < F.col("item_b"))
     candidates = (
-        pairs.groupBy("item_a", "item_b")
+        _pairs_by_basket(kept, is_first)
+        .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("n_kept"))
         .join(items.toDF("item_a", "n_a", "largest_a"), "item_a")
         .join(items.toDF("item_b", "n_b", "largest_b"), "item_b")
@@ -58,6 +55,16 @@ def frequent_pairs(
     )
 
 
+def _pairs_by_basket(kept: DataFrame, is_first: Column | None) -> DataFrame:
+    def pair(firsts: DataFrame, seconds: DataFrame) -> DataFrame:
+        sides = firsts.toDF("basket", "item_a"), seconds.toDF("basket", "item_b")
+        return tiled_join(*sides, "basket")
+
+    if is_first is None:
+        return pair(kept, kept).where(F.col("item_a") < F.col("item_b"))
+    return pair(kept.where(is_first), kept.where(~is_first))
+
+
 def _frequent_items(contents: DataFrame, min_baskets: int) -> DataFrame:
     """Each `item` in enough baskets, their number, and the `largest` of them to be set aside."""
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))

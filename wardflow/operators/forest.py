@@ -32,7 +32,9 @@ class Forest:
     jumps: tuple[DataFrame, ...]
 
     @classmethod
-    def climb(cls, rows: DataFrame, node: str, parent: str, max_depth: int | None = None) -> "Forest":
+    def climb(
+        cls, rows: DataFrame, node: str, parent: str, max_depth: int | None = None
+    ) -> "Forest":
         """Climb from each of `rows`, whose `node` must be unique. A null `parent` marks a root.
 
         Raises `DepthLimitError` if a root has more than `max_depth` levels, counting its own.
@@ -104,7 +106,7 @@ class Forest:
         return totals.where(F.col("descendants").isNotNull())
 
     def common_ancestors(self, groups: DataFrame) -> DataFrame:
-        """Per `group` of `node`s: its rooted `members`, their lowest common `ancestor` and its `depth`.
+        """Per `group`: its rooted `members`, their lowest common `ancestor` and its `depth`.
 
         A node counts as its own ancestor. Both are null if the members have different roots. Each
         member meets one chosen member somewhere; the highest of these meetings is the answer.
@@ -154,7 +156,7 @@ class Forest:
         return rows.join(self.jumps[power].toDF(start, name), start, "left")
 
     def _stay_and_jump(self, rows: DataFrame, power: int) -> DataFrame:
-        """Each row as it is and, where the tree allows, once more with `node` moved `2**power` up."""
+        """Each row as it is and, if the tree allows, again with `node` moved `2**power` up."""
         kept = [name for name in rows.columns if name != "node"]
         places = F.posexplode(F.array("node", "above")).alias("jumped", "node")
         return (
@@ -166,7 +168,7 @@ class Forest:
         )
 
     def _meet(self, pairs: DataFrame) -> DataFrame:
-        """The `node` and `depth` at which `one` meets `other`, who is at `depth` and `lead` higher."""
+        """The `node` and `depth` where `one` meets `other`, who starts `lead` steps higher."""
         powers = list(reversed(range(len(self.jumps))))
 
         def moved(side: str, condition: Column) -> Column:

@@ -77,14 +77,13 @@ def require_valid_keys(rows: DataFrame, table: Table) -> None:
     required, key = table.rules.required, table.rules.primary_key
     if not required and not key:
         return
-    null_column = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in required), F.lit(None))
     groups = rows.groupBy([key] if key else []).agg(
-        F.count("*").alias("n_rows"), F.count(null_column).alias("null_rows")
+        F.count("*").alias("n_rows"), F.bool_or(has_null(required)).alias("has_null")
     )
     is_repeated = F.col("n_rows") > 1 if key else F.lit(False)
-    fault = groups.where(is_repeated | (F.col("null_rows") > 0)).first()
-    if fault and fault.null_rows:
-        column = rows.select(null_column).dropna().first()[0]
+    fault = groups.where(is_repeated | F.col("has_null")).first()
+    if fault and fault.has_null:
+        column = null_counts(rows, required).where(F.col("null_rows") > 0).first().column_name
         raise IntegrityError(f"{table.name}.{column} is required but holds a null.")
     if fault:
         raise IntegrityError(f"{table.name}.{key} is the primary key but repeats {fault[key]}.")

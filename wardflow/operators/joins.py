@@ -17,12 +17,14 @@ def lookup(
     """Join many rows per key to a table that was just aggregated to one row per key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and
-    Spark would reuse the aggregate's partitioning instead. Rebalancing the small side rules that out.
+    Spark would reuse the aggregate's partitioning instead. Rebalancing that side rules this out.
     """
     return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """An inner join with many rows per key on both sides, whose output no single task must produce.
 
     The matches of a large key form a grid. It is cut into tiles of about `tile_rows` by `tile_rows`

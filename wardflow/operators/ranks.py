@@ -66,8 +66,9 @@ def medians(rows: DataFrame, segments: Segments) -> DataFrame:
     totals = histogram.groupBy(key).agg(F.sum("count").alias("n_rows"))
     placed = lookup(segments.with_total_before(histogram, "below", F.col("count")), totals, key)
     n_rows = F.col("n_rows")
+    holds_the_middle = n_rows.between(2 * F.col("below"), 2 * (F.col("below") + F.col("count")))
     return (
-        placed.where((2 * F.col("below") <= n_rows) & (2 * (F.col("below") + F.col("count")) >= n_rows))
+        placed.where(holds_the_middle)
         .groupBy(key)
         .agg(F.avg(value).alias("median"), F.max(n_rows).alias("n_rows"))
     )

@@ -7,6 +7,7 @@ a boundary travels through a table with one row per segment. Other keys are a si
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -61,7 +62,7 @@ class Segments:
             return cls(key, order)
         return cls(key, order, tuple(hot), distinct_cuts, len(distinct_cuts) < len(cuts))
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         key = F.col(self.key)
         listed = key.isin([value for value in self.hot_keys if value is not None])
@@ -77,12 +78,13 @@ class Segments:
         splits = [-math.inf, *self.cuts, math.inf]
         bucketizer = Bucketizer(splits=splits, inputCol="_place", outputCol=SEGMENT)
         bucketed = bucketizer.transform(rows.withColumn("_place", place))
-        return bucketed.select(*rows.columns, F.col(SEGMENT).cast("int").alias(SEGMENT, metadata={}))
+        segment = F.col(SEGMENT).cast("int").alias(SEGMENT, metadata={})
+        return bucketed.select(*rows.columns, segment)
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Bring each segment into one partition.
 
-        No cut can part the copies of one row, so if they would fill a segment they are merged first.
+        No cut can part the copies of one row, so they are merged first if they would fill one.
         """
         rows = rows.distinct() if self.heavy_copies else rows
         return self.assign(rows).repartition(*self._group)
@@ -126,7 +128,7 @@ class Segments:
     def _with_carry(
         self, local: DataFrame, rows: DataFrame, summary: Column, carry: Column
     ) -> DataFrame:
-        """Summarize each hot segment as `_own`, derive `_carry` from those, and join it to `local`."""
+        """Sum up each hot segment as `_own`, derive `_carry` from that and join it to `local`."""
         carries = (
             rows.where(self.is_hot)
             .groupBy(self.key, SEGMENT)

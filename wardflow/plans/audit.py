@@ -71,8 +71,8 @@ def history(medications: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per version of each medication, with the updates that opened and closed it."""
     segments = _update_segments(updates)
     steps = _steps(medications, updates, segments)
-    versions = segments.reusable(steps.where(~F.col("old").eqNullSafe(F.struct(*_STATE))).drop("old"))
-    versions = segments.with_total_before(versions, "earlier", F.lit(1))
+    versions = steps.where(~F.col("old").eqNullSafe(F.struct(*_STATE))).drop("old")
+    versions = segments.with_total_before(segments.reusable(versions), "earlier", F.lit(1))
     versions = segments.with_next(segments.reusable(versions), "next", "update_id", "changed_at")
     return versions.select(
         "medication_id",

@@ -1,4 +1,4 @@
-"""The course of each patient's care. One patient, such as the walk-in record, may hold most rows."""
+"""The course of each patient's care. One record, such as that for walk-ins, may have most rows."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,6 +109,7 @@ def medication_pairs(
         .distinct()
     )
     n_patients = taken.select("basket").distinct().count()
-    lift = F.col("n_both").cast("double") * n_patients / (F.col("n_a").cast("double") * F.col("n_b"))
+    n_both, n_a, n_b = (F.col(name).cast("double") for name in ("n_both", "n_a", "n_b"))
+    lift = n_both * n_patients / (n_a * n_b)
     pairs = frequent_pairs(taken, min_patients).withColumn("lift", lift)
     return pairs.withColumnsRenamed({"item_a": "medication_a", "item_b": "medication_b"})

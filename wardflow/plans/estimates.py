@@ -47,7 +47,7 @@ def rolling_patients(bookings: DataFrame, days: int = 30) -> DataFrame:
 
 
 def duration_quantiles(visits: DataFrame) -> DataFrame:
-    """Per month of validly dated visits, their number and the estimated quantiles of their length."""
+    """Per month of validly dated visits, their number and estimated quantiles of length."""
     estimates = F.percentile_approx("visit_duration", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         visits.where(F.col("visit_duration").isNotNull())

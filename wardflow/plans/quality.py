@@ -56,7 +56,8 @@ def prefix_profile(rows: DataFrame, column: str, lengths: Sequence[int]) -> Data
         )
     )
     wanted = F.explode(F.lit(sorted(set(lengths)))).alias("prefix_length")
-    return rows.sparkSession.range(1).select(wanted).join(profile, "prefix_length", "left").fillna(0)
+    all_lengths = rows.sparkSession.range(1).select(wanted)
+    return all_lengths.join(profile, "prefix_length", "left").fillna(0)
 
 
 def new_medication_verdicts(medications: DataFrame, updates: DataFrame, length: int) -> DataFrame:
@@ -89,12 +90,12 @@ def row_verdicts(intake: DataFrame, patients: DataFrame, rooms: DataFrame) -> Da
         .when(F.col("intake_id") > F.col("first"), "repeated_key")
         .otherwise(ACCEPTED)
     )
-    judged = lookup(placed, earliest.join(stored, "patient_id", "full"), "patient_id", "left")
-    return judged.select(*intake.columns, verdict.alias("verdict"))
+    checked = lookup(placed, earliest.join(stored, "patient_id", "full"), "patient_id", "left")
+    return checked.select(*intake.columns, verdict.alias("verdict"))
 
 
 def upsert_verdicts(intake: DataFrame, rooms: DataFrame) -> DataFrame:
-    """`intake` with the `verdict` each row gets if known ids are welcome, as they are in a merge."""
+    """`intake` with the `verdict` each row gets if known ids are welcome, as in a merge."""
     verdict = (
         F.when(has_null(PATIENTS.rules.required), "null_value")
         .when(F.col("has_room").isNull(), "unknown_room")

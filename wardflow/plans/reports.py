@@ -61,7 +61,9 @@ def medication_report(
         links.select("patient_id", "medication_id")
         .join(medications.where(F.col("dosage") == dosage), "medication_id")
         .join(patients, "patient_id")
-        .select("patient_id", "medication_id", "first_name", "last_name", "medication_name", "dosage")
+        .select(
+            "patient_id", "medication_id", "first_name", "last_name", "medication_name", "dosage"
+        )
     )
 
 

@@ -38,7 +38,9 @@ MEDICATION_LINKS = DerivedTable(
 )
 VISIT_LINKS = DerivedTable(
     "patient_visit_links",
-    partial(links.by_equal_id, kind=links.VISIT, details=("last_name", "visit_date", "visit_duration")),
+    partial(
+        links.by_equal_id, kind=links.VISIT, details=("last_name", "visit_date", "visit_duration")
+    ),
     ("patients", "visits"),
 )
 

@@ -17,14 +17,16 @@ def levels(nurses: DataFrame, max_depth: int | None = None) -> DataFrame:
 
 
 def chain_of_command(nurses: DataFrame) -> DataFrame:
-    """Each nurse with each of their superiors, the steps between them, and whether it is the root."""
+    """Each nurse with each superior, the steps between them, and whether it is the root."""
     return _forest(nurses).ancestors().toDF("nurse_id", "superior_id", "distance", "is_root")
 
 
 def span_of_control(nurses: DataFrame) -> DataFrame:
     """For each nurse, the staff and levels below them, and the departments of them all."""
     subtrees = _forest(nurses).subtrees(_by_department(nurses))
-    return subtrees.toDF("nurse_id", "direct_reports", "all_reports", "levels_below", "n_departments")
+    return subtrees.toDF(
+        "nurse_id", "direct_reports", "all_reports", "levels_below", "n_departments"
+    )
 
 
 def common_supervisors(nurses: DataFrame, departments: DataFrame) -> DataFrame:

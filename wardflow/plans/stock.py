@@ -129,7 +129,7 @@ def shortage_spells(entries: DataFrame, segments: Segments) -> DataFrame:
 def reorder_list(
     entries: DataFrame, medications: DataFrame, last_day: date, days: int = 28
 ) -> DataFrame:
-    """The medications whose closing stock is less than the demand of the `days` up to `last_day`."""
+    """The medications whose closing stock is below the demand of the `days` up to `last_day`."""
     first_day = last_day - timedelta(days=days - 1)
     is_recent = request_date().between(date_literal(first_day), date_literal(last_day))
     demand = _sum_of_positives(F.when(is_recent, F.col("amount"))).alias("recent_demand")

@@ -83,8 +83,8 @@ def define_occupancy_view(database: Database) -> DataFrame:
 
 def define_count_function(database: Database) -> str:
     """Define `count_visits(minutes)`, the number of visits at least that long; returns its name."""
-    function = database.qualified(COUNT_FUNCTION)
-    create_count_function(database.spark, function, database.qualified(VISITS.name), "visit_duration")
+    function, table = database.qualified(COUNT_FUNCTION), database.qualified(VISITS.name)
+    create_count_function(database.spark, function, table, "visit_duration")
     return function
 
 

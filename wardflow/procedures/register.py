@@ -48,7 +48,7 @@ class PatientRegister:
         rules: Rules = PATIENTS.rules,
         check_foreign_keys: bool = True,
     ) -> None:
-        """Append each batch beyond the last one offered, whole or not at all, and log its verdict."""
+        """Append each batch beyond the last one offered, whole or not at all, with a verdict."""
         with self.store.transaction() as tables:
             if (waiting := tables.take_up(intake, "batch_id")) is None:
                 return
@@ -60,10 +60,11 @@ class PatientRegister:
                 parents=parents,
                 check_foreign_keys=check_foreign_keys,
             )
+            refused = admission.refused_rows.withColumn("verdict", F.lit("refused_batch"))
             tables.write_all(
                 append={
                     PATIENTS.name: admission.accepted_rows.select(_STORED_COLUMNS),
-                    QUARANTINE: admission.refused_rows.withColumn("verdict", F.lit("refused_batch")),
+                    QUARANTINE: refused,
                     BATCH_VERDICTS: admission.verdicts,
                 }
             )
@@ -73,13 +74,13 @@ class PatientRegister:
         with self.store.transaction() as tables:
             if (waiting := tables.take_up(intake, "intake_id")) is None:
                 return
-            judged = materialize(quality.row_verdicts(waiting, tables.read(PATIENTS.name), rooms))
+            checked = materialize(quality.row_verdicts(waiting, tables.read(PATIENTS.name), rooms))
             is_accepted = F.col("verdict") == quality.ACCEPTED
             tables.write_all(
                 append={
-                    PATIENTS.name: judged.where(is_accepted).select(_STORED_COLUMNS),
-                    QUARANTINE: judged.where(~is_accepted),
-                    ROW_VERDICTS: judged.select(ROW_VERDICT_COLUMNS.fieldNames()),
+                    PATIENTS.name: checked.where(is_accepted).select(_STORED_COLUMNS),
+                    QUARANTINE: checked.where(~is_accepted),
+                    ROW_VERDICTS: checked.select(ROW_VERDICT_COLUMNS.fieldNames()),
                 }
             )
 
@@ -91,13 +92,14 @@ class PatientRegister:
         with self.store.transaction() as tables:
             before = tables.read(PATIENTS.name)
             if (waiting := tables.take_up(intake, "intake_id")) is not None:
-                judged = quality.upsert_verdicts(waiting, rooms)
+                checked = quality.upsert_verdicts(waiting, rooms)
                 is_valid = F.col("verdict") == quality.ACCEPTED
-                latest = latest_per_key(judged.where(is_valid), "patient_id", "intake_id")
+                latest = latest_per_key(checked.where(is_valid), "patient_id", "intake_id")
                 latest = materialize(latest.select(_STORED_COLUMNS))
+                merged = replace_keys(before, latest.select("patient_id"), latest)
                 tables.write_all(
-                    replace={PATIENTS.name: replace_keys(before, latest.select("patient_id"), latest)},
-                    append={QUARANTINE: judged.where(~is_valid)},
+                    replace={PATIENTS.name: merged},
+                    append={QUARANTINE: checked.where(~is_valid)},
                 )
             after = tables.read(PATIENTS.name)
 

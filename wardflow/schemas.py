@@ -27,7 +27,7 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class UniquePrefix:
-    """No two values of `column` may share their first `length` characters, case and accents aside."""
+    """No two values of `column` may share `length` first characters, case and accents aside."""
 
     column: str
     length: int

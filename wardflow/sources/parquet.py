@@ -23,7 +23,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def write_folder(rows: DataFrame, folder: str) -> DataFrame:
+def write_folder(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     """Write `rows` to a folder that must not exist yet, and return them as read from there."""
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 DETAILS = ("last_name", "first_name", "room_number", "department_name")
@@ -32,5 +32,6 @@ def route(enriched: DataFrame, location: str) -> DataStreamWriter:
 
 
 def read_routed(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The committed bookings of both destinations."""
-    return spark.read.schema(schema).parquet(f"{location}/bookings").select(schema.fieldNames())
+    """The committed bookings, each with its `destination`."""
+    routed = StructType([*schema, StructField("destination", StringType())])
+    return spark.read.schema(routed).parquet(f"{location}/bookings")

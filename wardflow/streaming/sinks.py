@@ -15,7 +15,9 @@ from wardflow.sources.store import Store
 from wardflow.workspace import short_lived_intermediates
 
 
-def each_batch(stream: DataFrame, store: Store, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, store: Store, apply: Callable[[DataFrame], object]
+) -> DataStreamWriter:
     """A sink that calls `apply`, which must be safe to repeat, and checkpoints inside `store`."""
 
     def run(batch: DataFrame, _batch_number: int) -> None:

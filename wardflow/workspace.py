@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from wardflow.sources import files
 from wardflow.sources.parquet import write_folder
 
+# Dictionaries take time to build, and can make a table look far smaller than it is in memory.
+_PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+
 _releasable: ContextVar[list[str] | None] = ContextVar("releasable", default=None)
 
 
@@ -40,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them without lineage. The files go when the session ends."""
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
-    written = write_folder(rows, folder)
+    written = write_folder(rows, folder, **_PLAIN_ENCODING)
     made_in_scope = _releasable.get()
     if made_in_scope is None:
         file_system, path = files.locate(spark, folder)
