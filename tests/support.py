@@ -68,7 +68,8 @@ def run_sql(statement, data_dir):
     """The result of a DuckDB statement over an input folder, as an Arrow table."""
     with duckdb.connect(config={"threads": 1}) as connection:
         for table in INPUT_TABLES:
-            connection.register(table.name, pq.read_table(f"{data_dir}/{table.name}.parquet"))
+            rows = pq.read_table(f"{data_dir}/{table.name}.parquet")
+            connection.from_arrow(rows).create(table.name)
         return connection.sql(statement).to_arrow_table()
 
 

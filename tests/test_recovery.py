@@ -46,6 +46,7 @@ def data_dir(tables, tmp_path_factory):
         (streams.stream_medication_table, {}, 2),
         (streams.stream_count_visits, {}, 2),
         (streams.stream_daily_demand, {}, 2),
+        (streams.stream_booking_info, {}, 2),
     ],
     ids=named,
 )
@@ -61,7 +62,12 @@ def test_stop_resume_and_repeat(spark, data_dir, store, job, options, failing_co
 
 @pytest.mark.parametrize(
     "job",
-    [streams.stream_dispense, streams.stream_count_visits, streams.stream_daily_demand],
+    [
+        streams.stream_dispense,
+        streams.stream_count_visits,
+        streams.stream_daily_demand,
+        streams.stream_booking_info,
+    ],
     ids=named,
 )
 def test_a_batch_that_is_replayed_after_its_commit(spark, data_dir, store, job):

@@ -32,7 +32,7 @@ from wardflow.sources.store import Store
 from wardflow.streaming import bookings, totals
 from wardflow.streaming.feed import DEFAULT_DELIVERIES, backfill, catch_up, read_table_stream
 from wardflow.streaming.sinks import each_batch
-from wardflow.workspace import materialize, new_folder
+from wardflow.workspace import materialize
 
 
 def stream_dispense(
@@ -125,12 +125,12 @@ def stream_booking_info(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Add name, room and department to each arriving booking, and quarantine unknown patients."""
-    location = location or new_folder(spark, "bookings")
+    store = Store(spark, location)
     places = reports.patient_places(*read_tables(spark, data_dir, PATIENTS, ROOMS, DEPARTMENTS))
     places = materialize(places.select("patient_id", *bookings.DETAILS))
-    enriched = bookings.enrich(read_table_stream(spark, data_dir, NEW_VISITS), places)
-    catch_up(bookings.route(enriched, location))
-    return bookings.read_routed(spark, location, enriched.schema).drop("destination")
+    arriving = read_table_stream(spark, data_dir, NEW_VISITS)
+    catch_up(bookings.check_and_store(arriving, places, store))
+    return store.read(bookings.ACCEPTED).union(store.read(bookings.QUARANTINE))
 
 
 def _stream_in_order(

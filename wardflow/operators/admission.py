@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.text import insensitive, prefix
 from wardflow.operators.integrity import any_of, has_null
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import lookup, narrowed
 from wardflow.operators.sets import stack
 from wardflow.schemas import ForeignKey, Rules
 from wardflow.session import task_rows
@@ -67,8 +67,8 @@ def admit_batches(
     for rule in rules.foreign_keys if check_foreign_keys else ():
         rows = _flag_orphans(rows, rule, parents or {})
     for name, value in uniques.items():
-        rows = _flag_stored(rows, stored.select(value.alias(name)))
-        rows = _flag_repeated(rows, offered.select(batch, value.alias(name)))
+        named = value.alias(name)
+        rows = _flag_duplicates(rows, stored.select(named), offered.select(batch, named))
     flags = ("_null", "_orphan", "_duplicate")
     rows = materialize(rows.select(F.col(batch).cast("long").alias("batch"), *uniques, *flags))
 
@@ -94,22 +94,15 @@ def _flag_orphans(rows: DataFrame, rule: ForeignKey, parents: Mapping[str, DataF
     return joined.withColumn("_orphan", F.col("_orphan") | is_orphan).drop("_found")
 
 
-def _flag_stored(rows: DataFrame, values: DataFrame) -> DataFrame:
-    # Stored keys are unique, but a prefix rule may be newer than the rows that are stored.
-    taken = values.withColumn("_found", F.lit(True))
-    if values.columns == [_KEY]:
-        return _found_are_duplicates(rows.join(taken, _KEY, "left"))
-    return _found_are_duplicates(lookup(rows, taken.distinct(), values.columns, "left"))
-
-
-def _flag_repeated(rows: DataFrame, values_by_batch: DataFrame) -> DataFrame:
-    on = values_by_batch.columns
-    counted = values_by_batch.dropna().groupBy(on).agg((F.count("*") > 1).alias("_found"))
-    return _found_are_duplicates(lookup(rows, counted.where("_found"), on, "left"))
-
-
-def _found_are_duplicates(joined: DataFrame) -> DataFrame:
-    return joined.withColumn("_duplicate", F.coalesce("_found", "_duplicate")).drop("_found")
+def _flag_duplicates(rows: DataFrame, stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Flag one kind of unique value, given those `stored` and those `offered` with their batch."""
+    [value] = stored.columns
+    taken = narrowed(stored, offered, value).distinct()
+    repeated = offered.dropna().groupBy(offered.columns).count().where("count > 1").drop("count")
+    for known in (taken, repeated):
+        rows = lookup(rows, known.withColumn("_found", F.lit(True)), known.columns, "left")
+        rows = rows.withColumn("_duplicate", F.coalesce("_found", "_duplicate")).drop("_found")
+    return rows
 
 
 def _accepted_batches(rows: DataFrame, uniques: list[str]) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.operators.joins import narrowed
+
 
 def update_rows(
     rows: DataFrame, condition: Column | str, assignments: Mapping[str, Column | str]
@@ -43,35 +45,27 @@ def replace_keys(rows: DataFrame, keys: DataFrame, replacements: DataFrame) -> D
 def not_yet_in(log: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The distinct `rows` whose `key` the much larger `log` lacks.
 
-    Files of the log outside the rows' range of keys are skipped. The rest is narrowed to those keys
-    first, so that it is only scanned, not shuffled, when the rows are few.
+    Files of the log that lie outside the rows' range of keys are skipped.
     """
     lowest, highest = rows.agg(F.min(key), F.max(key)).first()
     nearby = log.select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    known = nearby.join(rows.select(key).distinct(), key, "left_semi")
-    return rows.distinct().join(known, key, "left_anti")
+    return rows.distinct().join(narrowed(nearby, rows, key), key, "left_anti")
 
 
-def pair_states(old: DataFrame, new: DataFrame, key: str, how: str = "full") -> DataFrame:
-    """Per unique `key`, its whole `old` and `new` row as structs; null where a table lacks it.
+def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The new rows that are `added` or `changed` and the old ones `removed`, by `change_kind`.
 
-    Structs compare exactly and treat two nulls as equal, so `old != new` finds the changed rows.
+    `key` must be unique. The columns of `old` are compared exactly, and null equals only null.
     """
     whole_row = F.struct(*old.columns)
-    return old.select(key, whole_row.alias("old")).join(
-        new.select(key, whole_row.alias("new")), key, how
-    )
-
-
-def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The new rows that are `added` or `changed` and the old ones `removed`, by `change_kind`."""
     kind = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
         .otherwise("changed")
     )
     return (
-        pair_states(old, new, key)
+        old.select(key, whole_row.alias("old"))
+        .join(new.select(key, whole_row.alias("new")), key, "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(F.coalesce("new", "old").alias("row"), kind.alias("change_kind"))
         .select("row.*", "change_kind")

@@ -14,14 +14,23 @@ TILE_ROWS = 512
 def lookup(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many rows per key to a table that was just aggregated to one row per key.
+    """Join many rows per key to one row per key that was just aggregated or joined on it.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and
-    Spark would reuse the aggregate's partitioning instead. Rebalancing that side rules this out.
+    Spark would reuse the earlier partitioning instead. Rebalancing that side rules this out.
     """
     return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a large `table` whose `key` occurs in `rows`.
+
+    An outer join from a few rows to a large table shuffles all of it, because the side that is kept
+    cannot be broadcast. Spark can broadcast their keys, and then the table is only scanned.
+    """
+    return table.join(rows.select(key).distinct(), key, "left_semi")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:

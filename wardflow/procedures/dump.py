@@ -1,9 +1,8 @@
 """Dumping a table as text and proving that the dump restores it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.changes import pair_states
 from wardflow.schemas import Table
 from wardflow.sources import files
 from wardflow.sources.delimited import read_delimited, text_columns, write_delimited
@@ -13,23 +12,43 @@ def dump_and_verify(rows: DataFrame, table: Table, location: str) -> DataFrame:
     """Dump `rows` to `<location>/<table>`, and describe the restored copy in one row.
 
     The folder appears only when it is complete; one that is there already is verified as it is.
-    `differing_rows` counts the keys whose row is missing, added or changed in the copy.
+    `differing_rows` counts the keys whose row is missing, added or changed in the copy. Rows are
+    compared by checksum, so that their texts are never shuffled.
     """
     spark, folder = rows.sparkSession, f"{location}/{table.name}"
     if not files.exists(spark, folder):
         draft = files.draft_beside(folder)
         write_delimited(rows, draft)
         files.publish(spark, draft, folder)
-    restored = read_delimited(spark, folder, table.schema)
 
-    cells = [F.col(f"new.{name}") for name in table.columns]
-    texts = [F.col(f"new.{name}") for name in text_columns(table.schema)]
-    zero = F.lit(0).cast("long")
-    return pair_states(rows, restored, table.rules.primary_key).select(
+    key, measures = table.rules.primary_key, _row_measures(table)
+    original = rows.select(key, _checksum(table).alias("original"))
+    restored = (
+        read_delimited(spark, folder, table.schema)
+        .groupBy(key)
+        .agg(
+            F.max(_checksum(table)).alias("restored"),
+            *(F.sum(measure).alias(name) for name, measure in measures.items()),
+        )
+    )
+    differs = ~F.col("original").eqNullSafe(F.col("restored")) | (F.col("n_rows") > 1)
+    return original.join(restored, key, "full").select(
         F.lit(table.name).alias("table_name"),
-        F.count("new").alias("n_rows"),
-        sum(F.count("new") - F.count(cell) for cell in cells).alias("null_cells"),
-        sum((F.count_if(text == "") for text in texts), zero).alias("empty_cells"),
-        sum((F.coalesce(F.sum(F.length(text)), zero) for text in texts), zero).alias("text_chars"),
-        F.count_if(~F.col("old").eqNullSafe(F.col("new"))).alias("differing_rows"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures),
+        F.count_if(differs).alias("differing_rows"),
     )
+
+
+def _checksum(table: Table) -> Column:
+    # The hash skips nulls, so it must be told where they are.
+    return F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+
+
+def _row_measures(table: Table) -> dict[str, Column]:
+    texts = [F.col(name) for name in text_columns(table.schema)]
+    return {
+        "n_rows": F.lit(1),
+        "null_cells": sum(F.isnull(name).cast("int") for name in table.columns),
+        "empty_cells": sum((text.eqNullSafe("").cast("int") for text in texts), F.lit(0)),
+        "text_chars": sum((F.coalesce(F.length(text), F.lit(0)) for text in texts), F.lit(0)),
+    }

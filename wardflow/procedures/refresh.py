@@ -21,7 +21,8 @@ def refresh_patient_info(
     with store.transaction() as tables:
         report = tables.read(REPORT)
         old = report.join(changed, "patient_id", "left_semi")
-        new = reports.patient_info(changed, rooms, departments, visits)
+        their_visits = visits.join(changed, visits.visit_id == changed.patient_id, "left_semi")
+        new = reports.patient_info(changed, rooms, departments, their_visits)
         changes = materialize(differences(old, new, "patient_id"))
         if not changes.isEmpty():
             current = changes.where(changes.change_kind != "removed").drop("change_kind")

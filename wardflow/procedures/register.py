@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.admission import admit_batches
-from wardflow.operators.changes import latest_per_key, pair_states, replace_keys
+from wardflow.operators.changes import differences, latest_per_key, replace_keys
 from wardflow.plans import quality
 from wardflow.schemas import (
     BATCH_VERDICT_COLUMNS,
@@ -91,22 +91,24 @@ class PatientRegister:
         """
         with self.store.transaction() as tables:
             before = tables.read(PATIENTS.name)
-            if (waiting := tables.take_up(intake, "intake_id")) is not None:
-                checked = quality.upsert_verdicts(waiting, rooms)
-                is_valid = F.col("verdict") == quality.ACCEPTED
-                latest = latest_per_key(checked.where(is_valid), "patient_id", "intake_id")
-                latest = materialize(latest.select(_STORED_COLUMNS))
-                merged = replace_keys(before, latest.select("patient_id"), latest)
-                tables.write_all(
-                    replace={PATIENTS.name: merged},
-                    append={QUARANTINE: checked.where(~is_valid)},
-                )
+            if (waiting := tables.take_up(intake, "intake_id")) is None:
+                return before.select(*PATIENTS.columns, F.lit("unchanged").alias("merge_action"))
+            checked = quality.upsert_verdicts(waiting, rooms)
+            is_valid = F.col("verdict") == quality.ACCEPTED
+            latest = latest_per_key(checked.where(is_valid), "patient_id", "intake_id")
+            latest = materialize(latest.select(_STORED_COLUMNS))
+            tables.write_all(
+                replace={PATIENTS.name: replace_keys(before, latest.select("patient_id"), latest)},
+                append={QUARANTINE: checked.where(~is_valid)},
+            )
             after = tables.read(PATIENTS.name)
 
+        replaced = before.join(latest, "patient_id", "left_semi").select(PATIENTS.columns)
+        changes = differences(replaced, latest, "patient_id").select("patient_id", "change_kind")
         action = (
-            F.when(F.col("old").isNull(), "inserted")
-            .when(F.col("old") != F.col("new"), "updated")
+            F.when(F.col("change_kind") == "added", "inserted")
+            .when(F.col("change_kind") == "changed", "updated")
             .otherwise("unchanged")
         )
-        states = pair_states(before.select(PATIENTS.columns), after, "patient_id", "right")
-        return states.select("new.*", action.alias("merge_action"))
+        marked = after.join(changes, "patient_id", "left")
+        return marked.select(*PATIENTS.columns, action.alias("merge_action"))

@@ -1,37 +1,43 @@
 """Checking and enriching bookings as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StringType, StructField, StructType
 
-ACCEPTED, QUARANTINE = "accepted", "quarantine"
+from wardflow.operators.joins import lookup, narrowed
+from wardflow.sources.store import Store
+from wardflow.streaming.sinks import each_batch
+
+ACCEPTED = "bookings"
+QUARANTINE = "orphan_bookings"
 DETAILS = ("last_name", "first_name", "room_number", "department_name")
 
+_BATCH = "booking_batch"
+
 
 def enrich(bookings: DataFrame, places: DataFrame) -> DataFrame:
     """Add each patient's `DETAILS` from `places`, and `is_orphan` for an id that is not there."""
     known = places.select("patient_id", *DETAILS, F.lit(True).alias("is_known"))
     is_orphan = F.col("patient_id").isNotNull() & F.col("is_known").isNull()
-    joined = bookings.join(known, "patient_id", "left")
+    joined = lookup(bookings, narrowed(known, bookings, "patient_id"), "patient_id", "left")
     return joined.select(*bookings.columns, *DETAILS, is_orphan.alias("is_orphan"))
 
 
-def route(enriched: DataFrame, location: str) -> DataStreamWriter:
-    """Append to `<location>/bookings`, under the `destination` `accepted` or `quarantine`.
+def check_and_store(bookings: DataFrame, places: DataFrame, store: Store) -> DataStreamWriter:
+    """Append the enriched bookings to a stored table, or to the quarantine if they are orphans.
 
-    Both destinations share one file sink, whose log commits each batch exactly once.
+    Bookings have no key, so it is the number of each batch that keeps it from being stored twice.
     """
-    destination = F.when(F.col("is_orphan"), QUARANTINE).otherwise(ACCEPTED)
-    return (
-        enriched.withColumn("destination", destination)
-        .writeStream.format("parquet")
-        .partitionBy("destination")
-        .options(path=f"{location}/bookings", checkpointLocation=f"{location}/checkpoint")
-    )
-
-
-def read_routed(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The committed bookings, each with its `destination`."""
-    routed = StructType([*schema, StructField("destination", StringType())])
-    return spark.read.schema(routed).parquet(f"{location}/bookings")
+
+    def append(batch: DataFrame) -> None:
+        with store.transaction() as tables:
+            if (waiting := tables.take_up(batch, _BATCH)) is not None:
+                rows = enrich(waiting.drop(_BATCH), places)
+                orphans, others = rows.where("is_orphan"), rows.where("NOT is_orphan")
+                tables.write_all(append={ACCEPTED: others, QUARANTINE: orphans})
+
+    with store.transaction() as tables:
+        columns = enrich(bookings, places).schema
+        tables.declare(ACCEPTED, columns)
+        tables.declare(QUARANTINE, columns)
+    return each_batch(bookings, store, append, number_as=_BATCH)

@@ -9,6 +9,7 @@ so a batch that Spark replays after a failure changes nothing.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardflow.sources.store import Store
@@ -16,13 +17,19 @@ from wardflow.workspace import short_lived_intermediates
 
 
 def each_batch(
-    stream: DataFrame, store: Store, apply: Callable[[DataFrame], object]
+    stream: DataFrame,
+    store: Store,
+    apply: Callable[[DataFrame], object],
+    number_as: str | None = None,
 ) -> DataStreamWriter:
-    """A sink that calls `apply`, which must be safe to repeat, and checkpoints inside `store`."""
+    """A sink that calls `apply`, which must be safe to repeat, and checkpoints inside `store`.
 
-    def run(batch: DataFrame, _batch_number: int) -> None:
+    With `number_as`, the rows get a column of that name with the number of their batch.
+    """
+
+    def run(batch: DataFrame, number: int) -> None:
         with short_lived_intermediates(store.spark):
-            apply(batch)
+            apply(batch.withColumn(number_as, F.lit(number)) if number_as else batch)
 
     sink = stream.writeStream.foreachBatch(run)
     return sink.option("checkpointLocation", f"{store.location}/checkpoint")
