@@ -12,7 +12,7 @@ WITH states AS (
     WINDOW in_order AS (PARTITION BY medication_id ORDER BY update_id NULLS FIRST)
 ), latest AS (
     SELECT *, count(update_id) OVER (PARTITION BY medication_id) AS n_updates FROM states
-    QUALIFY row_number() OVER (PARTITION BY medication_id ORDER BY update_id DESC NULLS LAST) = 1
+    QUALIFY update_id IS NOT DISTINCT FROM max(update_id) OVER (PARTITION BY medication_id)
 )
 """
 
