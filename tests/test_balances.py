@@ -68,11 +68,13 @@ def test_a_null_account_is_not_the_lowest_account(spark):
     ),
     erased_at=st.none() | st.integers(0, 30),
     stock=st.none() | st.integers(-6, 40),
+    scale=st.sampled_from([1, 10**6]),
     cuts=st.sets(st.integers(0, 30), min_size=1, max_size=5),
 )
-def test_any_cuts_equal_the_loop(strained, calls, erased_at, stock, cuts):
+def test_any_cuts_equal_the_loop(strained, calls, erased_at, stock, scale, cuts):
     requests = [
-        (n, key, None if n == erased_at else amount) for n, (key, amount) in enumerate(calls)
+        (n, key, None if n == erased_at else amount * scale)
+        for n, (key, amount) in enumerate(calls)
     ]
     requests += requests[::3]
     accounts = {1: stock, 2: 7}
@@ -94,6 +96,8 @@ def test_amounts_that_never_forget_the_opening_stock_are_still_exact(strained):
         pytest.param(24, [*range(1, 16), -60], id="scarce"),
         pytest.param(20_003, [10, 20, 30, -10], id="packs running out"),
         pytest.param(500, [5, 9, 15], id="never refilled"),
+        pytest.param(24, [*[7] * 10, -50], id="packs that refills do not fit"),
+        pytest.param(24, [*[1000] * 10, -7777], id="large packs that refills do not fit"),
     ],
 )
 def test_a_hot_account_settles_in_few_passes(spark, stock, amounts):

@@ -11,19 +11,22 @@ without walking the account from end to end:
 2. A trial also shows by how much its opening could move without changing any outcome. Within that
    margin, the closing balance moves by the same amount.
 3. Chaining these one-row summaries gives exact openings as far as the margins hold, and better
-   guesses from there on. Segments whose guess left its margin are tried again.
+   guesses from there on. The unsettled segments are then tried again.
 
-Every pass settles at least one more segment, so the result is always exact. Two or three passes
-are usual, since ample stock has wide margins and stock that runs out forgets where it started.
+Two passes are usual, since ample stock has wide margins and stock that runs out forgets where it
+started. Where it does not, as with packs of one size, later trials cover all openings near the
+guess. Every pass settles at least one more segment, so the result is exact for any input.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wardflow.operators.segments import SEGMENT, Segments
 from wardflow.workspace import materialize_measured
@@ -32,9 +35,19 @@ OK = "ok"
 INSUFFICIENT = "insufficient"
 NOT_FOUND = "not_found"
 
-# Stand-ins for "null" and "no new opening balance" inside the loop, below any real balance.
+# Stand-ins inside tasks, beyond any real balance: null, "no new opening balance" and "no limit".
 _NULL = -(2**63)
 _CARRY_ON = _NULL + 1
+_NO_LIMIT = 2**63 - 1
+
+# How far around its guess each pass tries openings. The last value holds for all later passes.
+_REACHES = (0, 0, 64, 4096)
+# The most openings tried for one account in a pass, since one task chains their closings.
+_MAX_OPENINGS = 2**24
+
+_TRIAL_COLUMNS = """
+    account long, segment long, tried long, closing long, nearby_closings array<long>,
+    least_surplus long, least_shortfall long, unmet_demand long"""
 
 
 def settle_requests(
@@ -47,60 +60,50 @@ def settle_requests(
     `not_found` without an account, `insufficient` if the balance is null or below its amount, and
     otherwise `ok`. Then the amount is subtracted, even if it is negative or null.
     """
-    openings = accounts.select(segments.key, F.col(balance).cast("long").alias("_opening"))
+    key, order = segments.key, segments.order
+    openings = accounts.select(key, F.col(balance).cast("long").alias("_opening"))
     segment_openings = openings.withColumn(SEGMENT, F.lit(0))
     if segments.hot_keys:
         hot = _hot_openings(requests, openings.where(segments.is_hot), segments, amount)
         segment_openings = segment_openings.where(~segments.is_hot).unionByName(hot)
-
     opened = segments.distribute(requests).join(
-        segment_openings.withColumn("_found", F.lit(True)), [segments.key, SEGMENT], "left"
+        segment_openings.withColumn("_found", F.lit(True)), [key, SEGMENT], "left"
     )
-    status = (
-        F.when(F.col("_found").isNull(), NOT_FOUND)
-        .when(_is_granted(amount), OK)
-        .otherwise(INSUFFICIENT)
-    )
-    return _with_balance_before(opened, segments, amount).select(
-        *requests.columns,
-        status.alias("status"),
-        "balance_before",
-        _balance_after(amount).alias("balance_after"),
-    )
-
-
-def _is_granted(amount: str) -> Column:
-    before = F.col("balance_before")
-    return before.isNotNull() & (F.col(amount).isNull() | (before >= F.col(amount)))
 
+    def add_balances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        running = _NULL
+        for batch, new_openings in _in_order(batches, key, order):
+            balances, running = _fold(_longs(batch[amount]), new_openings, running)
+            yield batch.append_column("balance_before", pa.array(balances, mask=balances == _NULL))
 
-def _balance_after(amount: str) -> Column:
-    before = F.col("balance_before")
-    return F.when(_is_granted(amount), before - F.col(amount)).otherwise(before)
-
-
-def _with_balance_before(rows: DataFrame, segments: Segments, amount: str) -> DataFrame:
-    """Walk rows that carry their segment's `_opening`, each segment within one partition."""
-    key, order = segments.key, segments.order
+    kept = opened.drop("_opening").schema
+    schema = StructType([*kept, StructField("balance_before", LongType())])
+    walked = opened.sortWithinPartitions(key, SEGMENT, order).mapInArrow(add_balances, schema)
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        balance = _NULL
-        previous = np.full((4, 1), -1)
-        for batch in filter(len, batches):
-            has_key = batch[key].is_valid().to_numpy(zero_copy_only=False)
-            place = np.stack([has_key, *(_longs(batch[name]) for name in (key, SEGMENT, order))])
-            moved = place != np.hstack([previous, place[:, :-1]])
-            previous = place[:, -1:]
-            starts_segment, is_first_copy = moved[:3].any(axis=0), moved.any(axis=0)
+    before, asked = F.col("balance_before"), F.col(amount)
+    is_granted = before.isNotNull() & (asked.isNull() | (before >= asked))
+    status = F.when(F.isnull("_found"), NOT_FOUND).when(is_granted, OK).otherwise(INSUFFICIENT)
+    return walked.select(
+        *requests.columns,
+        status.alias("status"),
+        before,
+        F.when(is_granted, before - asked).otherwise(before).alias("balance_after"),
+    )
 
-            openings = np.where(starts_segment, _longs(batch["_opening"]), _CARRY_ON)
-            batch = batch.drop_columns("_opening").filter(is_first_copy)
-            before, balance = _fold(_longs(batch[amount]), openings[is_first_copy], balance)
-            yield batch.append_column("balance_before", pa.array(before, mask=before == _NULL))
 
-    fields = [field for field in rows.schema if field.name != "_opening"]
-    schema = StructType([*fields, StructField("balance_before", LongType())])
-    return rows.sortWithinPartitions(key, SEGMENT, order).mapInArrow(walk, schema)
+def _in_order(
+    batches: Iterator[pa.RecordBatch], key: str, order: str
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted batches without their copies, and the `_opening` of each row that starts a segment."""
+    previous = np.full((4, 1), -1)
+    for batch in filter(len, batches):
+        has_key = batch[key].is_valid().to_numpy(zero_copy_only=False)
+        place = np.stack([has_key, *(_longs(batch[name]) for name in (key, SEGMENT, order))])
+        moved = place != np.hstack([previous, place[:, :-1]])
+        previous = place[:, -1:]
+        starts_segment, is_first_copy = moved[:3].any(axis=0), moved.any(axis=0)
+        openings = np.where(starts_segment, _longs(batch["_opening"]), _CARRY_ON)
+        yield batch.drop_columns("_opening").filter(is_first_copy), openings[is_first_copy]
 
 
 def _longs(values: pa.Array) -> np.ndarray:
@@ -127,64 +130,112 @@ def _hot_openings(
     `openings` has one row per hot key, which `MAX_SEGMENTS` bounds, so it is safe to broadcast.
     """
     key = segments.key
-    hot = requests.where(segments.is_hot).select(key, segments.order, amount)
-    distributed = segments.distribute(hot)
-    trials = _try_segments(distributed.join(F.broadcast(openings), key), segments, amount)
-    flags = [StructField(name, BooleanType()) for name in ("is_exact", "needs_trial")]
-    schema = StructType([*trials.schema, StructField("_opening", LongType()), *flags])
-    while True:
-        chained, found = materialize_measured(
-            trials.groupBy(key).applyInArrow(_chain_trials, schema),
-            guesses=F.count_if(~F.col("is_exact")),
+    hot = segments.distribute(requests.where(segments.is_hot).select(key, segments.order, amount))
+    place = F.col("account").alias(key), F.col("segment").cast("int").alias(SEGMENT)
+    widest = _MAX_OPENINGS // (2 * (len(segments.cuts) + 1))
+
+    unsettled, settled = hot.join(F.broadcast(openings), key), None
+    for reach in chain(_REACHES, repeat(_REACHES[-1])):
+        trials = _try_segments(unsettled, segments, amount, min(reach, widest))
+        if settled is not None:
+            trials = trials.unionByName(settled.select(trials.columns))
+        chained = trials.groupBy("account").applyInArrow(
+            _chain_trials, f"{_TRIAL_COLUMNS}, _opening long, is_guess boolean, is_settled boolean"
         )
+        chained, found = materialize_measured(chained, guesses=F.count_if("is_guess"))
         if not found["guesses"]:
-            return chained.select(key, SEGMENT, "_opening")
-        guesses = chained.where("needs_trial").select(key, SEGMENT, "_opening")
-        retried = _try_segments(distributed.join(guesses, [key, SEGMENT]), segments, amount)
-        trials = retried.unionByName(chained.where(~F.col("needs_trial")).select(retried.columns))
-
-
-def _try_segments(rows: DataFrame, segments: Segments, amount: str) -> DataFrame:
-    """One row per segment: the balances it ran between, and the margins of its outcomes."""
-    surplus = F.col("balance_before") - F.col(amount)
-    return (
-        _with_balance_before(rows, segments, amount)
-        .groupBy(segments.key, SEGMENT)
-        .agg(
-            F.min_by("balance_before", segments.order).alias("tried"),
-            F.max_by(_balance_after(amount), segments.order).alias("closing"),
-            F.min(F.when(surplus >= 0, surplus)).alias("least_surplus"),
-            F.min(F.when(surplus < 0, -surplus)).alias("least_shortfall"),
-            F.count_if(surplus < 0).alias("n_refused"),
-        )
-    )
-
+            break
+        settled = chained.where("is_settled")
+        guesses = chained.where("NOT is_settled").select(*place, "_opening")
+        unsettled = hot.join(guesses, [key, SEGMENT])
+    return chained.select(*place, "_opening")
+
+
+@dataclass
+class _Trial:
+    """What running one segment from the opening balance `tried`, and those around it, has shown."""
+
+    account: int
+    segment: int
+    tried: int
+    closing: int
+    nearby_closings: np.ndarray
+    least_surplus: int = _NO_LIMIT
+    least_shortfall: int = _NO_LIMIT
+    unmet_demand: int = 0
+
+    def run(self, amounts: np.ndarray) -> None:
+        """Continue with the segment's next requests."""
+        before, self.closing = _fold(amounts, np.full_like(amounts, _CARRY_ON), self.closing)
+        if self.closing == _NULL:
+            return
+        surplus = before - amounts
+        self.least_surplus = int(surplus.min(where=surplus >= 0, initial=self.least_surplus))
+        self.least_shortfall = int((-surplus).min(where=surplus < 0, initial=self.least_shortfall))
+        # Counted at the smallest refusal, so that one absurd amount cannot spoil the next guess.
+        refused = amounts[surplus < 0]
+        self.unmet_demand += len(refused) * int(refused.min(initial=_NO_LIMIT))
+        balances, positions = np.unique(self.nearby_closings, return_inverse=True)
+        if len(balances) == 1:
+            balances[0] = self.closing
+        else:
+            for amount in amounts.tolist():
+                balances -= amount * (balances >= amount)
+        self.nearby_closings = balances[positions]
+
+    def closing_from(self, opening: int) -> tuple[int, bool]:
+        """The closing balance from `opening`, and whether the trial proves it or only hints."""
+        if _NULL in (opening, self.closing):
+            return _NULL, True
+        shift, reach = opening - self.tried, len(self.nearby_closings) // 2
+        if abs(shift) <= reach:
+            return self.nearby_closings[reach + shift], True
+        if shift < -self.least_surplus:
+            return self.closing - self.least_surplus, False
+        if shift >= self.least_shortfall:
+            return self.closing + max(0, shift - self.unmet_demand), False
+        return self.closing + shift, True
+
+
+def _try_segments(rows: DataFrame, segments: Segments, amount: str, reach: int) -> DataFrame:
+    """One `_Trial` for each segment of `rows`, from its `_opening`."""
+    key, order = segments.key, segments.order
 
-def _chain_trials(trials: pa.Table) -> pa.Table:
+    def trials(batches: Iterator[pa.RecordBatch]) -> Iterator[_Trial | None]:
+        trial = None
+        for batch, openings in _in_order(batches, key, order):
+            starts = np.flatnonzero(openings != _CARRY_ON).tolist()
+            continued, *begun = np.split(_longs(batch[amount]), starts)
+            if trial:
+                trial.run(continued)
+            for at, amounts in zip(starts, begun):
+                yield trial
+                account, segment = batch[key][at].as_py(), batch[SEGMENT][at].as_py()
+                tried = int(openings[at])
+                nearby = np.arange(-reach, reach + 1) + (0 if tried == _NULL else tried)
+                trial = _Trial(account, segment, tried, tried, nearby)
+                trial.run(amounts)
+        yield trial
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for trial in filter(None, trials(batches)):
+            yield pa.RecordBatch.from_pylist([vars(trial)])
+
+    return rows.sortWithinPartitions(key, SEGMENT, order).mapInArrow(summarize, _TRIAL_COLUMNS)
+
+
+def _chain_trials(table: pa.Table) -> pa.Table:
     """Carry one account's balance through its segments, at most `MAX_SEGMENTS` of them."""
-    trials = trials.sort_by(SEGMENT)
-    balance, is_exact = trials["tried"][0].as_py(), True
-    openings, exact, needs_trial = [], [], []
-    for trial in trials.to_pylist():
-        closing, holds = _closing_from(balance, trial)
-        openings.append(balance)
-        exact.append(is_exact)
-        needs_trial.append(not holds)
-        balance, is_exact = closing, is_exact and holds
+    table = table.sort_by("segment")
+    trials = [_Trial(*values) for values in zip(*(column.to_numpy() for column in table.columns))]
+    balances, is_exact = [trials[0].tried], [True]
+    for trial in trials:
+        closing, is_proven = trial.closing_from(balances[-1])
+        balances.append(closing)
+        is_exact.append(is_exact[-1] and is_proven)
+    openings = np.array(balances[:-1], dtype=np.int64)
     return (
-        trials.append_column("_opening", pa.array(openings, pa.int64()))
-        .append_column("is_exact", pa.array(exact))
-        .append_column("needs_trial", pa.array(needs_trial))
+        table.append_column("_opening", pa.array(openings, mask=openings == _NULL))
+        .append_column("is_guess", pa.array(np.logical_not(is_exact[:-1])))
+        .append_column("is_settled", pa.array(is_exact[1:]))
     )
-
-
-def _closing_from(opening: int | None, trial: dict) -> tuple[int | None, bool]:
-    """A segment's closing balance from `opening`, and whether the trial proves it or just hints."""
-    if opening is None or trial["closing"] is None:
-        return None, True
-    shift = opening - trial["tried"]
-    if trial["least_surplus"] is not None and shift < -trial["least_surplus"]:
-        return trial["closing"] - trial["least_surplus"], False
-    if trial["least_shortfall"] is not None and shift >= trial["least_shortfall"]:
-        return trial["closing"] + max(0, shift - trial["n_refused"]), False
-    return trial["closing"] + shift, True
