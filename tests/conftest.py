@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import with_settings
+from tests.support import stoppable_commits, with_settings
 from wardflow.session import TASK_ROWS_SETTING, build_session
 from wardflow.sources.store import Store
 
@@ -34,6 +34,7 @@ def strained(spark):
     settings = {
         TASK_ROWS_SETTING: "20",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
     return with_settings(spark, settings)
@@ -54,6 +55,12 @@ def medium_tables():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def commits_can_be_stopped():
+    with stoppable_commits():
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

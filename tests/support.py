@@ -17,6 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wardflow.schemas import INPUT_TABLES
 from wardflow.sources import files
 
+# The commit files at which to stop, and whether each is published first.
+_planned_stops = {}
+
 
 def with_settings(spark, settings):
     """A separate session on the same JVM, with other settings."""
@@ -90,18 +93,33 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def selected_cases(request, fixture):
+    """The parameters of the tests that use `fixture` and are to run in this session."""
+    return [item.callspec.params for item in request.session.items if fixture in item.fixturenames]
+
+
 @contextmanager
-def stopped_at_commit(number=1, after_publishing=False):
-    """Expects the block to die just before, or just after, its `number`-th commit."""
-    publish, attempts = files.publish_text, []
-
-    def publish_or_stop(*arguments):
-        attempts.append(arguments)
-        if len(attempts) != number or after_publishing:
-            publish(*arguments)
-        if len(attempts) == number:
+def stoppable_commits():
+    """Makes `stopped_at_commit` work inside the block, for any number of stores at once."""
+    publish = files.publish_text
+
+    def publish_or_stop(spark, path, text):
+        if _planned_stops.get(path, True):
+            publish(spark, path, text)
+        if path in _planned_stops:
             raise RuntimeError("stopped for the test")
 
     with patch.object(files, "publish_text", publish_or_stop):
+        yield
+
+
+@contextmanager
+def stopped_at_commit(store, number=1, after_publishing=False):
+    """Expects the block to die just before, or just after, its `number`-th commit to `store`."""
+    path = store.commit_path(store.version() + number)
+    _planned_stops[path] = after_publishing
+    try:
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+    finally:
+        del _planned_stops[path]

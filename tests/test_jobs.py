@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, plan_of, run_sql, sql_of, write_inputs
+from tests.support import assert_same_table, plan_of, run_sql, selected_cases, sql_of, write_inputs
 from wardflow.cli import folder_jobs
 
 JOBS = folder_jobs()
@@ -27,11 +27,8 @@ def runs(request, spark, strained, small_tables, tmp_path_factory):
     elif request.param == "empty":
         data_dir = write_inputs(tmp_path_factory.mktemp("empty"))
 
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if "runs" in item.fixturenames and item.callspec.params["runs"] == request.param
-    ]
+    cases = selected_cases(request, "runs")
+    selected = [case["name"] for case in cases if case["runs"] == request.param]
     pool = ThreadPoolExecutor(6)
     yield data_dir, {name: pool.submit(run_job, name, session, data_dir) for name in selected}
     pool.shutdown(cancel_futures=True)

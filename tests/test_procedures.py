@@ -71,7 +71,7 @@ class TestSingleWithdrawal:
         assert store.version() == version
 
     def test_a_stopped_call_leaves_neither_stock_nor_audit(self, counter, store):
-        with stopped_at_commit():
+        with stopped_at_commit(store):
             counter.take(20, 1)
         assert bag(counter.stock()) == bag(STOCK)
         assert store.read(dispensary.AUDIT_LOG).isEmpty()

@@ -1,5 +1,8 @@
 """Jobs that are stopped, repeated or fed piece by piece end with the result of one clean run."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 import pytest
 
 from tests.awkward import awkward_tables
@@ -7,112 +10,106 @@ from tests.support import (
     add_file,
     assert_same_table,
     run_sql,
+    selected_cases,
     sql_of,
     stopped_at_commit,
     write_inputs,
 )
 from wardflow.jobs import audit, intake, stock, streams
 from wardflow.schemas import DOSAGE_REQUESTS, MEDICATION_UPDATES, NEW_VISITS, VISITS
+from wardflow.sources.store import Store
 
+TABLES = awkward_tables(seed=2)
 
-def named(value):
-    return getattr(value, "__name__", "")
 
+class Drill:
+    """One job with a folder and a store of its own. Each public method is a mishap to survive."""
 
-@pytest.fixture(scope="module")
-def tables():
-    return awkward_tables(seed=2)
+    def __init__(self, spark, job, folder):
+        self.job, self.folder = job, folder
+        self.store = Store(spark, str(folder / "store"))
+        self.data_dir = write_inputs(folder / "inputs", **TABLES)
 
+    def stop_resume_and_repeat(self, commit=2, **options):
+        with stopped_at_commit(self.store, commit):
+            self._run(self.data_dir, **options)
+        for _ in range(2):
+            self._check(self._run(self.data_dir, **options), self.data_dir)
 
-@pytest.fixture(scope="module")
-def data_dir(tables, tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("inputs"), **tables)
+    def replay_a_committed_batch(self):
+        with stopped_at_commit(self.store, 2, after_publishing=True):
+            self._run(self.data_dir)
+        self._check(self._run(self.data_dir), self.data_dir)
 
+    def arrive_in_any_order(self, table):
+        growing = write_inputs(self.folder / "growing", **{**TABLES, table.name: []})
+        for arrival in range(3):
+            write_inputs(growing, **{table.name: TABLES[table.name][arrival::3]})
+            self._check(self._run(growing), growing)
 
-@pytest.mark.parametrize(
-    ("job", "options", "failing_commit"),
-    [
-        (stock.dispense_audit_trail, {}, 2),
-        (stock.dispense_in_installments, {}, 3),
-        (audit.audit_update_log, {}, 2),
-        (audit.audit_changes, {}, 2),
-        (audit.merge_medication_updates, {}, 2),
-        (intake.load_patients, {}, 2),
-        (intake.intake_quarantine, {}, 2),
-        (streams.stream_dispense, {"deliveries": 4}, 3),
-        (streams.stream_low_stock_alerts, {"deliveries": 3}, 4),
-        (streams.stream_audit_changes, {"deliveries": 3}, 2),
-        (streams.stream_validated_append, {"deliveries": 3}, 3),
-        (streams.stream_medication_table, {}, 2),
-        (streams.stream_count_visits, {}, 2),
-        (streams.stream_daily_demand, {}, 2),
-        (streams.stream_booking_info, {}, 2),
-    ],
-    ids=named,
-)
-def test_stop_resume_and_repeat(spark, data_dir, store, job, options, failing_commit):
-    with stopped_at_commit(failing_commit):
-        job(spark, data_dir, location=store.location, **options)
-    expected = run_sql(sql_of(job), data_dir)
-    for _ in range(2):
-        assert_same_table(
-            job(spark, data_dir, location=store.location, **options).toArrow(), expected
-        )
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        streams.stream_dispense,
-        streams.stream_count_visits,
-        streams.stream_daily_demand,
-        streams.stream_booking_info,
-    ],
-    ids=named,
-)
-def test_a_batch_that_is_replayed_after_its_commit(spark, data_dir, store, job):
-    with stopped_at_commit(2, after_publishing=True):
-        job(spark, data_dir, location=store.location)
-    result = job(spark, data_dir, location=store.location)
-    assert_same_table(result.toArrow(), run_sql(sql_of(job), data_dir))
+    def go_live_with_copies(self, table):
+        history = [row for row in TABLES[table.name] if row[0] < 80]
+        live = [row for row in TABLES[table.name] if row[0] >= 80]
+        history_dir = write_inputs(self.folder / "history", **{**TABLES, table.name: history})
+        self._run(history_dir, deliveries=1)
+        for delivery in (live + history[::2], history):
+            add_file(f"{self.store.location}/inbox", table, delivery)
+            self._check(self._run(history_dir), self.data_dir)
 
+    def _run(self, data_dir, **options):
+        return self.job(self.store.spark, data_dir, location=self.store.location, **options)
 
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (streams.stream_medication_table, MEDICATION_UPDATES),
-        (streams.stream_count_visits, VISITS),
-        (streams.stream_daily_demand, DOSAGE_REQUESTS),
-        (streams.stream_booking_info, NEW_VISITS),
-    ],
-    ids=named,
-)
-def test_rows_in_any_order_are_current_after_each_arrival(
-    spark, tables, tmp_path, store, job, table
-):
-    data_dir = write_inputs(tmp_path / "inputs", **{**tables, table.name: []})
-    for arrival in range(3):
-        write_inputs(data_dir, **{table.name: tables[table.name][arrival::3]})
-        result = job(spark, data_dir, location=store.location)
-        assert_same_table(result.toArrow(), run_sql(sql_of(job), data_dir))
-
-
-@pytest.mark.parametrize(
-    ("job", "table"),
+    def _check(self, result, data_dir):
+        assert_same_table(result.toArrow(), run_sql(sql_of(self.job), data_dir))
+
+
+def case(job, mishap, **options):
+    return f"{job.__name__}-{mishap.__name__}", (job, partial(mishap, **options))
+
+
+CASES = dict(
     [
-        (streams.stream_dispense, DOSAGE_REQUESTS),
-        (streams.stream_audit_changes, MEDICATION_UPDATES),
-    ],
-    ids=named,
+        case(stock.dispense_audit_trail, Drill.stop_resume_and_repeat),
+        case(stock.dispense_in_installments, Drill.stop_resume_and_repeat, commit=3),
+        case(audit.audit_update_log, Drill.stop_resume_and_repeat),
+        case(audit.audit_changes, Drill.stop_resume_and_repeat),
+        case(audit.merge_medication_updates, Drill.stop_resume_and_repeat),
+        case(intake.load_patients, Drill.stop_resume_and_repeat),
+        case(intake.intake_quarantine, Drill.stop_resume_and_repeat),
+        case(streams.stream_dispense, Drill.stop_resume_and_repeat, commit=3, deliveries=4),
+        case(streams.stream_low_stock_alerts, Drill.stop_resume_and_repeat, commit=4, deliveries=3),
+        case(streams.stream_audit_changes, Drill.stop_resume_and_repeat, deliveries=3),
+        case(streams.stream_validated_append, Drill.stop_resume_and_repeat, commit=3, deliveries=3),
+        case(streams.stream_medication_table, Drill.stop_resume_and_repeat),
+        case(streams.stream_count_visits, Drill.stop_resume_and_repeat),
+        case(streams.stream_daily_demand, Drill.stop_resume_and_repeat),
+        case(streams.stream_booking_info, Drill.stop_resume_and_repeat),
+        case(streams.stream_dispense, Drill.replay_a_committed_batch),
+        case(streams.stream_count_visits, Drill.replay_a_committed_batch),
+        case(streams.stream_daily_demand, Drill.replay_a_committed_batch),
+        case(streams.stream_booking_info, Drill.replay_a_committed_batch),
+        case(streams.stream_medication_table, Drill.arrive_in_any_order, table=MEDICATION_UPDATES),
+        case(streams.stream_count_visits, Drill.arrive_in_any_order, table=VISITS),
+        case(streams.stream_daily_demand, Drill.arrive_in_any_order, table=DOSAGE_REQUESTS),
+        case(streams.stream_booking_info, Drill.arrive_in_any_order, table=NEW_VISITS),
+        case(streams.stream_dispense, Drill.go_live_with_copies, table=DOSAGE_REQUESTS),
+        case(streams.stream_audit_changes, Drill.go_live_with_copies, table=MEDICATION_UPDATES),
+    ]
 )
-def test_live_deliveries_with_old_copies_follow_a_backfill(
-    spark, tables, data_dir, tmp_path, store, job, table
-):
-    history = [row for row in tables[table.name] if row[0] < 80]
-    live = [row for row in tables[table.name] if row[0] >= 80]
-    history_dir = write_inputs(tmp_path / "history", **{**tables, table.name: history})
-    job(spark, history_dir, location=store.location, deliveries=1)
-    for delivery in (live + history[::2], history):
-        add_file(f"{store.location}/inbox", table, delivery)
-        result = job(spark, history_dir, location=store.location)
-        assert_same_table(result.toArrow(), run_sql(sql_of(job), data_dir))
+
+
+@pytest.fixture(scope="module")
+def drills(request, spark, tmp_path_factory):
+    """The pending outcome of every selected case; they run side by side."""
+    pool, pending = ThreadPoolExecutor(6), {}
+    for chosen in selected_cases(request, "drills"):
+        job, mishap = CASES[chosen["name"]]
+        drill = Drill(spark, job, tmp_path_factory.mktemp("drill"))
+        pending[chosen["name"]] = pool.submit(mishap, drill)
+    yield pending
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_recovery(drills, name):
+    drills[name].result()

@@ -32,7 +32,7 @@ class TestStore:
                 tables.write_all(replace={"stock": spark.range(5)}, append={"log": spark.range(2)})
                 assert tables.read("stock").count() == 5 and store.read("stock").count() == 1
 
-        with stopped_at_commit():
+        with stopped_at_commit(store):
             change()
         assert store.read("stock").count() == 1 and "log" not in store.snapshot().tables
 

@@ -3,6 +3,7 @@
 Jobs only read tables, call the library and say where results are kept. One that stores something
 takes a `location` or a `database`; without it, it works in a new folder under
 `spark.checkpoint.dir`. Given the same location again, a job resumes instead of starting over.
+Default dates and seeds are fixed, so that a run without options always gives the same result.
 
 Beside each module lies `<module>_sql.py`, which states the same results in plain DuckDB SQL. The
 tests compare the two.

@@ -151,7 +151,7 @@ class Store:
 
     def version(self) -> int:
         """The number of the latest commit; 0 for an empty store."""
-        while files.exists(self.spark, self._commit_path(self._seen_version + 1)):
+        while files.exists(self.spark, self.commit_path(self._seen_version + 1)):
             self._seen_version += 1
         return self._seen_version
 
@@ -172,7 +172,7 @@ class Store:
         if transaction.changed:
             commit = {"tables": transaction.tables, "progress": transaction.progress}
             try:
-                files.publish_text(self.spark, self._commit_path(version + 1), json.dumps(commit))
+                files.publish_text(self.spark, self.commit_path(version + 1), json.dumps(commit))
             except FileExistsError as error:
                 raise ConcurrentWriteError(f"{self.location} changed meanwhile.") from error
 
@@ -186,13 +186,14 @@ class Store:
         with self.transaction() as transaction:
             return transaction.replace(table, rows)
 
-    def _commit_path(self, version: int) -> str:
+    def commit_path(self, version: int) -> str:
+        """The JSON file that lists the folders and the progress of one commit."""
         return f"{self.location}/commits/{version:012d}.json"
 
     def _commit(self, version: int) -> dict:
         if version == 0:
             return {}
-        return json.loads(files.read_text(self.spark, self._commit_path(version)))
+        return json.loads(files.read_text(self.spark, self.commit_path(version)))
 
 
 def _unused_folder(table: str) -> str:
