@@ -53,9 +53,13 @@ class Drill:
         history_dir = write_inputs(self.folder / "history", **{**TABLES, table.name: history})
         self._run(history_dir, deliveries=1)
         for delivery in (live + history[::2], history):
-            add_file(f"{self.store.location}/inbox", table, delivery)
+            add_file(f"{self.store.location}/streams/{table.name}/inbox", table, delivery)
             self._check(self._run(history_dir), self.data_dir)
 
+    def share_the_store(self, other):
+        other(self.store.spark, self.data_dir, location=self.store.location, deliveries=1)
+        self._check(self._run(self.data_dir), self.data_dir)
+
     def _run(self, data_dir, **options):
         return self.job(self.store.spark, data_dir, location=self.store.location, **options)
 
@@ -94,6 +98,7 @@ CASES = dict(
         case(streams.stream_booking_info, Drill.arrive_in_any_order, table=NEW_VISITS),
         case(streams.stream_dispense, Drill.go_live_with_copies, table=DOSAGE_REQUESTS),
         case(streams.stream_audit_changes, Drill.go_live_with_copies, table=MEDICATION_UPDATES),
+        case(streams.stream_audit_changes, Drill.share_the_store, other=streams.stream_dispense),
     ]
 )
 

@@ -1,8 +1,8 @@
 """Streaming jobs, run until they have caught up with an input table.
 
-Jobs that need their rows in order are fed through `<location>/inbox` in several deliveries, with a
-restart from the checkpoint between them. The others stream the table's own files. Run again with
-the same location, a job takes up only what has arrived since.
+Jobs that need their rows in order are fed through `<location>/streams/<table>/inbox` in several
+deliveries, with a restart from the checkpoint between them. The others stream the table's own
+files. Run again with the same location, a job takes up only what has arrived there since.
 """
 
 from collections.abc import Callable
@@ -31,7 +31,7 @@ from wardflow.sources.parquet import read_table, read_tables
 from wardflow.sources.store import Store
 from wardflow.streaming import bookings, totals
 from wardflow.streaming.feed import DEFAULT_DELIVERIES, backfill, catch_up, read_table_stream
-from wardflow.streaming.sinks import each_batch
+from wardflow.streaming.sinks import each_batch, stream_folder
 from wardflow.workspace import materialize
 
 
@@ -99,7 +99,8 @@ def stream_medication_table(
     """Keep the stored medication table current from updates that come out of order or twice."""
     store = Store(spark, location)
     table = Formulary(store, read_table(spark, data_dir, MEDICATIONS))
-    catch_up(each_batch(read_table_stream(spark, data_dir, MEDICATION_UPDATES), store, table.merge))
+    updates = read_table_stream(spark, data_dir, MEDICATION_UPDATES)
+    catch_up(each_batch(updates, store, "merged_updates", table.merge))
     return table.medications()
 
 
@@ -142,5 +143,5 @@ def _stream_in_order(
     deliveries: int,
 ) -> None:
     rows = read_table(store.spark, data_dir, table)
-    sink = partial(each_batch, store=store, apply=apply)
-    backfill(rows, table, order, store.location, sink, deliveries)
+    sink = partial(each_batch, store=store, name=table.name, apply=apply)
+    backfill(rows, table, order, stream_folder(store, table.name), sink, deliveries)

@@ -49,6 +49,7 @@ class Revision:
     def __init__(self, table: KeyedTable, tables: Transaction, touching: DataFrame | None) -> None:
         self._table, self._tables = table, tables
         self._keys: DataFrame | None = None
+        self._most_recent = 0.0
         self.rows = table.read(tables)
         if touching is None:
             return

@@ -40,4 +40,4 @@ def check_and_store(bookings: DataFrame, places: DataFrame, store: Store) -> Dat
         columns = enrich(bookings, places).schema
         tables.declare(ACCEPTED, columns)
         tables.declare(QUARANTINE, columns)
-    return each_batch(bookings, store, append, number_as=_BATCH)
+    return each_batch(bookings, store, ACCEPTED, append, number_as=_BATCH)

@@ -16,13 +16,19 @@ from wardflow.sources.store import Store
 from wardflow.workspace import short_lived_intermediates
 
 
+def stream_folder(store: Store, name: str) -> str:
+    """Where one of the streams that feed `store` keeps its checkpoint and its inbox."""
+    return f"{store.location}/streams/{name}"
+
+
 def each_batch(
     stream: DataFrame,
     store: Store,
+    name: str,
     apply: Callable[[DataFrame], object],
     number_as: str | None = None,
 ) -> DataStreamWriter:
-    """A sink that calls `apply`, which must be safe to repeat, and checkpoints inside `store`.
+    """A sink that calls `apply`, which must be safe to repeat, and checkpoints under `name`.
 
     With `number_as`, the rows get a column of that name with the number of their batch.
     """
@@ -32,4 +38,4 @@ def each_batch(
             apply(batch.withColumn(number_as, F.lit(number)) if number_as else batch)
 
     sink = stream.writeStream.foreachBatch(run)
-    return sink.option("checkpointLocation", f"{store.location}/checkpoint")
+    return sink.option("checkpointLocation", f"{stream_folder(store, name)}/checkpoint")

@@ -1,6 +1,7 @@
 """Running totals, which every batch publishes to a stored table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ def count_visits(
         return rows.agg(F.array(*per_threshold).alias("counts")).select(F.inline("counts"))
 
     store.create(VISIT_COUNTS, counted(store.spark.range(0).toDF("visit_duration")))
-    sink = each_batch(counted(visits), store, lambda counts: store.replace(VISIT_COUNTS, counts))
-    return sink.outputMode("complete")
+    publish = partial(store.replace, VISIT_COUNTS)
+    return each_batch(counted(visits), store, VISIT_COUNTS, publish).outputMode("complete")
 
 
 def daily_demand(requests: DataFrame, store: Store) -> DataStreamWriter:
@@ -60,7 +61,7 @@ def daily_demand(requests: DataFrame, store: Store) -> DataStreamWriter:
     with store.transaction() as tables:
         tables.declare(_COUNTED, dated.schema)
         tables.declare(DAILY_DEMAND, _sum_up(_as_totals(dated)).schema)
-    return each_batch(dated, store, add)
+    return each_batch(dated, store, DAILY_DEMAND, add)
 
 
 def _as_totals(requests: DataFrame) -> DataFrame:
