@@ -14,7 +14,7 @@ from wardflow.operators import changes, cooccurrence, joins, ranks
 from wardflow.operators.components import connected_components
 from wardflow.operators.filters import where_equal
 from wardflow.operators.segments import Segments
-from wardflow.session import split_skewed_joins
+from wardflow.session import SPLIT_SKEWED_JOINS
 
 
 def test_components_of_chains_stars_and_loops(either_session):
@@ -85,7 +85,6 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         },
     )
-    split_skewed_joins(session)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
     rows = session.range(90_000, numPartitions=8).select(
         key.alias("key"), F.xxhash64("id").alias("noise")

@@ -1,7 +1,10 @@
 """Session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,15 +16,19 @@ TASK_ROWS_SETTING = "spark.wardflow.taskRows"
 DEFAULT_TASK_ROWS = 500_000
 
 # Without this, Spark leaves a hot join partition whole if splitting it costs one more shuffle.
-_SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 RECOMMENDED_SETTINGS = {
-    **_SPLIT_SKEWED_JOINS,
+    **SPLIT_SKEWED_JOINS,
     "spark.sql.execution.arrow.maxRecordsPerBatch": "65536",
 }
 
 _PARALLEL_ACTIONS = 8
 
+# Per session and setting, the number of running blocks that rely on a temporary default.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,13 +38,33 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    _fill_in(spark, RECOMMENDED_SETTINGS)
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let adaptive execution split every hot join partition, unless the session says otherwise."""
-    _fill_in(spark, _SPLIT_SKEWED_JOINS)
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that nobody has chosen, until the last block that needs them ends."""
+    with _borrowing:
+        borrowed = [
+            name
+            for name in settings
+            if (spark, name) in _borrowers or spark.conf.get(name, None) is None
+        ]
+        for name in borrowed:
+            spark.conf.set(name, settings[name])
+            _borrowers[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _borrowing:
+            for name in borrowed:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -55,9 +82,3 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]
     with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
-
-
-def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)

@@ -10,16 +10,25 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from wardflow.session import SPLIT_SKEWED_JOINS, shuffle_partitions, temporary_defaults
 from wardflow.sources import files
 from wardflow.sources.parquet import write_folder
 
 # Dictionaries take time to build, and can make a table look far smaller than it is in memory.
 _PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
+# Nothing reads the shuffles behind a stored result again, so executors need not keep their files.
+_WHILE_STORING = {
+    **SPLIT_SKEWED_JOINS,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _releasable: ContextVar[list[str] | None] = ContextVar("releasable", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,17 +49,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them without lineage. The files go when the session ends."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    written = write_folder(rows, folder, **_PLAIN_ENCODING)
-    made_in_scope = _releasable.get()
-    if made_in_scope is None:
-        file_system, path = files.locate(spark, folder)
-        file_system.deleteOnExit(path)
-    else:
-        made_in_scope.append(folder)
-    return written
+    """Compute `rows` once and return them without lineage.
+
+    The files go when the result is released, or at the latest when the session ends.
+    """
+    folder = new_folder(rows.sparkSession, "intermediate")
+    with temporary_defaults(rows.sparkSession, _WHILE_STORING):
+        return _track(write_folder(rows, folder, **_PLAIN_ENCODING), folder)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -60,6 +65,31 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """`materialize` bulky rows so that a later join on `key` does not move them.
+
+    Each task writes a file per bucket that it meets, so it should hold only a few keys.
+    """
+    spark = rows.sparkSession
+    folder = files.absolute(spark, new_folder(spark, "intermediate"))
+    name = f"wardflow_intermediate_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+    with temporary_defaults(spark, _WHILE_STORING):
+        writer.saveAsTable(name, "parquet", path=folder, compression="zstd", **_PLAIN_ENCODING)
+    try:
+        return _track(spark.table(name), folder)
+    finally:
+        # Only the catalog can describe buckets, but a resolved DataFrame no longer needs its entry.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def release(*results: DataFrame) -> None:
+    """Remove the files of materialized results that nothing will read again; ignore other rows."""
+    for result in results:
+        if folder := _folders.pop(result, None):
+            _remove(result.sparkSession, folder)
+
+
 @contextmanager
 def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that `materialize` makes inside the block when the block ends.
@@ -73,5 +103,21 @@ def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _releasable.reset(token)
         for folder in made_in_scope:
-            file_system, path = files.locate(spark, folder)
-            file_system.delete(path, True)
+            _remove(spark, folder)
+
+
+def _track(result: DataFrame, folder: str) -> DataFrame:
+    _folders[result] = folder
+    made_in_scope = _releasable.get()
+    if made_in_scope is None:
+        file_system, path = files.locate(result.sparkSession, folder)
+        file_system.deleteOnExit(path)
+    else:
+        made_in_scope.append(folder)
+    return result
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = files.locate(spark, folder)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
