@@ -5,45 +5,52 @@ constant share of the nodes whatever the graph's shape, so long chains and large
 few passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import lookup
-from wardflow.session import task_rows
-from wardflow.workspace import materialize, materialize_measured
+from wardflow.workspace import materialize, materialize_measured, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For `edges` of two ids each: every `node` with a neighbor, its `component` and its `size`.
 
-    A component is named by its smallest node. Contraction stops when the remaining edges are
-    counted to be few enough for one task, which then finishes them.
+    A component is named by its smallest node.
     """
-    edges, n_edges = _distinct_edges(edges)
-    merges = []
-    for seed in count():
-        if n_edges <= task_rows(edges.sparkSession):
-            break
-        merges.append(materialize(_choose_labels(edges, seed)))
-        relabelled = edges.join(merges[-1].toDF("low", "one"), "low")
-        relabelled = relabelled.join(merges[-1].toDF("high", "other"), "high")
-        edges, n_edges = _distinct_edges(relabelled.select("one", "other"))
-
-    labels = materialize(edges.groupBy().applyInArrow(_label_in_memory, "node long, label long"))
-    for merge in reversed(merges):
-        traced = merge.join(labels.toDF("label", "final"), "label", "left")
-        labels = materialize(traced.select("node", F.coalesce("final", "label").alias("label")))
-
+    labels = component_labels(edges)
     names = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return lookup(labels, names, "label").drop("label")
 
 
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Every `node` with a neighbor, and as its `label` the one node that stands for its component."""
+    edges, n_edges = _distinct_edges(edges)
+    if not n_edges:
+        return edges.toDF("node", "label")
+
+    merges = []
+    while n_edges:
+        merges.append(materialize(_choose_labels(edges, seed=len(merges))))
+        relabelled = edges.join(merges[-1].toDF("low", "one"), "low")
+        relabelled = relabelled.join(merges[-1].toDF("high", "other"), "high")
+        contracted, n_edges = _distinct_edges(relabelled.select("one", "other"))
+        release(edges)
+        edges = contracted
+    release(edges)
+
+    *earlier, labels = merges
+    if not earlier:
+        return labels
+    for merge in reversed(earlier):
+        traced = lookup(merge, labels.toDF("label", "final"), "label", "left")
+        labels = traced.select("node", F.coalesce("final", "label").alias("label"))
+    labels = materialize(labels)
+    release(*merges)
+    return labels
+
+
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = [F.col(name).cast("long") for name in edges.columns]
     ordered = edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
@@ -66,14 +73,3 @@ def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min(F.least(*ranked)).getField("id").alias("label"))
     )
-
-
-def _label_in_memory(edges: pa.Table) -> pa.Table:
-    """Hook the larger label of each edge onto the smaller until both ends of all edges agree."""
-    nodes, ends = np.unique([end.to_numpy() for end in edges.columns], return_inverse=True)
-    ends, labels = ends.reshape(2, -1), np.arange(len(nodes))
-    while not np.array_equal(*labels[ends]):
-        np.minimum.at(labels, labels[ends].max(axis=0), labels[ends].min(axis=0))
-        while not np.array_equal(labels, labels[labels]):
-            labels = labels[labels]
-    return pa.table({"node": nodes, "label": nodes[labels]})
