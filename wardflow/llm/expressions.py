@@ -30,15 +30,20 @@ def occurrences(text: Column, character_class: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
 
 
-def running_sums(numbers: Column) -> Column:
-    """The sum of an array up to each element, by doubling, since appending would be quadratic."""
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each element of an array with all before it, as for running sums or maxima.
 
-    def add_earlier(sums: Column, step: Column) -> Column:
-        distance = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda own, i: own + F.nvl(F.get(sums, i - distance), F.lit(0)))
+    The reach doubles with each step, since a fold that appends to an array would be quadratic.
+    """
+
+    def widen(totals: Column, step: Column) -> Column:
+        reach = F.pow(F.lit(2), step).cast("int")
+        return F.transform(
+            totals, lambda own, i: F.when(i < reach, own).otherwise(combine(totals[i - reach], own))
+        )
 
     def scan(values: Column) -> Column:
         steps = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
-        return F.aggregate(steps, values, add_earlier)
+        return F.aggregate(steps, values, widen)
 
-    return let(numbers, scan)
+    return let(values, scan)

@@ -1,10 +1,12 @@
 """Each text operator as a job: a function of a session and an input folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import sharding, tables
+from wardflow.llm import bpe, decontamination, sharding, substrings, tables
 from wardflow.llm.language import LanguageModel
+from wardflow.llm.near_duplicates import near_duplicate_classes
+from wardflow.llm.pii import PiiModel
 from wardflow.llm.quality import QualityModel
 from wardflow.llm.sampling import held_out
 from wardflow.workspace import new_folder
@@ -29,6 +31,83 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 50 words that an earlier document has, and digest the words that stay."""
+    remaining = substrings.remove_repeats(tables.read(spark, data_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D\x20]{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return remaining.select("doc_id", "n_words", "n_removed", digest)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of near duplicates, and say whether another stands for it."""
+    classes = near_duplicate_classes(tables.read(spark, data_dir, "documents"))
+    return classes.withColumn("is_duplicate", F.col("doc_id") != F.col("class_id"))
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decontamination.questions_and_answers(tables.read(spark, data_dir, "benchmark"))
+
+
+def flag_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each document whether it holds benchmark items, and how much of the clearest."""
+    docs = tables.read(spark, data_dir, "documents")
+    clearest = F.max(F.struct("question_overlap", "answer_overlap", "item_id")).alias("clearest")
+    leaks = decontamination.find_leaks(docs, benchmark_items(spark, data_dir))
+    leaky = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), clearest)
+    return docs.join(leaky, "doc_id", "left").select(
+        "doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        "clearest.*",
+    )
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's spans of personal data, and count and digest the certain ones."""
+    found = PiiModel.from_made_up_examples(spark).find(tables.read(spark, data_dir, "documents"))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def encode_and_decode(
+    spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Encode every document, decode it again, and digest both the ids and the decoded text."""
+    vocabulary = bpe.Vocabulary.load(tokenizer_file)
+    encoded = bpe.encode(tables.read(spark, data_dir, "documents"), vocabulary)
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(_little_endian(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _little_endian(ids: Column) -> Column:
+    """The bytes of an array of ids as unsigned 32-bit integers, lowest byte first."""
+
+    def hex_digits(number: Column) -> Column:
+        octets = (F.shiftright(number.cast("long"), 8 * n).bitwiseAND(255) for n in range(4))
+        swapped = sum(F.shiftleft(octet, 24 - 8 * n) for n, octet in enumerate(octets))
+        return F.lpad(F.hex(swapped), 8, "0")
+
+    return F.unhex(F.array_join(F.transform(ids, hex_digits), ""))
+
+
 def shard_documents(
     spark: SparkSession,
     data_dir: str,

@@ -39,11 +39,12 @@ class Tree:
         branches = self.passed.predict(features), self.failed.predict(features)
         return np.where(self.test.holds(features), *branches)
 
-    def column(self, features: Sequence[Column]) -> Column:
+    def sql(self, features: str) -> str:
+        """The tree as a SQL expression over one that gives the array of its features."""
         if self.test is None:
-            return F.lit(self.value)
-        passed = F.when(self.test.holds(features), self.passed.column(features))
-        return passed.otherwise(self.failed.column(features))
+            return f"{self.value!r}D"
+        test = f"{features}[{self.test.feature}] > {self.test.threshold!r}D"
+        return f"IF({test}, {self.passed.sql(features)}, {self.failed.sql(features)})"
 
     def paths(self) -> Iterator[tuple[Condition, ...]]:
         """The conditions on the way from the root to each other node."""

@@ -55,12 +55,13 @@ class Words:
         return np.fromiter(hashes, np.uint64, len(starts))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with a bounded amount of `text`. No text is divided."""
+def text_slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices with a bounded amount of `text`, or of the named columns."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
+        lengths = (pc.binary_length(batch[name]).fill_null(0) for name in columns or ["text"])
+        sizes = sum(length.to_numpy() for length in lengths) + _ROW_BYTES
         for start, end in ranges_up_to(sizes, SLICE_BYTES):
-            yield batch.slice(start, end - start)
+            yield batch[start:end]
 
 
 def ranges_up_to(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
