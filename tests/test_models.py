@@ -96,6 +96,18 @@ def test_the_forecast_learns_to_follow_a_lasting_change(spark):
     assert units == {1: pytest.approx(280, abs=2), 2: 0}
 
 
+def test_requests_of_any_age_can_move_the_forecast(spark):
+    start = datetime(2024, 12, 2)
+
+    def forecast(old_amount):
+        requests = [(n, 1, 10, start - timedelta(days=days)) for n, days in enumerate((5, 35, 120))]
+        requests.append((9, 1, old_amount, start - timedelta(days=500)))
+        tables = frame(spark, DOSAGE_REQUESTS, requests), frame(spark, MEDICATIONS, [(1, None, 0)])
+        return demand.forecast_demand(*tables, start.date()).first().forecast_units
+
+    assert forecast(120) < forecast(150)
+
+
 def test_segments_are_tight_and_settled(spark, medium_tables):
     rows = models.patient_segments(spark, medium_tables).toPandas()
     points = np.log1p(rows[["n_visits", "n_diagnoses", "n_medications"]])
@@ -154,11 +166,22 @@ def test_matching_finds_planted_registrations(spark):
         records.append((10_000 + n, *variants[n % 5]))
     records += [(20_000 + n, "Unknown", "Unknown", "1900-01-01", "X", 7) for n in range(1500)]
 
+    # Two records of one person, whose twin comes first in their blocks.
+    records += [
+        (30_000, "Wu", "Bea", "1999-09-09", "F", 5),
+        (30_001, "Wu", "Ada", "1999-09-09", "F", 5),
+        (30_002, "Wu", "Aad", "1999-09-09", "F", 5),
+    ]
+    # A typo in a short name leaves neither its first nor its last three letters.
+    records += [(30_003, "Xi", "Otto", None, "M", 6), (30_004, "Xi", "Oto", None, "M", 6)]
+
     scored = matching.match_patients(frame(spark, PATIENTS, records)).collect()
     found = {(row.patient_a, row.patient_b) for row in scored if row.is_match}
     planted = {(n, 10_000 + n) for n in range(250)}
     assert len(found & planted) >= 0.97 * max(len(planted), len(found))
     assert len(scored) < len(records)
+    assert (30_001, 30_002) in found
+    assert (30_003, 30_004) in {(row.patient_a, row.patient_b) for row in scored}
 
 
 def test_planted_misprescriptions_are_flagged(spark, tmp_path):

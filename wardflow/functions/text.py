@@ -43,6 +43,18 @@ def bare_letters(text: Column) -> Column:
     return F.nullif(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]", ""), F.lit(""))
 
 
+def one_edit_blocks(text: Column) -> list[Column]:
+    """Four hashes, of which texts share one if they are at most one edit or swap apart.
+
+    Such an edit leaves the first or the last half of the shorter text as it is, however short.
+    """
+    blocks = []
+    for length in (F.length(text), F.length(text) - 1):
+        half = F.greatest(F.shiftright(length - 1, 1), F.lit(0))
+        blocks += [F.xxhash64(length, F.left(text, half)), F.xxhash64(-length, F.right(text, half))]
+    return [F.when(text.isNotNull(), block) for block in blocks]
+
+
 def quote_name(name: str) -> str:
     """`name` as a Spark SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

@@ -11,7 +11,6 @@ from wardflow.plans import stock
 from wardflow.workspace import materialize_measured
 
 PERIOD_DAYS = 28
-_PERIODS_REMEMBERED = 12
 _PERIODS_REHEARSED = 2
 # Candidate weights of a period relative to the one after it.
 _DECAYS = (1.0, 0.8, 0.5, 0.2)
@@ -23,7 +22,7 @@ _DEDUCTIONS = (0.0, 1.0, 2.0)
 def forecast_demand(requests: DataFrame, medications: DataFrame, start: date) -> DataFrame:
     """Each medication's `forecast_units` for the 28 days from `start`, next to the real demand.
 
-    The forecast is a weighted mean of earlier periods. Its weights are those that would have
+    The forecast is a weighted mean of all earlier periods. Its weights are those that would have
     predicted the last periods before `start` best; all candidates are scored in one pass.
     """
     periods, log = materialize_measured(_periods(requests, start), oldest=F.max("oldest"))
@@ -38,8 +37,8 @@ def forecast_demand(requests: DataFrame, medications: DataFrame, start: date) ->
         medications.join(periods, "medication_id", "left")
         .select(
             "medication_id",
-            F.col("units_1").alias("previous_units"),
-            F.col("units_0").alias("actual_units"),
+            _units(1).alias("previous_units"),
+            _units(0).alias("actual_units"),
             _forecast(0, n_known, *best).alias("forecast_units"),
         )
         .fillna(0)
@@ -47,30 +46,34 @@ def forecast_demand(requests: DataFrame, medications: DataFrame, start: date) ->
 
 
 def _periods(requests: DataFrame, start: date) -> DataFrame:
-    """Per medication, `units_<n>` for the n-th period before `start`; 0 is the one from `start`."""
+    """Per medication, the `units` of each period with demand. Period n is the n-th before `start`."""
     period = F.ceil(F.datediff(date_literal(start), stock.request_date()) / PERIOD_DAYS)
-    units = [
-        F.sum(F.when(F.col("period") == n, F.col("amount")).otherwise(0)).alias(f"units_{n}")
-        for n in range(_PERIODS_REMEMBERED + 1)
-    ]
+    history = F.map_from_entries(F.sort_array(F.collect_list(F.struct("period", "units"))))
     return (
         stock.demand(requests)
         .select("request_id", "medication_id", "amount", period.alias("period"))
-        .where(F.col("period").between(0, _PERIODS_REMEMBERED))
+        .where(F.col("period") >= 0)
         .distinct()
+        .groupBy("medication_id", "period")
+        .agg(F.sum("amount").alias("units"))
         .groupBy("medication_id")
-        .agg(F.max("period").alias("oldest"), *units)
+        .agg(F.max("period").alias("oldest"), history.alias("units"))
     )
 
 
+def _units(period: int) -> Column:
+    return F.expr(f"coalesce(units[{period}], 0)")
+
+
 def _forecast(target: int, n_known: int, decay: float, deduction: float) -> Column:
     """The forecast for the period `target` from the known periods before it."""
-    weights = {n: decay ** (n - target) for n in range(target + 1, n_known + 1)}
-    terms = [f"units_{n} * {weight / sum(weights.values()):e}" for n, weight in weights.items()]
-    return F.greatest(F.expr(" + ".join(terms) or "0") - deduction, F.lit(0.0))
+    total_weight = sum(decay**age for age in range(n_known - target)) or 1
+    term = f"IF(past.key > {target}, past.value * pow({decay}, past.key - {target + 1}), 0)"
+    weighted = F.expr(f"aggregate(map_entries(units), 0D, (total, past) -> total + {term})")
+    return F.greatest(weighted / total_weight - deduction, F.lit(0.0))
 
 
 def _error(targets: range, n_known: int, decay: float, deduction: float) -> Column:
     """The total absolute error, in whole hundredths so that the order of summing cannot matter."""
-    errors = (F.abs(_forecast(n, n_known, decay, deduction) - F.col(f"units_{n}")) for n in targets)
+    errors = (F.abs(_forecast(n, n_known, decay, deduction) - _units(n)) for n in targets)
     return F.sum(F.floor(100 * sum(errors)).cast("decimal(20, 0)"))

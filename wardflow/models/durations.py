@@ -11,19 +11,26 @@ from wardflow.models.linear import fit_mean
 from wardflow.operators.joins import lookup
 from wardflow.workspace import materialize, materialize_measured
 
-_OLDEST_AGE = 110
 _AGE_KNOTS = (18, 45, 70)
-# Durations are held to this range while learning, so that entry errors cannot pull the fit.
-_PLAUSIBLE_MINUTES = (0, 240)
 # A department's effect is shrunk as if it had this many more bookings of average length.
 _PRIOR_BOOKINGS = 5
 
 
-def predict_durations(bookings: DataFrame, places: DataFrame, cutoff: date) -> DataFrame:
+def predict_durations(
+    bookings: DataFrame,
+    places: DataFrame,
+    cutoff: date,
+    *,
+    oldest_age: int = 110,
+    plausible_minutes: tuple[int, int] = (0, 240),
+) -> DataFrame:
     """The complete bookings of known patients from `cutoff` on, with `predicted_minutes`.
 
     `places` is `reports.patient_places`. The model adds effects of age, department name and weekday
     and learns only from bookings before `cutoff`; without any, the predictions are null.
+
+    So that entry errors cannot pull the fit, an age above `oldest_age` counts as unknown, and
+    durations are held to the range of `plausible_minutes` while learning.
     """
     profiles = places.select(
         "patient_id",
@@ -34,12 +41,12 @@ def predict_durations(bookings: DataFrame, places: DataFrame, cutoff: date) -> D
     described = (
         bookings.dropna()
         .join(materialize(profiles), "patient_id")
-        .withColumn("age", F.when(age.between(0, _OLDEST_AGE), age))
+        .withColumn("age", F.when(age.between(0, oldest_age), age))
         .withColumn("weekday", F.weekday("visit_date"))
     )
     is_past = F.col("visit_date") < date_literal(cutoff)
 
-    shortest, longest = map(F.lit, _PLAUSIBLE_MINUTES)
+    shortest, longest = map(F.lit, plausible_minutes)
     minutes = F.least(F.greatest("visit_duration", shortest), longest)
     cells, total = materialize_measured(
         described.where(is_past)

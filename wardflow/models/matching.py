@@ -8,17 +8,16 @@ records of one person is learned by expectation-maximization on the counts of co
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.dates import birth_date
-from wardflow.functions.text import bare_letters
+from wardflow.functions.text import bare_letters, one_edit_blocks
 from wardflow.operators.blocks import links_to_first
 from wardflow.operators.integrity import any_of
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import lookup, tiled_join
 from wardflow.workspace import materialize, materialize_measured
 
 FIELDS = ("last_name", "first_name", "birth", "room", "gender")
@@ -49,10 +48,10 @@ class _Weights:
 def match_patients(patients: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Candidate pairs with the agreement of each field, `match_probability` and `is_match`.
 
-    Records share a block if they agree in three of last name, first name, birth date and room,
-    where one name may be mistyped, or in the birth date and one more. Each record is compared with
-    the earliest record, `patient_a`, of each of its blocks. So a block of n records costs n
-    comparisons, and a person registered many times is tied together through their first record.
+    Records share a block if they agree in the birth date and one of last name, first name and
+    room, in both names and the month of birth, or in the room and both names, of which one may be
+    mistyped or cut short. Records that are equal in all fields are tied to the earliest of them,
+    and all other pairs within a block are scored. `patient_a` is the smaller id.
     """
     records, counts = materialize_measured(_normalize(patients), records=F.count("*"))
     n_records = max(counts["records"], 2)
@@ -109,21 +108,27 @@ def _blocks() -> list[Sequence[Column]]:
     last, first, birth, room = map(F.col, FIELDS[:4])
     with_birth = [(birth, other) for other in (last, first, room)]
     despite_typo = [
-        (anchor, intact, F.substring(mistyped, start, 3))
-        for anchor in (birth, room)
+        (room, intact, part)
         for intact, mistyped in ((last, first), (first, last))
-        for start in (1, -3)
+        for part in (*one_edit_blocks(mistyped), F.substring(mistyped, 1, 3))
     ]
-    by_month = (last, first, F.substring(birth, 1, 7))
-    return [*combinations((last, first, birth, room), 3), *despite_typo, by_month, *with_birth]
+    return [*with_birth, (last, first, F.substring(birth, 1, 7)), *despite_typo]
 
 
 def _candidates(records: DataFrame) -> DataFrame:
     keys = [
-        F.when(~any_of([part.isNull() for part in block]), F.xxhash64(F.lit(number), *block))
-        for number, block in enumerate(_blocks())
+        F.when(~any_of([part.isNull() for part in block]), F.xxhash64(*block)) for block in _blocks()
     ]
-    return links_to_first(records, "patient_id", keys).toDF("patient_a", "patient_b")
+    blocked = records.withColumn("blocks", F.array_distinct(F.array_compact(F.array(*keys))))
+    copies = links_to_first(blocked.where(F.size("blocks") > 0), "patient_id", [F.struct(*FIELDS)])
+    copies = materialize(copies.toDF("patient_a", "patient_b"))
+
+    distinct = blocked.join(copies, F.col("patient_id") == F.col("patient_b"), "left_anti")
+    members = distinct.select(F.explode("blocks").alias("block"), "patient_id")
+    shared = members.groupBy("block").count().where(F.col("count") > 1)
+    members = materialize(lookup(members, shared, "block", "left_semi"))
+    pairs = tiled_join(members.toDF("block", "patient_a"), members.toDF("block", "patient_b"), "block")
+    return copies.union(pairs.where("patient_a < patient_b").select(copies.columns).distinct())
 
 
 def _random_pairs(records: DataFrame, n_records: int) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.text import label
 from wardflow.operators.cooccurrence import frequent_pairs
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import lookup, tiled_join
 from wardflow.operators.sets import stack
 from wardflow.plans import links
+from wardflow.plans.spellings import condition_spelling
 from wardflow.workspace import materialize, materialize_measured
 
 # An indication needs this many patients, so that no prescription can vouch for itself.
@@ -46,7 +46,7 @@ def screen_prescriptions(
     with_diagnosis = taken.where("is_diagnosed")
     indications = materialize(_indications(conditions, with_diagnosis, counts["patients"]))
     fitting = (
-        with_diagnosis.join(indications, "medication_id")
+        tiled_join(with_diagnosis, indications, "medication_id")
         .join(conditions, ["patient_id", "condition"], "left_semi")
         .groupBy("patient_id", "medication_id")
         .agg(_strongest_condition().alias("fitting_condition"))
@@ -90,8 +90,8 @@ def _with_verdicts(matched: DataFrame, indications: DataFrame, min_explained: fl
 
 
 def _conditions(patient_links: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """Each patient's conditions. A result reads `<condition>` or `<condition>: <notes>`."""
-    condition = label(F.substring_index("diagnosis_result", ":", 1)).alias("condition")
+    """Each patient's conditions, without the notes that may follow them."""
+    condition = condition_spelling().alias("condition")
     return (
         links.of_kind(patient_links, links.DIAGNOSIS)
         .join(diagnoses.select("diagnoses_id", condition).dropna(), "diagnoses_id")

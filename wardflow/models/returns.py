@@ -12,17 +12,23 @@ from wardflow.workspace import materialize
 
 HORIZON_DAYS = 30
 _RECENT_DAYS = (14, 30, 90)
-_REHEARSALS = 3
-_WEEKS_REMEMBERED = 26
 
 
-def return_risk(bookings: DataFrame, patients: DataFrame, cutoff: date) -> DataFrame:
+def return_risk(
+    bookings: DataFrame,
+    patients: DataFrame,
+    cutoff: date,
+    *,
+    rehearsals: int = 3,
+    longest_absence_weeks: int = 26,
+) -> DataFrame:
     """Each patient's `probability` of a booking in the 30 days from `cutoff`, and what happened.
 
     A logistic model of how often and how lately a patient came is learned by rehearsal: it stands
-    30, 60 and 90 days before `cutoff`, where the outcome is known. Later bookings never affect it.
+    30, 60, ... days before `cutoff`, `rehearsals` times, where the outcome is known. Later bookings
+    never affect it. All absences of `longest_absence_weeks` or more count like never having come.
     """
-    histories = materialize(_histories(bookings, patients, cutoff, range(_REHEARSALS + 1)))
+    histories = materialize(_histories(bookings, patients, cutoff, range(rehearsals + 1)))
     summary = ["prior_bookings", "weeks_absent", *(f"last_{days}" for days in _RECENT_DAYS)]
     cells = (
         histories.where(F.col("periods_back") > 0)
@@ -68,7 +74,7 @@ def _histories(
     return (
         patients.select("patient_id", standpoints())
         .join(seen, ["patient_id", "periods_back"], "left")
-        .withColumn("weeks_absent", F.least("weeks_absent", F.lit(_WEEKS_REMEMBERED)))
+        .withColumn("weeks_absent", F.least("weeks_absent", F.lit(longest_absence_weeks)))
         .fillna(0)
         .fillna(False)
     )
