@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.awkward import INT_MAX, INT_MIN, LONG_MIN
-from tests.support import bag, frame, with_settings
+from tests.support import bag, frame, plan_of, with_settings
 from wardflow.operators import balances
 from wardflow.operators.segments import SEGMENT, Segments
 from wardflow.session import TASK_ROWS_SETTING
@@ -110,6 +110,28 @@ def test_a_hot_account_settles_in_few_passes(spark, stock, amounts):
     assert 1 <= trials.call_count <= 4
 
 
+def test_work_grows_in_proportion_when_no_guess_ever_holds(spark):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    try_segments, tried = balances._try_segments, {}
+
+    def counting(rows, segments, *options):
+        trials = try_segments(rows, segments, *options)
+        tried[len(segments.cuts) + 1] += rows.count()
+        above_the_requests = plan_of(trials).split("FileScan")[0]
+        assert "Exchange" not in above_the_requests
+        return trials
+
+    for n_segments in (20, 40):
+        draw, tried[n_segments] = random.Random(3), 0
+        requests = [(n, 1, draw.randint(-(10**8), 2 * 10**8)) for n in range(200 * n_segments)]
+        cuts = tuple(map(float, range(200, len(requests), 200)))
+        with patch.object(balances, "_try_segments", counting):
+            ledger = settle(session, requests, {1: 5}, Segments("account", "turn", (1,), cuts))
+        assert bag(ledger) == bag(one_by_one(requests, {1: 5}))
+        assert tried[n_segments] <= 6 * len(requests)
+    assert tried[40] <= 2.6 * tried[20]
+
+
 @pytest.mark.parametrize("hot_account", [7, None])
 def test_no_segment_is_much_larger_than_a_task(spark, hot_account):
     session = with_settings(spark, {TASK_ROWS_SETTING: "2000"})

@@ -5,7 +5,7 @@ depend on other batches and are found for all batches at once. Order matters onl
 batches that claim the same unique value; just those claims are settled in order.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -19,10 +19,11 @@ from wardflow.operators.integrity import any_of, has_null
 from wardflow.operators.joins import lookup, narrowed
 from wardflow.operators.sets import stack
 from wardflow.schemas import ForeignKey, Rules
-from wardflow.session import task_rows
 from wardflow.workspace import materialize, materialize_measured
 
 _KEY = "_key"
+_OUTCOME_COLUMNS = pa.schema({"batch": pa.int64(), "claim": pa.string(), "wins": pa.bool_()})
+_OUTCOMES_AT_ONCE = 65_536
 
 
 @dataclass(frozen=True)
@@ -113,68 +114,76 @@ def _accepted_batches(rows: DataFrame, uniques: list[str]) -> DataFrame:
         return faultless
 
     candidates = lookup(rows, faultless, "batch", "left_semi")
-    claims, counts = materialize_measured(
-        stack(_contested_claims(candidates, name) for name in uniques), claims=F.count("*")
-    )
-    return faultless.join(_losers(claims, counts["claims"]), "batch", "left_anti")
+    claims = stack(_contested_claims(candidates, name) for name in uniques)
+    return faultless.join(_losers(claims), "batch", "left_anti")
 
 
 def _contested_claims(candidates: DataFrame, unique: str) -> DataFrame:
-    """`batch` and `claim` for the values that several batches want. Equal values get one name."""
-    spelling = F.hex(F.col(unique).cast("string").cast("binary"))
+    """`batch` and `claim` for the values that several batches want, and the `first` of those.
+
+    Equal values get one name, which is the same if a task is run again.
+    """
+    spelling = F.min(F.hex(F.col(unique).cast("string").cast("binary")))
     contested = (
         candidates.dropna(subset=unique)
         .groupBy(unique)
-        .count()
+        .agg(
+            F.concat_ws(":", F.lit(unique), spelling).alias("claim"),
+            F.min("batch").alias("first"),
+            F.count("*").alias("count"),
+        )
         .where(F.col("count") > 1)
-        .select(unique, F.concat_ws(":", F.lit(unique), spelling).alias("claim"))
     )
-    return lookup(candidates, contested, unique).select("batch", "claim")
+    return lookup(candidates, contested, unique).select("batch", "claim", "first")
 
 
-def _losers(claims: DataFrame, n_claims: int) -> DataFrame:
+def _losers(claims: DataFrame) -> DataFrame:
     """The batches that find a claim taken by an earlier batch that did not lose.
 
-    A batch that comes first on all its claims wins, and its rivals lose; a pass applies that to all
-    batches at once. A long chain of overlapping batches would yield little to it, so each pass also
-    settles the earliest claims one by one, as many as one task may hold.
+    Each task walks a range of batches and decides all that do not hang on an earlier range. The
+    rivals of its winners then lose wherever they are, and the rest is walked again. So a pass
+    settles at least the whole first range, and every batch that comes first on all its claims.
     """
-    limit = task_rows(claims.sparkSession)
     losers = []
-    while n_claims > limit:
-        firsts = claims.groupBy("claim").agg(F.min("batch").alias("first"))
-        ranked = lookup(claims, firsts, "claim").groupBy("batch").agg(F.min("first").alias("first"))
-        leaders = ranked.where(F.col("first") == F.col("batch")).select("batch")
-
-        accuracy = min(10 * n_claims // limit, 2**31 - 1)
-        cut = claims.agg(F.percentile_approx("batch", 0.9 * limit / n_claims, accuracy)).first()[0]
-        earliest = _settle_in_order(claims.where(F.col("batch") < cut))
-        winners = materialize(leaders.union(earliest.where("wins").select("batch")).distinct())
-
-        taken = claims.join(winners, "batch", "left_semi").select("claim")
-        decided = materialize(claims.join(taken, "claim", "left_semi").select("batch").distinct())
-        losers.append(decided.join(winners, "batch", "left_anti"))
-        claims, counts = materialize_measured(
-            claims.join(decided, "batch", "left_anti"), claims=F.count("*")
+    while True:
+        walked = claims.repartitionByRange("batch").sortWithinPartitions("batch")
+        outcomes, counts = materialize_measured(
+            walked.mapInArrow(_walk, "batch long, claim string, wins boolean"),
+            undecided=F.count_if(F.col("wins").isNull()),
         )
-        n_claims = counts["claims"]
-    return stack([*losers, _settle_in_order(claims).where(~F.col("wins")).select("batch")])
-
-
-def _settle_in_order(claims: DataFrame) -> DataFrame:
-    """`batch` and whether it `wins`, for claims that were counted to fit one task."""
-
-    def settle(table: pa.Table) -> pa.Table:
-        ordered = sorted(zip(table["batch"].to_pylist(), table["claim"].to_pylist()))
-        taken, wins = set(), {}
-        for batch, group in groupby(ordered, itemgetter(0)):
-            wanted = {claim for _, claim in group}
-            wins[batch] = taken.isdisjoint(wanted)
-            if wins[batch]:
-                taken |= wanted
-        return pa.table({"batch": list(wins), "wins": list(wins.values())})
-
-    return claims.groupBy().applyInArrow(settle, "batch long, wins boolean")
+        losers.append(outcomes.where(~F.col("wins")).select("batch"))
+        if not counts["undecided"]:
+            return stack(losers)
+
+        undecided = outcomes.where(F.col("wins").isNull()).drop("wins")
+        beaten = undecided.join(outcomes.where("wins").select("claim"), "claim", "left_semi")
+        losers.append(materialize(beaten.select("batch").distinct()))
+        remaining = undecided.join(losers[-1], "batch", "left_anti")
+        firsts = remaining.groupBy("claim").agg(F.min("batch").alias("first"))
+        claims = lookup(remaining, firsts, "claim").select("batch", "claim", "first")
+
+
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each claim of one sorted range, with whether its batch `wins`; null if that is still open."""
+    rows = (row for some in batches for row in zip(*(c.to_pylist() for c in some.columns)))
+    taken, doubtful, outcomes, range_start = set(), set(), [], None
+    for batch, group in groupby(rows, itemgetter(0)):
+        range_start = batch if range_start is None else range_start
+        firsts = {claim: first for _, claim, first in group}
+        if not taken.isdisjoint(firsts):
+            wins = False
+        elif min(firsts.values()) < range_start or not doubtful.isdisjoint(firsts):
+            wins = None
+            doubtful.update(firsts)
+        else:
+            wins = True
+            taken.update(firsts)
+        outcomes += ((batch, claim, wins) for claim in firsts)
+        if len(outcomes) >= _OUTCOMES_AT_ONCE:
+            yield pa.record_batch([*zip(*outcomes)], _OUTCOME_COLUMNS)
+            outcomes = []
+    if outcomes:
+        yield pa.record_batch([*zip(*outcomes)], _OUTCOME_COLUMNS)
 
 
 def _verdicts(rows: DataFrame, accepted: DataFrame, uniques: list[str]) -> DataFrame:

@@ -15,12 +15,14 @@ without walking the account from end to end:
 
 Two passes are usual, since ample stock has wide margins and stock that runs out forgets where it
 started. Where it does not, as with packs of one size, later trials cover all openings near the
-guess. Every pass settles at least one more segment, so the result is exact for any input.
+guess. Every pass settles at least one more segment, so the result is exact for any input. When
+guesses keep failing, a pass looks only as far ahead as the last one suggests, so that the total
+work stays in proportion to the requests.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wardflow.operators.segments import SEGMENT, Segments
-from wardflow.workspace import materialize_measured
+from wardflow.session import shuffle_partitions
+from wardflow.workspace import materialize_bucketed, materialize_measured, release
 
 OK = "ok"
 INSUFFICIENT = "insufficient"
@@ -44,14 +47,24 @@ _NO_LIMIT = 2**63 - 1
 _REACHES = (0, 0, 64, 4096)
 # The most openings tried for one account in a pass, since one task chains their closings.
 _MAX_OPENINGS = 2**24
+# After this many requests, a trial merges the openings that have led to the same balance.
+_REQUESTS_PER_STEP = 8192
 
 _TRIAL_COLUMNS = """
     account long, segment long, tried long, closing long, nearby_closings array<long>,
     least_surplus long, least_shortfall long, unmet_demand long"""
+# `ahead` is 0 for a settled segment and counts the others. The first of those has an exact opening.
+_CHAIN_COLUMNS = f"{_TRIAL_COLUMNS}, _opening long, ahead long"
 
 
 def settle_requests(
-    requests: DataFrame, accounts: DataFrame, segments: Segments, *, amount: str, balance: str
+    requests: DataFrame,
+    accounts: DataFrame,
+    segments: Segments,
+    *,
+    amount: str,
+    balance: str,
+    closing_only: bool = False,
 ) -> DataFrame:
     """One row per distinct request, with `status`, `balance_before` and `balance_after` added.
 
@@ -59,6 +72,8 @@ def settle_requests(
     `segments` names; rows with the same order value are copies and count once. A request is
     `not_found` without an account, `insufficient` if the balance is null or below its amount, and
     otherwise `ok`. Then the amount is subtracted, even if it is negative or null.
+
+    With `closing_only`, few rows but each account's last leave the tasks.
     """
     key, order = segments.key, segments.order
     openings = accounts.select(key, F.col(balance).cast("long").alias("_opening"))
@@ -74,7 +89,9 @@ def settle_requests(
         running = _NULL
         for batch, new_openings in _in_order(batches, key, order):
             balances, running = _fold(_longs(batch[amount]), new_openings, running)
-            yield batch.append_column("balance_before", pa.array(balances, mask=balances == _NULL))
+            batch = batch.append_column("balance_before", pa.array(balances, mask=balances == _NULL))
+            is_last = np.append(new_openings != _CARRY_ON, True)[1:]
+            yield batch.filter(is_last) if closing_only else batch
 
     kept = opened.drop("_opening").schema
     schema = StructType([*kept, StructField("balance_before", LongType())])
@@ -129,25 +146,33 @@ def _hot_openings(
 
     `openings` has one row per hot key, which `MAX_SEGMENTS` bounds, so it is safe to broadcast.
     """
-    key = segments.key
-    hot = segments.distribute(requests.where(segments.is_hot).select(key, segments.order, amount))
-    place = F.col("account").alias(key), F.col("segment").cast("int").alias(SEGMENT)
+    group = [segments.key, SEGMENT]
+    hot = requests.where(segments.is_hot).select(segments.key, segments.order, amount)
+    hot = segments.assign(hot.distinct() if segments.heavy_copies else hot)
+    hot = materialize_bucketed(hot.repartition(shuffle_partitions(hot.sparkSession), *group), *group)
+    place = F.col("account").alias(segments.key), F.col("segment").cast("int").alias(SEGMENT)
     widest = _MAX_OPENINGS // (2 * (len(segments.cuts) + 1))
 
-    unsettled, settled = hot.join(F.broadcast(openings), key), None
-    for reach in chain(_REACHES, repeat(_REACHES[-1])):
-        trials = _try_segments(unsettled, segments, amount, min(reach, widest))
-        if settled is not None:
-            trials = trials.unionByName(settled.select(trials.columns))
-        chained = trials.groupBy("account").applyInArrow(
-            _chain_trials, f"{_TRIAL_COLUMNS}, _opening long, is_guess boolean, is_settled boolean"
+    to_try, chained, is_retried, n_unsettled = hot.join(F.broadcast(openings), group[0]), None, None, 0
+    for done in count(1):
+        reach = min(_REACHES[min(done, len(_REACHES)) - 1], widest)
+        trials, earlier = _try_segments(to_try, segments, amount, reach), chained
+        if earlier is not None:
+            trials = trials.unionByName(earlier.where(~is_retried).select(trials.columns))
+        chained, found = materialize_measured(
+            trials.groupBy("account").applyInArrow(_chain_trials, _CHAIN_COLUMNS),
+            farthest=F.max("ahead"),
+            first=F.min(F.when(F.col("ahead") > 0, F.col("segment"))),
         )
-        chained, found = materialize_measured(chained, guesses=F.count_if("is_guess"))
-        if not found["guesses"]:
+        if earlier is not None:
+            release(earlier)
+        if (found["farthest"] or 0) <= 1:
             break
-        settled = chained.where("is_settled")
-        guesses = chained.where("NOT is_settled").select(*place, "_opening")
-        unsettled = hot.join(guesses, [key, SEGMENT])
+        gained, n_unsettled = n_unsettled - found["farthest"], found["farthest"]
+        is_retried = F.col("ahead").between(1, n_unsettled if done < len(_REACHES) else 2 * gained)
+        guesses = chained.where(is_retried).select(*place, "_opening")
+        to_try = hot.where(F.col(SEGMENT) >= found["first"]).join(guesses, group)
+    release(hot)
     return chained.select(*place, "_opening")
 
 
@@ -199,29 +224,19 @@ class _Trial:
 
 def _try_segments(rows: DataFrame, segments: Segments, amount: str, reach: int) -> DataFrame:
     """One `_Trial` for each segment of `rows`, from its `_opening`."""
-    key, order = segments.key, segments.order
 
-    def trials(batches: Iterator[pa.RecordBatch]) -> Iterator[_Trial | None]:
-        trial = None
-        for batch, openings in _in_order(batches, key, order):
-            starts = np.flatnonzero(openings != _CARRY_ON).tolist()
-            continued, *begun = np.split(_longs(batch[amount]), starts)
-            if trial:
-                trial.run(continued)
-            for at, amounts in zip(starts, begun):
-                yield trial
-                account, segment = batch[key][at].as_py(), batch[SEGMENT][at].as_py()
-                tried = int(openings[at])
-                nearby = np.arange(-reach, reach + 1) + (0 if tried == _NULL else tried)
-                trial = _Trial(account, segment, tried, tried, nearby)
-                trial.run(amounts)
-        yield trial
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for trial in filter(None, trials(batches)):
-            yield pa.RecordBatch.from_pylist([vars(trial)])
-
-    return rows.sortWithinPartitions(key, SEGMENT, order).mapInArrow(summarize, _TRIAL_COLUMNS)
+    def try_one(segment: pa.Table) -> pa.Table:
+        _, first_copies = np.unique(_longs(segment[segments.order]), return_index=True)
+        account, number = segment[segments.key][0].as_py(), segment[SEGMENT][0].as_py()
+        tried = int(_longs(segment["_opening"])[0])
+        nearby = np.arange(-reach, reach + 1) + (0 if tried == _NULL else tried)
+        trial = _Trial(account, number, tried, tried, nearby)
+        amounts = _longs(segment[amount])[first_copies]
+        for start in range(0, len(amounts), _REQUESTS_PER_STEP):
+            trial.run(amounts[start : start + _REQUESTS_PER_STEP])
+        return pa.Table.from_pylist([vars(trial)])
+
+    return rows.groupBy(segments.key, SEGMENT).applyInArrow(try_one, _TRIAL_COLUMNS)
 
 
 def _chain_trials(table: pa.Table) -> pa.Table:
@@ -234,8 +249,5 @@ def _chain_trials(table: pa.Table) -> pa.Table:
         balances.append(closing)
         is_exact.append(is_exact[-1] and is_proven)
     openings = np.array(balances[:-1], dtype=np.int64)
-    return (
-        table.append_column("_opening", pa.array(openings, mask=openings == _NULL))
-        .append_column("is_guess", pa.array(np.logical_not(is_exact[:-1])))
-        .append_column("is_settled", pa.array(is_exact[1:]))
-    )
+    opened = table.append_column("_opening", pa.array(openings, mask=openings == _NULL))
+    return opened.append_column("ahead", pa.array(np.cumsum(np.logical_not(is_exact[1:]))))

@@ -65,15 +65,15 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """`materialize` bulky rows so that a later join on `key` does not move them.
+def materialize_bucketed(rows: DataFrame, *key: str) -> DataFrame:
+    """`materialize` bulky rows so that a later join or grouping on `key` does not move them.
 
     Each task writes a file per bucket that it meets, so it should hold only a few keys.
     """
     spark = rows.sparkSession
     folder = files.absolute(spark, new_folder(spark, "intermediate"))
     name = f"wardflow_intermediate_{uuid.uuid4().hex}"
-    writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+    writer = rows.write.bucketBy(shuffle_partitions(spark), *key)
     with temporary_defaults(spark, _WHILE_STORING):
         writer.saveAsTable(name, "parquet", path=folder, compression="zstd", **_PLAIN_ENCODING)
     try:
