@@ -99,7 +99,7 @@ def awkward_tables(seed):
     updates = [
         (n, link(medications), pick(NAMES[:2] + [None]), number([1, 2]), time()) for n in ids(150)
     ]
-    return {
+    tables = {
         "departments": [(n, name()) for n in departments],
         "rooms": [(n, number([101, 102]), link(departments)) for n in rooms],
         "patients": [person(n, link(rooms)) for n in patients],
@@ -119,3 +119,8 @@ def awkward_tables(seed):
         "dosage_requests": with_copies(requests),
         "medication_updates": with_copies(updates),
     }
+    # A call that is delivered again may have been garbled on its way.
+    delivered = tables["dosage_requests"] + [(call[0], 2, 1, None) for call in requests[::9]]
+    draw.shuffle(delivered)
+    arrivals = [(n, *call) for n, call in zip(ids(len(delivered) - 5), delivered, strict=True)]
+    return {**tables, "request_arrivals": arrivals}

@@ -1,8 +1,10 @@
 """Every job runs on typical, awkward and empty tables, and equals its SQL where it has any."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import awkward_tables
 from tests.support import assert_same_table, plan_of, run_sql, selected_cases, sql_of, write_inputs
@@ -12,6 +14,23 @@ JOBS = folder_jobs()
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def forbidden_steps(plan):
+    return [step for step in FORBIDDEN_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def plans_are_checked_before_they_are_stored():
+    """The result of a job that stores its work is a plain scan, which says nothing about that."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *args, **options):
+        assert forbidden_steps(plan_of(writer._df)) == []
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", check_and_write):
+        yield
+
+
 def run_job(name, session, data_dir):
     result = JOBS[name](session, data_dir)
     return result.toArrow(), plan_of(result)
@@ -38,6 +57,6 @@ def runs(request, spark, strained, small_tables, tmp_path_factory):
 def test_job(runs, name):
     data_dir, results = runs
     rows, plan = results[name].result()
-    assert [step for step in FORBIDDEN_STEPS if step in plan] == []
+    assert forbidden_steps(plan) == []
     if statement := sql_of(JOBS[name]):
         assert_same_table(rows, run_sql(statement, data_dir))

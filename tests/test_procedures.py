@@ -47,11 +47,11 @@ class TestSingleWithdrawal:
         ("amount", "left", "is_logged"),
         [(1, 2, True), (3, 0, True), (-2, 5, True), (0, 3, False), (None, None, False)],
     )
-    def test_a_granted_call(self, counter, store, amount, left, is_logged):
+    def test_a_granted_call(self, counter, amount, left, is_logged):
         counter.take(20, amount, NOON)
         assert bag(counter.stock()) == bag([(20, "Testol", left), STOCK[1]])
-        assert bag(store.read(dispensary.AUDIT_LOG)) == bag(
-            [(None, 20, "Testol", 3, left, NOON)] * is_logged
+        assert bag(counter.audit_log()) == bag(
+            [(20, "Testol", 3, left, NOON, "single_call", None)] * is_logged
         )
 
     @pytest.mark.parametrize(
@@ -61,6 +61,7 @@ class TestSingleWithdrawal:
             (None, 1, "Nonexistent record for the given medication."),
             (20, 4, "Insufficient medication dosage."),
             (21, -1, "Insufficient medication dosage."),
+            (20, 2 - 2**31, "Medication dosage out of range."),
         ],
     )
     def test_a_refused_call(self, counter, store, medication, amount, message):
@@ -74,27 +75,27 @@ class TestSingleWithdrawal:
         with stopped_at_commit(store):
             counter.take(20, 1)
         assert bag(counter.stock()) == bag(STOCK)
-        assert store.read(dispensary.AUDIT_LOG).isEmpty()
+        assert counter.audit_log().isEmpty()
 
 
 def test_a_large_stock_is_not_rewritten_for_every_call(strained, tmp_path):
     store = Store(strained, str(tmp_path))
-    stock = {number: 10 for number in range(21)}
+    stock = {number: 10 for number in range(70)}
     opening = frame(strained, MEDICATIONS, [(number, None, 10) for number in stock])
-    counter, base_versions = dispensary.Dispensary(store, opening), set()
-    for medication in (0, 0, *range(1, 9)):
+    counter = dispensary.Dispensary(store, opening)
+    for medication in (0, 0, 1, 2):
+        files_before = set(counter.stock().inputFiles())
         counter.take(medication, 3)
         stock[medication] -= 3
-        base_versions.add(frozenset(store.read(dispensary.STOCK.base).inputFiles()))
+        assert (len(files_before), len(files_before - set(counter.stock().inputFiles()))) == (4, 1)
         assert bag(counter.stock().drop("medication_name")) == bag(list(stock.items()))
-    assert len(base_versions) == 2
 
 
 def test_a_late_request_can_be_told_from_a_copy(spark, store):
     counter = dispensary.Dispensary(store, frame(spark, MEDICATIONS, STOCK))
     for request_ids in ([5], [2, 5], [2], []):
         requests = [(number, 20, 2, None) for number in request_ids]
-        counter.serve(frame(spark, DOSAGE_REQUESTS, requests), in_order=False)
+        counter.serve(frame(spark, DOSAGE_REQUESTS, requests))
     ledger = store.read(dispensary.LEDGER).select("request_id", "status", "dosage_after")
     assert bag(ledger) == bag([(5, "ok", 1), (2, "insufficient", 1)])
 
@@ -102,8 +103,8 @@ def test_a_late_request_can_be_told_from_a_copy(spark, store):
 def test_a_bulk_update_is_logged_under_the_old_name_at_the_current_time(spark, store):
     medications = formulary.Formulary(store, frame(spark, MEDICATIONS, STOCK))
     medications.update_where("true", {"dosage": "9", "medication_name": "'Renamed'"})
-    [logged] = store.read(formulary.AUDIT_LOG).collect()
-    assert tuple(logged)[:-1] == (None, 20, "Testol", 3, 9)
+    [logged] = medications.audit_log().collect()
+    assert (*logged[:4], logged.entry_id) == (20, "Testol", 3, 9, None)
     now = spark.sql("SELECT localtimestamp()").first()[0]
     assert 0 <= (now - logged.change_time).total_seconds() < 600
 
@@ -137,7 +138,7 @@ def test_a_refresh_equals_a_rebuild_and_repeats_to_nothing(spark, small_tables,
         current[row.patient_id] = row[2:]
     context = read_tables(spark, small_tables, ROOMS, DEPARTMENTS, VISITS)
     rebuilt = reports.patient_info(frame(spark, PATIENTS, list(current.values())), *context)
-    assert bag(store.read(refresh.REPORT)) == bag(rebuilt)
+    assert bag(store.read(refresh.REPORT.name)) == bag(rebuilt)
 
     version = store.version()
     assert intake.refresh_patient_info(spark, small_tables, location=store.location).isEmpty()

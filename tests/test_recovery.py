@@ -1,5 +1,6 @@
 """Jobs that are stopped, repeated or fed piece by piece end with the result of one clean run."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -7,7 +8,6 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import (
-    add_file,
     assert_same_table,
     run_sql,
     selected_cases,
@@ -15,11 +15,20 @@ from tests.support import (
     stopped_at_commit,
     write_inputs,
 )
-from wardflow.jobs import audit, intake, stock, streams
-from wardflow.schemas import DOSAGE_REQUESTS, MEDICATION_UPDATES, NEW_VISITS, VISITS
-from wardflow.sources.store import Store
+from wardflow.errors import ConflictingJobsError
+from wardflow.jobs import audit, intake, stock, streams, upkeep, year_2024
+from wardflow.schemas import (
+    DOSAGE_REQUESTS,
+    MEDICATION_UPDATES,
+    NEW_VISITS,
+    PATIENT_INTAKE,
+    REQUEST_ARRIVALS,
+    VISITS,
+)
+from wardflow.sources.database_store import open_store
 
 TABLES = awkward_tables(seed=2)
+ON_A_DATABASE = (stock.operate_pharmacy, intake.admit_patients, upkeep.enforce_constraints)
 
 
 class Drill:
@@ -27,7 +36,10 @@ class Drill:
 
     def __init__(self, spark, job, folder):
         self.job, self.folder = job, folder
-        self.store = Store(spark, str(folder / "store"))
+        self.home = {"location": str(folder / "store")}
+        if job in ON_A_DATABASE:
+            self.home = {"database": f"test_{uuid.uuid4().hex}"}
+        self.store = open_store(spark, str(folder / "store"), self.home.get("database"))
         self.data_dir = write_inputs(folder / "inputs", **TABLES)
 
     def stop_resume_and_repeat(self, commit=2, **options):
@@ -36,6 +48,9 @@ class Drill:
         for _ in range(2):
             self._check(self._run(self.data_dir, **options), self.data_dir)
 
+    def stop_between_deliveries(self, rows, commit=3):
+        self.stop_resume_and_repeat(commit, delivery_rows=rows)
+
     def replay_a_committed_batch(self):
         with stopped_at_commit(self.store, 2, after_publishing=True):
             self._run(self.data_dir)
@@ -47,21 +62,28 @@ class Drill:
             write_inputs(growing, **{table.name: TABLES[table.name][arrival::3]})
             self._check(self._run(growing), growing)
 
-    def go_live_with_copies(self, table):
-        history = [row for row in TABLES[table.name] if row[0] < 80]
-        live = [row for row in TABLES[table.name] if row[0] >= 80]
-        history_dir = write_inputs(self.folder / "history", **{**TABLES, table.name: history})
-        self._run(history_dir, deliveries=1)
-        for delivery in (live + history[::2], history):
-            add_file(f"{self.store.location}/streams/{table.name}/inbox", table, delivery)
-            self._check(self._run(history_dir), self.data_dir)
-
-    def share_the_store(self, other):
-        other(self.store.spark, self.data_dir, location=self.store.location, deliveries=1)
+    def follow_a_growing_table(self, table, order=0, with_copies=True):
+        history = [row for row in TABLES[table.name] if row[order] < 30]
+        live = [row for row in TABLES[table.name] if row[order] >= 30]
+        growing = write_inputs(self.folder / "growing", **{**TABLES, table.name: history})
+        self._run(growing)
+        for added in (live + history[::2], history) if with_copies else [live]:
+            write_inputs(growing, **{table.name: added})
+            self._check(self._run(growing), self.data_dir)
+
+    def follow(self, other):
+        other(self.store.spark, self.data_dir, **self.home)
         self._check(self._run(self.data_dir), self.data_dir)
 
+    def refuse_to_follow(self, other):
+        other(self.store.spark, self.data_dir, **self.home)
+        version = self.store.version()
+        with pytest.raises(ConflictingJobsError):
+            self._run(self.data_dir)
+        assert self.store.version() == version
+
     def _run(self, data_dir, **options):
-        return self.job(self.store.spark, data_dir, location=self.store.location, **options)
+        return self.job(self.store.spark, data_dir, **self.home, **options)
 
     def _check(self, result, data_dir):
         assert_same_table(result.toArrow(), run_sql(sql_of(self.job), data_dir))
@@ -76,14 +98,15 @@ CASES = dict(
         case(stock.dispense_audit_trail, Drill.stop_resume_and_repeat),
         case(stock.dispense_in_installments, Drill.stop_resume_and_repeat, commit=3),
         case(audit.audit_update_log, Drill.stop_resume_and_repeat),
-        case(audit.audit_changes, Drill.stop_resume_and_repeat),
+        case(year_2024.year_end_audit_2024, Drill.stop_resume_and_repeat),
         case(audit.merge_medication_updates, Drill.stop_resume_and_repeat),
         case(intake.load_patients, Drill.stop_resume_and_repeat),
         case(intake.intake_quarantine, Drill.stop_resume_and_repeat),
-        case(streams.stream_dispense, Drill.stop_resume_and_repeat, commit=3, deliveries=4),
-        case(streams.stream_low_stock_alerts, Drill.stop_resume_and_repeat, commit=4, deliveries=3),
-        case(streams.stream_audit_changes, Drill.stop_resume_and_repeat, deliveries=3),
-        case(streams.stream_validated_append, Drill.stop_resume_and_repeat, commit=3, deliveries=3),
+        case(streams.stream_dispense, Drill.stop_between_deliveries, rows=120),
+        case(streams.stream_dispense_late, Drill.stop_between_deliveries, rows=200),
+        case(streams.stream_low_stock_alerts, Drill.stop_between_deliveries, rows=160, commit=5),
+        case(streams.stream_audit_changes, Drill.stop_between_deliveries, rows=80, commit=2),
+        case(streams.stream_validated_append, Drill.stop_between_deliveries, rows=45),
         case(streams.stream_medication_table, Drill.stop_resume_and_repeat),
         case(streams.stream_count_visits, Drill.stop_resume_and_repeat),
         case(streams.stream_daily_demand, Drill.stop_resume_and_repeat),
@@ -96,9 +119,33 @@ CASES = dict(
         case(streams.stream_count_visits, Drill.arrive_in_any_order, table=VISITS),
         case(streams.stream_daily_demand, Drill.arrive_in_any_order, table=DOSAGE_REQUESTS),
         case(streams.stream_booking_info, Drill.arrive_in_any_order, table=NEW_VISITS),
-        case(streams.stream_dispense, Drill.go_live_with_copies, table=DOSAGE_REQUESTS),
-        case(streams.stream_audit_changes, Drill.go_live_with_copies, table=MEDICATION_UPDATES),
-        case(streams.stream_audit_changes, Drill.share_the_store, other=streams.stream_dispense),
+        case(streams.stream_dispense, Drill.follow_a_growing_table, table=DOSAGE_REQUESTS),
+        case(streams.stream_low_stock_alerts, Drill.follow_a_growing_table, table=DOSAGE_REQUESTS),
+        case(streams.stream_dispense_late, Drill.follow_a_growing_table, table=REQUEST_ARRIVALS),
+        case(streams.stream_audit_changes, Drill.follow_a_growing_table, table=MEDICATION_UPDATES),
+        case(
+            streams.stream_validated_append,
+            Drill.follow_a_growing_table,
+            table=PATIENT_INTAKE,
+            order=1,
+            with_copies=False,
+        ),
+        case(streams.stream_low_stock_alerts, Drill.follow, other=streams.stream_dispense),
+        case(streams.stream_dispense, Drill.follow, other=streams.stream_low_stock_alerts),
+        case(streams.stream_audit_changes, Drill.follow, other=streams.stream_validated_append),
+        case(intake.upsert_patients, Drill.refuse_to_follow, other=intake.intake_quarantine),
+        case(intake.intake_quarantine, Drill.refuse_to_follow, other=intake.upsert_patients),
+        case(intake.load_patients, Drill.refuse_to_follow, other=intake.validated_append),
+        case(intake.validated_append, Drill.refuse_to_follow, other=intake.load_patients),
+        case(audit.audit_update_log, Drill.refuse_to_follow, other=audit.merge_medication_updates),
+        case(audit.merge_medication_updates, Drill.refuse_to_follow, other=audit.audit_update_log),
+        case(stock.operate_pharmacy, Drill.stop_resume_and_repeat),
+        case(stock.operate_pharmacy, Drill.replay_a_committed_batch),
+        case(intake.admit_patients, Drill.stop_resume_and_repeat, commit=1),
+        case(upkeep.enforce_constraints, Drill.stop_resume_and_repeat),
+        case(upkeep.enforce_constraints, Drill.replay_a_committed_batch),
+        case(upkeep.merge_duplicate_patients, Drill.stop_resume_and_repeat, commit=1),
+        case(year_2024.midyear_archive_2024, Drill.stop_resume_and_repeat, commit=1),
     ]
 )
 

@@ -15,12 +15,12 @@ from tests.support import bag, frame, plan_of, stopped_at_commit, with_settings
 from wardflow import workspace
 from wardflow.errors import ConcurrentWriteError
 from wardflow.jobs import remote
-from wardflow.procedures.dump import dump_and_verify
+from wardflow.procedures.dump import dump_and_verify, verify
 from wardflow.schemas import DEPARTMENTS, DIAGNOSES, NEW_VISITS, VISITS
 from wardflow.sources import jdbc
 from wardflow.sources.catalog import Database
 from wardflow.sources.delimited import read_delimited, write_delimited
-from wardflow.sources.store import Store
+from wardflow.sources.store import MAX_FOLDERS, Store
 
 
 class TestStore:
@@ -50,9 +50,21 @@ class TestStore:
     def test_rows_are_taken_up_once(self, spark, store):
         for offered, expected in ((3, 3), (3, None), (5, 2)):
             with store.transaction() as tables:
-                waiting = tables.take_up(spark.range(offered), "id")
+                waiting = tables.take_up(spark.range(offered), "id", "counting")
             assert (None if waiting is None else waiting.count()) == expected
 
+    def test_each_job_has_its_own_progress(self, spark, store):
+        with store.transaction() as tables:
+            for job in ("counting", "summing"):
+                assert tables.take_up(spark.range(3), "id", job).count() == 3
+
+    def test_many_appends_leave_few_folders(self, spark, store):
+        with store.transaction() as tables:
+            for number in range(MAX_FOLDERS + 2):
+                tables.append("log", spark.range(number, number + 1, numPartitions=1))
+        assert len(store.snapshot().tables["log"]["folders"]) < MAX_FOLDERS
+        assert bag(store.read("log")) == bag(spark.range(MAX_FOLDERS + 2))
+
     def test_only_the_touched_partitions_are_rewritten(self, spark, store):
         def write(rows):
             with store.transaction() as tables:
@@ -134,7 +146,7 @@ class TestDelimitedText:
         dumped = frame(spark, DEPARTMENTS, [(1, "ab"), (2, ""), (3, None)])
         later = frame(spark, DEPARTMENTS, [(1, "ab"), (2, None), (4, "new")])
         dump_and_verify(dumped, DEPARTMENTS, str(tmp_path))
-        report = dump_and_verify(later, DEPARTMENTS, str(tmp_path))
+        report = verify(later, DEPARTMENTS, str(tmp_path))
         assert bag(report) == bag([("departments", 3, 1, 1, 2, 3)])
 
 
@@ -195,3 +207,8 @@ class TestSharedFolder:
             inner = workspace.materialize(earlier)
             assert exists(inner)
         assert exists(earlier) and not exists(inner)
+
+        workspace.release(spark.read.parquet(*earlier.inputFiles()))
+        assert exists(earlier)
+        workspace.release(earlier)
+        assert not exists(earlier)

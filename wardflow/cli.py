@@ -29,7 +29,9 @@ from wardflow.jobs import (
     staff,
     stock,
     streams,
+    upkeep,
     visits,
+    year_2024,
 )
 from wardflow.session import build_session
 from wardflow.sources.jdbc import Connection
@@ -46,10 +48,12 @@ _FOLDER_MODULES = (
     visits,
     care,
     quality,
+    upkeep,
     streams,
     estimates,
     models,
     listings,
+    year_2024,
 )
 # Credentials come from the environment, so that they do not show in the list of processes.
 _CREDENTIALS = {"user": "WARDFLOW_JDBC_USER", "password": "WARDFLOW_JDBC_PASSWORD"}

@@ -1,5 +1,7 @@
 """Errors that callers are expected to handle."""
 
+from pyspark.sql import DataFrame
+
 
 class WardflowError(Exception):
     """Base of every error that this package raises on purpose."""
@@ -9,6 +11,18 @@ class IntegrityError(WardflowError):
     """Rows break a rule of the table they were offered to."""
 
 
+class RefusedRowsError(IntegrityError):
+    """An insert wrote nothing because of the `refused` rows, each of which has its `reason`."""
+
+    def __init__(self, message: str, refused: DataFrame) -> None:
+        super().__init__(message)
+        self.refused = refused
+
+
+class ConflictingJobsError(WardflowError):
+    """A store has been fed this input under other rules; nothing was changed."""
+
+
 class ConcurrentWriteError(WardflowError):
     """Another writer committed first; nothing was stored and the work can be repeated."""
 
@@ -35,3 +49,10 @@ class InsufficientStockError(WithdrawalError):
 
     def __init__(self, message: str = "Insufficient medication dosage.") -> None:
         super().__init__(message)
+
+
+class StockOverflowError(WithdrawalError):
+    """A refill would take a stock beyond the largest dosage that can be kept."""
+
+    def __init__(self, message: str = "Medication dosage out of range.") -> None:
+        super().__init__(message)

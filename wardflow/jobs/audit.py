@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.dates import time_or_now
 from wardflow.plans import audit
-from wardflow.procedures.formulary import AUDIT_LOG, Formulary
+from wardflow.procedures.formulary import Formulary
 from wardflow.schemas import MEDICATION_UPDATES, MEDICATIONS
+from wardflow.sources.database_store import open_store
 from wardflow.sources.parquet import read_table, read_tables
 from wardflow.sources.store import Store
 
@@ -21,25 +22,27 @@ def update_where(
     column: str = "dosage",
     value: str = "dosage - 1",
     location: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Set a column of the matching stored medications; condition and value are SQL expressions."""
-    formulary = Formulary(Store(spark, location), read_table(spark, data_dir, MEDICATIONS))
+    store = open_store(spark, location, database)
+    formulary = Formulary(store, read_table(spark, data_dir, MEDICATIONS))
     formulary.update_where(condition, {column: value})
-    return formulary.medications().select(MEDICATIONS.columns)
+    return formulary.stock().to(MEDICATIONS.schema)
 
 
 def merge_medication_updates(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Merge the log of updates into the stored medication table, inserting new medications."""
     medications, updates = _inputs(spark, data_dir)
-    formulary = Formulary(Store(spark, location), medications)
+    formulary = Formulary(open_store(spark, location, database), medications)
     formulary.merge(updates)
     counted = updates.groupBy("medication_id").agg(F.count_distinct("update_id").alias("n_updates"))
     original = medications.select("medication_id", F.lit(False).alias("is_new"))
     return (
-        formulary.medications()
-        .select(MEDICATIONS.columns)
+        formulary.stock()
+        .to(MEDICATIONS.schema)
         .join(counted, "medication_id", "left")
         .join(original, "medication_id", "left")
         .fillna({"n_updates": 0, "is_new": True})
@@ -50,27 +53,28 @@ def audit_changes(
     spark: SparkSession,
     data_dir: str,
     *,
-    at: datetime | None = datetime(2025, 1, 1),
+    at: datetime | None = None,
     location: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Merge the updates, and log each net change of dosage between the two snapshots.
 
-    The rows are timed `at`; None stands for the current time.
+    The rows are timed `at`, by default now.
     """
     medications, updates = _inputs(spark, data_dir)
-    store = Store(spark, location)
-    Formulary(store, medications).merge_and_log(updates, at)
-    return store.read(AUDIT_LOG).drop("update_id")
+    formulary = Formulary(open_store(spark, location, database), medications)
+    formulary.merge_and_log(updates, at)
+    return formulary.update_log(audit.MERGE).drop("update_id")
 
 
 def audit_update_log(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Apply the updates not yet applied, in order, and log every change of dosage."""
     medications, updates = _inputs(spark, data_dir)
-    store = Store(spark, location)
-    Formulary(store, medications).apply_in_order(updates)
-    return store.read(AUDIT_LOG)
+    formulary = Formulary(open_store(spark, location, database), medications)
+    formulary.apply_in_order(updates)
+    return formulary.update_log()
 
 
 def audit_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:

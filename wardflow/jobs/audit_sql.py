@@ -24,12 +24,6 @@ SELECT medication_id, medication_name, dosage, n_updates,
 FROM latest
 """
 
-AUDIT_CHANGES = f"""{WITH_STATES}
-SELECT medication_id, m.medication_name AS name, m.dosage AS dosage_before,
-       l.dosage AS dosage_after, TIMESTAMP '2025-01-01 00:00:00' AS change_time
-FROM medications m JOIN latest l USING (medication_id) WHERE m.dosage <> l.dosage
-"""
-
 AUDIT_UPDATE_LOG = f"""{WITH_STATES}
 SELECT update_id, medication_id, old_name AS name, old_dosage AS dosage_before,
        dosage AS dosage_after, changed_at AS change_time

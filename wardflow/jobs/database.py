@@ -25,7 +25,7 @@ from wardflow.schemas import (
 )
 from wardflow.session import run_concurrently
 from wardflow.sources.catalog import Database
-from wardflow.sources.parquet import read_table, read_tables
+from wardflow.sources.parquet import read_table
 from wardflow.workspace import new_folder
 
 
@@ -70,28 +70,18 @@ def generate_visits(
     spark: SparkSession,
     data_dir: str,
     *,
-    count: int | None = None,
-    start: date = date(2024, 1, 1),
-    n_patients: int | None = None,
-    seed: int = 42,
+    count: int = 10,
+    start: date | None = None,
+    n_patients: int = 20,
+    seed: int | None = None,
     database: str | None = None,
 ) -> DataFrame:
     """Append random bookings to a stored copy of the booking log, and return the new ones.
 
-    Unless told otherwise, it draws as many as there are visits, over as many ids as there are
-    patients.
+    `start` defaults to today. Without a `seed`, every call draws other bookings.
     """
-    patients, visits, bookings = read_tables(spark, data_dir, PATIENTS, VISITS, NEW_VISITS)
-    target = Database.create(spark, database)
-    if not target.has(NEW_VISITS.name):
-        target.store_table(NEW_VISITS.name, bookings)
-    return setup.generate_bookings(
-        target,
-        count=visits.count() if count is None else count,
-        start=start,
-        n_patients=patients.count() if n_patients is None else n_patients,
-        seed=seed,
-    )
+    target = setup.over_folder(spark, data_dir, [NEW_VISITS], database)
+    return setup.generate_bookings(target, count, start, n_patients, seed)
 
 
 def snapshot_and_view(
@@ -117,8 +107,11 @@ def snapshot_and_view(
 def export_and_restore(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
-    """Dump the base tables as text, load them back, and compare each copy with its original."""
-    location = location or new_folder(spark, "dump")
+    """Dump the base tables as text, load them back, and compare each copy with its original.
+
+    Every run writes a new, numbered folder under `location`.
+    """
+    location = dump.next_dump(spark, location or new_folder(spark, "dumps"))
     checks = [
         partial(dump.dump_and_verify, read_table(spark, data_dir, table), table, location)
         for table in BASE_TABLES

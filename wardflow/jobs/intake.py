@@ -1,12 +1,15 @@
 """Bringing waiting rows into the patient table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.operators.changes import latest_per_key
 from wardflow.plans import reports
+from wardflow.procedures import database as setup
 from wardflow.procedures import refresh
 from wardflow.procedures.register import BATCH_VERDICTS, ROW_VERDICTS, PatientRegister
 from wardflow.schemas import DEPARTMENTS, PATIENT_INTAKE, PATIENTS, ROOMS, VISITS
+from wardflow.sources.database_store import DatabaseStore, open_store
 from wardflow.sources.parquet import read_tables
 from wardflow.sources.store import Store
 
@@ -19,37 +22,50 @@ def load_patients(spark: SparkSession, data_dir: str, *, location: str | None =
     return store.read(PATIENTS.name)
 
 
+def admit_patients(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
+    """Load insert batches into a database's own patient table, and read its patient view."""
+    patients, intake = read_tables(spark, data_dir, PATIENTS, PATIENT_INTAKE)
+    home = setup.over_folder(spark, data_dir, (PATIENTS, ROOMS, DEPARTMENTS, VISITS), database)
+    if not home.has(setup.PATIENT_VIEW):
+        setup.define_patient_view(home)
+    PatientRegister(DatabaseStore(home), patients).load_batches(intake, check_foreign_keys=False)
+    original = patients.select("patient_id", F.lit(False).alias("is_new"))
+    view = spark.sql(f"SELECT * FROM {home.qualified(setup.PATIENT_VIEW)}")
+    return view.join(original, "patient_id", "left").fillna({"is_new": True})
+
+
 def validated_append(
     spark: SparkSession,
     data_dir: str,
     *,
     check_foreign_keys: bool = True,
     location: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Load insert batches under all the rules, and say for each batch why it was refused."""
     patients, intake, rooms = read_tables(spark, data_dir, PATIENTS, PATIENT_INTAKE, ROOMS)
-    store = Store(spark, location)
+    store = open_store(spark, location, database)
     register = PatientRegister(store, patients)
     register.load_batches(intake, {ROOMS.name: rooms}, PATIENTS.rules, check_foreign_keys)
     return store.read(BATCH_VERDICTS)
 
 
 def intake_quarantine(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Load waiting rows one by one, setting each bad one aside; return every row's verdict."""
     patients, intake, rooms = read_tables(spark, data_dir, PATIENTS, PATIENT_INTAKE, ROOMS)
-    store = Store(spark, location)
+    store = open_store(spark, location, database)
     PatientRegister(store, patients).load_rows(intake, rooms)
     return store.read(ROW_VERDICTS)
 
 
 def upsert_patients(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Add new patients and replace known ones by their latest valid waiting row."""
     patients, intake, rooms = read_tables(spark, data_dir, PATIENTS, PATIENT_INTAKE, ROOMS)
-    return PatientRegister(Store(spark, location), patients).upsert(intake, rooms)
+    return PatientRegister(open_store(spark, location, database), patients).upsert(intake, rooms)
 
 
 def refresh_patient_info(
@@ -59,7 +75,8 @@ def refresh_patient_info(
     patients, intake = read_tables(spark, data_dir, PATIENTS, PATIENT_INTAKE)
     context = read_tables(spark, data_dir, ROOMS, DEPARTMENTS, VISITS)
     store = Store(spark, location)
-    store.create(refresh.REPORT, reports.patient_info(patients, *context))
+    with store.transaction() as tables:
+        refresh.REPORT.create(tables, reports.patient_info(patients, *context), patients.count())
     complete = intake.dropna(subset=PATIENTS.rules.required)
     changed = latest_per_key(complete, "patient_id", "intake_id").select(PATIENTS.columns)
     return refresh.refresh_patient_info(store, changed, *context)

@@ -35,6 +35,12 @@ LOAD_PATIENTS = f"""{with_appended(check_rooms=False)}
 SELECT * FROM appended UNION ALL BY NAME SELECT * FROM patients
 """
 
+ADMIT_PATIENTS = f"""{with_appended(check_rooms=False)},
+stored AS (SELECT {_PATIENT} FROM appended UNION ALL FROM patients)
+SELECT *, patient_id NOT IN (SELECT patient_id FROM patients) AS is_new
+FROM ({patient_info_over("stored")})
+"""
+
 VALIDATED_APPEND = f"""{with_appended(check_rooms=True)}
 SELECT o.batch_id, count(*) AS n_rows, count(*) FILTER (has_null) AS null_rows,
        count(*) FILTER (is_duplicate OR a.batch_id < o.batch_id) AS duplicate_rows,

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from wardflow.errors import WithdrawalError
 from wardflow.operators.balances import OK
 from wardflow.operators.ranks import part_ends, part_number
-from wardflow.plans import stock
-from wardflow.procedures.dispensary import AUDIT_LOG, LEDGER, Dispensary
-from wardflow.schemas import DOSAGE_REQUESTS, MEDICATIONS
+from wardflow.plans import audit, stock
+from wardflow.procedures.dispensary import LEDGER, Dispensary
+from wardflow.schemas import DOSAGE_REQUESTS, MEDICATION_UPDATES, MEDICATIONS
+from wardflow.sources.catalog import Database
+from wardflow.sources.database_store import DatabaseStore, open_store
 from wardflow.sources.parquet import read_table, read_tables
 from wardflow.sources.store import Store
 
@@ -23,12 +25,13 @@ def take_dosage(
     amount: int = 1,
     raise_refusal: bool = False,
     location: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Withdraw stock for one call, and show the stock with the call's outcome and its audit rows.
 
     A refused call changes nothing. Its message becomes the outcome, unless it is to be raised.
     """
-    store = Store(spark, location)
+    store = open_store(spark, location, database)
     dispensary = Dispensary(store, read_table(spark, data_dir, MEDICATIONS))
     outcome = OK
     try:
@@ -37,7 +40,7 @@ def take_dosage(
         if raise_refusal:
             raise
         outcome = str(refusal)
-    logged = store.read(AUDIT_LOG).groupBy("medication_id").count()
+    logged = dispensary.audit_log().groupBy("medication_id").count()
     return (
         dispensary.stock()
         .to(MEDICATIONS.schema)
@@ -57,19 +60,31 @@ def stock_after_dispense(
 ) -> DataFrame:
     """Store the stock table as it stands once all granted withdrawals are applied."""
     requests, medications = _inputs(spark, data_dir)
-    entries = stock.ledger(requests.drop("requested_at"), medications)
+    entries = stock.ledger(requests.drop("requested_at"), medications, closing_only=True)
     closing = stock.closing_stock(medications, entries)
     return Store(spark, location).replace("closing_stock", closing)
 
 
 def dispense_audit_trail(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Serve the waiting calls, storing stock, ledger and audit together; return the audit."""
     requests, medications = _inputs(spark, data_dir)
-    store = Store(spark, location)
-    Dispensary(store, medications).serve(requests)
-    return store.read(AUDIT_LOG)
+    dispensary = Dispensary(open_store(spark, location, database), medications)
+    dispensary.serve(requests)
+    request_id = F.col("entry_id").alias("request_id")
+    return dispensary.audit_log(audit.CALL).select(request_id, *audit.CHANGE_COLUMNS)
+
+
+def operate_pharmacy(
+    spark: SparkSession, data_dir: str, *, database: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Run edits and withdrawals together on a database's stock, and return what they logged."""
+    requests, medications = _inputs(spark, data_dir)
+    dispensary = Dispensary(DatabaseStore(Database.create(spark, database, location)), medications)
+    dispensary.serve_between_edits(requests, read_table(spark, data_dir, MEDICATION_UPDATES))
+    logged = dispensary.audit_log(audit.EDIT, audit.CALL)
+    return logged.select("entry_kind", "entry_id", *audit.CHANGE_COLUMNS)
 
 
 def dispense_in_installments(
@@ -80,8 +95,10 @@ def dispense_in_installments(
     store = Store(spark, location)
     dispensary = Dispensary(store, medications)
     ends = part_ends(requests.select("request_id").distinct(), "request_id", runs)
+    waiting = requests
     for last_request in ends:
-        dispensary.serve(requests.where(F.col("request_id") <= last_request))
+        dispensary.serve(waiting.where(F.col("request_id") <= last_request))
+        waiting = requests.where(F.col("request_id") > last_request)
     run_no = (part_number("request_id", ends) + 1).alias("run_no")
     return stock.movement_summary(store.read(LEDGER), run_no)
 

@@ -1,10 +1,10 @@
 """The results of `jobs.stock` in DuckDB SQL."""
 
 # Steps through each medication's requests one at a time.
-WITH_LEDGER = """
+WITH_LEDGER_OF = """
 WITH RECURSIVE calls AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY medication_id ORDER BY request_id) AS step
-    FROM (SELECT DISTINCT * FROM dosage_requests)
+    SELECT *, row_number() OVER (PARTITION BY medication_id ORDER BY {order}) AS step
+    FROM ({requests})
 ), balances AS (
     SELECT medication_id, 0::BIGINT AS step, NULL::BIGINT AS dosage_before,
            dosage::BIGINT AS dosage_after
@@ -26,6 +26,9 @@ WITH RECURSIVE calls AS MATERIALIZED (
     FROM balances GROUP BY medication_id
 )
 """
+WITH_LEDGER = WITH_LEDGER_OF.format(
+    requests="SELECT DISTINCT * FROM dosage_requests", order="request_id"
+)
 
 TAKE_DOSAGE = """
 WITH call AS (
@@ -125,3 +128,38 @@ FROM (SELECT DISTINCT * FROM dosage_requests WHERE medication_id IS NOT NULL AND
 WINDOW same AS (PARTITION BY medication_id)
 QUALIFY amount > 5 * median_amount
 """
+
+# Steps through each medication's edits and calls one at a time.
+OPERATE_PHARMACY = """
+WITH RECURSIVE entries AS MATERIALIZED (
+    SELECT *, row_number() OVER (
+        PARTITION BY medication_id ORDER BY clock NULLS FIRST, entry_kind DESC, entry_id
+    ) AS step
+    FROM (
+        SELECT *, max(change_time) OVER (
+            PARTITION BY medication_id, entry_kind ORDER BY entry_id
+        ) AS clock
+        FROM (
+            SELECT 'edit' AS entry_kind, update_id AS entry_id, medication_id, medication_name,
+                   dosage AS units, changed_at AS change_time
+            FROM medication_updates
+            UNION
+            SELECT 'call', request_id, medication_id, NULL, amount, requested_at FROM dosage_requests
+        )
+    )
+), states AS (
+    SELECT medication_id, 0::BIGINT AS step, medication_name AS name, dosage::BIGINT AS dosage
+    FROM (SELECT DISTINCT medication_id FROM entries) LEFT JOIN medications USING (medication_id)
+    UNION ALL
+    SELECT e.medication_id, e.step, if(entry_kind = 'edit', medication_name, name),
+           CASE WHEN entry_kind = 'edit' THEN units WHEN dosage < units THEN dosage
+                ELSE dosage - units END
+    FROM states s JOIN entries e ON e.medication_id = s.medication_id AND e.step = s.step + 1
+)
+SELECT entry_kind, entry_id, e.medication_id, earlier.name, earlier.dosage AS dosage_before,
+       later.dosage AS dosage_after, change_time
+FROM entries e
+JOIN states earlier ON earlier.medication_id = e.medication_id AND earlier.step = e.step - 1
+JOIN states later ON later.medication_id = e.medication_id AND later.step = e.step
+WHERE earlier.dosage <> later.dosage
+"""

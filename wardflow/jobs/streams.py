@@ -1,18 +1,18 @@
 """Streaming jobs, run until they have caught up with an input table.
 
-Jobs that need their rows in order are fed through `<location>/streams/<table>/inbox` in several
-deliveries, with a restart from the checkpoint between them. The others stream the table's own
-files. Run again with the same location, a job takes up only what has arrived there since.
+Each streams the table's own files and has a checkpoint of its own. Run again on the same store or
+database, it takes up the files that have been added since. Jobs that need their rows in order
+commit a backlog in deliveries of at most about `delivery_rows`.
 """
 
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.plans import reports, stock
-from wardflow.procedures import dispensary, formulary
-from wardflow.procedures.dispensary import Dispensary
+from wardflow.procedures.dispensary import ARRIVAL_LEDGER, LEDGER, Dispensary
 from wardflow.procedures.formulary import Formulary
 from wardflow.procedures.register import PatientRegister
 from wardflow.schemas import (
@@ -23,30 +23,55 @@ from wardflow.schemas import (
     NEW_VISITS,
     PATIENT_INTAKE,
     PATIENTS,
+    REQUEST_ARRIVALS,
     ROOMS,
     VISITS,
     Table,
 )
+from wardflow.sources.database_store import open_store
 from wardflow.sources.parquet import read_table, read_tables
 from wardflow.sources.store import Store
 from wardflow.streaming import bookings, totals
-from wardflow.streaming.feed import DEFAULT_DELIVERIES, backfill, catch_up, read_table_stream
-from wardflow.streaming.sinks import each_batch, stream_folder
+from wardflow.streaming.feed import DELIVERY_ROWS, catch_up, in_deliveries, read_table_stream
+from wardflow.streaming.sinks import each_batch
 from wardflow.workspace import materialize
 
+_ORDERS = {
+    DOSAGE_REQUESTS.name: "request_id",
+    REQUEST_ARRIVALS.name: "arrival_id",
+    MEDICATION_UPDATES.name: "update_id",
+    PATIENT_INTAKE.name: "batch_id",
+}
+
 
 def stream_dispense(
     spark: SparkSession,
     data_dir: str,
     *,
-    deliveries: int = DEFAULT_DELIVERIES,
+    delivery_rows: int = DELIVERY_ROWS,
     location: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Serve a stream of withdrawal calls against running balances, and write the ledger."""
-    store = Store(spark, location)
+    store = open_store(spark, location, database)
     serve = Dispensary(store, read_table(spark, data_dir, MEDICATIONS)).serve
-    _stream_in_order(store, data_dir, DOSAGE_REQUESTS, "request_id", serve, deliveries)
-    return store.read(dispensary.LEDGER)
+    _stream_in_order(store, "dispense", data_dir, DOSAGE_REQUESTS, serve, delivery_rows)
+    return store.read(LEDGER)
+
+
+def stream_dispense_late(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    delivery_rows: int = DELIVERY_ROWS,
+    location: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Serve calls that arrive out of order or twice, each once and against the stock of that time."""
+    store = open_store(spark, location, database)
+    serve = Dispensary(store, read_table(spark, data_dir, MEDICATIONS)).serve_on_arrival
+    _stream_in_order(store, "dispense_late", data_dir, REQUEST_ARRIVALS, serve, delivery_rows)
+    return store.read(ARRIVAL_LEDGER)
 
 
 def stream_low_stock_alerts(
@@ -54,54 +79,58 @@ def stream_low_stock_alerts(
     data_dir: str,
     *,
     level: int = stock.REORDER_LEVEL,
-    deliveries: int = DEFAULT_DELIVERIES,
+    delivery_rows: int = DELIVERY_ROWS,
     location: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Raise an alert each time a withdrawal takes a medication's stock below the reorder level."""
-    store = Store(spark, location)
-    serve = Dispensary(store, read_table(spark, data_dir, MEDICATIONS), alert_level=level).serve
-    _stream_in_order(store, data_dir, DOSAGE_REQUESTS, "request_id", serve, deliveries)
-    return store.read(dispensary.ALERTS)
+    store = open_store(spark, location, database)
+    dispensary = Dispensary(store, read_table(spark, data_dir, MEDICATIONS))
+    alerts = dispensary.watch_level(level)
+    _stream_in_order(store, alerts, data_dir, DOSAGE_REQUESTS, dispensary.serve, delivery_rows)
+    return store.read(alerts)
 
 
 def stream_audit_changes(
     spark: SparkSession,
     data_dir: str,
     *,
-    deliveries: int = DEFAULT_DELIVERIES,
+    delivery_rows: int = DELIVERY_ROWS,
     location: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Watch a stream of medication updates and log every change of dosage."""
-    store = Store(spark, location)
-    apply = Formulary(store, read_table(spark, data_dir, MEDICATIONS)).apply_in_order
-    _stream_in_order(store, data_dir, MEDICATION_UPDATES, "update_id", apply, deliveries)
-    return store.read(formulary.AUDIT_LOG)
+    store = open_store(spark, location, database)
+    formulary = Formulary(store, read_table(spark, data_dir, MEDICATIONS))
+    apply = formulary.apply_in_order
+    _stream_in_order(store, "audit", data_dir, MEDICATION_UPDATES, apply, delivery_rows)
+    return formulary.update_log()
 
 
 def stream_validated_append(
     spark: SparkSession,
     data_dir: str,
     *,
-    deliveries: int = DEFAULT_DELIVERIES,
+    delivery_rows: int = DELIVERY_ROWS,
     location: str | None = None,
 ) -> DataFrame:
     """Load a stream of insert batches under all the rules; return the patients that were added."""
     patients, rooms = read_tables(spark, data_dir, PATIENTS, ROOMS)
     store = Store(spark, location)
     load = partial(PatientRegister(store, patients).load_batches, parents={ROOMS.name: rooms})
-    _stream_in_order(store, data_dir, PATIENT_INTAKE, "batch_id", load, deliveries)
+    _stream_in_order(store, "intake", data_dir, PATIENT_INTAKE, load, delivery_rows)
     return store.read(PATIENTS.name).dropna(subset="batch_id")
 
 
 def stream_medication_table(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Keep the stored medication table current from updates that come out of order or twice."""
-    store = Store(spark, location)
-    table = Formulary(store, read_table(spark, data_dir, MEDICATIONS))
+    store = open_store(spark, location, database)
+    formulary = Formulary(store, read_table(spark, data_dir, MEDICATIONS))
     updates = read_table_stream(spark, data_dir, MEDICATION_UPDATES)
-    catch_up(each_batch(updates, store, "merged_updates", table.merge))
-    return table.medications()
+    catch_up(each_batch(updates, store, "merged_updates", formulary.merge))
+    return formulary.merged_stock().withColumn("dosage", F.col("dosage").cast("int"))
 
 
 def stream_count_visits(
@@ -136,12 +165,12 @@ def stream_booking_info(
 
 def _stream_in_order(
     store: Store,
+    name: str,
     data_dir: str,
     table: Table,
-    order: str,
     apply: Callable[[DataFrame], None],
-    deliveries: int,
+    delivery_rows: int,
 ) -> None:
-    rows = read_table(store.spark, data_dir, table)
-    sink = partial(each_batch, store=store, name=table.name, apply=apply)
-    backfill(rows, table, order, stream_folder(store, table.name), sink, deliveries)
+    stream = read_table_stream(store.spark, data_dir, table, whole=True)
+    deliver = partial(in_deliveries, order=_ORDERS[table.name], apply=apply, max_rows=delivery_rows)
+    catch_up(each_batch(stream, store, name, deliver))

@@ -4,6 +4,19 @@ from wardflow.jobs import audit_sql, intake_sql, stock_sql
 
 STREAM_DISPENSE = stock_sql.DISPENSE_BATCH
 
+_FIRST_ARRIVALS = """
+FROM request_arrivals QUALIFY arrival_id = min(arrival_id) OVER (PARTITION BY request_id)
+"""
+
+STREAM_DISPENSE_LATE = f"""
+{stock_sql.WITH_LEDGER_OF.format(requests=_FIRST_ARRIVALS, order="arrival_id")}
+SELECT request_id, arrival_id, ledger.* EXCLUDE (request_id),
+       status <> 'not_found' AND request_id < max(request_id) OVER (
+           PARTITION BY ledger.medication_id ORDER BY arrival_id
+       ) AS is_late
+FROM ledger JOIN calls USING (request_id)
+"""
+
 STREAM_LOW_STOCK_ALERTS = f"""{stock_sql.WITH_LEDGER}
 SELECT request_id, medication_id, requested_at, dosage_before, dosage_after
 FROM ledger WHERE status = 'ok' AND dosage_before >= 5 AND dosage_after < 5

@@ -23,7 +23,6 @@ def count_visits_function(
 ) -> DataFrame:
     """Define the SQL function `count_visits`, and call it with null and each existing duration."""
     home = setup.over_folder(spark, data_dir, [VISITS], database)
-    home.use()
     count_visits = setup.define_count_function(home)
     durations = f"SELECT visit_duration AS duration FROM {home.qualified(VISITS.name)}"
     return spark.sql(
@@ -37,8 +36,6 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.recorded_and_booked(*read_tables(spark, data_dir, VISITS, NEW_VISITS))
 
 
-def upcoming_visits(
-    spark: SparkSession, data_dir: str, *, today: date | None = date(2024, 7, 1)
-) -> DataFrame:
-    """List the bookings of the 30 days from `today`, with names. None is the current date."""
+def upcoming_visits(spark: SparkSession, data_dir: str, *, today: date | None = None) -> DataFrame:
+    """List the bookings of the 30 days from `today`, by default the current date, with names."""
     return visits.upcoming(*read_tables(spark, data_dir, NEW_VISITS, PATIENTS), today)

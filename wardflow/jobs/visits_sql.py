@@ -19,9 +19,3 @@ FROM visits
 UNION ALL
 SELECT 'new_visits', NULL, patient_id, visit_date, visit_duration FROM new_visits
 """
-
-UPCOMING_VISITS = """
-SELECT patient_id, last_name, first_name, visit_date, visit_duration,
-       (visit_date - DATE '2024-07-01')::INT AS days_ahead
-FROM new_visits LEFT JOIN patients USING (patient_id) WHERE days_ahead BETWEEN 0 AND 29
-"""

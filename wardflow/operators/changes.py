@@ -32,9 +32,12 @@ def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
 
     Spark keeps only the best row per key before the shuffle, so a hot key sends one row per task.
     """
-    newest_first = Window.partitionBy(key).orderBy(F.desc(order))
-    numbered = rows.withColumn("_place", F.row_number().over(newest_first))
-    return numbered.where(F.col("_place") == 1).drop("_place")
+    return _first_per_key(rows, key, F.desc(order))
+
+
+def earliest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Like `latest_per_key`, for the lowest `order`."""
+    return _first_per_key(rows, key, F.asc(order))
 
 
 def replace_keys(rows: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
@@ -72,5 +75,10 @@ def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _first_per_key(rows: DataFrame, key: str, order: Column) -> DataFrame:
+    numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy(order)))
+    return numbered.where(F.col("_place") == 1).drop("_place")
+
+
 def _expression(value: Column | str) -> Column:
     return F.expr(value) if isinstance(value, str) else value

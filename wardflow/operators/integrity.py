@@ -1,6 +1,6 @@
 """Finding the rows that break a table's rules. Every check aggregates before it shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wardflow.errors import IntegrityError
 from wardflow.functions.text import insensitive, prefix
-from wardflow.schemas import ForeignKey, Table, UniquePrefix
+from wardflow.operators.joins import lookup, narrowed
+from wardflow.schemas import ForeignKey, Rules, Table, UniquePrefix
 
 
 def any_of(conditions: Sequence[Column]) -> Column:
@@ -87,3 +88,54 @@ def require_valid_keys(rows: DataFrame, table: Table) -> None:
         raise IntegrityError(f"{table.name}.{column} is required but holds a null.")
     if fault:
         raise IntegrityError(f"{table.name}.{key} is the primary key but repeats {fault[key]}.")
+
+
+def with_faults(
+    offered: DataFrame, stored: DataFrame, rules: Rules, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Add the `reason` why a table that holds `stored` would refuse each row, or null, and `cause_id`.
+
+    The first of these applies. `not_null`: a required column is null. `primary_key`: the key, which
+    is the cause, is stored or offered twice. `foreign_key`: the cause names no row of the `parents`.
+    `unique_prefix`: the cause is a stored row, or an accepted one with a lower key, with that prefix.
+    """
+    key = rules.primary_key
+    if len(rules.unique_prefixes) > bool(key):
+        raise ValueError("Single rows can be checked for one unique prefix, and only with a key.")
+    rows = offered.withColumn("_fault", F.when(has_null(rules.required), _fault("not_null", None)))
+    if key:
+        taken = narrowed(stored, offered, key).select(key).union(repeated_keys(offered, key)[[key]])
+        found = lookup(rows, taken.distinct().withColumn("_match", F.col(key)), key, "left")
+        rows = _flag(found, F.col("_match").isNotNull(), _fault("primary_key", key))
+    for rule in rules.foreign_keys:
+        known = parents[rule.parent].select(F.col(rule.parent_key).alias("_match"))
+        found = rows.join(known, F.col(rule.column) == F.col("_match"), "left")
+        is_orphan = F.col(rule.column).isNotNull() & F.col("_match").isNull()
+        rows = _flag(found, is_orphan, _fault("foreign_key", rule.column))
+    for rule in rules.unique_prefixes:
+        start = prefix(F.col(rule.column), rule.length).alias("_start")
+        holders = _prefix_holders(stored, rows.where(F.col("_fault").isNull()), start, key)
+        found = lookup(rows.select("*", start), holders, "_start", "left")
+        rows = _flag(found, F.col("_match") != F.col(key), _fault("unique_prefix", "_match"))
+    return rows.select(*offered.columns, "_fault.*")
+
+
+def _fault(reason: str, cause: str | None) -> Column:
+    cause_id = (F.col(cause) if cause else F.lit(None)).cast("long")
+    return F.struct(F.lit(reason).alias("reason"), cause_id.alias("cause_id"))
+
+
+def _flag(rows: DataFrame, condition: Column, fault: Column) -> DataFrame:
+    return rows.withColumn("_fault", F.coalesce("_fault", F.when(condition, fault))).drop("_match")
+
+
+def _prefix_holders(stored: DataFrame, offered: DataFrame, start: Column, key: str) -> DataFrame:
+    """For each spelling of a prefix, the key of the row that has the first claim to it."""
+    claims = [
+        rows.select(start, F.struct(F.lit(rank).alias("rank"), key).alias("claim"))
+        for rank, rows in enumerate((stored, offered))
+    ]
+    spellings = DataFrame.union(*claims).dropna().groupBy("_start").agg(F.min("claim").alias("claim"))
+    spellings = spellings.withColumn("prefix", insensitive(F.col("_start")))
+    holders = spellings.groupBy("prefix").agg(F.min("claim")[key].alias("_match"))
+    return spellings.join(holders, "prefix").select("_start", "_match")

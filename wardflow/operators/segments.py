@@ -116,6 +116,16 @@ class Segments:
         total = F.col(name) + F.coalesce("_carry", F.lit(0))
         return joined.withColumn(name, total).drop("_carry")
 
+    def with_highest_so_far(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add `name`: the highest `value` of the key's rows whose order is not above the row's."""
+        rows = self.assign(rows)
+        local = rows.withColumn(name, F.max(value).over(self._within))
+        if not self.hot_keys:
+            return local
+        earlier = self._across.rowsBetween(Window.unboundedPreceding, -1)
+        joined = self._with_carry(local, rows, F.max(value), F.max("_own").over(earlier))
+        return joined.withColumn(name, F.greatest(name, "_carry")).drop("_carry")
+
     def _with_neighbor(self, rows: DataFrame, name: str, value: Column, step: int) -> DataFrame:
         rows = self.assign(rows)
         local = rows.withColumn(name, F.lead(value, step).over(self._within))

@@ -27,6 +27,11 @@ FROM {rooms}
 LEFT JOIN (SELECT room_id, count(*) AS n_patients FROM {patients} GROUP BY room_id) USING (room_id)
 """
 
+_DIAGNOSED = [
+    *("patient_id", "diagnoses_id", "last_name", "first_name"),
+    *("diagnosis_result", "date_of_diagnosis"),
+]
+
 
 def patient_info(
     patients: DataFrame, rooms: DataFrame, departments: DataFrame, visits: DataFrame
@@ -75,14 +80,15 @@ def diagnosis_report(links: DataFrame, patients: DataFrame, diagnoses: DataFrame
     """
     linked = links.select("patient_id", "diagnoses_id").join(patients, "patient_id")
     unlinked = patients.join(links.select("patient_id").distinct(), "patient_id", "left_anti")
-    return stack([linked.join(diagnoses, "diagnoses_id", "left"), unlinked]).select(
-        "patient_id",
-        "diagnoses_id",
-        "last_name",
-        "first_name",
-        "diagnosis_result",
-        "date_of_diagnosis",
-    )
+    return stack([linked.join(diagnoses, "diagnoses_id", "left"), unlinked]).select(_DIAGNOSED)
+
+
+def single_diagnosis_report(
+    links: DataFrame, patients: DataFrame, diagnoses: DataFrame
+) -> DataFrame:
+    """`diagnosis_report` for links of which no patient has many, so that outer joins will do."""
+    diagnosed = links.select("patient_id", "diagnoses_id").join(diagnoses, "diagnoses_id", "left")
+    return patients.join(diagnosed, "patient_id", "left").select(_DIAGNOSED)
 
 
 def room_nurse_report(departments: DataFrame, rooms: DataFrame, nurses: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ MEDICATION_REPORT = DerivedTable(
 )
 DIAGNOSIS_REPORT = DerivedTable(
     "patient_diagnosis_report",
-    reports.diagnosis_report,
+    reports.single_diagnosis_report,
     (DIAGNOSIS_LINKS.name, "patients", "diagnoses"),
     hidden=("patient_id", "diagnoses_id"),
 )

@@ -14,8 +14,10 @@ from wardflow.operators.balances import INSUFFICIENT, NOT_FOUND, OK, settle_requ
 from wardflow.operators.joins import lookup
 from wardflow.operators.ranks import medians
 from wardflow.operators.segments import Segments
+from wardflow.schemas import ARRIVAL_LEDGER_COLUMNS
 
 REORDER_LEVEL = 5
+BALANCES_AS_DOSAGES = {"balance_before": "dosage_before", "balance_after": "dosage_after"}
 
 
 def request_segments(requests: DataFrame) -> Segments:
@@ -24,37 +26,67 @@ def request_segments(requests: DataFrame) -> Segments:
 
 
 def ledger(
-    requests: DataFrame, medications: DataFrame, segments: Segments | None = None
+    requests: DataFrame,
+    medications: DataFrame,
+    segments: Segments | None = None,
+    closing_only: bool = False,
 ) -> DataFrame:
-    """Run the requests in ascending `request_id`; repeated rows count once."""
+    """Run the requests in ascending `request_id`; repeated rows count once.
+
+    With `closing_only`, it holds little more than the entries that `closing_stock` needs.
+    """
     settled = settle_requests(
         requests,
         medications,
         segments or request_segments(requests),
         amount="amount",
         balance="dosage",
+        closing_only=closing_only,
     )
-    return settled.withColumnsRenamed(
-        {"balance_before": "dosage_before", "balance_after": "dosage_after"}
-    )
+    return settled.withColumnsRenamed(BALANCES_AS_DOSAGES)
+
 
+def arrival_ledger(arrivals: DataFrame, medications: DataFrame, highest: DataFrame) -> DataFrame:
+    """Run distinct requests in ascending `arrival_id`, and say whether each `is_late`.
 
-def closing_stock(medications: DataFrame, entries: DataFrame, *totals: Column) -> DataFrame:
+    It is if its medication has served a higher id, here or as the `highest` before these.
+    """
+    segments = Segments.plan(arrivals, "medication_id", "arrival_id")
+    entries = segments.reusable(ledger(arrivals, medications, segments))
+    ranked = segments.with_highest_so_far(entries, "so_far", F.col("request_id"))
+    is_late = (F.col("status") != NOT_FOUND) & (F.greatest("so_far", "highest") > F.col("request_id"))
+    marked = lookup(ranked, highest, "medication_id", "left").withColumn("is_late", is_late)
+    return marked.select(ARRIVAL_LEDGER_COLUMNS.fieldNames())
+
+
+def highest_served(highest: DataFrame, entries: DataFrame) -> DataFrame:
+    """The `highest` request id of each medication, brought up to date with new `entries`."""
+    served = highest.union(_of_known_medications(entries).select("medication_id", "request_id"))
+    return served.groupBy("medication_id").agg(F.max("highest").alias("highest"))
+
+
+def closing_stock(
+    medications: DataFrame,
+    entries: DataFrame,
+    *totals: Column,
+    key: str = "medication_id",
+    order: str = "request_id",
+) -> DataFrame:
     """`medications` after the ledger's `entries`, with any further `totals` over those entries."""
-    per_medication = entries.groupBy("medication_id").agg(
-        F.max_by("dosage_after", "request_id").alias("closing"), F.lit(True).alias("moved"), *totals
+    per_medication = entries.groupBy(key).agg(
+        F.max_by("dosage_after", order).alias("closing"), F.lit(True).alias("moved"), *totals
     )
     # A closing stock of null is a result, so the opening stock cannot simply fill in for it.
     dosage = F.when(F.col("moved"), F.col("closing")).otherwise(F.col("dosage"))
-    joined = medications.join(per_medication, "medication_id", "left")
+    joined = medications.join(per_medication, key, "left")
     return joined.withColumn("dosage", dosage).drop("closing", "moved")
 
 
-def audit_trail(entries: DataFrame, medications: DataFrame) -> DataFrame:
+def audit_trail(entries: DataFrame, medications: DataFrame, key: str = "medication_id") -> DataFrame:
     """One audit row for each entry that changed a stock from one number to another."""
     return (
         entries.where(F.col("dosage_before") != F.col("dosage_after"))
-        .join(medications, "medication_id")
+        .join(medications, key)
         .select(
             "request_id",
             "medication_id",
@@ -69,7 +101,9 @@ def audit_trail(entries: DataFrame, medications: DataFrame) -> DataFrame:
 def low_stock_alerts(entries: DataFrame, level: int = REORDER_LEVEL) -> DataFrame:
     """The entries that took a stock from `level` or more to below it."""
     crossing = entries.where((F.col("dosage_before") >= level) & (F.col("dosage_after") < level))
-    return crossing.drop("amount", "status")
+    return crossing.select(
+        "request_id", "medication_id", "requested_at", "dosage_before", "dosage_after"
+    )
 
 
 def movement_summary(entries: DataFrame, period: Column) -> DataFrame:

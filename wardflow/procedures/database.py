@@ -1,8 +1,7 @@
 """Setting up the clinic database in Spark's catalog, and adding bookings to it."""
 
-import math
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -12,17 +11,18 @@ from pyspark.sql import functions as F
 from wardflow.functions.counting import create_count_function
 from wardflow.operators.integrity import require_valid_keys
 from wardflow.plans import reports, snapshots, visits
-from wardflow.schemas import BASE_TABLES, MEDICATION_CHANGES, NEW_VISITS, VISITS, Table
-from wardflow.session import run_concurrently, shuffle_partitions
+from wardflow.schemas import BASE_TABLES, MEDICATION_CHANGES, NEW_VISITS, PATIENTS, VISITS, Table
+from wardflow.session import run_concurrently
 from wardflow.sources import files
 from wardflow.sources.catalog import Buckets, Database
+from wardflow.sources.database_store import DatabaseStore
 from wardflow.sources.parquet import read_table, table_path
 
 PATIENT_VIEW = "patient_info"
 COUNT_FUNCTION = "count_visits"
 
-_BUCKET_BYTES = 128 * 2**20
-_MAX_BUCKETS = 100_000
+BUCKET_BYTES = 128 * 2**20
+_MAX_BUCKETS = 2**16
 
 
 def build(
@@ -38,24 +38,25 @@ def build(
     is loaded; foreign keys are not checked. Each table is switched to its new content in one step,
     so running this again, also after a stop, neither loses nor doubles rows.
 
-    Large databases are bucketed by primary key. Each table is then shuffled once, as it is loaded,
-    and never again for a join on its key.
+    Once procedures have changed the database, its own tables are newer than the input. They are
+    then kept, and only what is missing is loaded before the snapshots are taken again.
+
+    Each table has as many buckets of its primary key as its size calls for, always a power of two,
+    so that joins on keys line up without a shuffle. This never changes what a call does.
     """
     inputs = {table: read_table(spark, data_dir, table) for table in (*BASE_TABLES, NEW_VISITS)}
     run_concurrently(spark, [partial(require_valid_keys, inputs[table], table) for table in inputs])
 
     database = Database.create(spark, name, location)
     database.use()
-    n_buckets = n_buckets or _bucket_count(spark, data_dir)
-
-    def store(table: str, rows: DataFrame, key: str | None) -> Callable[[], DataFrame]:
-        buckets = Buckets(key, n_buckets) if key and n_buckets > 1 else None
-        return partial(database.store_table, table, rows, buckets)
+    if DatabaseStore(database).version():
+        inputs = {table: rows for table, rows in inputs.items() if not database.has(table.name)}
+    buckets = {table: _buckets(spark, data_dir, table, n_buckets) for table in BASE_TABLES}
 
     database.create_table(MEDICATION_CHANGES.name, MEDICATION_CHANGES.schema)
-    run_concurrently(spark, [store(one.name, inputs[one], one.rules.primary_key) for one in inputs])
-    for stage, key in ((snapshots.LINK_TABLES, "patient_id"), (snapshots.REPORTS, None)):
-        run_concurrently(spark, [store(one.name, one.derive(database.read), key) for one in stage])
+    _store_all(database, [(table.name, rows, buckets.get(table)) for table, rows in inputs.items()])
+    for stage, layout in ((snapshots.LINK_TABLES, buckets[PATIENTS]), (snapshots.REPORTS, None)):
+        _store_all(database, [(table.name, table.derive(database.read), layout) for table in stage])
     define_patient_view(database)
     define_count_function(database)
     return database
@@ -64,8 +65,8 @@ def build(
 def over_folder(
     spark: SparkSession, data_dir: str, tables: Sequence[Table], name: str | None = None
 ) -> Database:
-    """A database whose tables are the input files themselves, for reading only."""
-    database = Database.create(spark, name)
+    """Open a database, and let the input files stand for those of `tables` that it lacks."""
+    database = DatabaseStore(Database.create(spark, name)).database
     for table in tables:
         database.attach_table(table.name, table.schema, table_path(data_dir, table))
     return database
@@ -108,13 +109,18 @@ def generate_bookings(
     return bookings
 
 
+def _store_all(database: Database, tables: list[tuple[str, DataFrame, Buckets | None]]) -> None:
+    run_concurrently(database.spark, [partial(database.store_table, *table) for table in tables])
+
+
 def _define_view(database: Database, name: str, template: str) -> DataFrame:
     tables = {table.name: database.qualified(table.name) for table in BASE_TABLES}
     return database.create_view(name, template.format(**tables))
 
 
-def _bucket_count(spark: SparkSession, data_dir: str) -> int:
-    """One count for all tables, so that they line up, and enough for the largest."""
-    sizes = [files.size_in_bytes(spark, table_path(data_dir, table)) for table in BASE_TABLES]
-    needed = math.ceil(max(sizes) / _BUCKET_BYTES)
-    return 1 if needed <= 1 else min(max(needed, shuffle_partitions(spark)), _MAX_BUCKETS)
+def _buckets(spark: SparkSession, data_dir: str, table: Table, count: int | None) -> Buckets | None:
+    """A single bucket is the whole table, and needs no declaring."""
+    if count is None:
+        size = files.size_in_bytes(spark, table_path(data_dir, table))
+        count = min(1 << (size // BUCKET_BYTES).bit_length(), _MAX_BUCKETS)
+    return Buckets(table.rules.primary_key, count) if count > 1 else None

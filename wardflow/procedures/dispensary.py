@@ -5,92 +5,127 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.errors import InsufficientStockError, UnknownMedicationError
+from wardflow.errors import InsufficientStockError, StockOverflowError, UnknownMedicationError
 from wardflow.functions.dates import time_or_now
-from wardflow.operators.changes import not_yet_in, update_rows
-from wardflow.plans import stock
-from wardflow.procedures.keyed import KeyedTable, Revision
-from wardflow.schemas import LEDGER_COLUMNS
-from wardflow.sources.store import Store, Transaction
+from wardflow.operators.changes import earliest_per_key, not_yet_in, update_rows
+from wardflow.plans import audit, pharmacy, stock
+from wardflow.procedures.keyed import KeyedTable
+from wardflow.procedures.stockroom import AUDIT_LOG, STOCK, Stockroom
+from wardflow.schemas import (
+    ARRIVAL_LEDGER_COLUMNS,
+    DOSAGE_REQUESTS,
+    INT_RANGE,
+    LEDGER_COLUMNS,
+    MEDICATION_UPDATES,
+)
+from wardflow.sources.store import Transaction
 from wardflow.workspace import materialize
 
-STOCK = KeyedTable("stock", "medication_id")
 LEDGER = "ledger"
-AUDIT_LOG = "stock_changes"
-ALERTS = "low_stock_alerts"
+ARRIVAL_LEDGER = "arrival_ledger"
 
+_HIGHEST_SERVED = KeyedTable("highest_served_requests", "medication_id")
+_ALERT_LEVELS = "alert levels"
 
-class Dispensary:
-    """Keeps stock, ledger and audit log in one store, where they only ever change together.
 
-    With an `alert_level`, it also logs each withdrawal that takes a stock below that level.
-    """
-
-    def __init__(self, store: Store, medications: DataFrame, alert_level: int | None = None):
-        """Open the dispensary in `store`. `medications` is used only if it has no stock yet."""
-        self.store = store
-        self.alert_level = alert_level
-        widened = medications.withColumn("dosage", F.col("dosage").cast("long"))
-        with store.transaction() as tables:
-            opening_stock = tables.create(STOCK.base, widened)
-            ledger = tables.declare(LEDGER, LEDGER_COLUMNS)
-            for name, rows in self._logs(ledger, opening_stock).items():
-                tables.declare(name, rows.schema)
-
-    def stock(self) -> DataFrame:
-        """The medications, with the units now in stock as their `dosage`."""
-        return STOCK.read(self.store.snapshot())
+class Dispensary(Stockroom):
+    """Serves withdrawals. Stock, ledger, audit log and alerts only ever change together."""
 
     def take(self, medication_id: int | None, amount: int | None, at: datetime | None = None):
         """Withdraw `amount` and log the change, or raise a `WithdrawalError` and change nothing.
 
-        The amount is not validated: a negative one adds stock, and None makes the stock unknown.
-        The audit row is timed `at`, by default now, and has no `request_id`.
+        A negative amount adds stock, as far as a 32-bit dosage allows, and None makes the stock
+        unknown. The audit row is timed `at`, by default now.
         """
         is_asked = F.col("medication_id") == F.lit(medication_id)
-        remaining = F.col("dosage") - F.lit(amount)
         with self.store.transaction() as tables:
-            asked = STOCK.read(tables).where(is_asked)
+            asked = tables.read(STOCK.name).where(is_asked)
             found = asked.first()
             if found is None:
                 raise UnknownMedicationError()
             if found.dosage is None or (amount is not None and found.dosage < amount):
                 raise InsufficientStockError()
-            entry = asked.select(
-                F.lit(None).cast("long").alias("request_id"),
+            remaining = None if amount is None else found.dosage - amount
+            if remaining is not None and remaining not in INT_RANGE:
+                raise StockOverflowError()
+
+            nearby = STOCK.around(tables, asked)
+            updated = update_rows(nearby, is_asked, {"dosage": F.lit(remaining)})
+            change = nearby.where(is_asked & (F.col("dosage") != F.lit(remaining))).select(
                 "medication_id",
-                time_or_now(at).alias("requested_at"),
+                F.col("medication_name").alias("name"),
                 F.col("dosage").alias("dosage_before"),
-                remaining.alias("dosage_after"),
+                F.lit(remaining).alias("dosage_after"),
+                time_or_now(at).alias("change_time"),
             )
-            revision = Revision(STOCK, tables, asked)
-            updated = update_rows(revision.rows, is_asked, {"dosage": remaining})
-            revision.save(updated, self._logs(entry, asked))
+            self._save(tables, updated, {AUDIT_LOG: audit.as_entries(change, audit.SINGLE_CALL)})
 
-    def serve(self, requests: DataFrame, in_order: bool = True) -> None:
-        """Run the requests not yet served. A refused request is only noted as such in the ledger.
+    def serve(self, requests: DataFrame) -> None:
+        """Run the requests not yet served, by id. A refused one is only noted in the ledger.
 
-        If calls to this method come `in_order`, a request at or below the highest `request_id` so
-        far must be a copy. Otherwise it is looked up in the ledger, which costs more, and a late
-        one is served against the current stock. Either way it is harmless to repeat a call.
+        A request that turns up after higher ids were served meets the current stock.
+        """
+        with self.store.transaction() as tables:
+            job = tables.reserve(DOSAGE_REQUESTS.name, "serving calls by id")
+            if (waiting := tables.take_up(requests, "request_id", job, LEDGER)) is not None:
+                opening = STOCK.around(tables, waiting)
+                entries = tables.append(LEDGER, stock.ledger(waiting, opening))
+                logs = _logs(tables, entries, opening)
+                self._save(tables, stock.closing_stock(opening, entries), logs)
+
+    def serve_on_arrival(self, arrivals: DataFrame) -> None:
+        """Serve each request at its first delivery, by `arrival_id`, and ignore all later ones."""
+        with self.store.transaction() as tables:
+            job = tables.reserve(DOSAGE_REQUESTS.name, "serving calls as they arrive")
+            if (waiting := tables.take_up(arrivals, "arrival_id", job, ARRIVAL_LEDGER)) is None:
+                return
+            firsts = earliest_per_key(waiting, "request_id", "arrival_id")
+            new = materialize(not_yet_in(tables.read(ARRIVAL_LEDGER), firsts, "request_id"))
+            none_served = tables.read(STOCK.name).select("medication_id", F.lit(None).cast("long"))
+            _HIGHEST_SERVED.create(tables, none_served.toDF("medication_id", "highest"))
+
+            opening, highest = STOCK.around(tables, new), _HIGHEST_SERVED.around(tables, new)
+            entries = tables.append(ARRIVAL_LEDGER, stock.arrival_ledger(new, opening, highest))
+            _HIGHEST_SERVED.save(tables, stock.highest_served(highest, entries))
+            closing = stock.closing_stock(opening, entries, order="arrival_id")
+            self._save(tables, closing, _logs(tables, entries, opening))
+
+    def serve_between_edits(self, requests: DataFrame, updates: DataFrame) -> None:
+        """Run the calls and the edits beyond the last of each, interleaved by their clocks."""
+        with self.store.transaction() as tables:
+            for source in (DOSAGE_REQUESTS, MEDICATION_UPDATES):
+                job = tables.reserve(source.name, "interleaving calls and edits")
+            calls = tables.take_up(requests, "request_id", job)
+            edits = tables.take_up(updates, "update_id", job)
+            if calls is None and edits is None:
+                return
+            calls = requests.limit(0) if calls is None else calls
+            edits = updates.limit(0) if edits is None else edits
+            touched = calls.select("medication_id").union(edits.select("medication_id"))
+            closing, changes = pharmacy.interleave(STOCK.around(tables, touched), edits, calls)
+            self._save(tables, closing, {AUDIT_LOG: changes})
+
+    def watch_level(self, level: int) -> str:
+        """Log every withdrawal that takes a stock below `level`; returns the name of that table.
+
+        Alerts for the calls served so far come from the ledger, and all later calls add their own.
         """
         with self.store.transaction() as tables:
-            waiting = tables.take_up(requests, "request_id")
-            if not in_order:
-                waiting = _missing_from_ledger(tables, requests)
-            if waiting is not None:
-                revision = Revision(STOCK, tables, waiting)
-                entries = tables.append(LEDGER, stock.ledger(waiting, revision.rows))
-                closing = stock.closing_stock(revision.rows, entries)
-                revision.save(closing, self._logs(entries, revision.rows))
-
-    def _logs(self, entries: DataFrame, medications: DataFrame) -> dict[str, DataFrame]:
-        logs = {AUDIT_LOG: stock.audit_trail(entries, medications)}
-        if self.alert_level is not None:
-            logs[ALERTS] = stock.low_stock_alerts(entries, self.alert_level)
-        return logs
-
-
-def _missing_from_ledger(tables: Transaction, requests: DataFrame) -> DataFrame | None:
-    missing = materialize(not_yet_in(tables.read(LEDGER), requests, "request_id"))
-    return None if missing.isEmpty() else missing
+            if level not in (levels := tables.progress.get(_ALERT_LEVELS, [])):
+                tables.replace(_alerts(level), stock.low_stock_alerts(tables.read(LEDGER), level))
+                tables.note(_ALERT_LEVELS, [*levels, level])
+        return _alerts(level)
+
+    def _declare(self, tables: Transaction) -> None:
+        tables.declare(LEDGER, LEDGER_COLUMNS)
+        tables.declare(ARRIVAL_LEDGER, ARRIVAL_LEDGER_COLUMNS)
+
+
+def _logs(tables: Transaction, entries: DataFrame, medications: DataFrame) -> dict[str, DataFrame]:
+    changes = audit.as_entries(stock.audit_trail(entries, medications), audit.CALL, "request_id")
+    levels = tables.progress.get(_ALERT_LEVELS, [])
+    return {AUDIT_LOG: changes, **{_alerts(n): stock.low_stock_alerts(entries, n) for n in levels}}
+
+
+def _alerts(level: int) -> str:
+    return f"alerts_below_{level}".replace("-", "minus_")

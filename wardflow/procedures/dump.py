@@ -1,6 +1,8 @@
 """Dumping a table as text and proving that the dump restores it."""
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.schemas import Table
@@ -8,19 +10,33 @@ from wardflow.sources import files
 from wardflow.sources.delimited import read_delimited, text_columns, write_delimited
 
 
+def next_dump(spark: SparkSession, location: str) -> str:
+    """The folder for a new dump: `dump-000001` under `location`, then `dump-000002` and so on."""
+    earlier = (re.fullmatch(r"dump-(\d+)", name) for name in files.list_names(spark, location))
+    return f"{location}/dump-{max((int(found[1]) for found in earlier if found), default=0) + 1:06d}"
+
+
 def dump_and_verify(rows: DataFrame, table: Table, location: str) -> DataFrame:
-    """Dump `rows` to `<location>/<table>`, and describe the restored copy in one row.
+    """Dump `rows` to `<location>/<table>` and `verify` that.
+
+    The folder appears only when it is complete. If it exists, this raises `FileExistsError`.
+    """
+    folder = f"{location}/{table.name}"
+    if files.exists(rows.sparkSession, folder):
+        raise FileExistsError(folder)
+    draft = files.draft_beside(folder)
+    write_delimited(rows, draft)
+    files.publish(rows.sparkSession, draft, folder)
+    return verify(rows, table, location)
+
+
+def verify(rows: DataFrame, table: Table, location: str) -> DataFrame:
+    """Restore the dump in `<location>/<table>`, and describe in one row how it compares to `rows`.
 
-    The folder appears only when it is complete; one that is there already is verified as it is.
     `differing_rows` counts the keys whose row is missing, added or changed in the copy. Rows are
     compared by checksum, so that their texts are never shuffled.
     """
     spark, folder = rows.sparkSession, f"{location}/{table.name}"
-    if not files.exists(spark, folder):
-        draft = files.draft_beside(folder)
-        write_delimited(rows, draft)
-        files.publish(spark, draft, folder)
-
     key, measures = table.rules.primary_key, _row_measures(table)
     original = rows.select(key, _checksum(table).alias("original"))
     restored = (

@@ -8,30 +8,17 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.changes import update_rows
 from wardflow.plans import audit
-from wardflow.procedures.keyed import KeyedTable, Revision
-from wardflow.schemas import UPDATE_LOG_COLUMNS
-from wardflow.sources.store import Store, Transaction
+from wardflow.procedures.keyed import KeyedTable
+from wardflow.procedures.stockroom import AUDIT_LOG, STOCK, Stockroom
+from wardflow.schemas import MEDICATION_UPDATES, MEDICATIONS, UPDATE_LOG_COLUMNS
+from wardflow.sources.store import Transaction
+from wardflow.workspace import materialize
 
-MEDICATIONS = KeyedTable("medications", "medication_id")
-AUDIT_LOG = "medication_changes"
+_VERSIONS = KeyedTable("medication_versions", "medication_id")
 
 
-class Formulary:
-    """Keeps the medication table and the audit log of its edits in one store.
-
-    Audit rows carry the `update_id` that caused them, or null if they sum up a bulk change.
-    """
-
-    def __init__(self, store: Store, medications: DataFrame) -> None:
-        """Open the formulary in `store`. `medications` is used only if it has no table yet."""
-        self.store = store
-        with store.transaction() as tables:
-            tables.create(MEDICATIONS.base, medications.withColumn("last_update_id", _no_update()))
-            tables.declare(AUDIT_LOG, UPDATE_LOG_COLUMNS)
-
-    def medications(self) -> DataFrame:
-        """The medications as they are now, each with the `last_update_id` applied to it."""
-        return MEDICATIONS.read(self.store.snapshot())
+class Formulary(Stockroom):
+    """Edits the stock. One store takes its updates in only one of the three ways offered here."""
 
     def apply_in_order(self, updates: DataFrame) -> None:
         """Apply the updates beyond the last one applied, logging every change of dosage.
@@ -39,23 +26,36 @@ class Formulary:
         Updates at or below the highest `update_id` so far are taken to be copies.
         """
         with self.store.transaction() as tables:
-            if (waiting := tables.take_up(updates, "update_id")) is not None:
-                revision = Revision(MEDICATIONS, tables, waiting)
-                logs = {AUDIT_LOG: audit.update_log(revision.rows, waiting)}
-                revision.save(audit.apply_updates(revision.rows, waiting), logs)
+            job = tables.reserve(MEDICATION_UPDATES.name, "logging every edit")
+            if (waiting := tables.take_up(updates, "update_id", job)) is not None:
+                old = STOCK.around(tables, waiting)
+                changes = audit.as_entries(audit.update_log(old, waiting), audit.EDIT, "update_id")
+                self._save(tables, audit.apply_updates(old, waiting), {AUDIT_LOG: changes})
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert updates that may come in any order or twice. Nothing is logged."""
         with self.store.transaction() as tables:
-            revision = Revision(MEDICATIONS, tables, updates)
-            revision.save(audit.apply_updates(revision.rows, updates))
+            tables.reserve(MEDICATION_UPDATES.name, "merging edits without a log")
+            self._save(tables, _merged(tables, STOCK.around(tables, updates), updates), {})
 
     def merge_and_log(self, updates: DataFrame, at: datetime | None = None) -> None:
         """`merge`, logging each medication's net change of dosage at the time `at`, or now."""
         with self.store.transaction() as tables:
-            revision = Revision(MEDICATIONS, tables, updates)
-            revision.save(audit.apply_updates(revision.rows, updates))
-            _log_net_changes(tables, revision.rows, at)
+            tables.reserve(MEDICATION_UPDATES.name, "logging net changes")
+            old = STOCK.around(tables, updates)
+            new = _merged(tables, old, updates)
+            changes = audit.as_entries(audit.net_changes(old, new, at), audit.MERGE)
+            self._save(tables, new, {AUDIT_LOG: changes})
+
+    def update_log(self, kind: str = audit.EDIT) -> DataFrame:
+        """The audit rows of one kind of edit, with the `update_id` of those that have one."""
+        return self.audit_log(kind).withColumnRenamed("entry_id", "update_id").to(UPDATE_LOG_COLUMNS)
+
+    def merged_stock(self) -> DataFrame:
+        """The medications as they are now, each with the `last_update_id` merged into it."""
+        tables = self.store.snapshot()
+        stock = tables.read(STOCK.name)
+        return stock.join(tables.read_or(_VERSIONS.name, _unedited(stock)), "medication_id", "left")
 
     def update_where(
         self,
@@ -65,15 +65,26 @@ class Formulary:
     ) -> None:
         """Set columns of the matching medications, logging each change of dosage."""
         with self.store.transaction() as tables:
-            revision = Revision(MEDICATIONS, tables, touching=None)
-            revision.save(update_rows(revision.rows, condition, assignments))
-            _log_net_changes(tables, revision.rows.where(condition), at)
-
-
-def _log_net_changes(tables: Transaction, old: DataFrame, at: datetime | None) -> None:
-    changes = audit.net_changes(old, MEDICATIONS.read(tables), at)
-    tables.append(AUDIT_LOG, changes.select(_no_update().alias("update_id"), "*"))
-
-
-def _no_update() -> Column:
-    return F.lit(None).cast("long")
+            old = tables.read(STOCK.name)
+            matching = old.where(condition)
+            # Only refills may go beyond 32 bits, so an assignment that does must fail.
+            changed = update_rows(matching, "true", assignments).to(MEDICATIONS.schema)
+            changes = audit.net_changes(matching, changed, at)
+            new = update_rows(old, condition, assignments)
+            # An assignment to the key may leave a partition without rows.
+            tables.forget(STOCK.name)
+            self._save(tables, new, {AUDIT_LOG: audit.as_entries(changes, audit.BULK_UPDATE)})
+
+
+def _merged(tables: Transaction, old: DataFrame, updates: DataFrame) -> DataFrame:
+    """`old` after the updates that are newer than those merged before, which are noted as merged."""
+    _VERSIONS.create(tables, _unedited(tables.read(STOCK.name)))
+    versions = _VERSIONS.around(tables, updates)
+    offered = updates.select("medication_id", F.col("update_id").alias("last_update_id"))
+    newest = F.max("last_update_id").alias("last_update_id")
+    _VERSIONS.save(tables, versions.union(offered).groupBy("medication_id").agg(newest))
+    return materialize(audit.apply_updates(old.join(versions, "medication_id", "left"), updates))
+
+
+def _unedited(stock: DataFrame) -> DataFrame:
+    return stock.select("medication_id", F.lit(None).cast("long").alias("last_update_id"))

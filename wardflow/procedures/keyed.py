@@ -1,77 +1,54 @@
 """A stored table with one row per key that many small transactions change.
 
-Rewriting a large table for each call or each batch of a stream would cost far more than the
-change. So changed rows go to a second, small table that overrides the first, and the two are merged
-only now and then. A table that is small itself is simply rewritten.
+It is partitioned by a hash of the key, and a change rewrites only the partitions that it touches.
 """
 
-import math
-from collections.abc import Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.changes import replace_keys
 from wardflow.session import task_rows
-from wardflow.sources.store import Snapshot, Transaction
-from wardflow.workspace import materialize, materialize_measured
+from wardflow.sources.store import Transaction
+
+# A commit lists every partition, so there must not be too many.
+_MAX_PARTITIONS = 4096
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The pair of tables `<name>_base` and `<name>_recent` in a store, seen as one."""
-
     name: str
     key: str
 
-    @property
-    def base(self) -> str:
-        return f"{self.name}_base"
-
-    @property
-    def recent(self) -> str:
-        return f"{self.name}_recent"
+    def create(self, tables: Transaction, rows: DataFrame, n_rows: int | None = None) -> None:
+        """Start the table unless it exists, with about one task's rows in each partition.
 
-    def read(self, tables: Snapshot) -> DataFrame:
-        if self.recent not in tables.tables:
-            return tables.read(self.base)
-        recent = tables.read(self.recent)
-        return replace_keys(tables.read(self.base), recent.select(self.key), recent)
+        `n_rows` spares counting `rows` where their rough number is cheaper to come by.
+        """
+        if not tables.has(self.name):
+            needed = (rows.count() if n_rows is None else n_rows) // task_rows(tables.spark) + 1
+            tables.note(self._partitions_note, min(needed, _MAX_PARTITIONS))
+            self.save(tables, rows)
 
+    def partitions_of(self, tables: Transaction, rows: DataFrame) -> set[str]:
+        """The partitions in which the keys of `rows` lie, or would lie."""
+        if tables.progress.get(self._partitions_note, 1) == 1:
+            return {"0"}
+        return {name for (name,) in rows.select(self._partition(tables)).distinct().collect()}
 
-class Revision:
-    """One change to a `KeyedTable`. `rows` are the rows to work on, and `save` puts them back.
+    def around(self, tables: Transaction, touching: DataFrame) -> DataFrame:
+        """All rows of the partitions of `touching`."""
+        return tables.read(self.name, self.partitions_of(tables, touching))
 
-    `rows` holds at least those whose key occurs in `touching`, or all if that is None.
-    """
+    def save(self, tables: Transaction, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Put back whole partitions, revised. Those that may have lost all rows must be named."""
+        tables.replace_partitions(self.name, rows, self._partition(tables), emptied)
 
-    def __init__(self, table: KeyedTable, tables: Transaction, touching: DataFrame | None) -> None:
-        self._table, self._tables = table, tables
-        self._keys: DataFrame | None = None
-        self._most_recent = 0.0
-        self.rows = table.read(tables)
-        if touching is None:
-            return
-        n_base = tables.read(table.base).count()
-        if n_base > task_rows(tables.spark):
-            keys = touching.select(table.key).distinct()
-            self._keys, counts = materialize_measured(keys, keys=F.count("*"))
-            self.rows = materialize(self.rows.join(self._keys, table.key, "left_semi"))
-            # By the time the recent rows reach this number, rewriting them again and again has
-            # cost as much as one merge.
-            self._most_recent = min(math.sqrt(2 * n_base * max(counts["keys"], 1)), n_base / 2)
+    def _partition(self, tables: Transaction) -> Column:
+        count = tables.progress.get(self._partitions_note, 1)
+        return F.pmod(F.xxhash64(F.col(self.key).cast("long")), F.lit(count)).cast("string")
 
-    def save(self, rows: DataFrame, logs: Mapping[str, DataFrame] | None = None) -> None:
-        """Store the revised `rows`, new keys included, and append to the `logs` side by side."""
-        table, tables = self._table, self._tables
-        target = table.base
-        if self._keys is not None:
-            recent = tables.declare(table.recent, self.rows.schema)
-            if recent.count() < self._most_recent:
-                target, rows = table.recent, replace_keys(recent, self._keys, rows)
-            else:
-                rows = replace_keys(table.read(tables), self._keys, rows)
-        if target == table.base:
-            tables.forget(table.recent)
-        tables.write_all(replace={target: rows}, append=logs)
+    @property
+    def _partitions_note(self) -> str:
+        return f"partitions of {self.name}"

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from wardflow.operators.changes import differences, replace_keys
 from wardflow.plans import reports
+from wardflow.procedures.keyed import KeyedTable
 from wardflow.sources.store import Store
 from wardflow.workspace import materialize
 
-REPORT = "patient_info"
+REPORT = KeyedTable("patient_info", "patient_id")
 
 
 def refresh_patient_info(
@@ -15,16 +16,18 @@ def refresh_patient_info(
 ) -> DataFrame:
     """Merge the `changed` patients, one row each, into the stored report; return what differs.
 
-    Only their report rows are derived anew. If none of them differs, nothing is committed.
+    Only their report rows are derived anew, and only their partitions rewritten.
+    If none of them differs, nothing is committed.
     """
     changed = materialize(changed)
     with store.transaction() as tables:
-        report = tables.read(REPORT)
-        old = report.join(changed, "patient_id", "left_semi")
+        old = REPORT.around(tables, changed).join(changed, "patient_id", "left_semi")
         their_visits = visits.join(changed, visits.visit_id == changed.patient_id, "left_semi")
         new = reports.patient_info(changed, rooms, departments, their_visits)
         changes = materialize(differences(old, new, "patient_id"))
         if not changes.isEmpty():
             current = changes.where(changes.change_kind != "removed").drop("change_kind")
-            tables.replace(REPORT, replace_keys(report, changes.select("patient_id"), current))
+            touched, ids = REPORT.partitions_of(tables, changes), changes.select("patient_id")
+            revised = replace_keys(tables.read(REPORT.name, touched), ids, current)
+            REPORT.save(tables, revised, emptied=touched)
     return changes

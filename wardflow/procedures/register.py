@@ -10,6 +10,7 @@ from wardflow.operators.changes import differences, latest_per_key, replace_keys
 from wardflow.plans import quality
 from wardflow.schemas import (
     BATCH_VERDICT_COLUMNS,
+    PATIENT_INTAKE,
     PATIENTS,
     QUARANTINE_COLUMNS,
     ROW_VERDICT_COLUMNS,
@@ -22,14 +23,13 @@ QUARANTINE = "quarantine"
 BATCH_VERDICTS = "batch_verdicts"
 ROW_VERDICTS = "row_verdicts"
 
-_STORED_COLUMNS = [*PATIENTS.columns, "batch_id"]
-
 
 class PatientRegister:
     """Keeps the patients, and the rows that were refused, in one store.
 
-    Each patient carries the `batch_id` that brought them, null for the original ones. Refused rows
-    are kept whole in the quarantine, with a `verdict`.
+    In a table that the register starts, each patient carries the `batch_id` that brought them, null
+    for the original ones. Refused rows are kept whole in the quarantine, with a `verdict`. One store
+    takes its intake in only one way, and raises `ConflictingJobsError` for any other.
     """
 
     def __init__(self, store: Store, patients: DataFrame) -> None:
@@ -48,12 +48,15 @@ class PatientRegister:
         rules: Rules = PATIENTS.rules,
         check_foreign_keys: bool = True,
     ) -> None:
-        """Append each batch beyond the last one offered, whole or not at all, with a verdict."""
+        """Append each batch that was not offered before, whole or not at all, with a verdict."""
+        references = "checked" if check_foreign_keys else "unchecked"
         with self.store.transaction() as tables:
-            if (waiting := tables.take_up(intake, "batch_id")) is None:
+            job = tables.reserve(PATIENT_INTAKE.name, f"loading batches with {references} rooms")
+            if (waiting := tables.take_up(intake, "batch_id", job, BATCH_VERDICTS)) is None:
                 return
+            stored = tables.read(PATIENTS.name)
             admission = admit_batches(
-                tables.read(PATIENTS.name),
+                stored,
                 waiting,
                 rules,
                 batch="batch_id",
@@ -63,22 +66,24 @@ class PatientRegister:
             refused = admission.refused_rows.withColumn("verdict", F.lit("refused_batch"))
             tables.write_all(
                 append={
-                    PATIENTS.name: admission.accepted_rows.select(_STORED_COLUMNS),
+                    PATIENTS.name: admission.accepted_rows.select(stored.columns),
                     QUARANTINE: refused,
                     BATCH_VERDICTS: admission.verdicts,
                 }
             )
 
     def load_rows(self, intake: DataFrame, rooms: DataFrame) -> None:
-        """Append or quarantine each row beyond the last one offered, whatever its batch."""
+        """Append or quarantine each row that was not offered before, whatever its batch."""
         with self.store.transaction() as tables:
-            if (waiting := tables.take_up(intake, "intake_id")) is None:
+            job = tables.reserve(PATIENT_INTAKE.name, "loading single rows")
+            if (waiting := tables.take_up(intake, "intake_id", job, ROW_VERDICTS)) is None:
                 return
-            checked = materialize(quality.row_verdicts(waiting, tables.read(PATIENTS.name), rooms))
+            stored = tables.read(PATIENTS.name)
+            checked = materialize(quality.row_verdicts(waiting, stored, rooms))
             is_accepted = F.col("verdict") == quality.ACCEPTED
             tables.write_all(
                 append={
-                    PATIENTS.name: checked.where(is_accepted).select(_STORED_COLUMNS),
+                    PATIENTS.name: checked.where(is_accepted).select(stored.columns),
                     QUARANTINE: checked.where(~is_accepted),
                     ROW_VERDICTS: checked.select(ROW_VERDICT_COLUMNS.fieldNames()),
                 }
@@ -91,12 +96,13 @@ class PatientRegister:
         """
         with self.store.transaction() as tables:
             before = tables.read(PATIENTS.name)
-            if (waiting := tables.take_up(intake, "intake_id")) is None:
+            job = tables.reserve(PATIENT_INTAKE.name, "upserting rows")
+            if (waiting := tables.take_up(intake, "intake_id", job)) is None:
                 return before.select(*PATIENTS.columns, F.lit("unchanged").alias("merge_action"))
             checked = quality.upsert_verdicts(waiting, rooms)
             is_valid = F.col("verdict") == quality.ACCEPTED
             latest = latest_per_key(checked.where(is_valid), "patient_id", "intake_id")
-            latest = materialize(latest.select(_STORED_COLUMNS))
+            latest = materialize(latest.select(before.columns))
             tables.write_all(
                 replace={PATIENTS.name: replace_keys(before, latest.select("patient_id"), latest)},
                 append={QUARANTINE: checked.where(~is_valid)},

@@ -15,6 +15,8 @@ FLAG = T.BooleanType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 
+INT_RANGE = range(-(2**31), 2**31)
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -116,9 +118,18 @@ NEW_VISITS = Table(
     _columns(patient_id=ID, visit_date=DATE, visit_duration=INT),
     Rules(foreign_keys=(_OF_PATIENT,)),
 )
+# Refills can take a stock beyond 32 bits. `entry_kind` and `entry_id` say what made the change.
 MEDICATION_CHANGES = Table(
     "medication_changes",
-    _columns(medication_id=ID, name=TEXT, dosage_before=INT, dosage_after=INT, change_time=TIME),
+    _columns(
+        medication_id=ID,
+        name=TEXT,
+        dosage_before=LONG,
+        dosage_after=LONG,
+        change_time=TIME,
+        entry_kind=TEXT,
+        entry_id=ID,
+    ),
     Rules(foreign_keys=(_OF_MEDICATION,)),
 )
 
@@ -129,6 +140,7 @@ PATIENT_INTAKE = Table(
     Rules(required=PATIENTS.rules.required),
 )
 DOSAGE_REQUESTS = Table("dosage_requests", _columns(**_REQUEST_COLUMNS))
+REQUEST_ARRIVALS = Table("request_arrivals", _columns(arrival_id=ID, **_REQUEST_COLUMNS))
 MEDICATION_UPDATES = Table(
     "medication_updates",
     _columns(update_id=ID, medication_id=ID, medication_name=TEXT, dosage=INT, changed_at=TIME),
@@ -144,16 +156,23 @@ INPUT_TABLES = (
     PATIENT_INTAKE,
     DOSAGE_REQUESTS,
     MEDICATION_UPDATES,
+    REQUEST_ARRIVALS,
 )
 
 # Columns that hold a date as text.
 TEXT_DATES = ((PATIENTS, "date_of_birth"), (DIAGNOSES, "date_of_diagnosis"), (VISITS, "visit_date"))
 
 # A request with its outcome. Balances are wider than a stored dosage, since refills add up.
-LEDGER_COLUMNS = _columns(**_REQUEST_COLUMNS, status=TEXT, dosage_before=LONG, dosage_after=LONG)
+_OUTCOME_COLUMNS = {"status": TEXT, "dosage_before": LONG, "dosage_after": LONG}
+LEDGER_COLUMNS = _columns(**_REQUEST_COLUMNS, **_OUTCOME_COLUMNS)
+ARRIVAL_LEDGER_COLUMNS = _columns(
+    **({"request_id": ID, "arrival_id": ID} | _REQUEST_COLUMNS), **_OUTCOME_COLUMNS, is_late=FLAG
+)
 
 # An audit row with the update that caused it.
-UPDATE_LOG_COLUMNS = T.StructType([T.StructField("update_id", ID), *MEDICATION_CHANGES.schema])
+UPDATE_LOG_COLUMNS = _columns(
+    update_id=ID, medication_id=ID, name=TEXT, dosage_before=INT, dosage_after=INT, change_time=TIME
+)
 
 # What loading keeps about the rows and batches that were offered.
 QUARANTINE_COLUMNS = T.StructType([*PATIENT_INTAKE.schema, T.StructField("verdict", TEXT)])

@@ -20,6 +20,7 @@ SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 RECOMMENDED_SETTINGS = {
     **SPLIT_SKEWED_JOINS,
+    "spark.sql.bucketing.coalesceBucketsInJoin.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "65536",
 }
 

@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ class Database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION {quote_text(folder)}")
         return cls(spark, name)
 
+    @cached_property
+    def location(self) -> str:
+        described = self.spark.sql(f"DESCRIBE DATABASE {quote_name(self.name)}")
+        return dict(described.collect())["Location"]
+
     def use(self) -> None:
         """Make this the database in which unqualified names are looked up."""
         self.spark.catalog.setCurrentDatabase(self.name)
@@ -69,18 +75,35 @@ class Database:
             self._declare(name, schema, folder)
 
     def attach_table(self, name: str, schema: StructType, path: str) -> None:
-        """Let `name` stand for the plain Parquet files at `path`, without copying them."""
-        if self.has(name) and self._buckets_of(name):
-            raise ValueError(f"{name} is bucketed, which the files at {path} are not.")
-        self._switch(name, schema, files.absolute(self.spark, path))
+        """Let `name` stand for the Parquet files at `path`, unless the database has that table.
+
+        The files are neither copied nor ever written to: the first change makes a copy of them.
+        """
+        if not self.has(name):
+            self._declare(name, schema, files.absolute(self.spark, path))
+
+    def own_folder(self, name: str) -> str:
+        """The folder of a table within the database. An attached table is first copied there."""
+        parent, _, leaf = self._details(name)["location"].rstrip("/").rpartition("/")
+        home = f"{self.location}/{name}"
+        if files.locate(self.spark, parent)[1].equals(files.locate(self.spark, home)[1]):
+            return f"{home}/{leaf}"
+        rows = self.read(name)
+        folder = self.write_files(name, rows)
+        self.switch_table(name, rows.schema, folder)
+        return folder
 
     def store_table(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Keep a snapshot of `rows` under `name`, and return it.
 
         The rows go to a new folder and the name is switched to it afterwards, so a stop leaves the
-        old content or the new, and `rows` may be derived from the table that they replace. A table
-        that exists keeps the `buckets` it has.
+        old content or the new, and `rows` may be derived from the table that they replace.
         """
+        self.switch_table(name, rows.schema, self.write_files(name, rows, buckets), buckets)
+        return self.read(name)
+
+    def write_files(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> str:
+        """Write `rows` to a new folder for a table. One that exists keeps the `buckets` it has."""
         folder = self._unused_folder(name)
         buckets = self._buckets_of(name) if self.has(name) else buckets
         if buckets:
@@ -92,8 +115,19 @@ class Database:
             self.spark.sql(f"DROP TABLE {draft}")
         else:
             rows.write.parquet(folder)
-        self._switch(name, rows.schema, folder, buckets)
-        return self.read(name)
+        return folder
+
+    def switch_table(
+        self, name: str, schema: StructType, folder: str, buckets: Buckets | None = None
+    ) -> None:
+        """Point `name` at a folder from `write_files`, in one step."""
+        if not self.has(name):
+            self._declare(name, schema, folder, buckets)
+            return
+        declared = self.read(name).schema.simpleString()
+        if declared != schema.simpleString():
+            raise ValueError(f"{name} is declared as {declared}, not {schema.simpleString()}.")
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {quote_text(folder)}")
 
     def insert_rows(self, name: str, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
         """Append `rows`, whose values stand for `columns`, by default for their own names.
@@ -108,6 +142,7 @@ class Database:
         if len(set(listed)) != len(listed) or len(listed) != len(rows.columns):
             raise ValueError("The column list must name one distinct column for each value.")
         values = [F.col(column) if column in listed else F.lit(None) for column in declared]
+        self.own_folder(name)
         rows.toDF(*listed).select(values).write.insertInto(self.qualified(name))
 
     def create_view(self, name: str, query: str) -> DataFrame:
@@ -139,16 +174,6 @@ class Database:
         listing = self.spark.sql(f"SHOW {kind} IN {quote_name(self.name)}").collect()
         return {name for _, name, is_temporary in listing if not is_temporary}
 
-    def _switch(self, name: str, schema: StructType, path: str, buckets: Buckets | None = None):
-        """Point `name` at other files, in one step."""
-        if not self.has(name):
-            self._declare(name, schema, path, buckets)
-            return
-        declared = self.read(name).schema.simpleString()
-        if declared != schema.simpleString():
-            raise ValueError(f"{name} is declared as {declared}, not {schema.simpleString()}.")
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {quote_text(path)}")
-
     def _declare(self, name: str, schema: StructType, path: str, buckets: Buckets | None = None):
         columns = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in schema)
         self.spark.sql(
@@ -156,14 +181,16 @@ class Database:
             f"{buckets.clause() if buckets else ''} LOCATION {quote_text(path)}"
         )
 
+    def _details(self, name: str) -> dict:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON")
+        return json.loads(described.first()[0])
+
     def _buckets_of(self, name: str) -> Buckets | None:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0]
-        details = json.loads(described)
+        details = self._details(name)
         if "num_buckets" not in details:
             return None
         [column] = details["bucket_columns"]
         return Buckets(column, int(details["num_buckets"]))
 
     def _unused_folder(self, name: str) -> str:
-        details = dict(self.spark.sql(f"DESCRIBE DATABASE {quote_name(self.name)}").collect())
-        return f"{details['Location']}/{name}/{uuid.uuid4().hex}"
+        return f"{self.location}/{name}/{uuid.uuid4().hex}"

@@ -1,0 +1,96 @@
+"""Changing several tables of a catalog database together or not at all.
+
+A catalog can switch only one table at a time. So changes are written beside the tables and
+committed as in any store, and are then carried into the catalog. If that is interrupted, whoever
+opens the database next finishes it before anything else.
+"""
+
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from wardflow.sources import files
+from wardflow.sources.catalog import Database
+from wardflow.sources.store import Snapshot, Store, Transaction
+
+
+class _CatalogTransaction(Transaction):
+    """Reads the catalog's tables, and lists only those that it has written to."""
+
+    def __init__(self, database: Database, progress: dict) -> None:
+        super().__init__(database.spark, database.location, {"progress": progress})
+        self._database = database
+
+    def has(self, table: str) -> bool:
+        return table in self.tables or self._database.has(table)
+
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows of `table`, which in a catalog is a single partition."""
+        return super().read(table) if table in self.tables else self._database.read(table)
+
+    def declare(self, table: str, schema: StructType) -> DataFrame:
+        if table not in self.tables:
+            self._database.create_table(table, schema)
+        return self.read(table)
+
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition: Column, emptied: Collection[str] = ()
+    ) -> None:
+        self.replace(table, rows)
+
+    def _write(self, table: str, rows: DataFrame) -> str:
+        return self._database.write_files(table, rows).removeprefix(f"{self.location}/")
+
+    def _folders(self, table: str) -> list[str]:
+        if table in self.tables or not self._database.has(table):
+            return super()._folders(table)
+        return [self._database.own_folder(table).removeprefix(f"{self.location}/")]
+
+
+class DatabaseStore(Store):
+    """A store whose tables are those of a database, so that SQL sees every change."""
+
+    _COMMITS = "_commits"
+
+    def __init__(self, database: Database) -> None:
+        super().__init__(database.spark, database.location)
+        self.database = database
+        self._update_catalog()
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        if version is not None:
+            raise ValueError("A database shows only its current tables.")
+        return self._begin(self.version())
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        with super().transaction() as tables:
+            yield tables
+        self._update_catalog()
+
+    def _begin(self, version: int) -> Transaction:
+        self._update_catalog()
+        return _CatalogTransaction(self.database, self._commit(version).get("progress", {}))
+
+    def _update_catalog(self) -> None:
+        """Carry the latest commit into the catalog. Every step of this can be repeated."""
+        version = self.version()
+        done = f"{self.location}/_in_catalog/{version}"
+        if not version or files.exists(self.spark, done):
+            return
+        for name, table in self._commit(version)["tables"].items():
+            home, *appended = (f"{self.location}/{folder}" for folder in table["folders"])
+            for folder in appended:
+                for file in files.list_names(self.spark, folder):
+                    files.publish(self.spark, f"{folder}/{file}", f"{home}/{file}")
+            self.database.switch_table(name, StructType.fromJson(table["schema"]), home)
+        files.publish_text(self.spark, done, "")
+
+
+def open_store(spark: SparkSession, location: str | None, database: str | None) -> Store:
+    """The tables of the named `database`, or without a name those of the store at `location`."""
+    if database is None:
+        return Store(spark, location)
+    return DatabaseStore(Database.create(spark, database, location))

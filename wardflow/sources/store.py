@@ -13,19 +13,23 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.errors import ConcurrentWriteError
-from wardflow.session import run_concurrently
+from wardflow.errors import ConcurrentWriteError, ConflictingJobsError
+from wardflow.operators.changes import not_yet_in
+from wardflow.session import SPLIT_SKEWED_JOINS, run_concurrently, temporary_defaults
 from wardflow.sources import files
-from wardflow.sources.parquet import write_folder
-from wardflow.workspace import new_folder
+from wardflow.workspace import materialize, new_folder
 
 _PARTITION = "partition"
 
+# When appends have left a table in this many folders, the smaller half of them become one.
+MAX_FOLDERS = 32
+
 
 class Snapshot:
     """The tables and the progress of a store as of one commit."""
@@ -34,22 +38,29 @@ class Snapshot:
         self.spark = spark
         self.location = location
         self.tables: dict[str, dict] = commit.get("tables", {})
-        self.progress: dict[str, int] = commit.get("progress", {})
+        self.progress: dict[str, Any] = commit.get("progress", {})
+
+    def has(self, table: str) -> bool:
+        return table in self.tables
+
+    def read_or(self, table: str, default: DataFrame) -> DataFrame:
+        return self.read(table) if self.has(table) else default
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of `table`, or only those in the named partitions."""
         if table not in self.tables:
             raise KeyError(f"The store at {self.location} has no table {table!r}.")
         schema = StructType.fromJson(self.tables[table]["schema"])
-        folders = [
-            f"{self.location}/{folder}"
-            for folder in self.tables[table]["folders"]
-            if partitions is None or _partition_of(folder) in partitions
-        ]
+        folders = self.tables[table]["folders"]
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        return self._read_folders(schema, folders)
+
+    def _read_folders(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*(f"{self.location}/{one}" for one in folders))
 
 
 class Transaction(Snapshot):
@@ -65,21 +76,21 @@ class Transaction(Snapshot):
 
     def create(self, table: str, rows: DataFrame) -> DataFrame:
         """Start `table` with `rows` unless it exists, and return it."""
-        return self.read(table) if table in self.tables else self.replace(table, rows)
+        return self.read(table) if self.has(table) else self.replace(table, rows)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of `table`, and return them as stored."""
-        folder = _unused_folder(table)
-        written = write_folder(rows, f"{self.location}/{folder}")
+        folder = self._write(table, rows)
+        written = self._read_folders(rows.schema, [folder])
         self._record(table, written.schema, [folder])
         return written
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to `table`, creating it if need be, and return the added rows as stored."""
         self._check_columns(table, rows)
-        folder = _unused_folder(table)
-        written = write_folder(rows, f"{self.location}/{folder}")
-        self._record(table, written.schema, [*self._folders(table), folder])
+        folder = self._write(table, rows)
+        written = self._read_folders(rows.schema, [folder])
+        self._record(table, written.schema, [*self._compacted(table, written.schema), folder])
         return written
 
     def forget(self, table: str) -> None:
@@ -97,8 +108,10 @@ class Transaction(Snapshot):
         writes += [partial(self.append, *write) for write in (append or {}).items()]
         run_concurrently(self.spark, writes)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition: Column) -> None:
-        """Replace the partitions that `rows` fall in and keep the others without rewriting them.
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition: Column, emptied: Collection[str] = ()
+    ) -> None:
+        """Replace the partitions that `rows` fall in or that are `emptied`; the others stay.
 
         `partition` must give a text that can stand in a folder name, such as `2024-05`.
         """
@@ -108,23 +121,65 @@ class Transaction(Snapshot):
         labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
         labelled.write.partitionBy(_PARTITION).parquet(path)
         written = [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
-        replaced = set(map(_partition_of, written))
+        replaced = {*map(_partition_of, written), *emptied}
         kept = [old for old in self._folders(table) if _partition_of(old) not in replaced]
         self._record(table, rows.schema, kept + written)
 
-    def take_up(self, rows: DataFrame, order: str) -> DataFrame | None:
-        """The rows beyond the progress in the column `order`, or None if there are none.
+    def note(self, subject: str, value: Any) -> None:
+        """Keep a small JSON value in the progress of this and later commits."""
+        self.changed |= self.progress.get(subject) != value
+        self.progress[subject] = value
 
-        The progress moves past them with the commit, so each row is taken up exactly once.
+    def reserve(self, source: str, job: str) -> str:
+        """Make `job` the only one that feeds `source` into this store, and return its name.
+
+        Two jobs would each apply the same rows under their own rules, and spoil each other's result.
+        """
+        subject = f"reader of {source}"
+        if (owner := self.progress.get(subject, job)) != job:
+            raise ConflictingJobsError(
+                f"{self.location} takes {source} by {owner}, and cannot also do so by {job}."
+            )
+        self.note(subject, job)
+        return job
+
+    def take_up(
+        self, rows: DataFrame, order: str, job: str, log: str | None = None
+    ) -> DataFrame | None:
+        """The rows beyond the progress of `job` in the column `order`, or None if there are none.
+
+        The progress moves past them with the commit, so each row is taken up exactly once. If the
+        job keeps the `order` of all its rows in the table `log`, stragglers are taken up as well.
         """
-        if order in self.progress:
-            rows = rows.where(F.col(order) > self.progress[order])
-        last = rows.agg(F.max(order)).first()[0]
+        subject = f"{order} reached by {job}"
+        reached = self.progress.get(subject)
+        first, last = rows.agg(F.min(order), F.max(order)).first()
         if last is None:
             return None
-        self.progress[order] = last
-        self.changed = True
-        return rows
+        self.note(subject, last if reached is None else max(last, reached))
+        if reached is None or first > reached:
+            return rows
+
+        is_beyond = F.col(order) > reached
+        if log is not None:
+            seen = self.read(log)
+            missed = materialize(not_yet_in(seen, rows.where(~is_beyond).select(order), order))
+            if not missed.isEmpty():
+                return rows.where(is_beyond).unionByName(rows.join(missed, order, "left_semi"))
+        return rows.where(is_beyond) if last > reached else None
+
+    def _write(self, table: str, rows: DataFrame) -> str:
+        folder = _unused_folder(table)
+        rows.write.parquet(f"{self.location}/{folder}")
+        return folder
+
+    def _compacted(self, table: str, schema: StructType) -> list[str]:
+        folders = self._folders(table)
+        if len(folders) < MAX_FOLDERS:
+            return folders
+        sizes = {one: files.size_in_bytes(self.spark, f"{self.location}/{one}") for one in folders}
+        by_size, half = sorted(folders, key=sizes.get), len(folders) // 2
+        return [*by_size[half:], self._write(table, self._read_folders(schema, by_size[:half]))]
 
     def _folders(self, table: str) -> list[str]:
         return self.tables[table]["folders"] if table in self.tables else []
@@ -134,8 +189,8 @@ class Transaction(Snapshot):
         self.changed = True
 
     def _check_columns(self, table: str, rows: DataFrame) -> None:
-        if table in self.tables:
-            stored = StructType.fromJson(self.tables[table]["schema"]).simpleString()
+        if self.has(table):
+            stored = self.read(table, partitions=()).schema.simpleString()
             if stored != rows.schema.simpleString():
                 raise ValueError(f"{table} holds {stored}, not {rows.schema.simpleString()}.")
 
@@ -143,10 +198,12 @@ class Transaction(Snapshot):
 class Store:
     """A folder of tables and their commits. Without a location it is new, in the shared folder."""
 
+    _COMMITS = "commits"
+
     def __init__(self, spark: SparkSession, location: str | None = None) -> None:
         self.spark = spark
         self.location = location or new_folder(spark, "store")
-        commits = files.list_names(spark, f"{self.location}/commits")
+        commits = files.list_names(spark, f"{self.location}/{self._COMMITS}")
         self._seen_version = int(commits[-1].removesuffix(".json")) if commits else 0
 
     def version(self) -> int:
@@ -167,8 +224,9 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes when it ends, unless it raises."""
         version = self.version()
-        transaction = Transaction(self.spark, self.location, self._commit(version))
-        yield transaction
+        transaction = self._begin(version)
+        with temporary_defaults(self.spark, SPLIT_SKEWED_JOINS):
+            yield transaction
         if transaction.changed:
             commit = {"tables": transaction.tables, "progress": transaction.progress}
             try:
@@ -188,7 +246,10 @@ class Store:
 
     def commit_path(self, version: int) -> str:
         """The JSON file that lists the folders and the progress of one commit."""
-        return f"{self.location}/commits/{version:012d}.json"
+        return f"{self.location}/{self._COMMITS}/{version:012d}.json"
+
+    def _begin(self, version: int) -> Transaction:
+        return Transaction(self.spark, self.location, self._commit(version))
 
     def _commit(self, version: int) -> dict:
         if version == 0:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardflow.operators.joins import lookup, narrowed
 from wardflow.sources.store import Store
 from wardflow.streaming.sinks import each_batch
+from wardflow.workspace import materialize
 
 ACCEPTED = "bookings"
 QUARANTINE = "orphan_bookings"
@@ -31,8 +32,8 @@ def check_and_store(bookings: DataFrame, places: DataFrame, store: Store) -> Dat
 
     def append(batch: DataFrame) -> None:
         with store.transaction() as tables:
-            if (waiting := tables.take_up(batch, _BATCH)) is not None:
-                rows = enrich(waiting.drop(_BATCH), places)
+            if (waiting := tables.take_up(batch, _BATCH, "checking bookings")) is not None:
+                rows = materialize(enrich(waiting.drop(_BATCH), places))
                 orphans, others = rows.where("is_orphan"), rows.where("NOT is_orphan")
                 tables.write_all(append={ACCEPTED: others, QUARANTINE: orphans})
 

@@ -1,34 +1,31 @@
 """File streams, and running a streaming job until it has caught up with its input."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter
 
-from wardflow.operators.ranks import part_number
 from wardflow.schemas import Table
-from wardflow.sources import files
+from wardflow.workspace import materialize, short_lived_intermediates
 
-# Makes a sink, with its checkpoint but without a trigger, from a stream.
-Sink = Callable[[DataFrame], DataStreamWriter]
-
-DEFAULT_DELIVERIES = 2
+DELIVERY_ROWS = 1_000_000_000
 _MAX_FILES_PER_BATCH = 10_000
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under `inbox`.
+def read_table_stream(
+    spark: SparkSession, data_dir: str, table: Table, whole: bool = False
+) -> DataFrame:
+    """An input table's own files as a stream, without a copy.
 
-    Each batch takes all files that are there. So deliveries that appear whole and in order, such as
-    folders renamed into place, are never torn apart or swapped.
+    Files come in no useful order. A job that needs one asks for `whole` batches, which hold all
+    files that it has not seen, and works through each with `in_deliveries`.
     """
-    return _reader(spark, table).option("recursiveFileLookup", "true").parquet(inbox)
-
-
-def read_table_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """An input table's own files as a stream, in no particular order and without a copy."""
-    reader = _reader(spark, table).option("maxFilesPerTrigger", _MAX_FILES_PER_BATCH)
+    # By default Spark would skip a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+    if not whole:
+        reader = reader.option("maxFilesPerTrigger", _MAX_FILES_PER_BATCH)
     # The braces make the path a pattern, which may match a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{table.name}}}.parquet")
 
@@ -42,39 +39,22 @@ def catch_up(sink: DataStreamWriter) -> None:
         query.stop()
 
 
-def backfill(
-    rows: DataFrame,
-    table: Table,
-    order: str,
-    location: str,
-    sink: Sink,
-    deliveries: int = DEFAULT_DELIVERIES,
+def in_deliveries(
+    batch: DataFrame, order: str, apply: Callable[[DataFrame], None], max_rows: int = DELIVERY_ROWS
 ) -> None:
-    """Pass a stored table through a streaming job that needs its rows in ascending `order`.
+    """Pass a batch to `apply` in ascending ranges of `order`, of about `max_rows` rows at most.
 
-    The rows are cut into ranges of `order` in one pass. The ranges then enter `<location>/inbox`
-    one at a time, and the job catches up with each. A stopped backfill goes on where it was, and
-    live deliveries can follow through the same inbox.
+    So a long backlog commits piece by piece. Several ranges are sorted once beforehand, which lets
+    each of them skip the others' files. Rows of equal order stay together.
     """
-    spark = rows.sparkSession
-    waiting, inbox = f"{location}/backfill", f"{location}/inbox"
-    if not files.exists(spark, waiting):
-        draft = files.draft_beside(waiting)
-        _number_deliveries(rows, order, deliveries).write.partitionBy("delivery").parquet(draft)
-        files.publish(spark, draft, waiting)
-    if files.exists(spark, inbox):
-        catch_up(sink(read_inbox(spark, inbox, table)))
-    for delivery in files.list_names(spark, waiting):
-        files.publish(spark, f"{waiting}/{delivery}", f"{inbox}/{delivery}")
-        catch_up(sink(read_inbox(spark, inbox, table)))
-
-
-def _reader(spark: SparkSession, table: Table) -> DataStreamReader:
-    # By default Spark would skip a file that is a week older than the newest it has seen.
-    return spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
-
-
-def _number_deliveries(rows: DataFrame, order: str, deliveries: int) -> DataFrame:
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(order, shares, 20 * deliveries)).first()[0] or []
-    return rows.withColumn("delivery", F.lpad(part_number(order, ends).cast("string"), 6, "0"))
+    n_deliveries = math.ceil(batch.count() / max_rows)
+    ends = []
+    if shares := [number / n_deliveries for number in range(1, n_deliveries)]:
+        batch = materialize(batch.repartitionByRange(order).sortWithinPartitions(order))
+        ends = batch.agg(F.percentile_approx(order, shares, 100 * n_deliveries)).first()[0]
+
+    is_waiting = F.lit(True)
+    for is_due in [*(F.col(order) <= end for end in sorted(set(ends))), F.lit(True)]:
+        with short_lived_intermediates(batch.sparkSession):
+            apply(batch.where(is_waiting & is_due))
+        is_waiting = ~is_due

@@ -12,15 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardflow.session import SPLIT_SKEWED_JOINS, temporary_defaults
 from wardflow.sources.store import Store
 from wardflow.workspace import short_lived_intermediates
 
 
-def stream_folder(store: Store, name: str) -> str:
-    """Where one of the streams that feed `store` keeps its checkpoint and its inbox."""
-    return f"{store.location}/streams/{name}"
-
-
 def each_batch(
     stream: DataFrame,
     store: Store,
@@ -34,8 +30,9 @@ def each_batch(
     """
 
     def run(batch: DataFrame, number: int) -> None:
-        with short_lived_intermediates(store.spark):
+        splitting = temporary_defaults(batch.sparkSession, SPLIT_SKEWED_JOINS)
+        with splitting, short_lived_intermediates(store.spark):
             apply(batch.withColumn(number_as, F.lit(number)) if number_as else batch)
 
     sink = stream.writeStream.foreachBatch(run)
-    return sink.option("checkpointLocation", f"{stream_folder(store, name)}/checkpoint")
+    return sink.option("checkpointLocation", f"{store.location}/streams/{name}/checkpoint")
