@@ -51,7 +51,8 @@ class Clinic:
         return bag(self.spark.sql(f"SELECT {columns} FROM {self.name}.{table}"))
 
     def input_files(self):
-        return {file: file.read_bytes() for file in Path(self.data_dir).rglob("*") if file.is_file()}
+        found = Path(self.data_dir).rglob("*")
+        return {file: file.read_bytes() for file in found if file.is_file()}
 
 
 @pytest.fixture
@@ -78,7 +79,8 @@ def test_a_day_in_one_database(clinic, opener, options):
     clinic.run(audit.update_where, condition="medication_id = 21", value="0")
     refused = clinic.run(stock.take_dosage, medication_id=21)
     assert refused.first().outcome == "Insufficient medication dosage."
-    assert clinic.select("entry_kind, name, dosage_before, dosage_after", "medication_changes") == bag(
+    logged = clinic.select("entry_kind, name, dosage_before, dosage_after", "medication_changes")
+    assert logged == bag(
         [
             ("single_call", "Testol", 5, 4),
             ("call", "Testol", 4, 2),

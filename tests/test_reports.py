@@ -44,7 +44,10 @@ EXPECTED = {
     ),
     reports.patient_diagnosis_links: ("*", [(2, 2)]),
     reports.patient_medication_links: ("*", [(1, 1), (2, 2), (3, 3)]),
-    reports.patient_visit_links: ("*", [(1, 1, "Ash", "2024-08-01", 60), (3, 3, " ASH", "soon", 44)]),
+    reports.patient_visit_links: (
+        "*",
+        [(1, 1, "Ash", "2024-08-01", 60), (3, 3, " ASH", "soon", 44)],
+    ),
     reports.patient_visit_report: (
         "*",
         [("Ann", "Ash", "2024-08-01", 60), ("ann", " ASH", "soon", 44)],

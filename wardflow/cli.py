@@ -65,9 +65,12 @@ def folder_jobs() -> dict[str, Job]:
     return {name: job for module in _FOLDER_MODULES for name, job in _jobs_in(module).items()}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job, and show or save its result. A refusal is reported with the exit code 1."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, only: ModuleType | None = None) -> int:
+    """Run one job, and show or save its result. A refusal is reported with the exit code 1.
+
+    With `only`, the jobs on offer are those of that module.
+    """
+    options = vars(_parser(only).parse_args(argv))
     job, source, output, show = (options.pop(name) for name in ("job", "source", "output", "show"))
     spark = build_session(options.pop("master"))
     try:
@@ -88,10 +91,11 @@ def _jobs_in(module: ModuleType) -> dict[str, Job]:
         name: value
         for name, value in vars(module).items()
         if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+        if inspect.signature(value).return_annotation is DataFrame
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(only: ModuleType | None) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; by default the configured one")
     common.add_argument("--output", help="save the result to this new Parquet folder")
@@ -99,11 +103,10 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="wardflow", description="Clinic records on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    sources = (
-        (folder_jobs(), {"metavar": "data_dir", "help": "folder with the <table>.parquet inputs"}),
-        (_jobs_in(remote), {"metavar": "url", "help": "JDBC URL", "type": _connection}),
-    )
-    for jobs, source in sources:
+    folder = {"metavar": "data_dir", "help": "folder with the <table>.parquet inputs"}
+    url = {"metavar": "url", "help": "JDBC URL", "type": _connection}
+    sources = [(folder_jobs(), folder), (_jobs_in(remote), url)]
+    for jobs, source in [(_jobs_in(only), folder)] if only else sources:
         for name, job in jobs.items():
             about = inspect.getdoc(job)
             command = commands.add_parser(

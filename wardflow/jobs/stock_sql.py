@@ -144,7 +144,8 @@ WITH RECURSIVE entries AS MATERIALIZED (
                    dosage AS units, changed_at AS change_time
             FROM medication_updates
             UNION
-            SELECT 'call', request_id, medication_id, NULL, amount, requested_at FROM dosage_requests
+            SELECT 'call', request_id, medication_id, NULL, amount, requested_at
+            FROM dosage_requests
         )
     )
 ), states AS (

@@ -67,7 +67,7 @@ def stream_dispense_late(
     location: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Serve calls that arrive out of order or twice, each once and against the stock of that time."""
+    """Serve calls that arrive out of order or twice, each once and as the stock then stands."""
     store = open_store(spark, location, database)
     serve = Dispensary(store, read_table(spark, data_dir, MEDICATIONS)).serve_on_arrival
     _stream_in_order(store, "dispense_late", data_dir, REQUEST_ARRIVALS, serve, delivery_rows)

@@ -37,9 +37,10 @@ def enforce_constraints(
 ) -> DataFrame:
     """Move all tables into a database under every rule, and list the rows that it quarantined."""
     store = DatabaseStore(Database.create(spark, database, location))
+    options = prefix_length, check_foreign_keys
     inputs = {
-        constraints.enforced(one, prefix_length, check_foreign_keys): read_table(spark, data_dir, one)
-        for one in (*BASE_TABLES, NEW_VISITS)
+        constraints.enforced(table, *options): read_table(spark, data_dir, table)
+        for table in (*BASE_TABLES, NEW_VISITS)
     }
     constraints.migrate(store, inputs)
     return stack(
@@ -112,7 +113,7 @@ def archive_inactive_patients(
     location: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Archive the patients not seen since `cutoff`, by default half a year ago, with their records."""
+    """Archive the records of patients not seen since `cutoff`, by default half a year ago."""
     cutoff = cutoff or spark.range(1).select(F.add_months(F.current_date(), -6)).first()[0]
     store = open_store(spark, location, database)
     inputs = {table: read_table(spark, data_dir, table) for table in upkeep.ARCHIVED_TABLES}

@@ -48,8 +48,11 @@ APPEND_MEDICATIONS = _whole_or_nothing("medications", "unique_prefix", _TAKEN_PR
 
 MERGE_DUPLICATE_PATIENTS = f"""
 WITH groups AS MATERIALIZED ({PATIENT_IDENTITY_GROUPS}),
-links AS (SELECT group_id, count(*) AS n FROM patient_links JOIN groups USING (patient_id) GROUP BY 1),
-bookings AS (SELECT group_id, count(*) AS n FROM new_visits JOIN groups USING (patient_id) GROUP BY 1)
+links AS (
+    SELECT group_id, count(*) AS n FROM patient_links JOIN groups USING (patient_id) GROUP BY 1
+), bookings AS (
+    SELECT group_id, count(*) AS n FROM new_visits JOIN groups USING (patient_id) GROUP BY 1
+)
 SELECT patients.*, group_size AS n_records, coalesce(links.n, 0) AS n_links,
        coalesce(bookings.n, 0) AS n_bookings
 FROM patients
@@ -62,7 +65,8 @@ WHERE patient_id = group_id
 # Compares all pairs of spellings, at the first position at which they differ.
 STANDARDIZE_DIAGNOSES = """
 WITH spelled AS (
-    SELECT diagnoses_id, nullif(lower(trim(split_part(diagnosis_result, ':', 1), ' ')), '') AS spelling
+    SELECT diagnoses_id,
+           nullif(lower(trim(split_part(diagnosis_result, ':', 1), ' ')), '') AS spelling
     FROM diagnoses
 ), counted AS (
     SELECT spelling, count(*) AS n FROM spelled WHERE spelling IS NOT NULL GROUP BY spelling

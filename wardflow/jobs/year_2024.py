@@ -1,4 +1,4 @@
-"""Repeatable runs, for the books of 2024, of the jobs that otherwise go by the clock or by chance."""
+"""Repeatable runs for the books of 2024, of jobs that otherwise go by the clock or by chance."""
 
 from datetime import date, datetime
 

@@ -46,7 +46,7 @@ def forecast_demand(requests: DataFrame, medications: DataFrame, start: date) ->
 
 
 def _periods(requests: DataFrame, start: date) -> DataFrame:
-    """Per medication, the `units` of each period with demand. Period n is the n-th before `start`."""
+    """Per medication, the `units` of each period with demand, counted back from `start`."""
     period = F.ceil(F.datediff(date_literal(start), stock.request_date()) / PERIOD_DAYS)
     history = F.map_from_entries(F.sort_array(F.collect_list(F.struct("period", "units"))))
     return (

@@ -117,7 +117,8 @@ def _blocks() -> list[Sequence[Column]]:
 
 def _candidates(records: DataFrame) -> DataFrame:
     keys = [
-        F.when(~any_of([part.isNull() for part in block]), F.xxhash64(*block)) for block in _blocks()
+        F.when(~any_of([part.isNull() for part in block]), F.xxhash64(*block))
+        for block in _blocks()
     ]
     blocked = records.withColumn("blocks", F.array_distinct(F.array_compact(F.array(*keys))))
     copies = links_to_first(blocked.where(F.size("blocks") > 0), "patient_id", [F.struct(*FIELDS)])
@@ -127,7 +128,7 @@ def _candidates(records: DataFrame) -> DataFrame:
     members = distinct.select(F.explode("blocks").alias("block"), "patient_id")
     shared = members.groupBy("block").count().where(F.col("count") > 1)
     members = materialize(lookup(members, shared, "block", "left_semi"))
-    pairs = tiled_join(members.toDF("block", "patient_a"), members.toDF("block", "patient_b"), "block")
+    pairs = tiled_join(*(members.toDF("block", side) for side in copies.columns), "block")
     return copies.union(pairs.where("patient_a < patient_b").select(copies.columns).distinct())
 
 

@@ -89,7 +89,8 @@ def settle_requests(
         running = _NULL
         for batch, new_openings in _in_order(batches, key, order):
             balances, running = _fold(_longs(batch[amount]), new_openings, running)
-            batch = batch.append_column("balance_before", pa.array(balances, mask=balances == _NULL))
+            before = pa.array(balances, mask=balances == _NULL)
+            batch = batch.append_column("balance_before", before)
             is_last = np.append(new_openings != _CARRY_ON, True)[1:]
             yield batch.filter(is_last) if closing_only else batch
 
@@ -149,11 +150,13 @@ def _hot_openings(
     group = [segments.key, SEGMENT]
     hot = requests.where(segments.is_hot).select(segments.key, segments.order, amount)
     hot = segments.assign(hot.distinct() if segments.heavy_copies else hot)
-    hot = materialize_bucketed(hot.repartition(shuffle_partitions(hot.sparkSession), *group), *group)
+    hot = hot.repartition(shuffle_partitions(hot.sparkSession), *group)
+    hot = materialize_bucketed(hot, *group)
     place = F.col("account").alias(segments.key), F.col("segment").cast("int").alias(SEGMENT)
     widest = _MAX_OPENINGS // (2 * (len(segments.cuts) + 1))
 
-    to_try, chained, is_retried, n_unsettled = hot.join(F.broadcast(openings), group[0]), None, None, 0
+    to_try = hot.join(F.broadcast(openings), segments.key)
+    chained, is_retried, n_unsettled = None, None, 0
     for done in count(1):
         reach = min(_REACHES[min(done, len(_REACHES)) - 1], widest)
         trials, earlier = _try_segments(to_try, segments, amount, reach), chained

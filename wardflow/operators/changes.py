@@ -5,8 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.operators.integrity import any_of
 from wardflow.operators.joins import narrowed
 
+_RANGE_BITS = 5
+
 
 def update_rows(
     rows: DataFrame, condition: Column | str, assignments: Mapping[str, Column | str]
@@ -46,12 +49,17 @@ def replace_keys(rows: DataFrame, keys: DataFrame, replacements: DataFrame) -> D
 
 
 def not_yet_in(log: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The distinct `rows` whose `key` the much larger `log` lacks.
+    """The distinct `rows` whose integer `key` the much larger `log` lacks.
 
-    Files of the log that lie outside the rows' range of keys are skipped.
+    Only files of the log near those keys are read. The keys are summed up as a few ranges, so that
+    one old copy among new rows does not call for everything in between.
     """
     lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    nearby = log.select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    if lowest is None:
+        return rows.distinct()
+    stretch = F.shiftright(key, max((highest - lowest).bit_length() - _RANGE_BITS, 0))
+    ranges = rows.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    nearby = log.select(key).where(any_of([F.col(key).between(*ends) for _, *ends in ranges]))
     return rows.distinct().join(narrowed(nearby, rows, key), key, "left_anti")
 
 
@@ -76,7 +84,8 @@ def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 
 def _first_per_key(rows: DataFrame, key: str, order: Column) -> DataFrame:
-    numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy(order)))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    numbered = rows.withColumn("_place", place)
     return numbered.where(F.col("_place") == 1).drop("_place")
 
 

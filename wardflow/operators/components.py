@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """Every `node` with a neighbor, and as its `label` the one node that stands for its component."""
+    """Every `node` with a neighbor, and as `label` the one node that stands for its component."""
     edges, n_edges = _distinct_edges(edges)
     if not n_edges:
         return edges.toDF("node", "label")

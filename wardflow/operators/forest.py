@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.errors import DepthLimitError
+from wardflow.operators.segments import Segments
 from wardflow.operators.sets import stack
-from wardflow.workspace import materialize, materialize_measured
+from wardflow.workspace import materialize, materialize_measured, release
 
 # Where a node's path has led so far.
 _ROOT, _DANGLING, _CLIMBING = 0, 1, 2
@@ -85,23 +86,25 @@ class Forest:
         """Roll up the rooted nodes, given the `group` of each `node`.
 
         Gives each `node` its `children`, `descendants` and `height`, and the number of distinct
-        `groups` among itself and its descendants. Counts are merged per node and group after every
-        jump, so a root holds one row per group, not one per descendant.
+        `groups` among itself and its descendants. In depth-first order a subtree's members of one
+        group follow each other. So each counts 1, and 1 is taken off where it meets the one before
+        it; that needs a row per node, however deep the tree and however many groups there are.
         """
-        counts = self.rooted().join(groups, "node")
-        counts = counts.select("node", "group", F.lit(1).alias("size"), F.lit(0).alias("distance"))
-        for power in range(len(self.jumps)):
-            counts = (
-                self._stay_and_jump(counts, power)
-                .groupBy("node", "group")
-                .agg(F.sum("size").alias("size"), F.max("distance").alias("distance"))
-            )
-        with_children = stack([counts, self.parents.toDF("child", "node")])
-        totals = with_children.groupBy("node").agg(
+        members = materialize(self.rooted().join(groups, "node"))
+        sizes = materialize(self._sum_below(members.select("node", F.lit(1).alias("total"))))
+        meetings = self._meet(_successive(members.join(self._depth_first_places(sizes), "node")))
+        marks = members.select("node", F.col("group").isNotNull().cast("int").alias("total"))
+        distinct = self._sum_below(marks.union(meetings.select("node", F.lit(-1))))
+        figures = [
+            sizes,
+            distinct.select("node", F.col("total").alias("groups")),
+            self.parents.toDF("child", "node"),
+        ]
+        totals = stack(figures).groupBy("node").agg(
             F.count("child").alias("children"),
-            (F.sum("size") - 1).alias("descendants"),
+            (F.sum("total") - 1).alias("descendants"),
             F.max("distance").alias("height"),
-            F.count("group").alias("groups"),
+            F.sum("groups").alias("groups"),
         )
         return totals.where(F.col("descendants").isNotNull())
 
@@ -167,6 +170,30 @@ class Forest:
             .drop("jumped")
         )
 
+    def _sum_below(self, values: DataFrame) -> DataFrame:
+        """Per `node`, the `total` of its subtree's values and the greatest `distance` to one."""
+        sums = values.withColumn("distance", F.lit(0))
+        for power in range(len(self.jumps)):
+            sums = (
+                self._stay_and_jump(sums, power)
+                .groupBy("node")
+                .agg(F.sum("total").alias("total"), F.max("distance").alias("distance"))
+            )
+        return sums
+
+    def _depth_first_places(self, sizes: DataFrame) -> DataFrame:
+        """Each `node` has its `place` behind its parent and the subtrees of its elder siblings."""
+        family = materialize(sizes.join(self.parents, "node", "left"))
+        siblings = Segments.plan(family, "top", "node")
+        places = siblings.with_total_before(family, "place", F.col("total"))
+        places = places.select("node", (F.col("place") + 1).alias("place"))
+        for power in range(len(self.jumps)):
+            places = materialize(places)
+            above = self._jump(places, "node", power, "above")
+            above = above.join(places.toDF("above", "further"), "above", "left")
+            places = above.select("node", (F.col("place") + F.zeroifnull("further")).alias("place"))
+        return places
+
     def _meet(self, pairs: DataFrame) -> DataFrame:
         """The `node` and `depth` where `one` meets `other`, who starts `lead` steps higher."""
         powers = list(reversed(range(len(self.jumps))))
@@ -197,6 +224,22 @@ class Forest:
         )
 
 
+def _successive(members: DataFrame) -> DataFrame:
+    """Each member with the one before it in its `group` and tree, as `Forest._meet` takes them."""
+    members = materialize(members)
+    in_order = Segments.plan(members, "group", "place")
+    paired = in_order.with_previous(members, "before", "depth", "node", "root")
+    both = F.struct("depth", "node", "root"), F.col("before")
+    lower, higher = F.greatest(*both), F.least(*both)
+    return paired.where("group IS NOT NULL AND root = before.root").select(
+        "group",
+        lower["node"].alias("one"),
+        higher["node"].alias("other"),
+        higher["depth"].alias("depth"),
+        (lower["depth"] - higher["depth"]).alias("lead"),
+    )
+
+
 def _double(paths: DataFrame) -> DataFrame:
     """Extend each unfinished path by the path of the node that it has reached."""
     is_climbing = F.col("state") == _CLIMBING
@@ -222,7 +265,7 @@ def _cycle_members(parents: DataFrame) -> DataFrame:
     pointer leads to. When a pass changes neither, only whole cycles are left and each has been
     walked all the way.
     """
-    pointers = parents.withColumn("smallest", F.col("node"))
+    pointers = stored = parents.withColumn("smallest", F.col("node"))
     while True:
         targets = pointers.select(F.col("top").alias("node"), F.lit(True).alias("is_target"))
         doubled = (
@@ -238,6 +281,8 @@ def _cycle_members(parents: DataFrame) -> DataFrame:
         )
         changed = F.count_if(F.col("is_lowered") | F.col("is_target").isNull())
         doubled, counts = materialize_measured(doubled, changed=changed)
+        release(stored)
+        stored = doubled
         pointers = doubled.where("is_target").select("node", "top", "smallest")
         if not counts["changed"]:
             return pointers.drop("top")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardflow.errors import IntegrityError
 from wardflow.functions.text import insensitive, prefix
 from wardflow.operators.joins import lookup, narrowed
+from wardflow.operators.sets import stack
 from wardflow.schemas import ForeignKey, Rules, Table, UniquePrefix
 
 
@@ -93,11 +94,11 @@ def require_valid_keys(rows: DataFrame, table: Table) -> None:
 def with_faults(
     offered: DataFrame, stored: DataFrame, rules: Rules, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Add the `reason` why a table that holds `stored` would refuse each row, or null, and `cause_id`.
+    """Add why a table that holds `stored` would refuse each row: `reason` and `cause_id`, or null.
 
     The first of these applies. `not_null`: a required column is null. `primary_key`: the key, which
-    is the cause, is stored or offered twice. `foreign_key`: the cause names no row of the `parents`.
-    `unique_prefix`: the cause is a stored row, or an accepted one with a lower key, with that prefix.
+    is the cause, is stored or offered twice. `foreign_key`: the cause is not among the `parents`.
+    `unique_prefix`: the cause, a stored row or an accepted one with a lower key, has that prefix.
     """
     key = rules.primary_key
     if len(rules.unique_prefixes) > bool(key):
@@ -135,7 +136,7 @@ def _prefix_holders(stored: DataFrame, offered: DataFrame, start: Column, key: s
         rows.select(start, F.struct(F.lit(rank).alias("rank"), key).alias("claim"))
         for rank, rows in enumerate((stored, offered))
     ]
-    spellings = DataFrame.union(*claims).dropna().groupBy("_start").agg(F.min("claim").alias("claim"))
+    spellings = stack(claims).dropna().groupBy("_start").agg(F.min("claim").alias("claim"))
     spellings = spellings.withColumn("prefix", insensitive(F.col("_start")))
     holders = spellings.groupBy("prefix").agg(F.min("claim")[key].alias("_match"))
     return spellings.join(holders, "prefix").select("_start", "_match")

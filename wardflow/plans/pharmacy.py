@@ -65,9 +65,10 @@ def _with_account(calls: DataFrame, states: DataFrame) -> DataFrame:
     """
     moment = ["medication_id", "clock"]
     begun = states.select(*moment, F.struct("update_id", "account").alias("state"))
-    moments = stack([begun, calls.select(moment)]).groupBy(moment).agg(F.max("state").alias("state"))
+    moments = stack([begun, calls]).groupBy(moment).agg(F.max("state").alias("state"))
     moments = materialize(moments)
-    timeline = Segments.plan(moments, *moment).with_highest_so_far(moments, "latest", F.col("state"))
+    segments = Segments.plan(moments, *moment)
+    timeline = segments.with_highest_so_far(moments, "latest", F.col("state"))
     # As a struct, a null clock is a key like any other.
     accounts = timeline.select(F.struct(*moment).alias("moment"), "latest.account").dropna()
     found = lookup(calls.withColumn("moment", F.struct(*moment)), accounts, "moment")

@@ -16,7 +16,7 @@ def condition_spelling() -> Column:
 def standard_names(diagnoses: DataFrame, ratio: float = 5.0) -> DataFrame:
     """Each `spelling` with its `n_diagnoses` and its `condition_name`.
 
-    That is its commonest neighbor, if that is `ratio` times as common, and otherwise itself. Ties go
+    That is its commonest neighbor, if that is `ratio` times as common, and else itself. Ties go
     to the smallest. Neighbors are one insertion, deletion, replacement or swap apart.
 
     No pairs are formed: all spellings that fit one pattern are neighbors, so the best is a minimum.
@@ -66,7 +66,8 @@ def _patterns(counted: DataFrame) -> DataFrame:
         return F.when(at + n_covered <= F.length(spelling), whole)
 
     pair = F.substring(spelling, at + 1, 2)
-    patterns = pattern(0, F.lit("")), pattern(1, F.lit("")), pattern(2, F.least(pair, F.reverse(pair)))
+    wildcard, unordered = F.lit(""), F.least(pair, F.reverse(pair))
+    patterns = pattern(0, wildcard), pattern(1, wildcard), pattern(2, unordered)
     positions = counted.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(spelling))))
     return positions.select(
         "number",

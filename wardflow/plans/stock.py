@@ -54,7 +54,8 @@ def arrival_ledger(arrivals: DataFrame, medications: DataFrame, highest: DataFra
     segments = Segments.plan(arrivals, "medication_id", "arrival_id")
     entries = segments.reusable(ledger(arrivals, medications, segments))
     ranked = segments.with_highest_so_far(entries, "so_far", F.col("request_id"))
-    is_late = (F.col("status") != NOT_FOUND) & (F.greatest("so_far", "highest") > F.col("request_id"))
+    is_overtaken = F.greatest("so_far", "highest") > F.col("request_id")
+    is_late = (F.col("status") != NOT_FOUND) & is_overtaken
     marked = lookup(ranked, highest, "medication_id", "left").withColumn("is_late", is_late)
     return marked.select(ARRIVAL_LEDGER_COLUMNS.fieldNames())
 
@@ -82,7 +83,9 @@ def closing_stock(
     return joined.withColumn("dosage", dosage).drop("closing", "moved")
 
 
-def audit_trail(entries: DataFrame, medications: DataFrame, key: str = "medication_id") -> DataFrame:
+def audit_trail(
+    entries: DataFrame, medications: DataFrame, key: str = "medication_id"
+) -> DataFrame:
     """One audit row for each entry that changed a stock from one number to another."""
     return (
         entries.where(F.col("dosage_before") != F.col("dosage_after"))

@@ -16,7 +16,7 @@ from wardflow.workspace import materialize
 
 
 def enforced(table: Table, prefix_length: int | None = 1, check_foreign_keys: bool = True) -> Table:
-    """`table` with the rules to enforce. Without a `prefix_length`, medication names may collide."""
+    """`table` with the rules to enforce. Without a `prefix_length`, any names may start alike."""
     rules = table.rules if check_foreign_keys else replace(table.rules, foreign_keys=())
     if table.name == MEDICATIONS.name and prefix_length is not None:
         rules = replace(rules, unique_prefixes=(UniquePrefix("medication_name", prefix_length),))
@@ -58,7 +58,8 @@ def migrate(store: Store, inputs: Mapping[Table, DataFrame]) -> None:
         if not ready:
             raise ValueError(f"The foreign keys of {', '.join(waiting)} form a cycle.")
         with store.transaction() as tables:
-            run_concurrently(store.spark, [partial(move, tables, waiting.pop(t.name)) for t in ready])
+            run_concurrently(store.spark, [partial(move, tables, table) for table in ready])
+        waiting = {name: table for name, table in waiting.items() if table not in ready}
 
 
 def _check(tables: Transaction, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,8 @@ from wardflow.sources.delimited import read_delimited, text_columns, write_delim
 def next_dump(spark: SparkSession, location: str) -> str:
     """The folder for a new dump: `dump-000001` under `location`, then `dump-000002` and so on."""
     earlier = (re.fullmatch(r"dump-(\d+)", name) for name in files.list_names(spark, location))
-    return f"{location}/dump-{max((int(found[1]) for found in earlier if found), default=0) + 1:06d}"
+    last = max((int(found[1]) for found in earlier if found), default=0)
+    return f"{location}/dump-{last + 1:06d}"
 
 
 def dump_and_verify(rows: DataFrame, table: Table, location: str) -> DataFrame:

@@ -49,7 +49,8 @@ class Formulary(Stockroom):
 
     def update_log(self, kind: str = audit.EDIT) -> DataFrame:
         """The audit rows of one kind of edit, with the `update_id` of those that have one."""
-        return self.audit_log(kind).withColumnRenamed("entry_id", "update_id").to(UPDATE_LOG_COLUMNS)
+        logged = self.audit_log(kind).withColumnRenamed("entry_id", "update_id")
+        return logged.to(UPDATE_LOG_COLUMNS)
 
     def merged_stock(self) -> DataFrame:
         """The medications as they are now, each with the `last_update_id` merged into it."""
@@ -77,7 +78,7 @@ class Formulary(Stockroom):
 
 
 def _merged(tables: Transaction, old: DataFrame, updates: DataFrame) -> DataFrame:
-    """`old` after the updates that are newer than those merged before, which are noted as merged."""
+    """`old` after the updates that are newer than those merged before. Their ids are recorded."""
     _VERSIONS.create(tables, _unedited(tables.read(STOCK.name)))
     versions = _VERSIONS.around(tables, updates)
     offered = updates.select("medication_id", F.col("update_id").alias("last_update_id"))

@@ -28,7 +28,7 @@ class PatientRegister:
     """Keeps the patients, and the rows that were refused, in one store.
 
     In a table that the register starts, each patient carries the `batch_id` that brought them, null
-    for the original ones. Refused rows are kept whole in the quarantine, with a `verdict`. One store
+    for the original ones. Refused rows are kept whole in the quarantine, with a `verdict`. A store
     takes its intake in only one way, and raises `ConflictingJobsError` for any other.
     """
 

@@ -60,7 +60,8 @@ class Snapshot:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls)
-        return self.spark.read.schema(schema).parquet(*(f"{self.location}/{one}" for one in folders))
+        paths = (f"{self.location}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Transaction(Snapshot):
@@ -133,7 +134,7 @@ class Transaction(Snapshot):
     def reserve(self, source: str, job: str) -> str:
         """Make `job` the only one that feeds `source` into this store, and return its name.
 
-        Two jobs would each apply the same rows under their own rules, and spoil each other's result.
+        Two jobs would apply the same rows under different rules, and spoil each other's result.
         """
         subject = f"reader of {source}"
         if (owner := self.progress.get(subject, job)) != job:
