@@ -90,7 +90,8 @@ def encode(
         partial(_form_blocks, block_words=block_words),
         "doc_ids array<long>, lengths array<int>, slots binary, words binary, n_distinct long",
     )
-    blocks = materialize_bucketed(packed.withColumn("block", F.monotonically_increasing_id()), "block")
+    numbered = packed.withColumn("block", F.monotonically_increasing_id())
+    blocks = materialize_bucketed(numbered, "block")
 
     n_asked = blocks.agg(F.sum("n_distinct")).first()[0] or 0
     n_buckets = n_asked // bucket_words + 1
@@ -170,7 +171,7 @@ def _answer(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterato
 
 def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
     encode_some = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-    encodings = (encode_some(words[at : at + 1024].to_pylist()) for at in range(0, len(words), 1024))
+    encodings = (encode_some(words.slice(at, 1024).tolist()) for at in range(0, len(words), 1024))
     return pa.array((word.ids for word in chain.from_iterable(encodings)), pa.list_(pa.int32()))
 
 
@@ -234,7 +235,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
 
 
-def _messages(blocks: Iterable[int], buckets: Iterable[int], content: list[bytes]) -> pa.RecordBatch:
+def _messages(blocks: list[int], buckets: Iterable[int], content: list[bytes]) -> pa.RecordBatch:
     return pa.record_batch({"block": blocks, "bucket": buckets, "content": content})
 
 

@@ -142,14 +142,14 @@ def format_conversations(turns: DataFrame, template: Template | None = None) ->
 def _run_machine(parts: DataFrame, template: Template) -> DataFrame:
     """Step through the `roles` of each part, from the state in which the part before it ends."""
     roles = F.col("roles")
-    allowed = F.transform(roles, lambda role, i: (i == 0) | template.allows(F.get(roles, i - 1), role))
+    steps = F.transform(roles, lambda new, i: (i == 0) | template.allows(F.get(roles, i - 1), new))
     summaries = parts.select(
         "conversation",
         "part",
         F.size(roles).alias("n_turns"),
         roles[0].alias("first_role"),
         F.element_at(roles, -1).alias("state"),
-        (F.nullif(F.array_position(allowed, False), F.lit(0)) - 1).alias("inner_fault"),
+        (F.nullif(F.array_position(steps, False), F.lit(0)) - 1).alias("inner_fault"),
     )
 
     so_far = Window.partitionBy("conversation").orderBy("part")

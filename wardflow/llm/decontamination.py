@@ -167,7 +167,8 @@ def _words(texts: pa.Array) -> Words:
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "question", "answer"):
-        questions, answers = (_words(batch[part]).names_by_text() for part in ("question", "answer"))
+        questions = _words(batch["question"]).names_by_text()
+        answers = _words(batch["answer"]).names_by_text()
         yield pa.record_batch(
             {
                 "item_id": batch["item_id"],

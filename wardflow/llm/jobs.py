@@ -46,6 +46,7 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the items of the benchmark, each as a question and an answer."""
     return decontamination.questions_and_answers(tables.read(spark, data_dir, "benchmark"))
 
 
@@ -118,5 +119,5 @@ def shard_documents(
     """Write the documents as shards under a byte limit, and list where each one went."""
     docs = tables.read(spark, data_dir, "documents")
     written = sharding.write_shards(docs, location or new_folder(spark, "shards"), max_bytes)
-    depth = F.length("shard") - 1
-    return written.select("doc_id", "shard", depth.alias("depth"), sharding.row_bytes().alias("bytes"))
+    depth = (F.length("shard") - 1).alias("depth")
+    return written.select("doc_id", "shard", depth, sharding.row_bytes().alias("bytes"))

@@ -90,7 +90,7 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
     def _logits(self, windows: np.ndarray) -> np.ndarray:
-        peaks = np.empty((len(windows), len(self.filter_bias)), np.float32)
+        peaks = np.empty((len(windows), len(self.filter_bias)), self.filters.dtype)
         for start in range(0, len(windows), _BATCH_WINDOWS):
             batch = slice(start, start + _BATCH_WINDOWS)
             peaks[batch] = self._convolve(windows[batch])[-1].max(axis=0)
@@ -169,7 +169,8 @@ def _excerpts(labelled: DataFrame, max_texts: int) -> DataFrame:
     start = 1 + (lot(F.length("text"), "text") * (spare + 1)).cast("int")
     return (
         labelled.where((rank * len(counts) < max_texts) & F.col("text").rlike(_LETTER))
-        .select(rank.alias("rank"), "lang", F.substring("text", start, _EXCERPT_CHARS).alias("text"))
+        .select(rank, "lang", F.substring("text", start, _EXCERPT_CHARS))
+        .toDF("rank", "lang", "text")
         .orderBy("rank", "lang", "text")
         .limit(max_texts)
     )

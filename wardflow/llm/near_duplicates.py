@@ -118,7 +118,8 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
 def _links_to_firsts(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = members.where("doc_id > first").select("doc_id", "first").distinct()
     pairs = pairs.join(texts.toDF("first", "first_text"), "first").join(texts, "doc_id")
-    return pairs.mapInArrow(partial(_verify_pairs, similarity=similarity), "doc_id long, first long")
+    verify = partial(_verify_pairs, similarity=similarity)
+    return pairs.mapInArrow(verify, "doc_id long, first long")
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Well-formed addresses, card numbers and international phone numbers are certain.
 candidate, the trees weigh its format and context. Their sum is calibrated into a probability on
 examples that they have not seen, and each kind has a threshold that was chosen on those too.
 
-The fitted model is compiled into one SQL expression, so texts are neither shuffled nor leave the JVM.
+The fitted model becomes one SQL expression, so texts are neither shuffled nor leave the JVM.
 """
 
 from collections.abc import Callable, Mapping
@@ -140,8 +140,10 @@ def _redacted(text: Column, spans: Column) -> Column:
         return F.array_join(F.transform(spans, placeholder_and_gap), "")
 
     reach = running(spans["end"], F.greatest)
-    rest = let(F.encode(F.make_valid_utf8(text), "UTF-32"), lambda w: let(reach, lambda r: rewrite(w, r)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.concat(F.left(text, spans[0]["start"]), rest))
+    utf32 = F.encode(F.make_valid_utf8(text), "UTF-32")
+    rest = let(utf32, lambda wide: let(reach, lambda ends: rewrite(wide, ends)))
+    head = F.left(text, spans[0]["start"])
+    return F.when(F.size(spans) == 0, text).otherwise(F.concat(head, rest))
 
 
 def _calibrate(sums: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -40,7 +40,7 @@ _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 def passes_luhn(value: Column) -> Column:
     """Whether the digits of `value` have a right check digit, as card numbers do."""
     digits = F.regexp_extract_all(F.reverse(value), F.lit("[0-9]"), 0).cast("array<int>")
-    terms = F.transform(digits, lambda d, i: F.when((i % 2 == 0) | (d == 9), d).otherwise(2 * d % 9))
+    terms = F.transform(digits, lambda d, i: F.when((i % 2 > 0) & (d < 9), 2 * d % 9).otherwise(d))
     return F.aggregate(terms, F.lit(0), lambda total, term: (total + term) % 10) == 0
 
 
@@ -127,7 +127,8 @@ def _matches(text: Column, generator: Generator) -> Column:
         return F.transform(running(lengths, add), describe)
 
     found = F.regexp_extract_all(text, F.lit(generator.pattern), 0)
-    return let(F.array(found, F.split(text, generator.pattern)), lambda both: locate(both[0], both[1]))
+    between = F.split(text, generator.pattern)
+    return let(found, lambda values: let(between, lambda gaps: locate(values, gaps)))
 
 
 def _with_features(match: Column) -> Column:

@@ -138,7 +138,7 @@ class QualityModel:
             return f"{STATISTICS[test.feature]} {'>' if test.above else '<='} {test.threshold:.4g}"
 
         by_weight = sorted(self.rules, key=lambda entry: -abs(entry[1]))
-        lines = (f"{weight:+.3f} if {' and '.join(map(phrase, rule))}" for rule, weight in by_weight)
+        lines = (f"{w:+.3f} if {' and '.join(map(phrase, rule))}" for rule, w in by_weight)
         return "\n".join([f"{self.intercept:+.3f} always", *lines])
 
 

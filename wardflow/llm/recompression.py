@@ -45,7 +45,7 @@ class Symbols(NamedTuple):
         name, runs = self.name[first], np.flatnonzero(repeats > 1)
         name[runs] = mix(name[runs], repeats[runs].astype(np.uint64))
         # Only its neighbors on both sides tell that a run is complete.
-        low, high = self.low.take(first - 1, mode="clip"), self.high.take(first + repeats, mode="clip")
+        low, high = self._context(first - 1, first + repeats)
         return Symbols(name, self.size[first] * repeats, low, high)
 
     def with_pairs_named(self, level: int) -> "Symbols":
@@ -57,8 +57,11 @@ class Symbols(NamedTuple):
         size[pairs] += self.size[first[pairs] + 1]
         # A left symbol looks only at the next one, and a right symbol at the one before.
         last_seen = first + is_left[first]
-        low, high = self.low.take(last_seen - 1, mode="clip"), self.high.take(last_seen, mode="clip")
-        return Symbols(name, size, low, high)
+        return Symbols(name, size, *self._context(last_seen - 1, last_seen))
+
+    def _context(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The joint context of ranges of symbols. Both of its ends only ever rise along a level."""
+        return self.low.take(first, mode="clip"), self.high.take(last, mode="clip")
 
 
 def window_anchors(names: np.ndarray, window: int) -> np.ndarray:

@@ -30,7 +30,7 @@ _PREFIX, _DEPTH = "_directory_prefix", "_directory_depth"
 
 @dataclass(frozen=True)
 class Directory:
-    """Per level, the depth of the shard to which each hash prefix points; null leads a level down."""
+    """Per level, the depth of the shard that each hash prefix points at; null leads further."""
 
     key: str
     levels: tuple[DataFrame, ...]

@@ -1,4 +1,4 @@
-"""Order MinHash sketches and exact comparisons of word sequences, given as arrays of word hashes."""
+"""Order MinHash sketches and exact comparisons of texts, given as arrays of word hashes."""
 
 from dataclasses import dataclass
 

@@ -1,4 +1,4 @@
-"""Gradient-boosted decision trees for two classes, fitted in memory and run as Spark expressions."""
+"""Gradient-boosted decision trees for two classes, fitted in memory and run as expressions."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
