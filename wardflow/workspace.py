@@ -72,7 +72,7 @@ def materialize_bucketed(rows: DataFrame, *key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = files.absolute(spark, new_folder(spark, "intermediate"))
-    name = f"wardflow_intermediate_{uuid.uuid4().hex}"
+    name = f"spark_catalog.default.wardflow_intermediate_{uuid.uuid4().hex}"
     writer = rows.write.bucketBy(shuffle_partitions(spark), *key)
     with temporary_defaults(spark, _WHILE_STORING):
         writer.saveAsTable(name, "parquet", path=folder, compression="zstd", **_PLAIN_ENCODING)
