@@ -23,7 +23,8 @@ def text_in(language, seed, count):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(text_in(language, n, 60), language) for language in SYLLABLES for n in range(20)]
-    return LanguageModel.fit(frame(spark, LABELLED, [*rows, (None, "cc"), ("ka", None)]), steps=150)
+    labelled = frame(spark, LABELLED, [*rows, *rows[:1] * 900, (None, "cc"), ("ka", None)])
+    return LanguageModel.fit(with_clashing_columns(labelled, "rank", "count"), steps=150)
 
 
 def test_held_out_accuracy(spark, medium_tables):

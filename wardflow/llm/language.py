@@ -49,8 +49,8 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from `text` and `lang` of a sample that is spread evenly over the languages.
 
-        The sample is one excerpt from each of at most `max_texts` texts. Rows without a language
-        or a letter teach nothing; without any others, the model calls every text undetermined.
+        The sample is one excerpt from each of at most `max_texts` distinct texts. Rows without a
+        language or a letter teach nothing; without any others, every text is undetermined.
         """
         sample = _excerpts(labelled, max_texts).collect()
         languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
@@ -164,13 +164,14 @@ def _excerpts(labelled: DataFrame, max_texts: int) -> DataFrame:
     if len(counts) > max_texts:
         raise ValueError(f"A sample of {max_texts} texts cannot cover all the languages.")
     rows_of = F.create_map(*(F.lit(value) for row in counts for value in row))
-    rank = lot(*labelled.columns) * rows_of.cast("map<string, long>")[F.col("lang")]
+    rank = lot("text") * rows_of.cast("map<string, long>")[F.col("lang")]
     spare = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))
     start = 1 + (lot(F.length("text"), "text") * (spare + 1)).cast("int")
     return (
         labelled.where((rank * len(counts) < max_texts) & F.col("text").rlike(_LETTER))
         .select(rank, "lang", F.substring("text", start, _EXCERPT_CHARS))
         .toDF("rank", "lang", "text")
+        .distinct()
         .orderBy("rank", "lang", "text")
         .limit(max_texts)
     )
