@@ -52,7 +52,7 @@ def test_held_out_labels_teach_nothing(spark, tmp_path):
 
 
 def test_few_rules_separate_unseen_junk(spark, model):
-    docs = numbered(spark, [prose(900, 80), junk(201), junk(202), prose(901, 120)])
+    docs = numbered(spark, [prose(900, 80), junk(201), junk(202), prose(901, 20_000)])
     assert [row.doc_id for row in model.keep_acceptable(docs).collect()] == [0, 3]
     assert 1 <= len(model.rules) <= 12
     assert len(model.describe().splitlines()) == len(model.rules) + 1
@@ -61,8 +61,9 @@ def test_few_rules_separate_unseen_junk(spark, model):
 def test_statistics_by_hand(spark):
     docs = numbered(spark, ["Ab cd.\nAb cd.\n\n12 #$%&", None])
     measured = docs.select(statistics(F.col("text")))
+    variety = np.log(5) / np.log(7)
     assert [tuple(values) for (values,) in measured.collect()] == [
-        pytest.approx((6, 22 / 6, 2, 4 / 6, 5 / 6, 2 / 3, 2 / 3, 2 / 22, 2 / 22, 4 / 22, 2 / 6)),
+        pytest.approx((6, 22 / 6, 2, variety, 5 / 6, 2 / 3, 2 / 3, 2 / 22, 2 / 22, 4 / 22, 2 / 6)),
         (0,) * 11,
     ]
 

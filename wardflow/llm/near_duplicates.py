@@ -159,7 +159,7 @@ def _contenders(unsettled: DataFrame, texts: DataFrame, similarity: Similarity)
 
     fewest = counted.groupBy("hub").agg(F.min(F.col("n_kmers") - F.col("n_shared")).alias("own"))
     best_case = F.col("n_shared") / (F.col("n_kmers") + F.col("own"))
-    hopeful = lookup(counted, fewest, "hub").where(best_case >= similarity.threshold - TOLERANCE)
+    hopeful = lookup(counted, fewest, "hub").where(best_case >= similarity.min_jaccard - TOLERANCE)
     contenders = materialize(hopeful.select("hub", "doc_id", "label", "n_kmers"))
     release(kmers, counted)
     return contenders

@@ -24,7 +24,7 @@ STATISTICS = (
     "n_words",
     "chars_per_word",
     "words_per_line",
-    "distinct_word_share",
+    "word_variety",
     "short_word_share",
     "distinct_line_share",
     "finished_line_share",
@@ -55,7 +55,8 @@ def statistics(text: Column) -> Column:
             "n_words": n_words.cast("double"),
             "chars_per_word": per(n_chars, n_words),
             "words_per_line": per(n_words, n_lines),
-            "distinct_word_share": per(F.size(F.array_distinct(words)), n_words),
+            # The plain share of distinct words falls with length, and would condemn long texts.
+            "word_variety": per(F.log1p(F.size(F.array_distinct(words))), F.log1p(n_words)),
             "short_word_share": per(F.size(short_words), n_words),
             "distinct_line_share": per(F.size(F.array_distinct(lines)), n_lines),
             "finished_line_share": per(F.size(finished), n_lines),

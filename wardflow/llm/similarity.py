@@ -15,8 +15,9 @@ _HASHES_AT_ONCE = 1 << 18
 class Similarity:
     """When two texts are near duplicates, and how hard to look for them.
 
-    They are if both reach `threshold`: the Jaccard index of their occurrence-labelled k-mers, which
-    are runs of `k` words, and one minus their edit distance in words over the greater length.
+    Their occurrence-labelled k-mers, which are runs of `k` words, must have a Jaccard index of
+    `min_jaccard`. And they must align: one minus their edit distance in words over the greater
+    length must reach `min_alignment`. A lower `min_jaccard` calls for more signatures.
 
     A sketch has `n_signatures` signatures, each of the `n_samples` lowest k-mers under one hash, in
     text order (Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive hashing for the edit
@@ -24,13 +25,16 @@ class Similarity:
     """
 
     k: int = 5
-    threshold: float = 0.8
+    min_jaccard: float = 0.8
+    min_alignment: float = 0.8
     n_samples: int = 4
     n_signatures: int = 20
 
     def __post_init__(self) -> None:
-        if min(self.k, self.n_samples, self.n_signatures) < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("Sizes must be positive, and the threshold above 0 and at most 1.")
+        if min(self.k, self.n_samples, self.n_signatures) < 1:
+            raise ValueError("The sizes of k-mers, signatures and sketches must be positive.")
+        if not (0 < self.min_jaccard <= 1 and 0 < self.min_alignment <= 1):
+            raise ValueError("A threshold must be above 0 and at most 1.")
 
     def kmers(self, words: np.ndarray) -> np.ndarray:
         """Hashes of each k-mer with how often it came before. A shorter text is a single k-mer."""
@@ -57,10 +61,10 @@ class Similarity:
 
     def enough_shared(self, shared: np.ndarray | int, total: np.ndarray | int) -> np.ndarray | bool:
         """Whether two texts with `total` k-mers between them have enough of them in common."""
-        return shared >= (self.threshold - TOLERANCE) * (total - shared)
+        return shared >= (self.min_jaccard - TOLERANCE) * (total - shared)
 
     def aligned(self, one: np.ndarray, other: np.ndarray) -> bool:
-        max_edits = int((1 - self.threshold + TOLERANCE) * max(len(one), len(other)))
+        max_edits = int((1 - self.min_alignment + TOLERANCE) * max(len(one), len(other)))
         return banded_edit_distance(one, other, max_edits) is not None
 
     def holds(self, one: np.ndarray, other: np.ndarray) -> bool:
