@@ -28,7 +28,9 @@ def return_risk(
     30, 60, ... days before `cutoff`, `rehearsals` times, where the outcome is known. Later bookings
     never affect it. All absences of `longest_absence_weeks` or more count like never having come.
     """
-    histories = materialize(_histories(bookings, patients, cutoff, range(rehearsals + 1)))
+    standpoints = range(rehearsals + 1)
+    histories = _histories(bookings, patients, cutoff, standpoints, longest_absence_weeks)
+    histories = materialize(histories)
     summary = ["prior_bookings", "weeks_absent", *(f"last_{days}" for days in _RECENT_DAYS)]
     cells = (
         histories.where(F.col("periods_back") > 0)
@@ -51,7 +53,11 @@ def return_risk(
 
 
 def _histories(
-    bookings: DataFrame, patients: DataFrame, cutoff: date, periods_back: Sequence[int]
+    bookings: DataFrame,
+    patients: DataFrame,
+    cutoff: date,
+    periods_back: Sequence[int],
+    longest_absence_weeks: int,
 ) -> DataFrame:
     """Every patient as seen from each of `periods_back` horizons before `cutoff`."""
 

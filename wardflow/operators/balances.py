@@ -227,10 +227,11 @@ class _Trial:
 
 def _try_segments(rows: DataFrame, segments: Segments, amount: str, reach: int) -> DataFrame:
     """One `_Trial` for each segment of `rows`, from its `_opening`."""
+    key, order = segments.key, segments.order
 
     def try_one(segment: pa.Table) -> pa.Table:
-        _, first_copies = np.unique(_longs(segment[segments.order]), return_index=True)
-        account, number = segment[segments.key][0].as_py(), segment[SEGMENT][0].as_py()
+        _, first_copies = np.unique(_longs(segment[order]), return_index=True)
+        account, number = segment[key][0].as_py(), segment[SEGMENT][0].as_py()
         tried = int(_longs(segment["_opening"])[0])
         nearby = np.arange(-reach, reach + 1) + (0 if tried == _NULL else tried)
         trial = _Trial(account, number, tried, tried, nearby)
@@ -239,7 +240,7 @@ def _try_segments(rows: DataFrame, segments: Segments, amount: str, reach: int)
             trial.run(amounts[start : start + _REQUESTS_PER_STEP])
         return pa.Table.from_pylist([vars(trial)])
 
-    return rows.groupBy(segments.key, SEGMENT).applyInArrow(try_one, _TRIAL_COLUMNS)
+    return rows.groupBy(key, SEGMENT).applyInArrow(try_one, _TRIAL_COLUMNS)
 
 
 def _chain_trials(table: pa.Table) -> pa.Table:

@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.errors import StockOverflowError
 from wardflow.procedures.keyed import KeyedTable
-from wardflow.schemas import MEDICATION_CHANGES, MEDICATIONS
+from wardflow.schemas import LONG, MEDICATION_CHANGES, MEDICATIONS
 from wardflow.session import run_concurrently
 from wardflow.sources.store import Store, Transaction
+from wardflow.workspace import materialize
 
 STOCK = KeyedTable(MEDICATIONS.name, "medication_id")
 AUDIT_LOG = MEDICATION_CHANGES.name
@@ -45,10 +46,12 @@ class Stockroom:
 
     def _save(self, tables: Transaction, stock: DataFrame, logs: Mapping[str, DataFrame]) -> None:
         """Store whole partitions of the `stock`, and append to the `logs` side by side."""
-        dosage, overflow = F.col("dosage").try_cast(self._dosage_type), Observation()
-        stock = stock.observe(overflow, (F.count("dosage") > F.count(dosage)).alias("happened"))
-        stock = stock.withColumn("dosage", dosage).select(MEDICATIONS.columns)
+        if self._dosage_type != LONG:
+            stock = materialize(stock)
+            is_lost = F.col("dosage").try_cast(self._dosage_type).isNull()
+            if not stock.where(F.col("dosage").isNotNull() & is_lost).isEmpty():
+                raise StockOverflowError()
+        stock = stock.withColumn("dosage", F.col("dosage").cast(self._dosage_type))
+        save = partial(STOCK.save, tables, stock.select(MEDICATIONS.columns))
         appends = (partial(tables.append, name, rows) for name, rows in logs.items())
-        run_concurrently(tables.spark, [partial(STOCK.save, tables, stock), *appends])
-        if overflow.get.get("happened"):
-            raise StockOverflowError()
+        run_concurrently(tables.spark, [save, *appends])
