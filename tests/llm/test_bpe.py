@@ -42,7 +42,7 @@ def test_odd_texts_equal_the_library(spark, vocabulary, sizes):
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_tables_without_words(spark, vocabulary, texts):
     decoded = bpe.decode(bpe.encode(numbered(spark, texts), vocabulary), vocabulary)
-    assert sorted(map(tuple, decoded.collect())) == [(n, [], "") for n in range(len(texts))]
+    assert sorted(map(tuple, decoded.collect())) == [(n, [], b"", "") for n in range(len(texts))]
 
 
 def test_decoding_skips_unknown_ids_and_needs_no_shuffle(strained, vocabulary):

@@ -112,7 +112,9 @@ def encode(
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per row: `doc_id`, `ids` and as `decoded` their pieces, joined by spaces.
+    """Per row: `doc_id`, `ids`, `packed_ids` and as `decoded` their pieces, joined by spaces.
+
+    Packed ids are little-endian 32-bit integers, as trainers read them.
 
     Special tokens stay, ids outside the vocabulary give nothing, and null `ids` are none. The
     vocabulary is broadcast, so a row's tokens stay together and in order, and no shuffle is needed.
@@ -121,7 +123,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.col("doc_id").cast("long"), F.posexplode_outer("ids").alias("position", "id")
     )
     pieces = tokens.join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "id", "left")
-    return pieces.mapInArrow(_gather, "doc_id long, ids array<int>, decoded string")
+    columns = "doc_id long, ids array<int>, packed_ids binary, decoded string"
+    return pieces.mapInArrow(_gather, columns)
 
 
 def _form_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
@@ -214,10 +217,13 @@ def _fold(tokens: pa.RecordBatch) -> pa.RecordBatch:
         return _lists(np.diff(kept_before[bounds]), values.filter(wanted))
 
     pieces = per_row(tokens["piece"], tokens["piece"].is_valid())
+    ids = per_row(tokens["id"].cast(pa.int32()), tokens["position"].is_valid())
+    packed = np.split(ids.values.fill_null(-1).to_numpy().astype("<i4"), ids.offsets[1:-1].tolist())
     return pa.record_batch(
         {
             "doc_id": tokens["doc_id"].take(bounds[:-1]),
-            "ids": per_row(tokens["id"].cast(pa.int32()), tokens["position"].is_valid()),
+            "ids": ids,
+            "packed_ids": [row.tobytes() for row in packed],
             "decoded": pc.binary_join(pieces, pa.scalar(" ", tokens["piece"].type)),
         }
     )

@@ -93,22 +93,11 @@ def encode_and_decode(
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(_little_endian(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
-def _little_endian(ids: Column) -> Column:
-    """The bytes of an array of ids as unsigned 32-bit integers, lowest byte first."""
-
-    def hex_digits(number: Column) -> Column:
-        octets = (F.shiftright(number.cast("long"), 8 * n).bitwiseAND(255) for n in range(4))
-        swapped = sum(F.shiftleft(octet, 24 - 8 * n) for n, octet in enumerate(octets))
-        return F.lpad(F.hex(swapped), 8, "0")
-
-    return F.unhex(F.array_join(F.transform(ids, hex_digits), ""))
-
-
 def shard_documents(
     spark: SparkSession,
     data_dir: str,
