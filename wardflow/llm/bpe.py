@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 from wardflow.llm.expressions import words_of
 from wardflow.llm.words import expand, offsets, ranges_up_to, run_starts
-from wardflow.session import shuffle_partitions
+from wardflow.session import shuffle_partitions, temporary_defaults
 from wardflow.workspace import materialize_bucketed
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -41,6 +41,8 @@ BUCKET_WORDS = 50_000
 # No UTF-8 text holds this byte.
 _SEPARATOR = b"\xff"
 _WORDS_AT_ONCE = 100_000
+# About what a word and its offset take in an Arrow batch.
+_BYTES_PER_WORD = 10
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,9 @@ def encode(
         "doc_ids array<long>, lengths array<int>, slots binary, words binary, n_distinct long",
     )
     numbered = packed.withColumn("block", F.monotonically_increasing_id())
-    blocks = materialize_bucketed(numbered, "block")
+    one_block = {"spark.sql.execution.arrow.maxBytesPerBatch": str(block_words * _BYTES_PER_WORD)}
+    with temporary_defaults(spark, one_block):
+        blocks = materialize_bucketed(numbered, "block")
 
     n_asked = blocks.agg(F.sum("n_distinct")).first()[0] or 0
     n_buckets = n_asked // bucket_words + 1
@@ -144,6 +148,7 @@ def _form_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterato
                     "n_distinct": [len(by_frequency)],
                 }
             )
+            _give_back_memory()
 
 
 def _ask(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
@@ -191,6 +196,7 @@ def _lay_out(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.R
             ids = pa.ListArray.from_arrays(first_tokens, by_position.values)
             doc_ids = pa.array(row["doc_ids"][start:end], pa.int64())
             yield pa.record_batch({"doc_id": doc_ids, "ids": ids})
+        _give_back_memory()
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,6 +243,12 @@ def _by_bucket(joined: bytes, n_buckets: int) -> tuple[np.ndarray, np.ndarray, n
     return words, slots, buckets[slots]
 
 
+def _give_back_memory() -> None:
+    """Workers are reused, and would otherwise each keep the most that any of their tasks needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
 
