@@ -41,7 +41,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each `doc_id` its token `ids`, the text that they are `decoded` to, and `n_tokens`."""
     vocabulary = bpe.Vocabulary.load()
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    return decoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    return decoded.drop("packed_ids").withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
