@@ -97,10 +97,13 @@ class LanguageModel:
         return np.maximum(peaks + self.filter_bias, 0) @ self.output + self.output_bias
 
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By position and window: the bytes under a filter, their embeddings and the responses."""
+        """By position and window: the bytes under a filter, their embeddings and the responses.
+
+        A small product per position stays on one thread, which matters on a busy machine.
+        """
         seen = np.lib.stride_tricks.sliding_window_view(windows.T, _REACH, axis=0)
-        embedded = self.embedding.take(seen, axis=0).reshape(-1, _REACH * EMBEDDING_SIZE)
-        return seen, embedded, (embedded @ self.filters).reshape(WINDOW_BYTES, len(windows), -1)
+        embedded = self.embedding.take(seen, axis=0).reshape(WINDOW_BYTES, len(windows), -1)
+        return seen, embedded, embedded @ self.filters
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean cross-entropy for each of `weights`."""
@@ -114,12 +117,11 @@ class LanguageModel:
         d_pooled = (d_logits @ self.output.T) * (pooled > 0)
         d_responses = np.zeros_like(responses)
         np.put_along_axis(d_responses, peak_at, d_pooled[None], 0)
-        d_responses = d_responses.reshape(len(embedded), -1)
         d_embedded = (d_responses @ self.filters.T).reshape(-1, EMBEDDING_SIZE)
         byte = seen.ravel()
         return [
             np.stack([np.bincount(byte, part, _PADDING + 1) for part in d_embedded.T], axis=1),
-            (embedded.T @ d_responses) * _filter_mask(),
+            (embedded.swapaxes(1, 2) @ d_responses).sum(axis=0) * _filter_mask(),
             d_pooled.sum(axis=0),
             pooled.T @ d_logits,
             d_logits.sum(axis=0),
