@@ -116,6 +116,12 @@ def test_a_change_that_was_stopped_on_its_way_into_the_catalog_is_finished(clini
     assert clinic.select("dosage_after", "medication_changes") == bag([(4,)])
 
 
+def test_sessions_that_take_turns_lose_no_withdrawal(spark, clinic):
+    for session in (clinic.spark, spark, clinic.spark):
+        shown = stock.take_dosage(session, clinic.data_dir, database=clinic.name)
+    assert bag(shown.select("dosage", "audit_rows")) == bag([(2, 3), (1, 0)])
+
+
 def test_refills_beyond_the_declared_type_change_nothing(clinic):
     write_inputs(clinic.data_dir, dosage_requests=[(9, 21, -(2**31), None)])
     clinic.run(database.open_inputs)

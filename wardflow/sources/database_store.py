@@ -28,7 +28,11 @@ class _CatalogTransaction(Transaction):
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows of `table`, which in a catalog is a single partition."""
-        return super().read(table) if table in self.tables else self._database.read(table)
+        if table in self.tables:
+            return super().read(table)
+        # Another session may have changed the table since this one last listed its files.
+        self.spark.catalog.refreshTable(self._database.qualified(table))
+        return self._database.read(table)
 
     def declare(self, table: str, schema: StructType) -> DataFrame:
         if table not in self.tables:
