@@ -122,6 +122,14 @@ def test_sessions_that_take_turns_lose_no_withdrawal(spark, clinic):
     assert bag(shown.select("dosage", "audit_rows")) == bag([(2, 3), (1, 0)])
 
 
+def test_a_catalog_that_has_forgotten_the_database_gets_its_tables_back(clinic):
+    logged = bag(clinic.run(stock.operate_pharmacy))
+    for table in Database(clinic.spark, clinic.name).table_names():
+        clinic.spark.sql(f"DROP TABLE {clinic.name}.{table}")
+    assert bag(clinic.run(stock.operate_pharmacy)) == logged
+    assert clinic.select("sum(dosage)", "medications") == bag([(1,)])
+
+
 def test_refills_beyond_the_declared_type_change_nothing(clinic):
     write_inputs(clinic.data_dir, dosage_requests=[(9, 21, -(2**31), None)])
     clinic.run(database.open_inputs)

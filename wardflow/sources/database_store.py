@@ -2,7 +2,8 @@
 
 A catalog can switch only one table at a time. So changes are written beside the tables and
 committed as in any store, and are then carried into the catalog. If that is interrupted, whoever
-opens the database next finishes it before anything else.
+opens the database next finishes it before anything else. They also give a catalog that does not
+outlive its session back all tables that were ever changed this way.
 """
 
 from collections.abc import Collection, Iterator
@@ -15,6 +16,8 @@ from wardflow.sources import files
 from wardflow.sources.catalog import Database
 from wardflow.sources.store import Snapshot, Store, Transaction
 
+_HOMES = "homes of tables"
+
 
 class _CatalogTransaction(Transaction):
     """Reads the catalog's tables, and lists only those that it has written to."""
@@ -47,6 +50,10 @@ class _CatalogTransaction(Transaction):
     def _write(self, table: str, rows: DataFrame) -> str:
         return self._database.write_files(table, rows).removeprefix(f"{self.location}/")
 
+    def _record(self, table: str, schema: StructType, folders: list[str]) -> None:
+        super()._record(table, schema, folders)
+        self.progress.setdefault(_HOMES, {})[table] = [schema.jsonValue(), folders[0]]
+
     def _folders(self, table: str) -> list[str]:
         if table in self.tables or not self._database.has(table):
             return super()._folders(table)
@@ -61,7 +68,8 @@ class DatabaseStore(Store):
     def __init__(self, database: Database) -> None:
         super().__init__(database.spark, database.location)
         self.database = database
-        self._update_catalog()
+        for name, (schema, folder) in self.snapshot().progress.get(_HOMES, {}).items():
+            database.attach_table(name, StructType.fromJson(schema), f"{self.location}/{folder}")
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         if version is not None:
