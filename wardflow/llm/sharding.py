@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.session import shuffle_partitions
 from wardflow.workspace import materialize, materialize_measured, release
 
 SHARD_BYTES = 64 << 20
@@ -34,6 +33,7 @@ class Directory:
 
     key: str
     levels: tuple[DataFrame, ...]
+    total_bytes: int
 
     @classmethod
     def plan(
@@ -46,7 +46,8 @@ class Directory:
         """
         if max_bytes < 1:
             raise ValueError("A shard must be allowed at least one byte.")
-        pending = materialize(docs.select(_hash(key).alias("hash"), row_bytes().alias("bytes")))
+        sizes = docs.select(_hash(key).alias("hash"), row_bytes().alias("bytes"))
+        pending, total = materialize_measured(sizes, bytes=F.sum("bytes"))
         levels = []
         for known_bits in range(0, _HASH_BITS, _LEVEL_BITS):
             level, counts = materialize_measured(
@@ -61,7 +62,7 @@ class Directory:
             release(pending)
             pending = remaining
         release(pending)
-        return cls(key, tuple(levels))
+        return cls(key, tuple(levels), total["bytes"] or 0)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add, or replace, `shard`: the letter `s` and the bits of the shard that holds each key.
@@ -89,12 +90,15 @@ def write_shards(
 
     Rows are ordered by hash within a file, which shuffles them repeatably. No rows give no files.
     """
-    spark = docs.sparkSession
-    assigned = Directory.plan(docs, max_bytes, key).assign(docs)
-    gathered = assigned.repartition(shuffle_partitions(spark), "shard")
+    directory = Directory.plan(docs, max_bytes, key)
+    assigned = directory.assign(docs)
+    # Tasks go by the leading bits of a shard, since hashing it again would give some several.
+    task_bits = (directory.total_bytes // max_bytes).bit_length() + 1
+    task = F.conv(F.rpad(F.substr("shard", F.lit(2)), task_bits, "0"), 2, 10).cast("int")
+    gathered = assigned.repartitionById(1 << task_bits, task)
     writer = gathered.sortWithinPartitions("shard", _hash(key)).write.partitionBy("shard")
     writer.parquet(folder, compression="zstd")
-    return spark.read.schema(assigned.schema).parquet(folder)
+    return docs.sparkSession.read.schema(assigned.schema).parquet(folder)
 
 
 def row_bytes() -> Column:
@@ -105,7 +109,7 @@ def row_bytes() -> Column:
 def _plan_level(sizes: DataFrame, known_bits: int, max_bytes: int) -> DataFrame:
     """For each prefix of the next level, the least depth at which its bucket need not be split.
 
-    Rows are summed per prefix first, so the windows run over at most 1,024 entries each.
+    Rows are summed per prefix first, so at most 1,024 entries of one parent meet in a task.
     """
     level_bits = known_bits + _LEVEL_BITS
     entries = sizes.groupBy(_prefix(F.col("hash"), level_bits).alias(_PREFIX)).agg(
@@ -113,15 +117,18 @@ def _plan_level(sizes: DataFrame, known_bits: int, max_bytes: int) -> DataFrame:
     )
     depths = F.explode(F.sequence(F.lit(known_bits), F.lit(level_bits)))
     bucket_bits = F.call_function("shiftright", F.col(_PREFIX), level_bits - F.col(_DEPTH))
-    bucket = Window.partitionBy(_DEPTH, "bucket")
+    bucket = Window.partitionBy("parent", _DEPTH, "bucket")
     fits = F.sum("bytes").over(bucket) <= max_bytes
     indivisible = F.min("low").over(bucket) == F.max("high").over(bucket)
     return (
-        entries.withColumn(_DEPTH, depths)
+        entries.withColumn("parent", F.shiftright(_PREFIX, _LEVEL_BITS))
+        .repartition("parent")
+        .withColumn(_DEPTH, depths)
         .withColumn("bucket", bucket_bits)
         .withColumn(_DEPTH, F.when(fits | indivisible, F.col(_DEPTH)))
-        .groupBy(_PREFIX)
+        .groupBy("parent", _PREFIX)
         .agg(F.min(_DEPTH).alias(_DEPTH))
+        .drop("parent")
     )
 
 
