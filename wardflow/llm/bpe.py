@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from wardflow.llm.expressions import words_of
 from wardflow.llm.words import expand, offsets, ranges_up_to, run_starts
 from wardflow.session import shuffle_partitions, temporary_defaults
-from wardflow.workspace import materialize_bucketed
+from wardflow.workspace import materialize, materialize_bucketed
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 BLOCK_WORDS = 2_000_000
@@ -43,6 +43,8 @@ _SEPARATOR = b"\xff"
 _WORDS_AT_ONCE = 100_000
 # About what a word and its offset take in an Arrow batch.
 _BYTES_PER_WORD = 10
+# A row costs far more than a lookup, so this many ids share a row, each with a join of its own.
+_TOKENS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -123,12 +125,28 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Special tokens stay, ids outside the vocabulary give nothing, and null `ids` are none. The
     vocabulary is broadcast, so a row's tokens stay together and in order, and no shuffle is needed.
     """
-    tokens = encoded.select(
-        F.col("doc_id").cast("long"), F.posexplode_outer("ids").alias("position", "id")
+    places = range(_TOKENS_PER_ROW)
+    n_tokens = F.greatest(F.size("ids"), F.lit(0))
+    starts = F.sequence(F.lit(0), F.greatest(n_tokens - 1, F.lit(0)), F.lit(_TOKENS_PER_ROW))
+    tokens = encoded.select("doc_id", "ids", F.explode(starts).alias("start")).select(
+        F.col("doc_id").cast("long"),
+        "start",
+        n_tokens.alias("n_tokens"),
+        *(F.get("ids", F.col("start") + place).alias(f"id_{place}") for place in places),
+    )
+    pieces = materialize(vocabulary.pieces(encoded.sparkSession))
+    for place in places:
+        named = pieces.toDF(f"id_{place}", f"piece_{place}")
+        tokens = tokens.join(F.broadcast(named), f"id_{place}", "left")
+    joined = tokens.select(
+        "doc_id",
+        "start",
+        "n_tokens",
+        F.array(*(F.col(f"id_{place}").cast("int") for place in places)).alias("ids"),
+        F.concat_ws(" ", *(f"piece_{place}" for place in places)).alias("pieces"),
     )
-    pieces = tokens.join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "id", "left")
     columns = "doc_id long, ids array<int>, packed_ids binary, decoded string"
-    return pieces.mapInArrow(_gather, columns)
+    return joined.mapInArrow(_gather, columns)
 
 
 def _form_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
@@ -200,11 +218,11 @@ def _lay_out(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.R
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold consecutive tokens back into rows. The last row of a batch may go on in the next."""
+    """Fold consecutive rows back into documents. The last of a batch may go on in the next."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        starts = np.flatnonzero(batch["position"].fill_null(0).to_numpy() == 0)
-        if len(starts) and sum(map(len, waiting)) >= _WORDS_AT_ONCE:
+        starts = np.flatnonzero(batch["start"].to_numpy() == 0)
+        if len(starts) and sum(map(len, waiting)) * _TOKENS_PER_ROW >= _WORDS_AT_ONCE:
             yield _fold(pa.concat_batches([*waiting, batch[: starts[-1]]]))
             waiting, batch = [], batch[starts[-1] :]
         waiting.append(batch)
@@ -212,25 +230,24 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _fold(pa.concat_batches(waiting))
 
 
-def _fold(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    positions = tokens["position"].fill_null(0).to_numpy()
-    bounds = np.append(np.flatnonzero(positions == 0), len(positions))
-    if not np.array_equal(positions, expand(np.zeros(len(bounds) - 1, int), np.diff(bounds))):
+def _fold(rows: pa.RecordBatch) -> pa.RecordBatch:
+    starts = rows["start"].to_numpy()
+    bounds = np.append(np.flatnonzero(starts == 0), len(starts))
+    firsts = bounds[:-1]
+    if not np.array_equal(starts, _TOKENS_PER_ROW * expand(np.zeros_like(firsts), np.diff(bounds))):
         raise RuntimeError("The join with the vocabulary did not keep the order of the tokens.")
 
-    def per_row(values: pa.Array, wanted: pa.Array) -> pa.ListArray:
-        kept_before = offsets(wanted.to_numpy(zero_copy_only=False))
-        return _lists(np.diff(kept_before[bounds]), values.filter(wanted))
-
-    pieces = per_row(tokens["piece"], tokens["piece"].is_valid())
-    ids = per_row(tokens["id"].cast(pa.int32()), tokens["position"].is_valid())
+    n_tokens = rows["n_tokens"].to_numpy()[firsts]
+    ids = _lists(n_tokens, rows["ids"].flatten().take(expand(firsts * _TOKENS_PER_ROW, n_tokens)))
     packed = np.split(ids.values.fill_null(-1).to_numpy().astype("<i4"), ids.offsets[1:-1].tolist())
+    has_pieces = pc.binary_length(rows["pieces"]).to_numpy() > 0
+    pieces = _lists(np.diff(offsets(has_pieces)[bounds]), rows["pieces"].filter(has_pieces))
     return pa.record_batch(
         {
-            "doc_id": tokens["doc_id"].take(bounds[:-1]),
+            "doc_id": rows["doc_id"].take(firsts),
             "ids": ids,
             "packed_ids": [row.tobytes() for row in packed],
-            "decoded": pc.binary_join(pieces, pa.scalar(" ", tokens["piece"].type)),
+            "decoded": pc.binary_join(pieces, pa.scalar(" ", rows["pieces"].type)),
         }
     )
 
