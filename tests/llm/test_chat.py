@@ -62,8 +62,8 @@ def test_ties_repeats_and_missing_turn_numbers_have_a_fixed_order(spark):
 def test_a_very_long_conversation_is_never_one_row(spark):
     role = "IF(id % 2 = 0, 'user', 'assistant') AS role"
     turns = spark.range(5000).selectExpr("1 AS conv_id", "id AS turn", role, "'x' AS text")
-    parts = format_conversations(turns).select(F.size("segments") / 4, "is_valid")
-    assert bag(parts) == bag([*[(1024, True)] * 4, (904, True)])
+    parts = format_conversations(turns).select(F.size("segments") / 4, "n_parts", "is_valid")
+    assert bag(parts) == bag([*[(1024, 5, True)] * 4, (904, 5, True)])
 
 
 def test_no_turns_give_no_rows(spark):

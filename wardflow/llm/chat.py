@@ -103,7 +103,7 @@ class Template:
 def format_conversations(turns: DataFrame, template: Template | None = None) -> DataFrame:
     """One row per `conv_id` and `part`, with its `segments` and their joined `text`.
 
-    Parts in ascending order make up the conversation; one with turn numbers from 0 to 1,023 is a
+    In ascending order, its `n_parts` make up a conversation; turn numbers from 0 to 1,023 are a
     single row. Every conversation is formatted, and each of its rows has the machine's verdict:
     `first_fault` counts the turns before the first one out of order and is null if there is none,
     and `is_valid` also demands that the conversation ends with one of the template's last roles.
@@ -132,6 +132,7 @@ def format_conversations(turns: DataFrame, template: Template | None = None) ->
     return lookup(parts.agg(segments.alias("segments")), verdicts, key).select(
         "conversation.conv_id",
         "part",
+        "n_parts",
         "segments",
         F.array_join("segments.text", "").alias("text"),
         "first_fault",
@@ -162,6 +163,7 @@ def _run_machine(parts: DataFrame, template: Template) -> DataFrame:
     return summaries.withColumn("fault", fault).select(
         "conversation",
         "part",
+        F.count("*").over(whole).alias("n_parts"),
         first_fault.alias("first_fault"),
         (first_fault.isNull() & accepts).alias("is_valid"),
     )
