@@ -89,6 +89,7 @@ GENERATORS = (
         r"\+[0-9][\x20().0-9-]+[0-9]",
         lambda value: occurrences(value, "[0-9]").between(10, 15),
     ),
+    Generator("phone", "[0-9]", r"\+[0-9](?:[ ().-]{0,2}[0-9]){9,14}?(?![.-]?[0-9])"),
     Generator("phone", "[0-9]", r"(?<![0-9])(?:\([0-9]{2,5}\)|[0-9]{2})(?:[ ./-]?[0-9]){5,11}"),
     Generator("ssn", "[0-9]", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
     Generator("iban", "[0-9]", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),

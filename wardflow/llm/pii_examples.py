@@ -2,6 +2,7 @@
 
 Every value is made up: it is drawn at random from the shape of a kind of personal data, or of
 something harmless that looks like one, and set after a fitting phrase between random words.
+Some sentences hold two numbers side by side, as lists and flattened tables do.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,15 @@ _FAMILIES = (
     (_HARMLESS, "~~~~~~-~~~~-####-~~~~~|~~~~~~~~~~~~~~~~##|^^^_########_######", "|see |file "),
     (_HARMLESS, "~~~~~~~|^~~~~~~~~|//~~~.~~~~~~.~~~/~~~~|~~~~_~~~#|^^^^^^^", "note: |name=|https:"),
 )
+# Numbers that need no phrase to be recognized, and so may follow each other directly.
+_BARE_NUMBERS = (
+    ("phone", "+# (###) ###-####|+## ## #### ####|+#-###-###-####|+## # ## ## ## ##", ""),
+    ("ip", "1##.##.#.1##|##.1##.##.##|1##.#.1##.1##", ""),
+    (_CARD_IF_CHECKED, "################", ""),
+    (_CARD_IF_CHECKED, _CARD_SHAPES, ""),
+    (_HARMLESS, "##|####|#####.##|####-##-##", ""),
+)
+_ONE_PAIR_IN = 4
 _WORDS = "|~~ |~~~~ ~~~ |^~~~~~ ~~ ~~~~~, |~~~~~~~~ ~~~~ ~~~~~~. |^^^^ ^^^^^^ "
 _ENDINGS = '|.|, ~~~| ~~~~~ ~~|. ^~~~|" ~~~|\n^~~~~| (~~~~)'
 
@@ -69,24 +79,41 @@ def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
         shape = draw(F.split(shapes, r"\|"), purpose)
         return F.array_join(F.transform(F.split(shape, ""), fill), "")
 
-    family = draw(F.lit([list(family) for family in _FAMILIES]), "family")
-    sentences = spark.range(count).withColumn("family", family)
-    kind, shapes, cues = (F.col("family")[field] for field in range(3))
-    sentences = sentences.select(
-        kind.alias("kind"),
-        F.concat(render(F.lit(_WORDS), "words"), render(cues, "cue")).alias("before"),
-        render(shapes, "value").alias("value"),
-        render(F.lit(_ENDINGS), "ending").alias("after"),
-    )
+    def mention(family: Column, place: str) -> Column:
+        cue, value = render(family[2], f"{place} cue"), render(family[1], f"{place} value")
+        return F.struct(family[0].alias("kind"), cue.alias("cue"), value.alias("value"))
 
-    kind, value, start = F.col("kind"), F.col("value"), F.length("before")
-    checked = F.when(passes_luhn(value), "card").otherwise(_HARMLESS)
-    span = F.struct(
-        F.when(kind == _CARD_IF_CHECKED, checked).otherwise(kind).alias("kind"),
-        start.alias("start"),
-        (start + F.length(value)).alias("end"),
+    def span(mentioned: Column, before: Column) -> Column:
+        kind, value, start = mentioned["kind"], mentioned["value"], F.length(before)
+        checked = F.when(passes_luhn(value), "card").otherwise(_HARMLESS)
+        return F.struct(
+            F.when(kind == _CARD_IF_CHECKED, checked).otherwise(kind).alias("kind"),
+            start.alias("start"),
+            (start + F.length(value)).alias("end"),
+        )
+
+    families, numbers = (F.lit([*map(list, table)]) for table in (_FAMILIES, _BARE_NUMBERS))
+    is_pair, nothing = F.col("id") % _ONE_PAIR_IN == 0, F.lit([_HARMLESS, "", ""])
+    first, second = F.col("first"), F.col("second")
+    sentences = spark.range(count).withColumns(
+        {
+            "first": draw(F.when(is_pair, numbers).otherwise(families), "first"),
+            "second": F.when(is_pair, draw(numbers, "second")).otherwise(nothing),
+        }
+    )
+    sentences = sentences.withColumns(
+        {
+            "words": render(F.lit(_WORDS), "words"),
+            "first": mention(first, "first"),
+            "gap": F.when(is_pair, " ").otherwise(""),
+            "second": mention(second, "second"),
+            "ending": render(F.lit(_ENDINGS), "ending"),
+        }
     )
+    up_to_first = F.concat("words", first["cue"])
+    up_to_second = F.concat(up_to_first, first["value"], "gap")
+    spans = F.array(span(first, up_to_first), span(second, up_to_second))
     return sentences.select(
-        F.concat("before", "value", "after").alias("text"),
-        F.filter(F.array(span), lambda one: one["kind"] != _HARMLESS).alias("spans"),
+        F.concat(up_to_second, second["value"], "ending").alias("text"),
+        F.filter(spans, lambda one: one["kind"] != _HARMLESS).alias("spans"),
     )
