@@ -66,6 +66,22 @@ def test_a_very_long_conversation_is_never_one_row(spark):
     assert bag(parts) == bag([*[(1024, 5, True)] * 4, (904, 5, True)])
 
 
+@pytest.mark.parametrize("turn", [7, None])
+def test_any_number_of_tied_turns_is_cut_into_parts(either_session, turn):
+    tied = [*[("a", "same")] * 2500, *(("ab"[n % 2], str(n)) for n in range(2500))]
+    rows = [(1, 0, "user", "hi"), *((1, turn, *said) for said in tied), (2, turn, "a", "other")]
+    turns = frame(either_session, TURNS, rows)
+    formatted = format_conversations(turns, Template("<", "=", ">", ""))
+    *parts, other = formatted.orderBy("conv_id", "part").collect()
+    assert max(len(part.segments) for part in parts) <= 4 * 1024
+    expected = "".join(f"<{role}={text}>" for role, text in [("user", "hi"), *sorted(tied)])
+    assert "".join(part.text for part in parts) == expected
+    assert [(p.part, p.n_parts, p.first_fault) for p in parts] == [
+        (number, len(parts), 1) for number in range(len(parts))
+    ]
+    assert (other.text, other.n_parts) == ("<a=other>", 1)
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_conversations(frame(spark, TURNS, [])).isEmpty()
 

@@ -3,8 +3,8 @@
 A template declares the markers around a turn, whose turns are trained on, and which role may follow
 which. The last is a finite-state machine whose state is the role that has just spoken.
 
-A conversation is handled in parts of up to 1,024 turn numbers, so that a very long one is spread
-over many tasks. Only one small row per part meets the others, to pass on the machine's state.
+A conversation is handled in parts of up to 1,024 turns, so that a very long one is spread over
+many tasks. Only one small row per part meets the others, to pass on the machine's state.
 """
 
 from collections.abc import Mapping
@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.expressions import or_empty
 from wardflow.operators.joins import lookup
+from wardflow.workspace import materialize, materialize_measured, release
 
 PART_BITS = 10
 
 _ESCAPE = "\\"
-_LAST_PART = 2**63 - 1
+_LAST_BLOCK = 2**63 - 1
+
+# A block is a range of turn numbers. It is one piece, unless many turns share their numbers.
+_BLOCK = ["conversation", "block"]
+_PART = [*_BLOCK, "piece"]
 
 
 @dataclass(frozen=True)
@@ -103,8 +108,8 @@ class Template:
 def format_conversations(turns: DataFrame, template: Template | None = None) -> DataFrame:
     """One row per `conv_id` and `part`, with its `segments` and their joined `text`.
 
-    In ascending order, its `n_parts` make up a conversation; turn numbers from 0 to 1,023 are a
-    single row. Every conversation is formatted, and each of its rows has the machine's verdict:
+    Counted from 0, its `n_parts` make up a conversation; turns numbered 0 to 1,023 are a single
+    row. Every conversation is formatted, and each of its rows has the machine's verdict:
     `first_fault` counts the turns before the first one out of order and is null if there is none,
     and `is_valid` also demands that the conversation ends with one of the template's last roles.
 
@@ -113,23 +118,23 @@ def format_conversations(turns: DataFrame, template: Template | None = None) ->
     columns are ignored.
     """
     template = template or Template()
-    part = F.coalesce(F.shiftright(F.col("turn").cast("long"), PART_BITS), F.lit(_LAST_PART))
-    # As a struct, a null id is a key like any other.
-    key = ["conversation", "part"]
-    parts = turns.select(
+    block = F.coalesce(F.shiftright(F.col("turn").cast("long"), PART_BITS), F.lit(_LAST_BLOCK))
+    turns = turns.select(
+        # As a struct, a null id is a key like any other.
         F.struct("conv_id").alias("conversation"),
-        part.alias("part"),
+        block.alias("block"),
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
-    ).groupBy(*key)
+    )
+    parts = _in_pieces(turns).groupBy(*_PART)
 
     def in_order(*columns: str) -> Column:
         return F.sort_array(F.collect_list(F.struct("turn", *columns)))
 
     verdicts = _run_machine(parts.agg(in_order("role")["role"].alias("roles")), template)
     segments = F.flatten(F.transform(in_order("role", "text"), lambda t: template.segments(t)))
-    return lookup(parts.agg(segments.alias("segments")), verdicts, key).select(
+    return lookup(parts.agg(segments.alias("segments")), verdicts, _PART).select(
         "conversation.conv_id",
         "part",
         "n_parts",
@@ -140,20 +145,37 @@ def format_conversations(turns: DataFrame, template: Template | None = None) ->
     )
 
 
+def _in_pieces(turns: DataFrame) -> DataFrame:
+    """Add `piece`, which cuts each overfull block into ascending runs of bounded length."""
+    overfull = turns.groupBy(*_BLOCK).count().where(F.col("count") > 1 << PART_BITS)
+    overfull, found = materialize_measured(overfull, blocks=F.count("*"))
+    uncut = turns.withColumn("piece", F.lit(0))
+    if not found["blocks"]:
+        release(overfull)
+        return uncut
+
+    # A stored serial number lets the sort spread even rows that are equal in everything else.
+    serial = F.monotonically_increasing_id()
+    tied = materialize(turns.join(overfull, _BLOCK, "left_semi").withColumn("piece", serial))
+    ordered = tied.orderBy(*_BLOCK, "turn", "role", "text", "piece")
+    cut = materialize(ordered.withColumn("piece", F.shiftright(serial, PART_BITS)))
+    release(tied)
+    return uncut.join(overfull, _BLOCK, "left_anti").unionByName(cut)
+
+
 def _run_machine(parts: DataFrame, template: Template) -> DataFrame:
     """Step through the `roles` of each part, from the state in which the part before it ends."""
     roles = F.col("roles")
     steps = F.transform(roles, lambda new, i: (i == 0) | template.allows(F.get(roles, i - 1), new))
     summaries = parts.select(
-        "conversation",
-        "part",
+        *_PART,
         F.size(roles).alias("n_turns"),
         roles[0].alias("first_role"),
         F.element_at(roles, -1).alias("state"),
         (F.nullif(F.array_position(steps, False), F.lit(0)) - 1).alias("inner_fault"),
     )
 
-    so_far = Window.partitionBy("conversation").orderBy("part")
+    so_far = Window.partitionBy("conversation").orderBy("block", "piece")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     enters = template.allows(F.lag("state").over(so_far), F.col("first_role"))
     turns_before = F.sum("n_turns").over(so_far) - F.col("n_turns")
@@ -161,8 +183,8 @@ def _run_machine(parts: DataFrame, template: Template) -> DataFrame:
     first_fault = F.min("fault").over(whole)
     accepts = F.last("state").over(whole).isin(*template.last_roles)
     return summaries.withColumn("fault", fault).select(
-        "conversation",
-        "part",
+        *_PART,
+        (F.count("*").over(so_far) - 1).alias("part"),
         F.count("*").over(whole).alias("n_parts"),
         first_fault.alias("first_fault"),
         (first_fault.isNull() & accepts).alias("is_valid"),
