@@ -58,6 +58,17 @@ def test_few_rules_separate_unseen_junk(spark, model):
     assert len(model.describe().splitlines()) == len(model.rules) + 1
 
 
+def test_repeated_and_stray_labels_take_no_room_in_the_sample(spark):
+    docs = numbered(spark, [junk(n) if n % 3 == 0 else prose(n, 20 + n) for n in range(60)])
+    labels = [(n, int(n % 3 > 0)) for n in range(60)]
+    cluttered = [*labels, *labels[:20] * 50, *((n, 1) for n in range(1000, 3000))]
+    one, other = (
+        QualityModel.fit(docs, frame(spark, LABELS, rows), max_rows=40)
+        for rows in (labels, cluttered)
+    )
+    assert one.rules and one == other
+
+
 def test_statistics_by_hand(spark):
     docs = numbered(spark, ["Ab cd.\nAb cd.\n\n12 #$%&", None])
     measured = docs.select(statistics(F.col("text")))

@@ -90,10 +90,12 @@ class QualityModel:
     ) -> "QualityModel":
         """Learn from the `text` of at most `max_rows` documents whose `doc_id` has a `quality`.
 
-        Quality 1 is good, and rows with a null id or label teach nothing. A document with several
-        rows counts once, with its highest label. Without examples every text scores 0.5.
+        Quality 1 is good. Labels that are null or have no document take no room in the sample, and
+        a document with several rows counts once, with its highest label. Without examples every
+        text scores 0.5.
         """
-        known = labels.select("doc_id", "quality").dropna()
+        known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).dropna()
+        known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         chosen = bounded_sample(known, max_rows, "doc_id")
         example = F.struct("quality", statistics(F.col("text")))
         examples = (
