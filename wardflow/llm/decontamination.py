@@ -119,8 +119,11 @@ def find_leaks(
     for number in range(n_shards):
         in_shard = F.pmod(F.xxhash64("item"), F.lit(n_shards)) == number
         tables = tokenized.where(in_shard).toArrow(), postings.where(in_shard).toArrow()
-        search = partial(_search, shard=spark.sparkContext.broadcast(tables), evidence=evidence)
-        findings.append(texts.mapInArrow(search, _FINDINGS))
+        shard = spark.sparkContext.broadcast(tables)
+        search = partial(_search, shard=shard, evidence=evidence)
+        # With its findings stored, a shard can go before the next is built.
+        findings.append(materialize(texts.mapInArrow(search, _FINDINGS)))
+        shard.destroy()
     release(tokenized, postings)
 
     best = (F.max(name).alias(name) for name in ("score", "question_overlap", "answer_overlap"))
