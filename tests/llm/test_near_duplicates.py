@@ -12,7 +12,11 @@ from hypothesis import strategies as st
 from tests.llm.support import DOCS, ODD_TEXTS, numbered, prose, with_clashing_columns, words
 from tests.support import bag, frame
 from wardflow.llm import jobs, tables
-from wardflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from wardflow.llm.near_duplicates import (
+    _beside_firsts,
+    drop_near_duplicates,
+    near_duplicate_classes,
+)
 from wardflow.llm.similarity import Similarity, banded_edit_distance
 
 
@@ -113,3 +117,11 @@ def test_the_job_equals_brute_force(spark, small_tables):
     rows = tables.read(spark, small_tables, "documents").select("doc_id", "text").collect()
     expected = [(doc_id, name, doc_id != name) for doc_id, name in brute_force(rows)]
     assert bag(jobs.group_near_duplicates(spark, small_tables)) == bag(expected)
+
+
+def test_the_members_of_a_huge_bucket_are_verified_by_many_tasks(either_session):
+    ids = either_session.range(10_000).toDF("doc_id")
+    members = ids.selectExpr("doc_id", "0L AS first", "10000 AS n")
+    pairs = _beside_firsts(members.union(members), ids.selectExpr("doc_id", "'x' AS text"))
+    loads = bag(pairs.selectExpr("spark_partition_id()")).values()
+    assert sum(loads) == 9999 and max(loads) < 5000

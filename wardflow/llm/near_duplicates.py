@@ -33,6 +33,7 @@ TILE_KMERS = 1 << 17
 # What a document weighs in a tile beside its k-mers, which bounds the pairs of a tile.
 _DOCUMENT_WEIGHT = 256
 _KMERS_AT_ONCE = 4096
+_STRIP_MEMBERS = 256
 
 
 def near_duplicate_classes(
@@ -116,10 +117,22 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _links_to_firsts(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = members.where("doc_id > first").select("doc_id", "first").distinct()
-    pairs = pairs.join(texts.toDF("first", "first_text"), "first").join(texts, "doc_id")
     verify = partial(_verify_pairs, similarity=similarity)
-    return pairs.mapInArrow(verify, "doc_id long, first long")
+    return _beside_firsts(members, texts).mapInArrow(verify, "doc_id long, first long")
+
+
+def _beside_firsts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each member's `text` with the `first_text` of its bucket, in strips of bounded size.
+
+    Adaptive execution would not split a hot first: its pairs are small until they get their texts.
+    """
+    strip = F.pmod(F.xxhash64("doc_id"), F.ceil(F.max("n") / _STRIP_MEMBERS)).alias("strip")
+    pairs = members.where("doc_id > first").groupBy("doc_id", "first").agg(strip)
+    key, width = ["first", "strip"], shuffle_partitions(texts.sparkSession)
+    firsts = pairs.select(key).distinct().join(texts.toDF("first", "first_text"), "first")
+    others = pairs.join(texts, "doc_id").repartition(width, *key)
+    # Near copies compress so well that Spark might broadcast them, which would undo the strips.
+    return others.join(firsts.repartition(width, *key).hint("merge"), key)
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
