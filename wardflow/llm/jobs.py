@@ -1,10 +1,14 @@
-"""Each text operator as a job: a function of a session and an input folder."""
+"""Each text operator as a job: a function of a session and an input folder.
+
+A job that is given a `model_file` applies the model in it, or saves there the one that it fits.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import bpe, decontamination, sharding, substrings, tables
+from wardflow.llm import bpe, chat, decontamination, fingerprints, sharding, substrings, tables
 from wardflow.llm.language import LanguageModel
+from wardflow.llm.model_files import load_or_fit
 from wardflow.llm.near_duplicates import near_duplicate_classes
 from wardflow.llm.pii import PiiModel
 from wardflow.llm.quality import QualityModel
@@ -12,10 +16,19 @@ from wardflow.llm.sampling import held_out
 from wardflow.workspace import new_folder
 
 
-def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_chats(spark: SparkSession, data_dir: str, *, train_turn_end: bool = False) -> DataFrame:
+    """Format every conversation as segments with loss flags, and check the order of its roles."""
+    template = chat.Template(train_turn_end=train_turn_end)
+    return chat.format_conversations(tables.read(spark, data_dir, "conversations"), template)
+
+
+def identify_languages(
+    spark: SparkSession, data_dir: str, *, model_file: str | None = None
+) -> DataFrame:
     """Learn the languages from four fifths of the documents, and name that of every document."""
     docs = tables.read(spark, data_dir, "documents")
-    model = LanguageModel.fit(docs.where(~held_out()).select("doc_id", "text", "lang"))
+    labelled = docs.where(~held_out()).select("doc_id", "text", "lang")
+    model = load_or_fit(spark, LanguageModel, model_file, lambda: LanguageModel.fit(labelled))
     return model.identify(docs).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
@@ -25,9 +38,12 @@ def fit_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return QualityModel.fit(tables.read(spark, data_dir, "documents"), labels)
 
 
-def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_quality(
+    spark: SparkSession, data_dir: str, *, model_file: str | None = None
+) -> DataFrame:
     """Score the quality of every document, and say whether it is good enough to keep."""
-    scored = fit_quality_model(spark, data_dir).score(tables.read(spark, data_dir, "documents"))
+    model = load_or_fit(spark, QualityModel, model_file, lambda: fit_quality_model(spark, data_dir))
+    scored = model.score(tables.read(spark, data_dir, "documents"))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
@@ -39,6 +55,16 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remaining.select("doc_id", "n_words", "n_removed", digest)
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document a fingerprint, and estimate from it the number of distinct shingles."""
+    sketches = fingerprints.BottomK()
+    return fingerprints.fingerprint(tables.read(spark, data_dir, "documents"), sketches).select(
+        "doc_id",
+        fingerprints.to_hex("sketch").alias("fingerprint"),
+        sketches.distinct_shingles(F.col("sketch")).alias("distinct_shingles"),
+    )
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its class of near duplicates, and say whether another stands for it."""
     classes = near_duplicate_classes(tables.read(spark, data_dir, "documents"))
@@ -64,9 +90,11 @@ def flag_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_personal_data(
+    spark: SparkSession, data_dir: str, *, model_file: str | None = None
+) -> DataFrame:
     """List each document's spans of personal data, and count and digest the certain ones."""
-    found = PiiModel.from_made_up_examples(spark).find(tables.read(spark, data_dir, "documents"))
+    found = _pii_model(spark, model_file).find(tables.read(spark, data_dir, "documents"))
     certain = F.filter("spans", lambda span: span["certain"])
 
     def count(kind: str) -> Column:
@@ -110,3 +138,7 @@ def shard_documents(
     written = sharding.write_shards(docs, location or new_folder(spark, "shards"), max_bytes)
     depth = (F.length("shard") - 1).alias("depth")
     return written.select("doc_id", "shard", depth, sharding.row_bytes().alias("bytes"))
+
+
+def _pii_model(spark: SparkSession, model_file: str | None) -> PiiModel:
+    return load_or_fit(spark, PiiModel, model_file, lambda: PiiModel.from_made_up_examples(spark))

@@ -61,6 +61,12 @@ class LanguageModel:
             model._train(windows, labels[owners], steps, random)
         return model
 
+    @classmethod
+    def from_fields(cls, languages: list[str], **weights: list) -> "LanguageModel":
+        """Rebuild a model from its fields as JSON holds them."""
+        arrays = {name: np.array(values, np.float32) for name, values in weights.items()}
+        return cls(tuple(languages), **arrays)
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, `lang_pred` and its probability `score` for each row's whole `text`.
 

@@ -68,6 +68,13 @@ class PiiModel:
     def from_made_up_examples(cls, spark: SparkSession) -> "PiiModel":
         return cls.fit(made_up_examples(spark, MAX_TEXTS))
 
+    @classmethod
+    def from_fields(
+        cls, trees: list[dict], slope: float, offset: float, thresholds: dict[str, float]
+    ) -> "PiiModel":
+        """Rebuild a model from its fields as JSON holds them."""
+        return cls(tuple(Tree.from_fields(**tree) for tree in trees), slope, offset, thresholds)
+
     def find(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, `spans`: the personal data in each row's whole `text`, in text order.
 

@@ -112,6 +112,12 @@ class QualityModel:
         intercept, weights = _lasso([_holds(rule, features) for rule in rules], is_good, penalty)
         return cls(intercept, tuple((rule, w) for rule, w in zip(rules, weights) if w))
 
+    @classmethod
+    def from_fields(cls, intercept: float, rules: list) -> "QualityModel":
+        """Rebuild a model from its fields as JSON holds them."""
+        weighted = ((tuple(Condition(*test) for test in rule), weight) for rule, weight in rules)
+        return cls(intercept, tuple(weighted))
+
     def score_of(self, text: Column) -> Column:
         """The probability that a text is good. Null and empty texts get the same score."""
 

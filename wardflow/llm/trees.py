@@ -33,6 +33,15 @@ class Tree:
     passed: "Tree | None" = None
     failed: "Tree | None" = None
 
+    @classmethod
+    def from_fields(
+        cls, value: float, test: list | None, passed: dict | None, failed: dict | None
+    ) -> "Tree":
+        """Rebuild a tree from its fields as JSON holds them."""
+        if test is None:
+            return cls(value)
+        return cls(value, Condition(*test), cls.from_fields(**passed), cls.from_fields(**failed))
+
     def predict(self, features: np.ndarray) -> np.ndarray | float:
         if self.test is None:
             return self.value
