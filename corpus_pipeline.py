@@ -8,12 +8,12 @@ Each stage treats nulls, repeated rows and empty tables as its operator document
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import bpe, jobs, tables
+from wardflow.llm import bpe, jobs, stages
 from wardflow.llm.decontamination import drop_contaminated
 from wardflow.llm.near_duplicates import drop_near_duplicates
 from wardflow.llm.pii import PiiModel
 from wardflow.sources.parquet import write_folder
-from wardflow.workspace import materialize, new_folder, release
+from wardflow.workspace import new_folder, release
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,16 +53,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, location: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, *, location: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Apply all stages to the folder's documents, and store the result in the new `location`.
 
-    Each stage's result is written as Parquet and read back, and goes once the next is stored.
+    Each stage's result is written as Parquet and read back, and goes once the next is stored. With
+    a `work_dir` those results stay there, and a run that was stopped goes on after the last one.
     """
-    docs = tables.read(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        given, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(given)
+    if work_dir:
+        docs = stages.run_resumably(spark, earlier, sf_dir, work_dir)
+    else:
+        docs = stages.run_once(spark, earlier, sf_dir)
     result = write_folder(last(spark, docs, sf_dir), location or new_folder(spark, "corpus"))
     release(docs)
     return result
