@@ -10,6 +10,7 @@ from wardflow.functions.dates import time_or_now
 from wardflow.operators.changes import earliest_per_key, not_yet_in, update_rows
 from wardflow.plans import audit, pharmacy, stock
 from wardflow.procedures.keyed import KeyedTable
+from wardflow.procedures.ordered_input import UPDATES
 from wardflow.procedures.stockroom import AUDIT_LOG, STOCK, Stockroom
 from wardflow.schemas import (
     ARRIVAL_LEDGER_COLUMNS,
@@ -26,6 +27,7 @@ ARRIVAL_LEDGER = "arrival_ledger"
 
 _HIGHEST_SERVED = KeyedTable("highest_served_requests", "medication_id")
 _ALERT_LEVELS = "alert levels"
+_TAKEN_CALLS = "taken_calls"
 
 
 class Dispensary(Stockroom):
@@ -91,19 +93,25 @@ class Dispensary(Stockroom):
             self._save(tables, closing, _logs(tables, entries, opening))
 
     def serve_between_edits(self, requests: DataFrame, updates: DataFrame) -> None:
-        """Run the calls and the edits beyond the last of each, interleaved by their clocks."""
+        """Run the calls and the edits not seen before, interleaved by their clocks.
+
+        A late call meets the current stock. An edit whose medication has already had a higher
+        `update_id` goes to `overtaken_updates`.
+        """
         with self.store.transaction() as tables:
             for source in (DOSAGE_REQUESTS, MEDICATION_UPDATES):
                 job = tables.reserve(source.name, "interleaving calls and edits")
-            calls = tables.take_up(requests, "request_id", job)
-            edits = tables.take_up(updates, "update_id", job)
+            calls = tables.take_up(requests, "request_id", job, _TAKEN_CALLS)
+            edits = UPDATES.take_up(tables, updates, job)
             if calls is None and edits is None:
                 return
             calls = requests.limit(0) if calls is None else calls
             edits = updates.limit(0) if edits is None else edits
             touched = calls.select("medication_id").union(edits.select("medication_id"))
-            closing, changes = pharmacy.interleave(STOCK.around(tables, touched), edits, calls)
-            self._save(tables, closing, {AUDIT_LOG: changes})
+            opening, delivery = STOCK.around(tables, touched), UPDATES.sort_out(tables, edits)
+            closing, changes = pharmacy.interleave(opening, delivery.in_order, calls)
+            logs = {AUDIT_LOG: changes, _TAKEN_CALLS: calls.select("request_id"), **delivery.logs}
+            self._save(tables, closing, logs)
 
     def watch_level(self, level: int) -> str:
         """Log every withdrawal that takes a stock below `level`; returns the name of that table.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardflow.operators.changes import update_rows
 from wardflow.plans import audit
 from wardflow.procedures.keyed import KeyedTable
+from wardflow.procedures.ordered_input import UPDATES
 from wardflow.procedures.stockroom import AUDIT_LOG, STOCK, Stockroom
 from wardflow.schemas import MEDICATION_UPDATES, MEDICATIONS, UPDATE_LOG_COLUMNS
 from wardflow.sources.store import Transaction
@@ -21,16 +22,19 @@ class Formulary(Stockroom):
     """Edits the stock. One store takes its updates in only one of the three ways offered here."""
 
     def apply_in_order(self, updates: DataFrame) -> None:
-        """Apply the updates beyond the last one applied, logging every change of dosage.
+        """Apply the updates not seen before, logging every change of dosage.
 
-        Updates at or below the highest `update_id` so far are taken to be copies.
+        One whose medication has already had a higher `update_id` goes to `overtaken_updates`.
         """
         with self.store.transaction() as tables:
             job = tables.reserve(MEDICATION_UPDATES.name, "logging every edit")
-            if (waiting := tables.take_up(updates, "update_id", job)) is not None:
-                old = STOCK.around(tables, waiting)
-                changes = audit.as_entries(audit.update_log(old, waiting), audit.EDIT, "update_id")
-                self._save(tables, audit.apply_updates(old, waiting), {AUDIT_LOG: changes})
+            if (waiting := UPDATES.take_up(tables, updates, job)) is None:
+                return
+            delivery = UPDATES.sort_out(tables, waiting)
+            old, edits = STOCK.around(tables, waiting), delivery.in_order
+            changes = audit.as_entries(audit.update_log(old, edits), audit.EDIT, "update_id")
+            logs = {AUDIT_LOG: changes, **delivery.logs}
+            self._save(tables, audit.apply_updates(old, edits), logs)
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert updates that may come in any order or twice. Nothing is logged."""

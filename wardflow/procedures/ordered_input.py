@@ -1,0 +1,64 @@
+"""Taking in numbered rows exactly once, even if they turn up after rows with higher numbers."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardflow.operators.joins import lookup, narrowed
+from wardflow.sources.store import Transaction
+from wardflow.workspace import materialize
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The new rows that are `in_order`, and the `logs` to append when they are applied."""
+
+    in_order: DataFrame
+    logs: dict[str, DataFrame]
+
+
+@dataclass(frozen=True)
+class OrderedInput:
+    """Rows that replace the state of their `key` in ascending `order`.
+
+    The numbers of all rows are logged, which tells a straggler from a copy. A straggler is applied
+    like any row, unless a higher number of its own key was applied before. It would then bring back
+    an outdated state, so it goes to the table `overtaken_<name>` instead.
+    """
+
+    name: str
+    order: str
+    key: str
+
+    @property
+    def taken(self) -> str:
+        return f"taken_{self.name}"
+
+    @property
+    def overtaken(self) -> str:
+        return f"overtaken_{self.name}"
+
+    def take_up(self, tables: Transaction, rows: DataFrame, job: str) -> DataFrame | None:
+        """The rows that `job` has not seen yet, or None if there are none."""
+        return tables.take_up(rows, self.order, job, self.taken)
+
+    def sort_out(self, tables: Transaction, rows: DataFrame) -> Delivery:
+        """Part new `rows` into those to apply and those that were overtaken."""
+        logs = {self.taken: rows.select(self.order, self.key)}
+        if not tables.has(self.taken):
+            return Delivery(rows, logs)
+        earlier = narrowed(tables.read(self.taken), rows, self.key)
+        # Only files with higher numbers need to be read, and mostly there are none.
+        earlier = earlier.where(F.col(self.order) > F.lit(rows.agg(F.min(self.order)).first()[0]))
+        highest = materialize(earlier.groupBy(self.key).agg(F.max(self.order).alias("_highest")))
+        if highest.isEmpty():
+            return Delivery(rows, logs)
+        compared = lookup(rows, highest, self.key, "left")
+        is_overtaken = F.coalesce(F.col(self.order) < F.col("_highest"), F.lit(False))
+        logs[self.overtaken] = compared.where(is_overtaken).select(rows.columns).distinct()
+        return Delivery(compared.where(~is_overtaken).select(rows.columns), logs)
+
+
+UPDATES = OrderedInput("updates", "update_id", "medication_id")
+UPSERTS = OrderedInput("upserts", "intake_id", "patient_id")

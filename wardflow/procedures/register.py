@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.admission import admit_batches
 from wardflow.operators.changes import differences, latest_per_key, replace_keys
+from wardflow.operators.sets import stack
 from wardflow.plans import quality
+from wardflow.procedures.ordered_input import UPSERTS
 from wardflow.schemas import (
     BATCH_VERDICT_COLUMNS,
     PATIENT_INTAKE,
@@ -97,15 +99,19 @@ class PatientRegister:
         with self.store.transaction() as tables:
             before = tables.read(PATIENTS.name)
             job = tables.reserve(PATIENT_INTAKE.name, "upserting rows")
-            if (waiting := tables.take_up(intake, "intake_id", job)) is None:
+            if (waiting := UPSERTS.take_up(tables, intake, job)) is None:
                 return before.select(*PATIENTS.columns, F.lit("unchanged").alias("merge_action"))
             checked = quality.upsert_verdicts(waiting, rooms)
             is_valid = F.col("verdict") == quality.ACCEPTED
-            latest = latest_per_key(checked.where(is_valid), "patient_id", "intake_id")
+            delivery = UPSERTS.sort_out(tables, checked.where(is_valid).drop("verdict"))
+            # A refused row is logged without its patient, so that it overtakes no valid one.
+            refused = checked.where(~is_valid)
+            taken = stack([delivery.logs[UPSERTS.taken], refused.select("intake_id")])
+            latest = latest_per_key(delivery.in_order, "patient_id", "intake_id")
             latest = materialize(latest.select(before.columns))
             tables.write_all(
                 replace={PATIENTS.name: replace_keys(before, latest.select("patient_id"), latest)},
-                append={QUARANTINE: checked.where(~is_valid)},
+                append={**delivery.logs, UPSERTS.taken: taken, QUARANTINE: refused},
             )
             after = tables.read(PATIENTS.name)
 
