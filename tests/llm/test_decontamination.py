@@ -8,7 +8,12 @@ import pytest
 from tests.llm.support import DOCS, ODD_TEXTS, numbered, prose, with_clashing_columns
 from tests.support import bag, frame
 from wardflow.llm import jobs, tables
-from wardflow.llm.decontamination import drop_contaminated, find_leaks, questions_and_answers
+from wardflow.llm.decontamination import (
+    Evidence,
+    drop_contaminated,
+    find_leaks,
+    questions_and_answers,
+)
 from wardflow.llm.retrieval import BlockMaxIndex
 
 ITEM_COLUMNS = "item_id long, question string, answer string"
@@ -73,6 +78,50 @@ def test_planted_items_are_found_and_clean_documents_are_not(strained, shard_wor
     )
 
 
+def spelled(numbers):
+    """A made-up text with one word for each number."""
+    return " ".join(f"w{number}" for number in numbers)
+
+
+def test_a_short_answer_to_a_long_question_is_found_by_itself(spark):
+    items = frame(spark, ITEM_COLUMNS, [*ITEMS, (40, spelled(range(46)), spelled(range(46, 59)))])
+    texts = [f"{prose(500, 100)} {spelled(range(n, 59))} {prose(900, 70)}" for n in (46, 47)]
+    docs = numbered(spark, texts)
+    assert bag(find_leaks(docs, items).drop("score")) == bag([(0, 40, 0, 1)])
+    assert bag(drop_contaminated(docs, items)) == bag([(1, texts[1])])
+
+
+@pytest.mark.parametrize("evidence", [Evidence(), Evidence(run_words=3, telling_words=7)])
+def test_the_search_finds_exactly_what_verifying_every_pair_does(spark, evidence):
+    draw = np.random.default_rng(2)
+
+    def drawn(count, vocabulary=10**6):
+        return draw.integers(vocabulary, size=count, dtype=np.uint64)
+
+    sizes = [(46, 13), (13, 200), (150, 20), (30, 0), (14, 4), (6, 4), (3, 3), (2, 1), (0, 1)]
+    items = [(drawn(q, n), drawn(a, n)) for q, a in sizes for n in (1, 4, 10**6)]
+    texts = []
+    for question, answer in items:
+        # Pieces of the item or of a part, so far apart that no passage holds two of them.
+        for quoted in (question, answer, np.concatenate([question, answer])):
+            for width, share in [(5, 0.5), (5, 0.75), (7, 1), (1000, 0.5), (1000, 0.7)]:
+                some = quoted[: round(share * len(quoted))]
+                pieces = [*np.split(some, range(width, len(some), width)), answer[:4]]
+                texts.append(np.concatenate([np.append(piece, drawn(130)) for piece in pieces]))
+
+    expected = [
+        (doc_id, item_id, *overlaps)
+        for doc_id, text in enumerate(texts)
+        for item_id, parts in enumerate(items)
+        if (overlaps := evidence.overlaps(*parts, text))
+    ]
+    rows = [(item_id, *map(spelled, parts)) for item_id, parts in enumerate(items)]
+    docs = numbered(spark, map(spelled, texts))
+    leaks = find_leaks(docs, frame(spark, ITEM_COLUMNS, rows), evidence)
+    assert expected and bag(leaks.drop("score")) == bag(expected)
+    assert leaks.where("NOT (score > 0 AND score <= 1)").isEmpty()
+
+
 def test_dropping_keeps_all_else_unchanged(spark):
     rows = [(1, ITEMS[0][1]), (None, ITEMS[1][1]), (2, None), (2, None)]
     docs = with_clashing_columns(frame(spark, DOCS, rows), "leaky_id")

@@ -1,8 +1,9 @@
 """Finding the training documents that hold test items of a benchmark.
 
-The items are indexed with BM25 weights. Every passage of every document is a query, and all items
-that score above a threshold are retrieved. BM25 ignores word order, so each of those is then
-verified by how much of its question and its answer the document has in runs of consecutive words.
+The items are indexed with BM25 weights, and their terms are their runs of consecutive words. Every
+document is a query, and all items that score above their threshold are retrieved. Each of those is
+then verified by how much of its question and its answer the runs cover. An item's threshold lies
+below the lowest score that a leak of it can have, so retrieval loses nothing that would pass.
 
 The corpus is never shuffled: the index goes to it, in shards of bounded size with a scan for each.
 """
@@ -16,23 +17,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.expressions import or_empty
 from wardflow.llm.retrieval import BlockMaxIndex
-from wardflow.llm.words import Words, expand, shingles, text_slices
+from wardflow.llm.words import Words, shingles, text_slices
 from wardflow.operators.joins import lookup
 from wardflow.workspace import materialize, materialize_measured, release
 
-# Items are indexed in entries of at most this many words. Passages are twice as long and overlap
-# by half, so a copy of an entry always lies inside one passage.
-ENTRY_WORDS = 64
 SHARD_WORDS = 500_000
 
 # The usual constants of BM25: how soon a term's repeats saturate, and how much length counts.
 K1, B = 1.2, 0.75
 
+_TOKENIZED = "item_id long, n_question int, fewest_runs int, words array<long>, runs array<long>"
 _FINDINGS = (
     "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 )
@@ -42,10 +41,12 @@ _FINDINGS = (
 class Evidence:
     """What it takes for a document to count as holding an item.
 
-    A passage retrieves an entry if it has `min_score` of the BM25 score that the entry itself has.
     An item's word is covered if it lies in `run_words` consecutive words that the document has too.
     The item has leaked if `min_overlap` of all its words are covered, or `min_part_overlap` of its
     question or answer where those are at least `telling_words` words.
+
+    A document retrieves an item if it has `min_score` of the BM25 score that the item itself has,
+    or less where a leak can score less. So `min_score` never changes what is found.
     """
 
     min_score: float = 0.4
@@ -70,11 +71,22 @@ class Evidence:
             for part, words in zip(parts, (question, answer)):
                 if 0 < len(words) < self.run_words:
                     part |= self._covered(words, document)
-        enough = [max(self.telling_words, self.min_part_overlap * len(part)) for part in parts]
+        enough = [self._enough(len(part)) for part in parts]
         if covered.mean() >= self.min_overlap or any(p.sum() >= n for p, n in zip(parts, enough)):
             return tuple(float(part.mean()) if len(part) else None for part in parts)
         return None
 
+    def fewest_runs(self, n_question: int, n_answer: int) -> int:
+        """A leak of an item with so many words has at least this many of its runs, with repeats."""
+        sizes = n_question, n_answer
+        by_part = [self._enough(size) for size in sizes if size >= self.telling_words]
+        n_covered = math.floor(min([self.min_overlap * sum(sizes), *by_part]))
+        outside_runs = sum(size for size in sizes if size < self.run_words)
+        return max(1, math.ceil((n_covered - outside_runs) / self.run_words))
+
+    def _enough(self, part_words: int) -> float:
+        return max(self.telling_words, self.min_part_overlap * part_words)
+
     def _covered(self, words: np.ndarray, document: np.ndarray) -> np.ndarray:
         width = min(self.run_words, len(words))
         found = np.isin(shingles(words, width), shingles(document, width))
@@ -103,22 +115,24 @@ def find_leaks(
     count. Null texts are empty, an empty item is never found, and repeated items count once. Rows
     that share an id, null included, are reported once, with the best of each figure. Other columns
     are ignored. `shard_words` bounds what is broadcast at once and never changes the result.
+    The `score` is the share of the item's BM25 weight that lies in runs which the document has.
     """
     spark = docs.sparkSession
     tokenized = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
-    tokenized = tokenized.mapInArrow(_tokenize, "item_id long, n_question int, words array<long>")
+    tokenized = tokenized.mapInArrow(partial(_tokenize, evidence=evidence), _TOKENIZED)
     tokenized, totals = materialize_measured(
         tokenized.where(F.size("words") > 0).withColumn("item", F.monotonically_increasing_id()),
         n_words=F.coalesce(F.sum(F.size("words")), F.lit(0)),
-        n_entries=F.coalesce(F.sum(_n_entries()), F.lit(0)),
+        n_runs=F.coalesce(F.sum(F.size("runs")), F.lit(0)),
+        n_items=F.count("*"),
     )
-    postings = materialize(_postings(tokenized, **totals))
+    postings = materialize(_postings(tokenized, totals["n_runs"], totals["n_items"]))
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     n_shards, findings = max(1, math.ceil(totals["n_words"] / shard_words)), []
     for number in range(n_shards):
         in_shard = F.pmod(F.xxhash64("item"), F.lit(n_shards)) == number
-        tables = tokenized.where(in_shard).toArrow(), postings.where(in_shard).toArrow()
+        tables = [rows.where(in_shard).toArrow() for rows in (tokenized.drop("runs"), postings)]
         shard = spark.sparkContext.broadcast(tables)
         search = partial(_search, shard=shard, evidence=evidence)
         # With its findings stored, a shard can go before the next is built.
@@ -139,28 +153,19 @@ def drop_contaminated(
     return docs.join(leaky, docs["doc_id"].eqNullSafe(leaky["leaky_id"]), "left_anti")
 
 
-def _n_entries() -> Column:
-    return F.ceil(F.size("words") / ENTRY_WORDS)
-
-
-def _postings(items: DataFrame, n_words: int, n_entries: int) -> DataFrame:
-    """The BM25 `weight` of each `term` in each `entry` of each `item`, scaled to add up to 1."""
-    terms = items.select(
-        "item",
-        F.ceil(F.size("words") / _n_entries()).alias("entry_words"),
-        F.posexplode("words").alias("position", "term"),
-    )
-    entry = F.floor(F.col("position") / F.col("entry_words")).alias("entry")
-    counts = terms.groupBy("item", entry, "term").agg(F.count("*").alias("frequency"))
+def _postings(items: DataFrame, n_runs: int, n_items: int) -> DataFrame:
+    """The `frequency` and BM25 `weight` of each `term` in each `item`, whose weights sum to 1."""
+    terms = items.select("item", F.explode("runs").alias("term"))
+    counts = terms.groupBy("item", "term").agg(F.count("*").alias("frequency"))
     spread = counts.groupBy("term").agg(F.count("*").alias("spread"))
 
-    in_entry, frequency = Window.partitionBy("item", "entry"), F.col("frequency")
-    relative_length = F.sum(frequency).over(in_entry) * (n_entries / max(n_words, 1))
-    rarity = F.log1p((n_entries - F.col("spread") + 0.5) / (F.col("spread") + 0.5))
+    in_item, frequency = Window.partitionBy("item"), F.col("frequency")
+    relative_length = F.sum(frequency).over(in_item) * (n_items / max(n_runs, 1))
+    rarity = F.log1p((n_items - F.col("spread") + 0.5) / (F.col("spread") + 0.5))
     bm25 = rarity * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * relative_length))
     weighted = lookup(counts, spread, "term").withColumn("bm25", bm25)
-    weight = F.col("bm25") / F.sum("bm25").over(in_entry)
-    return weighted.select("item", "entry", "term", weight.alias("weight"))
+    weight = F.col("bm25") / F.sum("bm25").over(in_item)
+    return weighted.select("item", "term", "frequency", weight.alias("weight"))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -168,15 +173,20 @@ def _words(texts: pa.Array) -> Words:
     return Words.split(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\pL\pM\pN\s]+", " ")))
 
 
-def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenize(batches: Iterator[pa.RecordBatch], evidence: Evidence) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "question", "answer"):
         questions = _words(batch["question"]).names_by_text()
         answers = _words(batch["answer"]).names_by_text()
+        fewest_runs = map(evidence.fewest_runs, map(len, questions), map(len, answers))
+        items = [np.concatenate(both) for both in zip(questions, answers)]
+        runs = (shingles(item, min(evidence.run_words, len(item))) for item in items)
         yield pa.record_batch(
             {
                 "item_id": batch["item_id"],
                 "n_question": pa.array(map(len, questions), pa.int32()),
-                "words": [np.concatenate(both).view(np.int64) for both in zip(questions, answers)],
+                "fewest_runs": pa.array(fewest_runs, pa.int32()),
+                "words": [item.view(np.int64) for item in items],
+                "runs": [names.view(np.int64) for names in runs],
             }
         )
 
@@ -188,12 +198,15 @@ def _search(
     if not len(items):
         return
     items = items.sort_by("item").combine_chunks()
-    index, item_of_entry = _build_index(items, postings)
+    index, thresholds = _build_index(items, postings, evidence.min_score)
+    # An item that is shorter than a run is a single term of its own width.
+    lengths = pc.list_value_length(items["words"]).to_numpy()
+    widths = np.unique(np.minimum(lengths, evidence.run_words)).tolist()
     for batch in text_slices(batches):
         words = _words(batch["text"])
         names, leaks = words.names(), []
-        retrieved = _retrieve(index, item_of_entry, names, words.bounds, evidence.min_score)
-        for (row, item), score in retrieved.items():
+        retrieved = _retrieve(index, thresholds, widths, names, words.bounds)
+        for row, item, score in retrieved:
             item_words = items["words"][item].values.to_numpy().view(np.uint64)
             parts = np.split(item_words, [items["n_question"][item].as_py()])
             if overlaps := evidence.overlaps(*parts, names[slice(*words.bounds[row : row + 2])]):
@@ -207,37 +220,35 @@ def _search(
             )
 
 
-def _build_index(items: pa.Table, postings: pa.Table) -> tuple[BlockMaxIndex, np.ndarray]:
-    """The index of a shard, and for each of its entries the row of `items` that it belongs to."""
-    item, entry, term, weight = (column.to_numpy() for column in postings.columns)
-    stride = entry.max() + 1
+def _build_index(
+    items: pa.Table, postings: pa.Table, min_score: float
+) -> tuple[BlockMaxIndex, np.ndarray]:
+    """The index of a shard and the threshold of each item, in units of which it is weighed."""
+    item, term, frequency, weight = (column.to_numpy() for column in postings.columns)
     rows = items["item"].to_numpy().searchsorted(item)
-    entries, numbers = np.unique(rows * stride + entry, return_inverse=True)
-    return BlockMaxIndex.build(term.view(np.uint64), numbers, weight), entries // stride
+    lightest = np.ones(len(items))
+    np.minimum.at(lightest, rows, weight / frequency)
+    # Half a run less than any leak has, so that rounding cannot lose one.
+    thresholds = np.minimum((items["fewest_runs"].to_numpy() - 0.5) * lightest, min_score)
+    return BlockMaxIndex.build(term.view(np.uint64), rows, weight / thresholds[rows]), thresholds
 
 
 def _retrieve(
     index: BlockMaxIndex,
-    item_of_entry: np.ndarray,
+    thresholds: np.ndarray,
+    widths: list[int],
     names: np.ndarray,
     bounds: np.ndarray,
-    min_score: float,
-) -> dict[tuple[int, int], float]:
-    """Query all passages of some texts; for each text and retrieved item, the best score."""
-    n_passages = np.maximum((np.diff(bounds) - 1) // ENTRY_WORDS, 1)
-    rows = np.repeat(np.arange(len(n_passages)), n_passages)
-    starts = bounds[rows] + ENTRY_WORDS * expand(np.zeros_like(n_passages), n_passages)
-    ends = np.minimum(starts + 2 * ENTRY_WORDS, bounds[rows + 1])
-
-    terms = index.term_numbers(names)
-    known = np.flatnonzero(terms >= 0)
-    starts, ends = known.searchsorted(starts), known.searchsorted(ends)
-    queries = np.repeat(np.arange(len(rows)), ends - starts)
-    query_terms = terms[known][expand(starts, ends - starts)]
-
-    best: dict[tuple[int, int], float] = {}
-    for passages, entries, scores in index.search(queries, query_terms, min_score):
-        pairs = zip(rows[passages].tolist(), item_of_entry[entries].tolist())
-        for pair, score in zip(pairs, scores.tolist()):
-            best[pair] = max(score, best.get(pair, 0))
-    return best
+) -> Iterator[tuple[int, int, float]]:
+    """Query some texts, each as a whole; every text and retrieved item, with its score."""
+    queries, query_terms = [], []
+    for width in widths:
+        terms = index.term_numbers(shingles(names, width))
+        starts = np.flatnonzero(terms >= 0)
+        rows = bounds.searchsorted(starts, side="right") - 1
+        in_one_text = starts + width <= bounds[rows + 1]
+        queries.append(rows[in_one_text])
+        query_terms.append(terms[starts[in_one_text]])
+
+    for rows, items, scores in index.search(*map(np.concatenate, (queries, query_terms)), 1.0):
+        yield from zip(rows.tolist(), items.tolist(), (scores * thresholds[items]).tolist())
