@@ -123,4 +123,14 @@ def awkward_tables(seed):
     delivered = tables["dosage_requests"] + [(call[0], 2, 1, None) for call in requests[::9]]
     draw.shuffle(delivered)
     arrivals = [(n, *call) for n, call in zip(ids(len(delivered) - 5), delivered, strict=True)]
-    return {**tables, "request_arrivals": arrivals}
+    edits = tables["medication_updates"] + [(edit[0], 2, None, 1, time()) for edit in updates[::9]]
+    edit_ids = draw.sample(ids(len(delivered)), len(edits))
+    edit_arrivals = [(n, *edit) for n, edit in zip(edit_ids, edits, strict=True)]
+    return {**tables, "request_arrivals": arrivals, "update_arrivals": edit_arrivals}
+
+
+def with_free_visit_ids(tables):
+    """The same tables without the highest possible visit id, so that visits can be added."""
+    visits = [row for row in tables["visits"] if row[0] != LONG_MAX]
+    links = [row for row in tables["patient_links"] if row[1:] != ("visit", LONG_MAX)]
+    return {**tables, "visits": visits, "patient_links": links}

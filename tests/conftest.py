@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import stoppable_commits, with_settings
+from tests.support import stoppable_writes, with_settings
 from wardflow.session import TASK_ROWS_SETTING, build_session
-from wardflow.sources.store import Store
+from wardflow.sources.database import Database
 
 
 @pytest.fixture(scope="session")
@@ -62,11 +62,12 @@ def medium_tables():
 
 
 @pytest.fixture(scope="session", autouse=True)
-def commits_can_be_stopped():
-    with stoppable_commits():
+def writes_can_be_stopped():
+    with stoppable_writes():
         yield
 
 
 @pytest.fixture
-def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"))
+def home(spark, tmp_path):
+    """An empty database in a folder of its own."""
+    return Database.create(spark, location=str(tmp_path / "home"))

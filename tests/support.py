@@ -15,9 +15,10 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardflow.schemas import INPUT_TABLES
-from wardflow.sources import files
+from wardflow.sources import editions
+from wardflow.sources.catalog import Namespace
 
-# The commit files at which to stop, and whether each is published first.
+# By folder: the writes there that are still to come before a stop, and whether the last finishes.
 _planned_stops = {}
 
 
@@ -98,28 +99,62 @@ def selected_cases(request, fixture):
     return [item.callspec.params for item in request.session.items if fixture in item.fixturenames]
 
 
-@contextmanager
-def stoppable_commits():
-    """Makes `stopped_at_commit` work inside the block, for any number of stores at once."""
-    publish = files.publish_text
+def finished_runs(folder):
+    """The folders of all runs that any ledger under `folder` has finished."""
+    return {marker.parent for marker in Path(folder).rglob("run=*/*/_SUCCESS")}
+
+
+def local_folder(database):
+    return Path(database.location.removeprefix("file:"))
+
 
-    def publish_or_stop(spark, path, text):
-        if _planned_stops.get(path, True):
-            publish(spark, path, text)
-        if path in _planned_stops:
-            raise RuntimeError("stopped for the test")
+def forget(database):
+    """Leave the catalog as a new session finds it. Dropping the database would remove its files."""
+    views = database.view_names()
+    for _, name, is_temporary in database.spark.sql(f"SHOW TABLES IN {database.name}").collect():
+        if not is_temporary:
+            kind = "VIEW" if name in views else "TABLE"
+            database.spark.sql(f"DROP {kind} {database.qualified(name)}")
 
-    with patch.object(files, "publish_text", publish_or_stop):
-        yield
+
+@contextmanager
+def stoppable_writes():
+    """Makes `stopped_at_write` work inside the block, for any number of folders at once."""
+    write_table, write_snapshot = Namespace.write_folder, editions.write_folder
+
+    def stop_if_planned(written):
+        for folder, plan in list(_planned_stops.items()):
+            if f"{folder}/" in written:
+                plan["writes"] -= 1
+                if plan["writes"] == 0:
+                    if not plan["finishes"]:
+                        Path(written.removeprefix("file:"), "_SUCCESS").unlink()
+                    raise RuntimeError("stopped for the test")
+
+    def write_run(namespace, writer, folder, buckets):
+        write_table(namespace, writer, folder, buckets)
+        if "/run=" in folder:
+            stop_if_planned(folder)
+
+    def write_edition(rows, folder, **options):
+        written = write_snapshot(rows, folder, **options)
+        stop_if_planned(folder)
+        return written
+
+    with patch.object(Namespace, "write_folder", write_run):
+        with patch.object(editions, "write_folder", write_edition):
+            yield
 
 
 @contextmanager
-def stopped_at_commit(store, number=1, after_publishing=False):
-    """Expects the block to die just before, or just after, its `number`-th commit to `store`."""
-    path = store.commit_path(store.version() + number)
-    _planned_stops[path] = after_publishing
+def stopped_at_write(folder, number=1, finishes=False):
+    """Expects the block to die in its `number`-th write of a run or a snapshot under `folder`.
+
+    All data files are in place by then. If the write `finishes`, so is Spark's marker.
+    """
+    _planned_stops[str(folder)] = {"writes": number, "finishes": finishes}
     try:
         with pytest.raises(Exception, match="stopped for the test"):
             yield
     finally:
-        del _planned_stops[path]
+        del _planned_stops[str(folder)]

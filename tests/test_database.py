@@ -7,14 +7,14 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import bag, frame, write_inputs
-from wardflow.errors import RefusedRowsError, StockOverflowError
+from tests.support import bag, forget, frame, local_folder, stopped_at_write, write_inputs
+from wardflow.errors import IntegrityError, RefusedRowsError
 from wardflow.jobs import audit, database, intake, reports, stock, upkeep, visits
 from wardflow.procedures import constraints
 from wardflow.procedures import database as setup
-from wardflow.schemas import MEDICATIONS, NURSES, VISITS
-from wardflow.sources.catalog import Database
-from wardflow.sources.database_store import DatabaseStore
+from wardflow.schemas import BASE_TABLES, MEDICATIONS, NEW_VISITS, NURSES, VISITS
+from wardflow.sources import catalog
+from wardflow.sources.database import Database
 
 MAY, JUNE = datetime(2024, 5, 1), datetime(2024, 6, 1)
 
@@ -23,6 +23,7 @@ CLINIC = {
     "departments": [(1, "Surgery")],
     "rooms": [(1, 101, 1), (2, 102, 9)],
     "patients": [(1, "Ash", "Ann", None, "F", 1), (2, "Birch", "Bo", None, "M", 2)],
+    "diagnoses": [(1, None, "Asthma")],
     "nurses": [(1, "Cedar", "Cy", 1, None)],
     "medications": [(20, "Testol", 5), (21, "tonic", 1)],
     "visits": [(2, "2024-01-02", 30)],
@@ -47,6 +48,9 @@ class Clinic:
     def run(self, job, **options):
         return job(self.spark, self.data_dir, database=self.name, **options)
 
+    def opened(self):
+        return Database.create(self.spark, self.name)
+
     def select(self, columns, table):
         return bag(self.spark.sql(f"SELECT {columns} FROM {self.name}.{table}"))
 
@@ -108,9 +112,10 @@ def test_a_day_in_one_database(clinic, opener, options):
 
 def test_a_change_that_was_stopped_on_its_way_into_the_catalog_is_finished(clinic):
     clinic.run(database.build_database)
-    with patch.object(Database, "switch_table", side_effect=InterruptedError):
-        with pytest.raises(InterruptedError):
-            clinic.run(stock.take_dosage)
+    with stopped_at_write(local_folder(clinic.opened()), finishes=True):
+        clinic.run(stock.take_dosage)
+    assert clinic.select("sum(dosage)", "medications") == bag([(6,)])
+    assert clinic.select("dosage_after", "medication_changes") == bag([])
     clinic.run(database.build_database)
     assert clinic.select("sum(dosage)", "medications") == bag([(5,)])
     assert clinic.select("dosage_after", "medication_changes") == bag([(4,)])
@@ -124,19 +129,60 @@ def test_sessions_that_take_turns_lose_no_withdrawal(spark, clinic):
 
 def test_a_catalog_that_has_forgotten_the_database_gets_its_tables_back(clinic):
     logged = bag(clinic.run(stock.operate_pharmacy))
-    for table in Database(clinic.spark, clinic.name).table_names():
-        clinic.spark.sql(f"DROP TABLE {clinic.name}.{table}")
+    forget(clinic.opened())
     assert bag(clinic.run(stock.operate_pharmacy)) == logged
     assert clinic.select("sum(dosage)", "medications") == bag([(1,)])
 
 
-def test_refills_beyond_the_declared_type_change_nothing(clinic):
-    write_inputs(clinic.data_dir, dosage_requests=[(9, 21, -(2**31), None)])
+@pytest.mark.parametrize("job", [stock.dispense_audit_trail, stock.operate_pharmacy])
+def test_a_refill_beyond_32_bits_stops_neither_its_run_nor_later_jobs(clinic, job):
+    write_inputs(clinic.data_dir, dosage_requests=[(9, 21, -(2**31), None), (10, 20, -5, None)])
+    clinic.run(database.open_inputs)
+    clinic.run(job)
+    taken = clinic.run(stock.take_dosage).where("medication_id = 21")
+    assert bag(taken.select("dosage", "outcome")) == bag([(2**31 + 1, "ok")])
+    assert (21, "tonic", 2**31) in bag(clinic.run(audit.update_where))
+    assert (21, "tonic", 2**31, 0, False) in bag(clinic.run(audit.merge_medication_updates))
+
+
+@pytest.mark.parametrize("opener", [database.build_database, database.open_inputs])
+def test_generated_bookings_outlive_their_session_and_a_second_build(clinic, opener):
+    clinic.run(opener)
+    first = bag(clinic.run(database.generate_visits))
+    forget(clinic.opened())
+    second = bag(clinic.run(database.generate_visits))
+    forget(clinic.opened())
+    clinic.run(opener)
+    assert clinic.select("*", "new_visits") == bag(CLINIC["new_visits"]) + first + second
+    assert clinic.opened().record_ledger().runs() == [1, 2]
+
+
+def test_the_ordinary_insert_keeps_the_key_of_every_base_table(clinic):
     clinic.run(database.open_inputs)
-    with pytest.raises(StockOverflowError):
-        clinic.run(stock.dispense_audit_trail)
-    assert clinic.select("*", "medications") == bag(CLINIC["medications"])
-    assert clinic.select("count(*)", "medication_changes") == bag([(0,)])
+    opened = clinic.opened()
+    for number, table in enumerate(BASE_TABLES):
+        stored, *rest = CLINIC[table.name][0]
+        faulty = [[7, stored], [7, 7], [7, None]][number % 3]
+        with pytest.raises(RefusedRowsError):
+            opened.insert_rows(table.name, frame(clinic.spark, table, [(n, *rest) for n in faulty]))
+        assert clinic.select("*", table.name) == bag(CLINIC[table.name])
+
+    opened.insert_rows("Medications", frame(clinic.spark, MEDICATIONS, [(7, "Testol", 1)]))
+    opened.insert_rows("new_visits", frame(clinic.spark, NEW_VISITS, CLINIC["new_visits"]))
+    counts = dict(opened.row_counts().collect())
+    assert (counts["medications"], counts["new_visits"]) == (3, 6)
+    assert not any("ledger" in name or "opening" in name for name in counts)
+
+
+def test_a_table_in_use_can_be_replaced_but_not_the_stock(clinic):
+    clinic.run(stock.take_dosage)
+    opened, rows = clinic.opened(), [(1, None, 5), (2, None, 6)]
+    opened.insert_rows(VISITS.name, frame(clinic.spark, VISITS, [(9, None, None)]))
+    assert bag(opened.store_table(VISITS.name, frame(clinic.spark, VISITS, rows))) == bag(rows)
+    with pytest.raises(IntegrityError):
+        opened.store_table(VISITS.name, frame(clinic.spark, VISITS, rows * 2))
+    with pytest.raises(ValueError, match="is a view"):
+        opened.store_table(MEDICATIONS.name, frame(clinic.spark, MEDICATIONS, rows))
 
 
 def test_reading_leaves_the_session_as_it_was(clinic):
@@ -168,11 +214,10 @@ def test_refusals_cascade_and_later_inserts_are_checked_against_what_is_stored(c
             ("medications", 21, "unique_prefix", 20, 1),
         ]
     )
-    store = DatabaseStore(Database(clinic.spark, clinic.name))
 
     def insert(table, rows, **rules):
         ruled = constraints.enforced(table, **rules)
-        constraints.insert_all(store, ruled, frame(clinic.spark, table, rows))
+        clinic.opened().insert({ruled: frame(clinic.spark, table, rows)})
 
     nurses = [(n, None, None, home, None) for n, home in ((1, 1), (2, 7), (3, None), (4, 1))]
     with pytest.raises(RefusedRowsError) as refusal:
@@ -191,7 +236,7 @@ def test_refusals_cascade_and_later_inserts_are_checked_against_what_is_stored(c
 
 def test_each_table_has_its_own_number_of_buckets(spark, small_tables):
     session = spark.newSession()
-    with patch.object(setup, "BUCKET_BYTES", 4000):
+    with patch.object(catalog, "BUCKET_BYTES", 4000):
         setup.build(session, small_tables)
     n_files = {name: len(session.table(name).inputFiles()) for name in ("departments", "patients")}
     assert n_files["departments"] == 1 and n_files["patients"] in (2, 4, 8, 16)

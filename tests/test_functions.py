@@ -11,9 +11,10 @@ from tests.awkward import INT_MAX, INT_MIN
 from tests.support import bag, frame, plan_of, with_settings
 from wardflow.functions import dates, text
 from wardflow.plans import visits
+from wardflow.procedures import bookings
 from wardflow.procedures import database as setup
 from wardflow.schemas import NEW_VISITS, PATIENTS, VISITS
-from wardflow.sources.catalog import Database
+from wardflow.sources.database import Database
 from wardflow.sources.parquet import read_table
 
 
@@ -116,7 +117,7 @@ def test_random_bookings_depend_on_the_seed_alone(spark):
 
 def test_generated_bookings_accumulate_and_are_upcoming_by_default(spark):
     database = Database.create(spark)
-    first, second = (bag(setup.generate_bookings(database)) for _ in range(2))
+    first, second = (bag(bookings.generate(database)) for _ in range(2))
     stored = database.read(NEW_VISITS.name)
     assert first.total() == 10 and first != second
     assert bag(stored) == first + second

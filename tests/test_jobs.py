@@ -6,12 +6,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, with_free_visit_ids
 from tests.support import assert_same_table, plan_of, run_sql, selected_cases, sql_of, write_inputs
 from wardflow.cli import folder_jobs
 
 JOBS = folder_jobs()
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# These refuse to run where the highest possible visit id is taken, which has a test of its own.
+NEED_FREE_VISIT_IDS = ("record_due_bookings", "midyear_visits_2024")
 
 
 def forbidden_steps(plan):
@@ -21,42 +23,47 @@ def forbidden_steps(plan):
 @pytest.fixture(scope="module", autouse=True)
 def plans_are_checked_before_they_are_stored():
     """The result of a job that stores its work is a plain scan, which says nothing about that."""
-    write = DataFrameWriter.parquet
 
-    def check_and_write(writer, *args, **options):
-        assert forbidden_steps(plan_of(writer._df)) == []
-        write(writer, *args, **options)
+    def checking(method):
+        write = getattr(DataFrameWriter, method)
 
-    with patch.object(DataFrameWriter, "parquet", check_and_write):
+        def check_and_write(writer, *args, **options):
+            assert forbidden_steps(plan_of(writer._df)) == []
+            write(writer, *args, **options)
+
+        return patch.object(DataFrameWriter, method, check_and_write)
+
+    with checking("parquet"), checking("saveAsTable"):
         yield
 
 
 def run_job(name, session, data_dir):
     result = JOBS[name](session, data_dir)
-    return result.toArrow(), plan_of(result)
+    return data_dir, result.toArrow(), plan_of(result)
 
 
 @pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
 def runs(request, spark, strained, small_tables, tmp_path_factory):
-    """An input folder and the pending result of every job on it; jobs run side by side."""
-    session, data_dir = spark, small_tables
+    """The pending result of every job on one kind of input; jobs run side by side."""
+    session, data_dir, own_dirs = spark, small_tables, {}
     if request.param == "awkward":
-        session = strained
-        data_dir = write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+        session, tables = strained, awkward_tables(seed=1)
+        data_dir = write_inputs(tmp_path_factory.mktemp("awkward"), **tables)
+        roomy = write_inputs(tmp_path_factory.mktemp("awkward"), **with_free_visit_ids(tables))
+        own_dirs = dict.fromkeys(NEED_FREE_VISIT_IDS, roomy)
     elif request.param == "empty":
         data_dir = write_inputs(tmp_path_factory.mktemp("empty"))
 
     cases = selected_cases(request, "runs")
     selected = [case["name"] for case in cases if case["runs"] == request.param]
     pool = ThreadPoolExecutor(6)
-    yield data_dir, {name: pool.submit(run_job, name, session, data_dir) for name in selected}
+    yield {n: pool.submit(run_job, n, session, own_dirs.get(n, data_dir)) for n in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job(runs, name):
-    data_dir, results = runs
-    rows, plan = results[name].result()
+    data_dir, rows, plan = runs[name].result()
     assert forbidden_steps(plan) == []
     if statement := sql_of(JOBS[name]):
         assert_same_table(rows, run_sql(statement, data_dir))

@@ -1,7 +1,6 @@
-"""Single withdrawals, refreshes and building the database."""
+"""Loading patients, refreshing their report and building the database."""
 
 import uuid
-from datetime import datetime
 from unittest.mock import patch
 
 import pytest
@@ -9,111 +8,38 @@ import pytest
 from tests.support import (
     assert_same_table,
     bag,
+    finished_runs,
     frame,
+    local_folder,
     plan_of,
     run_sql,
-    stopped_at_commit,
+    stopped_at_write,
     with_settings,
     write_inputs,
 )
-from wardflow.errors import IntegrityError, WithdrawalError
+from wardflow.errors import IntegrityError
 from wardflow.jobs import database, database_sql, intake
 from wardflow.plans import reports, snapshots
-from wardflow.procedures import dispensary, formulary, refresh, register
-from wardflow.schemas import (
-    DEPARTMENTS,
-    DOSAGE_REQUESTS,
-    MEDICATIONS,
-    PATIENT_INTAKE,
-    PATIENTS,
-    ROOMS,
-    VISITS,
-)
-from wardflow.sources.catalog import Database
+from wardflow.procedures import refresh
+from wardflow.schemas import DEPARTMENTS, PATIENT_INTAKE, PATIENTS, ROOMS, VISITS
+from wardflow.sources.database import Database
+from wardflow.sources.layout import BATCH_VERDICTS, QUARANTINE
 from wardflow.sources.parquet import read_tables
-from wardflow.sources.store import Store
-
-# The medications are made up for these tests.
-STOCK = [(20, "Testol", 3), (21, "Mockazine", None)]
-NOON = datetime(2024, 5, 1, 12)
-
-
-class TestSingleWithdrawal:
-    @pytest.fixture
-    def counter(self, spark, store):
-        return dispensary.Dispensary(store, frame(spark, MEDICATIONS, STOCK))
-
-    @pytest.mark.parametrize(
-        ("amount", "left", "is_logged"),
-        [(1, 2, True), (3, 0, True), (-2, 5, True), (0, 3, False), (None, None, False)],
-    )
-    def test_a_granted_call(self, counter, amount, left, is_logged):
-        counter.take(20, amount, NOON)
-        assert bag(counter.stock()) == bag([(20, "Testol", left), STOCK[1]])
-        assert bag(counter.audit_log()) == bag(
-            [(20, "Testol", 3, left, NOON, "single_call", None)] * is_logged
-        )
-
-    @pytest.mark.parametrize(
-        ("medication", "amount", "message"),
-        [
-            (99, 1, "Nonexistent record for the given medication."),
-            (None, 1, "Nonexistent record for the given medication."),
-            (20, 4, "Insufficient medication dosage."),
-            (21, -1, "Insufficient medication dosage."),
-            (20, 2 - 2**31, "Medication dosage out of range."),
-        ],
-    )
-    def test_a_refused_call(self, counter, store, medication, amount, message):
-        version = store.version()
-        with pytest.raises(WithdrawalError) as refusal:
-            counter.take(medication, amount)
-        assert (str(refusal.value), refusal.value.sqlstate) == (message, "45000")
-        assert store.version() == version
-
-    def test_a_stopped_call_leaves_neither_stock_nor_audit(self, counter, store):
-        with stopped_at_commit(store):
-            counter.take(20, 1)
-        assert bag(counter.stock()) == bag(STOCK)
-        assert counter.audit_log().isEmpty()
-
-
-def test_a_large_stock_is_not_rewritten_for_every_call(strained, tmp_path):
-    store = Store(strained, str(tmp_path))
-    stock = {number: 10 for number in range(70)}
-    opening = frame(strained, MEDICATIONS, [(number, None, 10) for number in stock])
-    counter = dispensary.Dispensary(store, opening)
-    for medication in (0, 0, 1, 2):
-        files_before = set(counter.stock().inputFiles())
-        counter.take(medication, 3)
-        stock[medication] -= 3
-        assert (len(files_before), len(files_before - set(counter.stock().inputFiles()))) == (4, 1)
-        assert bag(counter.stock().drop("medication_name")) == bag(list(stock.items()))
-
-
-def test_a_late_request_can_be_told_from_a_copy(spark, store):
-    counter = dispensary.Dispensary(store, frame(spark, MEDICATIONS, STOCK))
-    for request_ids in ([5], [2, 5], [2], []):
-        requests = [(number, 20, 2, None) for number in request_ids]
-        counter.serve(frame(spark, DOSAGE_REQUESTS, requests))
-    ledger = store.read(dispensary.LEDGER).select("request_id", "status", "dosage_after")
-    assert bag(ledger) == bag([(5, "ok", 1), (2, "insufficient", 1)])
-
-
-def test_a_bulk_update_is_logged_under_the_old_name_at_the_current_time(spark, store):
-    medications = formulary.Formulary(store, frame(spark, MEDICATIONS, STOCK))
-    medications.update_where("true", {"dosage": "9", "medication_name": "'Renamed'"})
-    [logged] = medications.audit_log().collect()
-    assert (*logged[:4], logged.entry_id) == (20, "Testol", 3, 9, None)
-    now = spark.sql("SELECT localtimestamp()").first()[0]
-    assert 0 <= (now - logged.change_time).total_seconds() < 600
+
+
+def test_a_stopped_load_shows_neither_rows_nor_verdicts(spark, small_tables, home):
+    with stopped_at_write(local_folder(home)):
+        intake.validated_append(spark, small_tables, database=home.name)
+    [patients] = read_tables(spark, small_tables, PATIENTS)
+    assert bag(home.read(PATIENTS.name)) == bag(patients)
+    assert home.read(BATCH_VERDICTS).isEmpty() and home.read(QUARANTINE).isEmpty()
 
 
 @pytest.mark.parametrize("job", [intake.validated_append, intake.intake_quarantine])
-def test_every_offered_row_is_stored_or_quarantined(spark, small_tables, store, job):
-    job(spark, small_tables, location=store.location)
+def test_every_offered_row_is_stored_or_quarantined(spark, small_tables, home, job):
+    job(spark, small_tables, location=home.location)
     patients, offered = read_tables(spark, small_tables, PATIENTS, PATIENT_INTAKE)
-    stored, refused = store.read(PATIENTS.name), store.read(register.QUARANTINE)
+    stored, refused = home.read(PATIENTS.name), home.read(QUARANTINE)
 
     def people(*tables):
         return bag([row for table in tables for row in table.select(PATIENTS.columns).collect()])
@@ -122,27 +48,27 @@ def test_every_offered_row_is_stored_or_quarantined(spark, small_tables, store,
     assert stored.select("patient_id").distinct().count() == stored.count() > patients.count()
 
 
-def test_upserting_twice_changes_and_quarantines_nothing_more(spark, small_tables, store):
-    first = intake.upsert_patients(spark, small_tables, location=store.location)
-    quarantined = bag(store.read(register.QUARANTINE))
-    second = intake.upsert_patients(spark, small_tables, location=store.location)
+def test_upserting_twice_changes_and_quarantines_nothing_more(spark, small_tables, home):
+    first = intake.upsert_patients(spark, small_tables, location=home.location)
+    quarantined = bag(home.read(QUARANTINE))
+    second = intake.upsert_patients(spark, small_tables, location=home.location)
     assert bag(second) == bag([(*row[:-1], "unchanged") for row in first.collect()])
-    assert quarantined and bag(store.read(register.QUARANTINE)) == quarantined
+    assert quarantined and bag(home.read(QUARANTINE)) == quarantined
 
 
-def test_a_refresh_equals_a_rebuild_and_repeats_to_nothing(spark, small_tables, store):
-    intake.refresh_patient_info(spark, small_tables, location=store.location)
+def test_a_refresh_equals_a_rebuild_and_repeats_to_nothing(spark, small_tables, home):
+    intake.refresh_patient_info(spark, small_tables, location=home.location)
     patients, offered = read_tables(spark, small_tables, PATIENTS, PATIENT_INTAKE)
     current = {row.patient_id: tuple(row) for row in patients.collect()}
     for row in sorted(offered.dropna(subset=["patient_id", "room_id"]).collect()):
         current[row.patient_id] = row[2:]
     context = read_tables(spark, small_tables, ROOMS, DEPARTMENTS, VISITS)
     rebuilt = reports.patient_info(frame(spark, PATIENTS, list(current.values())), *context)
-    assert bag(store.read(refresh.REPORT.name)) == bag(rebuilt)
+    assert bag(home.read(refresh.REPORT)) == bag(rebuilt)
 
-    version = store.version()
-    assert intake.refresh_patient_info(spark, small_tables, location=store.location).isEmpty()
-    assert store.version() == version
+    runs = finished_runs(local_folder(home))
+    assert intake.refresh_patient_info(spark, small_tables, location=home.location).isEmpty()
+    assert finished_runs(local_folder(home)) == runs
 
 
 class TestBuild:

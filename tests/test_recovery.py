@@ -6,13 +6,15 @@ from functools import partial
 
 import pytest
 
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, with_free_visit_ids
 from tests.support import (
     assert_same_table,
+    finished_runs,
+    forget,
     run_sql,
     selected_cases,
     sql_of,
-    stopped_at_commit,
+    stopped_at_write,
     write_inputs,
 )
 from wardflow.errors import ConflictingJobsError
@@ -25,37 +27,53 @@ from wardflow.schemas import (
     REQUEST_ARRIVALS,
     VISITS,
 )
-from wardflow.sources.database_store import open_store
+from wardflow.sources.database import Database
 
-TABLES = awkward_tables(seed=2)
+TABLES = with_free_visit_ids(awkward_tables(seed=2))
 ON_A_DATABASE = (stock.operate_pharmacy, intake.admit_patients, upkeep.enforce_constraints)
 
 
 class Drill:
-    """One job with a folder and a store of its own. Each public method is a mishap to survive."""
+    """One job with inputs and a database of its own. Each public method is a mishap to survive."""
 
     def __init__(self, spark, job, folder):
         self.job, self.folder = job, folder
-        self.home = {"location": str(folder / "store")}
+        self.home = {"location": str(folder / "home")}
         if job in ON_A_DATABASE:
             self.home = {"database": f"test_{uuid.uuid4().hex}"}
-        self.store = open_store(spark, str(folder / "store"), self.home.get("database"))
+        self.database = Database.create(spark, self.home.get("database"), str(folder / "home"))
         self.data_dir = write_inputs(folder / "inputs", **TABLES)
 
-    def stop_resume_and_repeat(self, commit=2, **options):
-        with stopped_at_commit(self.store, commit):
+    def stop_resume_and_repeat(self, write=1, **options):
+        """The last run is that of a new session, whose catalog is empty."""
+        with stopped_at_write(self.folder, write):
             self._run(self.data_dir, **options)
-        for _ in range(2):
-            self._check(self._run(self.data_dir, **options), self.data_dir)
+        self._check(self._run(self.data_dir, **options), self.data_dir)
+        runs = finished_runs(self.folder)
+        forget(self.database)
+        self._check(self._run(self.data_dir, **options), self.data_dir)
+        assert finished_runs(self.folder) == runs
 
-    def stop_between_deliveries(self, rows, commit=3):
-        self.stop_resume_and_repeat(commit, delivery_rows=rows)
+    def stop_between_deliveries(self, size):
+        self.stop_resume_and_repeat(write=2, delivery_bytes=size)
 
-    def replay_a_committed_batch(self):
-        with stopped_at_commit(self.store, 2, after_publishing=True):
+    def stop_before_publishing(self, write=1):
+        with stopped_at_write(self.folder, write, finishes=True):
             self._run(self.data_dir)
         self._check(self._run(self.data_dir), self.data_dir)
 
+    def stop_before_the_sink_lists_its_files(self):
+        self.replay_a_stored_batch("rows/_spark_metadata/*")
+
+    def replay_a_stored_batch(self, *also_lost):
+        self._run(self.data_dir)
+        patterns = "checkpoint/commits/*", *also_lost
+        commits = [commit for pattern in patterns for commit in self.folder.rglob(pattern)]
+        assert commits
+        for commit in commits:
+            commit.unlink()
+        self._check(self._run(self.data_dir), self.data_dir)
+
     def arrive_in_any_order(self, table):
         growing = write_inputs(self.folder / "growing", **{**TABLES, table.name: []})
         for arrival in range(3):
@@ -72,18 +90,18 @@ class Drill:
             self._check(self._run(growing), self.data_dir)
 
     def follow(self, other):
-        other(self.store.spark, self.data_dir, **self.home)
+        other(self.database.spark, self.data_dir, **self.home)
         self._check(self._run(self.data_dir), self.data_dir)
 
     def refuse_to_follow(self, other):
-        other(self.store.spark, self.data_dir, **self.home)
-        version = self.store.version()
+        other(self.database.spark, self.data_dir, **self.home)
+        runs = finished_runs(self.folder)
         with pytest.raises(ConflictingJobsError):
             self._run(self.data_dir)
-        assert self.store.version() == version
+        assert finished_runs(self.folder) == runs
 
     def _run(self, data_dir, **options):
-        return self.job(self.store.spark, data_dir, **self.home, **options)
+        return self.job(self.database.spark, data_dir, **self.home, **options)
 
     def _check(self, result, data_dir):
         assert_same_table(result.toArrow(), run_sql(sql_of(self.job), data_dir))
@@ -96,25 +114,31 @@ def case(job, mishap, **options):
 CASES = dict(
     [
         case(stock.dispense_audit_trail, Drill.stop_resume_and_repeat),
-        case(stock.dispense_in_installments, Drill.stop_resume_and_repeat, commit=3),
+        case(stock.dispense_in_installments, Drill.stop_resume_and_repeat, write=2),
         case(audit.audit_update_log, Drill.stop_resume_and_repeat),
         case(year_2024.year_end_audit_2024, Drill.stop_resume_and_repeat),
         case(audit.merge_medication_updates, Drill.stop_resume_and_repeat),
         case(intake.load_patients, Drill.stop_resume_and_repeat),
         case(intake.intake_quarantine, Drill.stop_resume_and_repeat),
-        case(streams.stream_dispense, Drill.stop_between_deliveries, rows=120),
-        case(streams.stream_dispense_late, Drill.stop_between_deliveries, rows=200),
-        case(streams.stream_low_stock_alerts, Drill.stop_between_deliveries, rows=160, commit=5),
-        case(streams.stream_audit_changes, Drill.stop_between_deliveries, rows=80, commit=2),
-        case(streams.stream_validated_append, Drill.stop_between_deliveries, rows=45),
+        case(intake.validated_append, Drill.stop_resume_and_repeat),
+        case(intake.validated_append, Drill.stop_before_publishing),
+        case(streams.stream_dispense, Drill.stop_between_deliveries, size=3000),
+        case(streams.stream_dispense_late, Drill.stop_between_deliveries, size=5000),
+        case(streams.stream_low_stock_alerts, Drill.stop_between_deliveries, size=4000),
+        case(streams.stream_audit_changes, Drill.stop_between_deliveries, size=2000),
+        case(streams.stream_validated_append, Drill.stop_between_deliveries, size=3000),
+        case(year_2024.whole_pharmacy_stream_2024, Drill.stop_between_deliveries, size=9000),
         case(streams.stream_medication_table, Drill.stop_resume_and_repeat),
-        case(streams.stream_count_visits, Drill.stop_resume_and_repeat),
+        case(streams.stream_count_visits, Drill.stop_resume_and_repeat, write=2),
         case(streams.stream_daily_demand, Drill.stop_resume_and_repeat),
-        case(streams.stream_booking_info, Drill.stop_resume_and_repeat),
-        case(streams.stream_dispense, Drill.replay_a_committed_batch),
-        case(streams.stream_count_visits, Drill.replay_a_committed_batch),
-        case(streams.stream_daily_demand, Drill.replay_a_committed_batch),
-        case(streams.stream_booking_info, Drill.replay_a_committed_batch),
+        case(streams.stream_dispense, Drill.stop_before_publishing),
+        case(streams.stream_count_visits, Drill.stop_before_publishing, write=2),
+        case(streams.stream_daily_demand, Drill.stop_before_publishing),
+        case(streams.stream_dispense, Drill.replay_a_stored_batch),
+        case(streams.stream_audit_changes, Drill.replay_a_stored_batch),
+        case(streams.stream_low_stock_alerts, Drill.replay_a_stored_batch),
+        case(streams.stream_booking_info, Drill.replay_a_stored_batch),
+        case(streams.stream_booking_info, Drill.stop_before_the_sink_lists_its_files),
         case(streams.stream_medication_table, Drill.arrive_in_any_order, table=MEDICATION_UPDATES),
         case(streams.stream_count_visits, Drill.arrive_in_any_order, table=VISITS),
         case(streams.stream_daily_demand, Drill.arrive_in_any_order, table=DOSAGE_REQUESTS),
@@ -137,15 +161,20 @@ CASES = dict(
         case(intake.intake_quarantine, Drill.refuse_to_follow, other=intake.upsert_patients),
         case(intake.load_patients, Drill.refuse_to_follow, other=intake.validated_append),
         case(intake.validated_append, Drill.refuse_to_follow, other=intake.load_patients),
-        case(audit.audit_update_log, Drill.refuse_to_follow, other=audit.merge_medication_updates),
-        case(audit.merge_medication_updates, Drill.refuse_to_follow, other=audit.audit_update_log),
+        case(audit.audit_update_log, Drill.follow, other=audit.merge_medication_updates),
+        case(audit.audit_update_log, Drill.follow, other=streams.stream_medication_table),
+        case(audit.audit_update_log, Drill.follow, other=audit.audit_changes),
+        case(audit.merge_medication_updates, Drill.follow, other=audit.audit_update_log),
         case(stock.operate_pharmacy, Drill.stop_resume_and_repeat),
-        case(stock.operate_pharmacy, Drill.replay_a_committed_batch),
-        case(intake.admit_patients, Drill.stop_resume_and_repeat, commit=1),
-        case(upkeep.enforce_constraints, Drill.stop_resume_and_repeat),
-        case(upkeep.enforce_constraints, Drill.replay_a_committed_batch),
-        case(upkeep.merge_duplicate_patients, Drill.stop_resume_and_repeat, commit=1),
-        case(year_2024.midyear_archive_2024, Drill.stop_resume_and_repeat, commit=1),
+        case(stock.operate_pharmacy, Drill.stop_before_publishing),
+        case(intake.admit_patients, Drill.stop_resume_and_repeat),
+        case(upkeep.enforce_constraints, Drill.stop_resume_and_repeat, write=3),
+        case(upkeep.enforce_constraints, Drill.stop_before_publishing, write=3),
+        case(upkeep.merge_duplicate_patients, Drill.stop_resume_and_repeat),
+        case(year_2024.midyear_archive_2024, Drill.stop_resume_and_repeat),
+        case(year_2024.midyear_restore_2024, Drill.stop_resume_and_repeat, write=2),
+        case(year_2024.midyear_visits_2024, Drill.stop_resume_and_repeat),
+        case(year_2024.midyear_visits_2024, Drill.stop_before_publishing),
     ]
 )
 

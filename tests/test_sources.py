@@ -1,4 +1,4 @@
-"""The store, the catalog, text dumps, JDBC and the shared folder."""
+"""The catalog, text dumps, JDBC and the shared folder."""
 
 import uuid
 from pathlib import Path
@@ -8,78 +8,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from tests.awkward import LONG_MAX, LONG_MIN, ODD_TEXTS
-from tests.support import bag, frame, plan_of, stopped_at_commit, with_settings
+from tests.support import bag, frame, plan_of, with_settings
 from wardflow import workspace
-from wardflow.errors import ConcurrentWriteError
 from wardflow.jobs import remote
 from wardflow.procedures.dump import dump_and_verify, verify
 from wardflow.schemas import DEPARTMENTS, DIAGNOSES, NEW_VISITS, VISITS
 from wardflow.sources import jdbc
-from wardflow.sources.catalog import Database
+from wardflow.sources.database import Database
 from wardflow.sources.delimited import read_delimited, write_delimited
-from wardflow.sources.store import MAX_FOLDERS, Store
-
-
-class TestStore:
-    def test_tables_change_together_or_not_at_all(self, spark, store):
-        store.create("stock", spark.range(1))
-
-        def change():
-            with store.transaction() as tables:
-                tables.write_all(replace={"stock": spark.range(5)}, append={"log": spark.range(2)})
-                assert tables.read("stock").count() == 5 and store.read("stock").count() == 1
-
-        with stopped_at_commit(store):
-            change()
-        assert store.read("stock").count() == 1 and "log" not in store.snapshot().tables
-
-        change()
-        reopened = Store(spark, store.location)
-        assert (reopened.read("stock").count(), reopened.read("log").count()) == (5, 2)
-        assert reopened.snapshot(version=1).read("stock").count() == 1
-
-    def test_the_slower_of_two_writers_fails(self, spark, store):
-        with pytest.raises(ConcurrentWriteError), store.transaction() as slower:
-            slower.replace("stock", spark.range(1))
-            Store(spark, store.location).replace("stock", spark.range(2))
-        assert store.read("stock").count() == 2
-
-    def test_rows_are_taken_up_once(self, spark, store):
-        for offered, expected in ((3, 3), (3, None), (5, 2)):
-            with store.transaction() as tables:
-                waiting = tables.take_up(spark.range(offered), "id", "counting")
-            assert (None if waiting is None else waiting.count()) == expected
-
-    def test_each_job_has_its_own_progress(self, spark, store):
-        with store.transaction() as tables:
-            for job in ("counting", "summing"):
-                assert tables.take_up(spark.range(3), "id", job).count() == 3
-
-    def test_many_appends_leave_few_folders(self, spark, store):
-        with store.transaction() as tables:
-            for number in range(MAX_FOLDERS + 2):
-                tables.append("log", spark.range(number, number + 1, numPartitions=1))
-        assert len(store.snapshot().tables["log"]["folders"]) < MAX_FOLDERS
-        assert bag(store.read("log")) == bag(spark.range(MAX_FOLDERS + 2))
-
-    def test_only_the_touched_partitions_are_rewritten(self, spark, store):
-        def write(rows):
-            with store.transaction() as tables:
-                tables.replace_partitions(
-                    "totals", frame(spark, "part string, n int", rows), F.col("part")
-                )
-            return store.snapshot().read("totals", ["a"]).inputFiles()
-
-        assert write([("a", 1), ("b", 2), ("b", 3)]) == write([("b", 4), ("c", 5)])
-        assert bag(store.read("totals")) == bag([("a", 1), ("b", 4), ("c", 5)])
-
-    def test_appending_other_columns_is_refused(self, spark, store):
-        store.create("log", spark.range(1))
-        with pytest.raises(ValueError, match="log holds"), store.transaction() as tables:
-            tables.append("log", spark.range(1).toDF("other"))
 
 
 class TestCatalog:

@@ -7,7 +7,7 @@ import pytest
 from tests.support import bag, frame
 from wardflow.procedures.dispensary import Dispensary
 from wardflow.procedures.formulary import Formulary
-from wardflow.procedures.register import QUARANTINE, PatientRegister
+from wardflow.procedures.register import PatientRegister
 from wardflow.schemas import (
     DOSAGE_REQUESTS,
     MEDICATION_UPDATES,
@@ -24,40 +24,41 @@ STRAGGLER = (6, 21, "Mockazine", 60, NOON)
 
 
 @pytest.fixture
-def stock(spark):
-    return frame(spark, MEDICATIONS, STOCK)
+def stocked(spark, home):
+    home.store_table(MEDICATIONS.name, frame(spark, MEDICATIONS, STOCK))
+    return home
 
 
-def test_a_late_update_is_applied_unless_its_medication_has_a_newer_one(spark, store, stock):
-    formulary, everything = Formulary(store, stock), [NEWEST, OVERTAKEN, STRAGGLER] * 2
+def test_a_late_update_is_applied_unless_its_medication_has_a_newer_one(spark, stocked):
+    formulary, everything = Formulary(stocked), [NEWEST, OVERTAKEN, STRAGGLER] * 2
     for updates in ([NEWEST], everything, everything):
-        formulary.apply_in_order(frame(spark, MEDICATION_UPDATES, updates))
+        formulary.merge(frame(spark, MEDICATION_UPDATES, updates))
     assert bag(formulary.stock()) == bag([(20, "Testol", 90), (21, "Mockazine", 60)])
     logged = formulary.update_log().select("update_id", "dosage_before", "dosage_after")
     assert bag(logged) == bag([(9, 3, 90), (6, 4, 60)])
-    assert bag(store.read("overtaken_updates")) == bag([OVERTAKEN])
+    assert bag(Formulary(stocked).overtaken_updates()) == bag([OVERTAKEN])
 
 
-def test_late_calls_and_edits_meet_the_current_stock_once(spark, store, stock):
-    dispensary, calls = Dispensary(store, stock), [(8, 20, 1, NOON), (2, 21, 7, NOON)]
+def test_late_calls_and_edits_meet_the_current_stock_once(spark, stocked):
+    dispensary, calls = Dispensary(stocked), [(8, 20, 1, NOON), (2, 21, 7, NOON)]
     everything = calls, [NEWEST, OVERTAKEN, STRAGGLER]
     for requests, updates in ((calls[:1], [NEWEST]), everything, everything):
         dispensary.serve_between_edits(
             frame(spark, DOSAGE_REQUESTS, requests), frame(spark, MEDICATION_UPDATES, updates)
         )
     assert bag(dispensary.stock()) == bag([(20, "Testol", 89), (21, "Mockazine", 53)])
-    assert bag(store.read("overtaken_updates")) == bag([OVERTAKEN])
+    assert bag(Formulary(stocked).overtaken_updates()) == bag([OVERTAKEN])
 
 
-def test_the_highest_valid_row_wins_an_upsert_whenever_it_arrives(spark, store):
+def test_the_highest_valid_row_wins_an_upsert_whenever_it_arrives(spark, home):
     def row(intake_id, patient_id, room_id):
         return intake_id, 1, patient_id, f"Name {intake_id}", None, None, None, room_id
 
-    register = PatientRegister(store, frame(spark, PATIENTS, []))
+    register = PatientRegister(home)
     early, late = [row(8, 1, 1), row(9, 2, 404)], [row(3, 1, 1), row(4, 2, 1), row(5, 3, 404)]
     for intake in (early, early + late, late):
         register.upsert(frame(spark, PATIENT_INTAKE, intake), frame(spark, ROOMS, [(1, 101, 1)]))
-    stored = store.read(PATIENTS.name).select("patient_id", "last_name")
+    stored = home.read(PATIENTS.name).select("patient_id", "last_name")
     assert bag(stored) == bag([(1, "Name 8"), (2, "Name 4")])
-    assert bag(store.read(QUARANTINE).select("intake_id")) == bag([(9,), (5,)])
-    assert bag(store.read("overtaken_upserts").select("intake_id")) == bag([(3,)])
+    assert bag(home.read("quarantine").select("intake_id")) == bag([(9,), (5,)])
+    assert bag(home.read("overtaken_upserts").select("intake_id")) == bag([(3,)])

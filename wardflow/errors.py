@@ -20,11 +20,11 @@ class RefusedRowsError(IntegrityError):
 
 
 class ConflictingJobsError(WardflowError):
-    """A store has been fed this input under other rules; nothing was changed."""
+    """A database has been fed this input under other rules; nothing was changed."""
 
 
 class ConcurrentWriteError(WardflowError):
-    """Another writer committed first; nothing was stored and the work can be repeated."""
+    """Another writer came first; nothing was stored and the work can be repeated."""
 
 
 class DepthLimitError(WardflowError):

@@ -3,7 +3,8 @@
 Jobs only read tables, call the library and say where results are kept. One that stores something
 takes a `location` or a `database`; without it, it works in a new folder under
 `spark.checkpoint.dir`. Given the same location again, a job resumes instead of starting over.
-With a `database`, it acts on that database's own tables, where SQL sees the result.
+With a `database`, it acts on that database's own tables, where SQL sees the result. The input
+folder stands in only for the tables that the database lacks.
 
 Beside each module lies `<module>_sql.py`, which states the same results in plain DuckDB SQL. The
 tests compare the two.

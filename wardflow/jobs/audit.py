@@ -1,17 +1,21 @@
 """Direct edits of the medication table, and their audit."""
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.errors import WithdrawalError
 from wardflow.functions.dates import time_or_now
 from wardflow.plans import audit
+from wardflow.procedures.database import over_folder
+from wardflow.procedures.dispensary import Dispensary
 from wardflow.procedures.formulary import Formulary
-from wardflow.schemas import MEDICATION_UPDATES, MEDICATIONS
-from wardflow.sources.database_store import open_store
+from wardflow.procedures.stockroom import in_declared_width
+from wardflow.schemas import MEDICATION_CHANGES, MEDICATION_UPDATES, MEDICATIONS
 from wardflow.sources.parquet import read_table, read_tables
-from wardflow.sources.store import Store
+from wardflow.workspace import keep_snapshot
 
 
 def update_where(
@@ -25,10 +29,9 @@ def update_where(
     database: str | None = None,
 ) -> DataFrame:
     """Set a column of the matching stored medications; condition and value are SQL expressions."""
-    store = open_store(spark, location, database)
-    formulary = Formulary(store, read_table(spark, data_dir, MEDICATIONS))
+    formulary = _formulary(spark, data_dir, database, location)
     formulary.update_where(condition, {column: value})
-    return formulary.stock().to(MEDICATIONS.schema)
+    return in_declared_width(formulary.stock(), "dosage")
 
 
 def merge_medication_updates(
@@ -36,13 +39,12 @@ def merge_medication_updates(
 ) -> DataFrame:
     """Merge the log of updates into the stored medication table, inserting new medications."""
     medications, updates = _inputs(spark, data_dir)
-    formulary = Formulary(open_store(spark, location, database), medications)
+    formulary = _formulary(spark, data_dir, database, location)
     formulary.merge(updates)
     counted = updates.groupBy("medication_id").agg(F.count_distinct("update_id").alias("n_updates"))
     original = medications.select("medication_id", F.lit(False).alias("is_new"))
     return (
-        formulary.stock()
-        .to(MEDICATIONS.schema)
+        in_declared_width(formulary.stock(), "dosage")
         .join(counted, "medication_id", "left")
         .join(original, "medication_id", "left")
         .fillna({"n_updates": 0, "is_new": True})
@@ -61,20 +63,43 @@ def audit_changes(
 
     The rows are timed `at`, by default now.
     """
-    medications, updates = _inputs(spark, data_dir)
-    formulary = Formulary(open_store(spark, location, database), medications)
-    formulary.merge_and_log(updates, at)
-    return formulary.update_log(audit.MERGE).drop("update_id")
+    formulary = _formulary(spark, data_dir, database, location)
+    formulary.merge_and_compare(read_table(spark, data_dir, MEDICATION_UPDATES), at)
+    return in_declared_width(formulary.net_changes(), "dosage_before", "dosage_after")
 
 
 def audit_update_log(
     spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Apply the updates not yet applied, in order, and log every change of dosage."""
-    medications, updates = _inputs(spark, data_dir)
-    formulary = Formulary(open_store(spark, location, database), medications)
-    formulary.apply_in_order(updates)
-    return formulary.update_log()
+    formulary = _formulary(spark, data_dir, database, location)
+    formulary.merge(read_table(spark, data_dir, MEDICATION_UPDATES))
+    return in_declared_width(formulary.update_log(), "dosage_before", "dosage_after")
+
+
+def audit_every_update(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    condition: str = "dosage >= 25",
+    dosage: str = "dosage - 1",
+    medication_id: int = 20,
+    amount: int = 1,
+    at: datetime | None = None,
+    location: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Merge the edits, run a bulk update and a withdrawal, and read the audit log that they leave.
+
+    A refused withdrawal changes nothing. Rows other than those of edits are timed `at`, or now.
+    """
+    formulary = _formulary(spark, data_dir, database, location)
+    formulary.merge(read_table(spark, data_dir, MEDICATION_UPDATES))
+    formulary.update_where(condition, {"dosage": dosage}, at)
+    with suppress(WithdrawalError):
+        Dispensary(formulary.database).take(medication_id, amount, at)
+    log = formulary.database.qualified(MEDICATION_CHANGES.name)
+    return spark.sql(f"SELECT {', '.join(audit.CHANGE_COLUMNS)} FROM {log}")
 
 
 def audit_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +111,7 @@ def medication_history(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Store the versions of every medication, with the span for which each name and dosage held."""
-    versions = audit.history(*_inputs(spark, data_dir))
-    return Store(spark, location).replace("medication_history", versions)
+    return keep_snapshot(audit.history(*_inputs(spark, data_dir)), "medication_history", location)
 
 
 def medications_as_of(
@@ -98,5 +122,11 @@ def medications_as_of(
     return audit.apply_updates(medications, updates.where(F.col("changed_at") <= time_or_now(at)))
 
 
+def _formulary(
+    spark: SparkSession, data_dir: str, database: str | None, location: str | None
+) -> Formulary:
+    return Formulary(over_folder(spark, data_dir, [MEDICATIONS], database, location))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, MEDICATIONS, MEDICATION_UPDATES)

@@ -6,12 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.integrity import require_valid_keys
 from wardflow.operators.sets import stack
 from wardflow.plans import snapshots
 from wardflow.plans.visits import LONG_VISIT_MINUTES
+from wardflow.procedures import bookings, dump
 from wardflow.procedures import database as setup
-from wardflow.procedures import dump
 from wardflow.schemas import (
     BASE_TABLES,
     INPUT_TABLES,
@@ -24,7 +23,7 @@ from wardflow.schemas import (
     table_named,
 )
 from wardflow.session import run_concurrently
-from wardflow.sources.catalog import Database
+from wardflow.sources.database import Database
 from wardflow.sources.parquet import read_table
 from wardflow.workspace import new_folder
 
@@ -75,13 +74,14 @@ def generate_visits(
     n_patients: int = 20,
     seed: int | None = None,
     database: str | None = None,
+    location: str | None = None,
 ) -> DataFrame:
     """Append random bookings to a stored copy of the booking log, and return the new ones.
 
     `start` defaults to today. Without a `seed`, every call draws other bookings.
     """
-    target = setup.over_folder(spark, data_dir, [NEW_VISITS], database)
-    return setup.generate_bookings(target, count, start, n_patients, seed)
+    target = setup.over_folder(spark, data_dir, [NEW_VISITS], database, location)
+    return bookings.generate(target, count, start, n_patients, seed)
 
 
 def snapshot_and_view(
@@ -134,11 +134,9 @@ def scan_table(spark: SparkSession, data_dir: str, *, table: str = PATIENTS.name
 def load_table(spark: SparkSession, data_dir: str, *, table: str = VISITS.name) -> DataFrame:
     """Declare one typed table in a new database, check its input's keys and load it."""
     declared = table_named(table)
-    rows = read_table(spark, data_dir, declared)
-    require_valid_keys(rows, declared)
     target = Database.create(spark)
     target.create_table(declared.name, declared.schema, if_not_exists=False)
-    target.insert_rows(declared.name, rows)
+    target.insert_rows(declared.name, read_table(spark, data_dir, declared))
     return target.read(declared.name)
 
 

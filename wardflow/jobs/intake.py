@@ -6,20 +6,18 @@ from pyspark.sql import functions as F
 from wardflow.operators.changes import latest_per_key
 from wardflow.plans import reports
 from wardflow.procedures import database as setup
-from wardflow.procedures import refresh
-from wardflow.procedures.register import BATCH_VERDICTS, ROW_VERDICTS, PatientRegister
+from wardflow.procedures.refresh import StoredPatientInfo
+from wardflow.procedures.register import PatientRegister
 from wardflow.schemas import DEPARTMENTS, PATIENT_INTAKE, PATIENTS, ROOMS, VISITS
-from wardflow.sources.database_store import DatabaseStore, open_store
-from wardflow.sources.parquet import read_tables
-from wardflow.sources.store import Store
+from wardflow.sources.database import Database
+from wardflow.sources.parquet import read_table, read_tables
 
 
 def load_patients(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Load insert batches, each whole or not at all, with rooms unchecked; return all patients."""
-    patients, intake = read_tables(spark, data_dir, PATIENTS, PATIENT_INTAKE)
-    store = Store(spark, location)
-    PatientRegister(store, patients).load_batches(intake, check_foreign_keys=False)
-    return store.read(PATIENTS.name)
+    register = PatientRegister(setup.over_folder(spark, data_dir, [PATIENTS], location=location))
+    register.load_batches(read_table(spark, data_dir, PATIENT_INTAKE), check_foreign_keys=False)
+    return register.patients()
 
 
 def admit_patients(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
@@ -28,7 +26,7 @@ def admit_patients(spark: SparkSession, data_dir: str, *, database: str | None =
     home = setup.over_folder(spark, data_dir, (PATIENTS, ROOMS, DEPARTMENTS, VISITS), database)
     if not home.has(setup.PATIENT_VIEW):
         setup.define_patient_view(home)
-    PatientRegister(DatabaseStore(home), patients).load_batches(intake, check_foreign_keys=False)
+    PatientRegister(home).load_batches(intake, check_foreign_keys=False)
     original = patients.select("patient_id", F.lit(False).alias("is_new"))
     view = spark.sql(f"SELECT * FROM {home.qualified(setup.PATIENT_VIEW)}")
     return view.join(original, "patient_id", "left").fillna({"is_new": True})
@@ -43,29 +41,26 @@ def validated_append(
     database: str | None = None,
 ) -> DataFrame:
     """Load insert batches under all the rules, and say for each batch why it was refused."""
-    patients, intake, rooms = read_tables(spark, data_dir, PATIENTS, PATIENT_INTAKE, ROOMS)
-    store = open_store(spark, location, database)
-    register = PatientRegister(store, patients)
+    register, intake, rooms = _open(spark, data_dir, database, location)
     register.load_batches(intake, {ROOMS.name: rooms}, PATIENTS.rules, check_foreign_keys)
-    return store.read(BATCH_VERDICTS)
+    return register.batch_verdicts(check_foreign_keys)
 
 
 def intake_quarantine(
     spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Load waiting rows one by one, setting each bad one aside; return every row's verdict."""
-    patients, intake, rooms = read_tables(spark, data_dir, PATIENTS, PATIENT_INTAKE, ROOMS)
-    store = open_store(spark, location, database)
-    PatientRegister(store, patients).load_rows(intake, rooms)
-    return store.read(ROW_VERDICTS)
+    register, intake, rooms = _open(spark, data_dir, database, location)
+    register.load_rows(intake, rooms)
+    return register.row_verdicts()
 
 
 def upsert_patients(
     spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Add new patients and replace known ones by their latest valid waiting row."""
-    patients, intake, rooms = read_tables(spark, data_dir, PATIENTS, PATIENT_INTAKE, ROOMS)
-    return PatientRegister(open_store(spark, location, database), patients).upsert(intake, rooms)
+    register, intake, rooms = _open(spark, data_dir, database, location)
+    return register.upsert(intake, rooms)
 
 
 def refresh_patient_info(
@@ -74,9 +69,19 @@ def refresh_patient_info(
     """Merge waiting patient changes into a stored copy of the patient view; return what changed."""
     patients, intake = read_tables(spark, data_dir, PATIENTS, PATIENT_INTAKE)
     context = read_tables(spark, data_dir, ROOMS, DEPARTMENTS, VISITS)
-    store = Store(spark, location)
-    with store.transaction() as tables:
-        refresh.REPORT.create(tables, reports.patient_info(patients, *context), patients.count())
+    report = StoredPatientInfo(
+        Database.create(spark, location=location),
+        reports.patient_info(patients, *context),
+        setup.buckets_for(spark, data_dir, PATIENTS),
+    )
     complete = intake.dropna(subset=PATIENTS.rules.required)
     changed = latest_per_key(complete, "patient_id", "intake_id").select(PATIENTS.columns)
-    return refresh.refresh_patient_info(store, changed, *context)
+    return report.refresh(changed, *context)
+
+
+def _open(
+    spark: SparkSession, data_dir: str, database: str | None, location: str | None
+) -> tuple[PatientRegister, DataFrame, DataFrame]:
+    """The register of a database, the waiting rows, and the database's rooms."""
+    home = setup.over_folder(spark, data_dir, (PATIENTS, ROOMS), database, location)
+    return PatientRegister(home), read_table(spark, data_dir, PATIENT_INTAKE), home.read(ROOMS.name)

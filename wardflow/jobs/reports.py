@@ -16,7 +16,7 @@ from wardflow.schemas import (
     VISITS,
 )
 from wardflow.sources.parquet import read_table, read_tables
-from wardflow.sources.store import Store
+from wardflow.workspace import keep_snapshot
 
 
 def patient_info(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
@@ -29,50 +29,49 @@ def patient_diagnosis_links(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Store the link table that pairs each patient with the diagnosis of the same id."""
-    return _store_snapshot(Store(spark, location), data_dir, snapshots.DIAGNOSIS_LINKS)
+    return _store_snapshot(spark, data_dir, location, snapshots.DIAGNOSIS_LINKS)
 
 
 def patient_medication_links(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Store the link table that pairs each patient with the medication of the same id."""
-    return _store_snapshot(Store(spark, location), data_dir, snapshots.MEDICATION_LINKS)
+    return _store_snapshot(spark, data_dir, location, snapshots.MEDICATION_LINKS)
 
 
 def patient_visit_links(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Store the link table that pairs each patient with the visit of the same id."""
-    return _store_snapshot(Store(spark, location), data_dir, snapshots.VISIT_LINKS)
+    return _store_snapshot(spark, data_dir, location, snapshots.VISIT_LINKS)
 
 
 def patient_visit_report(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Store the report of linked patients with the date and length of their visit."""
-    return _store_snapshot(Store(spark, location), data_dir, snapshots.VISIT_REPORT)
+    return _store_snapshot(spark, data_dir, location, snapshots.VISIT_REPORT)
 
 
 def patient_medication_report(
     spark: SparkSession, data_dir: str, *, dosage: int = 1, location: str | None = None
 ) -> DataFrame:
     """Store the report of patients whose linked medication has the given dosage."""
-    store = Store(spark, location)
-    return _store_snapshot(store, data_dir, snapshots.MEDICATION_REPORT, dosage=dosage)
+    return _store_snapshot(spark, data_dir, location, snapshots.MEDICATION_REPORT, dosage=dosage)
 
 
 def patient_diagnosis_report(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Store the report of every patient with their linked diagnosis, if any."""
-    return _store_snapshot(Store(spark, location), data_dir, snapshots.DIAGNOSIS_REPORT)
+    return _store_snapshot(spark, data_dir, location, snapshots.DIAGNOSIS_REPORT)
 
 
 def room_nurse_report(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Store the report that gives each department the room and the nurse of the same id."""
-    return _store_snapshot(Store(spark, location), data_dir, snapshots.ROOM_NURSE_REPORT)
+    return _store_snapshot(spark, data_dir, location, snapshots.ROOM_NURSE_REPORT)
 
 
 def linked_visit_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +98,11 @@ def room_nurse_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_snapshot(
-    store: Store, data_dir: str, table: snapshots.DerivedTable, **options
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None,
+    table: snapshots.DerivedTable,
+    **options,
 ) -> DataFrame:
     base_tables = {base.name: base for base in BASE_TABLES}
     link_tables = {link.name: link for link in snapshots.LINK_TABLES}
@@ -107,6 +110,6 @@ def _store_snapshot(
     def read(name: str) -> DataFrame:
         if name in link_tables:
             return link_tables[name].derive(read)
-        return read_table(store.spark, data_dir, base_tables[name])
+        return read_table(spark, data_dir, base_tables[name])
 
-    return store.replace(table.name, table.derive(read, **options))
+    return keep_snapshot(table.derive(read, **options), table.name, location)

@@ -9,12 +9,13 @@ from wardflow.errors import WithdrawalError
 from wardflow.operators.balances import OK
 from wardflow.operators.ranks import part_ends, part_number
 from wardflow.plans import audit, stock
-from wardflow.procedures.dispensary import LEDGER, Dispensary
+from wardflow.plans.entries import CALL, EDIT
+from wardflow.procedures.database import over_folder
+from wardflow.procedures.dispensary import Dispensary
+from wardflow.procedures.stockroom import in_declared_width
 from wardflow.schemas import DOSAGE_REQUESTS, MEDICATION_UPDATES, MEDICATIONS
-from wardflow.sources.catalog import Database
-from wardflow.sources.database_store import DatabaseStore, open_store
 from wardflow.sources.parquet import read_table, read_tables
-from wardflow.sources.store import Store
+from wardflow.workspace import keep_snapshot
 
 
 def take_dosage(
@@ -31,8 +32,7 @@ def take_dosage(
 
     A refused call changes nothing. Its message becomes the outcome, unless it is to be raised.
     """
-    store = open_store(spark, location, database)
-    dispensary = Dispensary(store, read_table(spark, data_dir, MEDICATIONS))
+    dispensary = _dispensary(spark, data_dir, database, location)
     outcome = OK
     try:
         dispensary.take(medication_id, amount)
@@ -42,8 +42,7 @@ def take_dosage(
         outcome = str(refusal)
     logged = dispensary.audit_log().groupBy("medication_id").count()
     return (
-        dispensary.stock()
-        .to(MEDICATIONS.schema)
+        in_declared_width(dispensary.stock(), "dosage")
         .join(logged, "medication_id", "left")
         .withColumns({"outcome": F.lit(outcome), "audit_rows": F.coalesce("count", F.lit(0))})
         .drop("count")
@@ -52,7 +51,7 @@ def take_dosage(
 
 def dispense_batch(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Run all withdrawal calls in order, and store the ledger of their outcomes and balances."""
-    return Store(spark, location).replace("batch_ledger", stock.ledger(*_inputs(spark, data_dir)))
+    return keep_snapshot(stock.ledger(*_inputs(spark, data_dir)), "batch_ledger", location)
 
 
 def stock_after_dispense(
@@ -62,45 +61,41 @@ def stock_after_dispense(
     requests, medications = _inputs(spark, data_dir)
     entries = stock.ledger(requests.drop("requested_at"), medications, closing_only=True)
     closing = stock.closing_stock(medications, entries)
-    return Store(spark, location).replace("closing_stock", closing)
+    return keep_snapshot(closing, "closing_stock", location)
 
 
 def dispense_audit_trail(
     spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Serve the waiting calls, storing stock, ledger and audit together; return the audit."""
-    requests, medications = _inputs(spark, data_dir)
-    dispensary = Dispensary(open_store(spark, location, database), medications)
-    dispensary.serve(requests)
+    dispensary = _dispensary(spark, data_dir, database, location)
+    dispensary.serve(read_table(spark, data_dir, DOSAGE_REQUESTS))
     request_id = F.col("entry_id").alias("request_id")
-    return dispensary.audit_log(audit.CALL).select(request_id, *audit.CHANGE_COLUMNS)
+    return dispensary.audit_log(CALL).select(request_id, *audit.CHANGE_COLUMNS)
 
 
 def operate_pharmacy(
     spark: SparkSession, data_dir: str, *, database: str | None = None, location: str | None = None
 ) -> DataFrame:
     """Run edits and withdrawals together on a database's stock, and return what they logged."""
-    requests, medications = _inputs(spark, data_dir)
-    dispensary = Dispensary(DatabaseStore(Database.create(spark, database, location)), medications)
-    dispensary.serve_between_edits(requests, read_table(spark, data_dir, MEDICATION_UPDATES))
-    logged = dispensary.audit_log(audit.EDIT, audit.CALL)
-    return logged.select("entry_kind", "entry_id", *audit.CHANGE_COLUMNS)
+    dispensary = _dispensary(spark, data_dir, database, location)
+    dispensary.serve_between_edits(*read_tables(spark, data_dir, DOSAGE_REQUESTS, MEDICATION_UPDATES))
+    return dispensary.audit_log(EDIT, CALL).select("entry_kind", "entry_id", *audit.CHANGE_COLUMNS)
 
 
 def dispense_in_installments(
     spark: SparkSession, data_dir: str, *, runs: int = 3, location: str | None = None
 ) -> DataFrame:
     """Serve the calls in equal runs, each resuming from the stored stock, and sum up each run."""
-    requests, medications = _inputs(spark, data_dir)
-    store = Store(spark, location)
-    dispensary = Dispensary(store, medications)
+    requests = read_table(spark, data_dir, DOSAGE_REQUESTS)
+    dispensary = _dispensary(spark, data_dir, None, location)
     ends = part_ends(requests.select("request_id").distinct(), "request_id", runs)
     waiting = requests
     for last_request in ends:
         dispensary.serve(waiting.where(F.col("request_id") <= last_request))
         waiting = requests.where(F.col("request_id") > last_request)
     run_no = (part_number("request_id", ends) + 1).alias("run_no")
-    return stock.movement_summary(store.read(LEDGER), run_no)
+    return stock.movement_summary(dispensary.served_calls(), run_no)
 
 
 def daily_stock_movement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,5 +138,11 @@ def unusual_withdrawals(spark: SparkSession, data_dir: str, *, factor: float = 5
     return stock.unusual_withdrawals(read_table(spark, data_dir, DOSAGE_REQUESTS), factor)
 
 
+def _dispensary(
+    spark: SparkSession, data_dir: str, database: str | None, location: str | None
+) -> Dispensary:
+    return Dispensary(over_folder(spark, data_dir, [MEDICATIONS], database, location))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, DOSAGE_REQUESTS, MEDICATIONS)

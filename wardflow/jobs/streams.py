@@ -1,23 +1,28 @@
 """Streaming jobs, run until they have caught up with an input table.
 
-Each streams the table's own files and has a checkpoint of its own. Run again on the same store or
-database, it takes up the files that have been added since. Jobs that need their rows in order
-commit a backlog in deliveries of at most about `delivery_rows`.
+Each streams the table's own files and has a checkpoint of its own. Run again on the same location
+or database, it takes up the files that have been added since. Jobs that need their rows in order
+store a backlog in deliveries of about `delivery_bytes`: by default a third of it, up to 64 GiB.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardflow.plans import reports, stock
-from wardflow.procedures.dispensary import ARRIVAL_LEDGER, LEDGER, Dispensary
+from wardflow.procedures.database import over_folder
+from wardflow.procedures.dispensary import Dispensary
 from wardflow.procedures.formulary import Formulary
 from wardflow.procedures.register import PatientRegister
+from wardflow.procedures.stockroom import in_declared_width
+from wardflow.procedures.waiting_room import WaitingRoom
 from wardflow.schemas import (
+    ARRIVAL_LEDGER_COLUMNS,
     DEPARTMENTS,
     DOSAGE_REQUESTS,
+    LEDGER_COLUMNS,
     MEDICATION_UPDATES,
     MEDICATIONS,
     NEW_VISITS,
@@ -25,22 +30,23 @@ from wardflow.schemas import (
     PATIENTS,
     REQUEST_ARRIVALS,
     ROOMS,
+    UPDATE_ARRIVALS,
     VISITS,
-    Table,
 )
-from wardflow.sources.database_store import open_store
-from wardflow.sources.parquet import read_table, read_tables
-from wardflow.sources.store import Store
+from wardflow.sources.database import Database
+from wardflow.sources.parquet import read_tables
 from wardflow.streaming import bookings, totals
-from wardflow.streaming.feed import DELIVERY_ROWS, catch_up, in_deliveries, read_table_stream
-from wardflow.streaming.sinks import each_batch
-from wardflow.workspace import materialize
-
-_ORDERS = {
-    DOSAGE_REQUESTS.name: "request_id",
-    REQUEST_ARRIVALS.name: "arrival_id",
-    MEDICATION_UPDATES.name: "update_id",
-    PATIENT_INTAKE.name: "batch_id",
+from wardflow.streaming.feed import catch_up, in_deliveries, read_places, read_table_stream
+from wardflow.streaming.sinks import append_new_rows, each_batch
+from wardflow.workspace import materialize, new_folder
+
+# By the name of its checkpoint, the tables of each ordered stream and the column that orders them.
+_ORDERED_STREAMS = {
+    "calls": ([DOSAGE_REQUESTS], "request_id"),
+    "arriving_calls": ([REQUEST_ARRIVALS], "arrival_id"),
+    "edits": ([MEDICATION_UPDATES], "update_id"),
+    "arriving_edits_and_calls": ([UPDATE_ARRIVALS, REQUEST_ARRIVALS], "arrival_id"),
+    "intake": ([PATIENT_INTAKE], "batch_id"),
 }
 
 
@@ -48,30 +54,30 @@ def stream_dispense(
     spark: SparkSession,
     data_dir: str,
     *,
-    delivery_rows: int = DELIVERY_ROWS,
+    delivery_bytes: int | None = None,
     location: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
     """Serve a stream of withdrawal calls against running balances, and write the ledger."""
-    store = open_store(spark, location, database)
-    serve = Dispensary(store, read_table(spark, data_dir, MEDICATIONS)).serve
-    _stream_in_order(store, "dispense", data_dir, DOSAGE_REQUESTS, serve, delivery_rows)
-    return store.read(LEDGER)
+    dispensary = Dispensary(over_folder(spark, data_dir, [MEDICATIONS], database, location))
+    _follow("calls", dispensary.database, data_dir, dispensary.serve, delivery_bytes)
+    return dispensary.served_calls().select(LEDGER_COLUMNS.fieldNames())
 
 
 def stream_dispense_late(
     spark: SparkSession,
     data_dir: str,
     *,
-    delivery_rows: int = DELIVERY_ROWS,
+    delivery_bytes: int | None = None,
     location: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
     """Serve calls that arrive out of order or twice, each once and as the stock then stands."""
-    store = open_store(spark, location, database)
-    serve = Dispensary(store, read_table(spark, data_dir, MEDICATIONS)).serve_on_arrival
-    _stream_in_order(store, "dispense_late", data_dir, REQUEST_ARRIVALS, serve, delivery_rows)
-    return store.read(ARRIVAL_LEDGER)
+    home = over_folder(spark, data_dir, [MEDICATIONS], database, location)
+    dispensary = Dispensary(home)
+    _follow("arriving_calls", home, data_dir, dispensary.serve_on_arrival, delivery_bytes)
+    arrived = dispensary.served_calls().dropna(subset="arrival_id")
+    return arrived.select(ARRIVAL_LEDGER_COLUMNS.fieldNames())
 
 
 def stream_low_stock_alerts(
@@ -79,98 +85,125 @@ def stream_low_stock_alerts(
     data_dir: str,
     *,
     level: int = stock.REORDER_LEVEL,
-    delivery_rows: int = DELIVERY_ROWS,
+    delivery_bytes: int | None = None,
     location: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Raise an alert each time a withdrawal takes a medication's stock below the reorder level."""
-    store = open_store(spark, location, database)
-    dispensary = Dispensary(store, read_table(spark, data_dir, MEDICATIONS))
-    alerts = dispensary.watch_level(level)
-    _stream_in_order(store, alerts, data_dir, DOSAGE_REQUESTS, dispensary.serve, delivery_rows)
-    return store.read(alerts)
+    """Raise an alert each time a withdrawal takes a medication's stock below the reorder level.
+
+    The alerts follow the stock ledger, so they also cover the calls that other jobs have served.
+    """
+    home = over_folder(spark, data_dir, [MEDICATIONS], database, location)
+    dispensary = Dispensary(home)
+    _follow("calls", home, data_dir, dispensary.serve, delivery_bytes)
+    alerts = stock.low_stock_alerts(dispensary.served_calls_stream(), level)
+    return append_new_rows(alerts, home.location, f"alerts_below_{level:d}")
 
 
 def stream_audit_changes(
     spark: SparkSession,
     data_dir: str,
     *,
-    delivery_rows: int = DELIVERY_ROWS,
+    delivery_bytes: int | None = None,
     location: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Watch a stream of medication updates and log every change of dosage."""
-    store = open_store(spark, location, database)
-    formulary = Formulary(store, read_table(spark, data_dir, MEDICATIONS))
-    apply = formulary.apply_in_order
-    _stream_in_order(store, "audit", data_dir, MEDICATION_UPDATES, apply, delivery_rows)
-    return formulary.update_log()
+    """Watch a stream of medication updates and log every change of dosage.
 
+    The log is also kept as the plain folder `streams/update_log/rows`, for others to stream from.
+    """
+    home = over_folder(spark, data_dir, [MEDICATIONS], database, location)
+    formulary = Formulary(home)
+    _follow("edits", home, data_dir, formulary.merge, delivery_bytes)
+    log = append_new_rows(formulary.update_log_stream(), home.location, "update_log")
+    return in_declared_width(log, "dosage_before", "dosage_after")
 
-def stream_validated_append(
+
+def stream_medication_table(
     spark: SparkSession,
     data_dir: str,
     *,
-    delivery_rows: int = DELIVERY_ROWS,
+    delivery_bytes: int | None = None,
     location: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Load a stream of insert batches under all the rules; return the patients that were added."""
-    patients, rooms = read_tables(spark, data_dir, PATIENTS, ROOMS)
-    store = Store(spark, location)
-    load = partial(PatientRegister(store, patients).load_batches, parents={ROOMS.name: rooms})
-    _stream_in_order(store, "intake", data_dir, PATIENT_INTAKE, load, delivery_rows)
-    return store.read(PATIENTS.name).dropna(subset="batch_id")
+    """Keep the stored medication table current from updates that come out of order or twice."""
+    formulary = Formulary(over_folder(spark, data_dir, [MEDICATIONS], database, location))
+    _follow("edits", formulary.database, data_dir, formulary.merge, delivery_bytes)
+    return in_declared_width(formulary.balances().drop("last_request_id"), "dosage")
 
 
-def stream_medication_table(
-    spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
+def stream_operate_pharmacy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wait_minutes: int = 60,
+    input_ended: bool = False,
+    delivery_bytes: int | None = None,
+    location: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Keep the stored medication table current from updates that come out of order or twice."""
-    store = open_store(spark, location, database)
-    formulary = Formulary(store, read_table(spark, data_dir, MEDICATIONS))
-    updates = read_table_stream(spark, data_dir, MEDICATION_UPDATES)
-    catch_up(each_batch(updates, store, "merged_updates", formulary.merge))
-    return formulary.merged_stock().withColumn("dosage", F.col("dosage").cast("int"))
+    """Run streams of edits and calls against one stock, each entry waiting for earlier clocks.
+
+    Entries whose wait is not over stay for the next run, unless the input is declared ended.
+    """
+    home = over_folder(spark, data_dir, [MEDICATIONS], database, location)
+    room = WaitingRoom(home, timedelta(minutes=wait_minutes))
+    _follow("arriving_edits_and_calls", home, data_dir, room.deliver, delivery_bytes)
+    if input_ended:
+        room.end_input()
+    return room.outcomes()
+
+
+def stream_validated_append(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    delivery_bytes: int | None = None,
+    location: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Load a stream of insert batches under all the rules; return the patients that were added."""
+    home = over_folder(spark, data_dir, (PATIENTS, ROOMS), database, location)
+    register = PatientRegister(home)
+    load = partial(register.load_batches, parents={ROOMS.name: home.read(ROOMS.name)})
+    _follow("intake", home, data_dir, load, delivery_bytes)
+    return register.patients().dropna(subset="batch_id")
 
 
 def stream_count_visits(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Keep the counts of visits at or above several durations current as visits arrive."""
-    store = Store(spark, location)
-    catch_up(totals.count_visits(read_table_stream(spark, data_dir, VISITS), store))
-    return store.read(totals.VISIT_COUNTS)
+    home = location or new_folder(spark, "streams")
+    return totals.count_visits(read_table_stream(spark, data_dir, VISITS), home)
 
 
 def stream_daily_demand(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Keep daily demand per medication current from a stream with late and repeated rows."""
-    store = Store(spark, location)
-    catch_up(totals.daily_demand(read_table_stream(spark, data_dir, DOSAGE_REQUESTS), store))
-    return store.read(totals.DAILY_DEMAND)
+    home = Database.create(spark, database, location)
+    return totals.daily_demand(read_table_stream(spark, data_dir, DOSAGE_REQUESTS), home)
 
 
 def stream_booking_info(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """Add name, room and department to each arriving booking, and quarantine unknown patients."""
-    store = Store(spark, location)
     places = reports.patient_places(*read_tables(spark, data_dir, PATIENTS, ROOMS, DEPARTMENTS))
     places = materialize(places.select("patient_id", *bookings.DETAILS))
     arriving = read_table_stream(spark, data_dir, NEW_VISITS)
-    catch_up(bookings.check_and_store(arriving, places, store))
-    return store.read(bookings.ACCEPTED).union(store.read(bookings.QUARANTINE))
+    return bookings.check_and_store(arriving, places, location or new_folder(spark, "streams"))
 
 
-def _stream_in_order(
-    store: Store,
-    name: str,
-    data_dir: str,
-    table: Table,
-    apply: Callable[[DataFrame], None],
-    delivery_rows: int,
+def _follow(
+    name: str, home: Database, data_dir: str, apply: Callable[..., None], delivery_bytes: int | None
 ) -> None:
-    stream = read_table_stream(store.spark, data_dir, table, whole=True)
-    deliver = partial(in_deliveries, order=_ORDERS[table.name], apply=apply, max_rows=delivery_rows)
-    catch_up(each_batch(stream, store, name, deliver))
+    tables, order = _ORDERED_STREAMS[name]
+
+    def deliver(places: DataFrame) -> None:
+        in_deliveries(places, home.spark, tables, order, apply, delivery_bytes)
+
+    stream = read_places(home.spark, data_dir, tables, order)
+    catch_up(each_batch(stream, home.location, name, deliver))

@@ -50,3 +50,60 @@ LEFT JOIN patients p ON p.patient_id = b.patient_id
 LEFT JOIN rooms USING (room_id)
 LEFT JOIN departments USING (department_id)
 """
+
+# Every entry, also those that would still wait, which have no `release_id`.
+PHARMACY_OUTCOMES = """
+WITH RECURSIVE deliveries AS (
+    SELECT 'edit' AS entry_kind, update_id AS entry_id, arrival_id, medication_id,
+           dosage AS units, changed_at AS own_time
+    FROM update_arrivals
+    UNION ALL
+    SELECT 'call', request_id, arrival_id, medication_id, amount, requested_at FROM request_arrivals
+), counted AS MATERIALIZED (
+    SELECT *, max(own_time) OVER (PARTITION BY entry_kind, medication_id ORDER BY arrival_id) AS clock
+    FROM (
+        FROM deliveries
+        QUALIFY arrival_id = min(arrival_id) OVER (PARTITION BY entry_kind, entry_id)
+    )
+), reached AS (
+    SELECT least(by_edits, by_calls) AS mark, min(arrival_id) AS reached_with
+    FROM (
+        SELECT arrival_id, max(if(entry_kind = 'edit', clock, NULL)) OVER so_far AS by_edits,
+               max(if(entry_kind = 'call', clock, NULL)) OVER so_far AS by_calls
+        FROM counted WINDOW so_far AS (ORDER BY arrival_id)
+    )
+    WHERE by_edits IS NOT NULL AND by_calls IS NOT NULL GROUP BY mark
+), entries AS MATERIALIZED (
+    SELECT *, row_number() OVER (
+        PARTITION BY medication_id
+        ORDER BY release_id NULLS LAST, clock NULLS FIRST, entry_kind DESC, arrival_id
+    ) AS step
+    FROM (
+        SELECT counted.*, CASE WHEN clock IS NULL OR reached_with < arrival_id THEN arrival_id
+                               ELSE reached_with END AS release_id
+        FROM counted ASOF LEFT JOIN reached ON clock + INTERVAL 1 HOUR <= mark
+    )
+), states AS (
+    SELECT e.medication_id, 0::BIGINT AS step, m.medication_id IS NOT NULL AS is_stored,
+           NULL::BIGINT AS version, m.dosage::BIGINT AS dosage
+    FROM (SELECT DISTINCT medication_id FROM entries) e
+    LEFT JOIN medications m ON m.medication_id = e.medication_id
+    UNION ALL
+    SELECT e.medication_id, e.step, is_stored OR entry_kind = 'edit',
+           if(entry_kind = 'edit', greatest(version, entry_id), version),
+           CASE WHEN entry_kind = 'edit' THEN if(version > entry_id, dosage, units)
+                WHEN dosage < units THEN dosage ELSE dosage - units END
+    FROM states s JOIN entries e ON e.medication_id = s.medication_id AND e.step = s.step + 1
+)
+SELECT entry_kind, entry_id, arrival_id, e.medication_id, release_id,
+       CASE WHEN entry_kind = 'edit' THEN if(earlier.version > entry_id, 'stale', 'ok')
+            WHEN earlier.is_stored IS NOT TRUE THEN 'not_found'
+            WHEN earlier.dosage IS NULL OR earlier.dosage < units THEN 'insufficient'
+            ELSE 'ok' END AS status,
+       earlier.dosage AS dosage_before, later.dosage AS dosage_after
+FROM entries e
+LEFT JOIN states earlier ON earlier.medication_id = e.medication_id AND earlier.step = e.step - 1
+LEFT JOIN states later ON later.medication_id = e.medication_id AND later.step = e.step
+"""
+
+STREAM_OPERATE_PHARMACY = f"FROM ({PHARMACY_OUTCOMES}) WHERE release_id IS NOT NULL"

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.errors import RefusedRowsError
+from wardflow.errors import IntegrityError, RefusedRowsError
 from wardflow.operators.sets import labelled, stack
 from wardflow.plans import spellings
-from wardflow.procedures import constraints, upkeep
+from wardflow.procedures import bookings, constraints, upkeep
 from wardflow.procedures import database as setup
 from wardflow.schemas import (
     BASE_TABLES,
@@ -18,11 +18,12 @@ from wardflow.schemas import (
     NURSES,
     PATIENT_LINKS,
     PATIENTS,
+    VISITS,
     Table,
     table_named,
 )
-from wardflow.sources.catalog import Database
-from wardflow.sources.database_store import DatabaseStore, open_store
+from wardflow.sources.database import Database
+from wardflow.sources.layout import ARCHIVED_TABLES, REPLACED_PATIENTS, archive_of, quarantine_of
 from wardflow.sources.parquet import read_table
 
 
@@ -36,16 +37,15 @@ def enforce_constraints(
     location: str | None = None,
 ) -> DataFrame:
     """Move all tables into a database under every rule, and list the rows that it quarantined."""
-    store = DatabaseStore(Database.create(spark, database, location))
+    home = Database.create(spark, database, location)
     options = prefix_length, check_foreign_keys
     inputs = {
         constraints.enforced(table, *options): read_table(spark, data_dir, table)
         for table in (*BASE_TABLES, NEW_VISITS)
     }
-    constraints.migrate(store, inputs)
+    constraints.migrate(home, inputs)
     return stack(
-        _counted(table, store.read(constraints.quarantine_of(table)), "reason", "cause_id")
-        for table in inputs
+        _counted(table, home.read(quarantine_of(table)), "reason", "cause_id") for table in inputs
     )
 
 
@@ -65,15 +65,15 @@ def checked_append(
     """
     ruled = constraints.enforced(table_named(table), prefix_length, check_foreign_keys)
     parents = [table_named(rule.parent) for rule in ruled.rules.foreign_keys]
-    store = DatabaseStore(setup.over_folder(spark, data_dir, parents, database))
+    home = setup.over_folder(spark, data_dir, parents, database)
     n_rows, faults = F.count("*").alias("n_rows"), []
     try:
-        constraints.insert_all(store, ruled, read_table(spark, data_dir, ruled))
+        home.insert({ruled: read_table(spark, data_dir, ruled)})
     except RefusedRowsError as refusal:
         if raise_refusal:
             raise
         faults.append(refusal.refused.groupBy(F.col("reason").alias("outcome")).agg(n_rows))
-    return stack([labelled(store.read(ruled.name).agg(n_rows), outcome="stored"), *faults])
+    return stack([labelled(home.read(ruled.name).agg(n_rows), outcome="stored"), *faults])
 
 
 def append_medications(
@@ -89,16 +89,14 @@ def merge_duplicate_patients(
     spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Keep one record per person, give it all their links and bookings, and count those."""
-    store = open_store(spark, location, database)
-    inputs = {table: read_table(spark, data_dir, table) for table in upkeep.MERGED_TABLES}
-    upkeep.merge_duplicates(store, inputs)
+    home = setup.over_folder(spark, data_dir, upkeep.MERGED_TABLES, database, location)
+    upkeep.merge_duplicates(home)
 
-    tables = store.snapshot()
-    patients, replaced = tables.read(PATIENTS.name), tables.read(upkeep.REPLACED_PATIENTS)
+    patients, replaced = home.read(PATIENTS.name), home.read(REPLACED_PATIENTS)
     owners = {
         "n_records": patients.select("patient_id").union(replaced.select("kept_id")),
-        "n_links": tables.read(PATIENT_LINKS.name).select("patient_id"),
-        "n_bookings": tables.read(NEW_VISITS.name).select("patient_id"),
+        "n_links": home.read(PATIENT_LINKS.name).select("patient_id"),
+        "n_bookings": home.read(NEW_VISITS.name).select("patient_id"),
     }
     counts = (F.count_if(F.col("counted") == name).alias(name) for name in owners)
     owned = stack(labelled(rows, counted=name) for name, rows in owners.items())
@@ -115,10 +113,51 @@ def archive_inactive_patients(
 ) -> DataFrame:
     """Archive the records of patients not seen since `cutoff`, by default half a year ago."""
     cutoff = cutoff or spark.range(1).select(F.add_months(F.current_date(), -6)).first()[0]
-    store = open_store(spark, location, database)
-    inputs = {table: read_table(spark, data_dir, table) for table in upkeep.ARCHIVED_TABLES}
-    upkeep.archive_inactive(store, inputs, cutoff)
-    return stack(_counted(table, store.read(upkeep.archive_of(table))) for table in inputs)
+    home = setup.over_folder(spark, data_dir, ARCHIVED_TABLES, database, location)
+    upkeep.archive_inactive(home, cutoff)
+    return stack(_counted(table, home.read(archive_of(table))) for table in ARCHIVED_TABLES)
+
+
+def restore_archived_patients(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    returning: str = "patient_intake",
+    first_cutoff: date | None = None,
+    location: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Bring back the archived patients whom an input table names, and count what has returned.
+
+    With a `first_cutoff`, a database that has no archive yet is first archived up to that day.
+    """
+    home = setup.over_folder(spark, data_dir, ARCHIVED_TABLES, database, location)
+    if first_cutoff and not upkeep.has_archive(home):
+        upkeep.archive_inactive(home, first_cutoff)
+    upkeep.restore(home, read_table(spark, data_dir, table_named(returning)))
+    return stack(_counted(table, rows) for table, rows in upkeep.restored_rows(home).items())
+
+
+def record_due_bookings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date | None = None,
+    location: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Turn the bookings before `today`, by default the current date, into linked visits.
+
+    Returns all visits that came from bookings. As a proof that their ids are taken, they are
+    offered to the database once more, which must refuse them.
+    """
+    tables = NEW_VISITS, PATIENTS, VISITS, PATIENT_LINKS
+    home = setup.over_folder(spark, data_dir, tables, database, location)
+    bookings.record_due(home, today)
+    again = bookings.recorded_visits(home).select(VISITS.columns)
+    if not again.isEmpty():
+        _expect_refusal(home, VISITS, again)
+    return bookings.recorded_visits(home)
 
 
 def standardize_diagnoses(
@@ -131,8 +170,8 @@ def standardize_diagnoses(
 ) -> DataFrame:
     """Propose a standard condition name for each diagnosis, and store the table of spellings."""
     diagnoses = read_table(spark, data_dir, DIAGNOSES)
-    store = open_store(spark, location, database)
-    names = store.replace("condition_spellings", spellings.standard_names(diagnoses, ratio))
+    home = Database.create(spark, database, location)
+    names = home.store_table("condition_spellings", spellings.standard_names(diagnoses, ratio))
     spelled = diagnoses.select("diagnoses_id", spellings.condition_spelling().alias("spelling"))
     is_corrected = ~F.col("spelling").eqNullSafe(F.col("condition_name"))
     return spelled.join(names, "spelling", "left").select(
@@ -140,6 +179,14 @@ def standardize_diagnoses(
     )
 
 
+def _expect_refusal(home: Database, table: Table, stored_rows: DataFrame) -> None:
+    try:
+        home.insert_rows(table.name, stored_rows)
+    except RefusedRowsError:
+        return
+    raise IntegrityError(f"{table.name} has accepted ids that it already held.")
+
+
 def _counted(table: Table, rows: DataFrame, *details: str) -> DataFrame:
     by_id = rows.groupBy(F.col(table.columns[0]).alias("row_id"), *details)
     return labelled(by_id.agg(F.count("*").alias("n_rows")), table_name=table.name)

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.jobs import audit, database, upkeep, visits
+from wardflow.jobs import audit, database, streams, upkeep, visits
 from wardflow.schemas import PATIENTS, VISITS
 from wardflow.sources.parquet import read_table
 
@@ -31,6 +31,46 @@ def midyear_archive_2024(
     return upkeep.archive_inactive_patients(spark, data_dir, cutoff=MIDYEAR, location=location)
 
 
+def midyear_restore_2024(
+    spark: SparkSession, data_dir: str, *, location: str | None = None
+) -> DataFrame:
+    """After the archive of the first of July, bring back the patients who wait for admission."""
+    return upkeep.restore_archived_patients(spark, data_dir, first_cutoff=MIDYEAR, location=location)
+
+
+def midyear_visits_2024(
+    spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Record the bookings of the first half of the year as visits."""
+    return upkeep.record_due_bookings(
+        spark, data_dir, today=MIDYEAR, location=location, database=database
+    )
+
+
+def year_end_stocktaking_2024(
+    spark: SparkSession, data_dir: str, *, location: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Merge the year's edits, then run a bulk update and a withdrawal at its end; read the log."""
+    return audit.audit_every_update(
+        spark, data_dir, at=YEAR_END, location=location, database=database
+    )
+
+
+def whole_pharmacy_stream_2024(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    delivery_bytes: int | None = None,
+    location: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Stream the year's edits and calls against the stock, and then declare the input ended."""
+    home = {"location": location, "database": database}
+    return streams.stream_operate_pharmacy(
+        spark, data_dir, input_ended=True, delivery_bytes=delivery_bytes, **home
+    )
+
+
 def year_end_audit_2024(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:

@@ -20,7 +20,7 @@ guesses keep failing, a pass looks only as far ahead as the last one suggests, s
 work stays in proportion to the requests.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -64,6 +64,7 @@ def settle_requests(
     *,
     amount: str,
     balance: str,
+    details: Sequence[str] = (),
     closing_only: bool = False,
 ) -> DataFrame:
     """One row per distinct request, with `status`, `balance_before` and `balance_after` added.
@@ -73,13 +74,16 @@ def settle_requests(
     `not_found` without an account, `insufficient` if the balance is null or below its amount, and
     otherwise `ok`. Then the amount is subtracted, even if it is negative or null.
 
-    With `closing_only`, few rows but each account's last leave the tasks.
+    Each row also gets the `details` of its account, which spares a second join on a hot key. With
+    `closing_only`, few rows but each account's last leave the tasks.
     """
     key, order = segments.key, segments.order
-    openings = accounts.select(key, F.col(balance).cast("long").alias("_opening"))
+    openings = accounts.select(key, F.col(balance).cast("long").alias("_opening"), *details)
     segment_openings = openings.withColumn(SEGMENT, F.lit(0))
     if segments.hot_keys:
-        hot = _hot_openings(requests, openings.where(segments.is_hot), segments, amount)
+        hot_accounts = openings.where(segments.is_hot)
+        hot = _hot_openings(requests, hot_accounts.select(key, "_opening"), segments, amount)
+        hot = hot.join(hot_accounts.drop("_opening"), key) if details else hot
         segment_openings = segment_openings.where(~segments.is_hot).unionByName(hot)
     opened = segments.distribute(requests).join(
         segment_openings.withColumn("_found", F.lit(True)), [key, SEGMENT], "left"
@@ -103,6 +107,7 @@ def settle_requests(
     status = F.when(F.isnull("_found"), NOT_FOUND).when(is_granted, OK).otherwise(INSUFFICIENT)
     return walked.select(
         *requests.columns,
+        *details,
         status.alias("status"),
         before,
         F.when(is_granted, before - asked).otherwise(before).alias("balance_after"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.integrity import any_of
 from wardflow.operators.joins import narrowed
+from wardflow.workspace import materialize
 
 _RANGE_BITS = 5
 
@@ -48,19 +49,25 @@ def replace_keys(rows: DataFrame, keys: DataFrame, replacements: DataFrame) -> D
     return rows.join(keys, keys.columns, "left_anti").select(rows.columns).unionByName(replacements)
 
 
-def not_yet_in(log: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The distinct `rows` whose integer `key` the much larger `log` lacks.
+def not_yet_in(log: DataFrame | None, rows: DataFrame, key: str) -> DataFrame | None:
+    """The `rows` whose integer `key` the much larger `log` lacks, or None if there are none.
 
     Only files of the log near those keys are read. The keys are summed up as a few ranges, so that
-    one old copy among new rows does not call for everything in between.
+    one old copy among new rows does not call for everything in between. The keys that are found
+    are stored, so that Spark sees how few they are and leaves the rows in place.
     """
+    if log is None:
+        return None if rows.isEmpty() else rows
     lowest, highest = rows.agg(F.min(key), F.max(key)).first()
     if lowest is None:
-        return rows.distinct()
+        return None
+    if log.where(F.col(key).between(lowest, highest)).isEmpty():
+        return rows
     stretch = F.shiftright(key, max((highest - lowest).bit_length() - _RANGE_BITS, 0))
     ranges = rows.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
     nearby = log.select(key).where(any_of([F.col(key).between(*ends) for _, *ends in ranges]))
-    return rows.distinct().join(narrowed(nearby, rows, key), key, "left_anti")
+    new = rows.join(materialize(narrowed(nearby, rows, key)), key, "left_anti")
+    return None if new.isEmpty() else new.select(rows.columns)
 
 
 def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -1,15 +1,35 @@
-"""Exact order statistics from histograms, so that no task sorts or holds a whole column."""
+"""Exact ranks and order statistics, for which no task sorts or holds a whole column."""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import lookup
 from wardflow.operators.segments import Segments
-from wardflow.workspace import materialize_measured
+from wardflow.workspace import materialize, materialize_measured, release
 
 _BITS_PER_PASS = 13
+# `monotonically_increasing_id` counts a task's rows in this many bits, below the task's number.
+_ROW_BITS = 33
+
+
+def with_row_numbers(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Add `name`, which counts all rows from 0 in `order`, without gaps. Ties come in any order.
+
+    Each task numbers one sorted range, and one row per task then says where that range begins. A
+    stored serial number lets the sort spread even rows that are equal in everything else.
+    """
+    serial = F.monotonically_increasing_id()
+    stored = materialize(rows.withColumn(name, serial))
+    ranged = materialize(stored.orderBy(*order, name).withColumn(name, serial))
+    release(stored)
+    ranged = ranged.withColumn("_task", F.shiftright(name, _ROW_BITS))
+    tasks = ranged.groupBy("_task").agg(F.min(name).alias("first"), F.count("*").alias("n_rows"))
+    rows_before = F.sum("n_rows").over(Window.orderBy("_task")) - F.col("n_rows")
+    shifts = tasks.select("_task", (rows_before - F.col("first")).alias("_shift"))
+    shifted = ranged.join(F.broadcast(shifts), "_task")
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_task", "_shift")
 
 
 def part_ends(rows: DataFrame, column: str, parts: int) -> list[int]:

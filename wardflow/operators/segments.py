@@ -118,8 +118,18 @@ class Segments:
 
     def with_highest_so_far(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add `name`: the highest `value` of the key's rows whose order is not above the row's."""
+        return self._with_highest(rows, name, value, self._within)
+
+    def with_highest_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add `name`: the highest `value` of the key's earlier rows, null on its first row."""
+        earlier = self._within.rowsBetween(Window.unboundedPreceding, -1)
+        return self._with_highest(rows, name, value, earlier)
+
+    def _with_highest(
+        self, rows: DataFrame, name: str, value: Column, frame: WindowSpec
+    ) -> DataFrame:
         rows = self.assign(rows)
-        local = rows.withColumn(name, F.max(value).over(self._within))
+        local = rows.withColumn(name, F.max(value).over(frame))
         if not self.hot_keys:
             return local
         earlier = self._across.rowsBetween(Window.unboundedPreceding, -1)

@@ -14,10 +14,8 @@ from wardflow.functions.dates import time_or_now
 from wardflow.operators.changes import latest_per_key
 from wardflow.operators.segments import Segments
 from wardflow.operators.sets import stack
-from wardflow.schemas import MEDICATION_CHANGES, MEDICATIONS
+from wardflow.schemas import MEDICATIONS
 
-# What can make an entry in the audit log. Only calls and edits from their tables have an id.
-CALL, EDIT, SINGLE_CALL, BULK_UPDATE, MERGE = "call", "edit", "single_call", "bulk_update", "merge"
 CHANGE_COLUMNS = ("medication_id", "name", "dosage_before", "dosage_after", "change_time")
 
 _STATE = ("medication_name", "dosage")
@@ -34,23 +32,20 @@ def apply_updates(medications: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_per_key(states, "medication_id", "last_update_id")
 
 
-def as_entries(changes: DataFrame, kind: str, entry_id: str | None = None) -> DataFrame:
-    """Audit rows as the stored log keeps them: with their kind, and the id that a column holds."""
-    origin = {"entry_kind": F.lit(kind), "entry_id": F.col(entry_id) if entry_id else F.lit(None)}
-    columns = [F.col(field.name).cast(field.dataType) for field in MEDICATION_CHANGES.schema]
-    return changes.withColumns(origin).select(columns)
-
-
 def net_changes(old: DataFrame, new: DataFrame, at: datetime | None = None) -> DataFrame:
-    """The audit rows for the step from one snapshot to another, timed `at`, by default now."""
-    previous = old.select("medication_id", F.struct(*_STATE).alias("old"))
-    return audit_rows(new.join(previous, "medication_id"), time_or_now(at))
+    """The audit rows for the step from one snapshot to another, timed `at`, by default now.
+
+    Snapshots with the same buckets of `medication_id` are compared without a shuffle.
+    """
+    before = old.select("medication_id", *_STATE).toDF("medication_id", "name", "dosage_before")
+    after = new.select("medication_id", F.col("dosage").alias("dosage_after"))
+    changed = before.join(after, "medication_id").where("dosage_before <> dosage_after")
+    return changed.withColumn("change_time", time_or_now(at))
 
 
-def update_log(medications: DataFrame, updates: DataFrame) -> DataFrame:
-    """The audit rows that the updates leave one by one, each with its `update_id`."""
-    steps = _steps(medications, updates, _update_segments(updates))
-    return audit_rows(steps, F.col("changed_at"), "update_id")
+def update_steps(medications: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each distinct update with the `old` state that it replaces, which is null for an insert."""
+    return _steps(medications, updates, _update_segments(updates)).dropna(subset="update_id")
 
 
 def blind_spots(medications: DataFrame, updates: DataFrame) -> DataFrame:
@@ -64,7 +59,7 @@ def blind_spots(medications: DataFrame, updates: DataFrame) -> DataFrame:
         .when(before.eqNullSafe(after) & is_renamed, "rename")
     )
     return (
-        _steps(medications, updates, _update_segments(updates))
+        update_steps(medications, updates)
         .select(
             "update_id",
             "medication_id",
@@ -74,7 +69,7 @@ def blind_spots(medications: DataFrame, updates: DataFrame) -> DataFrame:
             before.alias("dosage_before"),
             after.alias("dosage_after"),
         )
-        .dropna(subset=["update_id", "change_kind"])
+        .dropna(subset="change_kind")
     )
 
 
@@ -105,15 +100,3 @@ def _steps(medications: DataFrame, updates: DataFrame, segments: Segments) -> Da
     """Each state with the `old` one before it. The stored row comes first, with no `update_id`."""
     states = segments.distribute(stack([medications.select(MEDICATIONS.columns), updates]))
     return segments.with_previous(states.distinct(), "old", *_STATE)
-
-
-def audit_rows(steps: DataFrame, time: Column, *leading: str) -> DataFrame:
-    """The audit rule, for states that each have the `old` one beside them."""
-    return steps.where(F.col("old.dosage") != F.col("dosage")).select(
-        *leading,
-        "medication_id",
-        F.col("old.medication_name").alias("name"),
-        F.col("old.dosage").alias("dosage_before"),
-        F.col("dosage").alias("dosage_after"),
-        time.alias("change_time"),
-    )

@@ -4,80 +4,105 @@ An edit sets the stock whatever it was. So each state of a medication, stored or
 account of its own that serves the calls up to the next edit, and all accounts settle in parallel.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.balances import settle_requests
-from wardflow.operators.changes import latest_per_key
+from wardflow.operators.balances import OK, settle_requests
 from wardflow.operators.joins import lookup
 from wardflow.operators.segments import SEGMENT, Segments
 from wardflow.operators.sets import stack
-from wardflow.plans import audit, stock
+from wardflow.plans.entries import CALL, EDIT, STALE, is_kind
+from wardflow.plans.stock import BALANCES_AS_DOSAGES
 from wardflow.schemas import MEDICATIONS
 from wardflow.workspace import materialize, release
 
+STEP = "step"
 
-def interleave(
-    medications: DataFrame, updates: DataFrame, requests: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The closing stock and the audit entries after all edits and calls; repeated rows count once.
-
-    Each kind runs in ascending id. An entry's clock is the latest time that it or an earlier entry
-    of its kind and medication names. The kinds mix by clock, with nulls first and edits first.
-    """
-    edits = _with_clock(updates, "update_id", "changed_at")
-    states = stack([medications.select(MEDICATIONS.columns), edits])
-    states = materialize(states.withColumn("account", F.monotonically_increasing_id()))
-    timed = materialize(_with_clock(requests, "request_id", "requested_at"))
-    calls = materialize(_with_account(timed, states))
-
-    segments = Segments.plan(calls, "account", "request_id")
-    settled = settle_requests(calls, states, segments, amount="amount", balance="dosage")
-    entries = materialize(settled.withColumnsRenamed(stock.BALANCES_AS_DOSAGES))
-    release(timed, calls)
-
-    opened = states.withColumn("opening", F.col("dosage"))
-    closed = materialize(stock.closing_stock(opened, entries, key="account"))
-    by_calls = stock.audit_trail(entries, states, key="account")
-    changes = stack(
-        [
-            audit.as_entries(by_calls, audit.CALL, "request_id"),
-            audit.as_entries(_changes_by_edits(closed), audit.EDIT, "update_id"),
-        ]
-    )
-    return latest_per_key(closed, "medication_id", "update_id"), changes
-
-
-def _with_clock(log: DataFrame, order: str, time: str) -> DataFrame:
-    segments = Segments.plan(log, "medication_id", order)
-    entries = segments.distribute(log.dropna(subset="medication_id")).distinct()
-    return segments.with_highest_so_far(entries, "clock", _seconds(time)).drop(SEGMENT)
 
+def interleave(balances: DataFrame, edits: DataFrame, calls: DataFrame) -> DataFrame:
+    """Settle edits and calls, each kind in ascending id; repeated rows count once.
 
-def _seconds(time: str) -> Column:
-    return F.expr(f"{time} - TIMESTAMP_NTZ '1970-01-01 00:00:00'").cast("decimal(20, 6)")
+    The kinds mix by their clocks, with nulls first and edits first.
+    """
+    timed = stack(with_clock(entries, "entry_id") for entries in (edits, calls))
+    return settle_in_order(balances, materialize(timed), "clock", is_kind(CALL), "entry_id")
 
 
-def _with_account(calls: DataFrame, states: DataFrame) -> DataFrame:
-    """The calls that meet a state of their medication, with the `account` of that state.
+def with_clock(entries: DataFrame, order: str, earlier: DataFrame | None = None) -> DataFrame:
+    """The distinct `entries` of one kind, each with its `clock` in microseconds.
 
-    The search runs over distinct clocks, since one absurd time stops a clock for all later calls.
+    That is the latest time which it, or one of its medication before it in `order`, names. A
+    medication's clock starts from its `earlier` one, if it has any.
+    """
+    since_1970 = F.expr("change_time - TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    own = entries.withColumn("time", (since_1970.cast("decimal(20, 6)") * 10**6).cast("long"))
+    if earlier is not None:
+        own = stack([own, earlier.select("medication_id", F.col("clock").alias("time"))])
+    segments = Segments.plan(entries, "medication_id", order)
+    timed = segments.with_highest_so_far(segments.distribute(own).distinct(), "clock", F.col("time"))
+    return timed.dropna(subset=order).drop(SEGMENT, "time")
+
+
+def with_release(
+    ready: DataFrame, arrived: DataFrame, reached: Mapping[str, int | None]
+) -> DataFrame:
+    """Add `release_id`: the arrival, at least its own, with which both kinds reach an entry's `due`.
+
+    `arrived` are the entries of the current delivery, and `reached` is each kind's highest clock
+    before it. A kind reaches a moment with the earliest arrival whose clock is at least that late,
+    which is a running minimum from the latest moment backwards.
     """
-    moment = ["medication_id", "clock"]
-    begun = states.select(*moment, F.struct("update_id", "account").alias("state"))
-    moments = stack([begun, calls]).groupBy(moment).agg(F.max("state").alias("state"))
-    moments = materialize(moments)
-    segments = Segments.plan(moments, *moment)
-    timeline = segments.with_highest_so_far(moments, "latest", F.col("state"))
-    # As a struct, a null clock is a key like any other.
-    accounts = timeline.select(F.struct(*moment).alias("moment"), "latest.account").dropna()
-    found = lookup(calls.withColumn("moment", F.struct(*moment)), accounts, "moment")
-    return found.select("account", "request_id", "amount", "requested_at")
-
-
-def _changes_by_edits(closed: DataFrame) -> DataFrame:
-    """An edit changes the closing stock of the state before it into its own opening stock."""
-    segments = Segments.plan(closed, "medication_id", "update_id")
-    steps = segments.with_previous(closed, "old", "medication_name", "dosage")
-    steps = steps.withColumn("dosage", F.col("opening"))
-    return audit.audit_rows(steps, F.col("changed_at"), "update_id")
+    # Inverting all bits turns a minimum into a maximum, and cannot overflow.
+    earliest = (F.max(F.when(is_kind(k), F.bitwise_not("arrival_id"))).alias(k) for k in reached)
+    offers = arrived.select("entry_kind", "arrival_id", F.col("clock").alias("due"))
+    moments = stack([offers, ready.select("due")]).dropna(subset="due").groupBy("due").agg(*earliest)
+    moments = materialize(moments.withColumns({"all": F.lit(0), "backwards": F.bitwise_not("due")}))
+    segments = Segments.plan(moments, "all", "backwards")
+
+    awaited = []
+    for kind, clock in reached.items():
+        moments = segments.with_highest_so_far(moments, f"by_{kind}", F.col(kind))
+        is_new = F.lit(True) if clock is None else F.col("due") > clock
+        awaited.append(F.when(is_new, F.bitwise_not(f"by_{kind}")))
+    ends = moments.select("due", F.greatest(*awaited).alias("release_id"))
+    released = lookup(ready, ends, "due", "left")
+    return released.withColumn("release_id", F.greatest("release_id", "arrival_id"))
+
+
+def settle_in_order(balances: DataFrame, entries: DataFrame, *order: Column | str) -> DataFrame:
+    """Settle distinct edits and calls in a strict `order`, which their `step` then stands for.
+
+    An entry meets the state with the highest edit id before it. There an edit asks for nothing,
+    which shows it the dosage that it replaces.
+    """
+    stored = balances.select(*MEDICATIONS.columns, F.col("last_update_id").alias("entry_id"))
+    is_entry, is_state = F.col("entry_kind").isNotNull(), ~F.col("entry_kind").eqNullSafe(CALL)
+    in_order = stack([entries, stored]).orderBy("medication_id", is_entry, *order)
+    steps = materialize(in_order.withColumn(STEP, F.monotonically_increasing_id()))
+
+    state = F.when(is_state, F.struct("entry_id", STEP))
+    placed = Segments.plan(steps, "medication_id", STEP).with_highest_before(steps, "met", state)
+    claims = materialize(
+        placed.where(is_entry).select(
+            *steps.columns,
+            F.col("met")[STEP].alias("account"),
+            F.when(is_kind(EDIT), 0).otherwise(F.col("amount")).alias("asked"),
+            (F.col("met.entry_id") > F.col("entry_id")).eqNullSafe(True).alias("is_overtaken"),
+        )
+    )
+    accounts = steps.where(is_state).select(STEP, "medication_name", "dosage")
+    accounts = materialize(accounts.toDF("account", "name", "opening"))
+    release(entries, steps)
+
+    segments = Segments.plan(claims, "account", STEP)
+    settled = settle_requests(
+        claims, accounts, segments, amount="asked", balance="opening", details=["name"]
+    ).withColumnsRenamed(BALANCES_AS_DOSAGES)
+    applies = is_kind(EDIT) & ~F.col("is_overtaken")
+    outcome = {
+        "status": F.when(applies, OK).when(is_kind(EDIT), STALE).otherwise(F.col("status")),
+        "dosage_after": F.when(applies, F.col("dosage")).otherwise(F.col("dosage_after")),
+    }
+    return settled.withColumns(outcome).drop("account", "asked", "is_overtaken")

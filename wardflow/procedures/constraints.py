@@ -1,4 +1,4 @@
-"""Inserting into any stored table under its rules."""
+"""Filling a database under all its rules, with a quarantine for the rows that break one."""
 
 from collections.abc import Mapping
 from dataclasses import replace
@@ -7,65 +7,48 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.errors import RefusedRowsError
-from wardflow.operators.integrity import with_faults
 from wardflow.schemas import MEDICATIONS, Table, UniquePrefix
 from wardflow.session import run_concurrently
-from wardflow.sources.store import Store, Transaction
-from wardflow.workspace import materialize
+from wardflow.sources.database import Database, without_foreign_keys
+from wardflow.sources.layout import quarantine_of, section_of
+from wardflow.sources.ledger import Ledger
+from wardflow.workspace import release
 
 
 def enforced(table: Table, prefix_length: int | None = 1, check_foreign_keys: bool = True) -> Table:
     """`table` with the rules to enforce. Without a `prefix_length`, any names may start alike."""
-    rules = table.rules if check_foreign_keys else replace(table.rules, foreign_keys=())
-    if table.name == MEDICATIONS.name and prefix_length is not None:
-        rules = replace(rules, unique_prefixes=(UniquePrefix("medication_name", prefix_length),))
-    return replace(table, rules=rules)
+    table = table if check_foreign_keys else without_foreign_keys(table)
+    if table.name != MEDICATIONS.name or prefix_length is None:
+        return table
+    unique = UniquePrefix("medication_name", prefix_length)
+    return replace(table, rules=replace(table.rules, unique_prefixes=(unique,)))
 
 
-def quarantine_of(table: Table) -> str:
-    return f"refused_{table.name}"
-
-
-def insert_all(store: Store, table: Table, rows: DataFrame) -> None:
-    """Append all `rows`, or raise `RefusedRowsError` and write nothing if one breaks a rule."""
-    with store.transaction() as tables:
-        accepted, refused = _check(tables, table, rows)
-        if fault := refused.first():
-            raise RefusedRowsError(f"{table.name} refuses {fault[0]}: {fault.reason}.", refused)
-        tables.append(table.name, accepted)
-
-
-def migrate(store: Store, inputs: Mapping[Table, DataFrame]) -> None:
+def migrate(database: Database, inputs: Mapping[Table, DataFrame]) -> None:
     """Offer each row as an insert of its own, parents first, and quarantine the refused ones.
 
-    A table's accepted and refused rows commit together, and a table that was moved is left alone.
+    A table's accepted and refused rows are stored in one run. A table that has a quarantine has
+    been moved, and is left alone.
     """
-
-    def move(tables: Transaction, table: Table) -> None:
-        accepted, refused = _check(tables, table, inputs[table])
-        tables.write_all(append={table.name: accepted, quarantine_of(table): refused})
-        tables.note(f"migrated {table.name}", True)
-
-    done = store.snapshot().progress
-    waiting = {table.name: table for table in inputs if f"migrated {table.name}" not in done}
+    ledgers = {table: database.ledger_of(table) for table in inputs}
+    waiting = [table for table in inputs if not ledgers[table].runs(quarantine_of(table))]
     while waiting:
-        ready = [
-            table
-            for table in waiting.values()
-            if all(rule.parent not in waiting for rule in table.rules.foreign_keys)
-        ]
+        names = {table.name for table in waiting}
+        ready = [t for t in waiting if all(key.parent not in names for key in t.rules.foreign_keys)]
         if not ready:
-            raise ValueError(f"The foreign keys of {', '.join(waiting)} form a cycle.")
-        with store.transaction() as tables:
-            run_concurrently(store.spark, [partial(move, tables, table) for table in ready])
-        waiting = {name: table for name, table in waiting.items() if table not in ready}
+            raise ValueError(f"The foreign keys of {', '.join(sorted(names))} form a cycle.")
+        for ledger in dict.fromkeys(ledgers[table] for table in ready):
+            _move(database, ledger, {t: inputs[t] for t in ready if ledgers[t] is ledger})
+        waiting = [table for table in waiting if table not in ready]
 
 
-def _check(tables: Transaction, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that the stored tables accept, and the others with `reason` and `cause_id`."""
-    stored = tables.declare(table.name, table.schema)
-    parents = {rule.parent: tables.read(rule.parent) for rule in table.rules.foreign_keys}
-    checked = materialize(with_faults(rows.to(table.schema), stored, table.rules, parents))
+def _move(database: Database, ledger: Ledger, inputs: Mapping[Table, DataFrame]) -> None:
+    ledger.show(*map(section_of, inputs))
+    checks = [partial(database.check, *offer) for offer in inputs.items()]
+    checked = dict(zip(inputs, (rows for rows, _ in run_concurrently(database.spark, checks))))
     is_faulty = F.col("reason").isNotNull()
-    return checked.where(~is_faulty).to(stored.schema), checked.where(is_faulty)
+    ledger.post(
+        add={section_of(table): rows.where(~is_faulty) for table, rows in checked.items()},
+        replace={quarantine_of(table): rows.where(is_faulty) for table, rows in checked.items()},
+    )
+    release(*checked.values())

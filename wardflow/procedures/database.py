@@ -1,29 +1,31 @@
-"""Setting up the clinic database in Spark's catalog, and adding bookings to it."""
+"""Setting up the clinic database in Spark's catalog."""
 
-import secrets
 from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardflow.functions.counting import create_count_function
 from wardflow.operators.integrity import require_valid_keys
-from wardflow.plans import reports, snapshots, visits
-from wardflow.schemas import BASE_TABLES, MEDICATION_CHANGES, NEW_VISITS, PATIENTS, VISITS, Table
+from wardflow.plans import reports, snapshots
+from wardflow.schemas import (
+    BASE_TABLES,
+    MEDICATION_CHANGES,
+    MEDICATIONS,
+    NEW_VISITS,
+    PATIENTS,
+    VISITS,
+    Table,
+)
 from wardflow.session import run_concurrently
 from wardflow.sources import files
-from wardflow.sources.catalog import Buckets, Database
-from wardflow.sources.database_store import DatabaseStore
+from wardflow.sources.catalog import Buckets
+from wardflow.sources.database import FEWEST_STOCK_BUCKETS, Database
 from wardflow.sources.parquet import read_table, table_path
 
 PATIENT_VIEW = "patient_info"
 COUNT_FUNCTION = "count_visits"
 
-BUCKET_BYTES = 128 * 2**20
-_MAX_BUCKETS = 2**16
-
 
 def build(
     spark: SparkSession,
@@ -49,9 +51,9 @@ def build(
 
     database = Database.create(spark, name, location)
     database.use()
-    if DatabaseStore(database).version():
+    if database.is_in_use():
         inputs = {table: rows for table, rows in inputs.items() if not database.has(table.name)}
-    buckets = {table: _buckets(spark, data_dir, table, n_buckets) for table in BASE_TABLES}
+    buckets = {table: buckets_for(spark, data_dir, table, n_buckets) for table in BASE_TABLES}
 
     database.create_table(MEDICATION_CHANGES.name, MEDICATION_CHANGES.schema)
     _store_all(database, [(table.name, rows, buckets.get(table)) for table, rows in inputs.items()])
@@ -63,10 +65,14 @@ def build(
 
 
 def over_folder(
-    spark: SparkSession, data_dir: str, tables: Sequence[Table], name: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[Table],
+    name: str | None = None,
+    location: str | None = None,
 ) -> Database:
     """Open a database, and let the input files stand for those of `tables` that it lacks."""
-    database = DatabaseStore(Database.create(spark, name)).database
+    database = Database.create(spark, name, location)
     for table in tables:
         database.attach_table(table.name, table.schema, table_path(data_dir, table))
     return database
@@ -89,24 +95,15 @@ def define_count_function(database: Database) -> str:
     return function
 
 
-def generate_bookings(
-    database: Database,
-    count: int = 10,
-    start: date | None = None,
-    n_patients: int = 20,
-    seed: int | None = None,
-) -> DataFrame:
-    """Append random bookings to the log, creating it if it is missing, and return the new rows.
-
-    `start` defaults to today. Without a `seed`, every call draws other bookings.
-    """
-    spark = database.spark
-    start = start or spark.range(1).select(F.current_date()).first()[0]
-    seed = secrets.randbits(63) if seed is None else seed
-    bookings = visits.random_bookings(spark, count, start, n_patients, seed)
-    database.create_table(NEW_VISITS.name, NEW_VISITS.schema)
-    database.insert_rows(NEW_VISITS.name, bookings)
-    return bookings
+def buckets_for(
+    spark: SparkSession, data_dir: str, table: Table, count: int | None = None
+) -> Buckets | None:
+    """The buckets of an input table's primary key: `count`, or as many as its size calls for."""
+    key = table.rules.primary_key
+    if count is not None:
+        return Buckets(key, count) if count > 1 else None
+    size = files.size_in_bytes(spark, table_path(data_dir, table))
+    return Buckets.for_size(key, size, FEWEST_STOCK_BUCKETS if table is MEDICATIONS else 1)
 
 
 def _store_all(database: Database, tables: list[tuple[str, DataFrame, Buckets | None]]) -> None:
@@ -116,11 +113,3 @@ def _store_all(database: Database, tables: list[tuple[str, DataFrame, Buckets |
 def _define_view(database: Database, name: str, template: str) -> DataFrame:
     tables = {table.name: database.qualified(table.name) for table in BASE_TABLES}
     return database.create_view(name, template.format(**tables))
-
-
-def _buckets(spark: SparkSession, data_dir: str, table: Table, count: int | None) -> Buckets | None:
-    """A single bucket is the whole table, and needs no declaring."""
-    if count is None:
-        size = files.size_in_bytes(spark, table_path(data_dir, table))
-        count = min(1 << (size // BUCKET_BYTES).bit_length(), _MAX_BUCKETS)
-    return Buckets(table.rules.primary_key, count) if count > 1 else None

@@ -7,133 +7,95 @@ from pyspark.sql import functions as F
 
 from wardflow.errors import InsufficientStockError, StockOverflowError, UnknownMedicationError
 from wardflow.functions.dates import time_or_now
-from wardflow.operators.changes import earliest_per_key, not_yet_in, update_rows
-from wardflow.plans import audit, pharmacy, stock
-from wardflow.procedures.keyed import KeyedTable
-from wardflow.procedures.ordered_input import UPDATES
-from wardflow.procedures.stockroom import AUDIT_LOG, STOCK, Stockroom
-from wardflow.schemas import (
-    ARRIVAL_LEDGER_COLUMNS,
-    DOSAGE_REQUESTS,
-    INT_RANGE,
-    LEDGER_COLUMNS,
-    MEDICATION_UPDATES,
-)
-from wardflow.sources.store import Transaction
+from wardflow.operators.balances import OK
+from wardflow.operators.changes import earliest_per_key
+from wardflow.operators.sets import labelled, stack
+from wardflow.plans import entries, pharmacy
+from wardflow.plans.entries import CALL, EDIT, SINGLE_CALL
+from wardflow.procedures.stockroom import Stockroom
+from wardflow.schemas import INT_RANGE
+from wardflow.sources.layout import BALANCES, ENTRIES
 from wardflow.workspace import materialize
 
-LEDGER = "ledger"
-ARRIVAL_LEDGER = "arrival_ledger"
-
-_HIGHEST_SERVED = KeyedTable("highest_served_requests", "medication_id")
-_ALERT_LEVELS = "alert levels"
-_TAKEN_CALLS = "taken_calls"
-
 
 class Dispensary(Stockroom):
-    """Serves withdrawals. Stock, ledger, audit log and alerts only ever change together."""
+    """Serves withdrawals. Each method adds one run to the stock ledger, and rewrites nothing."""
 
     def take(self, medication_id: int | None, amount: int | None, at: datetime | None = None):
         """Withdraw `amount` and log the change, or raise a `WithdrawalError` and change nothing.
 
         A negative amount adds stock, as far as a 32-bit dosage allows, and None makes the stock
-        unknown. The audit row is timed `at`, by default now.
+        unknown. The audit row is timed `at`, by default now. The call reads one bucket of the
+        stock, and writes one entry and one balance.
         """
-        is_asked = F.col("medication_id") == F.lit(medication_id)
-        with self.store.transaction() as tables:
-            asked = tables.read(STOCK.name).where(is_asked)
-            found = asked.first()
-            if found is None:
-                raise UnknownMedicationError()
-            if found.dosage is None or (amount is not None and found.dosage < amount):
-                raise InsufficientStockError()
-            remaining = None if amount is None else found.dosage - amount
-            if remaining is not None and remaining not in INT_RANGE:
-                raise StockOverflowError()
-
-            nearby = STOCK.around(tables, asked)
-            updated = update_rows(nearby, is_asked, {"dosage": F.lit(remaining)})
-            change = nearby.where(is_asked & (F.col("dosage") != F.lit(remaining))).select(
-                "medication_id",
-                F.col("medication_name").alias("name"),
-                F.col("dosage").alias("dosage_before"),
-                F.lit(remaining).alias("dosage_after"),
-                time_or_now(at).alias("change_time"),
-            )
-            self._save(tables, updated, {AUDIT_LOG: audit.as_entries(change, audit.SINGLE_CALL)})
+        self.ledger.recover()
+        found = next(iter(self.look_up(medication_id).collect()), None)
+        if found is None:
+            raise UnknownMedicationError()
+        if found.dosage is None or (amount is not None and found.dosage < amount):
+            raise InsufficientStockError()
+        remaining = None if amount is None else found.dosage - amount
+        if remaining is not None and amount < 0 and remaining not in INT_RANGE:
+            raise StockOverflowError()
+
+        row = self.database.spark.range(1, numPartitions=1).select()
+        balance = labelled(
+            row, medication_id=medication_id, medication_name=found.medication_name, dosage=remaining
+        )
+        entry = labelled(
+            row,
+            entry_kind=SINGLE_CALL,
+            medication_id=medication_id,
+            amount=amount,
+            change_time=time_or_now(at),
+            status=OK,
+            name=found.medication_name,
+            dosage_before=found.dosage,
+            dosage_after=remaining,
+        )
+        self.ledger.post({ENTRIES: entry, BALANCES: balance})
+
+    def look_up(self, medication_id: int | None) -> DataFrame:
+        """The row of one medication, if it is stored."""
+        return self.stock().where(F.col("medication_id") == F.lit(medication_id))
 
     def serve(self, requests: DataFrame) -> None:
         """Run the requests not yet served, by id. A refused one is only noted in the ledger.
 
         A request that turns up after higher ids were served meets the current stock.
         """
-        with self.store.transaction() as tables:
-            job = tables.reserve(DOSAGE_REQUESTS.name, "serving calls by id")
-            if (waiting := tables.take_up(requests, "request_id", job, LEDGER)) is not None:
-                opening = STOCK.around(tables, waiting)
-                entries = tables.append(LEDGER, stock.ledger(waiting, opening))
-                logs = _logs(tables, entries, opening)
-                self._save(tables, stock.closing_stock(opening, entries), logs)
+        with self._changing():
+            if (calls := self._unseen(requests, CALL)) is not None:
+                settled = entries.settle_calls(calls, self._balances_of(calls))
+                self._post(materialize(settled), "entry_id")
 
     def serve_on_arrival(self, arrivals: DataFrame) -> None:
         """Serve each request at its first delivery, by `arrival_id`, and ignore all later ones."""
-        with self.store.transaction() as tables:
-            job = tables.reserve(DOSAGE_REQUESTS.name, "serving calls as they arrive")
-            if (waiting := tables.take_up(arrivals, "arrival_id", job, ARRIVAL_LEDGER)) is None:
-                return
-            firsts = earliest_per_key(waiting, "request_id", "arrival_id")
-            new = materialize(not_yet_in(tables.read(ARRIVAL_LEDGER), firsts, "request_id"))
-            none_served = tables.read(STOCK.name).select("medication_id", F.lit(None).cast("long"))
-            _HIGHEST_SERVED.create(tables, none_served.toDF("medication_id", "highest"))
-
-            opening, highest = STOCK.around(tables, new), _HIGHEST_SERVED.around(tables, new)
-            entries = tables.append(ARRIVAL_LEDGER, stock.arrival_ledger(new, opening, highest))
-            _HIGHEST_SERVED.save(tables, stock.highest_served(highest, entries))
-            closing = stock.closing_stock(opening, entries, order="arrival_id")
-            self._save(tables, closing, _logs(tables, entries, opening))
+        with self._changing():
+            if (calls := self._unseen(arrivals, CALL)) is not None:
+                firsts = materialize(earliest_per_key(calls, "entry_id", "arrival_id"))
+                settled = entries.settle_arrivals(firsts, self._balances_of(firsts))
+                self._post(materialize(settled), "arrival_id")
 
     def serve_between_edits(self, requests: DataFrame, updates: DataFrame) -> None:
         """Run the calls and the edits not seen before, interleaved by their clocks.
 
         A late call meets the current stock. An edit whose medication has already had a higher
-        `update_id` goes to `overtaken_updates`.
+        `update_id` is stale, and is only noted in the ledger.
         """
-        with self.store.transaction() as tables:
-            for source in (DOSAGE_REQUESTS, MEDICATION_UPDATES):
-                job = tables.reserve(source.name, "interleaving calls and edits")
-            calls = tables.take_up(requests, "request_id", job, _TAKEN_CALLS)
-            edits = UPDATES.take_up(tables, updates, job)
+        with self._changing():
+            calls, edits = self._unseen(requests, CALL), self._unseen(updates, EDIT)
             if calls is None and edits is None:
                 return
-            calls = requests.limit(0) if calls is None else calls
-            edits = updates.limit(0) if edits is None else edits
-            touched = calls.select("medication_id").union(edits.select("medication_id"))
-            opening, delivery = STOCK.around(tables, touched), UPDATES.sort_out(tables, edits)
-            closing, changes = pharmacy.interleave(opening, delivery.in_order, calls)
-            logs = {AUDIT_LOG: changes, _TAKEN_CALLS: calls.select("request_id"), **delivery.logs}
-            self._save(tables, closing, logs)
-
-    def watch_level(self, level: int) -> str:
-        """Log every withdrawal that takes a stock below `level`; returns the name of that table.
-
-        Alerts for the calls served so far come from the ledger, and all later calls add their own.
-        """
-        with self.store.transaction() as tables:
-            if level not in (levels := tables.progress.get(_ALERT_LEVELS, [])):
-                tables.replace(_alerts(level), stock.low_stock_alerts(tables.read(LEDGER), level))
-                tables.note(_ALERT_LEVELS, [*levels, level])
-        return _alerts(level)
-
-    def _declare(self, tables: Transaction) -> None:
-        tables.declare(LEDGER, LEDGER_COLUMNS)
-        tables.declare(ARRIVAL_LEDGER, ARRIVAL_LEDGER_COLUMNS)
-
-
-def _logs(tables: Transaction, entries: DataFrame, medications: DataFrame) -> dict[str, DataFrame]:
-    changes = audit.as_entries(stock.audit_trail(entries, medications), audit.CALL, "request_id")
-    levels = tables.progress.get(_ALERT_LEVELS, [])
-    return {AUDIT_LOG: changes, **{_alerts(n): stock.low_stock_alerts(entries, n) for n in levels}}
-
-
-def _alerts(level: int) -> str:
-    return f"alerts_below_{level}".replace("-", "minus_")
+            calls = entries.as_entries(requests, CALL).limit(0) if calls is None else calls
+            edits = entries.as_entries(updates, EDIT).limit(0) if edits is None else edits
+            settled = pharmacy.interleave(self._balances_of(stack([edits, calls])), edits, calls)
+            self._post(materialize(settled), pharmacy.STEP)
+
+    def served_calls(self) -> DataFrame:
+        """Every call from a table so far, with its outcome, under the column names of requests."""
+        return entries.of_kind(self.ledger.read(ENTRIES), CALL)
+
+    def served_calls_stream(self) -> DataFrame:
+        """`served_calls` as a stream, whose checkpoint remembers those that it has passed on."""
+        return entries.of_kind(self.ledger.read_stream(ENTRIES), CALL)

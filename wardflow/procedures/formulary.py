@@ -6,61 +6,47 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.dates import time_or_now
+from wardflow.operators.balances import OK
 from wardflow.operators.changes import update_rows
-from wardflow.plans import audit
-from wardflow.procedures.keyed import KeyedTable
-from wardflow.procedures.ordered_input import UPDATES
-from wardflow.procedures.stockroom import AUDIT_LOG, STOCK, Stockroom
-from wardflow.schemas import MEDICATION_UPDATES, MEDICATIONS, UPDATE_LOG_COLUMNS
-from wardflow.sources.store import Transaction
-from wardflow.workspace import materialize
+from wardflow.operators.integrity import require_valid_keys
+from wardflow.operators.sets import labelled
+from wardflow.plans import audit, entries
+from wardflow.plans.entries import BULK_UPDATE, EDIT, STALE
+from wardflow.procedures.stockroom import Stockroom
+from wardflow.schemas import MEDICATION_UPDATES, MEDICATIONS
+from wardflow.sources.layout import BALANCES, ENTRIES, NET_CHANGES
+from wardflow.workspace import materialize, materialize_bucketed
 
-_VERSIONS = KeyedTable("medication_versions", "medication_id")
+_KEY = MEDICATIONS.rules.primary_key
 
 
 class Formulary(Stockroom):
-    """Edits the stock. One store takes its updates in only one of the three ways offered here."""
+    """Edits the stock. Every change of a dosage reaches the audit log, without being asked to."""
 
-    def apply_in_order(self, updates: DataFrame) -> None:
-        """Apply the updates not seen before, logging every change of dosage.
+    def merge(self, updates: DataFrame) -> None:
+        """Apply the updates not seen before, in ascending id. They may come in any order or twice.
 
-        One whose medication has already had a higher `update_id` goes to `overtaken_updates`.
+        One whose medication has already had a higher id is listed by `overtaken_updates` instead.
         """
-        with self.store.transaction() as tables:
-            job = tables.reserve(MEDICATION_UPDATES.name, "logging every edit")
-            if (waiting := UPDATES.take_up(tables, updates, job)) is None:
-                return
-            delivery = UPDATES.sort_out(tables, waiting)
-            old, edits = STOCK.around(tables, waiting), delivery.in_order
-            changes = audit.as_entries(audit.update_log(old, edits), audit.EDIT, "update_id")
-            logs = {AUDIT_LOG: changes, **delivery.logs}
-            self._save(tables, audit.apply_updates(old, edits), logs)
+        with self._changing():
+            if (settled := self._settle(updates)) is not None:
+                self._post(settled, "entry_id")
 
-    def merge(self, updates: DataFrame) -> None:
-        """Upsert updates that may come in any order or twice. Nothing is logged."""
-        with self.store.transaction() as tables:
-            tables.reserve(MEDICATION_UPDATES.name, "merging edits without a log")
-            self._save(tables, _merged(tables, STOCK.around(tables, updates), updates), {})
-
-    def merge_and_log(self, updates: DataFrame, at: datetime | None = None) -> None:
-        """`merge`, logging each medication's net change of dosage at the time `at`, or now."""
-        with self.store.transaction() as tables:
-            tables.reserve(MEDICATION_UPDATES.name, "logging net changes")
-            old = STOCK.around(tables, updates)
-            new = _merged(tables, old, updates)
-            changes = audit.as_entries(audit.net_changes(old, new, at), audit.MERGE)
-            self._save(tables, new, {AUDIT_LOG: changes})
-
-    def update_log(self, kind: str = audit.EDIT) -> DataFrame:
-        """The audit rows of one kind of edit, with the `update_id` of those that have one."""
-        logged = self.audit_log(kind).withColumnRenamed("entry_id", "update_id")
-        return logged.to(UPDATE_LOG_COLUMNS)
-
-    def merged_stock(self) -> DataFrame:
-        """The medications as they are now, each with the `last_update_id` merged into it."""
-        tables = self.store.snapshot()
-        stock = tables.read(STOCK.name)
-        return stock.join(tables.read_or(_VERSIONS.name, _unedited(stock)), "medication_id", "left")
+    def merge_and_compare(self, updates: DataFrame, at: datetime | None = None) -> None:
+        """`merge`, and in the same run add each net change of dosage to `net_changes`.
+
+        Those rows are timed `at`, by default now. The new snapshot gets the buckets of the stock,
+        so comparing the two moves no rows.
+        """
+        with self._changing():
+            if (settled := self._settle(updates)) is None:
+                return
+            n_buckets = self.ledger.buckets.count
+            new = entries.balances_after(settled, "entry_id").repartition(n_buckets, _KEY)
+            new = materialize_bucketed(new, _KEY, count=n_buckets)
+            changes = audit.net_changes(self.stock(), new, at)
+            self.ledger.post({ENTRIES: settled, BALANCES: new, NET_CHANGES: changes})
 
     def update_where(
         self,
@@ -68,28 +54,60 @@ class Formulary(Stockroom):
         assignments: Mapping[str, Column | str],
         at: datetime | None = None,
     ) -> None:
-        """Set columns of the matching medications, logging each change of dosage."""
-        with self.store.transaction() as tables:
-            old = tables.read(STOCK.name)
-            matching = old.where(condition)
-            # Only refills may go beyond 32 bits, so an assignment that does must fail.
-            changed = update_rows(matching, "true", assignments).to(MEDICATIONS.schema)
-            changes = audit.net_changes(matching, changed, at)
-            new = update_rows(old, condition, assignments)
-            # An assignment to the key may leave a partition without rows.
-            tables.forget(STOCK.name)
-            self._save(tables, new, {AUDIT_LOG: audit.as_entries(changes, audit.BULK_UPDATE)})
-
-
-def _merged(tables: Transaction, old: DataFrame, updates: DataFrame) -> DataFrame:
-    """`old` after the updates that are newer than those merged before. Their ids are recorded."""
-    _VERSIONS.create(tables, _unedited(tables.read(STOCK.name)))
-    versions = _VERSIONS.around(tables, updates)
-    offered = updates.select("medication_id", F.col("update_id").alias("last_update_id"))
-    newest = F.max("last_update_id").alias("last_update_id")
-    _VERSIONS.save(tables, versions.union(offered).groupBy("medication_id").agg(newest))
-    return materialize(audit.apply_updates(old.join(versions, "medication_id", "left"), updates))
-
-
-def _unedited(stock: DataFrame) -> DataFrame:
-    return stock.select("medication_id", F.lit(None).cast("long").alias("last_update_id"))
+        """Set columns of the matching medications. Audit rows are timed `at`, by default now.
+
+        This reads the whole stock anyway, so it also replaces all earlier balances by one row per
+        medication. An assignment that would repeat an id or make one null raises `IntegrityError`.
+        """
+        with self._changing():
+            state = F.struct(*MEDICATIONS.columns)
+            updated = update_rows(self.balances().withColumn("old", state), condition, assignments)
+            if _KEY in map(str.lower, assignments):
+                require_valid_keys(updated, MEDICATIONS)
+            # Stock and audit rows must agree, even if an expression draws random numbers.
+            updated = materialize(updated)
+            changed = updated.where(~F.col("old").eqNullSafe(state)).select(
+                F.col("old.medication_id"),
+                "medication_name",
+                F.col("old.medication_name").alias("name"),
+                F.col("old.dosage").alias("dosage_before"),
+                F.col("dosage").alias("dosage_after"),
+            )
+            made = labelled(changed, entry_kind=BULK_UPDATE, status=OK, change_time=time_or_now(at))
+            self.ledger.post({ENTRIES: made}, replace={BALANCES: updated})
+
+    def carry_forward(self) -> None:
+        """Replace the balances of all runs so far by one row per medication. No dosage changes.
+
+        Reading the stock takes longer with every run, so a busy database should do this regularly.
+        """
+        self.ledger.recover()
+        self.ledger.post(replace={BALANCES: self.balances()})
+
+    def update_log(self) -> DataFrame:
+        """The audit rows of all merged updates, each with its `update_id`."""
+        return _as_update_log(self.ledger.read(ENTRIES))
+
+    def update_log_stream(self) -> DataFrame:
+        """`update_log` as a stream, whose checkpoint remembers the rows that it has passed on."""
+        return _as_update_log(self.ledger.read_stream(ENTRIES))
+
+    def net_changes(self) -> DataFrame:
+        """What `merge_and_compare` has logged."""
+        return self.ledger.read(NET_CHANGES).drop("run")
+
+    def overtaken_updates(self) -> DataFrame:
+        """The updates that came too late to be applied."""
+        edits = entries.of_kind(self.ledger.read(ENTRIES), EDIT)
+        return edits.where(F.col("status") == STALE).select(MEDICATION_UPDATES.columns)
+
+    def _settle(self, updates: DataFrame) -> DataFrame | None:
+        if (edits := self._unseen(updates, EDIT)) is None:
+            return None
+        balances, is_used = self._balances_of(edits), bool(self.ledger.runs(ENTRIES))
+        return materialize(entries.settle_edits(edits, balances, may_be_stale=is_used))
+
+
+def _as_update_log(ledger_entries: DataFrame) -> DataFrame:
+    logged = ledger_entries.where(entries.is_kind(EDIT)).where("dosage_before <> dosage_after")
+    return logged.select(F.col("entry_id").alias("update_id"), *audit.CHANGE_COLUMNS)

@@ -2,32 +2,48 @@
 
 from pyspark.sql import DataFrame
 
-from wardflow.operators.changes import differences, replace_keys
+from wardflow.operators.changes import differences
 from wardflow.plans import reports
-from wardflow.procedures.keyed import KeyedTable
-from wardflow.sources.store import Store
+from wardflow.schemas import TEXT, extended
+from wardflow.sources.catalog import Buckets, Namespace
+from wardflow.sources.ledger import Ledger, Section
 from wardflow.workspace import materialize
 
-REPORT = KeyedTable("patient_info", "patient_id")
+REPORT = "stored_patient_info"
 
+_LATEST_ROWS = """
+SELECT patient_id, latest.* EXCEPT (patient_id, change_kind, run)
+FROM (SELECT patient_id, max_by(struct(*), run) AS latest FROM {rows} GROUP BY patient_id)
+WHERE latest.change_kind IS DISTINCT FROM 'removed'"""
 
-def refresh_patient_info(
-    store: Store, changed: DataFrame, rooms: DataFrame, departments: DataFrame, visits: DataFrame
-) -> DataFrame:
-    """Merge the `changed` patients, one row each, into the stored report; return what differs.
 
-    Only their report rows are derived anew, and only their partitions rewritten.
-    If none of them differs, nothing is committed.
-    """
-    changed = materialize(changed)
-    with store.transaction() as tables:
-        old = REPORT.around(tables, changed).join(changed, "patient_id", "left_semi")
+class StoredPatientInfo:
+    """The report as it was first stored, and a ledger of the rows that have changed since."""
+
+    def __init__(self, home: Namespace, report: DataFrame, buckets: Buckets | None = None) -> None:
+        """Open the copy in `home`. If there is none yet, `report` is stored in `buckets`."""
+        if not home.has(REPORT):
+            home.store_table(REPORT, report, buckets)
+        columns = extended(report.schema, change_kind=TEXT)
+        changes = Section(REPORT, columns, key="patient_id", query=_LATEST_ROWS)
+        self.ledger = Ledger(home, "report_ledger", [changes], buckets.count if buckets else 1)
+
+    def rows(self) -> DataFrame:
+        return self.ledger.select(REPORT, _LATEST_ROWS)
+
+    def refresh(
+        self, changed: DataFrame, rooms: DataFrame, departments: DataFrame, visits: DataFrame
+    ) -> DataFrame:
+        """Merge the `changed` patients, one row each, into the report; return what differs.
+
+        Only their report rows are derived anew, and only those that differ are written.
+        """
+        self.ledger.recover()
+        changed = materialize(changed)
+        old = self.rows().join(changed, "patient_id", "left_semi")
         their_visits = visits.join(changed, visits.visit_id == changed.patient_id, "left_semi")
         new = reports.patient_info(changed, rooms, departments, their_visits)
         changes = materialize(differences(old, new, "patient_id"))
         if not changes.isEmpty():
-            current = changes.where(changes.change_kind != "removed").drop("change_kind")
-            touched, ids = REPORT.partitions_of(tables, changes), changes.select("patient_id")
-            revised = replace_keys(tables.read(REPORT.name, touched), ids, current)
-            REPORT.save(tables, revised, emptied=touched)
-    return changes
+            self.ledger.post({REPORT: changes})
+        return changes

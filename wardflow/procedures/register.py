@@ -5,43 +5,52 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.errors import ConflictingJobsError
 from wardflow.operators.admission import admit_batches
-from wardflow.operators.changes import differences, latest_per_key, replace_keys
-from wardflow.operators.sets import stack
+from wardflow.operators.changes import differences, latest_per_key, not_yet_in, replace_keys
+from wardflow.operators.joins import lookup, narrowed
 from wardflow.plans import quality
-from wardflow.procedures.ordered_input import UPSERTS
-from wardflow.schemas import (
-    BATCH_VERDICT_COLUMNS,
-    PATIENT_INTAKE,
-    PATIENTS,
-    QUARANTINE_COLUMNS,
-    ROW_VERDICT_COLUMNS,
-    Rules,
+from wardflow.schemas import PATIENTS, Rules
+from wardflow.sources.database import Database
+from wardflow.sources.layout import (
+    BATCH_VERDICTS,
+    OVERTAKEN_UPSERTS,
+    QUARANTINE,
+    ROW_VERDICTS,
+    TAKEN_UPSERTS,
+    UNCHECKED_BATCH_VERDICTS,
 )
-from wardflow.sources.store import Store
-from wardflow.workspace import materialize
+from wardflow.workspace import materialize, short_lived_intermediates
 
-QUARANTINE = "quarantine"
-BATCH_VERDICTS = "batch_verdicts"
-ROW_VERDICTS = "row_verdicts"
+# Each way of loading keeps its verdicts in a section of its own, which also tells what it has seen.
+_WAYS = {
+    BATCH_VERDICTS: "loading batches with checked rooms",
+    UNCHECKED_BATCH_VERDICTS: "loading batches with unchecked rooms",
+    ROW_VERDICTS: "loading single rows",
+    TAKEN_UPSERTS: "upserting rows",
+}
 
 
 class PatientRegister:
-    """Keeps the patients, and the rows that were refused, in one store.
+    """Adds to a database's patients. Rows, verdicts and quarantine are one run of its ledger.
 
-    In a table that the register starts, each patient carries the `batch_id` that brought them, null
-    for the original ones. Refused rows are kept whole in the quarantine, with a `verdict`. A store
-    takes its intake in only one way, and raises `ConflictingJobsError` for any other.
+    Refused rows are kept whole in the quarantine, with a `verdict`. A database takes its intake in
+    only one way, and raises `ConflictingJobsError` for any other, which would judge the same rows
+    a second time under other rules.
     """
 
-    def __init__(self, store: Store, patients: DataFrame) -> None:
-        """Open the register in `store`. `patients` is used only if it has no table yet."""
-        self.store = store
-        with store.transaction() as tables:
-            tables.create(PATIENTS.name, patients.withColumn("batch_id", F.lit(None).cast("long")))
-            tables.declare(QUARANTINE, QUARANTINE_COLUMNS)
-            tables.declare(BATCH_VERDICTS, BATCH_VERDICT_COLUMNS)
-            tables.declare(ROW_VERDICTS, ROW_VERDICT_COLUMNS)
+    def __init__(self, database: Database) -> None:
+        self.ledger = database.record_ledger()
+
+    def patients(self) -> DataFrame:
+        """All patients with the `batch_id` that brought them, which is null for the loaded ones."""
+        return self.ledger.read(PATIENTS.name).drop("run")
+
+    def batch_verdicts(self, check_foreign_keys: bool = True) -> DataFrame:
+        return self.ledger.read(_batch_section(check_foreign_keys)).drop("run")
+
+    def row_verdicts(self) -> DataFrame:
+        return self.ledger.read(ROW_VERDICTS).drop("run")
 
     def load_batches(
         self,
@@ -51,14 +60,12 @@ class PatientRegister:
         check_foreign_keys: bool = True,
     ) -> None:
         """Append each batch that was not offered before, whole or not at all, with a verdict."""
-        references = "checked" if check_foreign_keys else "unchecked"
-        with self.store.transaction() as tables:
-            job = tables.reserve(PATIENT_INTAKE.name, f"loading batches with {references} rooms")
-            if (waiting := tables.take_up(intake, "batch_id", job, BATCH_VERDICTS)) is None:
+        verdicts = _batch_section(check_foreign_keys)
+        with short_lived_intermediates(self.ledger.spark):
+            if (waiting := self._unseen(intake, "batch_id", verdicts)) is None:
                 return
-            stored = tables.read(PATIENTS.name)
             admission = admit_batches(
-                stored,
+                self.patients(),
                 waiting,
                 rules,
                 batch="batch_id",
@@ -66,54 +73,35 @@ class PatientRegister:
                 check_foreign_keys=check_foreign_keys,
             )
             refused = admission.refused_rows.withColumn("verdict", F.lit("refused_batch"))
-            tables.write_all(
-                append={
-                    PATIENTS.name: admission.accepted_rows.select(stored.columns),
-                    QUARANTINE: refused,
-                    BATCH_VERDICTS: admission.verdicts,
-                }
-            )
+            rows = {PATIENTS.name: admission.accepted_rows, QUARANTINE: refused}
+            self.ledger.post({**rows, verdicts: admission.verdicts})
 
     def load_rows(self, intake: DataFrame, rooms: DataFrame) -> None:
         """Append or quarantine each row that was not offered before, whatever its batch."""
-        with self.store.transaction() as tables:
-            job = tables.reserve(PATIENT_INTAKE.name, "loading single rows")
-            if (waiting := tables.take_up(intake, "intake_id", job, ROW_VERDICTS)) is None:
+        with short_lived_intermediates(self.ledger.spark):
+            if (waiting := self._unseen(intake, "intake_id", ROW_VERDICTS)) is None:
                 return
-            stored = tables.read(PATIENTS.name)
-            checked = materialize(quality.row_verdicts(waiting, stored, rooms))
-            is_accepted = F.col("verdict") == quality.ACCEPTED
-            tables.write_all(
-                append={
-                    PATIENTS.name: checked.where(is_accepted).select(stored.columns),
-                    QUARANTINE: checked.where(~is_accepted),
-                    ROW_VERDICTS: checked.select(ROW_VERDICT_COLUMNS.fieldNames()),
-                }
-            )
+            checked = materialize(quality.row_verdicts(waiting, self.patients(), rooms))
+            accepted, refused = _by_verdict(checked)
+            self.ledger.post({PATIENTS.name: accepted, QUARANTINE: refused, ROW_VERDICTS: checked})
 
     def upsert(self, intake: DataFrame, rooms: DataFrame) -> DataFrame:
         """Add new patients and replace known ones by their latest row that has an id and a room.
 
+        A row that turns up after a later one of its patient goes to `overtaken_upserts` instead.
         Returns all patients, with `merge_action` `inserted`, `updated` or `unchanged`.
         """
-        with self.store.transaction() as tables:
-            before = tables.read(PATIENTS.name)
-            job = tables.reserve(PATIENT_INTAKE.name, "upserting rows")
-            if (waiting := UPSERTS.take_up(tables, intake, job)) is None:
-                return before.select(*PATIENTS.columns, F.lit("unchanged").alias("merge_action"))
-            checked = quality.upsert_verdicts(waiting, rooms)
-            is_valid = F.col("verdict") == quality.ACCEPTED
-            delivery = UPSERTS.sort_out(tables, checked.where(is_valid).drop("verdict"))
-            # A refused row is logged without its patient, so that it overtakes no valid one.
-            refused = checked.where(~is_valid)
-            taken = stack([delivery.logs[UPSERTS.taken], refused.select("intake_id")])
-            latest = latest_per_key(delivery.in_order, "patient_id", "intake_id")
-            latest = materialize(latest.select(before.columns))
-            tables.write_all(
-                replace={PATIENTS.name: replace_keys(before, latest.select("patient_id"), latest)},
-                append={**delivery.logs, UPSERTS.taken: taken, QUARANTINE: refused},
-            )
-            after = tables.read(PATIENTS.name)
+        waiting, before = self._unseen(intake, "intake_id", TAKEN_UPSERTS), self.patients()
+        if waiting is None:
+            return before.select(*PATIENTS.columns, F.lit("unchanged").alias("merge_action"))
+        checked = quality.upsert_verdicts(waiting, rooms)
+        valid, refused = _by_verdict(checked)
+        in_order, overtaken = self._sort_out(valid)
+        latest = materialize(latest_per_key(in_order, "patient_id", "intake_id")[before.columns])
+        self.ledger.post(
+            {TAKEN_UPSERTS: checked, QUARANTINE: refused, OVERTAKEN_UPSERTS: overtaken},
+            replace={PATIENTS.name: replace_keys(before, latest.select("patient_id"), latest)},
+        )
 
         replaced = before.join(latest, "patient_id", "left_semi").select(PATIENTS.columns)
         changes = differences(replaced, latest, "patient_id").select("patient_id", "change_kind")
@@ -122,5 +110,36 @@ class PatientRegister:
             .when(F.col("change_kind") == "changed", "updated")
             .otherwise("unchanged")
         )
-        marked = after.join(changes, "patient_id", "left")
+        marked = self.patients().join(changes, "patient_id", "left")
         return marked.select(*PATIENTS.columns, action.alias("merge_action"))
+
+    def _unseen(self, intake: DataFrame, key: str, way: str) -> DataFrame | None:
+        self.ledger.recover()
+        used = [section for section in _WAYS if self.ledger.runs(section)]
+        if used and used != [way]:
+            raise ConflictingJobsError(
+                f"The patients came by {_WAYS[used[0]]}, and cannot also come by {_WAYS[way]}."
+            )
+        return not_yet_in(self.ledger.read(way) if used else None, intake, key)
+
+    def _sort_out(self, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that are newer than all upserted ones of their patient, and the others."""
+        if not self.ledger.runs(TAKEN_UPSERTS):
+            return valid, valid.limit(0)
+        # Only files with higher numbers need to be read, and mostly there are none.
+        is_later = F.col("intake_id") > F.lit(valid.agg(F.min("intake_id")).first()[0])
+        applied, _ = _by_verdict(self.ledger.read(TAKEN_UPSERTS).where(is_later))
+        newest = F.max("intake_id").alias("newest")
+        newest = narrowed(applied, valid, "patient_id").groupBy("patient_id").agg(newest)
+        compared = lookup(valid, materialize(newest), "patient_id", "left")
+        is_overtaken = (F.col("intake_id") < F.col("newest")).eqNullSafe(True)
+        return compared.where(~is_overtaken), compared.where(is_overtaken)
+
+
+def _batch_section(check_foreign_keys: bool) -> str:
+    return BATCH_VERDICTS if check_foreign_keys else UNCHECKED_BATCH_VERDICTS
+
+
+def _by_verdict(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_accepted = F.col("verdict") == quality.ACCEPTED
+    return checked.where(is_accepted), checked.where(~is_accepted)

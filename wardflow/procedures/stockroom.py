@@ -1,57 +1,82 @@
-"""The one stock table and the one audit log on which all withdrawals and edits act."""
+"""The one stock table and the one audit log on which all withdrawals and edits act.
 
-from collections.abc import Mapping
-from functools import partial
+Both are views of the stock ledger. Its entries are also the record of what has been done: a call
+or an edit whose id is among them is a copy, whichever job or stream offers it.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.errors import StockOverflowError
-from wardflow.procedures.keyed import KeyedTable
-from wardflow.schemas import LONG, MEDICATION_CHANGES, MEDICATIONS
-from wardflow.session import run_concurrently
-from wardflow.sources.store import Store, Transaction
-from wardflow.workspace import materialize
-
-STOCK = KeyedTable(MEDICATIONS.name, "medication_id")
-AUDIT_LOG = MEDICATION_CHANGES.name
+from wardflow.operators.changes import not_yet_in
+from wardflow.operators.integrity import any_of
+from wardflow.operators.joins import narrowed
+from wardflow.operators.sets import stack
+from wardflow.plans import entries
+from wardflow.schemas import INT_RANGE, MEDICATION_CHANGES, MEDICATIONS
+from wardflow.sources.database import Database
+from wardflow.sources.layout import BALANCES, ENTRIES, HELD, LATEST_BALANCES
+from wardflow.workspace import short_lived_intermediates
 
 
 class Stockroom:
-    """Keeps `medications` and `medication_changes` in a store, where they only change together."""
-
-    def __init__(self, store: Store, medications: DataFrame) -> None:
-        """Open the stock in `store`. `medications` is used only if it has none yet.
+    """Keeps `medications` and `medication_changes` of a database, which only change together."""
 
-        A new stock table holds 64-bit dosages, since refills add up. Another keeps its own type.
-        """
-        self.store = store
-        with store.transaction() as tables:
-            STOCK.create(tables, medications.withColumn("dosage", F.col("dosage").cast("long")))
-            tables.declare(AUDIT_LOG, MEDICATION_CHANGES.schema)
-            self._dosage_type = tables.read(STOCK.name).schema["dosage"].dataType
-            self._declare(tables)
+    def __init__(self, database: Database) -> None:
+        self.database = database
+        self.ledger = database.stock_ledger()
+        self.ledger.show(BALANCES, ENTRIES)
 
     def stock(self) -> DataFrame:
-        """The medications, with the units now in stock as their `dosage`."""
-        return self.store.read(STOCK.name)
+        """The medications with the units in stock, which take 64 bits, since refills add up."""
+        return self.database.read(MEDICATIONS.name)
 
     def audit_log(self, *kinds: str) -> DataFrame:
         """The audit rows of the given kinds of entry, or all of them."""
-        log = self.store.read(AUDIT_LOG)
+        log = self.database.read(MEDICATION_CHANGES.name)
         return log.where(F.col("entry_kind").isin(*kinds)) if kinds else log
 
-    def _declare(self, tables: Transaction) -> None:
-        """Start any further tables that a subclass keeps."""
-
-    def _save(self, tables: Transaction, stock: DataFrame, logs: Mapping[str, DataFrame]) -> None:
-        """Store whole partitions of the `stock`, and append to the `logs` side by side."""
-        if self._dosage_type != LONG:
-            stock = materialize(stock)
-            is_lost = F.col("dosage").try_cast(self._dosage_type).isNull()
-            if not stock.where(F.col("dosage").isNotNull() & is_lost).isEmpty():
-                raise StockOverflowError()
-        stock = stock.withColumn("dosage", F.col("dosage").cast(self._dosage_type))
-        save = partial(STOCK.save, tables, stock.select(MEDICATIONS.columns))
-        appends = (partial(tables.append, name, rows) for name, rows in logs.items())
-        run_concurrently(tables.spark, [save, *appends])
+    def balances(self) -> DataFrame:
+        """`stock`, with the `last_update_id` and the `last_request_id` of each medication."""
+        return self.ledger.select(BALANCES, LATEST_BALANCES)
+
+    @contextmanager
+    def _changing(self) -> Iterator[None]:
+        """Start from the latest run, and leave no intermediate files behind."""
+        self.ledger.recover()
+        with short_lived_intermediates(self.database.spark):
+            yield
+
+    def _unseen(self, rows: DataFrame, kind: str) -> DataFrame | None:
+        """The requests or updates that the ledger lacks, as entries; None if there are none."""
+        logs = [self.ledger.read(name) for name in (ENTRIES, HELD) if self.ledger.runs(name)]
+        seen = [log.where(entries.is_kind(kind)).select("entry_id") for log in logs]
+        return not_yet_in(stack(seen) if seen else None, entries.as_entries(rows, kind), "entry_id")
+
+    def _balances_of(self, waiting: DataFrame) -> DataFrame:
+        """The balances that `waiting` entries meet.
+
+        They leave their buckets, or Spark would squeeze the far more numerous entries into those.
+        """
+        return narrowed(self.balances(), waiting, "medication_id").hint("rebalance")
+
+    def _post(
+        self,
+        settled: DataFrame,
+        order: str,
+        add: Mapping[str, DataFrame] | None = None,
+        replace: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Store `settled` entries as one run, with the balances that they leave in `order`."""
+        balances = entries.balances_after(settled, order)
+        self.ledger.post({ENTRIES: settled, BALANCES: balances, **(add or {})}, replace)
+
+
+def in_declared_width(rows: DataFrame, *dosages: str) -> DataFrame:
+    """`rows` with `dosages` in the 32 bits of the medication table, unless one has outgrown them."""
+    outgrown = [~F.col(name).between(INT_RANGE.start, INT_RANGE.stop - 1) for name in dosages]
+    if rows.where(any_of(outgrown)).count():
+        return rows
+    return rows.withColumns({name: F.col(name).cast("int") for name in dosages})

@@ -1,26 +1,25 @@
-"""Tidying the patient records: merging duplicates, and archiving those who no longer come.
+"""Tidying the patient records: merging duplicates, archiving patients and bringing them back.
 
-Both act on the tables of a store, start from the given `inputs` for those that it lacks, and change
-all their tables in one commit.
+Each procedure changes all its tables in one run of the database's record ledger.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.dates import date_literal, strict_date
-from wardflow.operators.sets import stack
+from wardflow.operators.sets import labelled, stack
 from wardflow.plans import links
 from wardflow.plans.identity import identity_groups
 from wardflow.schemas import DIAGNOSES, NEW_VISITS, PATIENT_LINKS, PATIENTS, VISITS, Table
-from wardflow.sources.store import Store
+from wardflow.sources.database import Database, without_foreign_keys
+from wardflow.sources.layout import ARCHIVED_TABLES, REPLACED_PATIENTS, RESTORED_RECORDS, archive_of
+from wardflow.sources.ledger import Ledger
 from wardflow.workspace import materialize, short_lived_intermediates
 
-REPLACED_PATIENTS = "replaced_patients"
 MERGED_TABLES = (PATIENTS, PATIENT_LINKS, NEW_VISITS)
-ARCHIVED_TABLES = (*MERGED_TABLES, VISITS, DIAGNOSES)
 
 _DATED_TARGETS = {
     links.VISIT: (VISITS, "visit_date"),
@@ -28,22 +27,25 @@ _DATED_TARGETS = {
 }
 
 
-def merge_duplicates(store: Store, inputs: Mapping[Table, DataFrame]) -> None:
+def merge_duplicates(database: Database) -> None:
     """Keep the first record of each identity group, and give it the others' links and bookings.
 
     `replaced_patients` lists each removed `patient_id` with the `kept_id` that now stands for it.
     """
-    with short_lived_intermediates(store.spark), store.transaction() as tables:
-        old = {table: tables.read_or(table.name, inputs[table]) for table in MERGED_TABLES}
-        groups = identity_groups(old[PATIENTS]).where("patient_id <> group_id")
+    records = database.record_ledger()
+    with short_lived_intermediates(database.spark):
+        old = _live(records, MERGED_TABLES)
+        groups = identity_groups(old[PATIENTS].drop("batch_id")).where("patient_id <> group_id")
         removed = materialize(groups.select("patient_id", F.col("group_id").alias("kept_id")))
+        removed_before = records.read(REPLACED_PATIENTS).drop("run")
+        if removed.isEmpty():
+            return
 
         def redirected(rows: DataFrame, column: str) -> DataFrame:
             found = rows.join(removed.toDF(column, "_kept"), column, "left")
             return found.withColumn(column, F.coalesce("_kept", column)).select(rows.columns)
 
-        removed_before = tables.declare(REPLACED_PATIENTS, removed.schema)
-        tables.write_all(
+        records.post(
             replace={
                 PATIENTS.name: old[PATIENTS].join(removed, "patient_id", "left_anti"),
                 PATIENT_LINKS.name: redirected(old[PATIENT_LINKS], "patient_id"),
@@ -53,19 +55,19 @@ def merge_duplicates(store: Store, inputs: Mapping[Table, DataFrame]) -> None:
         )
 
 
-def archive_of(table: Table) -> str:
-    return f"archived_{table.name}"
-
-
-def archive_inactive(store: Store, inputs: Mapping[Table, DataFrame], cutoff: date) -> None:
+def archive_inactive(database: Database, cutoff: date) -> None:
     """Move the patients without a booking, visit or diagnosis from `cutoff` on to the archive.
 
     Their links and bookings go too, and the visits and diagnoses that only those links name.
     """
-    with short_lived_intermediates(store.spark), store.transaction() as tables:
-        old = {table: tables.read_or(table.name, inputs[table]) for table in ARCHIVED_TABLES}
+    records = database.record_ledger()
+    records.show(*map(archive_of, ARCHIVED_TABLES))
+    with short_lived_intermediates(database.spark):
+        old = _live(records, ARCHIVED_TABLES)
         inactive = old[PATIENTS].join(_active_patients(old, cutoff), "patient_id", "left_anti")
         inactive = materialize(inactive.select("patient_id"))
+        if inactive.isEmpty():
+            return
         abandoned = materialize(
             old[PATIENT_LINKS]
             .where(F.col("link_kind").isin(*_DATED_TARGETS))
@@ -74,19 +76,77 @@ def archive_inactive(store: Store, inputs: Mapping[Table, DataFrame], cutoff: da
             .agg((F.count("goes") == F.count("*")).alias("all_go"))
             .where("all_go")
         )
+        leaving, staying = _part(old, inactive, abandoned)
+        records.post(
+            add={archive_of(table): rows for table, rows in leaving.items()},
+            replace={table.name: rows for table, rows in staying.items()},
+        )
 
-        leaving = dict.fromkeys(MERGED_TABLES, inactive)
-        for kind, (table, _) in _DATED_TARGETS.items():
-            of_kind = abandoned.where(F.col("link_kind") == kind)
-            leaving[table] = of_kind.select(F.col("target_id").alias(table.rules.primary_key))
 
-        def part(table: Table, how: str) -> DataFrame:
-            return old[table].join(leaving[table], leaving[table].columns, how)
+def restore(database: Database, returning: DataFrame) -> None:
+    """Bring the archived patients back whose `patient_id` is in `returning`.
 
-        tables.write_all(
-            replace={table.name: part(table, "left_anti") for table in leaving},
-            append={archive_of(table): part(table, "left_semi") for table in leaving},
+    Their links and bookings return too, and every archived visit or diagnosis that those links
+    name. Null, unknown and live ids are ignored. If the id of such a visit or diagnosis has been
+    given to another since, this raises `RefusedRowsError` and moves nothing.
+    """
+    records = database.record_ledger()
+    with short_lived_intermediates(database.spark):
+        archived = {table: records.read(archive_of(table)).drop("run") for table in ARCHIVED_TABLES}
+        patients = materialize(
+            archived[PATIENTS]
+            .select("patient_id")
+            .join(returning.select("patient_id").distinct(), "patient_id", "left_semi")
+            .join(records.read(PATIENTS.name), "patient_id", "left_anti")
         )
+        if patients.isEmpty():
+            return
+        their_links = archived[PATIENT_LINKS].join(patients, "patient_id", "left_semi")
+        named = materialize(their_links.select(links.TARGET).distinct())
+        leaving, staying = _part(archived, patients, named)
+        moved = stack(
+            labelled(rows.select(F.col(table.columns[0]).alias("row_id")), table_name=table.name)
+            for table, rows in leaving.items()
+        )
+        database.insert(
+            {without_foreign_keys(table): rows for table, rows in leaving.items()},
+            adding={RESTORED_RECORDS: moved.distinct()},
+            replacing={archive_of(table): rows for table, rows in staying.items()},
+        )
+
+
+def has_archive(database: Database) -> bool:
+    return bool(database.record_ledger().runs(archive_of(PATIENTS)))
+
+
+def restored_rows(database: Database) -> dict[Table, DataFrame]:
+    """The live rows under each id that has come back from the archive."""
+    records = database.record_ledger()
+    moved = records.read(RESTORED_RECORDS)
+
+    def restored(table: Table, rows: DataFrame) -> DataFrame:
+        ids = moved.where(F.col("table_name") == table.name).select("row_id")
+        return rows.join(ids.toDF(table.columns[0]), table.columns[0], "left_semi")
+
+    return {table: restored(table, rows) for table, rows in _live(records, ARCHIVED_TABLES).items()}
+
+
+def _live(records: Ledger, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+    return {table: records.read(table.name).drop("run") for table in tables}
+
+
+def _part(
+    tables: Mapping[Table, DataFrame], patients: DataFrame, targets: DataFrame
+) -> list[dict[Table, DataFrame]]:
+    """The rows of the given `patients` and link `targets`, and all other rows."""
+    ids = dict.fromkeys(MERGED_TABLES, patients)
+    for kind, (table, _) in _DATED_TARGETS.items():
+        of_kind = targets.where(F.col("link_kind") == kind)
+        ids[table] = of_kind.select(F.col("target_id").alias(table.rules.primary_key))
+    return [
+        {table: rows.join(ids[table], ids[table].columns, how) for table, rows in tables.items()}
+        for how in ("left_semi", "left_anti")
+    ]
 
 
 def _active_patients(rows: Mapping[Table, DataFrame], cutoff: date) -> DataFrame:

@@ -16,6 +16,7 @@ DATE = T.DateType()
 TIME = T.TimestampNTZType()
 
 INT_RANGE = range(-(2**31), 2**31)
+LONG_RANGE = range(-(2**63), 2**63)
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,11 @@ def _columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 
+def extended(schema: T.StructType, **types: T.DataType) -> T.StructType:
+    """`schema` with further columns at its end."""
+    return T.StructType([*schema, *_columns(**types)])
+
+
 _IN_DEPARTMENT = ForeignKey("department_id", "departments", "department_id")
 _IN_ROOM = ForeignKey("room_id", "rooms", "room_id")
 _OF_PATIENT = ForeignKey("patient_id", "patients", "patient_id")
@@ -76,6 +82,13 @@ _PATIENT_COLUMNS = {
     "room_id": ID,
 }
 _REQUEST_COLUMNS = {"request_id": ID, "medication_id": ID, "amount": INT, "requested_at": TIME}
+_UPDATE_COLUMNS = {
+    "update_id": ID,
+    "medication_id": ID,
+    "medication_name": TEXT,
+    "dosage": INT,
+    "changed_at": TIME,
+}
 
 PATIENTS = Table(
     "patients",
@@ -142,10 +155,9 @@ PATIENT_INTAKE = Table(
 DOSAGE_REQUESTS = Table("dosage_requests", _columns(**_REQUEST_COLUMNS))
 REQUEST_ARRIVALS = Table("request_arrivals", _columns(arrival_id=ID, **_REQUEST_COLUMNS))
 MEDICATION_UPDATES = Table(
-    "medication_updates",
-    _columns(update_id=ID, medication_id=ID, medication_name=TEXT, dosage=INT, changed_at=TIME),
-    Rules(foreign_keys=(_OF_MEDICATION,)),
+    "medication_updates", _columns(**_UPDATE_COLUMNS), Rules(foreign_keys=(_OF_MEDICATION,))
 )
+UPDATE_ARRIVALS = Table("update_arrivals", _columns(arrival_id=ID, **_UPDATE_COLUMNS))
 
 BASE_TABLES = (PATIENTS, ROOMS, DEPARTMENTS, NURSES, DIAGNOSES, MEDICATIONS, VISITS)
 LOG_TABLES = (NEW_VISITS, MEDICATION_CHANGES)
@@ -157,6 +169,7 @@ INPUT_TABLES = (
     DOSAGE_REQUESTS,
     MEDICATION_UPDATES,
     REQUEST_ARRIVALS,
+    UPDATE_ARRIVALS,
 )
 
 # Columns that hold a date as text.
@@ -169,18 +182,42 @@ ARRIVAL_LEDGER_COLUMNS = _columns(
     **({"request_id": ID, "arrival_id": ID} | _REQUEST_COLUMNS), **_OUTCOME_COLUMNS, is_late=FLAG
 )
 
-# An audit row with the update that caused it.
-UPDATE_LOG_COLUMNS = _columns(
-    update_id=ID, medication_id=ID, name=TEXT, dosage_before=INT, dosage_after=INT, change_time=TIME
+# A call or an edit as the stock ledger keeps it. `amount` is what a call asked for,
+# `medication_name` and `dosage` are what an edit offered, and `name` is the name that it met.
+ENTRY_COLUMNS = _columns(
+    entry_kind=TEXT,
+    entry_id=ID,
+    medication_id=ID,
+    amount=INT,
+    medication_name=TEXT,
+    dosage=LONG,
+    change_time=TIME,
+    arrival_id=ID,
+    release_id=ID,
+    is_late=FLAG,
+    name=TEXT,
+    **_OUTCOME_COLUMNS,
 )
+# A medication as one run of entries left it, with the highest ids that the run applied to it.
+BALANCE_COLUMNS = _columns(
+    medication_id=ID, medication_name=TEXT, dosage=LONG, last_update_id=ID, last_request_id=ID
+)
+
+# An entry that waits for others with earlier clocks, which count microseconds.
+CLOCK_COLUMNS = _columns(entry_kind=TEXT, medication_id=ID, clock=LONG)
+HELD_COLUMNS = extended(ENTRY_COLUMNS[:8], clock=LONG, due=LONG)
 
 # What loading keeps about the rows and batches that were offered.
-QUARANTINE_COLUMNS = T.StructType([*PATIENT_INTAKE.schema, T.StructField("verdict", TEXT)])
+QUARANTINE_COLUMNS = extended(PATIENT_INTAKE.schema, verdict=TEXT)
 ROW_VERDICT_COLUMNS = _columns(intake_id=ID, patient_id=ID, room_id=ID, verdict=TEXT)
 BATCH_VERDICT_COLUMNS = _columns(
     batch_id=ID, n_rows=LONG, null_rows=LONG, duplicate_rows=LONG, orphan_rows=LONG, accepted=FLAG
 )
 
+# What tidying keeps about the records that it moved.
+REPLACED_PATIENT_COLUMNS = _columns(patient_id=ID, kept_id=ID)
+RESTORED_RECORD_COLUMNS = _columns(table_name=TEXT, row_id=ID)
+
 
 def table_named(name: str) -> Table:
     """The input table of that name, in any case."""

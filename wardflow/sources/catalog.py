@@ -1,20 +1,24 @@
-"""A database of named tables and views in Spark's catalog, for use from SQL."""
+"""Named tables and views in Spark's catalog, for use from SQL."""
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.functions.text import quote_name, quote_text
 from wardflow.operators.sets import stack
-from wardflow.sources import files
-from wardflow.workspace import shared_root
+from wardflow.session import SPLIT_SKEWED_JOINS, temporary_defaults
+from wardflow.sources import editions, files
 
+BUCKET_BYTES = 128 * 2**20
+
+_MAX_BUCKETS = 2**16
 _DRAFT = "_draft_"
 
 
@@ -25,28 +29,37 @@ class Buckets:
     column: str
     count: int
 
+    @classmethod
+    def for_size(cls, column: str, n_bytes: int, at_least: int = 1) -> "Buckets | None":
+        """A power of two that suits a table's size. A single bucket needs no declaring."""
+        count = max(min(1 << (n_bytes // BUCKET_BYTES).bit_length(), _MAX_BUCKETS), at_least)
+        return cls(column, count) if count > 1 else None
+
+    @classmethod
+    def of_folder(cls, folder: str) -> "Buckets | None":
+        """Parquet files do not say how they are bucketed, so the name of their folder does."""
+        found = re.search(r"-in-(\d+)-buckets-of-(\w+)$", folder)
+        return cls(found[2], int(found[1])) if found else None
+
+    def suffix(self) -> str:
+        return f"-in-{self.count:d}-buckets-of-{self.column}"
+
     def clause(self) -> str:
         column = quote_name(self.column)
         return f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {self.count:d} BUCKETS"
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each bucket into one task, so that it becomes one file. Few rows take few tasks."""
+        return rows.repartition(F.pmod(F.hash(self.column), F.lit(self.count)))
 
-class Database:
-    """A namespace in the session's catalog. Its tables are Parquet folders under its location."""
+
+class Namespace:
+    """A database of the session's catalog. Each table is a folder of editions in its location."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark
         self.name = name
 
-    @classmethod
-    def create(
-        cls, spark: SparkSession, name: str | None = None, location: str | None = None
-    ) -> "Database":
-        """Create the database if it is missing. By default it is new, in the shared folder."""
-        name = name or f"clinic_{uuid.uuid4().hex}"
-        folder = files.absolute(spark, location or f"{shared_root(spark)}/wardflow/{name}.db")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION {quote_text(folder)}")
-        return cls(spark, name)
-
     @cached_property
     def location(self) -> str:
         described = self.spark.sql(f"DESCRIBE DATABASE {quote_name(self.name)}")
@@ -69,10 +82,9 @@ class Database:
     def create_table(self, name: str, schema: StructType, *, if_not_exists: bool = True) -> None:
         """Declare an empty table. Declaring it again keeps its rows, or fails if so asked."""
         if not (if_not_exists and self.has(name)):
-            folder = self._unused_folder(name)
-            file_system, path = files.locate(self.spark, folder)
-            file_system.mkdirs(path)
-            self._declare(name, schema, folder)
+            folder = editions.next_edition(self.spark, self._home(name))
+            files.make_folder(self.spark, folder)
+            self.declare(name, schema, folder)
 
     def attach_table(self, name: str, schema: StructType, path: str) -> None:
         """Let `name` stand for the Parquet files at `path`, unless the database has that table.
@@ -80,81 +92,65 @@ class Database:
         The files are neither copied nor ever written to: the first change makes a copy of them.
         """
         if not self.has(name):
-            self._declare(name, schema, files.absolute(self.spark, path))
-
-    def own_folder(self, name: str) -> str:
-        """The folder of a table within the database. An attached table is first copied there."""
-        parent, _, leaf = self._details(name)["location"].rstrip("/").rpartition("/")
-        home = f"{self.location}/{name}"
-        if files.locate(self.spark, parent)[1].equals(files.locate(self.spark, home)[1]):
-            return f"{home}/{leaf}"
-        rows = self.read(name)
-        folder = self.write_files(name, rows)
-        self.switch_table(name, rows.schema, folder)
-        return folder
+            self.declare(name, schema, files.absolute(self.spark, path))
+
+    def recover_tables(self) -> None:
+        """Declare the stored tables that the catalog lacks, as one that is new to a session does."""
+        for name in files.list_names(self.spark, self.location):
+            folder = not self.has(name) and editions.latest_edition(self.spark, self._home(name))
+            if folder:
+                schema = self.spark.read.parquet(folder).schema
+                self.declare(name, schema, folder, Buckets.of_folder(folder))
 
     def store_table(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Keep a snapshot of `rows` under `name`, and return it.
 
         The rows go to a new folder and the name is switched to it afterwards, so a stop leaves the
-        old content or the new, and `rows` may be derived from the table that they replace.
+        old content or the new, and `rows` may be derived from the table that they replace. A table
+        that keeps its columns also keeps its buckets.
         """
-        self.switch_table(name, rows.schema, self.write_files(name, rows, buckets), buckets)
+        if self.has(name) and self.read(name).dtypes == rows.dtypes:
+            self._move(name, self._write_edition(name, rows, self.buckets_of(name)))
+        else:
+            self.store_anew(name, rows, buckets)
+        editions.expire_editions(self.spark, self._home(name))
         return self.read(name)
 
-    def write_files(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> str:
-        """Write `rows` to a new folder for a table. One that exists keeps the `buckets` it has."""
-        folder = self._unused_folder(name)
-        buckets = self._buckets_of(name) if self.has(name) else buckets
-        if buckets:
-            # Spark writes buckets only through a table. Dropping it leaves the files in place.
-            draft = self.qualified(f"{_DRAFT}{uuid.uuid4().hex}")
-            writer = rows.repartition(buckets.count, buckets.column).write
-            writer = writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column)
-            writer.saveAsTable(draft, format="parquet", path=folder)
-            self.spark.sql(f"DROP TABLE {draft}")
-        else:
-            rows.write.parquet(folder)
-        return folder
+    def own_table(self, name: str, home: str | None = None) -> None:
+        """Copy an attached table into the database, under its own name or that of its `home`."""
+        own = editions.latest_edition(self.spark, self._home(home or name))
+        if not own or files.absolute(self.spark, own) != self.folder_of(name):
+            self._move(name, self._write_edition(home or name, self.read(name), self.buckets_of(name)))
 
-    def switch_table(
-        self, name: str, schema: StructType, folder: str, buckets: Buckets | None = None
-    ) -> None:
-        """Point `name` at a folder from `write_files`, in one step."""
-        if not self.has(name):
-            self._declare(name, schema, folder, buckets)
-            return
-        declared = self.read(name).schema.simpleString()
-        if declared != schema.simpleString():
-            raise ValueError(f"{name} is declared as {declared}, not {schema.simpleString()}.")
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {quote_text(folder)}")
+    def store_anew(self, name: str, rows: DataFrame, buckets: Buckets | None) -> None:
+        """Declare `name` with the columns of `rows` and these `buckets`, whatever it was before."""
+        folder = self._write_edition(name, rows, buckets)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.declare(name, rows.schema, folder, buckets)
 
-    def insert_rows(self, name: str, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
-        """Append `rows`, whose values stand for `columns`, by default for their own names.
-
-        The list may be partial and in any order or case; other columns become null. An unknown
-        or repeated name raises `ValueError`, and nothing is written.
-        """
-        listed = [column.lower() for column in columns or rows.columns]
-        declared = [column.lower() for column in self.read(name).columns]
-        if unknown := [column for column in listed if column not in declared]:
-            raise ValueError(f"{name} has no column {', '.join(unknown)}.")
-        if len(set(listed)) != len(listed) or len(listed) != len(rows.columns):
-            raise ValueError("The column list must name one distinct column for each value.")
-        values = [F.col(column) if column in listed else F.lit(None) for column in declared]
-        self.own_folder(name)
-        rows.toDF(*listed).select(values).write.insertInto(self.qualified(name))
+    def rename_table(self, name: str, new_name: str) -> None:
+        """Let a table take over `new_name`. No file is moved or removed."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(new_name)}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
 
     def create_view(self, name: str, query: str) -> DataFrame:
         """Name a query that is evaluated on every read, and so shows later changes."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        self.define_view(name, query)
         return self.read(name)
 
+    def define_view(self, name: str, query: str) -> None:
+        """Create a view, or switch it to another query in one step."""
+        verb = "ALTER" if self.has(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {query}")
+
     def table_names(self) -> list[str]:
         """The tables that the catalog lists for this database. Views are left out."""
-        tables = self._lasting_names("TABLES") - self._lasting_names("VIEWS")
+        tables = self._lasting_names("TABLES") - self.view_names()
         return sorted(name for name in tables if not name.startswith(_DRAFT))
 
+    def view_names(self) -> set[str]:
+        return self._lasting_names("VIEWS")
+
     def row_counts(self, names: Sequence[str] | None = None) -> DataFrame:
         """`table_name` and exact `table_rows` of the named objects, by default of all tables."""
 
@@ -170,27 +166,56 @@ class Database:
         """One row with the mean size of the tables, to 4 places; null if there are none."""
         return self.row_counts().agg(F.round(F.avg("table_rows"), 4).alias("avg_row_count"))
 
-    def _lasting_names(self, kind: str) -> set[str]:
-        listing = self.spark.sql(f"SHOW {kind} IN {quote_name(self.name)}").collect()
-        return {name for _, name, is_temporary in listing if not is_temporary}
+    def folder_of(self, name: str) -> str:
+        [(described,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").collect()
+        return files.absolute(self.spark, json.loads(described)["location"])
+
+    def buckets_of(self, name: str) -> Buckets | None:
+        return Buckets.of_folder(self.folder_of(name))
 
-    def _declare(self, name: str, schema: StructType, path: str, buckets: Buckets | None = None):
+    def declare(
+        self,
+        name: str,
+        schema: StructType,
+        path: str,
+        buckets: Buckets | None = None,
+        partitioned_by: Sequence[str] = (),
+    ) -> None:
+        """Make the Parquet files at `path` an external table, so that dropping it keeps them."""
         columns = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in schema)
+        partitions = f"PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet "
+            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {partitions} "
             f"{buckets.clause() if buckets else ''} LOCATION {quote_text(path)}"
         )
 
-    def _details(self, name: str) -> dict:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON")
-        return json.loads(described.first()[0])
+    def write_folder(self, writer: DataFrameWriter, folder: str, buckets: Buckets | None) -> None:
+        """Run `writer` into a folder that must not exist yet."""
+        writer = writer.options(**editions.WITH_MARKER)
+        with temporary_defaults(self.spark, SPLIT_SKEWED_JOINS):
+            if buckets is None:
+                writer.parquet(folder)
+                return
+            # Spark writes buckets only through a table. Dropping it leaves the files in place.
+            draft = self.qualified(f"{_DRAFT}{uuid.uuid4().hex}")
+            writer = writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column)
+            writer.saveAsTable(draft, format="parquet", path=folder)
+        self.spark.sql(f"DROP TABLE {draft}")
+
+    def _write_edition(self, name: str, rows: DataFrame, buckets: Buckets | None) -> str:
+        folder = editions.next_edition(self.spark, self._home(name))
+        if buckets:
+            folder, rows = folder + buckets.suffix(), rows.repartition(buckets.count, buckets.column)
+        self.write_folder(rows.write, folder, buckets)
+        files.note_as_own(folder)
+        return folder
 
-    def _buckets_of(self, name: str) -> Buckets | None:
-        details = self._details(name)
-        if "num_buckets" not in details:
-            return None
-        [column] = details["bucket_columns"]
-        return Buckets(column, int(details["num_buckets"]))
+    def _move(self, name: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {quote_text(folder)}")
+
+    def _home(self, name: str) -> str:
+        return f"{self.location}/{name.lower()}"
 
-    def _unused_folder(self, name: str) -> str:
-        return f"{self.location}/{name}/{uuid.uuid4().hex}"
+    def _lasting_names(self, kind: str) -> set[str]:
+        listing = self.spark.sql(f"SHOW {kind} IN {quote_name(self.name)}").collect()
+        return {name for _, name, is_temporary in listing if not is_temporary}

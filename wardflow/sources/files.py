@@ -5,6 +5,12 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# By default, a file stream skips a file that is a week older than the newest it has seen.
+OF_ANY_AGE = {"maxFileAge": "36500d"}
+
+# The folders that this process wrote itself. No others are ever removed.
+_own_folders: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -37,6 +43,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, hadoop_path = locate(spark, folder)
+    file_system.mkdirs(hadoop_path)
+
+
+def note_as_own(folder: str) -> None:
+    """Record that this process has just written `folder`, which did not exist before."""
+    _own_folders.add(folder)
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this process wrote, and leave any other alone."""
+    if folder in _own_folders:
+        _own_folders.remove(folder)
+        file_system, hadoop_path = locate(spark, folder)
+        file_system.delete(hadoop_path, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = locate(spark, path)
     stream = file_system.open(hadoop_path)

@@ -2,43 +2,25 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from wardflow.operators.joins import lookup, narrowed
-from wardflow.sources.store import Store
-from wardflow.streaming.sinks import each_batch
-from wardflow.workspace import materialize
+from wardflow.streaming.sinks import append_new_rows
 
-ACCEPTED = "bookings"
-QUARANTINE = "orphan_bookings"
+BOOKINGS = "bookings"
 DETAILS = ("last_name", "first_name", "room_number", "department_name")
 
-_BATCH = "booking_batch"
-
 
 def enrich(bookings: DataFrame, places: DataFrame) -> DataFrame:
     """Add each patient's `DETAILS` from `places`, and `is_orphan` for an id that is not there."""
     known = places.select("patient_id", *DETAILS, F.lit(True).alias("is_known"))
     is_orphan = F.col("patient_id").isNotNull() & F.col("is_known").isNull()
-    joined = lookup(bookings, narrowed(known, bookings, "patient_id"), "patient_id", "left")
+    joined = bookings.join(known, "patient_id", "left")
     return joined.select(*bookings.columns, *DETAILS, is_orphan.alias("is_orphan"))
 
 
-def check_and_store(bookings: DataFrame, places: DataFrame, store: Store) -> DataStreamWriter:
-    """Append the enriched bookings to a stored table, or to the quarantine if they are orphans.
+def check_and_store(bookings: DataFrame, places: DataFrame, home: str) -> DataFrame:
+    """Append the new bookings of a stream to a table under `home`, and return all of that table.
 
-    Bookings have no key, so it is the number of each batch that keeps it from being stored twice.
+    Its partition `is_orphan=true` is the quarantine. Bookings have no key, so it is the stream's
+    checkpoint that keeps them from being stored twice.
     """
-
-    def append(batch: DataFrame) -> None:
-        with store.transaction() as tables:
-            if (waiting := tables.take_up(batch, _BATCH, "checking bookings")) is not None:
-                rows = materialize(enrich(waiting.drop(_BATCH), places))
-                orphans, others = rows.where("is_orphan"), rows.where("NOT is_orphan")
-                tables.write_all(append={ACCEPTED: others, QUARANTINE: orphans})
-
-    with store.transaction() as tables:
-        columns = enrich(bookings, places).schema
-        tables.declare(ACCEPTED, columns)
-        tables.declare(QUARANTINE, columns)
-    return each_batch(bookings, store, ACCEPTED, append, number_as=_BATCH)
+    return append_new_rows(enrich(bookings, places), home, BOOKINGS, "is_orphan")

@@ -1,35 +1,65 @@
-"""File streams, and running a streaming job until it has caught up with its input."""
+"""File streams, and handing their files to a procedure in the order of their rows."""
 
 import math
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
+from itertools import pairwise
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardflow.schemas import Table
-from wardflow.workspace import materialize, short_lived_intermediates
+from wardflow.operators.sets import labelled, stack
+from wardflow.schemas import LONG_RANGE, Table
+from wardflow.sources.files import OF_ANY_AGE
+from wardflow.workspace import materialize
 
-DELIVERY_ROWS = 1_000_000_000
+# Unless told otherwise, a stop costs at most a third of a backlog, within these sizes.
+_SMALLEST_DELIVERY, _LARGEST_DELIVERY = 16 * 2**10, 64 * 2**30
+_DELIVERIES = 3
+# Files whose ranges overlap so widely that they would be read more often are sorted first.
+_MAX_READS = 4
 _MAX_FILES_PER_BATCH = 10_000
 
 
+class _File(NamedTuple):
+    table: str
+    path: str
+    size: int
+    n_rows: int
+    lowest: int
+    highest: int
+
+    def overlaps(self, ids: range) -> bool:
+        return self.lowest < ids.stop and self.highest >= ids.start
+
+
 def read_table_stream(
     spark: SparkSession, data_dir: str, table: Table, whole: bool = False
 ) -> DataFrame:
     """An input table's own files as a stream, without a copy.
 
-    Files come in no useful order. A job that needs one asks for `whole` batches, which hold all
-    files that it has not seen, and works through each with `in_deliveries`.
+    Files come in no useful order, so a job that needs one asks for `whole` batches. They hold all
+    files that it has not seen.
     """
-    # By default Spark would skip a file that is a week older than the newest it has seen.
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(table.schema).options(**OF_ANY_AGE)
     if not whole:
         reader = reader.option("maxFilesPerTrigger", _MAX_FILES_PER_BATCH)
     # The braces make the path a pattern, which may match a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{table.name}}}.parquet")
 
 
+def read_places(
+    spark: SparkSession, data_dir: str, tables: Sequence[Table], order: str
+) -> DataFrame:
+    """The streams of `tables` as one, with each row's file and its `place` in the column `order`."""
+    where = "_metadata.file_path", "_metadata.file_size", F.col(order).alias("place")
+    streams = {table.name: read_table_stream(spark, data_dir, table, whole=True) for table in tables}
+    return stack(labelled(stream.select(*where), table=name) for name, stream in streams.items())
+
+
 def catch_up(sink: DataStreamWriter) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
     query = sink.trigger(availableNow=True).start()
@@ -40,21 +70,52 @@ def catch_up(sink: DataStreamWriter) -> None:
 
 
 def in_deliveries(
-    batch: DataFrame, order: str, apply: Callable[[DataFrame], None], max_rows: int = DELIVERY_ROWS
+    places: DataFrame,
+    spark: SparkSession,
+    tables: Sequence[Table],
+    order: str,
+    apply: Callable[..., None],
+    delivery_bytes: int | None = None,
 ) -> None:
-    """Pass a batch to `apply` in ascending ranges of `order`, of about `max_rows` rows at most.
+    """Pass a batch of `read_places` to `apply`, in ascending ranges of about `delivery_bytes`.
 
-    So a long backlog commits piece by piece. Several ranges are sorted once beforehand, which lets
-    each of them skip the others' files. Rows of equal order stay together.
+    `apply` gets the rows of each of `tables`, and rows of equal order stay together. A delivery
+    reads only the files whose range of `order` meets its own, and nothing is copied, unless the
+    files are in no order at all. The driver holds one row per file, as the stream itself does.
     """
-    n_deliveries = math.ceil(batch.count() / max_rows)
-    ends = []
-    if shares := [number / n_deliveries for number in range(1, n_deliveries)]:
-        batch = materialize(batch.repartitionByRange(order).sortWithinPartitions(order))
-        ends = batch.agg(F.percentile_approx(order, shares, 100 * n_deliveries)).first()[0]
-
-    is_waiting = F.lit(True)
-    for is_due in [*(F.col(order) <= end for end in sorted(set(ends))), F.lit(True)]:
-        with short_lived_intermediates(batch.sparkSession):
-            apply(batch.where(is_waiting & is_due))
-        is_waiting = ~is_due
+    extents = F.count("*"), F.min("place"), F.max("place")
+    listed = places.groupBy("table", "file_path", "file_size").agg(*extents).dropna()
+    files = [_File(*row) for row in listed.collect()]
+    if not files:
+        return
+
+    def read(table: Table, ids: range = LONG_RANGE) -> DataFrame:
+        paths = (one.path for one in files if one.table == table.name and one.overlaps(ids))
+        return spark.read.schema(table.schema).parquet(*map(_as_plain_path, paths))
+
+    n_bytes = sum(one.size for one in files)
+    by_default = min(max(n_bytes // _DELIVERIES + 1, _SMALLEST_DELIVERY), _LARGEST_DELIVERY)
+    n_deliveries = math.ceil(n_bytes / (delivery_bytes or by_default))
+    n_deliveries = min(n_deliveries, sum(one.n_rows for one in files))
+    deliveries = _ranges(stack(read(table).select(order) for table in tables), n_deliveries)
+
+    in_order = []
+    if sum(f.size for ids in deliveries for f in files if f.overlaps(ids)) > _MAX_READS * n_bytes:
+        in_order = [materialize(read(table).orderBy(order)) for table in tables]
+    for ids in deliveries:
+        sources = in_order or [read(table, ids) for table in tables]
+        apply(*(rows.where(F.col(order).between(ids.start, ids.stop - 1)) for rows in sources))
+
+
+def _ranges(ids: DataFrame, count: int) -> list[range]:
+    """At most `count` ranges that cover all integers, with about equally many of `ids` in each."""
+    starts = {LONG_RANGE.start, LONG_RANGE.stop}
+    if shares := [number / count for number in range(1, count)]:
+        [ends] = ids.agg(F.percentile_approx(ids.columns[0], shares, 100 * count)).first()
+        starts |= {end + 1 for end in ends}
+    return [range(*bounds) for bounds in pairwise(sorted(starts))]
+
+
+def _as_plain_path(uri: str) -> str:
+    """Spark names a file by its URI, and would take some characters of its path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

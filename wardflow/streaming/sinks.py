@@ -1,38 +1,46 @@
-"""Applying each batch of a stream to stored tables.
+"""Where streams end: in a procedure that adds a run to a ledger, or in a folder of Parquet files.
 
-Ordered work, such as withdrawals, audits and validated loads, keeps its state in the tables that
-it maintains, not in Spark's state store, where all rows of a hot key would meet in one task. Each
-batch runs the same skew-proof procedure as a bulk run and commits its progress with its output,
-so a batch that Spark replays after a failure changes nothing.
+Ordered work, such as withdrawals, audits and validated loads, keeps its state in the ledger that it
+writes, not in Spark's state store, where all rows of a hot key would meet in one task. Each batch
+runs the same skew-proof procedure as a bulk run. That skips what the ledger already holds, so a
+batch that Spark replays after a failure changes nothing.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardflow.session import SPLIT_SKEWED_JOINS, temporary_defaults
-from wardflow.sources.store import Store
+from wardflow.streaming.feed import catch_up
 from wardflow.workspace import short_lived_intermediates
 
 
+def stream_folder(home: str, name: str) -> str:
+    """The folder of the stream `name`, with its `checkpoint` and any `rows` that it writes."""
+    return f"{home}/streams/{name}"
+
+
 def each_batch(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    apply: Callable[[DataFrame], object],
-    number_as: str | None = None,
+    stream: DataFrame, home: str, name: str, apply: Callable[[DataFrame], object]
 ) -> DataStreamWriter:
-    """A sink that calls `apply`, which must be safe to repeat, and checkpoints under `name`.
-
-    With `number_as`, the rows get a column of that name with the number of their batch.
-    """
+    """A sink that calls `apply`, which must be safe to repeat, and checkpoints under `home`."""
 
-    def run(batch: DataFrame, number: int) -> None:
-        splitting = temporary_defaults(batch.sparkSession, SPLIT_SKEWED_JOINS)
-        with splitting, short_lived_intermediates(store.spark):
-            apply(batch.withColumn(number_as, F.lit(number)) if number_as else batch)
+    def run(batch: DataFrame, _: int) -> None:
+        with short_lived_intermediates(stream.sparkSession):
+            apply(batch)
 
     sink = stream.writeStream.foreachBatch(run)
-    return sink.option("checkpointLocation", f"{store.location}/streams/{name}/checkpoint")
+    return sink.option("checkpointLocation", f"{stream_folder(home, name)}/checkpoint")
+
+
+def append_new_rows(stream: DataFrame, home: str, name: str, *partitioned_by: str) -> DataFrame:
+    """Add what `stream` has not passed on before to a table under `home`, and return all of that.
+
+    Spark's file sink lists the files of each finished batch, so readers see every row once.
+    """
+    spark, folder = stream.sparkSession, stream_folder(home, name)
+    sink = stream.writeStream.format("parquet").partitionBy(*partitioned_by)
+    with temporary_defaults(spark, SPLIT_SKEWED_JOINS):
+        catch_up(sink.options(path=f"{folder}/rows", checkpointLocation=f"{folder}/checkpoint"))
+    return spark.read.schema(stream.schema).parquet(f"{folder}/rows").select(stream.columns)

@@ -1,29 +1,36 @@
-"""Running totals, which every batch publishes to a stored table."""
+"""Running totals, which every batch brings up to date in a stored table."""
 
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wardflow.operators.changes import not_yet_in
-from wardflow.operators.sets import stack
 from wardflow.plans import stock
-from wardflow.sources.store import Store
+from wardflow.sources.catalog import Namespace
+from wardflow.sources.editions import latest_edition, read_edition, write_edition
+from wardflow.sources.ledger import Ledger, Section
+from wardflow.streaming.feed import catch_up
 from wardflow.streaming.sinks import each_batch
+from wardflow.workspace import materialize
 
 VISIT_COUNTS = "visit_counts"
 DAILY_DEMAND = "daily_demand"
 THRESHOLDS = (30, 45, 60, 75, 90, 120)
 
 _COUNTED = "counted_requests"
+_SUM_OF_RUNS = """
+SELECT medication_id, request_date, sum(n_requests) AS n_requests, sum(units) AS units,
+       max(largest_amount) AS largest_amount
+FROM {rows} GROUP BY medication_id, request_date"""
 
 
-def count_visits(
-    visits: DataFrame, store: Store, thresholds: Sequence[int] = THRESHOLDS
-) -> DataStreamWriter:
-    """Publish the `visit_count` at or above each `threshold`. The whole state is one row."""
+def count_visits(visits: DataFrame, home: str, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
+    """Catch up with a stream, and return the stored `visit_count` at or above each `threshold`.
+
+    The whole state is one row. Each batch writes a new edition of the counts under `home`.
+    """
 
     def counted(rows: DataFrame) -> DataFrame:
         per_threshold = [
@@ -35,43 +42,40 @@ def count_visits(
         ]
         return rows.agg(F.array(*per_threshold).alias("counts")).select(F.inline("counts"))
 
-    store.create(VISIT_COUNTS, counted(store.spark.range(0).toDF("visit_duration")))
-    publish = partial(store.replace, VISIT_COUNTS)
-    return each_batch(counted(visits), store, VISIT_COUNTS, publish).outputMode("complete")
+    spark, table = visits.sparkSession, f"{home}/{VISIT_COUNTS}"
+    if latest_edition(spark, table) is None:
+        write_edition(counted(spark.range(0).toDF("visit_duration")), table)
+    publish = partial(write_edition, home=table)
+    catch_up(each_batch(counted(visits), home, VISIT_COUNTS, publish).outputMode("complete"))
+    return read_edition(spark, table)
 
 
-def daily_demand(requests: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep the requests, units and largest amount per medication and day in a stored table.
+def daily_demand(requests: DataFrame, home: Namespace) -> DataFrame:
+    """Catch up with a stream, and return requests, units and largest amount per medication and day.
 
     A copy or a late request may come at any time, so no watermark could ever empty Spark's state.
-    The requests counted so far are kept in a table instead, and commit together with the totals.
-    A batch rewrites only the months to which it adds something.
+    Each batch instead adds the ids that it counted, and their totals, to a ledger. The view
+    `daily_demand` sums those up, so a late request corrects its own day and nothing is rewritten.
     """
     dated = stock.demand(requests).dropna(subset="requested_at")
     dated = dated.select("request_id", "medication_id", stock.request_date(), "amount")
-    month = F.trunc("request_date", "month").cast("string")
+    counted = Section(_COUNTED, dated.select("request_id").schema)
+    totals = Section(DAILY_DEMAND, _totals(dated).schema, query=_SUM_OF_RUNS)
+    ledger = Ledger(home, "demand_ledger", [counted, totals])
 
     def add(batch: DataFrame) -> None:
-        with store.transaction() as tables:
-            new = tables.append(_COUNTED, not_yet_in(tables.read(_COUNTED), batch, "request_id"))
-            months = [row[0] for row in new.select(month).distinct().collect()]
-            totals = _sum_up(stack([tables.read(DAILY_DEMAND, months), _as_totals(new)]))
-            tables.replace_partitions(DAILY_DEMAND, totals, month)
-
-    with store.transaction() as tables:
-        tables.declare(_COUNTED, dated.schema)
-        tables.declare(DAILY_DEMAND, _sum_up(_as_totals(dated)).schema)
-    return each_batch(dated, store, DAILY_DEMAND, add)
-
+        seen = ledger.read(_COUNTED) if ledger.runs() else None
+        if (new := not_yet_in(seen, batch, "request_id")) is not None:
+            new = materialize(new.distinct())
+            ledger.post({_COUNTED: new, DAILY_DEMAND: _totals(new)})
 
-def _as_totals(requests: DataFrame) -> DataFrame:
-    amount = F.col("amount")
-    return requests.withColumns({"n_requests": F.lit(1), "units": amount, "largest_amount": amount})
+    catch_up(each_batch(dated, home.location, DAILY_DEMAND, add))
+    return ledger.select(DAILY_DEMAND, _SUM_OF_RUNS)
 
 
-def _sum_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("medication_id", "request_date").agg(
-        F.sum("n_requests").alias("n_requests"),
-        F.sum("units").alias("units"),
-        F.max("largest_amount").alias("largest_amount"),
+def _totals(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("medication_id", "request_date").agg(
+        F.count("*").alias("n_requests"),
+        F.sum("amount").alias("units"),
+        F.max("amount").alias("largest_amount"),
     )

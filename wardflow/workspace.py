@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wardflow.session import SPLIT_SKEWED_JOINS, shuffle_partitions, temporary_defaults
 from wardflow.sources import files
+from wardflow.sources.editions import write_edition
 from wardflow.sources.parquet import write_folder
 
 # Dictionaries take time to build, and can make a table look far smaller than it is in memory.
@@ -48,6 +49,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/wardflow/{label}-{uuid.uuid4().hex}"
 
 
+def keep_snapshot(rows: DataFrame, name: str, location: str | None = None) -> DataFrame:
+    """Store `rows` as the latest edition of `name` under `location`, by default a new folder."""
+    return write_edition(rows, f"{location or new_folder(rows.sparkSession, 'snapshots')}/{name}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them without lineage.
 
@@ -65,7 +71,7 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def materialize_bucketed(rows: DataFrame, *key: str) -> DataFrame:
+def materialize_bucketed(rows: DataFrame, *key: str, count: int | None = None) -> DataFrame:
     """`materialize` bulky rows so that a later join or grouping on `key` does not move them.
 
     Each task writes a file per bucket that it meets, so it should hold only a few keys.
@@ -73,7 +79,7 @@ def materialize_bucketed(rows: DataFrame, *key: str) -> DataFrame:
     spark = rows.sparkSession
     folder = files.absolute(spark, new_folder(spark, "intermediate"))
     name = f"spark_catalog.default.wardflow_intermediate_{uuid.uuid4().hex}"
-    writer = rows.write.bucketBy(shuffle_partitions(spark), *key)
+    writer = rows.write.bucketBy(count or shuffle_partitions(spark), *key)
     with temporary_defaults(spark, _WHILE_STORING):
         writer.saveAsTable(name, "parquet", path=folder, compression="zstd", **_PLAIN_ENCODING)
     try:
