@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x09-\x0D\x20]+"
+WHITE_SPACE_CHARS = "\t\n\v\f\r "
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

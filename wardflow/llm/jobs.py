@@ -6,7 +6,18 @@ A job that is given a `model_file` applies the model in it, or saves there the o
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import bpe, chat, decontamination, fingerprints, sharding, substrings, tables
+from wardflow.llm import (
+    bpe,
+    chat,
+    conversation_repair,
+    decontamination,
+    filter_audit,
+    fingerprints,
+    quality_rules,
+    sharding,
+    substrings,
+    tables,
+)
 from wardflow.llm.language import LanguageModel
 from wardflow.llm.model_files import load_or_fit
 from wardflow.llm.near_duplicates import near_duplicate_classes
@@ -22,6 +33,12 @@ def format_chats(spark: SparkSession, data_dir: str, *, train_turn_end: bool = F
     return chat.format_conversations(tables.read(spark, data_dir, "conversations"), template)
 
 
+def repair_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every conversation's roles in order at the least cost, and list the edits made."""
+    parts = conversation_repair.repair_conversations(tables.read(spark, data_dir, "conversations"))
+    return parts.select("conv_id", "part", "repaired", "audit", "cost")
+
+
 def identify_languages(
     spark: SparkSession, data_dir: str, *, model_file: str | None = None
 ) -> DataFrame:
@@ -47,6 +64,32 @@ def score_quality(
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words, symbols and repeats, and name the thresholds that it breaks."""
+    judged = quality_rules.judge(tables.read(spark, data_dir, "documents"))
+    base_rules = F.lit([rule.name for rule in quality_rules.BASE_RULES])
+    return judged.select("doc_id", "verdict.*").select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        F.arrays_overlap("failed_rules", base_rules).alias("base_failed"),
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def audit_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per source what each of five filters removes, in every order of applying them."""
+    failures = filter_audit.standard_failures(tables.read(spark, data_dir, "documents"))
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labels = tables.read(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(*(F.bool_or(mark).alias(name) for name, mark in marks.items()))
+    return filter_audit.audit_filters(
+        failures.join(labels, "doc_id", "left"),
+        {letter: F.col(letter) for letter in "ABCDE"},
+        "part",
+        {name: F.col(name) for name in marks},
+    )
+
+
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 50 words that an earlier document has, and digest the words that stay."""
     remaining = substrings.remove_repeats(tables.read(spark, data_dir, "documents"))
