@@ -115,7 +115,7 @@ def one_at_a_time(arrivals):
     return outcomes, [(medication, *row[:2]) for medication, row in stock.items()], audit
 
 
-def test_entries_wait_across_runs_and_sessions_until_the_input_ends(spark, home, tmp_path, arrivals):
+def test_entries_wait_across_sessions_until_the_input_ends(spark, home, tmp_path, arrivals):
     outcomes, closing, audit = one_at_a_time(arrivals)
     assert {row[5] for row in outcomes} == {"ok", "stale", "insufficient", "not_found"}
     data_dir = write_inputs(tmp_path / "inputs", medications=STOCK)

@@ -13,7 +13,8 @@ from wardflow.sources.catalog import Buckets, Namespace
 from wardflow.sources.database import Database
 from wardflow.sources.ledger import Ledger, Section
 
-SECTIONS = [Section("wards", DEPARTMENTS.schema, "department_id"), Section("log", DEPARTMENTS.schema)]
+COLUMNS = DEPARTMENTS.schema
+SECTIONS = [Section("wards", COLUMNS, key="department_id"), Section("log", COLUMNS)]
 
 
 def opened(home, n_buckets=1):

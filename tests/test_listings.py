@@ -74,5 +74,6 @@ def test_now_and_today_go_by_the_zone_of_the_session(spark, tmp_path):
         None: [datetime(9999, 12, 31)] * 2,
     }
     requests = [(0, medication, 1, time) for medication, own in times.items() for time in own]
-    counted = listings.check_request_clocks(session, write_inputs(tmp_path, dosage_requests=requests))
+    data_dir = write_inputs(tmp_path, dosage_requests=requests)
+    counted = listings.check_request_clocks(session, data_dir)
     assert bag(counted) == bag([(1, 3, 0, 2, 1), (2, 2, 1, 0, 0), (None, 2, 0, 2, 2)])

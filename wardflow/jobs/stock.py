@@ -79,7 +79,8 @@ def operate_pharmacy(
 ) -> DataFrame:
     """Run edits and withdrawals together on a database's stock, and return what they logged."""
     dispensary = _dispensary(spark, data_dir, database, location)
-    dispensary.serve_between_edits(*read_tables(spark, data_dir, DOSAGE_REQUESTS, MEDICATION_UPDATES))
+    requests, updates = read_tables(spark, data_dir, DOSAGE_REQUESTS, MEDICATION_UPDATES)
+    dispensary.serve_between_edits(requests, updates)
     return dispensary.audit_log(EDIT, CALL).select("entry_kind", "entry_id", *audit.CHANGE_COLUMNS)
 
 

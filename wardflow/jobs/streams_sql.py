@@ -60,7 +60,9 @@ WITH RECURSIVE deliveries AS (
     UNION ALL
     SELECT 'call', request_id, arrival_id, medication_id, amount, requested_at FROM request_arrivals
 ), counted AS MATERIALIZED (
-    SELECT *, max(own_time) OVER (PARTITION BY entry_kind, medication_id ORDER BY arrival_id) AS clock
+    SELECT *, max(own_time) OVER (
+        PARTITION BY entry_kind, medication_id ORDER BY arrival_id
+    ) AS clock
     FROM (
         FROM deliveries
         QUALIFY arrival_id = min(arrival_id) OVER (PARTITION BY entry_kind, entry_id)

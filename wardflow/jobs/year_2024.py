@@ -35,7 +35,9 @@ def midyear_restore_2024(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
     """After the archive of the first of July, bring back the patients who wait for admission."""
-    return upkeep.restore_archived_patients(spark, data_dir, first_cutoff=MIDYEAR, location=location)
+    return upkeep.restore_archived_patients(
+        spark, data_dir, first_cutoff=MIDYEAR, location=location
+    )
 
 
 def midyear_visits_2024(

@@ -55,7 +55,9 @@ SELECT greatest(
            0,
            (SELECT max(visit_id) FROM visits),
            (SELECT max(target_id) FROM patient_links WHERE link_kind = 'visit')
-       ) + row_number() OVER (ORDER BY visit_date, patient_id, visit_duration NULLS FIRST) AS visit_id,
+       ) + row_number() OVER (
+           ORDER BY visit_date, patient_id, visit_duration NULLS FIRST
+       ) AS visit_id,
        patient_id, visit_date::VARCHAR AS visit_date, visit_duration
 FROM new_visits SEMI JOIN patients USING (patient_id) WHERE visit_date < DATE '2024-07-01'
 """

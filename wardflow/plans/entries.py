@@ -71,7 +71,8 @@ def settle_edits(edits: DataFrame, balances: DataFrame, *, may_be_stale: bool =
         compared = lookup(updates, met, "medication_id", "left")
         is_stale = (F.col("update_id") < F.col("last_update_id")).eqNullSafe(True)
         skipped = {"status": F.lit(STALE), "dosage_after": F.col("dosage_before")}
-        stale.append(compared.where(is_stale).drop("last_update_id").distinct().withColumns(skipped))
+        overtaken = compared.where(is_stale).drop("last_update_id").distinct()
+        stale.append(overtaken.withColumns(skipped))
         updates = compared.where(~is_stale).select(updates.columns)
     applied = audit.update_steps(balances, updates).select(
         *updates.columns,
@@ -101,7 +102,9 @@ def balances_after(settled: DataFrame, order: str) -> DataFrame:
     )
 
 
-def _withdraw(calls: DataFrame, balances: DataFrame, segments: Segments, *details: str) -> DataFrame:
+def _withdraw(
+    calls: DataFrame, balances: DataFrame, segments: Segments, *details: str
+) -> DataFrame:
     settled = settle_requests(
         calls.drop("entry_kind"),
         balances.withColumnRenamed("medication_name", "name"),

@@ -41,14 +41,15 @@ def with_clock(entries: DataFrame, order: str, earlier: DataFrame | None = None)
     if earlier is not None:
         own = stack([own, earlier.select("medication_id", F.col("clock").alias("time"))])
     segments = Segments.plan(entries, "medication_id", order)
-    timed = segments.with_highest_so_far(segments.distribute(own).distinct(), "clock", F.col("time"))
+    distinct = segments.distribute(own).distinct()
+    timed = segments.with_highest_so_far(distinct, "clock", F.col("time"))
     return timed.dropna(subset=order).drop(SEGMENT, "time")
 
 
 def with_release(
     ready: DataFrame, arrived: DataFrame, reached: Mapping[str, int | None]
 ) -> DataFrame:
-    """Add `release_id`: the arrival, at least its own, with which both kinds reach an entry's `due`.
+    """Add `release_id`: the arrival, at least its own, with which both kinds reach its `due`.
 
     `arrived` are the entries of the current delivery, and `reached` is each kind's highest clock
     before it. A kind reaches a moment with the earliest arrival whose clock is at least that late,
@@ -57,7 +58,8 @@ def with_release(
     # Inverting all bits turns a minimum into a maximum, and cannot overflow.
     earliest = (F.max(F.when(is_kind(k), F.bitwise_not("arrival_id"))).alias(k) for k in reached)
     offers = arrived.select("entry_kind", "arrival_id", F.col("clock").alias("due"))
-    moments = stack([offers, ready.select("due")]).dropna(subset="due").groupBy("due").agg(*earliest)
+    moments = stack([offers, ready.select("due")]).dropna(subset="due")
+    moments = moments.groupBy("due").agg(*earliest)
     moments = materialize(moments.withColumns({"all": F.lit(0), "backwards": F.bitwise_not("due")}))
     segments = Segments.plan(moments, "all", "backwards")
 

@@ -73,10 +73,10 @@ def record_due(database: Database, today: date | None = None) -> None:
             "visit_duration",
             "patient_id",
         )
-        tied = new.select("patient_id", F.col("visit_id").alias("target_id"))
+        tied = labelled(new.withColumnRenamed("visit_id", "target_id"), link_kind=links.VISIT)
         database.insert(
             {VISITS: new.select(VISITS.columns)},
-            adding={PATIENT_LINKS.name: labelled(tied, link_kind=links.VISIT), RECORDED_BOOKINGS: new},
+            adding={PATIENT_LINKS.name: tied, RECORDED_BOOKINGS: new},
             replacing={NEW_VISITS.name: bookings.where("NOT is_due")},
         )
 

@@ -40,7 +40,10 @@ class Dispensary(Stockroom):
 
         row = self.database.spark.range(1, numPartitions=1).select()
         balance = labelled(
-            row, medication_id=medication_id, medication_name=found.medication_name, dosage=remaining
+            row,
+            medication_id=medication_id,
+            medication_name=found.medication_name,
+            dosage=remaining,
         )
         entry = labelled(
             row,

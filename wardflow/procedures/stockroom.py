@@ -75,7 +75,7 @@ class Stockroom:
 
 
 def in_declared_width(rows: DataFrame, *dosages: str) -> DataFrame:
-    """`rows` with `dosages` in the 32 bits of the medication table, unless one has outgrown them."""
+    """`rows` with `dosages` in the 32 bits of a loaded stock, unless one has outgrown them."""
     outgrown = [~F.col(name).between(INT_RANGE.start, INT_RANGE.stop - 1) for name in dosages]
     if rows.where(any_of(outgrown)).count():
         return rows

@@ -52,7 +52,8 @@ class WaitingRoom(Stockroom):
 
             is_over, was_over = _is_over(after), _is_over(before)
             ready = stack([arrived.where(is_over), held.where(is_over & ~was_over)])
-            clocks = arrived.groupBy("entry_kind", "medication_id").agg(F.max("clock").alias("clock"))
+            highest = F.max("clock").alias("clock")
+            clocks = arrived.groupBy("entry_kind", "medication_id").agg(highest)
             self._run(
                 pharmacy.with_release(ready, arrived, before),
                 add={HELD: arrived.where(~is_over), CLOCKS: clocks},

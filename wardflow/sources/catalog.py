@@ -95,7 +95,7 @@ class Namespace:
             self.declare(name, schema, files.absolute(self.spark, path))
 
     def recover_tables(self) -> None:
-        """Declare the stored tables that the catalog lacks, as one that is new to a session does."""
+        """Declare the stored tables that the catalog lacks, as that of a new session may."""
         for name in files.list_names(self.spark, self.location):
             folder = not self.has(name) and editions.latest_edition(self.spark, self._home(name))
             if folder:
@@ -120,7 +120,8 @@ class Namespace:
         """Copy an attached table into the database, under its own name or that of its `home`."""
         own = editions.latest_edition(self.spark, self._home(home or name))
         if not own or files.absolute(self.spark, own) != self.folder_of(name):
-            self._move(name, self._write_edition(home or name, self.read(name), self.buckets_of(name)))
+            copy = self._write_edition(home or name, self.read(name), self.buckets_of(name))
+            self._move(name, copy)
 
     def store_anew(self, name: str, rows: DataFrame, buckets: Buckets | None) -> None:
         """Declare `name` with the columns of `rows` and these `buckets`, whatever it was before."""
@@ -167,7 +168,8 @@ class Namespace:
         return self.row_counts().agg(F.round(F.avg("table_rows"), 4).alias("avg_row_count"))
 
     def folder_of(self, name: str) -> str:
-        [(described,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").collect()
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON")
+        [(described,)] = details.collect()
         return files.absolute(self.spark, json.loads(described)["location"])
 
     def buckets_of(self, name: str) -> Buckets | None:
@@ -205,7 +207,8 @@ class Namespace:
     def _write_edition(self, name: str, rows: DataFrame, buckets: Buckets | None) -> str:
         folder = editions.next_edition(self.spark, self._home(name))
         if buckets:
-            folder, rows = folder + buckets.suffix(), rows.repartition(buckets.count, buckets.column)
+            folder += buckets.suffix()
+            rows = rows.repartition(buckets.count, buckets.column)
         self.write_folder(rows.write, folder, buckets)
         files.note_as_own(folder)
         return folder

@@ -107,7 +107,8 @@ class Ledger:
         self.buckets = Buckets.of_folder(self.folder)
         if not namespace.has(name):
             files.make_folder(self.spark, self.folder)
-            namespace.declare(name, self._schema(), self.folder, self.buckets, [*_PARTITION_COLUMNS])
+            levels = list(_PARTITION_COLUMNS)
+            namespace.declare(name, self._schema(), self.folder, self.buckets, levels)
         self.recover()
 
     def recover(self) -> None:
@@ -118,7 +119,8 @@ class Ledger:
         """
         listed = self.spark.sql(f"SHOW PARTITIONS {self._table}").collect()
         self._partitions = [_Partition.parse(path) for (path,) in listed]
-        begun = {int(name.removeprefix("run=")) for name in files.list_names(self.spark, self.folder)}
+        folders = files.list_names(self.spark, self.folder)
+        begun = {int(folder.removeprefix("run=")) for folder in folders}
         self._next_run = max(begun, default=0) + 1
         self._publish(begun - set(self.runs()))
 
@@ -239,7 +241,7 @@ class Ledger:
         return f"({query})"
 
     def _as_stored(self, name: str, rows: DataFrame) -> DataFrame:
-        """Rows without a key stay in their tasks, so a hot medication or patient fills no bucket."""
+        """Rows without a key stay in their tasks, so a hot medication or patient is no burden."""
         section = self.sections[name]
         values = section.values_from(rows.columns).items()
         stored = (f"{value} AS {section.stored_name(column)}" for column, value in values)

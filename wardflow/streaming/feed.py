@@ -54,9 +54,9 @@ def read_table_stream(
 def read_places(
     spark: SparkSession, data_dir: str, tables: Sequence[Table], order: str
 ) -> DataFrame:
-    """The streams of `tables` as one, with each row's file and its `place` in the column `order`."""
+    """The streams of `tables` as one, with each row's file and its `place` in the `order`."""
     where = "_metadata.file_path", "_metadata.file_size", F.col(order).alias("place")
-    streams = {table.name: read_table_stream(spark, data_dir, table, whole=True) for table in tables}
+    streams = {one.name: read_table_stream(spark, data_dir, one, whole=True) for one in tables}
     return stack(labelled(stream.select(*where), table=name) for name, stream in streams.items())
 
 
