@@ -6,16 +6,17 @@ executor, and they give the optimizer true sizes, so it broadcasts only what rea
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from wardflow.session import SPLIT_SKEWED_JOINS, shuffle_partitions, temporary_defaults
 from wardflow.sources import files
+from wardflow.sources.catalog import Buckets, Namespace
 from wardflow.sources.editions import write_edition
 from wardflow.sources.parquet import write_folder
 
@@ -54,14 +55,14 @@ def keep_snapshot(rows: DataFrame, name: str, location: str | None = None) -> Da
     return write_edition(rows, f"{location or new_folder(rows.sparkSession, 'snapshots')}/{name}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them without lineage.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute `rows` once and return them without lineage. `options` go to the Parquet writer.
 
     The files go when the result is released, or at the latest when the session ends.
     """
     folder = new_folder(rows.sparkSession, "intermediate")
     with temporary_defaults(rows.sparkSession, _WHILE_STORING):
-        return _track(write_folder(rows, folder, **_PLAIN_ENCODING), folder)
+        return _track(write_folder(rows, folder, **_PLAIN_ENCODING, **options), folder)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -76,17 +77,26 @@ def materialize_bucketed(rows: DataFrame, *key: str, count: int | None = None) -
 
     Each task writes a file per bucket that it meets, so it should hold only a few keys.
     """
-    spark = rows.sparkSession
-    folder = files.absolute(spark, new_folder(spark, "intermediate"))
-    name = f"spark_catalog.default.wardflow_intermediate_{uuid.uuid4().hex}"
+    spark, name = rows.sparkSession, _unused_table_name()
     writer = rows.write.bucketBy(count or shuffle_partitions(spark), *key)
-    with temporary_defaults(spark, _WHILE_STORING):
-        writer.saveAsTable(name, "parquet", path=folder, compression="zstd", **_PLAIN_ENCODING)
-    try:
-        return _track(spark.table(name), folder)
-    finally:
-        # Only the catalog can describe buckets, but a resolved DataFrame no longer needs its entry.
-        spark.sql(f"DROP TABLE {name}")
+    return _read_and_drop(spark, name, _save_table(spark, writer, name))
+
+
+def materialize_kinds(rows: DataFrame, key: str, kinds: Sequence[str]) -> list[DataFrame]:
+    """`materialize_bucketed` in one pass, with a result for each value of the column `kind`.
+
+    Each result can be released without the others.
+    """
+    spark, name = rows.sparkSession, _unused_table_name()
+    buckets, default = Buckets(key, shuffle_partitions(spark)), Namespace(spark, "default")
+    folder = _save_table(spark, rows.write.partitionBy("kind").bucketBy(buckets.count, key), name)
+    _read_and_drop(spark, name, folder)
+    results = []
+    for part in (f"{folder}/kind={kind}" for kind in kinds):
+        files.make_folder(spark, part)
+        default.declare(name, rows.drop("kind").schema, part, buckets)
+        results.append(_read_and_drop(spark, name, part))
+    return results
 
 
 def release(*results: DataFrame) -> None:
@@ -112,6 +122,26 @@ def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
             _remove(spark, folder)
 
 
+def _unused_table_name() -> str:
+    return f"wardflow_intermediate_{uuid.uuid4().hex}"
+
+
+def _save_table(spark: SparkSession, writer: DataFrameWriter, name: str) -> str:
+    folder = files.absolute(spark, new_folder(spark, "intermediate"))
+    writer = writer.options(compression="zstd", **_PLAIN_ENCODING)
+    with temporary_defaults(spark, _WHILE_STORING):
+        writer.saveAsTable(f"spark_catalog.default.{name}", "parquet", path=folder)
+    return folder
+
+
+def _read_and_drop(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Only the catalog can describe buckets, but a resolved DataFrame no longer needs its entry."""
+    try:
+        return _track(spark.table(f"spark_catalog.default.{name}"), folder)
+    finally:
+        spark.sql(f"DROP TABLE spark_catalog.default.{name}")
+
+
 def _track(result: DataFrame, folder: str) -> DataFrame:
     _folders[result] = folder
     made_in_scope = _releasable.get()
