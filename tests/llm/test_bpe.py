@@ -1,6 +1,7 @@
 """Encoding word by word equals the tokenizers library on whole texts."""
 
 import hashlib
+import json
 import os
 import random
 
@@ -24,7 +25,7 @@ def by_the_library(vocabulary, rows):
         yield doc_id, tuple(ids), tokenizer.decode(ids, skip_special_tokens=False)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_words": 300, "bucket_words": 100}])
+@pytest.mark.parametrize("sizes", [{}, {"block_words": 300, "table_blocks": 2}])
 def test_odd_texts_equal_the_library(spark, vocabulary, sizes):
     draw = random.Random(3)
     bits = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", *"' \ńeΣ　7"]
@@ -42,7 +43,7 @@ def test_odd_texts_equal_the_library(spark, vocabulary, sizes):
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_tables_without_words(spark, vocabulary, texts):
     decoded = bpe.decode(bpe.encode(numbered(spark, texts), vocabulary), vocabulary)
-    assert sorted(map(tuple, decoded.collect())) == [(n, [], b"", "") for n in range(len(texts))]
+    assert sorted(map(tuple, decoded.collect())) == [(n, [], "") for n in range(len(texts))]
 
 
 def test_decoding_skips_unknown_ids_and_needs_no_shuffle(strained, vocabulary):
@@ -52,6 +53,19 @@ def test_decoding_skips_unknown_ids_and_needs_no_shuffle(strained, vocabulary):
     assert "hashpartitioning" not in plan_of(decoded)
 
 
+def test_encoding_and_decoding_share_one_python_step(spark, vocabulary):
+    decoded = bpe.decode(bpe.encode(numbered(spark, ["a b"]), vocabulary), vocabulary)
+    assert plan_of(decoded).count("Arrow") == 1
+
+
+def test_ids_in_and_beyond_the_range_of_surrogates(spark, vocabulary):
+    definition = json.loads(vocabulary.definition)
+    ids = [0xD7DE, 0xD7DF, 0xDFFF, 0xF6DE, 0xF7DE, 250_000]
+    definition["model"]["vocab"] |= {f"{letter}</w>": n for letter, n in zip("abcdef", ids)}
+    large = bpe.Vocabulary(json.dumps(definition))
+    assert bpe.encode(numbered(spark, ["a b c d e f"]), large).first().ids == ids
+
+
 def test_a_vocabulary_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="ends of words"):
         bpe.Vocabulary.load(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")

@@ -1,22 +1,24 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
 A corpus has far fewer distinct words than words, so each is encoded only once, however many tasks
-meet it. To keep the joins small, they carry blocks of documents and not single words:
+meet it. To keep the join small, it carries blocks of documents and not single words:
 
-1. Spark splits the texts. A block keeps its distinct words, and for each position the number of
-   the word that stands there. The commonest word so leaves a block once, and is no hot key.
-2. The distinct words of all blocks meet in buckets by their hash. Each bucket is one part of the
-   word table: it encodes its words and answers every block that asked.
+1. Spark splits the texts. A block deals its distinct words into 256 buckets by their hash, and
+   keeps for each position the bucket and rank of its word. So no word leaves a block twice.
+2. Each bucket is one part of the word table. It encodes the words that it has not seen yet, and
+   answers one block after the other.
 3. The answers are joined to the blocks, which stay where they are, and laid out by position.
+
+Beyond two billion words, the blocks are salted over several word tables. That bounds how many
+blocks the bucket of a common word hears from, and no stage runs more than one Python step.
 """
 
 import json
+import math
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -25,27 +27,36 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardflow.llm.expressions import words_of
-from wardflow.llm.words import expand, offsets, ranges_up_to, run_starts
+from wardflow.llm.expressions import let, words_of
+from wardflow.llm.words import expand, give_back_memory, offsets, ranges_up_to
 from wardflow.session import shuffle_partitions, temporary_defaults
-from wardflow.workspace import materialize, materialize_bucketed
+from wardflow.workspace import materialize, materialize_kinds, release
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-BLOCK_WORDS = 2_000_000
-BUCKET_WORDS = 50_000
-
-# No UTF-8 text holds this byte.
-_SEPARATOR = b"\xff"
-_WORDS_AT_ONCE = 100_000
-# About what a word and its offset take in an Arrow batch.
-_BYTES_PER_WORD = 10
+BLOCK_WORDS = 1_000_000
+TABLE_BLOCKS = 2048
+
+_BUCKET_BITS = 8
+_N_BUCKETS = 1 << _BUCKET_BITS
+# A block is one row with its `documents`, and one row with the `words` of each `bucket`.
+_BLOCK_ROWS = """
+    kind string, number long, documents array<struct<doc_id: long, slots: array<int>>>,
+    bucket int, words binary"""
+_BATCH_BYTES = 2 * 2**20
+_MESSAGES_AT_ONCE = 64
+_TOKENS_AT_ONCE = 100_000
 # A row costs far more than a lookup, so this many ids share a row, each with a join of its own.
 _TOKENS_PER_ROW = 8
 
+# An answer spells each id as one character, which takes half the shuffle of an array of numbers.
+# Characters begin after the space that parts the words, and skip the surrogates.
+_FIRST_CHARACTER = 0x21
+_SURROGATES = range(0xD800, 0xE000)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -81,46 +92,36 @@ def encode(
     vocabulary: Vocabulary,
     *,
     block_words: int = BLOCK_WORDS,
-    bucket_words: int = BUCKET_WORDS,
+    table_blocks: int = TABLE_BLOCKS,
 ) -> DataFrame:
     """Per row of `docs`: its `doc_id` and the `ids` of its whole `text`, with no tokens added.
 
-    A null or blank text has no ids. Null and repeated ids are fine, and other columns are ignored.
-    `block_words` and `bucket_words` bound what a task holds at once and never change the result.
+    A null or blank text has no ids. Null and repeated ids are fine, other columns are ignored, and
+    an empty table gives no rows. A task holds about `block_words` words at once, or one document
+    if that is longer. `table_blocks` blocks share a word table. Neither changes the result.
     """
     spark = docs.sparkSession
     split = docs.select(F.col("doc_id").cast("long"), words_of("text").alias("words"))
-    packed = split.mapInArrow(
-        partial(_form_blocks, block_words=block_words),
-        "doc_ids array<long>, lengths array<int>, slots binary, words binary, n_distinct long",
-    )
-    numbered = packed.withColumn("block", F.monotonically_increasing_id())
-    one_block = {"spark.sql.execution.arrow.maxBytesPerBatch": str(block_words * _BYTES_PER_WORD)}
-    with temporary_defaults(spark, one_block):
-        blocks = materialize_bucketed(numbered, "block")
-
-    n_asked = blocks.agg(F.sum("n_distinct")).first()[0] or 0
-    n_buckets = n_asked // bucket_words + 1
-    messages = "block long, bucket long, content binary"
-    definition = spark.sparkContext.broadcast(vocabulary.definition)
-    answers = (
-        blocks.select("block", "words")
-        .mapInArrow(partial(_ask, n_buckets=n_buckets), messages)
-        # A fixed width, since adaptive execution cannot see how much work the packed words hold.
-        .repartition(shuffle_partitions(spark), "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_answer, definition=definition), messages)
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "content")))["content"].alias("ids"))
-    )
-    joined = blocks.join(answers.hint("shuffle_hash"), "block", "left")
-    return joined.mapInArrow(partial(_lay_out, n_buckets=n_buckets), "doc_id long, ids array<int>")
+    formed = split.mapInArrow(partial(_form_blocks, block_words=block_words), _BLOCK_ROWS)
+    block = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("number")
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}
+    with temporary_defaults(spark, small_batches):
+        numbered = formed.withColumn("block", block)
+        blocks, asked = materialize_kinds(numbered, "block", ["documents", "words"])
+        n_tables = max(math.ceil(blocks.count() / table_blocks), 1)
+        answers = materialize(_answers(asked, n_tables, vocabulary), compression="zstd")
+    release(asked)
+
+    by_bucket = F.sort_array(F.collect_list(F.struct("bucket", "answer")))["answer"]
+    answered = answers.groupBy("block").agg(by_bucket.alias("answers"))
+    joined = blocks.join(answered.hint("merge"), "block")
+    return joined.select(F.inline(_laid_out(F.col("documents"), F.col("answers"))))
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per row: `doc_id`, `ids`, `packed_ids` and as `decoded` their pieces, joined by spaces.
+def decode(encoded: DataFrame, vocabulary: Vocabulary, *, pack_ids: bool = False) -> DataFrame:
+    """Per row: `doc_id`, `ids`, and as `decoded` their pieces, joined by spaces.
 
-    Packed ids are little-endian 32-bit integers, as trainers read them.
+    `pack_ids` adds `packed_ids`: little-endian 32-bit integers, as trainers read them.
 
     Special tokens stay, ids outside the vocabulary give nothing, and null `ids` are none. The
     vocabulary is broadcast, so a row's tokens stay together and in order, and no shuffle is needed.
@@ -145,92 +146,141 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.array(*(F.col(f"id_{place}").cast("int") for place in places)).alias("ids"),
         F.concat_ws(" ", *(f"piece_{place}" for place in places)).alias("pieces"),
     )
-    columns = "doc_id long, ids array<int>, packed_ids binary, decoded string"
-    return joined.mapInArrow(_gather, columns)
+    columns = "doc_id long, ids array<int>, decoded string" + pack_ids * ", packed_ids binary"
+    return joined.mapInArrow(partial(_gather, pack_ids=pack_ids), columns)
 
 
 def _form_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
+    for number, docs in enumerate(_in_blocks(batches, block_words)):
+        documents, words = _slots_and_buckets(docs)
+        yield pa.record_batch(
+            {
+                "kind": ["documents", *["words"] * _N_BUCKETS],
+                "number": [number] * (1 + _N_BUCKETS),
+                "documents": _lists([len(documents), *[0] * _N_BUCKETS], documents),
+                "bucket": pa.array([None, *range(_N_BUCKETS)], pa.int32()),
+                "words": [None, *words],
+            }
+        )
+    give_back_memory()
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.Table]:
+    """Whole documents, until they have `block_words` words. A blank one counts as a word."""
+    waiting, n_words = [], 0
     for batch in batches:
-        lengths = batch["words"].value_lengths()
-        for start, end in ranges_up_to(lengths.to_numpy(), block_words):
-            words = batch["words"][start:end].flatten().dictionary_encode()
-            numbers = words.indices.to_numpy()
-            # Small numbers for common words make the positions pack well.
-            by_frequency = np.argsort(-np.bincount(numbers), kind="stable")
-            yield pa.record_batch(
-                {
-                    "doc_ids": _lists([end - start], batch["doc_id"][start:end]),
-                    "lengths": _lists([end - start], lengths[start:end]),
-                    "slots": [_pack_numbers(by_frequency.argsort().astype(np.int32)[numbers])],
-                    "words": [_SEPARATOR.join(_as_bytes(words.dictionary)[by_frequency])],
-                    "n_distinct": [len(by_frequency)],
-                }
-            )
-            _give_back_memory()
-
-
-def _ask(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """One message from each block to each bucket that has some of its words."""
-    for row in _rows(batches):
-        words, slots, buckets = _by_bucket(row["words"], n_buckets)
-        if len(words):
-            starts = run_starts(buckets)
-            asked = np.split(words[slots], starts[1:])
-            content = [zstandard.compress(_SEPARATOR.join(some)) for some in asked]
-            yield _messages([row["block"]] * len(starts), buckets[starts], content)
+        sizes = batch["words"].value_lengths().to_numpy() + 1
+        for start, end in ranges_up_to(sizes, block_words // 8 + 1):
+            waiting.append(batch[start:end])
+            n_words += sizes[start:end].sum()
+            if n_words >= block_words:
+                yield pa.Table.from_batches(waiting)
+                waiting, n_words = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _slots_and_buckets(docs: pa.Table) -> tuple[pa.StructArray, list[bytes]]:
+    """Each document with the slots of its words, and the packed distinct words of each bucket.
+
+    A slot is a word's rank in its bucket, followed by that bucket. Common words come first, so
+    that most slots are small numbers and pack well.
+    """
+    words = pc.list_flatten(docs["words"]).dictionary_encode().combine_chunks()
+    numbers = words.indices.to_numpy()
+    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct), np.int64, len(distinct))
+    buckets = hashes % _N_BUCKETS
+    order = np.lexsort((-np.bincount(numbers), buckets))
+    bounds = offsets(np.bincount(buckets, minlength=_N_BUCKETS))
+    slots = ((order.argsort() - bounds[buckets]) << _BUCKET_BITS | buckets).astype(np.int32)
+
+    by_document = _lists(pc.list_value_length(docs["words"]).to_numpy(), pa.array(slots[numbers]))
+    fields = {"doc_id": docs["doc_id"].combine_chunks(), "slots": by_document}
+    packed = (b" ".join(some) for some in np.split(distinct[order], bounds[1:-1]))
+    return pa.record_batch(fields).to_struct_array(), [*map(zstandard.compress, packed)]
+
+
+def _answers(asked: DataFrame, n_tables: int, vocabulary: Vocabulary) -> DataFrame:
+    """For each `block` and `bucket`, the `answer` that spells the ids of its words."""
+    spark = asked.sparkSession
+    salt = F.pmod(F.xxhash64("block"), F.lit(n_tables))
+    part = (salt * _N_BUCKETS + F.col("bucket")).cast("int")
+    answer = partial(_answer, definition=spark.sparkContext.broadcast(vocabulary.definition))
+    return (
+        asked.select(part.alias("part"), "block", "bucket", "words")
+        # A fixed width, since adaptive execution cannot see how much work the packed words hold.
+        .repartitionById(shuffle_partitions(spark), "part")
+        .sortWithinPartitions("part")
+        .mapInArrow(answer, "block long, bucket int, answer string")
+    )
 
 
 def _answer(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Encode the distinct words of each bucket, and give each block the ids of those it named."""
+    """Holds one part of a word table at a time, and only a few of the blocks that ask it."""
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = None
-    for bucket, messages in groupby(_rows(batches), itemgetter("bucket")):
+    tokenizer, word_table, current_part = None, {}, None
+    for batch in batches:
         tokenizer = tokenizer or Vocabulary(definition.value).tokenizer()
-        asked = {m["block"]: zstandard.decompress(m["content"]).split(_SEPARATOR) for m in messages}
-        words = pa.array(chain.from_iterable(asked.values()), pa.string()).dictionary_encode()
-        word_table = _encode_words(words.dictionary, tokenizer)
-        numbers = np.split(words.indices.to_numpy(), np.cumsum([*map(len, asked.values())])[:-1])
-        content = [_pack_ids(word_table.take(some)) for some in numbers]
-        yield _messages(list(asked), [bucket] * len(asked), content)
-
-
-def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    encode_some = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-    encodings = (encode_some(words.slice(at, 1024).tolist()) for at in range(0, len(words), 1024))
-    return pa.array((word.ids for word in chain.from_iterable(encodings)), pa.list_(pa.int32()))
-
-
-def _lay_out(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Put the ids of each block's words at their positions, and cut them into documents."""
-    for row in _rows(batches):
-        answers = pa.chunked_array(map(_unpack_ids, row["ids"] or []), pa.list_(pa.int32()))
-        _, answered_slots, _ = _by_bucket(row["words"], n_buckets)
-        ids_by_slot = answers.combine_chunks().take(answered_slots.argsort())
-        slots, bounds = _unpack_numbers(row["slots"]), offsets(row["lengths"])
-        for start, end in ranges_up_to(np.diff(bounds), _WORDS_AT_ONCE):
-            by_position = ids_by_slot.take(slots[bounds[start] : bounds[end]])
-            first_tokens = by_position.offsets.take(bounds[start : end + 1] - bounds[start])
-            ids = pa.ListArray.from_arrays(first_tokens, by_position.values)
-            doc_ids = pa.array(row["doc_ids"][start:end], pa.int64())
-            yield pa.record_batch({"doc_id": doc_ids, "ids": ids})
-        _give_back_memory()
-
-
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(batch), _MESSAGES_AT_ONCE):
+            messages, answers = batch.slice(start, _MESSAGES_AT_ONCE), []
+            for part, packed in zip(messages["part"].tolist(), messages["words"].tolist()):
+                if part != current_part:
+                    word_table, current_part = {}, part
+                words = zstandard.decompress(packed).decode(errors="replace").split(" ")
+                new = [word for word in words if word not in word_table]
+                encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+                word_table.update(zip(new, (_spelled(word.ids) for word in encoded)))
+                answers.append(" ".join(map(word_table.get, words)))
+            yield messages.select(["block", "bucket"]).append_column("answer", pa.array(answers))
+    del tokenizer, word_table
+    give_back_memory()
+
+
+def _spelled(ids: list[int]) -> str:
+    codes = (token + _FIRST_CHARACTER for token in ids)
+    return "".join([chr(n if n < _SURROGATES.start else n + len(_SURROGATES)) for n in codes])
+
+
+def _laid_out(documents: Column, answers: Column) -> Column:
+    """Each of a block's documents with its `ids`: those of the word in each slot, in order."""
+
+    def as_id(character: Column) -> Column:
+        code = F.ascii(character)
+        unskipped = F.when(code < _SURROGATES.start, code).otherwise(code - len(_SURROGATES))
+        return unskipped - _FIRST_CHARACTER
+
+    def as_ids(word: Column) -> Column:
+        return F.when(word != "", F.transform(F.split(word, ""), as_id)).otherwise(F.array())
+
+    def lay_out(word_table: Column) -> Column:
+        def look_up(slot: Column) -> Column:
+            return word_table[slot.bitwiseAND(_N_BUCKETS - 1)][F.shiftright(slot, _BUCKET_BITS)]
+
+        def encoded(document: Column) -> Column:
+            ids = F.flatten(F.transform(document["slots"], look_up))
+            return F.struct(document["doc_id"].alias("doc_id"), ids.alias("ids"))
+
+        return F.transform(documents, encoded)
+
+    return let(F.transform(answers, lambda one: F.transform(F.split(one, " "), as_ids)), lay_out)
+
+
+def _gather(batches: Iterator[pa.RecordBatch], pack_ids: bool) -> Iterator[pa.RecordBatch]:
     """Fold consecutive rows back into documents. The last of a batch may go on in the next."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         starts = np.flatnonzero(batch["start"].to_numpy() == 0)
-        if len(starts) and sum(map(len, waiting)) * _TOKENS_PER_ROW >= _WORDS_AT_ONCE:
-            yield _fold(pa.concat_batches([*waiting, batch[: starts[-1]]]))
+        if len(starts) and sum(map(len, waiting)) * _TOKENS_PER_ROW >= _TOKENS_AT_ONCE:
+            yield _fold(pa.concat_batches([*waiting, batch[: starts[-1]]]), pack_ids)
             waiting, batch = [], batch[starts[-1] :]
         waiting.append(batch)
     if waiting:
-        yield _fold(pa.concat_batches(waiting))
+        yield _fold(pa.concat_batches(waiting), pack_ids)
 
 
-def _fold(rows: pa.RecordBatch) -> pa.RecordBatch:
+def _fold(rows: pa.RecordBatch, pack_ids: bool) -> pa.RecordBatch:
     starts = rows["start"].to_numpy()
     bounds = np.append(np.flatnonzero(starts == 0), len(starts))
     firsts = bounds[:-1]
@@ -239,65 +289,15 @@ def _fold(rows: pa.RecordBatch) -> pa.RecordBatch:
 
     n_tokens = rows["n_tokens"].to_numpy()[firsts]
     ids = _lists(n_tokens, rows["ids"].flatten().take(expand(firsts * _TOKENS_PER_ROW, n_tokens)))
-    packed = np.split(ids.values.fill_null(-1).to_numpy().astype("<i4"), ids.offsets[1:-1].tolist())
     has_pieces = pc.binary_length(rows["pieces"]).to_numpy() > 0
     pieces = _lists(np.diff(offsets(has_pieces)[bounds]), rows["pieces"].filter(has_pieces))
-    return pa.record_batch(
-        {
-            "doc_id": rows["doc_id"].take(firsts),
-            "ids": ids,
-            "packed_ids": [row.tobytes() for row in packed],
-            "decoded": pc.binary_join(pieces, pa.scalar(" ", rows["pieces"].type)),
-        }
-    )
-
-
-def _by_bucket(joined: bytes, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's words, their slots in the order of their buckets, and those buckets."""
-    words = np.array(joined.split(_SEPARATOR) if joined else [], object)
-    buckets = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words)) % n_buckets
-    slots = buckets.argsort(kind="stable")
-    return words, slots, buckets[slots]
-
-
-def _give_back_memory() -> None:
-    """Workers are reused, and would otherwise each keep the most that any of their tasks needed."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
-
-
-def _messages(blocks: list[int], buckets: Iterable[int], content: list[bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"block": blocks, "bucket": buckets, "content": content})
+    decoded = pc.binary_join(pieces, pa.scalar(" ", rows["pieces"].type))
+    columns = {"doc_id": rows["doc_id"].take(firsts), "ids": ids, "decoded": decoded}
+    if pack_ids:
+        flat = ids.values.fill_null(-1).to_numpy().astype("<i4")
+        columns["packed_ids"] = [row.tobytes() for row in np.split(flat, offsets(n_tokens)[1:-1])]
+    return pa.record_batch(columns)
 
 
 def _lists(lengths: Iterable[int], values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), values)
-
-
-def _as_bytes(words: pa.Array) -> np.ndarray:
-    return words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-
-
-def _pack_ids(ids: pa.ListArray) -> bytes:
-    parts = [[len(ids)], ids.value_lengths().to_numpy(), ids.flatten().to_numpy()]
-    return zstandard.compress(np.concatenate(parts).astype("<i4").tobytes())
-
-
-def _unpack_ids(packed: bytes) -> pa.ListArray:
-    numbers = np.frombuffer(zstandard.decompress(packed), "<i4")
-    lengths, ids = np.split(numbers[1:], [numbers[0]])
-    return _lists(lengths, pa.array(ids))
-
-
-def _pack_numbers(numbers: np.ndarray) -> bytes:
-    """Compress all lowest bytes, then all second bytes and so on, of which most are zero."""
-    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
-
-
-def _unpack_numbers(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return planes.T.flatten().view("<i4")

@@ -64,6 +64,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa
             yield batch[start:end]
 
 
+def give_back_memory() -> None:
+    """Workers are reused, and would otherwise each keep the most that any of their tasks needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def ranges_up_to(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of items whose sizes, without that of their last, stay below `limit`."""
     starts = run_starts(offsets(sizes)[:-1] // limit)
