@@ -18,7 +18,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardflow.llm.expressions import let, words_of
+from wardflow.llm.expressions import WHITE_SPACE_CHARS, let, or_empty
 from wardflow.llm.words import expand, give_back_memory, offsets, ranges_up_to
 from wardflow.session import shuffle_partitions, temporary_defaults
 from wardflow.workspace import materialize, materialize_kinds, release
@@ -80,10 +80,17 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def ids(self) -> dict[str, int]:
+        return self.tokenizer().get_vocab()
+
+    @property
+    def highest_id(self) -> int:
+        return max(self.ids.values())
+
     def pieces(self, spark: SparkSession) -> DataFrame:
         """The `piece` of each `id`, special tokens included."""
-        ids = self.tokenizer().get_vocab()
-        table = pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": list(ids)})
+        table = pa.table({"id": pa.array(self.ids.values(), pa.int32()), "piece": list(self.ids)})
         return spark.createDataFrame(table)
 
 
@@ -101,7 +108,7 @@ def encode(
     if that is longer. `table_blocks` blocks share a word table. Neither changes the result.
     """
     spark = docs.sparkSession
-    split = docs.select(F.col("doc_id").cast("long"), words_of("text").alias("words"))
+    split = docs.select(F.col("doc_id").cast("long"), _split(F.col("text")).alias("words"))
     formed = split.mapInArrow(partial(_form_blocks, block_words=block_words), _BLOCK_ROWS)
     block = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("number")
     small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}
@@ -115,7 +122,8 @@ def encode(
     by_bucket = F.sort_array(F.collect_list(F.struct("bucket", "answer")))["answer"]
     answered = answers.groupBy("block").agg(by_bucket.alias("answers"))
     joined = blocks.join(answered.hint("merge"), "block")
-    return joined.select(F.inline(_laid_out(F.col("documents"), F.col("answers"))))
+    spelled = joined.select(F.inline(_laid_out(F.col("documents"), F.col("answers"))))
+    return spelled.select("doc_id", _as_ids(F.col("spelled"), vocabulary.highest_id).alias("ids"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, *, pack_ids: bool = False) -> DataFrame:
@@ -150,6 +158,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, *, pack_ids: bool = False
     return joined.mapInArrow(partial(_gather, pack_ids=pack_ids), columns)
 
 
+def _split(text: Column) -> Column:
+    """The words of a text. Splitting at one plain character spares the regular expression."""
+    text = or_empty(text)
+    for character in WHITE_SPACE_CHARS.strip(" "):
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def _form_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
     for number, docs in enumerate(_in_blocks(batches, block_words)):
         documents, words = _slots_and_buckets(docs)
@@ -239,32 +255,39 @@ def _answer(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterato
 
 
 def _spelled(ids: list[int]) -> str:
-    codes = (token + _FIRST_CHARACTER for token in ids)
-    return "".join([chr(n if n < _SURROGATES.start else n + len(_SURROGATES)) for n in codes])
+    return "".join(map(_character, ids))
 
 
-def _laid_out(documents: Column, answers: Column) -> Column:
-    """Each of a block's documents with its `ids`: those of the word in each slot, in order."""
+def _character(token: int) -> str:
+    code = token + _FIRST_CHARACTER
+    return chr(code if code < _SURROGATES.start else code + len(_SURROGATES))
 
-    def as_id(character: Column) -> Column:
-        code = F.ascii(character)
-        unskipped = F.when(code < _SURROGATES.start, code).otherwise(code - len(_SURROGATES))
-        return unskipped - _FIRST_CHARACTER
 
-    def as_ids(word: Column) -> Column:
-        return F.when(word != "", F.transform(F.split(word, ""), as_id)).otherwise(F.array())
+def _laid_out(documents: Column, answers: Column) -> Column:
+    """Each of a block's documents with its ids `spelled`: those of the word in each slot."""
 
     def lay_out(word_table: Column) -> Column:
         def look_up(slot: Column) -> Column:
             return word_table[slot.bitwiseAND(_N_BUCKETS - 1)][F.shiftright(slot, _BUCKET_BITS)]
 
         def encoded(document: Column) -> Column:
-            ids = F.flatten(F.transform(document["slots"], look_up))
-            return F.struct(document["doc_id"].alias("doc_id"), ids.alias("ids"))
+            spelled = F.concat_ws("", F.transform(document["slots"], look_up))
+            return F.struct(document["doc_id"].alias("doc_id"), spelled.alias("spelled"))
 
         return F.transform(documents, encoded)
 
-    return let(F.transform(answers, lambda one: F.transform(F.split(one, " "), as_ids)), lay_out)
+    return let(F.transform(answers, lambda answer: F.split(answer, " ")), lay_out)
+
+
+def _as_ids(spelled: Column, highest_id: int) -> Column:
+    def unskipped(number: Column) -> Column:
+        is_low = number < _SURROGATES.start - _FIRST_CHARACTER
+        return F.when(is_low, number).otherwise(number - len(_SURROGATES))
+
+    ids = F.transform(F.split(spelled, ""), lambda character: F.ascii(character) - _FIRST_CHARACTER)
+    if highest_id + _FIRST_CHARACTER >= _SURROGATES.start:
+        ids = F.transform(ids, unskipped)
+    return F.when(spelled != "", ids).otherwise(F.array())
 
 
 def _gather(batches: Iterator[pa.RecordBatch], pack_ids: bool) -> Iterator[pa.RecordBatch]:
