@@ -154,3 +154,19 @@ def test_updates_see_old_values_and_skip_unknown_conditions(spark):
 def test_a_filter_value_is_only_data(spark, column, value, expected):
     rows = frame(spark, "id long, text string", list(enumerate(["f", "Ḟ", "f ", "", None])))
     assert sorted(row.id for row in where_equal(rows, column, value).collect()) == expected
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others_in_place(strained):
+    table, wanted = strained.range(-50_000, 50_000), strained.range(-50_000, 50_000, 10)
+    passed = joins.sieved(table, wanted, "id")
+    ids = {number for (number,) in passed.collect()}
+    assert ids >= set(range(-50_000, 50_000, 10)) and len(ids) < 10_100
+    assert "BroadcastHashJoin" in plan_of(passed)
+
+
+def test_the_highest_earlier_value_crosses_segments(strained):
+    values = random.Random(8).choices([None, *range(200)], k=300)
+    rows = frame(strained, "key int, place int, value int", [(1, *r) for r in enumerate(values)])
+    found = Segments.plan(rows, "key", "place").with_highest_before(rows, "best", F.col("value"))
+    expected = [max(set(values[:place]) - {None}, default=None) for place in range(300)]
+    assert bag(found.select("place", "best")) == bag(list(enumerate(expected)))

@@ -9,6 +9,7 @@ from wardflow.operators.sets import stack
 from wardflow.session import shuffle_partitions
 
 TILE_ROWS = 512
+SIEVE_WORDS = 2**20
 
 
 def lookup(
@@ -31,6 +32,20 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(rows.select(key).distinct(), key, "left_semi")
 
 
+def sieved(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """All rows of a wide `table` whose `key` occurs in `rows`, and few others, without a shuffle.
+
+    The keys set bits in at most `SIEVE_WORDS` words, so the broadcast has that bound however many
+    they are. The sieve lets more and more through beyond some ten million keys.
+    """
+    hashed = F.xxhash64(key)
+    word, bit = F.pmod(hashed, F.lit(SIEVE_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    sieve = rows.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return table.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
