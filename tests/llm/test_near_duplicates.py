@@ -1,4 +1,4 @@
-"""Classes of near duplicates equal those found by comparing all pairs."""
+"""Classes of near duplicates equal those found by aligning all pairs."""
 
 import random
 from collections import Counter
@@ -13,7 +13,8 @@ from tests.llm.support import DOCS, ODD_TEXTS, numbered, prose, with_clashing_co
 from tests.support import bag, frame
 from wardflow.llm import jobs, tables
 from wardflow.llm.near_duplicates import (
-    _beside_firsts,
+    _contenders,
+    _strips_around_anchors,
     drop_near_duplicates,
     near_duplicate_classes,
 )
@@ -30,21 +31,27 @@ def edit_distance(one, other):
 
 
 def brute_force(rows):
+    """Edit distance alone decides. It is at least the words of one text that the other lacks."""
     texts = {doc_id: tuple((text or "").lower().encode().split()) for doc_id, text in rows}
-    kmers = {}
-    for doc_id, text in texts.items():
-        counts = Counter(text[at : at + 5] for at in range(max(len(text) - 4, 1)))
-        kmers[doc_id] = {(kmer, n) for kmer, count in counts.items() for n in range(count)}
+    counts = {doc_id: Counter(text) for doc_id, text in texts.items()}
     classes = {doc_id: doc_id for doc_id in texts}
-    for a, b in combinations(texts, 2):
-        shared, longer = len(kmers[a] & kmers[b]), max(len(texts[a]), len(texts[b]))
-        if classes[a] != classes[b] and 9 * shared >= 4 * (len(kmers[a]) + len(kmers[b])):
+    for a, b in combinations(sorted(texts, key=lambda doc_id: len(texts[doc_id])), 2):
+        longer = len(texts[b])
+        if classes[a] != classes[b] and 5 * (counts[a] & counts[b]).total() >= 4 * longer:
             if 5 * edit_distance(texts[a], texts[b]) <= longer:
                 low, high = sorted((classes[a], classes[b]))
                 classes = {n: low if name == high else name for n, name in classes.items()}
     return list(classes.items())
 
 
+def edited(draw, text, n_edits):
+    text = list(text)
+    for _ in range(n_edits):
+        at = draw.randrange(len(text))
+        text[at : at + draw.randint(0, 1)] = words(draw, draw.randint(0, 1))
+    return text
+
+
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
 @given(
     one=st.lists(st.integers(0, 2), max_size=14),
@@ -57,35 +64,28 @@ def test_banded_alignment_equals_the_full_table(one, other, band):
     assert found == (distance if distance <= band else None)
 
 
-def test_signatures_notice_order_and_repetition():
-    similarity = Similarity(n_signatures=200)
-    text = np.random.default_rng(0).integers(2**63, size=2000, dtype=np.uint64)
+def test_signatures_notice_order_and_repetition_and_ignore_a_shared_passage():
+    similarity = Similarity(n_hashes=800)
+    text, other = np.random.default_rng(0).integers(2**63, size=(2, 2000), dtype=np.uint64)
 
-    def agreement(other):
-        return np.mean(np.equal(*(similarity.sketch(similarity.kmers(t)) for t in (text, other))))
+    def agreement(words):
+        return np.isin(similarity.sketch(text), similarity.sketch(words)).mean()
 
     reordered = np.concatenate(np.split(text, 4)[::-1])
     assert agreement(np.delete(text, [500, 1000, 1500])) > 0.85
     assert agreement(reordered) < 0.1 and agreement(np.tile(text, 3)) < 0.1
-    assert not similarity.holds(text, reordered)
+    assert agreement(np.concatenate([text[:990], other[990:]])) == 0
+    assert not similarity.aligned(text, reordered)
 
 
 def test_clouds_chains_and_templates_equal_brute_force(spark):
     draw = random.Random(5)
-
-    def edited(text, n_edits):
-        text = list(text)
-        for _ in range(n_edits):
-            at = draw.randrange(len(text))
-            text[at : at + draw.randint(0, 1)] = words(draw, draw.randint(0, 1))
-        return text
-
     base, template, chain = words(draw, 150), words(draw, 120), [words(draw, 150)]
     for _ in range(12):
-        chain.append(edited(chain[-1], 3))
+        chain.append(edited(draw, chain[-1], 12))
     texts = [
-        *(edited(base, draw.randint(2, 6)) for _ in range(70)),
-        *(template + words(draw, draw.choice([14, 20, 28, 90])) for _ in range(50)),
+        *(edited(draw, base, draw.randint(2, 14)) for _ in range(70)),
+        *(template + words(draw, draw.choice([14, 20, 28, 40, 90])) for _ in range(90)),
         *chain,
         *[chain[0]] * 60,
         base[75:] + base[:75],
@@ -93,10 +93,24 @@ def test_clouds_chains_and_templates_equal_brute_force(spark):
     ]
     draw.shuffle(texts)
     rows = list(enumerate([*map(" ".join, texts), *ODD_TEXTS, "X"]))
-    classes = near_duplicate_classes(frame(spark, DOCS, rows), tile_kmers=4000)
+    classes = near_duplicate_classes(frame(spark, DOCS, rows), strip_words=4000)
     assert bag(classes) == bag(brute_force(rows))
 
 
+def test_copies_with_scattered_changes_are_linked_however_long(spark):
+    draw = random.Random(6)
+
+    def with_copy(length, every):
+        text = words(draw, length)
+        changed = set(draw.sample(range(length), length // every))
+        return [text, ["new" if at in changed else word for at, word in enumerate(text)]]
+
+    texts = [text for _ in range(100) for text in with_copy(400, 33)] + with_copy(40_000, 16)
+    unlike = with_copy(400, 4)
+    classes = near_duplicate_classes(numbered(spark, map(" ".join, texts + unlike)))
+    assert bag(classes) == bag([(n, n - n % 2) for n in range(202)] + [(202, 202), (203, 203)])
+
+
 def test_one_row_of_each_class_stays(strained):
     text = prose(1, 300)
     rows = [(5, text), (-(2**63), text.upper() + " more"), (6, None), (7, ""), *[(8, "twice")] * 2]
@@ -119,9 +133,21 @@ def test_the_job_equals_brute_force(spark, small_tables):
     assert bag(jobs.group_near_duplicates(spark, small_tables)) == bag(expected)
 
 
-def test_the_members_of_a_huge_bucket_are_verified_by_many_tasks(either_session):
-    ids = either_session.range(10_000).toDF("doc_id")
-    members = ids.selectExpr("doc_id", "0L AS first", "10000 AS n")
-    pairs = _beside_firsts(members.union(members), ids.selectExpr("doc_id", "'x' AS text"))
-    loads = bag(pairs.selectExpr("spark_partition_id()")).values()
-    assert sum(loads) == 9999 and max(loads) < 5000
+def test_the_members_of_a_huge_bucket_meet_its_anchor_in_many_strips(strained):
+    members = strained.range(10_000).selectExpr(
+        *("id AS doc_id", "id AS label", "0.01 AS weight"),
+        "named_struct('rank', -1, 'anchor', 0L, 'label', 0L) AS lead",
+    )
+    dealt = _strips_around_anchors(members, seed=0).collect()
+    loads = Counter(tuple(row.tile) for row in dealt)
+    assert len(loads) == 100 and max(loads.values()) < 150
+    assert Counter(row.doc_id for row in dealt) == Counter([*range(1, 10_000), *[0] * 100])
+
+
+def test_texts_that_only_share_a_frame_are_never_paired(spark):
+    draw = random.Random(7)
+    header, footer = words(draw, 20), words(draw, 20)
+    texts = [header + words(draw, 100) + footer for _ in range(300)]
+    docs = numbered(spark, map(" ".join, [*texts, edited(draw, texts[0], 25)]))
+    members = docs.selectExpr("0L AS hub", "doc_id", "doc_id AS label")
+    assert bag(_contenders(members, docs, Similarity())[["doc_id"]]) == bag([(0,), (300,)])

@@ -4,15 +4,19 @@ Documents that share a signature form a bucket, and any two of a bucket may be n
 bucket can hold a third of the corpus, so its pairs are never listed, and yet none is skipped:
 
 1. Exact copies are reduced to one document.
-2. Each member is compared with the bucket's first. A bucket that is then one class is settled.
-3. In the other buckets, only members of different classes still matter. One that has too many
-   k-mers which no other class has cannot match, and leaves. That empties the large buckets of
-   documents that have only a passage in common.
-4. The few that remain are all compared, in tiles of bounded size that emit only joining links.
+2. A *stray* is a member outside its bucket's largest class. In a quick round, each stray meets one
+   anchor of that class and a strip of other strays, so its text moves once. Most buckets are then
+   one class, and are settled. Quick rounds go on while much is open and they still help.
+3. If much is open even then, the members go that share too few word pairs with all other classes
+   to align with any. That empties the large buckets of texts which only share a template.
+4. What remains is compared in full, in tiles of bounded size. A tile aligns only texts that share
+   a signature, and leaves a class alone once a text is linked to it.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,56 +25,72 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.similarity import TOLERANCE, Similarity
+from wardflow.llm.similarity import Similarity, labelled_kmers
 from wardflow.llm.words import Words, offsets, text_slices
 from wardflow.operators.components import component_labels
-from wardflow.operators.joins import lookup
-from wardflow.session import shuffle_partitions
+from wardflow.operators.joins import lookup, sieved
+from wardflow.session import shuffle_partitions, temporary_defaults
 from wardflow.workspace import materialize, materialize_measured, release
 
-TILE_KMERS = 1 << 17
+STRIP_WORDS = 1 << 16
 
-# What a document weighs in a tile beside its k-mers, which bounds the pairs of a tile.
-_DOCUMENT_WEIGHT = 256
-_KMERS_AT_ONCE = 4096
-_STRIP_MEMBERS = 256
+# What a document weighs in a strip beside its words, which bounds the pairs of a tile.
+_DOCUMENT_WEIGHT = 512
+# Comparing in full is cheap enough once the tiles hold each open member this often, on average.
+_AFFORDABLE_COPIES = 3
+_VALUES_AT_ONCE = 4096
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)}
 
 
 def near_duplicate_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, tile_kmers: int = TILE_KMERS
+    docs: DataFrame, similarity: Similarity = Similarity(), *, strip_words: int = STRIP_WORDS
 ) -> DataFrame:
     """Each `doc_id` with its `class_id`: the smallest id that a chain of near duplicates reaches.
 
     Words lie between ASCII white space and are compared without case. Texts with the same words
-    are always in one class, and so are all that are null or blank. Rows with one id are one
-    document, for which the text with the lowest hash stands. Rows without an id are left out, and
-    other columns are ignored. `tile_kmers` bounds a task's memory and never changes the result.
+    are always in one class, and so are all that are null or blank. Texts of any length are sketched
+    and aligned whole. Rows with one id are one document, for which the text with the lowest hash
+    stands. Rows without an id are left out, other columns are ignored, and an empty table gives no
+    rows. `strip_words` bounds a task's memory and never changes the result.
     """
+    return _classes(docs, similarity, strip_words).drop("n_rows")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One unchanged row of the first document of each class, and all rows without an id."""
+    classes = _classes(docs, similarity, STRIP_WORDS)
+    # Once these ids are stored, Spark sees if they are few enough to leave the texts in place.
+    affected = materialize(classes.where("doc_id <> class_id OR n_rows > 1").select("doc_id"))
+    repeated = classes.where("doc_id = class_id AND n_rows > 1").select("doc_id")
+    repeated, found = materialize_measured(repeated, ids=F.count("*"))
+    release(classes)
+
+    rows = docs.select("doc_id", _variant().alias("variant"), F.struct("*").alias("row"))
+    kept = rows.join(affected, "doc_id", "left_anti").select("row.*")
+    if not found["ids"]:
+        return kept
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("variant"))
+    standing = rows.join(repeated, "doc_id").withColumn("place", place).where("place = 1")
+    return kept.union(standing.select("row.*"))
+
+
+def _classes(docs: DataFrame, similarity: Similarity, strip_words: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), _variant().alias("variant"), "text")
     texts = texts.where(F.col("doc_id").isNotNull())
-    sketched = _sketch(texts, similarity)
-    first = F.min(F.struct("doc_id", "variant", "signatures")).alias("first")
-    originals = materialize(sketched.groupBy("digest").agg(first).select("digest", "first.*"))
-    labels = _link(originals, texts, similarity, tile_kmers)
+    with temporary_defaults(docs.sparkSession, _SMALL_BATCHES):
+        sketched = _sketch(texts, similarity)
+        first = F.min(F.struct("doc_id", "variant", "n_words", "signatures")).alias("first")
+        originals = materialize(sketched.groupBy("digest").agg(first).select("digest", "first.*"))
+        labels = _link(originals, texts, similarity, strip_words)
 
     names = labels.groupBy("label").agg(F.min("doc_id").alias("class_id"))
     classes = originals.join(lookup(labels, names, "label"), "doc_id", "left")
     classes = classes.select("digest", F.coalesce("class_id", "doc_id").alias("class_id"))
-    result = materialize(lookup(sketched, classes, "digest").select("doc_id", "class_id"))
+    result = materialize(lookup(sketched, classes, "digest").select("doc_id", "class_id", "n_rows"))
     release(sketched, originals, labels)
     return result
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of the first document of each class, and all rows without an id."""
-    classes = near_duplicate_classes(docs, similarity)
-    firsts = classes.where("doc_id = class_id").select("doc_id")
-    rows = docs.select("doc_id", _variant().alias("variant"), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("variant"))
-    kept = rows.withColumn("place", place).where("place = 1").join(firsts, "doc_id")
-    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
-
-
 def _variant() -> Column:
     return F.xxhash64("text")
 
@@ -78,139 +98,159 @@ def _variant() -> Column:
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = texts.mapInArrow(
         partial(_sketch_batches, similarity=similarity),
-        "doc_id long, variant long, digest binary, signatures array<long>",
+        "doc_id long, variant long, digest binary, n_words long, signatures array<long>",
     )
-    standing = F.min(F.struct("variant", "digest", "signatures")).alias("standing")
-    return materialize(sketches.groupBy("doc_id").agg(standing).select("doc_id", "standing.*"))
+    standing = F.min(F.struct(sketches.columns[1:])).alias("standing")
+    by_id = sketches.groupBy("doc_id").agg(standing, F.count("*").alias("n_rows"))
+    return materialize(by_id.select("doc_id", "n_rows", "standing.*"))
 
 
 def _link(
-    originals: DataFrame, texts: DataFrame, similarity: Similarity, tile_kmers: int
+    originals: DataFrame, texts: DataFrame, similarity: Similarity, strip_words: int
 ) -> DataFrame:
     """Each `doc_id` that shares a bucket, with a `label` that is the same throughout its class."""
-    entries = originals.select("doc_id", "variant", F.explode("signatures").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    members = materialize(lookup(entries, buckets.where("n > 1"), "bucket"))
-    involved = members.select("doc_id", "variant").distinct()
-    texts = texts.join(involved, ["doc_id", "variant"]).dropDuplicates(["doc_id", "variant"])
-    texts = materialize(texts.drop("variant"))
-
-    alone = texts.select("doc_id", F.col("doc_id").alias("label"))
-    labels = _merge(alone, _links_to_firsts(members, texts, similarity))
-    unsettled, counts = materialize_measured(_unsettled(members, labels), members=F.count("*"))
-    if counts["members"]:
-        earlier = labels
-        contenders = _contenders(unsettled, texts, similarity)
-        labels = _merge(earlier, _links_in_tiles(contenders, texts, similarity, tile_kmers))
-        release(earlier, contenders)
+    entries = originals.select("doc_id", F.explode("signatures").alias("bucket"))
+    shared = entries.groupBy("bucket").count().where("count > 1")
+    members = materialize(lookup(entries, shared, "bucket", "left_semi"))
+    # The share of a strip that a text takes. Decimals add up the same way when a task is retried.
+    weight = F.least((F.col("n_words") + _DOCUMENT_WEIGHT) / strip_words, F.lit(1))
+    alone = {"label": F.col("doc_id"), "weight": weight.cast("decimal(8, 7)")}
+    involved = originals.join(members.select("doc_id").distinct(), "doc_id").withColumns(alone)
+    labels = materialize(involved.select("doc_id", "variant", *alone))
+    key = ["doc_id", "variant"]
+    texts = sieved(texts, labels, "doc_id").join(labels.select(key), key)
+    texts = materialize(texts.dropDuplicates(key).drop("variant"))
+
+    unsettled, earlier_strays = materialize(_unsettled(members, labels)), math.inf
+    for seed in count():
+        links = _links_in(_strips_around_anchors(unsettled, seed), texts, similarity)
+        labels = _merge(labels, links)
+        release(unsettled)
+        unsettled = materialize(_unsettled(members, labels))
+        n_strays, is_affordable = _work_left(unsettled)
+        if is_affordable or n_strays > earlier_strays / 2:
+            break
+        earlier_strays = n_strays
+
+    if n_strays:
+        left = _by_hub(unsettled)
+        left = left if is_affordable else _contenders(left, texts, similarity)
+        labels = _merge(labels, _links_in(_all_tiles(left), texts, similarity))
     release(members, texts, unsettled)
     return labels
 
 
-def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Give one label to all documents whose labels the links connect."""
-    merged = component_labels(links)
-    found = labels.join(merged.toDF("label", "merged"), "label", "left")
-    result = materialize(found.select("doc_id", F.coalesce("merged", "label").alias("label")))
-    release(merged)
-    return result
+def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets with several classes, each with the `lead` of that bucket.
+
+    A lead names the bucket's largest class by its `label`, and its first member there as `anchor`.
+    Its `rank` is lower the larger that class is.
+    """
+    labelled = members.join(labels.drop("variant"), "doc_id")
+    lead = F.struct((-F.count("*")).alias("rank"), F.min("doc_id").alias("anchor"), "label")
+    leads = (
+        labelled.groupBy("bucket", "label")
+        .agg(lead.alias("lead"))
+        .groupBy("bucket")
+        .agg(F.min("lead").alias("lead"), F.count("*").alias("n_classes"))
+        .where("n_classes > 1")
+    )
+    return lookup(labelled, leads, "bucket").select("doc_id", "label", "weight", "lead").distinct()
 
 
-def _links_to_firsts(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    verify = partial(_verify_pairs, similarity=similarity)
-    return _beside_firsts(members, texts).mapInArrow(verify, "doc_id long, first long")
+def _by_hub(unsettled: DataFrame) -> DataFrame:
+    """Buckets with the same largest class, or `hub`, overlap widely and are treated as one."""
+    return unsettled.withColumn("hub", F.col("lead.label")).drop("lead").distinct()
 
 
-def _beside_firsts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each member's `text` with the `first_text` of its bucket, in strips of bounded size.
+def _is_stray() -> Column:
+    return F.col("label") != F.col("hub")
 
-    Adaptive execution would not split a hot first: its pairs are small until they get their texts.
-    """
-    strip = F.pmod(F.xxhash64("doc_id"), F.ceil(F.max("n") / _STRIP_MEMBERS)).alias("strip")
-    pairs = members.where("doc_id > first").groupBy("doc_id", "first").agg(strip)
-    key, width = ["first", "strip"], shuffle_partitions(texts.sparkSession)
-    firsts = pairs.select(key).distinct().join(texts.toDF("first", "first_text"), "first")
-    others = pairs.join(texts, "doc_id").repartition(width, *key)
-    # Near copies compress so well that Spark might broadcast them, which would undo the strips.
-    return others.join(firsts.repartition(width, *key).hint("merge"), key)
 
+def _strip_counts(members: DataFrame) -> DataFrame:
+    """Per `hub`, how many strips its strays fill, and how many the members of its own class."""
 
-def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, by `hub`: the label of the bucket's largest.
+    def strips_for(condition: Column) -> Column:
+        return F.ceil(F.sum(F.when(condition, F.col("weight")).otherwise(0))).cast("long")
 
-    Buckets with one hub overlap widely, so they are worked through as one.
-    """
-    labelled = members.where("n > 2").join(labels, "doc_id")
-    hubs = (
-        labelled.groupBy("bucket", "label")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("hub"), F.count("*").alias("classes"))
-        .where("classes > 1")
+    return members.groupBy("hub").agg(
+        strips_for(_is_stray()).alias("n_outer"),
+        strips_for(~_is_stray()).alias("n_inner"),
+        F.count_if(_is_stray()).alias("n_strays"),
     )
-    return lookup(labelled, hubs, "bucket").select("hub", "doc_id", "label").distinct()
 
 
-def _contenders(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could be near a member of another class, with their `n_kmers`.
+def _work_left(unsettled: DataFrame) -> tuple[int, bool]:
+    """The number of strays, and whether `_all_tiles` would hold each member only a few times."""
+    n_outer, n_inner = F.col("n_outer"), F.col("n_inner")
+    copies = F.sum(n_outer * (n_outer + 2.0 * n_inner)) / F.sum(n_outer + n_inner)
+    n_strays, n_copies = _strip_counts(_by_hub(unsettled)).agg(F.sum("n_strays"), copies).first()
+    return (n_strays, n_copies <= _AFFORDABLE_COPIES) if n_strays else (0, True)
 
-    The k-mers that only a text's own class has are in the union of any such pair, but never in its
-    intersection. With the fewest that any partner in the hub has, that bounds the Jaccard index.
-    """
-    labelled = texts.join(unsettled.select("doc_id", "label").distinct(), "doc_id")
-    kmers = labelled.mapInArrow(
-        partial(_list_kmers, similarity=similarity), "doc_id long, label long, kmer long"
-    )
-    kmers = materialize(kmers)
-    spread = kmers.groupBy("kmer").agg((F.min("label") < F.max("label")).alias("is_shared"))
-    counts = (
-        lookup(kmers, spread.where("is_shared"), "kmer", "left")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_kmers"), F.count("is_shared").alias("n_shared"))
-    )
-    counted = materialize(unsettled.join(counts, "doc_id"))
 
-    fewest = counted.groupBy("hub").agg(F.min(F.col("n_kmers") - F.col("n_shared")).alias("own"))
-    best_case = F.col("n_shared") / (F.col("n_kmers") + F.col("own"))
-    hopeful = lookup(counted, fewest, "hub").where(best_case >= similarity.min_jaccard - TOLERANCE)
-    contenders = materialize(hopeful.select("hub", "doc_id", "label", "n_kmers"))
-    release(kmers, counted)
-    return contenders
+def _strips_around_anchors(unsettled: DataFrame, seed: int) -> DataFrame:
+    """Deal each stray into one `tile` of the anchor of the largest class that it has met."""
+    strays = unsettled.where("label <> lead.label").groupBy("doc_id", "label", "weight")
+    strays = strays.agg(F.min("lead").dropFields("rank").alias("lead"))
+    anchors = strays.groupBy("lead").agg(F.ceil(F.sum("weight")).cast("long").alias("n_strips"))
+    strip = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("n_strips")).alias("strip")
+    dealt = lookup(strays, anchors, "lead").select("doc_id", "label", "lead.anchor", strip)
+    every_strip = F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1))
+    dealt = dealt.union(anchors.select("lead.anchor", "lead.label", "lead.anchor", every_strip))
+    return dealt.select("doc_id", "label", F.array("anchor", "strip").alias("tile"))
 
 
-def _links_in_tiles(
-    contenders: DataFrame, texts: DataFrame, similarity: Similarity, tile_kmers: int
-) -> DataFrame:
-    """Compare the contenders of each hub, except those of the hub's own class with each other.
+def _all_tiles(members: DataFrame) -> DataFrame:
+    """Let all members of a hub meet in some `tile`, except those of its own class with each other.
 
     They are dealt into strips, negative ones for the hub's class. A tile is a pair of strips.
     """
-    in_hub = F.col("label") == F.col("hub")
+    n_inner, n_outer, lot = F.col("n_inner"), F.col("n_outer"), F.xxhash64("doc_id")
+    strip = F.when(_is_stray(), F.pmod(lot, n_outer)).otherwise(-1 - F.pmod(lot, n_inner))
+    partners = F.sequence(F.when(_is_stray(), -n_inner).otherwise(0), n_outer - 1)
+    tile = F.array("hub", F.least("strip", "partner"), F.greatest("strip", "partner"))
+    return (
+        lookup(members, _strip_counts(members).where("n_strays > 0"), "hub")
+        .select("*", strip.alias("strip"), F.explode(partners).alias("partner"))
+        .select("doc_id", "label", tile.alias("tile"))
+    )
 
-    def strips_for(condition: Column) -> Column:
-        weight = F.when(condition, F.least(F.col("n_kmers") + _DOCUMENT_WEIGHT, F.lit(tile_kmers)))
-        return F.ceil(F.sum(weight.otherwise(0)) / tile_kmers)
 
-    grids = contenders.groupBy("hub").agg(
-        strips_for(in_hub).alias("n_inner"),
-        strips_for(~in_hub).alias("n_outer"),
-        (F.min("label") < F.max("label")).alias("is_mixed"),
+def _contenders(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough word pairs with other classes to be near a text of those."""
+    labelled = texts.join(members.select("doc_id", "label").distinct(), "doc_id")
+    pairs = materialize(labelled.mapInArrow(_list_word_pairs, "doc_id long, label long, pair long"))
+    spread = pairs.groupBy("pair").agg((F.min("label") < F.max("label")).alias("is_shared"))
+    counts = (
+        lookup(pairs, spread.where("is_shared"), "pair", "left")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_pairs"), F.count("is_shared").alias("n_shared"))
     )
-    n_inner, n_outer, lot = F.col("n_inner"), F.col("n_outer"), F.xxhash64("doc_id")
-    strip = F.when(in_hub, -1 - F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
-    partners = F.sequence(F.when(in_hub, 0).otherwise(-n_inner), n_outer - 1)
-    tile = ["hub", "low", "high"]
+    hopeful = counts.where(F.col("n_shared") >= similarity.fewest_shared(F.col("n_pairs") + 1, 2))
+    contenders = materialize(members.join(hopeful, "doc_id", "left_semi"))
+    release(pairs)
+    return contenders
+
+
+def _links_in(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     return (
-        lookup(contenders, grids.where("is_mixed"), "hub")
-        .join(texts, "doc_id")
-        .select("hub", "label", "text", strip.alias("strip"), F.explode(partners).alias("partner"))
-        .withColumns({"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")})
-        .repartition(shuffle_partitions(texts.sparkSession), *tile)
-        .groupBy(*tile)
+        tiles.join(texts, "doc_id")
+        # A fixed width, since adaptive execution cannot see how much work near copies hold.
+        .repartition(shuffle_partitions(texts.sparkSession), "tile")
+        .groupBy("tile")
         .applyInArrow(lambda members: _link_tile(members, similarity), "one long, other long")
     )
 
 
+def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Give one label to all documents whose labels the links connect."""
+    merged = component_labels(links)
+    found = labels.join(merged.toDF("label", "merged"), "label", "left")
+    result = materialize(found.withColumn("label", F.coalesce("merged", "label")).drop("merged"))
+    release(labels, merged)
+    return result
+
+
 def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
     return Words.split(pc.utf8_lower(texts)).names_by_text()
 
@@ -220,60 +260,54 @@ def _sketch_batches(
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         texts = _word_hashes(batch["text"])
-        signatures = [similarity.sketch(similarity.kmers(words)).view(np.int64) for words in texts]
-        digests = [xxhash.xxh3_128_digest(words.tobytes()) for words in texts]
-        sketched = batch.drop_columns("text").append_column("digest", pa.array(digests))
-        yield sketched.append_column("signatures", pa.array(signatures))
-
-
-def _verify_pairs(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity
-) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "text", "first_text"):
-        texts = _word_hashes(batch["text"]), _word_hashes(batch["first_text"])
-        yield batch.select(["doc_id", "first"]).filter(list(map(similarity.holds, *texts)))
-
-
-def _list_kmers(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity
-) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "variant": batch["variant"],
+                "digest": [xxhash.xxh3_128_digest(words.tobytes()) for words in texts],
+                "n_words": [*map(len, texts)],
+                "signatures": [similarity.sketch(words).view(np.int64) for words in texts],
+            }
+        )
+
+
+def _list_word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        kmers = [similarity.kmers(words) for words in _word_hashes(batch["text"])]
-        rows = batch.select(["doc_id", "label"]).take(_owners(kmers))
-        yield rows.append_column("kmer", pa.array(np.concatenate(kmers).view(np.int64)))
+        pairs = [labelled_kmers(words, 2) for words in _word_hashes(batch["text"])]
+        rows = batch.select(["doc_id", "label"]).take(_owners(pairs))
+        yield rows.append_column("pair", pa.array(np.concatenate(pairs).view(np.int64)))
 
 
 def _link_tile(members: pa.Table, similarity: Similarity) -> pa.Table:
-    """Pairs of labels, just enough to connect all near duplicates of a tile."""
+    """Link each label of a tile to the smallest that a chain of near duplicates reaches there."""
     texts, labels = _word_hashes(members["text"].combine_chunks()), members["label"].to_numpy()
-    kmers = [similarity.kmers(words) for words in texts]
-    sizes = np.array([*map(len, kmers)])
-    is_close = similarity.enough_shared(_shared_counts(kmers), sizes[:, None] + sizes)
+    sizes = np.array([*map(len, texts)])
+    is_close = _shared_counts([similarity.sketch(words) for words in texts]) > 0
+    shared_words = _shared_counts([labelled_kmers(words, 1) for words in texts])
+    is_close &= shared_words >= similarity.fewest_shared(np.maximum.outer(sizes, sizes), 1)
 
-    links, joined = [], labels.copy()
+    joined = labels.copy()
     for one, close in enumerate(np.triu(is_close)):
         for other in np.flatnonzero(close & (joined != joined[one])):
             if joined[other] != joined[one] and similarity.aligned(texts[one], texts[other]):
-                joined[joined == joined[other]] = joined[one]
-                links.append((labels[one], labels[other]))
-    one, other = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"one": one, "other": other})
-
-
-def _shared_counts(kmers: list[np.ndarray]) -> np.ndarray:
-    """How many k-mers any two different texts share, as a product of incidence matrices."""
-    flat = np.concatenate(kmers)
-    _, numbers, counts = np.unique(flat, return_inverse=True, return_counts=True)
-    recurring = counts[numbers] > 1
-    rows, columns = _owners(kmers)[recurring], offsets(counts > 1)[numbers[recurring]]
-    shared = np.zeros((len(kmers), len(kmers)))
-    for start in range(0, np.count_nonzero(counts > 1), _KMERS_AT_ONCE):
-        chosen = (columns >= start) & (columns < start + _KMERS_AT_ONCE)
-        incidence = np.zeros((len(kmers), _KMERS_AT_ONCE), np.float32)
+                low, high = sorted(joined[[one, other]])
+                joined[joined == high] = low
+    return pa.table({"one": labels[labels != joined], "other": joined[labels != joined]})
+
+
+def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values any two different `sets` share, as a product of incidence matrices."""
+    _, numbers, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    recurring, n_recurring = counts[numbers] > 1, np.count_nonzero(counts > 1)
+    rows, columns = _owners(sets)[recurring], offsets(counts > 1)[numbers[recurring]]
+    shared = np.zeros((len(sets), len(sets)))
+    for start in range(0, n_recurring, _VALUES_AT_ONCE):
+        chosen = (columns >= start) & (columns < start + _VALUES_AT_ONCE)
+        incidence = np.zeros((len(sets), min(_VALUES_AT_ONCE, n_recurring - start)), np.float32)
         incidence[rows[chosen], columns[chosen] - start] = 1
         shared += incidence @ incidence.T
     return shared
 
 
-def _owners(kmers: list[np.ndarray]) -> np.ndarray:
-    return np.repeat(np.arange(len(kmers)), [*map(len, kmers)])
+def _owners(sets: list[np.ndarray]) -> np.ndarray:
+    return np.repeat(np.arange(len(sets)), [*map(len, sets)])

@@ -1,6 +1,8 @@
-"""Order MinHash sketches and exact comparisons of texts, given as arrays of word hashes."""
+"""Order MinHash sketches and exact alignments of texts, given as arrays of word hashes."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -8,106 +10,129 @@ from wardflow.llm.words import expand, mix, run_starts, shingles
 
 # Keeps a similarity that equals the threshold from being rounded to just below it.
 TOLERANCE = 1e-9
-_HASHES_AT_ONCE = 1 << 18
+_CELLS_AT_ONCE = 1 << 18
+_FIRST_BAND = 512
 
 
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are near duplicates, and how hard to look for them.
 
-    Their occurrence-labelled k-mers, which are runs of `k` words, must have a Jaccard index of
-    `min_jaccard`. And they must align: one minus their edit distance in words over the greater
-    length must reach `min_alignment`. A lower `min_jaccard` calls for more signatures.
+    They are if they align: one minus their edit distance in words over the greater length must
+    reach `min_alignment`. Nothing else decides.
 
-    A sketch has `n_signatures` signatures, each of the `n_samples` lowest k-mers under one hash, in
-    text order (Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive hashing for the edit
-    distance", 2019). By default about 3 in 100,000 pairs right at the threshold share none.
+    Under each of `n_hashes` hashes, the `n_samples` lowest occurrence-labelled runs of `k` words,
+    in text order, are a signature (Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive
+    hashing for the edit distance", 2019). It counts if its samples stretch over `min_span` of the
+    text, so that texts which share only a shorter passage are no candidates, however common it is.
+
+    With the defaults, a long copy in which 10% of the words were changed at random shares no
+    signature in about 1 of 150 cases. At 15% that is 1 in 13, and at 20% it is 1 in 3. More hashes
+    lower those rates.
     """
 
     k: int = 5
-    min_jaccard: float = 0.8
     min_alignment: float = 0.8
-    n_samples: int = 4
-    n_signatures: int = 20
+    n_samples: int = 2
+    n_hashes: int = 128
+    min_span: float = 0.5
 
     def __post_init__(self) -> None:
-        if min(self.k, self.n_samples, self.n_signatures) < 1:
-            raise ValueError("The sizes of k-mers, signatures and sketches must be positive.")
-        if not (0 < self.min_jaccard <= 1 and 0 < self.min_alignment <= 1):
-            raise ValueError("A threshold must be above 0 and at most 1.")
-
-    def kmers(self, words: np.ndarray) -> np.ndarray:
-        """Hashes of each k-mer with how often it came before. A shorter text is a single k-mer."""
-        plain = shingles(words, min(self.k, len(words)))
-        order = plain.argsort(kind="stable")
-        starts = run_starts(plain[order])
-        occurrence = np.zeros(len(plain), np.uint64)
-        if len(starts) < len(plain):
-            occurrence[order] = expand(np.zeros_like(starts), np.diff(starts, append=len(plain)))
-        return mix(plain, occurrence)
-
-    def sketch(self, kmers: np.ndarray) -> np.ndarray:
-        """The hash of each signature, which also tells which of the signatures it is."""
-        seeds = mix(np.arange(self.n_signatures, dtype=np.uint64), np.uint64(1)) | np.uint64(1)
-        n_samples, step = min(self.n_samples, len(kmers)), max(1, _HASHES_AT_ONCE // len(kmers))
-        lowest = [
-            (seeds[at : at + step, None] * kmers).argpartition(n_samples - 1)[:, :n_samples].copy()
-            for at in range(0, len(seeds), step)
+        if min(self.k, self.n_samples - 1, self.n_hashes) < 1:
+            raise ValueError("A sketch needs words, hashes, and two samples to keep in order.")
+        if not (0 < self.min_alignment <= 1 and 0 <= self.min_span < 1):
+            raise ValueError("The alignment and the span must be shares of a text.")
+
+    def sketch(self, words: np.ndarray) -> np.ndarray:
+        """The distinct hashes of a text's signatures."""
+        kmers = labelled_kmers(words, self.k)
+        ranks, step = (kmers >> np.uint64(32)).astype(np.uint32), _CELLS_AT_ONCE // len(kmers) + 1
+        samples = [
+            _lowest(self._multipliers[at : at + step, None] * ranks, self.n_samples)
+            for at in range(0, self.n_hashes, step)
         ]
-        signatures = seeds
-        for sampled in kmers[np.sort(np.concatenate(lowest)).T]:
+        places = np.sort(np.concatenate(samples, axis=1), axis=0)
+        is_wide = places[-1] - places[0] + self.k >= self.min_span * len(words)
+        signatures, *later = kmers[places[:, is_wide]]
+        for sampled in later:
             signatures = mix(signatures, sampled)
-        return signatures
-
-    def enough_shared(self, shared: np.ndarray | int, total: np.ndarray | int) -> np.ndarray | bool:
-        """Whether two texts with `total` k-mers between them have enough of them in common."""
-        return shared >= (self.min_jaccard - TOLERANCE) * (total - shared)
+        return np.unique(signatures)
 
     def aligned(self, one: np.ndarray, other: np.ndarray) -> bool:
         max_edits = int((1 - self.min_alignment + TOLERANCE) * max(len(one), len(other)))
-        return banded_edit_distance(one, other, max_edits) is not None
+        band = min(_FIRST_BAND, max_edits)
+        while (distance := banded_edit_distance(one, other, band)) is None and band < max_edits:
+            band = min(8 * band, max_edits)
+        return distance is not None
+
+    def fewest_shared(self, n_words, width: int):
+        """A text of `n_words` shares at least this many runs of `width` with any near duplicate.
+
+        An edit spoils at most `width` of them (Ukkonen, "Approximate string-matching with q-grams
+        and maximal matches", 1992). `n_words` may be a number, an array or a column.
+        """
+        return n_words * (1 - width * (1 - self.min_alignment + TOLERANCE)) - (width - 1)
+
+    @cached_property
+    def _multipliers(self) -> np.ndarray:
+        return mix(np.arange(self.n_hashes, dtype=np.uint64), np.uint64(1)).astype(np.uint32) | 1
+
 
-    def holds(self, one: np.ndarray, other: np.ndarray) -> bool:
-        kmers = self.kmers(one), self.kmers(other)
-        shared = len(np.intersect1d(*kmers, assume_unique=True))
-        return self.enough_shared(shared, sum(map(len, kmers))) and self.aligned(one, other)
+def labelled_kmers(words: np.ndarray, k: int) -> np.ndarray:
+    """Hashes of each run of `k` words with how often it came before. A shorter text is one run."""
+    plain = shingles(words, min(k, len(words)))
+    order = plain.argsort(kind="stable")
+    starts = run_starts(plain[order])
+    occurrence = np.zeros(len(plain), np.uint64)
+    if len(starts) < len(plain):
+        occurrence[order] = expand(np.zeros_like(starts), np.diff(starts, append=len(plain)))
+    return mix(plain, occurrence)
 
 
 def banded_edit_distance(one: np.ndarray, other: np.ndarray, max_edits: int) -> int | None:
     """The Levenshtein distance, or None if it exceeds `max_edits`.
 
-    The band of diagonals widens by one on each side per edit, and each diagonal keeps only how far
-    into `one` it has come (Ukkonen, "Algorithms for approximate string matching", 1985).
+    Only the diagonals that so few edits can visit are computed, as the bits of one integer (Hyyrö,
+    "A bit-vector algorithm for computing Levenshtein and Damerau edit distances", 2003).
     """
-    goal = len(other) - len(one)
-    if abs(goal) > max_edits:
+    rows, columns = sorted((one, other), key=len, reverse=True)
+    distance = len(rows) - len(columns)
+    if distance > max_edits:
         return None
-    if not len(one) or not len(other):
-        return abs(goal)
-
-    unreached = np.full(2, -len(one) - len(other) - 2)
-    reached = np.zeros(1, np.int64)
-    for edits in range(max_edits + 1):
-        diagonals = np.arange(-edits, edits + 1)
-        ends = np.minimum(len(one), len(other) - diagonals)
-        reached = np.minimum(reached, ends)
-        matching = one.take(reached, mode="clip") == other.take(reached + diagonals, mode="clip")
-        for at in np.flatnonzero(matching & (reached < ends)):
-            reached[at] += _common_length(one[reached[at] :], other[reached[at] + diagonals[at] :])
-        if abs(goal) <= edits and reached[goal + edits] == len(one):
-            return edits
-        band = np.concatenate([unreached, reached, unreached])
-        reached = np.maximum(band[:-2], np.maximum(band[1:-1], band[2:]) + 1)
-    return None
-
-
-def _common_length(one: np.ndarray, other: np.ndarray) -> int:
-    """How many words both start with, found in steps that grow, since most matches are short."""
-    length, start = min(len(one), len(other)), 0
-    while start < length:
-        end = min(length, 4 * start + 256)
-        differing = one[start:end] != other[start:end]
-        if differing[first := differing.argmax()]:
-            return start + first
-        start = end
-    return length
+    above = (max_edits - distance) // 2
+    width = distance + 2 * above + 1
+    band, goal = (1 << width) - 1, 1 << (above + distance)
+    falls = (1 << above) - 1
+    rises = band ^ falls
+    for matches in _matches_in_band(rows, columns, above, width):
+        level = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+        if not level & goal:
+            distance += 1
+            if distance > max_edits:
+                return None
+        grows, below = falls | (band ^ (level | rises)), level >> 1
+        rises, falls = (level & rises) | (band ^ (below | grows)), below & grows
+    return distance
+
+
+def _matches_in_band(
+    rows: np.ndarray, columns: np.ndarray, above: int, width: int
+) -> Iterator[int]:
+    """For each column, the bits of the band's rows that hold its word."""
+    padded = np.concatenate([np.zeros(above, rows.dtype), rows, np.zeros(width, rows.dtype)])
+    windows = np.lib.stride_tricks.sliding_window_view(padded, width)[: len(columns)]
+    step, n_bytes = _CELLS_AT_ONCE // width + 1, -(-width // 8)
+    for start in range(0, len(columns), step):
+        equal = windows[start : start + step] == columns[start : start + step, None]
+        packed = np.packbits(equal, axis=1, bitorder="little").tobytes()
+        for at in range(0, len(packed), n_bytes):
+            yield int.from_bytes(packed[at : at + n_bytes], "little")
+
+
+def _lowest(ranks: np.ndarray, count: int) -> np.ndarray:
+    """Where the `count` lowest values of each row are. `ranks` is spoiled by this."""
+    places = []
+    for _ in range(count):
+        places.append(ranks.argmin(axis=1))
+        ranks[np.arange(len(ranks)), places[-1]] = np.iinfo(ranks.dtype).max
+    return np.array(places)
