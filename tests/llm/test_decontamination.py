@@ -1,6 +1,7 @@
 """Block-max WAND equals scoring everything, and planted test items are found."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,13 +9,9 @@ import pytest
 from tests.llm.support import DOCS, ODD_TEXTS, numbered, prose, with_clashing_columns
 from tests.support import bag, frame
 from wardflow.llm import jobs, tables
-from wardflow.llm.decontamination import (
-    Evidence,
-    drop_contaminated,
-    find_leaks,
-    questions_and_answers,
-)
-from wardflow.llm.retrieval import BlockMaxIndex
+from wardflow.llm.decontamination import drop_contaminated, find_leaks, questions_and_answers
+from wardflow.llm.overlap import Evidence, edits_to_find
+from wardflow.llm.retrieval import BlockMaxIndex, PrunedIndex
 
 ITEM_COLUMNS = "item_id long, question string, answer string"
 
@@ -27,8 +24,9 @@ ITEMS = [
 ]
 
 
+@pytest.mark.parametrize("is_pruned", [False, True])
 @pytest.mark.parametrize("threshold", [0.05, 0.4, 0.8])
-def test_the_index_retrieves_exactly_what_full_scoring_does(threshold):
+def test_the_index_retrieves_exactly_what_full_scoring_does(threshold, is_pruned):
     draw = np.random.default_rng(1)
     popularity = 1 / np.arange(1, 301) ** 0.7
     weights = draw.random((300, 203)) * (draw.random((300, 203)) < popularity[:, None])
@@ -38,10 +36,14 @@ def test_the_index_retrieves_exactly_what_full_scoring_does(threshold):
 
     terms, entries = weights.nonzero()
     index = BlockMaxIndex.build(terms, entries, weights[terms, entries])
+    search = partial(index.search, threshold=threshold)
+    if is_pruned:
+        index = PrunedIndex(terms, entries, weights[terms, entries], threshold)
+        search = index.search
     numbers, asked = np.tile(queries.nonzero(), 2)
     asked = index.term_numbers(asked)
     found = np.zeros((900, 203))
-    for query, entry, score in index.search(numbers[asked >= 0], asked[asked >= 0], threshold):
+    for query, entry, score in search(numbers[asked >= 0], asked[asked >= 0]):
         found[query, entry] += score
     scores = queries @ weights
     assert found.any() and np.allclose(found, scores * (scores >= threshold))
@@ -91,35 +93,102 @@ def test_a_short_answer_to_a_long_question_is_found_by_itself(spark):
     assert bag(drop_contaminated(docs, items)) == bag([(1, texts[1])])
 
 
+def fewest_edits(pattern, text):
+    row, steps, text = np.zeros(len(text) + 1, int), np.arange(len(text) + 1), np.array(text)
+    for word in pattern:
+        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (text != word)))
+        row = np.minimum.accumulate(row - steps) + steps
+    return row.min()
+
+
+def is_leak(question, answer, text, evidence, with_alignment):
+    """The rule of `Evidence` in plain loops, over a whole text."""
+
+    def has(words):
+        return f" {spelled(words)} " in whole
+
+    item, width, whole = question + answer, evidence.run_words, f" {spelled(text)} "
+    if len(item) < width:
+        return has(item) and 2 * len(item) >= len(text)
+    starts = [at for at in range(len(item) - width + 1) if has(item[at : at + width])]
+    covered = {at + offset for at in starts for offset in range(width)}
+    counts = [sum(at < len(question) for at in covered), sum(at >= len(question) for at in covered)]
+    for number, part in enumerate((question, answer)):
+        needed = max(0.6 * len(part), width)
+        if with_alignment and sum(map(set(text).__contains__, part)) >= needed:
+            aligned = len(part) - fewest_edits(part, text)
+            counts[number] = max(counts[number], aligned * (aligned >= needed))
+    parts = [
+        (len(part) if any(counts) and 0 < len(part) < width and has(part) else count, len(part))
+        for part, count in zip((question, answer), counts)
+    ]
+    by_part = any(count >= max(evidence.telling_words, 0.7 * size) for count, size in parts)
+    return by_part or 2 * sum(count for count, _ in parts) >= len(item)
+
+
+def test_bit_parallel_matching_equals_the_full_table():
+    draw = random.Random(3)
+    for _ in range(500):
+        pattern, text = (draw.choices(range(3), k=draw.randint(low, 15)) for low in (1, 0))
+        assert edits_to_find(pattern, text) == fewest_edits(pattern, text)
+
+
 @pytest.mark.parametrize("evidence", [Evidence(), Evidence(run_words=3, telling_words=7)])
-def test_the_search_finds_exactly_what_verifying_every_pair_does(spark, evidence):
-    draw = np.random.default_rng(2)
+def test_the_search_finds_every_verbatim_leak_and_nothing_but_leaks(spark, evidence):
+    draw = random.Random(2)
 
     def drawn(count, vocabulary=10**6):
-        return draw.integers(vocabulary, size=count, dtype=np.uint64)
+        return draw.choices(range(vocabulary), k=count)
 
     sizes = [(46, 13), (13, 200), (150, 20), (30, 0), (14, 4), (6, 4), (3, 3), (2, 1), (0, 1)]
     items = [(drawn(q, n), drawn(a, n)) for q, a in sizes for n in (1, 4, 10**6)]
-    texts = []
+    texts = [question + answer for question, answer in items]
     for question, answer in items:
         # Pieces of the item or of a part, so far apart that no passage holds two of them.
-        for quoted in (question, answer, np.concatenate([question, answer])):
+        for quoted in (question, answer, question + answer):
             for width, share in [(5, 0.5), (5, 0.75), (7, 1), (1000, 0.5), (1000, 0.7)]:
                 some = quoted[: round(share * len(quoted))]
-                pieces = [*np.split(some, range(width, len(some), width)), answer[:4]]
-                texts.append(np.concatenate([np.append(piece, drawn(130)) for piece in pieces]))
-
-    expected = [
-        (doc_id, item_id, *overlaps)
-        for doc_id, text in enumerate(texts)
-        for item_id, parts in enumerate(items)
-        if (overlaps := evidence.overlaps(*parts, text))
-    ]
+                pieces = [*(some[at : at + width] for at in range(0, len(some), width)), answer[:4]]
+                texts.append([word for piece in pieces for word in piece + drawn(130)])
+
     rows = [(item_id, *map(spelled, parts)) for item_id, parts in enumerate(items)]
     docs = numbered(spark, map(spelled, texts))
-    leaks = find_leaks(docs, frame(spark, ITEM_COLUMNS, rows), evidence)
-    assert expected and bag(leaks.drop("score")) == bag(expected)
-    assert leaks.where("NOT (score > 0 AND score <= 1)").isEmpty()
+    leaks = find_leaks(docs, frame(spark, ITEM_COLUMNS, rows), evidence).collect()
+    found = {row[:2] for row in leaks}
+    assert all(row.score is None or evidence.min_score <= row.score <= 1 for row in leaks)
+    for doc_id, text in enumerate(texts):
+        words = set(text)
+        for item_id, (question, answer) in enumerate(items):
+            is_found = (doc_id, item_id) in found
+            is_possible = not words.isdisjoint(question + answer)
+            assert (is_possible and is_leak(question, answer, text, evidence, is_found)) == is_found
+
+
+def test_items_with_every_fifth_word_changed_are_found_wherever_they_stand(spark):
+    def reworded(item):
+        words = f"{item[1]} {item[2] or ''}".split()
+        changed = (["new", "", f"{word} more"][item[0] % 3] for word in words[4::5])
+        words[4::5] = changed
+        return " ".join(words)
+
+    texts = [f"{prose(500, 40 + 9 * it[0])} {reworded(it)} {prose(900, 70)}" for it in ITEMS[:32]]
+    leaks = find_leaks(numbered(spark, texts), frame(spark, ITEM_COLUMNS, ITEMS)).collect()
+    assert sorted(row[:2] for row in leaks) == [(n, n) for n in range(32)]
+    assert all(row.score >= 0.6 and row.question_overlap >= 0.75 for row in leaks)
+
+
+def test_a_phrase_that_all_items_share_retrieves_none_and_a_lone_word_is_no_leak(spark):
+    class Watchful(Evidence):
+        def overlaps(self, question, answer, document, starts):
+            assert len(question) == 1 or len(document.words) == len(question)
+            return super().overlaps(question, answer, document, starts)
+
+    opening = "Which of the following statements is true about"
+    items = [(n, f"{opening} {spelled(range(12 * n, 12 * n + 12))}", None) for n in range(2000)]
+    texts = [items[7][1], "Paris.", *(f"{opening} Paris? {prose(n, 30)}" for n in range(200))]
+    items = frame(spark, ITEM_COLUMNS, [*items, (-1, "Paris", None)])
+    leaks = find_leaks(numbered(spark, texts), items, Watchful())
+    assert bag(leaks.select("doc_id", "item_id")) == bag([(0, 7), (1, -1)])
 
 
 def test_dropping_keeps_all_else_unchanged(spark):

@@ -1,16 +1,19 @@
 """Finding the training documents that hold test items of a benchmark.
 
-The items are indexed with BM25 weights, and their terms are their runs of consecutive words. Every
-document is a query, and all items that score above their threshold are retrieved. Each of those is
-then verified by how much of its question and its answer the runs cover. An item's threshold lies
-below the lowest score that a leak of it can have, so retrieval loses nothing that would pass.
+The items' questions and answers are indexed by their words, with BM25 weights. Every overlapping
+passage of every document is a query, and block-max WAND retrieves all that score above the
+threshold. Each retrieved item is then verified by how much of its question and its answer the
+document has, as `overlap.Evidence` defines it.
+
+A verbatim quote may be too short or too scattered for any one passage to score. So a passage also
+retrieves the items of which it holds a telling run of words, and no such leak is ever lost.
 
 The corpus is never shuffled: the index goes to it, in shards of bounded size with a scan for each.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -21,76 +24,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.expressions import or_empty
-from wardflow.llm.retrieval import BlockMaxIndex
-from wardflow.llm.words import Words, shingles, text_slices
+from wardflow.llm.overlap import Document, Evidence
+from wardflow.llm.retrieval import PrunedIndex
+from wardflow.llm.words import Words, expand, offsets, shingles, text_slices
 from wardflow.operators.joins import lookup
 from wardflow.workspace import materialize, materialize_measured, release
 
-SHARD_WORDS = 500_000
+SHARD_WORDS = 1_000_000
 
 # The usual constants of BM25: how soon a term's repeats saturate, and how much length counts.
 K1, B = 1.2, 0.75
 
-_TOKENIZED = "item_id long, n_question int, fewest_runs int, words array<long>, runs array<long>"
-_FINDINGS = (
-    "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
-)
-
-
-@dataclass(frozen=True)
-class Evidence:
-    """What it takes for a document to count as holding an item.
-
-    An item's word is covered if it lies in `run_words` consecutive words that the document has too.
-    The item has leaked if `min_overlap` of all its words are covered, or `min_part_overlap` of its
-    question or answer where those are at least `telling_words` words.
-
-    A document retrieves an item if it has `min_score` of the BM25 score that the item itself has,
-    or less where a leak can score less. So `min_score` never changes what is found.
-    """
-
-    min_score: float = 0.4
-    run_words: int = 5
-    min_overlap: float = 0.5
-    min_part_overlap: float = 0.7
-    telling_words: int = 13
-
-    def __post_init__(self) -> None:
-        if min(self.min_score, self.run_words, self.min_overlap) <= 0:
-            raise ValueError("The score, the length of runs and the overlap must be positive.")
-
-    def overlaps(
-        self, question: np.ndarray, answer: np.ndarray, document: np.ndarray
-    ) -> tuple[float | None, float | None] | None:
-        """The covered shares of question and answer, each None if empty; None if nothing leaked."""
-        item = np.concatenate([question, answer])
-        covered = self._covered(item, document)
-        parts = np.split(covered, [len(question)])
-        # A part shorter than a run can only be found whole, and is too common to count by itself.
-        if covered.any():
-            for part, words in zip(parts, (question, answer)):
-                if 0 < len(words) < self.run_words:
-                    part |= self._covered(words, document)
-        enough = [self._enough(len(part)) for part in parts]
-        if covered.mean() >= self.min_overlap or any(p.sum() >= n for p, n in zip(parts, enough)):
-            return tuple(float(part.mean()) if len(part) else None for part in parts)
-        return None
-
-    def fewest_runs(self, n_question: int, n_answer: int) -> int:
-        """A leak of an item with so many words has at least this many of its runs, with repeats."""
-        sizes = n_question, n_answer
-        by_part = [self._enough(size) for size in sizes if size >= self.telling_words]
-        n_covered = math.floor(min([self.min_overlap * sum(sizes), *by_part]))
-        outside_runs = sum(size for size in sizes if size < self.run_words)
-        return max(1, math.ceil((n_covered - outside_runs) / self.run_words))
-
-    def _enough(self, part_words: int) -> float:
-        return max(self.telling_words, self.min_part_overlap * part_words)
-
-    def _covered(self, words: np.ndarray, document: np.ndarray) -> np.ndarray:
-        width = min(self.run_words, len(words))
-        found = np.isin(shingles(words, width), shingles(document, width))
-        return np.convolve(found, np.ones(width, int)) > 0
+_TOKENIZED = """
+    item_id long, n_question int, words array<long>, runs array<long>, entries array<array<long>>"""
+_FIGURES = ("score", "question_overlap", "answer_overlap")
+_FINDINGS = "doc_id long, item_id long, " + ", ".join(f"{name} double" for name in _FIGURES)
 
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
@@ -114,8 +62,11 @@ def find_leaks(
     `items` have an `item_id`, a `question` and an `answer`. Case, punctuation and spacing do not
     count. Null texts are empty, an empty item is never found, and repeated items count once. Rows
     that share an id, null included, are reported once, with the best of each figure. Other columns
-    are ignored. `shard_words` bounds what is broadcast at once and never changes the result.
-    The `score` is the share of the item's BM25 weight that lies in runs which the document has.
+    are ignored, texts of any length are read whole, and an empty table has no leaks.
+
+    The `score` is the highest share of an index entry's BM25 weight that one passage has, or null
+    if only a run of words retrieved the item. `shard_words` bounds what is broadcast at once and
+    never changes the result.
     """
     spark = docs.sparkSession
     tokenized = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
@@ -123,24 +74,24 @@ def find_leaks(
     tokenized, totals = materialize_measured(
         tokenized.where(F.size("words") > 0).withColumn("item", F.monotonically_increasing_id()),
         n_words=F.coalesce(F.sum(F.size("words")), F.lit(0)),
-        n_runs=F.coalesce(F.sum(F.size("runs")), F.lit(0)),
-        n_items=F.count("*"),
+        n_entries=F.coalesce(F.sum(F.size("entries")), F.lit(0)),
     )
-    postings = materialize(_postings(tokenized, totals["n_runs"], totals["n_items"]))
+    postings = materialize(_postings(tokenized, totals["n_words"], totals["n_entries"]))
+    described = materialize(_with_run_spreads(tokenized).drop("entries"))
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     n_shards, findings = max(1, math.ceil(totals["n_words"] / shard_words)), []
     for number in range(n_shards):
         in_shard = F.pmod(F.xxhash64("item"), F.lit(n_shards)) == number
-        tables = [rows.where(in_shard).toArrow() for rows in (tokenized.drop("runs"), postings)]
+        tables = [rows.where(in_shard).toArrow() for rows in (described, postings)]
         shard = spark.sparkContext.broadcast(tables)
         search = partial(_search, shard=shard, evidence=evidence)
         # With its findings stored, a shard can go before the next is built.
         findings.append(materialize(texts.mapInArrow(search, _FINDINGS)))
         shard.destroy()
-    release(tokenized, postings)
+    release(tokenized, postings, described)
 
-    best = (F.max(name).alias(name) for name in ("score", "question_overlap", "answer_overlap"))
+    best = (F.max(name).alias(name) for name in _FIGURES)
     return reduce(DataFrame.union, findings).groupBy("doc_id", "item_id").agg(*best)
 
 
@@ -153,19 +104,28 @@ def drop_contaminated(
     return docs.join(leaky, docs["doc_id"].eqNullSafe(leaky["leaky_id"]), "left_anti")
 
 
-def _postings(items: DataFrame, n_runs: int, n_items: int) -> DataFrame:
-    """The `frequency` and BM25 `weight` of each `term` in each `item`, whose weights sum to 1."""
-    terms = items.select("item", F.explode("runs").alias("term"))
-    counts = terms.groupBy("item", "term").agg(F.count("*").alias("frequency"))
+def _postings(items: DataFrame, n_words: int, n_entries: int) -> DataFrame:
+    """The BM25 `weight` of each `term` in each `entry` of an `item`, whose weights sum to 1."""
+    entries = items.select("item", F.posexplode("entries").alias("entry", "terms"))
+    terms = entries.select("item", "entry", F.explode("terms").alias("term"))
+    counts = terms.groupBy(terms.columns).agg(F.count("*").alias("frequency"))
     spread = counts.groupBy("term").agg(F.count("*").alias("spread"))
 
-    in_item, frequency = Window.partitionBy("item"), F.col("frequency")
-    relative_length = F.sum(frequency).over(in_item) * (n_items / max(n_runs, 1))
-    rarity = F.log1p((n_items - F.col("spread") + 0.5) / (F.col("spread") + 0.5))
+    in_entry, frequency = Window.partitionBy("item", "entry"), F.col("frequency")
+    relative_length = F.sum(frequency).over(in_entry) * (n_entries / max(n_words, 1))
+    rarity = F.log1p((n_entries - F.col("spread") + 0.5) / (F.col("spread") + 0.5))
     bm25 = rarity * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * relative_length))
     weighted = lookup(counts, spread, "term").withColumn("bm25", bm25)
-    weight = F.col("bm25") / F.sum("bm25").over(in_item)
-    return weighted.select("item", "term", "frequency", weight.alias("weight"))
+    weight = F.col("bm25") / F.sum("bm25").over(in_entry)
+    return weighted.select(*terms.columns, weight.alias("weight"))
+
+
+def _with_run_spreads(items: DataFrame) -> DataFrame:
+    """Add `spreads`: how often each of an item's `runs` occurs among all items."""
+    runs = items.select("item", F.posexplode("runs").alias("place", "run"))
+    counted = lookup(runs, runs.groupBy("run").count(), "run")
+    spreads = F.sort_array(F.collect_list(F.struct("place", "count")))["count"]
+    return items.join(counted.groupBy("item").agg(spreads.alias("spreads")), "item", "left")
 
 
 def _words(texts: pa.Array) -> Words:
@@ -177,16 +137,15 @@ def _tokenize(batches: Iterator[pa.RecordBatch], evidence: Evidence) -> Iterator
     for batch in text_slices(batches, "question", "answer"):
         questions = _words(batch["question"]).names_by_text()
         answers = _words(batch["answer"]).names_by_text()
-        fewest_runs = map(evidence.fewest_runs, map(len, questions), map(len, answers))
         items = [np.concatenate(both) for both in zip(questions, answers)]
-        runs = (shingles(item, min(evidence.run_words, len(item))) for item in items)
+        entries = map(evidence.index_entries, questions, answers)
         yield pa.record_batch(
             {
                 "item_id": batch["item_id"],
                 "n_question": pa.array(map(len, questions), pa.int32()),
-                "fewest_runs": pa.array(fewest_runs, pa.int32()),
                 "words": [item.view(np.int64) for item in items],
-                "runs": [names.view(np.int64) for names in runs],
+                "runs": [shingles(item, evidence.run_words).view(np.int64) for item in items],
+                "entries": [[entry.view(np.int64) for entry in own] for own in entries],
             }
         )
 
@@ -197,58 +156,83 @@ def _search(
     items, postings = shard.value
     if not len(items):
         return
-    items = items.sort_by("item").combine_chunks()
-    index, thresholds = _build_index(items, postings, evidence.min_score)
-    # An item that is shorter than a run is a single term of its own width.
-    lengths = pc.list_value_length(items["words"]).to_numpy()
-    widths = np.unique(np.minimum(lengths, evidence.run_words)).tolist()
+    searcher = _Searcher(items, postings, evidence)
     for batch in text_slices(batches):
-        words = _words(batch["text"])
-        names, leaks = words.names(), []
-        retrieved = _retrieve(index, thresholds, widths, names, words.bounds)
-        for row, item, score in retrieved:
-            item_words = items["words"][item].values.to_numpy().view(np.uint64)
-            parts = np.split(item_words, [items["n_question"][item].as_py()])
-            if overlaps := evidence.overlaps(*parts, names[slice(*words.bounds[row : row + 2])]):
-                leaks.append((row, item, min(score, 1.0), *overlaps))
-        if leaks:
-            rows, found, *figures = zip(*leaks)
-            ids = batch["doc_id"].take(list(rows)), items["item_id"].chunk(0).take(list(found))
-            yield pa.record_batch(
-                [*ids, *(pa.array(figure, pa.float64()) for figure in figures)],
-                ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"],
-            )
-
-
-def _build_index(
-    items: pa.Table, postings: pa.Table, min_score: float
-) -> tuple[BlockMaxIndex, np.ndarray]:
-    """The index of a shard and the threshold of each item, in units of which it is weighed."""
-    item, term, frequency, weight = (column.to_numpy() for column in postings.columns)
-    rows = items["item"].to_numpy().searchsorted(item)
-    lightest = np.ones(len(items))
-    np.minimum.at(lightest, rows, weight / frequency)
-    # Half a run less than any leak has, so that rounding cannot lose one.
-    thresholds = np.minimum((items["fewest_runs"].to_numpy() - 0.5) * lightest, min_score)
-    return BlockMaxIndex.build(term.view(np.uint64), rows, weight / thresholds[rows]), thresholds
-
-
-def _retrieve(
-    index: BlockMaxIndex,
-    thresholds: np.ndarray,
-    widths: list[int],
-    names: np.ndarray,
-    bounds: np.ndarray,
-) -> Iterator[tuple[int, int, float]]:
-    """Query some texts, each as a whole; every text and retrieved item, with its score."""
-    queries, query_terms = [], []
-    for width in widths:
-        terms = index.term_numbers(shingles(names, width))
-        starts = np.flatnonzero(terms >= 0)
-        rows = bounds.searchsorted(starts, side="right") - 1
-        in_one_text = starts + width <= bounds[rows + 1]
-        queries.append(rows[in_one_text])
-        query_terms.append(terms[starts[in_one_text]])
-
-    for rows, items, scores in index.search(*map(np.concatenate, (queries, query_terms)), 1.0):
-        yield from zip(rows.tolist(), items.tolist(), (scores * thresholds[items]).tolist())
+        if leaks := list(searcher.leaks(_words(batch["text"]))):
+            rows, item_ids, *figures = zip(*leaks)
+            ids = batch["doc_id"].take(list(rows)), pa.array(item_ids, pa.int64())
+            figures = (pa.array(figure, pa.float64()) for figure in figures)
+            yield pa.record_batch([*ids, *figures], ["doc_id", "item_id", *_FIGURES])
+
+
+class _Searcher:
+    """One shard of the items, indexed by their words and by their telling runs."""
+
+    def __init__(self, items: pa.Table, postings: pa.Table, evidence: Evidence) -> None:
+        self._items, self._evidence = items.sort_by("item").combine_chunks(), evidence
+        item, entry, term, weight = (column.to_numpy() for column in postings.columns)
+        keys = self._items["item"].to_numpy().searchsorted(item) << 32 | entry
+        keys, entries = np.unique(keys, return_inverse=True)
+        self._item_of_entry = keys >> 32
+        self._by_word = PrunedIndex(term.view(np.uint64), entries, weight, evidence.min_score)
+
+        telling = [self._telling_runs(item) for item in range(len(items))]
+        owners = np.repeat(np.arange(len(items)), [*map(len, telling)])
+        self._by_run = None
+        if len(owners):
+            self._by_run = PrunedIndex(np.concatenate(telling), owners, np.ones(len(owners)), 1)
+
+    def leaks(self, words: Words) -> Iterator[tuple]:
+        """The row of each text with a leak, the item's id, its score and both overlaps."""
+        names = words.names()
+        for row, retrieved in self._retrieve(names, words.bounds).items():
+            document = Document(names[slice(*words.bounds[row : row + 2])])
+            for item, passages in retrieved.items():
+                starts, scores = zip(*passages)
+                if overlaps := self._evidence.overlaps(*self._parts(item), document, starts):
+                    score = min(max(scores), 1.0) or None
+                    yield row, self._items["item_id"][item].as_py(), score, *overlaps
+
+    def _retrieve(self, names: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, list]]:
+        """By row and item: where each passage starts that retrieves the item, and its score.
+
+        A passage begins every half of its length, so each word is in its own and the one before.
+        """
+        stride, sizes = self._evidence.passage_words // 2, np.diff(bounds)
+        first_passages = offsets(-(-sizes // stride))
+        places = expand(np.zeros_like(sizes), sizes)
+        passages = np.repeat(first_passages[:-1], sizes) + places // stride
+
+        terms = self._by_word.term_numbers(names)
+        known = np.flatnonzero(terms >= 0)
+        again = known[places[known] >= stride]
+        queries = np.concatenate([passages[known], passages[again] - 1])
+        found = self._by_word.search(queries, terms[np.concatenate([known, again])])
+        hits = [(asked, self._item_of_entry[entries], scores) for asked, entries, scores in found]
+        if self._by_run:
+            reach = self._evidence.run_words - 1
+            terms = self._by_run.term_numbers(shingles(names, reach + 1))
+            known = np.flatnonzero((terms >= 0) & (places[reach:] >= reach))
+            found = self._by_run.search(passages[known], terms[known])
+            hits += [(asked, items, 0 * scores) for asked, items, scores in found]
+
+        retrieved = defaultdict(lambda: defaultdict(list))
+        for asked, items, scores in hits:
+            rows = first_passages.searchsorted(asked, side="right") - 1
+            starts = (asked - first_passages[rows]) * stride
+            for row, item, *passage in zip(rows.tolist(), items.tolist(), starts, scores):
+                retrieved[row][item].append(passage)
+        return retrieved
+
+    def _parts(self, item: int) -> list[np.ndarray]:
+        return np.split(self._hashes("words", item), [self._items["n_question"][item].as_py()])
+
+    def _telling_runs(self, item: int) -> np.ndarray:
+        runs = self._hashes("runs", item)
+        if not len(runs):
+            return runs
+        sizes, spreads = map(len, self._parts(item)), self._hashes("spreads", item)
+        return np.unique(runs[self._evidence.are_telling(*sizes, spreads)])
+
+    def _hashes(self, column: str, item: int) -> np.ndarray:
+        return self._items[column][item].values.to_numpy().view(np.uint64)

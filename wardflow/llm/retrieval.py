@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from wardflow.llm.words import expand, ranges_up_to, run_starts
+from wardflow.llm.words import expand, offsets, ranges_up_to, run_starts
 
 BLOCK_ENTRIES = 8
 
 # Bounds are sums in another order than scores, so they may be rounded to slightly less.
 _ROUNDING = 1e-6
 _BOUNDS_AT_ONCE = 1 << 18
+_MINOR_SHARE = 0.45
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,7 @@ class BlockMaxIndex:
 
     def term_numbers(self, words: np.ndarray) -> np.ndarray:
         """The number of each word among the terms, or -1 if no entry has it."""
-        numbers = self.terms.searchsorted(words)
-        return np.where(self.terms.take(numbers, mode="clip") == words, numbers, -1)
+        return _numbers_among(self.terms, words)
 
     def search(
         self, queries: np.ndarray, terms: np.ndarray, threshold: float
@@ -110,3 +110,57 @@ class BlockMaxIndex:
 
     def _entry_at(self, cursors: np.ndarray) -> np.ndarray:
         return self.entries.take(cursors, mode="clip")
+
+
+class PrunedIndex:
+    """Gives what a `BlockMaxIndex` would, without walking the long lists of common terms.
+
+    The commonest terms of an entry, up to a share of the threshold, are left out of the lists, as
+    in MaxScore (Turtle and Flood, "Query evaluation: strategies and optimizations", 1995). WAND
+    finds the entries whose other terms make up the rest, and only their scores are completed.
+    """
+
+    def __init__(
+        self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray, threshold: float
+    ) -> None:
+        self.terms, numbers, spread = np.unique(terms, return_inverse=True, return_counts=True)
+        order = np.lexsort((numbers, -spread[numbers], entries))
+        numbers, entries, weights = numbers[order], entries[order], weights[order]
+        totals = np.bincount(entries, weights)
+        so_far = weights.cumsum() - (totals.cumsum() - totals)[entries]
+        is_minor = so_far <= _MINOR_SHARE * np.minimum(threshold, totals[entries])
+
+        self._threshold = threshold
+        self._minor_terms, self._minor_weights = numbers[is_minor], weights[is_minor]
+        self._n_minor = np.bincount(entries[is_minor], minlength=len(totals))
+        self._first_minor = offsets(self._n_minor)
+        self._needed = threshold - np.bincount(entries, weights * is_minor)
+        scaled = weights / self._needed[entries]
+        self._major = BlockMaxIndex.build(numbers[~is_minor], entries[~is_minor], scaled[~is_minor])
+        self._major_numbers = self._major.term_numbers(np.arange(len(self.terms)))
+
+    def term_numbers(self, words: np.ndarray) -> np.ndarray:
+        return _numbers_among(self.terms, words)
+
+    def search(
+        self, queries: np.ndarray, terms: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Like `BlockMaxIndex.search`, at the threshold for which the index was built."""
+        major = self._major_numbers[terms]
+        hits = list(self._major.search(queries[major >= 0], major[major >= 0], 1 - _ROUNDING))
+        if not hits:
+            return
+        found, entries, shares = map(np.concatenate, zip(*hits))
+        postings = expand(self._first_minor[entries], self._n_minor[entries])
+        owners = np.repeat(np.arange(len(found)), self._n_minor[entries])
+        asked = np.sort(queries * len(self.terms) + terms)
+        wanted = found[owners] * len(self.terms) + self._minor_terms[postings]
+        present = self._minor_weights[postings] * (_numbers_among(asked, wanted) >= 0)
+        scores = shares * self._needed[entries] + np.bincount(owners, present, len(found))
+        passes = scores >= self._threshold
+        yield found[passes], entries[passes], scores[passes]
+
+
+def _numbers_among(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    numbers = ordered.searchsorted(values)
+    return np.where(ordered.take(numbers, mode="clip") == values, numbers, -1)
