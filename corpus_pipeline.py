@@ -2,7 +2,8 @@
 
 A stage takes a session, the documents that the stage before it kept, and the input folder, in
 which it finds labels and benchmark items. All but the last return the columns they were given.
-Each stage treats nulls, repeated rows and empty tables as its operator documents.
+Every stage reads whole texts, however long, and turns an empty table into an empty one. No other
+column is read or changed, whatever its name, unless the stage says so.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,31 +18,47 @@ from wardflow.workspace import new_folder, release
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rules learned from the folder's labelled documents reject."""
+    """Drop the documents that the rules learned from the folder's labelled documents reject.
+
+    A null text is scored as an empty one, and a score right on the threshold stays. Each row is
+    judged by its text alone, so repeated rows and rows without an id are like any other.
+    """
     return jobs.fit_quality_model(spark, sf_dir).keep_acceptable(docs)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the smallest id."""
+    """Of each class of exact and near copies, keep the document with the smallest id.
+
+    Null and blank texts are one class. Of rows with the same id one stays, and all rows without.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts hold none. Rows with the same id, or without one, stay or go together.
+    """
     return drop_contaminated(docs, jobs.benchmark_items(spark, sf_dir))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by placeholders, and count `n_chars` anew."""
+    """Replace personal data and secrets by placeholders, and count `n_chars` anew.
+
+    Every row stays, and a null text stays null. Overlapping spans give one placeholder.
+    """
     redacted = PiiModel.from_made_up_examples(spark).redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each `doc_id` its token `ids`, the text that they are `decoded` to, and `n_tokens`."""
+    """Give each `doc_id` its token `ids`, the text that they are `decoded` to, and `n_tokens`.
+
+    Every row gives one, also if its id is null or repeated. A null or blank text has no tokens.
+    """
     vocabulary = bpe.Vocabulary.load()
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    return decoded.drop("packed_ids").withColumn("n_tokens", F.size("ids").cast("long"))
+    return decoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
