@@ -1,11 +1,14 @@
 """The corpus pipeline, on made-up documents with one planted case for each stage."""
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, prose, write_corpus
+from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns, write_corpus
 from tests.support import bag
 from wardflow.llm import bpe, tables
 
 ITEM = prose(7000, 40)
+INNER_NAMES = "score predicted variant class_id count row leaky_id spans words kind ids".split()
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
@@ -31,14 +34,23 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert bag([(row.doc_id, *row.ids) for row in rows]) == bag(expected)
 
 
-def test_stages_keep_the_columns_of_odd_documents(spark, tmp_path):
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, stage):
     rows = [(n or None, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
+    rows.append(rows[3])
     data_dir = write_corpus(spark, tmp_path, documents=rows)
-    docs = tables.read(spark, data_dir, "documents")
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = stage(spark, docs, data_dir)
+    docs = with_clashing_columns(tables.read(spark, data_dir, "documents"), *INNER_NAMES)
+    kept = stage(spark, docs, data_dir)
+    result = kept.collect()
+    # Documents 1 and 2 are both blank, and document 3 comes twice.
+    dropped = bag([(2,), (3,)] if name == "near_duplicates" else [])
+    assert bag([row[:1] for row in result]) == bag([row[:1] for row in rows]) - dropped
+    if name == "tokens":
+        assert all((row.n_tokens == 0) == (row.doc_id in (None, 1, 2)) for row in result)
+    else:
         assert kept.dtypes == docs.dtypes
-        assert len(kept.collect()) == len(rows) - (name == "near_duplicates")
+        assert all(row[:2] == rows[row.doc_id or 0][:2] for row in result)
+        assert {value for row in result for value in row[5:]} == {"mine"}
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):
