@@ -8,7 +8,14 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.support import DOCS, ODD_TEXTS, numbered, prose, with_clashing_columns
+from tests.llm.support import (
+    DOCS,
+    ODD_TEXTS,
+    numbered,
+    prose,
+    runs_without_python,
+    with_clashing_columns,
+)
 from tests.support import bag, frame, plan_of, with_settings
 from wardflow.llm import bpe, jobs, tables
 
@@ -46,16 +53,18 @@ def test_tables_without_words(spark, vocabulary, texts):
     assert sorted(map(tuple, decoded.collect())) == [(n, [], "") for n in range(len(texts))]
 
 
-def test_decoding_skips_unknown_ids_and_needs_no_shuffle(strained, vocabulary):
-    rows = [(1, [-1, 49407, None, 10**6, 320]), (1, None)]
+def test_decoding_skips_unknown_ids(strained, vocabulary):
+    rows = [(1, [-1, 49407, None, *[10**6] * 40, 320]), (1, None)]
     decoded = bpe.decode(frame(strained, "doc_id long, ids array<int>", rows), vocabulary)
-    assert [row.decoded for row in decoded.collect()] == ["<|endoftext|> a</w>", ""]
-    assert "hashpartitioning" not in plan_of(decoded)
+    assert sorted(row.decoded for row in decoded.collect()) == ["", "<|endoftext|> a</w>"]
 
 
-def test_encoding_and_decoding_share_one_python_step(spark, vocabulary):
-    decoded = bpe.decode(bpe.encode(numbered(spark, ["a b"]), vocabulary), vocabulary)
-    assert plan_of(decoded).count("Arrow") == 1
+def test_decoding_within_blocks_needs_neither_python_nor_a_shuffle(strained, vocabulary):
+    encoded = bpe.encode(numbered(strained, ["a b", None]), vocabulary)
+    decoded = bpe.decode(encoded, vocabulary, within="block")
+    assert runs_without_python(decoded)
+    assert plan_of(decoded).count("hashpartitioning") == plan_of(encoded).count("hashpartitioning")
+    assert sorted(decoded.collect()) == [(0, [320, 321], "a</w> b</w>"), (1, [], "")]
 
 
 def test_ids_in_and_beyond_the_range_of_surrogates(spark, vocabulary):

@@ -10,7 +10,7 @@ meet it. To keep the join small, it carries blocks of documents and not single w
 3. The answers are joined to the blocks, which stay where they are, and laid out by position.
 
 Beyond two billion words, the blocks are salted over several word tables. That bounds how many
-blocks the bucket of a common word hears from, and no stage runs more than one Python step.
+blocks the bucket of a common word hears from, and only packed data come back from Python.
 """
 
 import json
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wardflow.llm.expressions import WHITE_SPACE_CHARS, let, or_empty
-from wardflow.llm.words import expand, give_back_memory, offsets, ranges_up_to
+from wardflow.llm.words import give_back_memory, offsets, ranges_up_to
 from wardflow.session import shuffle_partitions, temporary_defaults
 from wardflow.workspace import materialize, materialize_kinds, release
 
@@ -48,9 +48,8 @@ _BLOCK_ROWS = """
     bucket int, words binary"""
 _BATCH_BYTES = 2 * 2**20
 _MESSAGES_AT_ONCE = 64
-_TOKENS_AT_ONCE = 100_000
 # A row costs far more than a lookup, so this many ids share a row, each with a join of its own.
-_TOKENS_PER_ROW = 8
+_TOKENS_PER_ROW = 16
 
 # An answer spells each id as one character, which takes half the shuffle of an array of numbers.
 # Characters begin after the space that parts the words, and skip the surrogates.
@@ -89,9 +88,10 @@ class Vocabulary:
         return max(self.ids.values())
 
     def pieces(self, spark: SparkSession) -> DataFrame:
-        """The `piece` of each `id`, special tokens included."""
-        table = pa.table({"id": pa.array(self.ids.values(), pa.int32()), "piece": list(self.ids)})
-        return spark.createDataFrame(table)
+        """The `piece` of each `id`, special tokens included, and that id `packed` in 4 bytes."""
+        ids = pa.array(self.ids.values(), pa.int32())
+        packed = [number.to_bytes(4, "little") for number in self.ids.values()]
+        return spark.createDataFrame(pa.table({"id": ids, "piece": [*self.ids], "packed": packed}))
 
 
 def encode(
@@ -103,6 +103,8 @@ def encode(
 ) -> DataFrame:
     """Per row of `docs`: its `doc_id` and the `ids` of its whole `text`, with no tokens added.
 
+    The rows are partitioned by their `block`, which `decode` can make use of.
+
     A null or blank text has no ids. Null and repeated ids are fine, other columns are ignored, and
     an empty table gives no rows. A task holds about `block_words` words at once, or one document
     if that is longer. `table_blocks` blocks share a word table. Neither changes the result.
@@ -122,48 +124,53 @@ def encode(
     by_bucket = F.sort_array(F.collect_list(F.struct("bucket", "answer")))["answer"]
     answered = answers.groupBy("block").agg(by_bucket.alias("answers"))
     joined = blocks.join(answered.hint("merge"), "block")
-    spelled = joined.select(F.inline(_laid_out(F.col("documents"), F.col("answers"))))
-    return spelled.select("doc_id", _as_ids(F.col("spelled"), vocabulary.highest_id).alias("ids"))
+    spelled = joined.select("block", F.inline(_laid_out(F.col("documents"), F.col("answers"))))
+    ids = _as_ids(F.col("spelled"), vocabulary.highest_id)
+    return spelled.select("doc_id", ids.alias("ids"), "block")
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary, *, pack_ids: bool = False) -> DataFrame:
+def decode(
+    encoded: DataFrame, vocabulary: Vocabulary, *, pack_ids: bool = False, within: str | None = None
+) -> DataFrame:
     """Per row: `doc_id`, `ids`, and as `decoded` their pieces, joined by spaces.
 
-    `pack_ids` adds `packed_ids`: little-endian 32-bit integers, as trainers read them.
+    Special tokens stay, ids outside the vocabulary give nothing, and null `ids` are none. With
+    `pack_ids`, the known `ids` come back as little-endian 32-bit integers, as trainers read them.
 
-    Special tokens stay, ids outside the vocabulary give nothing, and null `ids` are none. The
-    vocabulary is broadcast, so a row's tokens stay together and in order, and no shuffle is needed.
+    The vocabulary is broadcast, and all of this runs in the JVM. Nothing is shuffled if the rows
+    are regrouped `within` a column by which they are partitioned, such as the `block` of `encode`.
     """
-    places = range(_TOKENS_PER_ROW)
-    n_tokens = F.greatest(F.size("ids"), F.lit(0))
-    starts = F.sequence(F.lit(0), F.greatest(n_tokens - 1, F.lit(0)), F.lit(_TOKENS_PER_ROW))
-    tokens = encoded.select("doc_id", "ids", F.explode(starts).alias("start")).select(
-        F.col("doc_id").cast("long"),
-        "start",
-        n_tokens.alias("n_tokens"),
-        *(F.get("ids", F.col("start") + place).alias(f"id_{place}") for place in places),
+    places, key = range(_TOKENS_PER_ROW), ["row", *filter(None, [within]), "doc_id"]
+    last = F.greatest(F.size("ids") - 1, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(_TOKENS_PER_ROW))).alias("start")
+    numbered = encoded.withColumn("row", F.monotonically_increasing_id())
+    tokens = numbered.select(*key, "ids", starts).withColumns(
+        {f"id_{place}": F.get("ids", F.col("start") + place) for place in places}
     )
     pieces = materialize(vocabulary.pieces(encoded.sparkSession))
     for place in places:
-        named = pieces.toDF(f"id_{place}", f"piece_{place}")
+        named = pieces.toDF(*(f"{name}_{place}" for name in pieces.columns))
         tokens = tokens.join(F.broadcast(named), f"id_{place}", "left")
-    joined = tokens.select(
-        "doc_id",
-        "start",
-        "n_tokens",
-        F.array(*(F.col(f"id_{place}").cast("int") for place in places)).alias("ids"),
-        F.concat_ws(" ", *(f"piece_{place}" for place in places)).alias("pieces"),
-    )
-    columns = "doc_id long, ids array<int>, decoded string" + pack_ids * ", packed_ids binary"
-    return joined.mapInArrow(partial(_gather, pack_ids=pack_ids), columns)
+
+    text = F.concat_ws(" ", *(f"piece_{place}" for place in places))
+    if pack_ids:
+        # Spark joins an array of texts, but none of binaries. Neither cast changes a byte.
+        ids = F.concat_ws("", *(F.col(f"packed_{place}").cast("string") for place in places))
+        all_ids = F.concat_ws("", "runs.ids").cast("binary")
+    else:
+        ids, all_ids = F.when(F.col("start") == 0, F.col("ids")), F.col("runs")[0]["ids"]
+    runs = tokens.select(*key, F.struct("start", text.alias("text"), ids.alias("ids")).alias("run"))
+    whole = runs.groupBy(key).agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    decoded = F.concat_ws(" ", F.array_remove("runs.text", ""))
+    return whole.select("doc_id", all_ids.alias("ids"), decoded.alias("decoded"))
 
 
 def _split(text: Column) -> Column:
-    """The words of a text. Splitting at one plain character spares the regular expression."""
+    """The words of a text, and empty ones, which have no ids. This needs no regular expression."""
     text = or_empty(text)
     for character in WHITE_SPACE_CHARS.strip(" "):
         text = F.replace(text, F.lit(character), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    return F.split(text, " ")
 
 
 def _form_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
@@ -182,10 +189,10 @@ def _form_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterato
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.Table]:
-    """Whole documents, until they have `block_words` words. A blank one counts as a word."""
+    """Whole documents, until they have `block_words` words."""
     waiting, n_words = [], 0
     for batch in batches:
-        sizes = batch["words"].value_lengths().to_numpy() + 1
+        sizes = batch["words"].value_lengths().to_numpy()
         for start, end in ranges_up_to(sizes, block_words // 8 + 1):
             waiting.append(batch[start:end])
             n_words += sizes[start:end].sum()
@@ -290,37 +297,5 @@ def _as_ids(spelled: Column, highest_id: int) -> Column:
     return F.when(spelled != "", ids).otherwise(F.array())
 
 
-def _gather(batches: Iterator[pa.RecordBatch], pack_ids: bool) -> Iterator[pa.RecordBatch]:
-    """Fold consecutive rows back into documents. The last of a batch may go on in the next."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["start"].to_numpy() == 0)
-        if len(starts) and sum(map(len, waiting)) * _TOKENS_PER_ROW >= _TOKENS_AT_ONCE:
-            yield _fold(pa.concat_batches([*waiting, batch[: starts[-1]]]), pack_ids)
-            waiting, batch = [], batch[starts[-1] :]
-        waiting.append(batch)
-    if waiting:
-        yield _fold(pa.concat_batches(waiting), pack_ids)
-
-
-def _fold(rows: pa.RecordBatch, pack_ids: bool) -> pa.RecordBatch:
-    starts = rows["start"].to_numpy()
-    bounds = np.append(np.flatnonzero(starts == 0), len(starts))
-    firsts = bounds[:-1]
-    if not np.array_equal(starts, _TOKENS_PER_ROW * expand(np.zeros_like(firsts), np.diff(bounds))):
-        raise RuntimeError("The join with the vocabulary did not keep the order of the tokens.")
-
-    n_tokens = rows["n_tokens"].to_numpy()[firsts]
-    ids = _lists(n_tokens, rows["ids"].flatten().take(expand(firsts * _TOKENS_PER_ROW, n_tokens)))
-    has_pieces = pc.binary_length(rows["pieces"]).to_numpy() > 0
-    pieces = _lists(np.diff(offsets(has_pieces)[bounds]), rows["pieces"].filter(has_pieces))
-    decoded = pc.binary_join(pieces, pa.scalar(" ", rows["pieces"].type))
-    columns = {"doc_id": rows["doc_id"].take(firsts), "ids": ids, "decoded": decoded}
-    if pack_ids:
-        flat = ids.values.fill_null(-1).to_numpy().astype("<i4")
-        columns["packed_ids"] = [row.tobytes() for row in np.split(flat, offsets(n_tokens)[1:-1])]
-    return pa.record_batch(columns)
-
-
 def _lists(lengths: Iterable[int], values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), values)

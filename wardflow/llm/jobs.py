@@ -161,10 +161,10 @@ def encode_and_decode(
     """Encode every document, decode it again, and digest both the ids and the decoded text."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file)
     encoded = bpe.encode(tables.read(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary, pack_ids=True).select(
+    return bpe.decode(encoded, vocabulary, pack_ids=True, within="block").select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
