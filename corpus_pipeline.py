@@ -57,7 +57,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row gives one, also if its id is null or repeated. A null or blank text has no tokens.
     """
     vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, within="block")
     return decoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
