@@ -9,7 +9,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, numbered, prose, with_clashing_columns, write_corpus
 from tests.support import bag, frame
 from wardflow.llm import jobs, tables
-from wardflow.llm.language import LanguageModel
+from wardflow.llm.language import WINDOW_BYTES, LanguageModel, _draw_windows
 
 # Both languages are made up.
 SYLLABLES = {"aa": ("ka", "lo", "mi", "tor"), "bb": ("zü", "ña", "che", "vy")}
@@ -53,6 +53,44 @@ def test_the_whole_text_decides(model):
     assert model.predict(pa.array(texts)).field("lang_pred").to_pylist() == ["bb", "aa"]
 
 
+def by_plain_loops(model, text):
+    """The probability of each language, one window, filter and position at a time."""
+    data = [*text.encode(), *[256] * (WINDOW_BYTES + 3)]
+    size, evidence = len(text.encode()), 0
+    for start in range(0, size, WINDOW_BYTES):
+        logits = model.output_bias.astype(float)
+        for weights, bias, output in zip(model.filters.T, model.filter_bias, model.output):
+            peak = max(
+                np.concatenate([model.embedding[byte] for byte in data[at : at + 4]]) @ weights
+                for at in range(start, start + WINDOW_BYTES)
+            )
+            logits += max(peak + bias, 0) * output
+        evidence += logits * min(size - start, WINDOW_BYTES) / size
+    return np.exp(evidence) / np.exp(evidence).sum()
+
+
+def test_predictions_equal_plain_loops(spark, model):
+    unsure = replace(model, output=model.output / 20)
+    texts = ["k", "zü", "é" * 64, "é" * 65, f"{text_in('aa', 1, 30)} {text_in('bb', 2, 20)}"]
+    for row in unsure.identify(numbered(spark, texts)).collect():
+        likelihood = by_plain_loops(unsure, row.text)
+        assert row.lang_pred == model.languages[likelihood.argmax()]
+        assert row.score == pytest.approx(likelihood.max(), abs=1e-5) and row.score < 0.99
+
+
+def test_every_language_is_learned_however_its_texts_repeat(spark):
+    rows = [(text_in("aa", n, 5), "aa") for n in range(300)]
+    rows += [("zü ña", "bb")] * 20_000 + [("word", "cc")]
+    learned = LanguageModel.fit(frame(spark, LABELLED, rows), max_texts=3, steps=2)
+    assert learned.languages == ("aa", "bb", "cc")
+
+
+def test_training_windows_come_from_the_whole_text():
+    text = "".join(letter * 10_000 for letter in "abcdefghij")
+    [drawn] = _draw_windows([pa.record_batch({"lot": [1], "text": [text]})], count=200)
+    assert set(np.frombuffer(drawn["windows"][0].as_py(), np.int16)) == set(text.encode())
+
+
 def test_odd_and_repeated_rows(strained, model):
     docs = with_clashing_columns(numbered(strained, ODD_TEXTS * 2), "score", "lang_pred")
     rows = sorted(model.identify(docs).collect())

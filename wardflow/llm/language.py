@@ -8,14 +8,14 @@ needs no shuffle: every window of a text is scored, and their log-probabilities
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.sampling import lot
 from wardflow.llm.words import SLICE_BYTES, expand, offsets, ranges_up_to
 
 UNDETERMINED = "und"
@@ -27,7 +27,7 @@ EMBEDDING_SIZE = 8
 _LETTER = r"\p{L}"
 _PADDING = 256
 _REACH = max(FILTER_WIDTHS)
-_EXCERPT_CHARS = 4 * WINDOW_BYTES
+_PADDED_BYTES = WINDOW_BYTES + _REACH - 1
 _BATCH_WINDOWS = 32
 _LEARNING_RATE = 0.02
 
@@ -49,16 +49,18 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from `text` and `lang` of a sample that is spread evenly over the languages.
 
-        The sample is one excerpt from each of at most `max_texts` distinct texts. Rows without a
-        language or a letter teach nothing; without any others, every text is undetermined.
+        The sample is at most `max_texts` distinct texts, and at least one of every language. Each
+        training window is drawn afresh from anywhere in a whole text. Rows without a language or a
+        letter teach nothing; without any others, every text is undetermined.
         """
-        sample = _excerpts(labelled, max_texts).collect()
-        languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
+        drawn = _training_windows(labelled, max_texts, steps * _BATCH_WINDOWS).toArrow()
+        languages, labels = np.unique(drawn["lang"].to_pylist(), return_inverse=True)
         random = np.random.default_rng(seed)
         model = cls._untrained(tuple(languages.tolist()), random)
         if len(languages) > 1:
-            windows, owners, _ = _windows(pa.array([row.text for row in sample], pa.string()))
-            model._train(windows, labels[owners], steps, random)
+            windows = np.frombuffer(b"".join(drawn["windows"].to_pylist()), np.int16)
+            windows = windows.reshape(-1, _PADDED_BYTES)
+            model._train(windows, labels.repeat(len(windows) // len(labels)), steps, random)
         return model
 
     @classmethod
@@ -71,7 +73,8 @@ class LanguageModel:
         """Add, or replace, `lang_pred` and its probability `score` for each row's whole `text`.
 
         A text that is null or has no letter is `und` with score 0. Of equally likely languages,
-        the first in alphabetical order wins. Other columns and repeated rows pass through.
+        the first in alphabetical order wins. Other columns and repeated rows pass through, and an
+        empty table stays empty.
         """
 
         @F.arrow_udf("struct<lang_pred: string, score: double>")
@@ -166,25 +169,49 @@ class LanguageModel:
                 weight -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
-def _excerpts(labelled: DataFrame, max_texts: int) -> DataFrame:
-    """At most `max_texts` rows of `lang` and an excerpt, taken from anywhere in its `text`."""
-    counts = labelled.where(F.col("lang").isNotNull()).groupBy("lang").count().take(max_texts + 1)
-    if len(counts) > max_texts:
+def _training_windows(labelled: DataFrame, max_texts: int, n_windows: int) -> DataFrame:
+    """About `n_windows` windows, as rows of `lang` and the `windows` of one text each.
+
+    Each distinct text draws one lot, and every language keeps its lowest.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64("text"), 1).alias("lot")
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    lots = usable.select("lang", lot).distinct()
+    languages = lots.groupBy("lang").agg(F.count("*"), F.min("lot")).take(max_texts + 1)
+    if len(languages) > max_texts:
         raise ValueError(f"A sample of {max_texts} texts cannot cover all the languages.")
-    rows_of = F.create_map(*(F.lit(value) for row in counts for value in row))
-    rank = lot("text") * rows_of.cast("map<string, long>")[F.col("lang")]
-    spare = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))
-    start = 1 + (lot(F.length("text"), "text") * (spare + 1)).cast("int")
+
+    quota = max_texts // max(len(languages), 1)
+    limits = {lang: max((2**63 - 1) * min(quota, n) // n, least) for lang, n, least in languages}
+    limit = F.create_map(*(F.lit(value) for entry in limits.items() for value in entry))
+    sample = usable.where(lot <= limit.cast("map<string, long>")[F.col("lang")])
+    n_texts = sum(min(quota, n) for _, n, _ in languages)
+    draw = partial(_draw_windows, count=-(-n_windows // max(n_texts, 1)))
     return (
-        labelled.where((rank * len(counts) < max_texts) & F.col("text").rlike(_LETTER))
-        .select(rank, "lang", F.substring("text", start, _EXCERPT_CHARS))
-        .toDF("rank", "lang", "text")
+        sample.select("lang", lot, "text")
         .distinct()
-        .orderBy("rank", "lang", "text")
+        .mapInArrow(draw, "lang string, lot long, windows binary")
+        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
+        .orderBy("turn", "lang")
         .limit(max_texts)
     )
 
 
+def _draw_windows(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Replace each text by `count` windows that may start at any of its bytes."""
+    for batch in batches:
+        drawn = []
+        for lot, text in zip(batch["lot"].tolist(), batch["text"]):
+            data = np.frombuffer(text.as_buffer(), np.uint8)
+            n_starts = max(len(data) - WINDOW_BYTES, 0) + 1
+            starts = np.random.default_rng(lot).integers(n_starts, size=(count, 1))
+            places = starts + np.arange(_PADDED_BYTES)
+            windows = data.take(places, mode="clip").astype(np.int16)
+            windows[places >= len(data)] = _PADDING
+            drawn.append(windows.tobytes())
+        yield batch.drop_columns("text").append_column("windows", pa.array(drawn, pa.binary()))
+
+
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts into padded windows; also return each window's text and its number of bytes.
 
@@ -198,11 +225,10 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     into_text = expand(np.zeros_like(counts), counts) * WINDOW_BYTES
     remaining = sizes[owners] - into_text
 
-    length = WINDOW_BYTES + _REACH - 1
-    padded = np.concatenate([data, np.zeros(length, np.uint8)]).astype(np.int16)
+    padded = np.concatenate([data, np.zeros(_PADDED_BYTES, np.uint8)]).astype(np.int16)
     starts = offsets(sizes)[owners] + into_text
-    windows = np.lib.stride_tricks.sliding_window_view(padded, length)[starts]
-    windows[np.arange(length) >= remaining[:, None]] = _PADDING
+    windows = np.lib.stride_tricks.sliding_window_view(padded, _PADDED_BYTES)[starts]
+    windows[np.arange(_PADDED_BYTES) >= remaining[:, None]] = _PADDING
     return windows, owners, np.minimum(remaining, WINDOW_BYTES)
 
 
