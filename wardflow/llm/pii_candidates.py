@@ -22,7 +22,7 @@ CUES = {
     "phone": "phone|telephone|tel|call|mobile|cell|fax",
     "ssn": "ssn|social|taxpayer|insurance",
     "iban": "iban|account|bank|transfer",
-    "secret": "password|passwd|pwd|secret|token|key|apikey|bearer|auth",
+    "secret": "password|passwd|passcode|passphrase|pwd|secret|token|key|apikey|bearer|auth",
 }
 KINDS = tuple(CUES)
 
@@ -35,6 +35,9 @@ HARMLESS_CUES = (
 CONTEXT_CHARS = 24
 
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
+# What may stand between the name of a setting and its value.
+_ASSIGNMENT = r"""["']?(?: ?[=:]| is| was)? ?["']?"""
 
 
 def passes_luhn(value: Column) -> Column:
@@ -95,7 +98,15 @@ GENERATORS = (
     Generator("iban", "[0-9]", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
     Generator("secret", "[0-9]", r"(?<![\w+-])(?=[A-Za-z_+-]*+[0-9])[\w+-]{16,}+={0,2}"),
     Generator("secret", "A[KS]IA", r"(?<![A-Z0-9])A[KS]IA[A-Z0-9]{16}(?![A-Z0-9])"),
-    Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[^\s"'=:,;]{6,}+"""),
+    Generator("secret", "/", r"(?<![\w+/.:-])(?=[A-Za-z0-9+]*+/)[A-Za-z0-9+/]{24,}+={0,2}"),
+    Generator("secret", "-----BEGIN ", rf"-----BEGIN {_KEY_LABEL}[^-]*+-----END {_KEY_LABEL}"),
+    Generator(
+        "secret",
+        "(?i)pass|secret|token|key",
+        r"""(?i)(?<=(?:password|passcode|passphrase|secret|token|key) (?:is|was) ["']?)"""
+        r"""[^\s"',;]{3,}[^\s"',;.]""",
+    ),
+    Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[^\s"'=:,;]{5,}[^\s"'=:,;.]"""),
     Generator("ip", "[=:]", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
 )
 
@@ -148,11 +159,15 @@ def _with_features(match: Column) -> Column:
         F.length(F.regexp_extract(value, "^[0-9]*", 0)),
         F.length(F.regexp_extract(F.reverse(value), "^[0-9]*", 0)),
         value.startswith("0"),
+        value.rlike(r"^[(\[]?\p{L}[\p{Ll}-]*+[)\]!?]*+\z"),
+        (occurrences(value, "[A-Z]") * 5 > F.length(value)) & value.rlike("[a-z]"),
         passes_luhn(value),
     ]
     context_features = [
         F.coalesce(*(F.when(kind == name, announced_by(cues)) for name, cues in CUES.items())),
         announced_by(HARMLESS_CUES),
+        before.rlike(rf"(?i)(?<!\p{{L}})(?:{CUES['secret']}){_ASSIGNMENT}\z"),
+        before.rlike(r"""(?i)(?:password|passwd|pwd)["']? ?[=:] ?["']?\z"""),
         before.rlike(r"(?:[\p{L}\d+]|\d[ .:/)-]{1,2})\z"),
         F.left(match["after"], F.lit(2)).rlike(r"^(?:[\p{L}\d@]|[ .:/-]\d)"),
     ]

@@ -27,6 +27,13 @@ _SECRET_CUES = 'token = "|TOKEN = "|api_key=|secret: |Bearer |password=|PASSWORD
 _NUMBER_CUES = "|||order |invoice no. |serial |tracking |ref: |part |total "
 _CARD_SHAPES = "################|#### #### #### ####|####-####-####-####|####.####.####.####"
 _DIGESTS = "|".join(digit * length for digit in "%$" for length in (18, 32, 40, 64))
+_SPOKEN_CUES = "my password is |the passcode was |the secret is |her token is |the key is "
+_SLASHED = "|".join(f"{'*' * n}/{'*' * 7}{sign}{'*' * 18}" for n in (3, 13, 30) for sign in "/+*")
+_KEY_BLOCKS = "|".join(
+    f"-----BEGIN {kind}PRIVATE KEY-----\n{lines}-----END {kind}PRIVATE KEY-----"
+    for kind, lines in (("", "*" * 40 + "\n"), ("RSA ", ("*" * 31 + "/" + "*" * 32 + "\n") * 3))
+)
+_PLAIN_WORDS = "~~~~|~~~~~~|~~~~~~~~~~|^~~~~~~|~~~~-~~~~~~|~~~~~~~?"
 
 # Kind, shapes, and phrases before the value. Alternatives are separated by bars and may be empty.
 _FAMILIES = (
@@ -43,6 +50,12 @@ _FAMILIES = (
     ("secret", f"{_DIGESTS}|#{'*' * 23}|#{'*' * 39}", _SECRET_CUES),
     ("secret", f"AKIA{'&' * 16}|ASIA{'&' * 16}|~~~_#{'*' * 35}|~~-#{'*' * 31}", "|||key "),
     ("secret", "********|~~~~~~#|^~~~~~##!|************|~~~~~~~~~", 'password: |pwd=|passwd = "'),
+    ("secret", "~~~~~~##|^~~~~~##!|~~~#~~~#|######|#*******|^~~~^~~~####", _SPOKEN_CUES),
+    ("secret", _SLASHED, "||" + _SECRET_CUES),
+    ("secret", _KEY_BLOCKS, "|key: "),
+    (_HARMLESS, _PLAIN_WORDS, _SPOKEN_CUES),
+    (_HARMLESS, _PLAIN_WORDS, "key ~~~~~: |secret ~~~~~: |token of ~~~~: |the key: |secret: "),
+    (_HARMLESS, "~~~/~~~~~/~~~~~~~/~~~~~~~~~#|~~~/~~~~/~~~~/^~~~~~^~~~~~~~~", "|in |key file "),
     (_HARMLESS, "#######|#########|##########|############|#############|##|####", _NUMBER_CUES),
     (_HARMLESS, "####-##-##|##.##.####|##/##/####|####-####|##:##:##|####-##-## ##:##", "|date: "),
     (_HARMLESS, "### ### ###|## ### ###|#####.##|##.######|+#.###|+## ###", "||total |population "),
