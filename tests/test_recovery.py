@@ -30,6 +30,8 @@ from wardflow.schemas import (
 from wardflow.sources.database import Database
 
 TABLES = with_free_visit_ids(awkward_tables(seed=2))
+# These have no visits and wait for admission again, so they are archived and then restored.
+TABLES["patients"] += [(number, None, None, None, None, 1) for number in range(101, 111)]
 ON_A_DATABASE = (stock.operate_pharmacy, intake.admit_patients, upkeep.enforce_constraints)
 
 
