@@ -3,8 +3,8 @@
 A template declares the markers around a turn, whose turns are trained on, and which role may follow
 which. The last is a finite-state machine whose state is the role that has just spoken.
 
-A conversation is handled in parts of up to 1,024 turns, so that a very long one is spread over
-many tasks. Only one small row per part meets the others, to pass on the machine's state.
+A usual conversation is one row, and its texts are shuffled once. A very long one is cut into parts
+of up to 1,024 turns. Only one small row per part meets the others, to pass on the machine's state.
 """
 
 from collections.abc import Mapping
@@ -115,7 +115,7 @@ def format_conversations(turns: DataFrame, template: Template | None = None) ->
 
     `turns` are ordered by `turn` with nulls last, then by `role` and `text`, which are empty where
     null. Repeated rows are repeated turns, rows without a `conv_id` are one conversation, and other
-    columns are ignored.
+    columns are ignored. An empty table gives no rows.
     """
     template = template or Template()
     block = F.coalesce(F.shiftright(F.col("turn").cast("long"), PART_BITS), F.lit(_LAST_BLOCK))
@@ -127,14 +127,16 @@ def format_conversations(turns: DataFrame, template: Template | None = None) ->
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    parts = _in_pieces(turns).groupBy(*_PART)
-
-    def in_order(*columns: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct("turn", *columns)))
-
-    verdicts = _run_machine(parts.agg(in_order("role")["role"].alias("roles")), template)
-    segments = F.flatten(F.transform(in_order("role", "text"), lambda t: template.segments(t)))
-    return lookup(parts.agg(segments.alias("segments")), verdicts, _PART).select(
+    blocks = turns.groupBy(*_BLOCK).count().groupBy("conversation")
+    is_long = ((F.count("*") > 1) | (F.max("count") > 1 << PART_BITS)).alias("is_long")
+    long_ones, found = materialize_measured(blocks.agg(is_long).where("is_long"), n=F.count("*"))
+    if not found["n"]:
+        parts = _whole(turns, template)
+    else:
+        short, long = (turns.join(long_ones, "conversation", how) for how in ("anti", "semi"))
+        parts = _whole(short, template).unionByName(_in_parts(long, template))
+    segments = F.flatten(F.transform("turns", lambda turn: template.segments(turn)))
+    return parts.withColumn("segments", segments).select(
         "conversation.conv_id",
         "part",
         "n_parts",
@@ -145,6 +147,27 @@ def format_conversations(turns: DataFrame, template: Template | None = None) ->
     )
 
 
+def _whole(turns: DataFrame, template: Template) -> DataFrame:
+    """Conversations of one part. The machine runs where their `turns` already are."""
+    parts = turns.groupBy("conversation").agg(
+        F.min("block").alias("block"),
+        F.lit(0).alias("piece"),
+        _in_order("role", "text").alias("turns"),
+    )
+    return _run_machine(parts.withColumn("roles", F.col("turns.role")), template, "turns")
+
+
+def _in_parts(turns: DataFrame, template: Template) -> DataFrame:
+    """Long conversations, whose `turns` must not meet in one task. Their verdicts are joined."""
+    parts = _in_pieces(turns).groupBy(*_PART)
+    verdicts = _run_machine(parts.agg(_in_order("role")["role"].alias("roles")), template)
+    return lookup(parts.agg(_in_order("role", "text").alias("turns")), verdicts, _PART)
+
+
+def _in_order(*columns: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("turn", *columns)))
+
+
 def _in_pieces(turns: DataFrame) -> DataFrame:
     """Add `piece`, which cuts each overfull block into ascending runs of bounded length."""
     overfull = turns.groupBy(*_BLOCK).count().where(F.col("count") > 1 << PART_BITS)
@@ -163,12 +186,13 @@ def _in_pieces(turns: DataFrame) -> DataFrame:
     return uncut.join(overfull, _BLOCK, "left_anti").unionByName(cut)
 
 
-def _run_machine(parts: DataFrame, template: Template) -> DataFrame:
+def _run_machine(parts: DataFrame, template: Template, *carried: str) -> DataFrame:
     """Step through the `roles` of each part, from the state in which the part before it ends."""
     roles = F.col("roles")
     steps = F.transform(roles, lambda new, i: (i == 0) | template.allows(F.get(roles, i - 1), new))
     summaries = parts.select(
         *_PART,
+        *carried,
         F.size(roles).alias("n_turns"),
         roles[0].alias("first_role"),
         F.element_at(roles, -1).alias("state"),
@@ -184,6 +208,7 @@ def _run_machine(parts: DataFrame, template: Template) -> DataFrame:
     accepts = F.last("state").over(whole).isin(*template.last_roles)
     return summaries.withColumn("fault", fault).select(
         *_PART,
+        *carried,
         (F.count("*").over(so_far) - 1).alias("part"),
         F.count("*").over(whole).alias("n_parts"),
         first_fault.alias("first_fault"),
