@@ -9,6 +9,8 @@ import pytest
 
 from tests.support import bag, finished_runs, frame, local_folder, plan_of, stopped_at_write
 from wardflow.errors import IntegrityError, WithdrawalError
+from wardflow.operators.balances import MAY_BE_LAST
+from wardflow.plans import entries
 from wardflow.procedures.dispensary import Dispensary
 from wardflow.procedures.formulary import Formulary
 from wardflow.schemas import DOSAGE_REQUESTS, MEDICATION_UPDATES, MEDICATIONS
@@ -100,6 +102,17 @@ def test_a_late_request_can_be_told_from_a_copy(spark, home):
     assert counter.ledger.runs() == [1, 2]
 
 
+def test_few_calls_are_searched_for_the_closing_balances(spark):
+    requests = [(number, 20 + number % 2, -1, None) for number in range(1000)]
+    requests = frame(spark, DOSAGE_REQUESTS, requests + requests[-2:])
+    calls = entries.as_entries(requests, entries.CALL)
+    settled = entries.settle_calls(calls, frame(spark, MEDICATIONS, STOCK))
+    assert bag(settled.where(MAY_BE_LAST).select("entry_id")) == bag([(998,), (999,)])
+    assert bag(entries.balances_after(settled, "entry_id")) == bag(
+        [(20, "Testol", 503, None, 998), (21, "Mockazine", None, None, 999)]
+    )
+
+
 def test_snapshots_are_compared_without_a_shuffle_or_a_rewrite(large):
     formulary, post, plans = Formulary(large), Ledger.post, []
 

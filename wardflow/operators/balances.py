@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from wardflow.operators.segments import SEGMENT, Segments
 from wardflow.session import shuffle_partitions
@@ -38,6 +38,8 @@ OK = "ok"
 INSUFFICIENT = "insufficient"
 NOT_FOUND = "not_found"
 
+MAY_BE_LAST = "may_be_last"
+
 # Stand-ins inside tasks, beyond any real balance: null, "no new opening balance" and "no limit".
 _NULL = -(2**63)
 _CARRY_ON = _NULL + 1
@@ -66,6 +68,7 @@ def settle_requests(
     balance: str,
     details: Sequence[str] = (),
     closing_only: bool = False,
+    mark_closing: bool = False,
 ) -> DataFrame:
     """One row per distinct request, with `status`, `balance_before` and `balance_after` added.
 
@@ -75,7 +78,8 @@ def settle_requests(
     otherwise `ok`. Then the amount is subtracted, even if it is negative or null.
 
     Each row also gets the `details` of its account, which spares a second join on a hot key. With
-    `closing_only`, few rows but each account's last leave the tasks.
+    `closing_only`, few rows but each account's last leave the tasks. With `mark_closing`, those
+    rows are told from the others by the column `MAY_BE_LAST`.
     """
     key, order = segments.key, segments.order
     openings = accounts.select(key, F.col(balance).cast("long").alias("_opening"), *details)
@@ -96,10 +100,11 @@ def settle_requests(
             before = pa.array(balances, mask=balances == _NULL)
             batch = batch.append_column("balance_before", before)
             is_last = np.append(new_openings != _CARRY_ON, True)[1:]
+            batch = batch.append_column(MAY_BE_LAST, pa.array(is_last))
             yield batch.filter(is_last) if closing_only else batch
 
-    kept = opened.drop("_opening").schema
-    schema = StructType([*kept, StructField("balance_before", LongType())])
+    added = StructField("balance_before", LongType()), StructField(MAY_BE_LAST, BooleanType())
+    schema = StructType([*opened.drop("_opening").schema, *added])
     walked = opened.sortWithinPartitions(key, SEGMENT, order).mapInArrow(add_balances, schema)
 
     before, asked = F.col("balance_before"), F.col(amount)
@@ -111,6 +116,7 @@ def settle_requests(
         status.alias("status"),
         before,
         F.when(is_granted, before - asked).otherwise(before).alias("balance_after"),
+        *([MAY_BE_LAST] if mark_closing else []),
     )
 
 

@@ -7,7 +7,7 @@ An entry has the columns of `schemas.ENTRY_COLUMNS`. Once it is settled, it has
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.balances import NOT_FOUND, OK, settle_requests
+from wardflow.operators.balances import MAY_BE_LAST, NOT_FOUND, OK, settle_requests
 from wardflow.operators.joins import lookup
 from wardflow.operators.segments import SEGMENT, Segments
 from wardflow.operators.sets import labelled, stack
@@ -42,7 +42,8 @@ def of_kind(entries: DataFrame, kind: str) -> DataFrame:
 
 def settle_calls(calls: DataFrame, balances: DataFrame) -> DataFrame:
     """Run the calls in ascending `entry_id`; repeated rows count once."""
-    return _withdraw(calls, balances, Segments.plan(calls, "medication_id", "entry_id"))
+    segments = Segments.plan(calls, "medication_id", "entry_id")
+    return _withdraw(calls, balances, segments, mark_closing=True)
 
 
 def settle_arrivals(calls: DataFrame, balances: DataFrame) -> DataFrame:
@@ -85,7 +86,12 @@ def settle_edits(edits: DataFrame, balances: DataFrame, *, may_be_stale: bool =
 
 
 def balances_after(settled: DataFrame, order: str) -> DataFrame:
-    """Each stored medication of the `settled` entries, as the last of them in `order` leaves it."""
+    """Each stored medication of the `settled` entries, as the last of them in `order` leaves it.
+
+    Spark sorts all rows to pick a name, so entries that are known not to be last are left out.
+    """
+    if MAY_BE_LAST in settled.columns:
+        settled = settled.where(MAY_BE_LAST)
     name = F.col("name")
     if "medication_name" in settled.columns:
         renames = is_kind(EDIT) & (F.col("status") == OK)
@@ -103,7 +109,11 @@ def balances_after(settled: DataFrame, order: str) -> DataFrame:
 
 
 def _withdraw(
-    calls: DataFrame, balances: DataFrame, segments: Segments, *details: str
+    calls: DataFrame,
+    balances: DataFrame,
+    segments: Segments,
+    *details: str,
+    mark_closing: bool = False,
 ) -> DataFrame:
     settled = settle_requests(
         calls.drop("entry_kind"),
@@ -112,5 +122,6 @@ def _withdraw(
         amount="amount",
         balance="dosage",
         details=["name", *details],
+        mark_closing=mark_closing,
     )
     return labelled(settled.withColumnsRenamed(BALANCES_AS_DOSAGES), entry_kind=CALL)

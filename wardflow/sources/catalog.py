@@ -4,7 +4,7 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -24,10 +24,11 @@ _DRAFT = "_draft_"
 
 @dataclass(frozen=True)
 class Buckets:
-    """Files split and sorted by `column`. Tables with the same `count` join without a shuffle."""
+    """Files split by `column`. Tables with the same `count` join without a shuffle."""
 
     column: str
     count: int
+    are_sorted: bool = field(default=True, compare=False)
 
     @classmethod
     def for_size(cls, column: str, n_bytes: int, at_least: int = 1) -> "Buckets | None":
@@ -46,11 +47,13 @@ class Buckets:
 
     def clause(self) -> str:
         column = quote_name(self.column)
-        return f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {self.count:d} BUCKETS"
+        order = f"SORTED BY ({column})" if self.are_sorted else ""
+        return f"CLUSTERED BY ({column}) {order} INTO {self.count:d} BUCKETS"
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each bucket into one task, so that it becomes one file. Few rows take few tasks."""
-        return rows.repartition(F.pmod(F.hash(self.column), F.lit(self.count)))
+        bucket = F.pmod(F.hash(self.column), F.lit(self.count))
+        return rows.repartition(bucket).sortWithinPartitions(bucket, self.column)
 
 
 class Namespace:
@@ -200,7 +203,9 @@ class Namespace:
                 return
             # Spark writes buckets only through a table. Dropping it leaves the files in place.
             draft = self.qualified(f"{_DRAFT}{uuid.uuid4().hex}")
-            writer = writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column)
+            writer = writer.bucketBy(buckets.count, buckets.column)
+            if buckets.are_sorted:
+                writer = writer.sortBy(buckets.column)
             writer.saveAsTable(draft, format="parquet", path=folder)
         self.spark.sql(f"DROP TABLE {draft}")
 

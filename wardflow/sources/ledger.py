@@ -22,6 +22,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from wardflow.errors import ConcurrentWriteError
 from wardflow.operators.sets import stack
+from wardflow.session import temporary_defaults
 from wardflow.sources import files
 from wardflow.sources.catalog import Buckets, Namespace
 from wardflow.sources.editions import is_finished
@@ -30,6 +31,10 @@ _KEY = "key"
 _NOTHING = "nothing"
 _PARTITION_COLUMNS = {"run": IntegerType(), "replaces": StringType(), "section": StringType()}
 
+# With a second writer to spare, Spark sorts a task's rows only once they call for a second file.
+# The bulky sections have no key, so each of their tasks streams into a single file.
+_SORT_ONLY_IF_NEEDED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 @dataclass(frozen=True)
 class Section:
@@ -104,7 +109,8 @@ class Ledger:
         home = f"{namespace.location}/{name}"
         new = "runs" + (Buckets(_KEY, n_buckets).suffix() if n_buckets > 1 else "")
         self.folder = f"{home}/{next(iter(files.list_names(self.spark, home)), new)}"
-        self.buckets = Buckets.of_folder(self.folder)
+        buckets = Buckets.of_folder(self.folder)
+        self.buckets = buckets and Buckets(_KEY, buckets.count, are_sorted=False)
         if not namespace.has(name):
             files.make_folder(self.spark, self.folder)
             levels = list(_PARTITION_COLUMNS)
@@ -168,7 +174,8 @@ class Ledger:
 
         folder += f"/replaces={'+'.join(replace) or _NOTHING}"
         rows = stack(self._as_stored(*part) for part in (*add.items(), *replace.items()))
-        self.namespace.write_folder(rows.write.partitionBy("section"), folder, self.buckets)
+        with temporary_defaults(self.spark, _SORT_ONLY_IF_NEEDED):
+            self.namespace.write_folder(rows.write.partitionBy("section"), folder, self.buckets)
         for name in (*add, *replace):
             files.note_as_own(f"{folder}/section={name}")
         self._next_run += 1
