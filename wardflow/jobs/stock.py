@@ -1,6 +1,6 @@
 """Withdrawals from the medication stock, and reports on them."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,6 +139,27 @@ def unusual_withdrawals(spark: SparkSession, data_dir: str, *, factor: float = 5
     return stock.unusual_withdrawals(read_table(spark, data_dir, DOSAGE_REQUESTS), factor)
 
 
+def reverse_unusual_withdrawals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    factor: float = 5.0,
+    at: datetime | None = None,
+    location: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Serve the waiting calls, then put back what those far above their medication's median took.
+
+    Such an amount is mostly a slip of the hand, and leaves the books short of what is on the shelf.
+    Each is reversed once, by an entry of its own that the audit log shows as timed `at`, or now.
+    """
+    requests = read_table(spark, data_dir, DOSAGE_REQUESTS)
+    dispensary = _dispensary(spark, data_dir, database, location)
+    dispensary.serve(requests)
+    dispensary.reverse(stock.unusual_withdrawals(requests, factor), at)
+    return dispensary.reversals().drop("reversed_at")
+
+
 def _dispensary(
     spark: SparkSession, data_dir: str, database: str | None, location: str | None
 ) -> Dispensary:

@@ -129,6 +129,19 @@ WINDOW same AS (PARTITION BY medication_id)
 QUALIFY amount > 5 * median_amount
 """
 
+REVERSE_UNUSUAL_WITHDRAWALS = f"""{WITH_LEDGER}
+SELECT request_id, medication_id, amount AS units,
+       if(refilled IS NULL, 'insufficient', 'ok') AS status,
+       (refilled - amount)::BIGINT AS dosage_before, refilled::BIGINT AS dosage_after
+FROM (
+    SELECT request_id, medication_id, amount,
+           closing_dosage + sum(amount) OVER (PARTITION BY medication_id ORDER BY request_id)
+               AS refilled
+    FROM ledger JOIN closing USING (medication_id)
+    WHERE status = 'ok' AND request_id IN (SELECT request_id FROM ({UNUSUAL_WITHDRAWALS}))
+)
+"""
+
 # Steps through each medication's edits and calls one at a time.
 OPERATE_PHARMACY = """
 WITH RECURSIVE entries AS MATERIALIZED (

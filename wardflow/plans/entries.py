@@ -4,24 +4,30 @@ An entry has the columns of `schemas.ENTRY_COLUMNS`. Once it is settled, it has
 `name` and `dosage_before` that it met, and the `dosage_after` it.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.dates import time_or_now
 from wardflow.operators.balances import MAY_BE_LAST, NOT_FOUND, OK, settle_requests
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import lookup, narrowed
 from wardflow.operators.segments import SEGMENT, Segments
 from wardflow.operators.sets import labelled, stack
 from wardflow.plans import audit
 from wardflow.plans.stock import BALANCES_AS_DOSAGES
 
-# What can make an entry. Only calls and edits from their tables have an `entry_id`.
+# What can make an entry. Calls and edits from their tables have an `entry_id`.
 CALL, EDIT, SINGLE_CALL, BULK_UPDATE = "call", "edit", "single_call", "bulk_update"
+# The refill that takes back a call. It has the `entry_id` of that call.
+REVERSAL = "reversal"
 # The status of an edit whose medication has already had a higher id. It changes nothing.
 STALE = "stale"
 
 _OWN_NAMES = {
     CALL: {"entry_id": "request_id", "change_time": "requested_at"},
     EDIT: {"entry_id": "update_id", "change_time": "changed_at"},
+    REVERSAL: {"entry_id": "request_id", "change_time": "reversed_at"},
 }
 
 
@@ -46,6 +52,22 @@ def settle_calls(calls: DataFrame, balances: DataFrame) -> DataFrame:
     return _withdraw(calls, balances, segments, mark_closing=True)
 
 
+def refunds(served: DataFrame, request_ids: DataFrame, at: datetime | None = None) -> DataFrame:
+    """A refill, timed `at`, for each of the named `served` calls that took units out of stock."""
+    taken = served.where((F.col("status") == OK) & (F.col("amount") > 0))
+    return narrowed(taken, request_ids, "request_id").select(
+        "request_id",
+        "medication_id",
+        (-F.col("amount")).alias("amount"),
+        time_or_now(at).alias("reversed_at"),
+    )
+
+
+def settle_reversals(reversals: DataFrame, balances: DataFrame) -> DataFrame:
+    """Run `refunds` in ascending `entry_id`, under the rule of any other refill."""
+    return settle_calls(reversals, balances).withColumn("entry_kind", F.lit(REVERSAL))
+
+
 def settle_arrivals(calls: DataFrame, balances: DataFrame) -> DataFrame:
     """Run distinct calls in ascending `arrival_id`, and say whether each `is_late`.
 

@@ -11,7 +11,7 @@ from wardflow.operators.balances import OK
 from wardflow.operators.changes import earliest_per_key
 from wardflow.operators.sets import labelled, stack
 from wardflow.plans import entries, pharmacy
-from wardflow.plans.entries import CALL, EDIT, SINGLE_CALL
+from wardflow.plans.entries import CALL, EDIT, REVERSAL, SINGLE_CALL
 from wardflow.procedures.stockroom import Stockroom
 from wardflow.schemas import INT_RANGE
 from wardflow.sources.layout import BALANCES, ENTRIES
@@ -95,6 +95,29 @@ class Dispensary(Stockroom):
             settled = pharmacy.interleave(self._balances_of(stack([edits, calls])), edits, calls)
             self._post(materialize(settled), pharmacy.STEP)
 
+    def reverse(self, request_ids: DataFrame, at: datetime | None = None) -> None:
+        """Put back what the calls with these `request_id`s took, and log that as timed `at` or now.
+
+        The calls and their audit rows stay as they are: each gets a second entry, a refill that
+        meets the current stock. That happens once per call, however often it is named, and also if
+        the refill is refused because the stock has become unknown. Ids that are null or not yet
+        served are ignored, and so are calls that took nothing.
+        """
+        with self._changing():
+            named = materialize(request_ids.select("request_id"))
+            refunds = materialize(entries.refunds(self.served_calls(), named, at))
+            if (reversals := self._unseen(refunds, REVERSAL)) is not None:
+                settled = entries.settle_reversals(reversals, self._balances_of(reversals))
+                self._post(materialize(settled), "entry_id")
+
+    def reversals(self) -> DataFrame:
+        """Every reversal so far, with the `units` that its call took and its own outcome."""
+        made = entries.of_kind(self.ledger.read(ENTRIES), REVERSAL)
+        return made.withColumn("units", -F.col("amount")).select(
+            *("request_id", "medication_id", "units", "reversed_at"),
+            *("status", "dosage_before", "dosage_after"),
+        )
+
     def served_calls(self) -> DataFrame:
         """Every call from a table so far, with its outcome, under the column names of requests."""
         return entries.of_kind(self.ledger.read(ENTRIES), CALL)
