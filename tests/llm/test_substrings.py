@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 
 from tests.llm.support import DOCS, ODD_TEXTS, numbered, with_clashing_columns, words
 from tests.support import bag, frame
-from wardflow.llm import jobs, tables
-from wardflow.llm.recompression import window_anchors
-from wardflow.llm.substrings import remove_repeats
+from wardflow.llm import jobs, substrings, tables
+from wardflow.llm.recompression import Stretches
+from wardflow.llm.substrings import FIRST_LEVELS, remove_repeats
 from wardflow.llm.words import mix, run_starts
 
 
@@ -35,15 +35,41 @@ def named(numbers):
     return mix(np.array(numbers, np.uint64), np.uint64(7))
 
 
+def window_anchors(names, window, first_levels=FIRST_LEVELS):
+    """The final anchor of each window of one text, had it stayed in all rounds."""
+    stretches = Stretches.of_texts(names, np.array([0, len(names)]), window, first_levels)
+    level = first_levels
+    while stretches.n_symbols.any():
+        stretches, level = stretches.with_level_named(level, window), level + 1
+    assert list(stretches.start) == list(np.cumsum(stretches.n_windows) - stretches.n_windows)
+    return np.repeat(stretches.anchor, stretches.n_windows)
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(
     passage=st.lists(st.integers(0, 3) | st.integers(0, 999), min_size=1, max_size=80),
     before=st.lists(st.integers(0, 3), max_size=40),
     after=st.lists(st.integers(0, 3), max_size=40),
 )
-def test_an_anchor_depends_on_nothing_outside_its_window(passage, before, after):
-    [alone] = window_anchors(named(passage), len(passage))
-    assert window_anchors(named(before + passage + after), len(passage))[len(before)] == alone
+@pytest.mark.parametrize("first_levels", [1, FIRST_LEVELS])
+def test_an_anchor_depends_on_nothing_outside_its_window(first_levels, passage, before, after):
+    [alone] = window_anchors(named(passage), len(passage), first_levels)
+    among_others = window_anchors(named(before + passage + after), len(passage), first_levels)
+    assert among_others[len(before)] == alone
+
+
+@pytest.mark.parametrize("window", [20, 50, 200])
+@pytest.mark.parametrize("level", range(1, 6))
+def test_a_stretch_carries_all_that_its_next_level_needs(level, window):
+    names = named(np.random.default_rng(level).zipf(1.5, 20_000))
+    bounds = np.array([0, 10, 10, 7000, len(names)])
+    lower, at_once = (Stretches.of_texts(names, bounds, window, n) for n in (level, level + 1))
+    before, expected, after = (
+        np.repeat(one.anchor, one.n_windows)
+        for one in (lower, at_once, lower.with_level_named(level, window))
+    )
+    was_telling = before < 2**61
+    assert list(after) == list(np.where(was_telling, before, expected))
 
 
 def test_anchors_are_few_and_seldom_shared_by_chance():
@@ -53,8 +79,8 @@ def test_anchors_are_few_and_seldom_shared_by_chance():
     assert len(np.unique(stretches)) > 0.97 * len(stretches)
 
 
-@pytest.mark.parametrize("window", [50, 3])
-def test_planted_and_odd_texts_equal_brute_force(strained, window):
+@pytest.mark.parametrize("window, first_levels", [(50, FIRST_LEVELS), (3, FIRST_LEVELS), (50, 1)])
+def test_planted_and_odd_texts_equal_brute_force(strained, window, first_levels):
     draw = random.Random(window)
     source, periodic = words(draw, 400), ["la", "di", "la"] * 60
 
@@ -70,11 +96,28 @@ def test_planted_and_odd_texts_equal_brute_force(strained, window):
     docs = with_clashing_columns(frame(strained, DOCS, rows), "variant", "cuts", "n_words")
     found = [
         (row.doc_id, row.n_words, row.n_removed, b" ".join(row.text.encode().split()))
-        for row in remove_repeats(docs, window).collect()
+        for row in remove_repeats(docs, window, first_levels=first_levels).collect()
     ]
     assert bag(found) == bag(list(brute_force(rows, window)))
 
 
+def test_rounds_drop_the_windows_that_share_a_short_symbol_by_chance(spark, monkeypatch):
+    store, windows_left = substrings.materialize_measured, []
+
+    def store_and_count(rows, **measures):
+        stored, found = store(rows, **measures)
+        windows_left.append(stored.groupBy().sum("n_windows").first()[0] or 0)
+        return stored, found
+
+    monkeypatch.setattr(substrings, "materialize_measured", store_and_count)
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices("abcdefghijklmnopqrst", k=1000)) for _ in range(60)]
+    remaining = remove_repeats(numbered(spark, texts), first_levels=2)
+    assert bag(remaining.select("text")) == bag([(text,) for text in texts])
+    assert windows_left == sorted(windows_left, reverse=True)
+    assert windows_left[-1] < windows_left[0] / 5
+
+
 def test_what_stays_keeps_its_spacing(spark):
     remaining = remove_repeats(numbered(spark, [" a b\nc ", "x\n\ny a  b c z\n"]), window=3)
     assert bag(remaining) == bag([(0, " a b\nc ", 3, 0), (1, "x\n\ny z\n", 6, 3)])

@@ -9,13 +9,17 @@ parsed alike except near their ends.
 Each symbol also records its context: the words that were looked at in forming it. Wherever these
 words occur again, the symbol forms again. So two equal windows of words have exactly the same
 symbols with a context inside them, and any fixed choice among those is an anchor that both share.
+
+Neighboring windows with one anchor form a stretch. It carries the symbols of its top level, so any
+task can name its next level without seeing the text.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from wardflow.llm.words import mix, run_starts
+from wardflow.llm.words import expand, mix, offsets, run_starts
 
 # A symbol of this many words seldom recurs by chance, so a longer one is no better as an anchor.
 TELLING_WORDS = 6
@@ -24,6 +28,9 @@ _LEAST_WORDS = 3
 # The anchor of windows without any symbol of `_LEAST_WORDS`, such as one word said over and over.
 NO_SYMBOL = np.iinfo(np.uint64).max
 
+# From the top, an anchor holds the words that its symbol lacks to be telling, its context and name.
+_NAME_BITS, _CONTEXT_BITS = 53, 8
+
 
 class Symbols(NamedTuple):
     """One level. Each symbol has a `name`, `size` words, and a context from `low` up to `high`."""
@@ -64,25 +71,68 @@ class Symbols(NamedTuple):
         return self.low.take(first, mode="clip"), self.high.take(last, mode="clip")
 
 
-def window_anchors(names: np.ndarray, window: int) -> np.ndarray:
-    """The anchor of each run of `window` words, which depends on nothing but those words.
+class Stretches(NamedTuple):
+    """Runs of windows with one `anchor`, which depends on nothing but the words of a window.
 
-    It is the window's longest symbol, up to `TELLING_WORDS`. Among those the one with the smallest
-    context wins, since it serves the most neighboring windows too.
+    It is the window's longest symbol so far, up to `TELLING_WORDS`. Among those the one with the
+    smallest context wins, since it serves the most neighboring windows too.
+
+    Each stretch was cut from a `source`: a text, or a stretch of a lower level. It begins at word
+    `start` of its text, and has the next `n_symbols` of `symbols`; none if its anchor is final.
     """
-    n_windows = len(names) - window + 1
-    if n_windows <= 0:
-        return np.empty(0, np.uint64)
+
+    source: np.ndarray
+    anchor: np.ndarray
+    start: np.ndarray
+    n_windows: np.ndarray
+    n_symbols: np.ndarray
+    symbols: np.ndarray
+
+    @classmethod
+    def of_texts(
+        cls, names: np.ndarray, bounds: np.ndarray, window: int, n_levels: int
+    ) -> "Stretches":
+        """Name the lowest levels of texts, whose words have the `names` between two `bounds`."""
+        n_windows = np.maximum(np.diff(bounds) - window + 1, 0)
+        symbols, anchors = _climb(Symbols.of_words(names), range(n_levels), window)
+        return _cut_up(symbols, anchors, bounds[:-1], n_windows, window)
+
+    def with_level_named(self, level: int, window: int) -> "Stretches":
+        """Name one more level, and split the stretches where that gives windows a better anchor."""
+        bounds = offsets(self.n_windows + window)
+        shift, gaps = np.repeat(bounds[:-1], self.n_symbols), offsets(self.n_symbols)
+        # End to end, with a filler in each gap on which all that meets an end depends.
+        in_a_row = Symbols(
+            np.insert(self.symbols["name"], gaps, 0),
+            np.insert(self.symbols["size"].astype(np.int64), gaps, 1),
+            np.insert(self.symbols["low"] + shift, gaps, bounds - 1),
+            np.insert(self.symbols["high"] + shift, gaps, bounds),
+        )
+        symbols, anchors = _climb(in_a_row, [level], window)
+        at = expand(bounds[:-1], self.n_windows)
+        anchors[at] = np.minimum(anchors[at], np.repeat(self.anchor, self.n_windows))
+        parts = _cut_up(symbols, anchors, bounds[:-1], self.n_windows, window)
+        return parts._replace(start=parts.start + self.start[parts.source])
+
+
+def symbol_type(window: int) -> np.dtype:
+    """How a stretch carries a symbol. Its context is counted from the start of the stretch."""
+    small = np.min_scalar_type(2 * window).newbyteorder("<")
+    return np.dtype([("name", "<u8"), ("size", small), ("low", small), ("high", small)])
+
+
+def _climb(symbols: Symbols, levels: Iterable[int], window: int) -> tuple[Symbols, np.ndarray]:
+    """The last of these `levels`, and the best anchor that they give the window at each word."""
+    n_words = int(symbols.low[-1])
+    if n_words < window:
+        return symbols, np.empty(0, np.uint64)
 
     # Row k holds the best offer made to the 2**k windows that start from each position on.
-    offers = np.full((window.bit_length(), n_windows), NO_SYMBOL)
-    symbols = Symbols.of_words(names)
-    for level in range(window):
+    offers = np.full((window.bit_length(), n_words - window + 1), NO_SYMBOL)
+    for level in levels:
         symbols = symbols.with_runs_named().with_pairs_named(level)
         inside = symbols.high - symbols.low <= window
-        inside &= (symbols.low >= 0) & (symbols.high <= len(names))
-        if not inside.any():
-            break
+        inside &= (symbols.low >= 0) & (symbols.high <= n_words)
         chosen = np.flatnonzero(inside & (symbols.size >= _LEAST_WORDS))
         _offer(Symbols(*(field[chosen] for field in symbols)), window, offers)
 
@@ -90,17 +140,43 @@ def window_anchors(names: np.ndarray, window: int) -> np.ndarray:
         half, wide, narrow = 1 << (k - 1), offers[k], offers[k - 1]
         np.minimum(narrow, wide, out=narrow)
         np.minimum(narrow[half:], wide[:-half], out=narrow[half:])
-    return offers[0]
+    return symbols, offers[0]
 
 
 def _offer(symbols: Symbols, window: int, offers: np.ndarray) -> None:
     """Offer each symbol to the windows that hold its context, as two overlapping ranges."""
     n_windows = offers.shape[1]
     shortfall = np.maximum(TELLING_WORDS - symbols.size, 0)
-    demerit = (shortfall << 8 | np.minimum(symbols.high - symbols.low, 255)).astype(np.uint64)
-    anchor = demerit << np.uint64(53) | symbols.name >> np.uint64(11)
+    context = np.minimum(symbols.high - symbols.low, (1 << _CONTEXT_BITS) - 1)
+    demerit = (shortfall << _CONTEXT_BITS | context).astype(np.uint64)
+    anchor = demerit << _NAME_BITS | symbols.name >> (64 - _NAME_BITS)
 
     first, end = np.maximum(symbols.high - window, 0), np.minimum(symbols.low + 1, n_windows)
     k = np.log2(end - first).astype(np.int64)
     np.minimum.at(offers.reshape(-1), k * n_windows + first, anchor)
     np.minimum.at(offers.reshape(-1), k * n_windows + end - (1 << k), anchor)
+
+
+def _cut_up(
+    symbols: Symbols, anchors: np.ndarray, starts: np.ndarray, n_windows: np.ndarray, window: int
+) -> Stretches:
+    """Cut ranges of windows into runs with one anchor, of at most `window` windows each."""
+    positions, sources = expand(starts, n_windows), np.repeat(np.arange(len(starts)), n_windows)
+    runs = np.union1d(run_starts(anchors[positions]), run_starts(sources))
+    into_run = expand(np.zeros_like(runs), np.diff(runs, append=len(positions)))
+    cuts = np.flatnonzero(into_run % window == 0)
+    at, source, sizes = positions[cuts], sources[cuts], np.diff(cuts, append=len(positions))
+
+    first = np.searchsorted(symbols.low, at)
+    end = np.searchsorted(symbols.high, at + sizes + window - 1, "right")
+    # A symbol of the next level looks at three or more of this one, which must fit in a window.
+    fitting = offsets(np.pad(symbols.high[2:] - symbols.low[:-2] <= window, (0, 2)))
+    can_grow = fitting[np.maximum(end - 2, first)] > fitting[first]
+    falls_short = anchors[at] >> (_NAME_BITS + _CONTEXT_BITS) > 0
+    n_symbols = np.where(can_grow & falls_short, end - first, 0)
+
+    own, shift = expand(first, n_symbols), np.repeat(at, n_symbols)
+    carried = np.empty(len(own), symbol_type(window))
+    carried["name"], carried["size"] = symbols.name[own], symbols.size[own]
+    carried["low"], carried["high"] = symbols.low[own] - shift, symbols.high[own] - shift
+    return Stretches(source, anchors[at], at - starts[source], sizes, n_symbols, carried)

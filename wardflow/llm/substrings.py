@@ -1,55 +1,66 @@
 """Removing long passages that an earlier document already holds.
 
-Recompression gives each window of words an anchor: a high-level symbol that every equal window
-has too. Neighboring windows mostly have the same one and travel as one stretch, so the corpus is
-shuffled as a row for about every dozen words. The stretches are then narrowed down:
-
-1. An anchor that only one document has reveals no repeat.
-2. A stretch that an earlier document has word for word is repeated in all its windows. This
-   settles any number of copies of a passage with one aggregation.
-3. Only where different stretches share an anchor, as at the ends of a repeat, are single windows
-   verified against each other.
-
-Words count as equal if both their anchor and a 64-bit hash of their bytes agree.
+Rounds of recompression give each window of words an anchor: a high-level symbol that every equal
+window has too. Neighboring windows mostly have the same one and travel as one stretch, so the
+corpus is shuffled as a row for about every dozen words.
+
+Each round is a Spark job that names the runs and pairs of the next level, and then looks up the
+anchors of the whole corpus. One that a single document has reveals no repeat, so its stretch leaves
+the rounds. They end once every shared anchor is too long to be chance, or cannot grow any more.
+
+Shared anchors are verified in two places. After the first round, a stretch that an earlier document
+has word for word is repeated in all its windows, which settles any number of copies with one
+aggregation. After the last, the windows that are left, as at the ends of a repeat, are compared
+singly. Words count as equal if both their anchor and a 64-bit hash of their bytes agree.
 """
 
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.expressions import or_empty
-from wardflow.llm.recompression import window_anchors
-from wardflow.llm.words import Words, expand, run_starts, text_slices
+from wardflow.llm.recompression import Stretches, symbol_type
+from wardflow.llm.words import Words, expand, offsets, text_slices
 from wardflow.operators.joins import lookup
-from wardflow.workspace import materialize, release
+from wardflow.workspace import materialize, materialize_measured, release
 
 WINDOW_WORDS = 50
+# The lowest levels share the first round: their symbols are too short to be rare, and are many.
+FIRST_LEVELS = 4
 
 # `variant` tells apart different texts under one id.
 _ROW = ["doc_id", "variant"]
-_STRETCHES = "doc_id long, variant int, anchor long, digest long, start int, n_windows int"
+_PLACE = "doc_id long, variant int, anchor long, start int, n_windows int"
+_STRETCH = f"{_PLACE}, symbols binary"
 _WORD_AND_GAP = re.compile(r"\S+\s*", re.ASCII)
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW_WORDS, *, first_levels: int = FIRST_LEVELS
+) -> DataFrame:
     """Per row of `docs`: `doc_id`, what remains of its `text`, `n_words` and `n_removed`.
 
     Words lie between ASCII white space and are compared as they are. A word goes, with the space
     after it, if it is among `window` consecutive words that a document with a smaller id also has.
     All windows are judged on the input. Repeats within a document, or among rows with one id, stay.
 
-    A null text is empty. A row without an id neither loses words nor makes others lose any.
-    Other columns are ignored.
+    A null text is empty, and a very long one is read whole and goes through the rounds in stretches
+    like any other. A row without an id neither loses words nor makes others lose any. Repeated rows
+    each get their result, other columns are ignored, and an empty table gives an empty result.
+
+    The first round names `first_levels` levels, and each later round one. That changes only cost.
     """
     if window < 1:
         raise ValueError("A window must have at least one word.")
     texts = docs.select("doc_id", F.hash("text").alias("variant"), or_empty("text").alias("text"))
-    repeated = _repeated_stretches(texts.where(F.col("doc_id").isNotNull()), window)
+    repeated = _repeated_stretches(texts.where(F.col("doc_id").isNotNull()), window, first_levels)
     cut = F.array("start", F.col("start") + F.col("n_windows") + (window - 1))
     cuts = repeated.groupBy(*_ROW).agg(F.collect_set(cut).alias("cuts"))
     return texts.join(cuts, _ROW, "left").mapInArrow(
@@ -57,24 +68,45 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     )
 
 
-def _repeated_stretches(texts: DataFrame, window: int) -> DataFrame:
+def _repeated_stretches(texts: DataFrame, window: int, first_levels: int) -> DataFrame:
     """Stretches that together hold exactly the windows that an earlier document has too."""
-    stretches = materialize(texts.mapInArrow(partial(_find_stretches, window=window), _STRETCHES))
+    first_round = partial(_name_first_levels, window=window, n_levels=first_levels)
+    stretches = materialize(texts.mapInArrow(first_round, f"{_STRETCH}, digest long"))
     suspects = materialize(_mark_copies(_with_shared_anchor(stretches)))
     release(stretches)
 
-    undecided = _with_shared_anchor(suspects.where(~F.col("is_copy")))
+    originals = suspects.where(~F.col("is_copy")).drop("digest", "is_copy")
+    undecided = _after_further_rounds(originals, window, first_levels)
     stretch = F.struct("anchor", "start", "n_windows")
     wanted = undecided.groupBy(*_ROW).agg(F.collect_set(stretch).alias("stretches"))
     single_windows = partial(_single_windows, window=window)
-    windows = materialize(texts.join(wanted, _ROW).mapInArrow(single_windows, _STRETCHES))
+    windows = texts.join(wanted, _ROW).mapInArrow(single_windows, f"{_PLACE}, digest long")
+    windows = materialize(windows)
 
-    copies = suspects.unionByName(_mark_copies(windows)).where("is_copy")
-    repeated = materialize(copies.select(*_ROW, "start", "n_windows"))
-    release(suspects, windows)
+    judged = suspects.drop("symbols").unionByName(_mark_copies(windows))
+    repeated = materialize(judged.where("is_copy").select(*_ROW, "start", "n_windows"))
+    release(suspects, undecided, windows)
     return repeated
 
 
+def _after_further_rounds(stretches: DataFrame, window: int, first_level: int) -> DataFrame:
+    """What is left of `stretches` that shares its anchor with another document at every level.
+
+    Contexts widen with each level, so fewer than `window` rounds leave no anchor that can grow.
+    """
+    can_grow = F.length("symbols") > 0
+    for level in count(first_level):
+        shared = _with_shared_anchor(stretches)
+        shared, found = materialize_measured(shared, growing=F.count_if(can_grow))
+        release(stretches)
+        if not found["growing"]:
+            return shared
+        next_round = partial(_name_next_level, window=window, level=level)
+        named = shared.where(can_grow).mapInArrow(next_round, _STRETCH)
+        stretches = materialize(named.unionByName(shared.where(~can_grow)))
+        release(shared)
+
+
 def _shared(stretches: DataFrame, *key: str) -> DataFrame:
     """The values of `key` that several documents have, each with the `earliest` of those."""
     extent = F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
@@ -92,51 +124,65 @@ def _mark_copies(stretches: DataFrame) -> DataFrame:
     return found.withColumn("is_copy", is_copy).drop("earliest")
 
 
-def _find_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Group each text's windows into runs with one anchor, of at most `window` windows each."""
+def _name_first_levels(
+    batches: Iterator[pa.RecordBatch], window: int, n_levels: int
+) -> Iterator[pa.RecordBatch]:
+    """Turn texts into stretches, each with the digest of all its words."""
     for batch in text_slices(batches):
         words = Words.split(batch["text"])
-        n_windows = np.maximum(np.diff(words.bounds) - window + 1, 0)
-        positions = expand(words.bounds[:-1], n_windows)
-        rows = np.repeat(np.arange(len(batch)), n_windows)
-        anchors = window_anchors(words.names(), window)[positions].view(np.int64)
+        found = Stretches.of_texts(words.names(), words.bounds, window, n_levels)
+        starts = words.bounds[found.source] + found.start
+        digests = words.digests(starts, starts + found.n_windows + window - 1)
+        yield _as_rows(found, batch).append_column("digest", pa.array(digests.view(np.int64)))
+
+
+def _name_next_level(
+    batches: Iterator[pa.RecordBatch], window: int, level: int
+) -> Iterator[pa.RecordBatch]:
+    symbol = symbol_type(window)
+    for batch in text_slices(batches, "symbols"):
+        stretches = Stretches(
+            source=np.arange(len(batch)),
+            anchor=batch["anchor"].to_numpy().view(np.uint64),
+            start=batch["start"].to_numpy(),
+            n_windows=batch["n_windows"].to_numpy(),
+            n_symbols=pc.binary_length(batch["symbols"]).to_numpy() // symbol.itemsize,
+            symbols=np.frombuffer(b"".join(batch["symbols"].to_pylist()), symbol),
+        )
+        yield _as_rows(stretches.with_level_named(level, window), batch)
 
-        runs = np.union1d(run_starts(anchors), run_starts(rows))
-        into_run = expand(np.zeros_like(runs), np.diff(runs, append=len(anchors)))
-        first = np.flatnonzero(into_run % window == 0)
-        sizes = np.diff(first, append=len(anchors))
-        yield _describe(batch, words, rows[first], anchors[first], positions[first], sizes, window)
+
+def _as_rows(stretches: Stretches, sources: pa.RecordBatch) -> pa.RecordBatch:
+    ends = offsets(stretches.n_symbols * stretches.symbols.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(stretches.symbols.tobytes())]
+    return pa.record_batch(
+        {
+            **{name: sources[name].take(stretches.source) for name in _ROW},
+            "anchor": stretches.anchor.view(np.int64),
+            "start": stretches.start.astype(np.int32),
+            "n_windows": stretches.n_windows.astype(np.int32),
+            "symbols": pa.Array.from_buffers(pa.binary(), len(stretches.source), buffers),
+        }
+    )
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Break the `stretches` of each text into stretches of one window."""
+    """Break the `stretches` of each text into stretches of one window, with their digests."""
     for batch in text_slices(batches):
         words, stretches = Words.split(batch["text"]), batch["stretches"]
         anchors, starts, sizes = (field.to_numpy() for field in stretches.flatten().flatten())
         rows = np.repeat(np.arange(len(batch)), stretches.value_lengths().to_numpy())
-        positions = expand(words.bounds[rows] + starts, sizes)
-        rows, anchors = np.repeat(rows, sizes), np.repeat(anchors, sizes)
-        yield _describe(batch, words, rows, anchors, positions, np.ones_like(rows), window)
-
-
-def _describe(
-    batch: pa.RecordBatch,
-    words: Words,
-    rows: np.ndarray,
-    anchors: np.ndarray,
-    positions: np.ndarray,
-    n_windows: np.ndarray,
-    window: int,
-) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            **{name: batch[name].take(rows) for name in _ROW},
-            "anchor": anchors,
-            "digest": words.digests(positions, positions + n_windows + window - 1).view(np.int64),
-            "start": (positions - words.bounds[rows]).astype(np.int32),
-            "n_windows": n_windows.astype(np.int32),
-        }
-    )
+        rows, starts = np.repeat(rows, sizes), expand(starts, sizes)
+        positions = words.bounds[rows] + starts
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(rows) for name in _ROW},
+                "anchor": np.repeat(anchors, sizes),
+                "start": starts.astype(np.int32),
+                "n_windows": np.ones(len(rows), np.int32),
+                "digest": words.digests(positions, positions + window).view(np.int64),
+            }
+        )
 
 
 def _apply_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
