@@ -123,6 +123,7 @@ class Ledger:
         A catalog lacks them if it is new, or if a job was stopped right after its write. Spark's
         `RECOVER PARTITIONS` would also adopt the files of a write that was stopped halfway.
         """
+        self._shown: set[str] = set()
         listed = self.spark.sql(f"SHOW PARTITIONS {self._table}").collect()
         self._partitions = [_Partition.parse(path) for (path,) in listed]
         folders = files.list_names(self.spark, self.folder)
@@ -194,14 +195,19 @@ class Ledger:
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def show(self, *sections: str) -> None:
-        """Define the views of `sections` that are missing, each in place of its opening table."""
-        views = self.namespace.view_names() if sections else ()
-        for section in (self.sections[name] for name in dict.fromkeys(sections)):
+        """Define the views of `sections` that are missing, each in place of its opening table.
+
+        The catalog is asked about a section once after each `recover`, and not on every read.
+        """
+        unchecked = [name for name in dict.fromkeys(sections) if name not in self._shown]
+        views = self.namespace.view_names() if unchecked else ()
+        for section in (self.sections[name] for name in unchecked):
             if section.view not in views:
                 if self.namespace.has(section.view):
                     self.namespace.rename_table(section.view, section.opening)
                 query = section.query.format(rows=self._rows(section))
                 self.namespace.define_view(section.view, query)
+            self._shown.add(section.name)
 
     def _publish(self, runs: Iterable[int]) -> None:
         if new := [partition for run in runs for partition in self._finished_partitions(run)]:
