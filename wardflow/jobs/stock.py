@@ -10,6 +10,7 @@ from wardflow.operators.balances import OK
 from wardflow.operators.ranks import part_ends, part_number
 from wardflow.plans import audit, stock
 from wardflow.plans.entries import CALL, EDIT
+from wardflow.procedures.bookkeeper import Bookkeeper
 from wardflow.procedures.database import over_folder
 from wardflow.procedures.dispensary import Dispensary
 from wardflow.procedures.stockroom import in_declared_width
@@ -84,6 +85,22 @@ def operate_pharmacy(
     return dispensary.audit_log(EDIT, CALL).select("entry_kind", "entry_id", *audit.CHANGE_COLUMNS)
 
 
+def close_stock_period(
+    spark: SparkSession, data_dir: str, *, database: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Run the waiting edits and calls, then close the books and return the period's statement.
+
+    It shows per medication the opening and closing stock, the units that moved, and those that no
+    audit row explains. Closing also carries the stock forward, which keeps reading it cheap.
+    """
+    dispensary = _dispensary(spark, data_dir, database, location)
+    requests, updates = read_tables(spark, data_dir, DOSAGE_REQUESTS, MEDICATION_UPDATES)
+    dispensary.serve_between_edits(requests, updates)
+    bookkeeper = Bookkeeper(dispensary.database)
+    bookkeeper.close_period()
+    return bookkeeper.statement()
+
+
 def dispense_in_installments(
     spark: SparkSession, data_dir: str, *, runs: int = 3, location: str | None = None
 ) -> DataFrame:

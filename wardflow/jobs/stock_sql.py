@@ -143,7 +143,8 @@ FROM (
 """
 
 # Steps through each medication's edits and calls one at a time.
-OPERATE_PHARMACY = """
+# Steps through each medication's edits and calls one at a time.
+WITH_PHARMACY_STATES = """
 WITH RECURSIVE entries AS MATERIALIZED (
     SELECT *, row_number() OVER (
         PARTITION BY medication_id ORDER BY clock NULLS FIRST, entry_kind DESC, entry_id
@@ -170,6 +171,9 @@ WITH RECURSIVE entries AS MATERIALIZED (
                 ELSE dosage - units END
     FROM states s JOIN entries e ON e.medication_id = s.medication_id AND e.step = s.step + 1
 )
+"""
+
+OPERATE_PHARMACY = f"""{WITH_PHARMACY_STATES}
 SELECT entry_kind, entry_id, e.medication_id, earlier.name, earlier.dosage AS dosage_before,
        later.dosage AS dosage_after, change_time
 FROM entries e
@@ -177,3 +181,26 @@ JOIN states earlier ON earlier.medication_id = e.medication_id AND earlier.step
 JOIN states later ON later.medication_id = e.medication_id AND later.step = e.step
 WHERE earlier.dosage <> later.dosage
 """
+
+CLOSE_STOCK_PERIOD = f"""{WITH_PHARMACY_STATES}, moved AS (
+    SELECT e.medication_id, bool_or(entry_kind = 'edit') AS is_edited,
+           sum(greatest(earlier.dosage - later.dosage, 0)) FILTER (entry_kind = 'call') AS issued,
+           sum(greatest(later.dosage - earlier.dosage, 0)) FILTER (entry_kind = 'call') AS refilled,
+           sum(later.dosage - earlier.dosage) FILTER (entry_kind = 'edit') AS corrected,
+           count(*) FILTER ((earlier.dosage IS NULL) <> (later.dosage IS NULL)) AS unlogged,
+           last(later.dosage ORDER BY e.step) AS last_dosage
+    FROM entries e
+    JOIN states earlier ON earlier.medication_id = e.medication_id AND earlier.step = e.step - 1
+    JOIN states later ON later.medication_id = e.medication_id AND later.step = e.step
+    GROUP BY e.medication_id
+)
+SELECT 1 AS period, coalesce(m.medication_id, moved.medication_id) AS medication_id,
+       dosage::BIGINT AS opening_dosage, coalesce(issued, 0)::BIGINT AS units_issued,
+       coalesce(refilled, 0)::BIGINT AS units_refilled, 0::BIGINT AS units_put_back,
+       coalesce(corrected, 0)::BIGINT AS units_corrected, coalesce(unlogged, 0) AS n_unlogged,
+       if(moved.medication_id IS NULL, dosage, last_dosage) AS closing_dosage,
+       closing_dosage - (opening_dosage - units_issued + units_refilled + units_corrected)
+           AS units_unexplained
+FROM medications m FULL JOIN moved ON m.medication_id = moved.medication_id
+WHERE m.medication_id IS NOT NULL OR is_edited
+"""

@@ -202,6 +202,19 @@ ENTRY_COLUMNS = _columns(
 BALANCE_COLUMNS = _columns(
     medication_id=ID, medication_name=TEXT, dosage=LONG, last_update_id=ID, last_request_id=ID
 )
+# How a medication got from its opening to its closing stock in one period.
+STATEMENT_COLUMNS = _columns(
+    period=INT,
+    medication_id=ID,
+    opening_dosage=LONG,
+    units_issued=LONG,
+    units_refilled=LONG,
+    units_put_back=LONG,
+    units_corrected=LONG,
+    n_unlogged=LONG,
+    closing_dosage=LONG,
+    units_unexplained=LONG,
+)
 
 # An entry that waits for others with earlier clocks, which count microseconds.
 CLOCK_COLUMNS = _columns(entry_kind=TEXT, medication_id=ID, clock=LONG)

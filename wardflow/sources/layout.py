@@ -28,7 +28,7 @@ from wardflow.sources.ledger import Section
 STOCK_LEDGER, RECORD_LEDGER = "stock_ledger", "record_ledger"
 
 ENTRIES, BALANCES, NET_CHANGES = "entries", "balances", "net_medication_changes"
-HELD, CLOCKS = "held_entries", "entry_clocks"
+HELD, CLOCKS, STATEMENTS = "held_entries", "entry_clocks", "stock_statements"
 
 QUARANTINE, ROW_VERDICTS = "quarantine", "row_verdicts"
 BATCH_VERDICTS, UNCHECKED_BATCH_VERDICTS = "batch_verdicts", "unchecked_batch_verdicts"
@@ -94,6 +94,7 @@ SECTIONS = {
         Section(NET_CHANGES, MEDICATION_CHANGES.schema[:5]),
         Section(HELD, schemas.HELD_COLUMNS),
         Section(CLOCKS, schemas.CLOCK_COLUMNS),
+        Section(STATEMENTS, schemas.STATEMENT_COLUMNS, "medication_id"),
         _refused_by(MEDICATIONS),
     ),
     RECORD_LEDGER: (
