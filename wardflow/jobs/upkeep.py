@@ -25,6 +25,7 @@ from wardflow.schemas import (
 from wardflow.sources.database import Database
 from wardflow.sources.layout import ARCHIVED_TABLES, REPLACED_PATIENTS, archive_of, quarantine_of
 from wardflow.sources.parquet import read_table
+from wardflow.workspace import materialize, short_lived_intermediates
 
 
 def enforce_constraints(
@@ -154,9 +155,10 @@ def record_due_bookings(
     tables = NEW_VISITS, PATIENTS, VISITS, PATIENT_LINKS
     home = setup.over_folder(spark, data_dir, tables, database, location)
     bookings.record_due(home, today)
-    again = bookings.recorded_visits(home).select(VISITS.columns)
-    if not again.isEmpty():
-        _expect_refusal(home, VISITS, again)
+    with short_lived_intermediates(spark):
+        again = materialize(bookings.recorded_visits(home).select(VISITS.columns))
+        if not again.isEmpty():
+            _expect_refusal(home, VISITS, again)
     return bookings.recorded_visits(home)
 
 

@@ -17,11 +17,13 @@ from wardflow.sources.layout import RECORDED_BOOKINGS, archive_of
 from wardflow.sources.ledger import Ledger
 from wardflow.workspace import materialize_measured, short_lived_intermediates
 
+# A section fills few of its ledger's columns, so Spark takes it for a fraction of its size and
+# would broadcast millions of rows. Joins with whole sections therefore ask for a merge.
 RECORDED_VISITS_QUERY = """
-SELECT visit_id, patient_id, visit_date, visit_duration
+SELECT /*+ MERGE(recorded, links) */ visit_id, patient_id, visit_date, visit_duration
 FROM {visits}
-SEMI JOIN {recorded_bookings} USING (visit_id)
-JOIN {patient_links} ON link_kind = 'visit' AND target_id = visit_id
+SEMI JOIN {recorded_bookings} AS recorded USING (visit_id)
+JOIN {patient_links} AS links ON link_kind = 'visit' AND target_id = visit_id
 """
 
 
@@ -55,7 +57,7 @@ def record_due(database: Database, today: date | None = None) -> None:
     records = database.record_ledger()
     known = records.read(PATIENTS.name).select("patient_id", F.lit(True).alias("is_known"))
     is_due = (F.col("is_known") & (F.col("visit_date") < day_or_today(today))).eqNullSafe(True)
-    bookings = records.read(NEW_VISITS.name).join(known, "patient_id", "left")
+    bookings = records.read(NEW_VISITS.name).join(known.hint("merge"), "patient_id", "left")
     with short_lived_intermediates(database.spark):
         bookings, counts = materialize_measured(
             bookings.select(*NEW_VISITS.columns, is_due.alias("is_due")), due=F.count_if("is_due")
