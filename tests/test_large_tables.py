@@ -4,10 +4,14 @@ from contextlib import contextmanager
 from datetime import date
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import bag, plan_of, write_inputs
+from tests.support import bag, frame, plan_of, with_settings, write_inputs
 from wardflow.jobs import upkeep
+from wardflow.plans import staff
+from wardflow.schemas import DEPARTMENTS, NURSES
+from wardflow.session import TASK_ROWS_SETTING
 
 
 @contextmanager
@@ -35,3 +39,18 @@ def test_recording_bookings_broadcasts_no_table_on_a_guess_of_its_size(spark, tm
     assert "is_known" in plans[0] and "Broadcast" not in plans[0]
     assert "Broadcast" not in plan_of(recorded)
     assert bag(recorded) == bag([(5, 1, "2024-01-02", 30)])
+
+
+@pytest.fixture
+def many_nurses(spark):
+    """A chain of 7 nurses in two departments, which is more than a task may hold."""
+    session = with_settings(spark, {TASK_ROWS_SETTING: "10"})
+    return frame(session, NURSES, [(n, None, None, n % 2, n - 1 or None) for n in range(1, 8)])
+
+
+def test_common_supervisors_of_a_large_forest_chain_no_broadcasts(many_nurses):
+    departments = frame(many_nurses.sparkSession, DEPARTMENTS, [(0, None), (1, None)])
+    common = staff.common_supervisors(many_nurses, departments)
+    assert "BroadcastHashJoin [one" not in plan_of(common)
+    assert "BroadcastHashJoin [other" not in plan_of(common)
+    assert bag(common) == bag([(0, 3, 2, 2), (1, 4, 1, 1)])

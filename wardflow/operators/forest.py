@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardflow.errors import DepthLimitError
 from wardflow.operators.segments import Segments
 from wardflow.operators.sets import stack
+from wardflow.session import task_rows
 from wardflow.workspace import materialize, materialize_measured, release
 
 # Where a node's path has led so far.
@@ -25,12 +26,13 @@ class Forest:
 
     `paths` gives each `node` its `state`, the id at the `top` of its path, the `steps` to it, and
     the `last_known` node on the way. `parents` and `jumps[k]` give the `top` exactly 1 and `2**k`
-    steps above each `node` that has one.
+    steps above each `node` that has one. It `is_large` if no task should hold all the jumps.
     """
 
     paths: DataFrame
     parents: DataFrame
     jumps: tuple[DataFrame, ...]
+    is_large: bool = False
 
     @classmethod
     def climb(
@@ -53,6 +55,7 @@ class Forest:
             jumps.append(paths.where(state == _CLIMBING).select("node", "top"))
             paths, longest = materialize_measured(
                 _double(paths),
+                nodes=F.count("*"),
                 rooted=F.max(F.when(state == _ROOT, F.col("steps"))),
                 finished=F.max(F.when(state != _CLIMBING, F.col("steps"))),
             )
@@ -61,7 +64,9 @@ class Forest:
             # A longer path would pass through one of the greatest length that this pass can
             # finish. Without such a path, whatever still climbs is caught in a cycle.
             if (longest["finished"] or 0) < 2 ** len(jumps) - 1:
-                return cls(paths, jumps[0], tuple(jumps[: (longest["rooted"] or 0).bit_length()]))
+                needed = tuple(jumps[: (longest["rooted"] or 0).bit_length()])
+                is_large = longest["nodes"] * len(jumps) > task_rows(rows.sparkSession)
+                return cls(paths, jumps[0], needed, is_large)
 
     def rooted(self) -> DataFrame:
         """`node`, `root` and `depth` of the nodes that a root reaches. Roots have depth 0."""
@@ -114,7 +119,7 @@ class Forest:
         A node counts as its own ancestor. Both are null if the members have different roots. Each
         member meets one chosen member somewhere; the highest of these meetings is the answer.
         """
-        members = self.rooted().join(groups, "node")
+        members = self._join(self.rooted(), groups, "node")
         highest = F.struct("depth", "node")
         anchors = materialize(
             members.groupBy("group").agg(
@@ -123,7 +128,7 @@ class Forest:
                 (F.min("root") == F.max("root")).alias("has_one_root"),
             )
         )
-        pairs = members.join(anchors.where("has_one_root"), "group").select(
+        pairs = self._join(members, anchors.where("has_one_root"), "group").select(
             "group",
             F.col("node").alias("one"),
             F.col("anchor.node").alias("other"),
@@ -155,8 +160,16 @@ class Forest:
         cyclic = cyclic.select("node", F.lit("cycle"), "smallest", "depth")
         return dangling.union(cyclic).toDF("node", "defect", "origin", "distance")
 
+    def _join(self, rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """Join to a `table` that grows with the forest, by a merge if the forest is large.
+
+        Each table may look small enough to broadcast, but a chain of broadcast joins runs as one
+        stage, whose tasks then hold all of them at once.
+        """
+        return rows.join(table.hint("merge") if self.is_large else table, on, how)
+
     def _jump(self, rows: DataFrame, start: str, power: int, name: str) -> DataFrame:
-        return rows.join(self.jumps[power].toDF(start, name), start, "left")
+        return self._join(rows, self.jumps[power].toDF(start, name), start, "left")
 
     def _stay_and_jump(self, rows: DataFrame, power: int) -> DataFrame:
         """Each row as it is and, if the tree allows, again with `node` moved `2**power` up."""
@@ -217,7 +230,7 @@ class Forest:
                 (F.col("depth") - F.when(stay_apart, 2**power).otherwise(0)).alias("depth"),
             )
         apart = F.col("one") != F.col("other")
-        return pairs.join(self.parents.toDF("one", "above_one"), "one", "left").select(
+        return self._join(pairs, self.parents.toDF("one", "above_one"), "one", "left").select(
             "group",
             moved("one", apart).alias("node"),
             (F.col("depth") - apart.cast("int")).alias("depth"),
