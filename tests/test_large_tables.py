@@ -54,3 +54,11 @@ def test_common_supervisors_of_a_large_forest_chain_no_broadcasts(many_nurses):
     assert "BroadcastHashJoin [one" not in plan_of(common)
     assert "BroadcastHashJoin [other" not in plan_of(common)
     assert bag(common) == bag([(0, 3, 2, 2), (1, 4, 1, 1)])
+
+
+def test_spans_of_a_large_forest_chain_no_broadcasts(many_nurses):
+    with written_plans() as plans:
+        spans = staff.span_of_control(many_nurses)
+    assert not any("BroadcastHashJoin [node" in plan for plan in plans)
+    assert "Broadcast" not in plan_of(spans)
+    assert bag(spans) == bag([*((n, 1, 7 - n, 7 - n, 2) for n in range(1, 7)), (7, 0, 0, 0, 1)])

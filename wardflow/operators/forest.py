@@ -95,9 +95,10 @@ class Forest:
         group follow each other. So each counts 1, and 1 is taken off where it meets the one before
         it; that needs a row per node, however deep the tree and however many groups there are.
         """
-        members = materialize(self.rooted().join(groups, "node"))
+        members = materialize(self._join(self.rooted(), groups, "node"))
         sizes = materialize(self._sum_below(members.select("node", F.lit(1).alias("total"))))
-        meetings = self._meet(_successive(members.join(self._depth_first_places(sizes), "node")))
+        placed = self._join(members, self._depth_first_places(sizes), "node")
+        meetings = self._meet(_successive(placed))
         marks = members.select("node", F.col("group").isNotNull().cast("int").alias("total"))
         distinct = self._sum_below(marks.union(meetings.select("node", F.lit(-1))))
         figures = [
@@ -196,14 +197,14 @@ class Forest:
 
     def _depth_first_places(self, sizes: DataFrame) -> DataFrame:
         """Each `node` has its `place` behind its parent and the subtrees of its elder siblings."""
-        family = materialize(sizes.join(self.parents, "node", "left"))
+        family = materialize(self._join(sizes, self.parents, "node", "left"))
         siblings = Segments.plan(family, "top", "node")
         places = siblings.with_total_before(family, "place", F.col("total"))
         places = places.select("node", (F.col("place") + 1).alias("place"))
         for power in range(len(self.jumps)):
             places = materialize(places)
             above = self._jump(places, "node", power, "above")
-            above = above.join(places.toDF("above", "further"), "above", "left")
+            above = self._join(above, places.toDF("above", "further"), "above", "left")
             places = above.select("node", (F.col("place") + F.zeroifnull("further")).alias("place"))
         return places
 
