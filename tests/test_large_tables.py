@@ -6,10 +6,12 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import bag, frame, plan_of, with_settings, write_inputs
 from wardflow.jobs import upkeep
-from wardflow.plans import staff
+from wardflow.operators.changes import earliest_per_key, without_later_copies
+from wardflow.plans import pharmacy, staff
 from wardflow.schemas import DEPARTMENTS, NURSES
 from wardflow.session import TASK_ROWS_SETTING
 
@@ -62,3 +64,55 @@ def test_spans_of_a_large_forest_chain_no_broadcasts(many_nurses):
     assert not any("BroadcastHashJoin [node" in plan for plan in plans)
     assert "Broadcast" not in plan_of(spans)
     assert bag(spans) == bag([*((n, 1, 7 - n, 7 - n, 2) for n in range(1, 7)), (7, 0, 0, 0, 1)])
+
+
+def test_edits_and_calls_are_settled_in_one_shuffle_without_a_stored_copy(spark):
+    columns = "medication_id long, medication_name string, dosage long"
+    balances = frame(spark, f"{columns}, last_update_id long", [(1, "Testol", 5, 3)])
+    waiting = frame(
+        spark,
+        f"{columns}, entry_kind string, entry_id long, amount int",
+        [
+            (1, None, None, "call", 1, 2),
+            (1, "Stale", 50, "edit", 2, None),
+            (1, "Renamed", 9, "edit", 4, None),
+            (1, None, None, "call", 5, 10),
+            (2, None, None, "call", 6, 1),
+        ],
+    )
+    with written_plans() as plans:
+        settled = pharmacy.settle_in_order(balances, waiting, "entry_id")
+    assert plans == [] and plan_of(settled).count("Exchange") == 1
+    assert bag(settled.select("entry_id", "status", "name", "dosage_after")) == bag(
+        [
+            (1, "ok", "Testol", 3),
+            (2, "stale", "Testol", 3),
+            (4, "ok", "Testol", 9),
+            (5, "insufficient", "Renamed", 9),
+            (6, "not_found", None, None),
+        ]
+    )
+
+
+@pytest.mark.parametrize("n_clocks", [3, 1000])
+def test_entries_are_released_alike_whether_or_not_many_share_a_clock(either_session, n_clocks):
+    kinds = "edit", "call"
+    rows = [(kinds[n % 2], n, n * 37 % n_clocks) for n in range(120)]
+
+    def reaching(kind, due):
+        return min((n for k, n, clock in rows if k == kind and clock >= due), default=None)
+
+    ends = {n: [n, *(reaching(kind, clock + 1) for kind in kinds)] for _, n, clock in rows}
+    expected = {n: max(ids) for n, ids in ends.items() if None not in ids} | {120: 120}
+    columns = "entry_kind string, arrival_id long, clock long"
+    arrived = frame(either_session, columns, [*rows, ("call", 120, None)])
+    ready = arrived.where(F.col("arrival_id").isin(*expected)).withColumn("due", F.col("clock") + 1)
+    released = pharmacy.with_release(ready, arrived, dict.fromkeys(kinds))
+    assert bag(released.select("arrival_id", "release_id")) == bag(list(expected.items()))
+
+
+def test_dropping_later_copies_keeps_the_earliest_row_of_every_key(either_session):
+    rows = [(1, 2), (1, 1), (2, 3), (3, 4), (3, 4), (None, 6), (None, 5)]
+    table = frame(either_session, "key long, turn long", rows)
+    kept = without_later_copies(table, "key", "turn")
+    assert bag(kept) == bag(earliest_per_key(table, "key", "turn"))

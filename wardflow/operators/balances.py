@@ -26,7 +26,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -39,6 +39,7 @@ INSUFFICIENT = "insufficient"
 NOT_FOUND = "not_found"
 
 MAY_BE_LAST = "may_be_last"
+_OUTCOME = ("status", "balance_before", "balance_after")
 
 # Stand-ins inside tasks, beyond any real balance: null, "no new opening balance" and "no limit".
 _NULL = -(2**63)
@@ -92,6 +93,29 @@ def settle_requests(
     opened = segments.distribute(requests).join(
         segment_openings.withColumn("_found", F.lit(True)), [key, SEGMENT], "left"
     )
+    in_order = opened.sortWithinPartitions(key, SEGMENT, order)
+    return _walk(in_order, key, order, amount, closing_only).select(
+        *requests.columns, *details, *_OUTCOME, *([MAY_BE_LAST] if mark_closing else [])
+    )
+
+
+def settle_in_place(
+    requests: DataFrame, *, key: str, account: Column, order: str, amount: str, balance: Column
+) -> DataFrame:
+    """`settle_requests` without a shuffle, for requests that bring their opening `balance` along.
+
+    The rows of a `key` must lie together in one partition, in ascending `order`. A key may have
+    several accounts, one after the other. `account` numbers them, and is null where there is none.
+    """
+    found = F.when(account.isNotNull(), True)
+    opened = requests.withColumns({SEGMENT: account, "_opening": balance, "_found": found})
+    return _walk(opened, key, order, amount).select(*requests.columns, *_OUTCOME)
+
+
+def _walk(
+    opened: DataFrame, key: str, order: str, amount: str, closing_only: bool = False
+) -> DataFrame:
+    """Add the `_OUTCOME` to sorted requests that have their segment's `_opening` and `_found`."""
 
     def add_balances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         running = _NULL
@@ -105,19 +129,13 @@ def settle_requests(
 
     added = StructField("balance_before", LongType()), StructField(MAY_BE_LAST, BooleanType())
     schema = StructType([*opened.drop("_opening").schema, *added])
-    walked = opened.sortWithinPartitions(key, SEGMENT, order).mapInArrow(add_balances, schema)
+    walked = opened.mapInArrow(add_balances, schema)
 
     before, asked = F.col("balance_before"), F.col(amount)
     is_granted = before.isNotNull() & (asked.isNull() | (before >= asked))
     status = F.when(F.isnull("_found"), NOT_FOUND).when(is_granted, OK).otherwise(INSUFFICIENT)
-    return walked.select(
-        *requests.columns,
-        *details,
-        status.alias("status"),
-        before,
-        F.when(is_granted, before - asked).otherwise(before).alias("balance_after"),
-        *([MAY_BE_LAST] if mark_closing else []),
-    )
+    after = F.when(is_granted, before - asked).otherwise(before)
+    return walked.withColumns({"status": status, "balance_after": after})
 
 
 def _in_order(

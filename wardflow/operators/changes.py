@@ -44,6 +44,21 @@ def earliest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     return _first_per_key(rows, key, F.asc(order))
 
 
+def without_later_copies(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """`earliest_per_key` for wide rows whose keys seldom repeat.
+
+    Only the keys are shuffled to find those that do. They are stored, so that Spark sees how few
+    they are and leaves all other rows in place.
+    """
+    repeated = rows.groupBy(F.col(key).alias("_repeated")).count().where(F.col("count") > 1)
+    repeated = materialize(repeated.select("_repeated"))
+    keyed, is_repeated = rows.dropna(subset=key), F.col(key) == F.col("_repeated")
+    contested = keyed.join(repeated, is_repeated, "left_semi").union(rows.where(F.isnull(key)))
+    return keyed.join(repeated, is_repeated, "left_anti").union(
+        earliest_per_key(contested, key, order)
+    )
+
+
 def replace_keys(rows: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
     """`rows` without those whose key is among `keys`, and with `replacements` added."""
     return rows.join(keys, keys.columns, "left_anti").select(rows.columns).unionByName(replacements)

@@ -6,6 +6,7 @@ a boundary travels through a table with one row per segment. Other keys are a si
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -118,23 +119,30 @@ class Segments:
 
     def with_highest_so_far(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add `name`: the highest `value` of the key's rows whose order is not above the row's."""
-        return self._with_highest(rows, name, value, self._within)
+        return self.with_highest_of_each(rows, {name: value})
+
+    def with_highest_of_each(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """`with_highest_so_far` for several named `values` in one pass."""
+        return self._with_highest(rows, values, self._within)
 
     def with_highest_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add `name`: the highest `value` of the key's earlier rows, null on its first row."""
         earlier = self._within.rowsBetween(Window.unboundedPreceding, -1)
-        return self._with_highest(rows, name, value, earlier)
+        return self._with_highest(rows, {name: value}, earlier)
 
     def _with_highest(
-        self, rows: DataFrame, name: str, value: Column, frame: WindowSpec
+        self, rows: DataFrame, values: Mapping[str, Column], frame: WindowSpec
     ) -> DataFrame:
         rows = self.assign(rows)
-        local = rows.withColumn(name, F.max(value).over(frame))
+        so_far = {name: F.max(value).over(frame) for name, value in values.items()}
+        local = rows.withColumns(so_far)
         if not self.hot_keys:
             return local
         earlier = self._across.rowsBetween(Window.unboundedPreceding, -1)
-        joined = self._with_carry(local, rows, F.max(value), F.max("_own").over(earlier))
-        return joined.withColumn(name, F.greatest(name, "_carry")).drop("_carry")
+        own = F.struct(*(F.max(value).alias(name) for name, value in values.items()))
+        carry = F.struct(*(F.max(F.col("_own")[name]).over(earlier).alias(name) for name in values))
+        highest = {name: F.greatest(name, F.col("_carry")[name]) for name in values}
+        return self._with_carry(local, rows, own, carry).withColumns(highest).drop("_carry")
 
     def _with_neighbor(self, rows: DataFrame, name: str, value: Column, step: int) -> DataFrame:
         rows = self.assign(rows)

@@ -4,19 +4,19 @@ An edit sets the stock whatever it was. So each state of a medication, stored or
 account of its own that serves the calls up to the next edit, and all accounts settle in parallel.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.operators.balances import OK, settle_requests
+from wardflow.operators.balances import OK, settle_in_place, settle_requests
 from wardflow.operators.joins import lookup
 from wardflow.operators.segments import SEGMENT, Segments
 from wardflow.operators.sets import stack
 from wardflow.plans.entries import CALL, EDIT, STALE, is_kind
 from wardflow.plans.stock import BALANCES_AS_DOSAGES
 from wardflow.schemas import MEDICATIONS
-from wardflow.workspace import materialize, release
+from wardflow.workspace import materialize, materialize_compact, release
 
 STEP = "step"
 
@@ -56,55 +56,108 @@ def with_release(
     which is a running minimum from the latest moment backwards.
     """
     # Inverting all bits turns a minimum into a maximum, and cannot overflow.
-    earliest = (F.max(F.when(is_kind(k), F.bitwise_not("arrival_id"))).alias(k) for k in reached)
-    offers = arrived.select("entry_kind", "arrival_id", F.col("clock").alias("due"))
-    moments = stack([offers, ready.select("due")]).dropna(subset="due")
-    moments = moments.groupBy("due").agg(*earliest)
-    moments = materialize(moments.withColumns({"all": F.lit(0), "backwards": F.bitwise_not("due")}))
-    segments = Segments.plan(moments, "all", "backwards")
+    moment = {"all": F.lit(0), "due": F.bitwise_not("due")}
+    by_kind = (F.when(is_kind(kind), F.bitwise_not("arrival_id")).alias(kind) for kind in reached)
+    offers = arrived.select(F.col("clock").alias("due"), *by_kind)
+    offers, waiting = (rows.dropna(subset="due").withColumns(moment) for rows in (offers, ready))
+    segments = Segments.plan(stack([offers, waiting]), "all", "due")
 
     awaited = []
     for kind, clock in reached.items():
-        moments = segments.with_highest_so_far(moments, f"by_{kind}", F.col(kind))
-        is_new = F.lit(True) if clock is None else F.col("due") > clock
+        is_new = F.lit(True) if clock is None else F.bitwise_not("due") > clock
         awaited.append(F.when(is_new, F.bitwise_not(f"by_{kind}")))
-    ends = moments.select("due", F.greatest(*awaited).alias("release_id"))
-    released = lookup(ready, ends, "due", "left")
+
+    def with_end(moments: DataFrame) -> DataFrame:
+        met = segments.with_highest_of_each(moments, {f"by_{k}": F.col(k) for k in reached})
+        return met.withColumn("release_id", F.greatest(*awaited))
+
+    moments = stack([waiting, offers])
+    if segments.heavy_copies:
+        # No cut can part the rows of one moment, but a join can.
+        moments = moments.groupBy(*moment).agg(*(F.max(kind).alias(kind) for kind in reached))
+        ends = with_end(materialize(moments)).select("due", "release_id")
+        ended = lookup(waiting, ends, "due", "left")
+    else:
+        ended = with_end(moments).dropna(subset="entry_kind")
+    ended = ended.withColumn("due", F.bitwise_not("due")).select(*ready.columns, "release_id")
+    released = stack([ended, ready.where(F.isnull("due"))])
     return released.withColumn("release_id", F.greatest("release_id", "arrival_id"))
 
 
 def settle_in_order(balances: DataFrame, entries: DataFrame, *order: Column | str) -> DataFrame:
-    """Settle distinct edits and calls in a strict `order`, which their `step` then stands for.
+    """Settle distinct, stored edits and calls in a strict `order`.
 
-    An entry meets the state with the highest edit id before it. There an edit asks for nothing,
-    which shows it the dosage that it replaces.
+    Within a medication, their `step` then stands for that order. An entry meets the state with the
+    highest edit id before it. There an edit asks for nothing, which shows it the dosage that it
+    replaces.
     """
     stored = balances.select(*MEDICATIONS.columns, F.col("last_update_id").alias("entry_id"))
-    is_entry, is_state = F.col("entry_kind").isNotNull(), ~F.col("entry_kind").eqNullSafe(CALL)
-    in_order = stack([entries, stored]).orderBy("medication_id", is_entry, *order)
-    steps = materialize(in_order.withColumn(STEP, F.monotonically_increasing_id()))
-
-    state = F.when(is_state, F.struct("entry_id", STEP))
-    placed = Segments.plan(steps, "medication_id", STEP).with_highest_before(steps, "met", state)
-    claims = materialize(
-        placed.where(is_entry).select(
-            *steps.columns,
-            F.col("met")[STEP].alias("account"),
-            F.when(is_kind(EDIT), 0).otherwise(F.col("amount")).alias("asked"),
-            (F.col("met.entry_id") > F.col("entry_id")).eqNullSafe(True).alias("is_overtaken"),
-        )
-    )
-    accounts = steps.where(is_state).select(STEP, "medication_name", "dosage")
-    accounts = materialize(accounts.toDF("account", "name", "opening"))
-    release(entries, steps)
-
-    segments = Segments.plan(claims, "account", STEP)
-    settled = settle_requests(
-        claims, accounts, segments, amount="asked", balance="opening", details=["name"]
-    ).withColumnsRenamed(BALANCES_AS_DOSAGES)
+    rows, order = stack([entries, stored]), (_is_entry(), *order)
+    segments = Segments.plan(entries, "medication_id", "entry_id")
+    parts = []
+    if segments.hot_keys:
+        parts.append(_settle_in_segments(rows.where(segments.is_hot), order))
+        rows = rows.where(~segments.is_hot.eqNullSafe(True))
+    parts.append(_settle_whole(segments.distribute(rows), order))
+
+    settled = stack(parts).withColumnsRenamed(BALANCES_AS_DOSAGES)
     applies = is_kind(EDIT) & ~F.col("is_overtaken")
     outcome = {
         "status": F.when(applies, OK).when(is_kind(EDIT), STALE).otherwise(F.col("status")),
         "dosage_after": F.when(applies, F.col("dosage")).otherwise(F.col("dosage_after")),
     }
     return settled.withColumns(outcome).drop("account", "asked", "is_overtaken")
+
+
+def _settle_whole(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number and settle medications that each lie in one partition, without moving them again."""
+    keys = {f"_order_{n}": F.col(by) if isinstance(by, str) else by for n, by in enumerate(order)}
+    in_order = Window.partitionBy("medication_id", SEGMENT).orderBy(*keys)
+    state = F.when(_is_state(), F.struct("entry_id", STEP, "medication_name", "dosage"))
+    claims = (
+        rows.withColumns(keys)
+        .withColumn(STEP, F.row_number().over(in_order).cast("long"))
+        .withColumn("met", F.max(state).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(_is_entry())
+        .sortWithinPartitions("medication_id", SEGMENT, *keys)
+        .withColumns({"name": F.col("met.medication_name"), "opening": F.col("met.dosage")})
+        .select(*rows.drop(SEGMENT).columns, STEP, *_claim(), "name", "opening")
+    )
+    account = {"account": F.col("account"), "balance": F.col("opening")}
+    settled = settle_in_place(claims, key="medication_id", order=STEP, amount="asked", **account)
+    return settled.drop("opening")
+
+
+def _settle_in_segments(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number and settle hot medications, of which no task sees more than a part."""
+    in_order = rows.orderBy("medication_id", *order)
+    steps = materialize_compact(in_order.withColumn(STEP, F.monotonically_increasing_id()))
+
+    state = F.when(_is_state(), F.struct("entry_id", STEP))
+    placed = Segments.plan(steps, "medication_id", STEP).with_highest_before(steps, "met", state)
+    claims = materialize_compact(placed.where(_is_entry()).select(*steps.columns, *_claim()))
+    accounts = steps.where(_is_state()).select(STEP, "medication_name", "dosage")
+    accounts = materialize(accounts.toDF("account", "name", "opening"))
+    release(steps)
+
+    segments = Segments.plan(claims, "account", STEP)
+    return settle_requests(
+        claims, accounts, segments, amount="asked", balance="opening", details=["name"]
+    )
+
+
+def _claim() -> list[Column]:
+    """What an entry asks of the state that it has `met`."""
+    return [
+        F.col("met")[STEP].alias("account"),
+        F.when(is_kind(EDIT), 0).otherwise(F.col("amount")).alias("asked"),
+        (F.col("met.entry_id") > F.col("entry_id")).eqNullSafe(True).alias("is_overtaken"),
+    ]
+
+
+def _is_entry() -> Column:
+    return F.col("entry_kind").isNotNull()
+
+
+def _is_state() -> Column:
+    return ~F.col("entry_kind").eqNullSafe(CALL)

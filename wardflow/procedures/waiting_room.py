@@ -14,14 +14,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.changes import earliest_per_key
+from wardflow.operators.changes import without_later_copies
 from wardflow.operators.sets import stack
 from wardflow.plans import pharmacy
 from wardflow.plans.entries import CALL, EDIT, is_kind
 from wardflow.procedures.stockroom import Stockroom
 from wardflow.sources.database import Database
 from wardflow.sources.layout import CLOCKS, ENTRIES, HELD
-from wardflow.workspace import materialize, materialize_measured
+from wardflow.workspace import materialize, materialize_compact, materialize_measured
 
 Clocks = Mapping[str, int | None]
 
@@ -46,8 +46,9 @@ class WaitingRoom(Stockroom):
             if not (new := [rows for rows in new if rows is not None]):
                 return
             held, before = self.ledger.read(HELD).drop("run"), self.clocks()
-            timed = stack([held.limit(0), *new]).withColumn("due", F.col("clock") + self._wait)
-            arrived, latest = materialize_measured(timed, **_highest_clocks())
+            timed = stack([held.limit(0), *new])
+            arrived, latest = materialize_measured(timed, compact=True, **_highest_clocks())
+            arrived = arrived.withColumn("due", F.col("clock") + self._wait)
             after = {kind: _later(before[kind], latest[kind]) for kind in before}
 
             is_over, was_over = _is_over(after), _is_over(before)
@@ -88,17 +89,18 @@ class WaitingRoom(Stockroom):
     def _with_clock(self, arrivals: DataFrame, kind: str) -> DataFrame | None:
         if (new := self._unseen(arrivals, kind)) is None:
             return None
-        firsts = materialize(earliest_per_key(new, "entry_id", "arrival_id"))
+        firsts = materialize_compact(without_later_copies(new, "entry_id", "arrival_id"))
         of_kind = self.ledger.read(CLOCKS).where(is_kind(kind))
         earlier = of_kind.groupBy("medication_id").agg(F.max("clock").alias("clock"))
         return pharmacy.with_clock(firsts, "arrival_id", earlier)
 
     def _run(self, released: DataFrame, **sections: Mapping[str, DataFrame]) -> None:
-        released = materialize(released)
+        released = materialize_compact(released.drop("due"))
         balances = materialize(self._balances_of(released))
         order = "release_id", "clock", is_kind(CALL), "arrival_id"
         settled = pharmacy.settle_in_order(balances, released, *order)
-        self._post(materialize(settled), pharmacy.STEP, **sections)
+        # Entries and balances read the same shuffle, so the settled rows are written only once.
+        self._post(settled, pharmacy.STEP, **sections)
 
 
 def _highest_clocks() -> dict[str, Column]:

@@ -22,6 +22,8 @@ from wardflow.sources.parquet import write_folder
 
 # Dictionaries take time to build, and can make a table look far smaller than it is in memory.
 _PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+# Version 2 stores the differences between neighboring integers, which suits ids and times.
+_COMPACT_ENCODING = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 # Nothing reads the shuffles behind a stored result again, so executors need not keep their files.
 _WHILE_STORING = {
@@ -65,11 +67,19 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
         return _track(write_folder(rows, folder, **_PLAIN_ENCODING, **options), folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_compact(rows: DataFrame) -> DataFrame:
+    """`materialize` bulky rows in fewer bytes. They look small, so no join should look them up."""
+    return materialize(rows, **_COMPACT_ENCODING)
+
+
+def materialize_measured(
+    rows: DataFrame, *, compact: bool = False, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, also returning aggregates of the rows that were taken during the write."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    store = materialize_compact if compact else materialize
+    return store(rows.observe(observation, *named)), observation.get
 
 
 def materialize_bucketed(rows: DataFrame, *key: str, count: int | None = None) -> DataFrame:
