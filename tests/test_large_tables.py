@@ -1,7 +1,7 @@
 """Tasks, broadcasts and shuffles stay small as tables grow. All records here are made up."""
 
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from unittest.mock import patch
 
 import pytest
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, plan_of, with_settings, write_inputs
 from wardflow.jobs import upkeep
 from wardflow.operators.changes import earliest_per_key, without_later_copies
-from wardflow.plans import pharmacy, staff
-from wardflow.schemas import DEPARTMENTS, NURSES
+from wardflow.plans import pharmacy, staff, stock
+from wardflow.schemas import DEPARTMENTS, DOSAGE_REQUESTS, MEDICATIONS, NURSES
 from wardflow.session import TASK_ROWS_SETTING
 
 
@@ -116,3 +116,30 @@ def test_dropping_later_copies_keeps_the_earliest_row_of_every_key(either_sessio
     table = frame(either_session, "key long, turn long", rows)
     kept = without_later_copies(table, "key", "turn")
     assert bag(kept) == bag(earliest_per_key(table, "key", "turn"))
+
+
+@pytest.fixture
+def many_requests(spark):
+    """Eight times the requests that a task should get, in a session with two partitions."""
+    settings = {TASK_ROWS_SETTING: "10000", "spark.sql.shuffle.partitions": "2"}
+    amount = F.when(F.col("id") == 0, 60).otherwise(1)
+    values = "id", F.col("id") % 800, amount, F.lit(datetime(2024, 5, 1)).cast("timestamp_ntz")
+    requests = with_settings(spark, settings).range(80_000).select(*values)
+    return requests.toDF(*DOSAGE_REQUESTS.columns)
+
+
+@pytest.fixture
+def ample_stock(many_requests):
+    return frame(many_requests.sparkSession, MEDICATIONS, [(n, "Testol", 500) for n in range(800)])
+
+
+def most_rows_in_a_task(rows):
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow().select(["task"])
+    return max(bag(tasks).values())
+
+
+def test_more_requests_are_settled_by_more_tasks(many_requests, ample_stock):
+    ledger = stock.ledger(many_requests, ample_stock)
+    assert most_rows_in_a_task(ledger) < 15_000
+    days = stock.daily_movement(ledger).select("n_requests", "lowest_dosage")
+    assert bag(days) == {(100, 400): 799, (100, 341): 1}

@@ -7,14 +7,14 @@ a boundary travels through a table with one row per segment. Other keys are a si
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardflow.session import task_rows
+from wardflow.session import shuffle_partitions, task_rows
 from wardflow.workspace import materialize
 
 SEGMENT = "_segment"
@@ -23,6 +23,24 @@ SEGMENT = "_segment"
 # cuts and the per-segment rows of any key, whatever the size of the table.
 MAX_SEGMENTS = 16_384
 _SAMPLES_PER_SEGMENT = 200
+# Fewer rows take less time than starting a task for them does.
+_FEWEST_TASK_ROWS = 10_000
+
+
+def width_for(spark: SparkSession, n_rows: int) -> int | None:
+    """The partitions that give a task about `task_rows`; None if Spark makes as many by itself.
+
+    Adaptive execution sizes tasks by compressed bytes and never adds partitions. Narrow rows take
+    ten times those bytes once they are sorted or hashed.
+    """
+    width = math.ceil(n_rows / max(task_rows(spark), _FEWEST_TASK_ROWS))
+    by_default = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return min(width, max(MAX_SEGMENTS, shuffle_partitions(spark))) if width > by_default else None
+
+
+def spread(rows: DataFrame, width: int | None, *keys: str) -> DataFrame:
+    """Partition `rows` by `keys`, at a width from `width_for`."""
+    return rows.repartition(width, *keys) if width else rows.repartition(*keys)
 
 
 @dataclass(frozen=True)
@@ -31,6 +49,7 @@ class Segments:
 
     Cuts come from a sample and affect only how work is spread, never the result. They can be
     planned on a stored table, which is cheap to sample, and applied to rows derived from it.
+    The segments are dealt over `width` partitions, which follows from the size of that table.
     """
 
     key: str
@@ -38,11 +57,17 @@ class Segments:
     hot_keys: tuple = ()
     cuts: tuple[float, ...] = ()
     heavy_copies: bool = False
+    width: int | None = None
 
     @classmethod
     def plan(cls, rows: DataFrame, key: str, order: str) -> "Segments":
         """Find the keys with more rows than a task should get, and cuts that divide them evenly."""
         n_rows = rows.count()
+        segments = cls._cut(rows, n_rows, key, order)
+        return replace(segments, width=width_for(rows.sparkSession, n_rows))
+
+    @classmethod
+    def _cut(cls, rows: DataFrame, n_rows: int, key: str, order: str) -> "Segments":
         segment_rows = max(task_rows(rows.sparkSession), math.ceil(n_rows / MAX_SEGMENTS))
         if n_rows <= segment_rows:
             return cls(key, order)
@@ -88,7 +113,7 @@ class Segments:
         No cut can part the copies of one row, so they are merged first if they would fill one.
         """
         rows = rows.distinct() if self.heavy_copies else rows
-        return self.assign(rows).repartition(*self._group)
+        return spread(self.assign(rows), self.width, *self._group)
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Store rows that are costly to compute, if hot keys make the next step read them twice."""
