@@ -143,3 +143,10 @@ def test_more_requests_are_settled_by_more_tasks(many_requests, ample_stock):
     assert most_rows_in_a_task(ledger) < 15_000
     days = stock.daily_movement(ledger).select("n_requests", "lowest_dosage")
     assert bag(days) == {(100, 400): 799, (100, 341): 1}
+
+
+def test_copies_of_requests_are_merged_by_as_many_tasks_as_the_rows_need(many_requests):
+    unusual = stock.unusual_withdrawals(many_requests)
+    assert "hashpartitioning(request_id" in plan_of(unusual)
+    assert ", 8), REPARTITION_BY_NUM" in plan_of(unusual).rpartition("partitioning(request_id")[2]
+    assert bag(unusual) == bag([(0, 0, 60, 1.0, 100)])

@@ -13,7 +13,7 @@ from wardflow.functions.dates import date_literal
 from wardflow.operators.balances import INSUFFICIENT, NOT_FOUND, OK, settle_requests
 from wardflow.operators.joins import lookup
 from wardflow.operators.ranks import medians
-from wardflow.operators.segments import Segments
+from wardflow.operators.segments import Segments, spread
 
 REORDER_LEVEL = 5
 BALANCES_AS_DOSAGES = {"balance_before": "dosage_before", "balance_after": "dosage_after"}
@@ -172,7 +172,9 @@ def request_date() -> Column:
 def unusual_withdrawals(requests: DataFrame, factor: float = 5.0) -> DataFrame:
     """The requests for more than `factor` times their medication's exact median amount."""
     asked = demand(requests).select("request_id", "medication_id", "amount")
-    usual = medians(asked.distinct(), Segments.plan(requests, "medication_id", "amount"))
+    segments = Segments.plan(requests, "medication_id", "amount")
+    # Spark would first hash all rows of a file split, of which hardly any are copies.
+    usual = medians(spread(asked, segments.width, "request_id").distinct(), segments)
     return (
         lookup(asked, usual, "medication_id")
         .where(F.col("amount") > factor * F.col("median"))
