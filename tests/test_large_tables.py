@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, plan_of, with_settings, write_inputs
 from wardflow.jobs import upkeep
 from wardflow.operators.changes import earliest_per_key, without_later_copies
-from wardflow.plans import pharmacy, staff, stock
+from wardflow.plans import entries, pharmacy, staff, stock
 from wardflow.schemas import DEPARTMENTS, DOSAGE_REQUESTS, MEDICATIONS, NURSES
 from wardflow.session import TASK_ROWS_SETTING
 
@@ -150,3 +150,9 @@ def test_copies_of_requests_are_merged_by_as_many_tasks_as_the_rows_need(many_re
     assert "hashpartitioning(request_id" in plan_of(unusual)
     assert ", 8), REPARTITION_BY_NUM" in plan_of(unusual).rpartition("partitioning(request_id")[2]
     assert bag(unusual) == bag([(0, 0, 60, 1.0, 100)])
+
+
+def test_no_task_holds_the_whole_stock_to_serve_many_calls(many_requests, ample_stock):
+    settled = entries.settle_calls(entries.as_entries(many_requests, entries.CALL), ample_stock)
+    assert "Broadcast" not in plan_of(settled)
+    assert bag(settled.groupBy("status", "name").count()) == bag([("ok", "Testol", 80_000)])

@@ -90,6 +90,9 @@ def settle_requests(
         hot = _hot_openings(requests, hot_accounts.select(key, "_opening"), segments, amount)
         hot = hot.join(hot_accounts.drop("_opening"), key) if details else hot
         segment_openings = segment_openings.where(~segments.is_hot).unionByName(hot)
+    if segments.width:
+        # The requests are shuffled anyway, so a task need not hold any accounts but its own.
+        segment_openings = segment_openings.hint("merge")
     opened = segments.distribute(requests).join(
         segment_openings.withColumn("_found", F.lit(True)), [key, SEGMENT], "left"
     )
