@@ -156,3 +156,20 @@ def test_no_task_holds_the_whole_stock_to_serve_many_calls(many_requests, ample_
     settled = entries.settle_calls(entries.as_entries(many_requests, entries.CALL), ample_stock)
     assert "Broadcast" not in plan_of(settled)
     assert bag(settled.groupBy("status", "name").count()) == bag([("ok", "Testol", 80_000)])
+
+
+def test_closing_balances_sort_names_and_not_entries(spark):
+    settled = frame(
+        spark,
+        """step long, entry_kind string, entry_id long, medication_name string, name string,
+        status string, dosage_after long""",
+        [
+            (1, "call", 9, None, "Testol", "ok", 4),
+            (2, "edit", 3, "Renamed", "Testol", "ok", 7),
+            (3, "edit", 5, "Testol", "Renamed", "ok", 8),
+            (4, "call", 2, None, "Testol", "ok", None),
+        ],
+    )
+    closing = entries.balances_after(settled.withColumn("medication_id", F.lit(1)), "step")
+    assert "HashAggregate" in plan_of(closing).rpartition("Sort ")[2]
+    assert bag(closing) == bag([(1, "Testol", None, 5, 9)])

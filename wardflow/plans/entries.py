@@ -111,6 +111,7 @@ def balances_after(settled: DataFrame, order: str) -> DataFrame:
     """Each stored medication of the `settled` entries, as the last of them in `order` leaves it.
 
     Spark sorts all rows to pick a name, so entries that are known not to be last are left out.
+    Where that is not known, they are first summed up per name, which takes no sort.
     """
     if MAY_BE_LAST in settled.columns:
         settled = settled.where(MAY_BE_LAST)
@@ -118,16 +119,24 @@ def balances_after(settled: DataFrame, order: str) -> DataFrame:
     if "medication_name" in settled.columns:
         renames = is_kind(EDIT) & (F.col("status") == OK)
         name = F.when(renames, F.col("medication_name")).otherwise(name)
-    return (
-        settled.where(F.col("status") != NOT_FOUND)
-        .groupBy("medication_id")
-        .agg(
-            F.max_by(name, order).alias("medication_name"),
-            F.max_by("dosage_after", order).alias("dosage"),
-            F.max(F.when(is_kind(EDIT), F.col("entry_id"))).alias("last_update_id"),
-            F.max(F.when(is_kind(CALL), F.col("entry_id"))).alias("last_request_id"),
-        )
+    states = settled.where(F.col("status") != NOT_FOUND).select(
+        "medication_id",
+        order,
+        name.alias("medication_name"),
+        F.col("dosage_after").alias("dosage"),
+        F.when(is_kind(EDIT), F.col("entry_id")).alias("last_update_id"),
+        F.when(is_kind(CALL), F.col("entry_id")).alias("last_request_id"),
     )
+    latest = [
+        F.max_by("dosage", order).alias("dosage"),
+        F.max("last_update_id").alias("last_update_id"),
+        F.max("last_request_id").alias("last_request_id"),
+    ]
+    if MAY_BE_LAST not in settled.columns:
+        by_name = states.groupBy("medication_id", "medication_name")
+        states = by_name.agg(F.max(order).alias(order), *latest)
+    last_name = F.max_by("medication_name", order).alias("medication_name")
+    return states.groupBy("medication_id").agg(last_name, *latest)
 
 
 def _withdraw(
