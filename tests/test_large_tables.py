@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, plan_of, with_settings, write_inputs
 from wardflow.jobs import upkeep
 from wardflow.operators.changes import earliest_per_key, without_later_copies
+from wardflow.operators.segments import Segments
 from wardflow.plans import entries, pharmacy, staff, stock
 from wardflow.schemas import DEPARTMENTS, DOSAGE_REQUESTS, MEDICATIONS, NURSES
 from wardflow.session import TASK_ROWS_SETTING
@@ -173,3 +174,11 @@ def test_closing_balances_sort_names_and_not_entries(spark):
     closing = entries.balances_after(settled.withColumn("medication_id", F.lit(1)), "step")
     assert "HashAggregate" in plan_of(closing).rpartition("Sort ")[2]
     assert bag(closing) == bag([(1, "Testol", None, 5, 9)])
+
+
+def test_more_entries_are_put_in_order_by_more_tasks(many_requests):
+    segments = Segments.plan(many_requests, "medication_id", "request_id")
+    placed = segments.with_highest_before(many_requests, "met", F.col("request_id"))
+    assert most_rows_in_a_task(placed) < 15_000
+    gaps = placed.groupBy(F.col("request_id") - F.col("met")).count()
+    assert bag(gaps) == bag([(None, 800), (800, 79_200)])

@@ -134,8 +134,7 @@ class Segments:
             frame = window.rowsBetween(Window.unboundedPreceding, -1)
             return F.coalesce(F.sum(summand).over(frame), F.lit(0))
 
-        rows = self.assign(rows)
-        local = rows.withColumn(name, earlier(value, self._within))
+        local = self._gathered(rows).withColumn(name, earlier(value, self._within))
         if not self.hot_keys:
             return local
         joined = self._with_carry(local, rows, F.sum(value), earlier(F.col("_own"), self._across))
@@ -158,9 +157,8 @@ class Segments:
     def _with_highest(
         self, rows: DataFrame, values: Mapping[str, Column], frame: WindowSpec
     ) -> DataFrame:
-        rows = self.assign(rows)
         so_far = {name: F.max(value).over(frame) for name, value in values.items()}
-        local = rows.withColumns(so_far)
+        local = self._gathered(rows).withColumns(so_far)
         if not self.hot_keys:
             return local
         earlier = self._across.rowsBetween(Window.unboundedPreceding, -1)
@@ -170,20 +168,26 @@ class Segments:
         return self._with_carry(local, rows, own, carry).withColumns(highest).drop("_carry")
 
     def _with_neighbor(self, rows: DataFrame, name: str, value: Column, step: int) -> DataFrame:
-        rows = self.assign(rows)
-        local = rows.withColumn(name, F.lead(value, step).over(self._within))
+        local = self._gathered(rows).withColumn(name, F.lead(value, step).over(self._within))
         if not self.hot_keys:
             return local
         edge = (F.min_by if step > 0 else F.max_by)(value, F.struct(self.order))
         joined = self._with_carry(local, rows, edge, F.lead("_own", step).over(self._across))
         return joined.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """`rows` as a window takes them. Those that have a segment were distributed before."""
+        if self.width is None or SEGMENT in rows.columns:
+            return self.assign(rows)
+        return spread(self.assign(rows), self.width, *self._group)
+
     def _with_carry(
         self, local: DataFrame, rows: DataFrame, summary: Column, carry: Column
     ) -> DataFrame:
         """Sum up each hot segment as `_own`, derive `_carry` from that and join it to `local`."""
         carries = (
-            rows.where(self.is_hot)
+            self.assign(rows)
+            .where(self.is_hot)
             .groupBy(self.key, SEGMENT)
             .agg(summary.alias("_own"))
             .select(self.key, SEGMENT, carry)

@@ -96,7 +96,7 @@ def settle_in_order(balances: DataFrame, entries: DataFrame, *order: Column | st
     segments = Segments.plan(entries, "medication_id", "entry_id")
     parts = []
     if segments.hot_keys:
-        parts.append(_settle_in_segments(rows.where(segments.is_hot), order))
+        parts.append(_settle_in_segments(rows.where(segments.is_hot), order, segments.width))
         rows = rows.where(~segments.is_hot.eqNullSafe(True))
     parts.append(_settle_whole(segments.distribute(rows), order))
 
@@ -128,9 +128,13 @@ def _settle_whole(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return settled.drop("opening")
 
 
-def _settle_in_segments(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _settle_in_segments(
+    rows: DataFrame, order: Sequence[Column | str], width: int | None
+) -> DataFrame:
     """Number and settle hot medications, of which no task sees more than a part."""
-    in_order = rows.orderBy("medication_id", *order)
+    keys = "medication_id", *order
+    ranges = rows.repartitionByRange(width, *keys) if width else rows.repartitionByRange(*keys)
+    in_order = ranges.sortWithinPartitions(*keys)
     steps = materialize_compact(in_order.withColumn(STEP, F.monotonically_increasing_id()))
 
     state = F.when(_is_state(), F.struct("entry_id", STEP))
