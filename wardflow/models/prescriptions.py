@@ -16,6 +16,8 @@ _MIN_LIFT = 2.0
 # The log-likelihood ratio against chance; 5 is met by about one unrelated pair in a thousand.
 _MIN_EVIDENCE = 5.0
 
+_LINK = ["patient_id", "medication_id"]
+
 
 def screen_prescriptions(
     patient_links: DataFrame,
@@ -35,7 +37,8 @@ def screen_prescriptions(
     known = patient_links.join(patients, "patient_id", "left_semi")
     conditions = materialize(_conditions(known, diagnoses))
     diagnosed, counts = materialize_measured(
-        conditions.select("patient_id").distinct(), patients=F.count("*")
+        conditions.groupBy("patient_id").agg(F.count("*").alias("n_conditions")),
+        patients=F.count("*"),
     )
     taken = materialize(
         links.of_kind(known, links.MEDICATION)
@@ -46,15 +49,31 @@ def screen_prescriptions(
     with_diagnosis = taken.where("is_diagnosed")
     indications = materialize(_indications(conditions, with_diagnosis, counts["patients"]))
     fitting = (
-        tiled_join(with_diagnosis, indications, "medication_id")
-        .join(conditions, ["patient_id", "condition"], "left_semi")
+        _indicated(with_diagnosis, conditions, indications)
         .groupBy("patient_id", "medication_id")
         .agg(_strongest_condition().alias("fitting_condition"))
     )
-    matched = materialize(taken.join(fitting, ["patient_id", "medication_id"], "left"))
+    matched = materialize(taken.drop("n_conditions").join(fitting, _LINK, "left"))
     return _with_verdicts(matched, indications, min_explained)
 
 
+def _indicated(taken: DataFrame, conditions: DataFrame, indications: DataFrame) -> DataFrame:
+    """Each link with every `condition` of its patient that indicates it, and the `evidence`.
+
+    A popular medication gains both patients and indications as the data grows, so their product
+    is not formed. Each link goes through the shorter of its two lists, the patient's conditions
+    or the medication's indications, and looks those up in the other.
+    """
+    lengths = indications.groupBy("medication_id").agg(F.count("*").alias("n_indications"))
+    by_patient = (F.col("n_conditions") <= F.col("n_indications")).alias("by_patient")
+    routed = materialize(lookup(taken, lengths, "medication_id").select(*_LINK, by_patient))
+    own = tiled_join(routed.where("by_patient").select(_LINK), conditions, "patient_id")
+    usual = tiled_join(routed.where("NOT by_patient").select(_LINK), indications, "medication_id")
+    return own.join(indications, ["medication_id", "condition"]).unionByName(
+        usual.join(conditions, ["patient_id", "condition"], "left_semi")
+    )
+
+
 def _strongest_condition() -> Column:
     return F.max(F.struct("evidence", "condition")).getField("condition")
 
