@@ -13,6 +13,7 @@ from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.session import SPLIT_SKEWED_JOINS, shuffle_partitions, temporary_defaults
 from wardflow.sources import files
@@ -88,7 +89,10 @@ def materialize_bucketed(rows: DataFrame, *key: str, count: int | None = None) -
     Each task writes a file per bucket that it meets, so it should hold only a few keys.
     """
     spark, name = rows.sparkSession, _unused_table_name()
-    writer = rows.write.bucketBy(count or shuffle_partitions(spark), *key)
+    count = count or shuffle_partitions(spark)
+    # Spark plans no sort while a ledger is being written, yet needs one if that write ends first.
+    in_order = rows.sortWithinPartitions(F.pmod(F.hash(*key), F.lit(count)))
+    writer = in_order.write.bucketBy(count, *key)
     return _read_and_drop(spark, name, _save_table(spark, writer, name))
 
 
